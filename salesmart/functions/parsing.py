@@ -6,6 +6,7 @@ digits of other scripts) and because a failed cast is far slower than a failed m
 """
 
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +20,14 @@ MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
+MONTHS = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
 
 _AMOUNT = r"\A[ $,.+-]*[0-9][0-9 $,.]*\z"
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
-_LONG_DATE = r"\A(?:[A-Za-z]+, )?[A-Za-z]+ [0-9]{1,2}, (?!0000)[0-9]{4}\z"
+_LONG_DATE = rf"\A(?:[A-Za-z]++, )?(?i:{'|'.join(MONTHS)}) [0-9][0-9]?, (?!0000)[0-9]{{4}}\z"
 
 
 def amount(text: Column | str) -> Column:
@@ -44,10 +49,16 @@ def whole_number(text: Column | str) -> Column:
 
 
 def long_date(text: Column | str) -> Column:
-    """Read ``Tuesday, March 5, 2019``. The day name is optional and never checked."""
+    """Read ``Tuesday, March 5, 2019``. The day name is optional and never checked.
+
+    It goes through ISO text because ``to_date`` depends on the time zone and the parser policy.
+    """
     text = column(text)
-    month_day_year = F.substring_index(text, " ", -3)
-    return F.when(text.rlike(_LONG_DATE), F.try_to_date(month_day_year, "MMMM d, yyyy"))
+    from_month, from_day, year = (F.substring_index(text, " ", -words) for words in (3, 2, 1))
+    short_name = F.translate(F.substring(from_month, 1, 3), ascii_uppercase, ascii_lowercase)
+    month = F.find_in_set(short_name, F.lit(",".join(name[:3].lower() for name in MONTHS)))
+    iso = F.concat_ws("-", year, month.cast("string"), F.substring_index(from_day, ",", 1))
+    return F.when(text.rlike(_LONG_DATE), iso.try_cast("date"))
 
 
 def is_missing(text: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:

@@ -19,7 +19,7 @@ from salesmart.geo.grid import EDGE
 from salesmart.geo.outline import shape_of
 from salesmart.geo.regions import CELL, Regions
 from salesmart.operators.joins import lookup
-from salesmart.runtime import materialize
+from salesmart.runtime import shuffle_partitions
 
 FINEST_EDGE_LEVEL = 6
 # More regions of one size on one spot than this are merged a few at a time first.
@@ -27,52 +27,16 @@ PILE_LIMIT = 48
 PILE_GROUP = 6
 
 
-def _side(edge: str, point: str) -> str:
-    """SQL: positive if the point, such as ``b.{}1``, is left of the edge; 0 if it is on its line."""
-    x, y = point.format("x"), point.format("y")
+def _side(edge: str, other: str, end: int) -> str:
+    """SQL: positive if end 1 or 2 of the other edge lies left of the edge, 0 if on its line."""
     return (
-        f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
+        f"(({edge}.x2 - {edge}.x1) * ({other}.y{end} - {edge}.y1)"
+        f" - ({edge}.y2 - {edge}.y1) * ({other}.x{end} - {edge}.x1))"
     )
 
 
-def _touch(edge: str, point: str) -> str:
-    """SQL: the cut that a point makes in an edge if it lies on it strictly between its ends."""
-    x, y = point.format("x"), point.format("y")
-    steps = f"(abs({x} - {edge}.x1) + {y} - {edge}.y1)"
-    length = f"(abs({edge}.x2 - {edge}.x1) + {edge}.y2 - {edge}.y1)"
-    between = (
-        f"if({edge}.y1 = {edge}.y2, {edge}.x1 < {x} AND {x} < {edge}.x2, "
-        f"{edge}.y1 < {y} AND {y} < {edge}.y2)"
-    )
-    cut = f"struct({edge} AS edge, {steps} / {length} AS along, {x} AS x, {y} AS y)"
-    return f"if({_side(edge, point)} = 0 AND {between}, {cut}, NULL)"
-
-
-def _crossing(edge: str, other: str) -> str:
-    """SQL: the cut in an edge where another passes through it, at the nearest grid point.
-
-    The point is worked out in exact decimals, so that both edges arrive at the same one.
-    """
-    start, end = (f"CAST({_side(other, edge + '.{}' + n)} AS decimal(20))" for n in "12")
-    part, whole = f"abs({start})", f"abs({start} - {end})"
-
-    def nearest(axis: str) -> str:
-        low, high = f"{edge}.{axis}1", f"{edge}.{axis}2"
-        from_low = f"if({low} < {high}, {part}, {whole} - {part})"
-        span = f"CAST(abs({high} - {low}) AS decimal(11))"
-        return f"least({low}, {high}) + (2 * {span} * {from_low} + {whole}) DIV (2 * {whole})"
-
-    crosses = " AND ".join(
-        f"sign({_side(one, two + '.{}1')}) * sign({_side(one, two + '.{}2')}) < 0"
-        for one, two in ((edge, other), (other, edge))
-    )
-    along = f"double({part}) / double({whole})"
-    cut = f"struct({edge} AS edge, {along} AS along, {nearest('x')} AS x, {nearest('y')} AS y)"
-    return f"if({crosses}, {cut}, NULL)"
-
-
 def _meeting_edges(edges: DataFrame, regions: Regions) -> DataFrame:
-    """Pairs ``a``, ``b`` of different edges of a shape that have more in common than an end."""
+    """Each ``edge`` with every ``other`` of its shape with which it may share more than an end."""
     extent = F.expr("greatest(abs(edge.x2 - edge.x1), edge.y2 - edge.y1)")
     level = grid.level_of(extent, FINEST_EDGE_LEVEL).alias("level")
     levels = grid.levels_in_use(regions.rows.selectExpr("explode(edges) AS edge").select(level))
@@ -91,39 +55,73 @@ def _meeting_edges(edges: DataFrame, regions: Regions) -> DataFrame:
     visitors = grid.box_cells(visiting).selectExpr("shape", *CELL, "edge AS a")
     residents = grid.box_cells(boxed).selectExpr("shape", *CELL, "edge AS b")
 
-    a1, a2 = (f"sign({_side('b', 'a.{}' + n)})" for n in "12")
-    b1, b2 = (f"sign({_side('a', 'b.{}' + n)})" for n in "12")
+    a1, a2 = (f"sign({_side('b', 'a', end)})" for end in (1, 2))
+    b1, b2 = (f"sign({_side('a', 'b', end)})" for end in (1, 2))
     meet = f"{a1} * {a2} <= 0 AND {b1} * {b2} <= 0"
     beyond_ends = f"{a1} * {a2} + {b1} * {b2} < 0 OR ({a1} = 0 AND {a2} = 0)"
     return (
         visitors.join(residents, ["shape", *CELL])
         .where(f"a.y1 <= b.y2 AND b.y1 <= a.y2 AND {meet} AND ({beyond_ends}) AND a != b")
-        .select("shape", "a", "b")
+        .selectExpr("shape", "stack(2, a, b, b, a) AS (edge, other)")
     )
 
 
-def _pieces(regions: Regions) -> DataFrame:
-    """Each distinct ``edge`` of a shape in pieces, from ``start`` to ``end``, that nothing crosses."""
-    edges = regions.rows.selectExpr("shape", "explode(edges) AS edge").distinct()
-    cuts = [_crossing("a", "b"), _crossing("b", "a")]
-    cuts += [_touch(edge, other + ".{}" + n) for edge, other in ("ab", "ba") for n in "12"]
-    cuts_per_edge = (
-        _meeting_edges(edges, regions)
-        .selectExpr("shape", f"inline(array_compact(array({', '.join(cuts)})))")
+def _touch(end: int) -> str:
+    """SQL: the cut where that end of the other edge lies on the edge, strictly between its ends."""
+    x, y = f"other.x{end}", f"other.y{end}"
+    along = f"(abs({x} - edge.x1) + {y} - edge.y1) / (abs(edge.x2 - edge.x1) + edge.y2 - edge.y1)"
+    in_x, in_y = f"edge.x1 < {x} AND {x} < edge.x2", f"edge.y1 < {y} AND {y} < edge.y2"
+    lies_on = f"its_side{end} = 0 AND if(edge.y1 = edge.y2, {in_x}, {in_y})"
+    return f"if({lies_on}, struct({along} AS along, {x} AS x, {y} AS y), NULL)"
+
+
+def _crossing() -> str:
+    """SQL: the cut where the other edge passes through the edge, at the nearest grid point.
+
+    The point is worked out in exact decimals, so that both edges arrive at the same one.
+    """
+
+    def nearest(axis: str) -> str:
+        start, end = f"edge.{axis}1", f"edge.{axis}2"
+        travelled = f"CAST(abs({end} - {start}) AS decimal(11)) * if({start} < {end}, before, after)"
+        return f"least({start}, {end}) + (2 * {travelled} + whole) DIV (2 * whole) AS {axis}"
+
+    cut = f"struct(double(before) / double(whole) AS along, {nearest('x')}, {nearest('y')})"
+    return f"if(its_side1 * its_side2 < 0 AND before > 0 AND after > 0, {cut}, NULL)"
+
+
+def _cuts(pairs: DataFrame) -> DataFrame:
+    """Per edge that is cut, its ``cuts`` in order: how far ``along`` it, and at which point."""
+    return (
+        pairs.selectExpr(
+            "*",
+            f"sign({_side('edge', 'other', 1)}) AS its_side1",
+            f"sign({_side('edge', 'other', 2)}) AS its_side2",
+            f"CAST(abs({_side('other', 'edge', 1)}) AS decimal(19)) AS before",
+            f"CAST(abs({_side('other', 'edge', 2)}) AS decimal(19)) AS after",
+        )
+        .selectExpr("*", "before + after AS whole")
+        .selectExpr("shape", "edge", f"stack(3, {_crossing()}, {_touch(1)}, {_touch(2)}) AS cut")
+        .where("cut IS NOT NULL")
         .groupBy("shape", "edge")
-        .agg(F.expr("sort_array(collect_set(struct(along, x, y))) AS cuts"))
+        .agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
+    )
+
+
+def _pieces(regions: Regions) -> DataFrame:
+    """Each distinct ``edge`` of a shape in pieces, from ``start`` to ``end``, that nothing cuts."""
+    edges = (
+        regions.rows.selectExpr("shape", "explode(edges) AS edge")
+        .repartition(shuffle_partitions(regions.rows), "shape", "edge")
+        .distinct()
     )
     first = "array(struct(0D AS along, edge.x1 AS x, edge.y1 AS y))"
     last = "array(struct(1D AS along, edge.x2 AS x, edge.y2 AS y))"
+    starts, ends = (f"slice(stops, {skip + 1}, size(stops) - 1)" for skip in (0, 1))
     return (
-        edges.join(cuts_per_edge, ["shape", "edge"], "left")
+        edges.join(_cuts(_meeting_edges(edges, regions)), ["shape", "edge"], "left")
         .selectExpr("shape", "edge", f"concat({first}, coalesce(cuts, array()), {last}) AS stops")
-        .selectExpr("shape", "edge", "stops", "size(stops) - 1 AS count")
-        .selectExpr(
-            "shape",
-            "edge",
-            "inline(arrays_zip(slice(stops, 1, count), slice(stops, 2, count))) AS (start, end)",
-        )
+        .selectExpr("shape", "edge", f"inline(arrays_zip({starts}, {ends})) AS (start, end)")
         .where("start.x != end.x OR start.y != end.y")
     )
 
@@ -149,7 +147,9 @@ def outline_pieces(regions: Regions) -> DataFrame:
         )
         .selectExpr("*", "x1 + floor(dx) AS x", "y1 + floor(dy) AS y")
     )
-    piece = ["shape", *EDGE, "from_x", "from_y", "to_x", "to_y"]
+    piece = ["shape", "from_x", "from_y", "to_x", "to_y"]
+    # Edges that run along each other give the same piece with the same slant, and it counts once.
+    slant = F.expr("try_divide(x2 - x1, y2 - y1) AS slant")
 
     # A ray to the right finds whether the near side of a piece is in a region: its right side, or
     # its upper side if it is level. Each edge of the region along the piece flips the far side.
@@ -159,12 +159,12 @@ def outline_pieces(regions: Regions) -> DataFrame:
     along = f"count_if({in_line} AND if(y1 = y2, ex1 <= x AND x < ex2, y < ey2))"
     sides = (
         regions.edges_level_with(middles, same=["shape"], carry=["weight"])
-        .groupBy(*piece, "region_id", "weight")
+        .groupBy(*piece, *EDGE, "region_id", "weight")
         .agg(F.expr(f"{crossed} % 2 AS near"), F.expr(f"({crossed} + {along}) % 2 AS far"))
-        .groupBy(*piece)
+        .groupBy(*piece, slant)
         .agg(F.expr("sum(near * weight) > 0 AS near"), F.expr("sum(far * weight) > 0 AS far"))
     )
-    forwards = "if(y1 = y2, near, far)"
+    forwards = "if(slant IS NULL, near, far)"
     ends = {"1": ("from", "to"), "2": ("to", "from")}
     return sides.where("near != far").selectExpr(
         "shape",

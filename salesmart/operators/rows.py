@@ -11,9 +11,9 @@ from salesmart.runtime import shuffle_partitions
 COPIES_PER_CHUNK = 10_000
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several tables that have the same column names."""
-    return functools.reduce(DataFrame.unionByName, tables)
+def stack(tables: Iterable[DataFrame], *, allow_missing: bool = False) -> DataFrame:
+    """All rows of several tables, matched by column name. Missing columns may be filled with null."""
+    return functools.reduce(lambda rows, more: rows.unionByName(more, allow_missing), tables)
 
 
 def repeat_rows(

@@ -23,7 +23,7 @@ CONVERSIONS = {
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the landed sales: nulls, missing tokens, lengths and distinct values per column."""
-    return column_profile(Inputs(spark, data_dir)["reseller_sales"])
+    return column_profile(Inputs(spark, data_dir).on_all_cores("reseller_sales"))
 
 
 def conversion_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,7 +189,7 @@ def stitch_boundary_ways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_boundary_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every relation's ways into a valid polygon with holes that a spatial store accepts."""
-    return repair.repair_shapes(Inputs(spark, data_dir)["map_relations"])
+    return repair.repair_shapes(Inputs(spark, data_dir).on_all_cores("map_relations"))
 
 
 def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ QUALIFY row_number() OVER (
 
 def _one_byte_each(text: str) -> str:
     """DuckDB counts edits in bytes, so each character becomes its number in the pair's alphabet."""
-    return f"array_to_string([chr(list_position(alphabet, c)) FOR c IN split({text}, '')], '')"
+    codes = f"[chr(list_position(alphabet, c)) FOR c IN split({text}, '') IF c <> '']"
+    return f"coalesce(array_to_string({codes}, ''), '')"
 
 
 GEOCODE_MISSPELT_PLACES = f"""

@@ -13,7 +13,7 @@ from salesmart.sources.warehouse import Warehouse
 
 def all_lines(inputs: Inputs) -> DataFrame:
     """Every landed sales line, typed leniently."""
-    return sales.type_sales(inputs["reseller_sales"])
+    return sales.type_sales(inputs.on_all_cores("reseller_sales"))
 
 
 def all_orders(inputs: Inputs) -> DataFrame:

@@ -1,6 +1,5 @@
 """The stages that write modelled tables to a warehouse, shared by single jobs and the full run."""
 
-import functools
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,8 @@ from salesmart.operators.products import assign_cost_break, cost_breaks
 from salesmart.operators.rows import stack
 from salesmart.runtime import concurrently, materialize
 from salesmart.sources import landing
-from salesmart.sources.folders import fingerprint_files
+from salesmart.sources.delimited import DelimitedFiles
+from salesmart.sources.folders import FileInfo
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -84,25 +84,45 @@ def append_deliveries(
     Returns the appended lines, each with the ``folder`` that brought it. Every delivery is judged
     by itself, all in one pass, and the earliest folder wins a key. Rejected lines and keys that are
     stored already go to ``DeliveryQuarantine``, over-long lines to the defects log, and the order
-    summary takes in the new lines. The fact is written last and at once, so a stop appends nothing.
-    """
-    spark, fact, orders = warehouse.spark, warehouse["Sales"], warehouse["SalesOrders"]
-    files = landing.delivered_files(spark, root, landing.SALES_FILE)
-    label = f"deliveries.{fingerprint_files(files)}"
-    scanned, _ = landing.scan_files(spark, files, delimiter)
+    summary takes in the new lines.
 
+    New and changed files are first entered in ``LoadedDeliveries``, and the fact is written last and
+    at once. So no file is read twice, and the next call completes a load that was interrupted.
+    """
+    spark, fact, ledger = warehouse.spark, warehouse["Sales"], warehouse["LoadedDeliveries"]
+    listing = landing.delivered_files(spark, root, landing.SALES_FILE)
+    unseen = literal_table(spark, listing, "path string, size bigint, modified bigint")
+    if ledger.exists():
+        unseen = unseen.join(ledger.read(), unseen.columns, "left_anti")
+    if not unseen.isEmpty():
+        ledger.append(unseen.coalesce(1), f"deliveries.{len(ledger.commits()) + 1}")
+
+    appended = [fact.read().limit(0).withColumn("folder", F.lit(None).cast("string"))]
+    finished = {commit.label for commit in fact.commits()}
+    for load in (load for load in ledger.commits() if load.label not in finished):
+        files = [FileInfo(*file) for file in ledger.read([load]).collect()]
+        scanned, _ = landing.scan_files(spark, files, delimiter)
+        appended.append(_append_scanned(warehouse, scanned, masters, load.label))
+    return stack(appended, allow_missing=True)
+
+
+def _append_scanned(
+    warehouse: Warehouse, scanned: DelimitedFiles, masters: Mapping[Master, DataFrame], label: str
+) -> DataFrame:
+    stored, orders = warehouse["Sales"].read(), warehouse["SalesOrders"]
     judged = sales.judge_lines(scanned.rows(SALES_COLUMNS, "folder"), masters, within=["folder"])
-    judged = sales.reject_stored_keys(materialize(judged, "judged-lines"), fact.read(), "folder")
+    judged = sales.reject_stored_keys(materialize(judged, "judged-lines"), stored, "folder")
     judged = materialize(judged, "judged-lines")
     new_lines = sales.accepted_lines(judged)
+
     writes = [
-        functools.partial(landing.log_defects, warehouse[landing.DEFECTS], scanned, label),
+        lambda: landing.log_defects(warehouse[landing.DEFECTS], scanned, label),
         lambda: warehouse["DeliveryQuarantine"].append(sales.rejected_lines(judged), label),
     ]
     if orders.exists():
         summary = apply_order_additions(orders.read(), sales_orders(new_lines))
-        writes.append(functools.partial(orders.replace, summary, label))
-    concurrently(spark, *writes)
-    stored = fact.read()
-    fact.append(stored.limit(0).unionByName(new_lines.drop("folder"), allowMissingColumns=True), label)
-    return new_lines.select(*new_lines.drop("folder").columns, "folder")
+        writes.append(lambda: orders.replace(summary, label))
+    concurrently(warehouse.spark, *writes)
+    fitted = stack([stored.limit(0), new_lines.drop("folder")], allow_missing=True)
+    warehouse["Sales"].append(fitted, label)
+    return new_lines

@@ -74,8 +74,8 @@ def stream_sales_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the order summary current while lines keep arriving."""
-    warehouse = Warehouse(spark, output_dir)
-    replay(Inputs(spark, data_dir)["reseller_sales"], warehouse, "orders", sales.maintain_orders)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    replay(inputs.on_all_cores("reseller_sales"), warehouse, "orders", sales.maintain_orders)
     return sales.orders_table(warehouse).read()
 
 
@@ -87,7 +87,7 @@ def stream_target_attainment(
     job = functools.partial(
         sales.maintain_attainment, targets=all_targets(inputs), salespeople=inputs["salespeople"]
     )
-    replay(inputs["reseller_sales"], warehouse, "attainment", job)
+    replay(inputs.on_all_cores("reseller_sales"), warehouse, "attainment", job)
     return sales.current_attainment(warehouse).select(*ATTAINMENT_COLUMNS)
 
 

@@ -4,11 +4,16 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from salesmart.model import MASTERS, SCHEMAS, Master
-from salesmart.sources.folders import literal
+from salesmart.sources.folders import literal, total_size
+
+# By default Spark gives a scan task at least this many bytes.
+SMALLEST_SPLIT = 4 << 20
+MOST_TASKS_DEALT = 32
 
 
 class Inputs:
@@ -19,13 +24,27 @@ class Inputs:
         self.folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        path = literal(f"{self.folder}/{name}.parquet")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(literal(self._path(name)))
+
+    def on_all_cores(self, name: str) -> DataFrame:
+        """A table for work that costs far more per row than reading it, such as parsing its text.
+
+        A table of a few megabytes is scanned by one or two tasks, so it is dealt out in runs of
+        neighbouring rows. A larger one fills the cores by itself and is never shuffled for this.
+        """
+        cores = min(self.spark.sparkContext.defaultParallelism, MOST_TASKS_DEALT)
+        size = total_size(self.spark, self._path(name))
+        if SMALLEST_SPLIT // 4 < size < SMALLEST_SPLIT * cores // 2:
+            return self[name].repartition(cores, F.shiftright("_metadata.row_index", 7))
+        return self[name]
 
     def masters(self) -> dict[Master, DataFrame]:
         """The four tables that sales lines point to."""
         return {master: self[master.table] for master in MASTERS}
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A table of constants whose exact size the optimizer knows, such as a list of labels."""

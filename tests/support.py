@@ -1,11 +1,18 @@
-"""Helpers shared by the tests: the test tables, and comparing results."""
+"""Helpers shared by the tests: the test tables, rows to build on, and comparing results."""
 
 import math
 import os
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from salesmart.model import HEADERS, SALES_COLUMNS, SCHEMAS
 
 
 def data_folder(scale: str) -> str:
@@ -13,6 +20,67 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
+    """One of the input tables, from dicts."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+
+
+def sale(order: str | None = "SO1", product: str | None = "1", **values: str | None) -> dict:
+    """A raw sales line that is in order, except for what ``values`` says."""
+    usual = (order, "Tuesday, March 5, 2019", product, "1", "1", "1", "1", "$10", "$10", "$6")
+    return dict(zip(SALES_COLUMNS, usual)) | values
+
+
+def change(change_id: int, entity: str, kind: str, old_key: str | None, row: dict | None = None):
+    """A row of the change log, made ``change_id`` minutes after a fixed moment."""
+    return {
+        "change_id": change_id,
+        "changed_at": datetime(2022, 7, 1) + timedelta(minutes=change_id),
+        "entity": entity,
+        "change_kind": kind,
+        "old_key": old_key,
+        "new_sale" if entity == "Sales" else "new_product": row,
+    }
+
+
+def way(*points: tuple | None, role: str | None = "outer", kind: str = "way") -> dict:
+    """A member of a map relation, from ``(lon, lat)`` pairs."""
+    located = [point and dict(zip(("lon", "lat"), point)) for point in points]
+    return {"member_type": kind, "member_role": role, "points": located}
+
+
+def square(x: float, y: float, size: float = 1) -> list[tuple]:
+    """The corners of a square as a closed ring."""
+    return [(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]
+
+
+def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
+    """Write files by their paths within a folder, and return the folder's path."""
+    for name, contents in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(contents.encode() if isinstance(contents, str) else contents)
+    return str(folder)
+
+
+def delimited_text(name: str, *rows: dict | str) -> str:
+    """A landed table's file, with its usual header, from dicts and ready-made lines."""
+    headers = HEADERS[name]
+    lines = (
+        row if isinstance(row, str) else "\t".join(row.get(column) or "" for column in headers)
+        for row in (headers, *rows)
+    )
+    return "\n".join(lines)
+
+
+def lowest_reachable(links: Sequence[tuple]) -> dict:
+    """For every node of some links, the lowest node that they connect it with, by brute force."""
+    lowest = {node: node for link in links for node in link}
+    while uneven := [(a, b) for a, b in links if lowest[a] != lowest[b]]:
+        for a, b in uneven:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    return lowest
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:
