@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import column
 
-_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_OPEN = '"[^"]*+(?:""[^"]*+)*+'
+_QUOTED = _OPEN + '"'
 
 
 def _pattern_for(delimiter: str) -> str:
@@ -43,3 +44,10 @@ def count_fields(line: Column | str, delimiter: str) -> Column:
     delimiters = F.length(line) - F.length(F.replace(line, F.lit(delimiter)))
     quoted_count = F.size(_raw_fields(line, delimiter))
     return F.when(line.contains('"'), quoted_count).otherwise(delimiters + 1)
+
+
+def ends_in_quotes(line: Column | str, delimiter: str) -> Column:
+    """Whether the line's last field opens with a quote that is not closed."""
+    stop = _pattern_for(delimiter)
+    finished = f'(?:(?:{_QUOTED}|(?!"))[^{stop}]*+{stop})*+'
+    return column(line).rlike(rf"\A{finished}{_OPEN}\z")

@@ -81,11 +81,9 @@ def foreign_key_violations(
 
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Make ``key`` a primary key by dropping copies and rows without one.
-
-    Different rows under one key all stay, for ``primary_key_violations`` to report.
-    """
-    return df.where(column(key).isNotNull()).distinct()
+    """Make ``key`` a primary key. Rows without one go; of different rows under one, the greatest stays."""
+    rows = df.where(column(key).isNotNull()).groupBy(column(key))
+    return rows.agg(F.max(F.struct(*map(column, df.columns))).alias("_row")).select("_row.*")
 
 
 class Cascade(NamedTuple):

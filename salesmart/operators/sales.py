@@ -11,6 +11,7 @@ from salesmart.model import Master
 from salesmart.operators.cleaning import retype_columns
 from salesmart.operators.joins import flag_key_in, lookup
 from salesmart.operators.rows import repeat_rows
+from salesmart.runtime import materialize
 
 # The columns that the fact table stores as dates and numbers.
 CONVERTED = {
@@ -45,7 +46,28 @@ def type_sales(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     return line_margin(retype_columns(composite_key(raw), CONVERTED, strict=strict))
 
 
-def judge_lines(
+def _own_fault() -> Column:
+    """What is wrong with a raw line by itself, if anything."""
+    unreadable = any_of(is_unreadable(name, parser) for name, parser in MUST_BE_READABLE.items())
+    no_order = F.col("sales_order_number").isNull()
+    return F.when(no_order, "missing_order_number").when(unreadable, "unreadable_value")
+
+
+def _suspect_keys(lines: DataFrame, masters: Mapping[Master, DataFrame], key: list[str]) -> DataFrame:
+    """The keys that several rows hold or that a faulty row holds, and whether one is ``_orphaned``."""
+    narrow = lines.select(*key, *(m.key for m in masters), _own_fault().isNotNull().alias("_faulty"))
+    for master, table in masters.items():
+        narrow = flag_key_in(narrow, table, master.key, f"_has_{master.key}")
+    orphaned = any_of(F.col(m.key).isNotNull() & ~F.col(f"_has_{m.key}") for m in masters)
+    return (
+        narrow.groupBy(*key)
+        .agg(F.bool_or(orphaned).alias("_orphaned"), F.expr("count(*) > 1 OR bool_or(_faulty) AS _odd"))
+        .where("_orphaned OR _odd")
+        .drop("_odd")
+    )
+
+
+def screen_lines(
     raw: DataFrame, masters: Mapping[Master, DataFrame], within: Sequence[str] = ()
 ) -> DataFrame:
     """Each distinct raw line with its number of ``copies`` and the ``reason`` to reject it, if any.
@@ -53,37 +75,34 @@ def judge_lines(
     The reason is the first that applies of ``missing_order_number``, ``unreadable_value``,
     ``duplicate_key`` (a different line has the same key) and ``unknown_parent``. Keys only have to
     be unique among lines that agree in the ``within`` columns, such as one delivery.
-    """
-    key = [*within, "sales_order_key"]
-    lines = composite_key(raw.groupBy(*map(column, raw.columns)).agg(F.count("*").alias("copies")))
-    # Comparing copies instead of counting lines lets both uses of ``lines`` share one shuffle.
-    contested = (
-        lines.groupBy(*key)
-        .agg((F.sum("copies") > F.max("copies")).alias("_contested"))
-        .where("_contested")
-    )
-    checked = lookup(lines, contested, key)
-    for master, table in masters.items():
-        checked = flag_key_in(checked, table, master.key, f"_has_{master.key}")
 
-    unreadable = any_of(is_unreadable(name, parser) for name, parser in MUST_BE_READABLE.items())
-    orphaned = any_of(F.col(m.key).isNotNull() & ~F.col(f"_has_{m.key}") for m in masters)
-    reason = (
-        F.when(F.col("sales_order_number").isNull(), "missing_order_number")
-        .when(unreadable, "unreadable_value")
-        .when(F.col("_contested"), "duplicate_key")
-        .when(orphaned, "unknown_parent")
+    A first pass shuffles nothing but keys to find the few that are suspect. Only their lines are
+    compared in full; all others pass straight through.
+    """
+    key, columns = [*within, "sales_order_key"], [column(name) for name in raw.columns]
+    lines = composite_key(raw)
+    suspects = materialize(_suspect_keys(lines, masters, key), "suspect-keys")
+
+    variants = lookup(lines, suspects, key, "inner").groupBy("sales_order_key", *columns, "_orphaned")
+    variants = variants.agg(F.count("*").alias("copies"))
+    variants = materialize(variants.withColumn("_fault", _own_fault()), "suspect-lines")
+    rivals = variants.groupBy(*key).agg(F.count("*").alias("_variants"))
+    shared_fault = F.when(F.col("_variants") > 1, "duplicate_key").when(F.col("_orphaned"), "unknown_parent")
+    reason = F.coalesce("_fault", shared_fault).alias("reason")
+    return (
+        lookup(lines, suspects, key, "left_anti")
+        .select(*columns, F.lit(1).alias("copies"))
+        .unionByName(lookup(variants, rivals, key).select(*columns, "copies", reason), allowMissingColumns=True)
     )
-    return checked.select(*map(column, raw.columns), "copies", reason.alias("reason"))
 
 
-def reject_stored_keys(judged: DataFrame, fact: DataFrame, delivery: str) -> DataFrame:
+def reject_stored_keys(screened: DataFrame, fact: DataFrame, delivery: str) -> DataFrame:
     """Give the reason ``key_already_stored`` to lines that would overwrite a stored line.
 
     A key is stored if the fact has it or if it is accepted from an earlier ``delivery``.
     """
     key = "sales_order_key"
-    lines = composite_key(judged)
+    lines = composite_key(screened)
     first_claims = (
         lines.where(F.col("reason").isNull())
         .groupBy(key)
@@ -98,15 +117,15 @@ def reject_stored_keys(judged: DataFrame, fact: DataFrame, delivery: str) -> Dat
     )
 
 
-def accepted_lines(judged: DataFrame) -> DataFrame:
-    """The fact rows: one typed line for each judged line without a reason against it."""
-    return type_sales(judged.where(F.col("reason").isNull()).drop("copies", "reason"))
+def accepted_lines(screened: DataFrame) -> DataFrame:
+    """The fact rows: one typed line for each screened line without a reason against it."""
+    return type_sales(screened.where(F.col("reason").isNull()).drop("copies", "reason"))
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(screened: DataFrame) -> DataFrame:
     """Every other raw line, as unchanged text with its reason; extra copies are ``repeated_row``."""
-    extra = judged.where(F.col("copies") > 1).withColumns(
+    extra = screened.where(F.col("copies") > 1).withColumns(
         {"copies": F.col("copies") - 1, "reason": F.lit("repeated_row")}
     )
-    refused = judged.where(F.col("reason").isNotNull()).drop("copies")
+    refused = screened.where(F.col("reason").isNotNull()).drop("copies")
     return refused.unionByName(repeat_rows(extra, "copies"))

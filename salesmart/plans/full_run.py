@@ -1,6 +1,8 @@
 """The whole warehouse in one run: from a folder of delimited files to the exported tables."""
 
+import hashlib
 from collections.abc import Callable
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from salesmart.plans import stages
 from salesmart.runtime import concurrently
 from salesmart.sources import catalog, landing
 from salesmart.sources.exports import export_tables, read_export
-from salesmart.sources.folders import fingerprint_files
+from salesmart.sources.folders import list_names
 from salesmart.sources.warehouse import Warehouse
 
 TABLES = (
@@ -31,56 +33,66 @@ TABLES = (
 STAGES = ("import", "model", "export")
 
 
+@dataclass
 class WarehouseRun:
-    """One run over the files that are in ``input_dir`` now.
+    """One run over the files that are in ``input_dir`` now, or with ``deliveries`` in its subfolders.
 
-    Under ``output_dir`` it writes ``landing/RUN`` (the files as text tables), ``warehouse`` (the
-    modelled tables) and ``export``. The run is named after the names, sizes and times of its files,
+    Under ``output_dir`` it writes ``landing/RUN`` (the files as text tables, and reports on them),
+    ``warehouse`` (the modelled tables) and ``export``. The run is named after its files and options,
     and everything it stores is labelled with that name. Starting it again therefore skips what is
     stored, and changed files start a new run. Without ``maps`` the resellers are not enriched.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_dir: str,
-        output_dir: str,
-        delimiter: str = "\t",
-        schema: str = catalog.DEFAULT_SCHEMA,
-        maps: MapTables | None = None,
-        strict: bool = False,
-    ):
-        self.spark = spark
-        self.delimiter = delimiter
-        self.schema = schema
-        self.maps = maps
-        self.strict = strict
-        self.files = landing.files_in(spark, input_dir)
-        self.run_id = f"{fingerprint_files(self.files)}.{ord(delimiter)}{'.strict' * strict}"
-        self.landed = Warehouse(spark, f"{output_dir}/landing/{self.run_id}")
-        self.warehouse = Warehouse(spark, f"{output_dir}/warehouse")
-        self.export_dir = f"{output_dir}/export"
+    spark: SparkSession
+    input_dir: str
+    output_dir: str
+    delimiter: str = "\t"
+    schema: str = catalog.DEFAULT_SCHEMA
+    _: KW_ONLY
+    maps: MapTables | None = None
+    strict: bool = False
+    deliveries: bool = False
+    multiline: bool = False
+
+    def __post_init__(self):
+        find = landing.delivered_files if self.deliveries else landing.files_in
+        self.files = find(self.spark, self.input_dir)
+        self.run_id = self._name_run()
+        self.landed = Warehouse(self.spark, f"{self.output_dir}/landing/{self.run_id}")
+        self.warehouse = Warehouse(self.spark, f"{self.output_dir}/warehouse")
+        self.export_dir = f"{self.output_dir}/export"
 
     def run(self, last_stage: str = STAGES[-1]) -> DataFrame | None:
         """Run the stages up to ``last_stage``. After the export, return one summary row per table."""
         steps = (self._import_files, self._model_tables, self._export)
         return [step() for step in steps[: STAGES.index(last_stage) + 1]][-1]
 
+    def _name_run(self) -> str:
+        """The latest run's name if it had the same files and options, else the next number."""
+        settings = (self.files, self.delimiter, self.strict, self.multiline)
+        fingerprint = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+        latest = max(list_names(self.spark, f"{self.output_dir}/landing"), default="0.")
+        number, latest_fingerprint = latest.split(".")
+        return latest if latest_fingerprint == fingerprint else f"{int(number) + 1:06d}.{fingerprint}"
+
     def _import_files(self) -> None:
         report = self.landed["ImportReport"]
         if not report.has(self.run_id):
-            outcome = landing.import_files(self.landed, self.files, self.delimiter, self.run_id)
+            outcome = landing.import_files(self.landed, self.files, self.delimiter, self.run_id, self.multiline)
             missing = [stem for stem in STEMS.values() if not self.landed[stem].exists()]
             if missing:
                 raise FileNotFoundError(f"No readable file with a header for {', '.join(missing)}")
             report.replace(outcome, self.run_id)
 
+        masters = {master: self._landed_table(master.table) for master in MASTERS}
+        violations = stages.master_key_violations(masters, allow_copies=False)
+        violations = self.landed["MasterKeyViolations"].create_if_absent(violations)
+        if self.strict:
+            integrity.require_none(violations, "A master table has no valid primary key")
+
     def _landed_table(self, name: str) -> DataFrame:
         return conform_columns(self.landed[STEMS[name]].read(), HEADERS[name])
 
-    def _master(self, master: Master) -> DataFrame:
-        return integrity.one_row_per_key(self._landed_table(master.table), master.key)
-
     def _store(self, name: str, build: Callable[[], DataFrame]) -> None:
         if not self._stored(name):
             self.warehouse[name].replace(build(), self.run_id)
@@ -90,10 +102,8 @@ class WarehouseRun:
 
     def _model_tables(self) -> None:
         """The branches share only the landed tables, so they run side by side."""
-        masters = {master: self._master(master) for master in MASTERS}
+        masters = {m: integrity.one_row_per_key(self._landed_table(m.table), m.key) for m in MASTERS}
         by_name = {master.name: table for master, table in masters.items()}
-        if not self._stored(*by_name):
-            stages.check_master_keys(masters, allow_copies=False)
         concurrently(
             self.spark,
             lambda: self._model_sales(masters, by_name["Salesperson"]),
@@ -153,15 +163,3 @@ class WarehouseRun:
             money(F.sum(sales[name]) if name in sales else F.lit(None)).alias("total_sales"),
             derived.get(name, F.lit(None)).cast("bigint").alias("derived_count"),
         )
-
-
-def run_warehouse(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    delimiter: str = "\t",
-    schema: str = catalog.DEFAULT_SCHEMA,
-    maps: MapTables | None = None,
-) -> DataFrame:
-    """Import, model, enrich, publish and export, resuming after a stop. See ``WarehouseRun``."""
-    return WarehouseRun(spark, input_dir, output_dir, delimiter, schema, maps).run()

@@ -71,7 +71,7 @@ WITH missed AS (
     FROM (
         SELECT *, lower(trim(city, ' ')) AS asked,
             list_distinct(split(asked || folded_city, '')) AS alphabet
-        FROM missed JOIN {_ENTRIES} ON {_SAME_STATE})
+        FROM missed JOIN {_ENTRIES} ON {_SAME_STATE} AND folded_city IS NOT NULL)
 )
 SELECT {_PLACE}, place_id, matched_city, edit_count, latitude, longitude
 FROM missed LEFT JOIN (FROM compared WHERE edit_count <= 2) USING ({_PLACE})

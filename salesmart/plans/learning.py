@@ -24,7 +24,7 @@ def forecast_territory_sales(spark: SparkSession, data_dir: str, cutoff: date =
 
 
 def estimate_missing_costs(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Estimate the cost of the lines that lack one, and of held-out lines to judge the estimates by."""
+    """Estimate the cost of the lines that lack one, and of held-out lines for comparison."""
     inputs = Inputs(spark, data_dir)
     return costs.estimate_costs(all_lines(inputs), inputs["products"], cutoff)
 

@@ -30,7 +30,8 @@ def organize_sales_fact(
 ) -> DataFrame:
     """Store and publish the typed, keyed fact table, its order summary and its quarantine."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    fact = store_sales_fact(warehouse, inputs["reseller_sales"], inputs.masters(), strict=strict)
+    raw = inputs.on_all_cores("reseller_sales")
+    fact = store_sales_fact(warehouse, raw, inputs.masters(), strict=strict)
     publish_tables(warehouse, schema, ["Sales", "SalesOrders", "SalesQuarantine"])
     return fact
 
@@ -38,8 +39,8 @@ def organize_sales_fact(
 def sales_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the raw lines that the fact table rejects, each with its reason."""
     inputs = Inputs(spark, data_dir)
-    judged = sales.judge_lines(inputs["reseller_sales"], inputs.masters())
-    return Warehouse(spark, output_dir)["SalesQuarantine"].replace(sales.rejected_lines(judged))
+    screened = sales.screen_lines(inputs.on_all_cores("reseller_sales"), inputs.masters())
+    return Warehouse(spark, output_dir)["SalesQuarantine"].replace(sales.rejected_lines(screened))
 
 
 def sales_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ _UNREADABLE = " OR ".join(
 )
 
 
-def judged(raw: str, delivery: str = "0") -> str:
+def screened(raw: str, delivery: str = "0") -> str:
     """SQL for every row of a table of raw lines with the ``reason`` to reject it, if any."""
     return f"""
     SELECT *, CASE
@@ -45,13 +45,13 @@ def judged(raw: str, delivery: str = "0") -> str:
 
 
 def accepted(raw: str, delivery: str = "0") -> str:
-    """SQL for the typed lines that ``judged`` finds no reason against."""
-    return typed_lines(f"(SELECT * EXCLUDE reason FROM ({judged(raw, delivery)}) WHERE reason IS NULL)")
+    """SQL for the typed lines that ``screened`` finds no reason against."""
+    return typed_lines(f"(SELECT * EXCLUDE reason FROM ({screened(raw, delivery)}) WHERE reason IS NULL)")
 
 
 ORGANIZE_SALES_FACT = accepted("reseller_sales")
 
-SALES_QUARANTINE = f"SELECT * FROM ({judged('reseller_sales')}) WHERE reason IS NOT NULL"
+SALES_QUARANTINE = f"SELECT * FROM ({screened('reseller_sales')}) WHERE reason IS NOT NULL"
 
 SALES_ORDERS = orders_of(LINES)
 

@@ -18,15 +18,21 @@ from salesmart.sources.inputs import literal_table
 from salesmart.sources.warehouse import Warehouse
 
 
-def check_master_keys(masters: Mapping[Master, DataFrame], *, allow_copies: bool = True) -> None:
-    """Raise if a master has a null key or one key on several rows. Exact copies may be let pass."""
-    violations = (
-        integrity.primary_key_violations(table.distinct() if allow_copies else table, [master.key])
-        .withColumnRenamed(master.key, "key")
-        .withColumn("table", F.lit(master.name))
+def master_key_violations(masters: Mapping[Master, DataFrame], *, allow_copies: bool) -> DataFrame:
+    """The masters' null and repeated keys, by ``table``. Exact copies of a row may be let pass."""
+    keys = stack(
+        (table.distinct() if allow_copies else table).select(
+            F.lit(master.name).alias("table"), F.col(master.key).alias("key")
+        )
         for master, table in masters.items()
     )
-    integrity.require_none(stack(violations), "A master table has no valid primary key")
+    return integrity.primary_key_violations(keys, ["table", "key"])
+
+
+def check_master_keys(masters: Mapping[Master, DataFrame], *, allow_copies: bool) -> None:
+    """Raise if there are any ``master_key_violations``."""
+    violations = master_key_violations(masters, allow_copies=allow_copies)
+    integrity.require_none(violations, "A master table has no valid primary key")
 
 
 def store_sales_fact(
@@ -41,17 +47,17 @@ def store_sales_fact(
 
     With ``strict``, any line or master row that breaks a rule raises before anything is written.
     """
-    judged, _ = concurrently(
+    screened, _ = concurrently(
         warehouse.spark,
-        lambda: materialize(sales.judge_lines(raw, masters), "judged-lines"),
+        lambda: sales.screen_lines(raw, masters),
         lambda: check_master_keys(masters, allow_copies=not strict),
     )
     if strict:
-        faulty = judged.where(F.col("reason").isNotNull() | (F.col("copies") > 1))
+        faulty = screened.where(F.col("reason").isNotNull() | (F.col("copies") > 1))
         integrity.require_none(faulty, "Sales lines break the fact table's constraints")
 
     def store_fact_and_orders() -> DataFrame:
-        fact = warehouse["Sales"].replace(sales.accepted_lines(judged), label)
+        fact = warehouse["Sales"].replace(sales.accepted_lines(screened), label)
         orders = warehouse["SalesOrders"].replace(sales_orders(fact), label)
         orphans = integrity.foreign_key_violations(fact, {ORDER_KEY: orders})
         integrity.require_none(orphans, "Sales lines have no order")
@@ -60,7 +66,7 @@ def store_sales_fact(
     fact, _ = concurrently(
         warehouse.spark,
         store_fact_and_orders,
-        lambda: warehouse["SalesQuarantine"].replace(sales.rejected_lines(judged), label),
+        lambda: warehouse["SalesQuarantine"].replace(sales.rejected_lines(screened), label),
     )
     return fact
 
@@ -82,7 +88,7 @@ def append_deliveries(
 ) -> DataFrame:
     """Append the new lines of the sales deliveries under ``root`` to the stored ``Sales``.
 
-    Returns the appended lines, each with the ``folder`` that brought it. Every delivery is judged
+    Returns the appended lines, each with the ``folder`` that brought it. Every delivery is screened
     by itself, all in one pass, and the earliest folder wins a key. Rejected lines and keys that are
     stored already go to ``DeliveryQuarantine``, over-long lines to the defects log, and the order
     summary takes in the new lines.
@@ -111,14 +117,14 @@ def _append_scanned(
     warehouse: Warehouse, scanned: DelimitedFiles, masters: Mapping[Master, DataFrame], label: str
 ) -> DataFrame:
     stored, orders = warehouse["Sales"].read(), warehouse["SalesOrders"]
-    judged = sales.judge_lines(scanned.rows(SALES_COLUMNS, "folder"), masters, within=["folder"])
-    judged = sales.reject_stored_keys(materialize(judged, "judged-lines"), stored, "folder")
-    judged = materialize(judged, "judged-lines")
-    new_lines = sales.accepted_lines(judged)
+    raw = materialize(scanned.rows(SALES_COLUMNS, "folder"), "delivered-lines")
+    screened = sales.screen_lines(raw, masters, within=["folder"])
+    screened = materialize(sales.reject_stored_keys(screened, stored, "folder"), "screened-lines")
+    new_lines = sales.accepted_lines(screened)
 
     writes = [
         lambda: landing.log_defects(warehouse[landing.DEFECTS], scanned, label),
-        lambda: warehouse["DeliveryQuarantine"].append(sales.rejected_lines(judged), label),
+        lambda: warehouse["DeliveryQuarantine"].append(sales.rejected_lines(screened), label),
     ]
     if orders.exists():
         summary = apply_order_additions(orders.read(), sales_orders(new_lines))

@@ -73,8 +73,15 @@ def order_value_quantiles(orders: DataFrame, shares: Mapping[str, float] = QUANT
     values = orders.dropna(subset=["order_date", "total_sales"]).select(
         F.trunc("order_date", "month").alias("sales_month"), "total_sales"
     )
-    estimates = F.percentile_approx("total_sales", list(shares.values()), QUANTILE_ACCURACY)
-    return values.groupBy("sales_month").agg(
-        F.count("*").alias("order_count"),
-        *(estimates[at].alias(name) for at, name in enumerate(shares)),
+    # The sketch holds doubles, so its answers are traced back to the exact amounts they stand for.
+    rough = F.col("total_sales").cast("double")
+    estimates = values.groupBy("sales_month").agg(
+        F.percentile_approx(rough, list(shares.values()), QUANTILE_ACCURACY).alias("estimates")
     )
+    exact = (
+        F.min(F.when(rough == F.col("estimates")[at], F.col("total_sales"))).alias(name)
+        for at, name in enumerate(shares)
+    )
+    # There is one row per month, and four-digit years have at most 120,000 months.
+    placed = values.join(F.broadcast(estimates), "sales_month")
+    return placed.groupBy("sales_month").agg(F.count("*").alias("order_count"), *exact)

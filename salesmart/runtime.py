@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 SCRATCH_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# One city's shape can run to megabytes on each of its resellers, so Parquet must look at the size of
+# its pages and row groups more often than every 10,000 rows.
+PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "10", "parquet.page.size.row.check.max": "100"}
+
 
 @functools.cache
 def _single_machine_scratch() -> tempfile.TemporaryDirectory:
@@ -40,7 +44,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     The copy outlives lost executors, fixes generated ids, and gives the optimizer a true size.
     """
     folder = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.options(**PARQUET_OPTIONS).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -1,6 +1,6 @@
 """Publishing warehouse tables in a named schema of Spark's catalog, for use from SQL."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +52,8 @@ def schema_tables(spark: SparkSession, schema: str) -> dict[str, DataFrame]:
     return tables
 
 
-def describe_schema(spark: SparkSession, schema: str) -> DataFrame:
-    """Per table and column of the schema: its position, the rows and the non-null values."""
+def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: its position, the rows and the non-null values."""
 
     def described(name: str, table: DataFrame) -> DataFrame:
         columns = [
@@ -68,4 +68,4 @@ def describe_schema(spark: SparkSession, schema: str) -> DataFrame:
         ]
         return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    return stack(described(name, table) for name, table in schema_tables(spark, schema).items())
+    return stack(described(name, table) for name, table in tables.items())

@@ -1,21 +1,30 @@
-"""Relational databases over JDBC: append rows to a table, and read a whole table in parallel."""
+"""Relational databases over JDBC: append rows to a table, and read whole tables in parallel."""
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS_PREFIX = "spark.salesmart.jdbc."
+STAGING_ATTEMPTS = 3
+
+
+def quoted_name(name: str) -> str:
+    """A table or column name in standard SQL quotes, which keep its case and spaces."""
+    return '"' + name.replace('"', '""') + '"'
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL with Spark's JDBC options, such as ``user`` and ``password``.
 
-    ``connections`` bounds how many tasks talk to the database at once.
+    ``connections`` bounds how many tasks talk to the database at once. Table names are passed on as
+    SQL, so they may name a schema and must be quoted where the database needs it.
     """
 
-    url: str
+    url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
@@ -29,21 +38,34 @@ class Database:
         }
         if "url" not in options:
             return None
-        return cls(options.pop("url"), options, int(options.pop("connections", cls.connections)))
+        url, connections = options.pop("url"), options.pop("connections", cls.connections)
+        return cls(url, options, int(connections))
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Append rows by position, creating the table from their columns if it is absent.
+        """Append all rows or none, by position, creating the table from their columns if it is absent.
 
-        Each task commits its rows in one transaction. The append as a whole is not atomic.
+        Every task commits by itself, and one whose executor is lost may commit twice. So the tasks
+        fill a staging table, and a single statement copies it over once its count is right.
         """
-        properties = {"batchsize": "10000", **self.options}
-        rows.limit(0).write.jdbc(self.url, table, "ignore", properties)
-        names = self._reader(rows.sparkSession, table).columns
+        spark = rows.sparkSession
+        self._write(rows.limit(0), table, "ignore")
+        names = self._read(spark, table).columns
         if len(rows.columns) > len(names):
             raise ValueError(f"{len(rows.columns)} columns do not fit the {len(names)} of {table}")
-        fitted = rows.toDF(*names[: len(rows.columns)])
-        writer = fitted.write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, table, "append", properties)
+        filled = ", ".join(map(quoted_name, names[: len(rows.columns)]))
+
+        expected = rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            staging = f"staging_{uuid.uuid4().hex[:16]}"
+            self._write(rows.limit(0), staging, "error")
+            try:
+                self._write(rows, staging, "append")
+                if self._read(spark, f"(SELECT COUNT(*) AS n FROM {staging}) c").first()[0] == expected:
+                    self._execute(spark, f"INSERT INTO {table} ({filled}) SELECT * FROM {staging}")
+                    return
+            finally:
+                self._execute(spark, f"DROP TABLE {staging}")
+        raise RuntimeError(f"Could not stage exactly {expected} rows for {table}")
 
     def read(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
         """The whole table, each row exactly once, over several connections.
@@ -52,17 +74,39 @@ class Database:
         best a key or a hash. Landed tables have neither, so the default is the length of their text.
         """
         if split_on is None:
-            texts = [name for name, kind in self._reader(spark, table).dtypes if kind == "string"]
-            lengths = ('COALESCE(LENGTH("{}"), 0)'.format(name.replace('"', '""')) for name in texts)
-            split_on = " + ".join(lengths) or "0"
+            texts = [name for name, kind in self._read(spark, table).dtypes if kind == "string"]
+            split_on = " + ".join(f"COALESCE(LENGTH({quoted_name(name)}), 0)" for name in texts) or "0"
         remainder = f"ABS(MOD(COALESCE({split_on}, 0), {self.connections}))"
-        shares = [f"{remainder} = {share}" for share in range(self.connections)]
-        return self._reader(spark, table, shares)
+        return self._read(spark, table, [f"{remainder} = {n}" for n in range(self.connections)])
+
+    def schema_tables(self, spark: SparkSession, schema: str) -> dict[str, DataFrame]:
+        """Every table that the database lists in the schema with exactly this name."""
+        names = []
+        with self._connect(spark) as connection:
+            listing = connection.getMetaData().getTables(None, schema, "%", None)
+            while listing.next():
+                if (listing.getString("TABLE_SCHEM"), listing.getString("TABLE_TYPE")) == (schema, "TABLE"):
+                    names.append(listing.getString("TABLE_NAME"))
+        return {name: self.read(spark, f"{quoted_name(schema)}.{quoted_name(name)}") for name in names}
 
-    def _reader(self, spark: SparkSession, table: str, shares: list[str] | None = None) -> DataFrame:
+    def _read(self, spark: SparkSession, table: str, shares: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": "10000", **self.options}
         return spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
 
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        properties = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
+        rows.write.jdbc(self.url, table, mode, properties)
+
+    def _connect(self, spark: SparkSession) -> closing:
+        properties = spark._jvm.java.util.Properties()
+        for key, value in self.options.items():
+            properties.setProperty(key, value)
+        return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        with self._connect(spark) as connection:
+            connection.createStatement().executeUpdate(statement)
+
 
 def embedded_database(spark: SparkSession, name: str) -> Database:
     """An in-memory Derby database for trials. Only tasks inside this one JVM can see it."""

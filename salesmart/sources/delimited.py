@@ -1,8 +1,8 @@
 """Delimited text files, each under a header of its own, read in one distributed scan.
 
 Spark's CSV reader applies one schema to all files and cannot tell a long line from a short one, so
-the files are read as lines of text and split by an expression. A record is one line, which lets
-Spark cut a large file into as many tasks as it needs.
+the files are read as lines of text and split by an expression. That also lets Spark cut a large
+file into as many tasks as it needs.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from salesmart.operators.cleaning import normalize_missing
 from salesmart.operators.joins import lookup
 from salesmart.runtime import materialize
 from salesmart.sources.folders import literal
+from salesmart.sources.records import join_records
 
 SUFFIX = ".csv"
 DEFECT_MESSAGE = "Malformed line detected."
@@ -30,15 +31,13 @@ def _path_part(from_end: int) -> Column:
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """The non-blank lines of a text scan or stream, each with its file and split."""
-    value = F.col("value")
-    without_return = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
+    """Each ``line`` of a text scan or stream with its file and the start of its split."""
     return text.select(
         _path_part(2).alias("folder"),
         _path_part(1).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        without_return.otherwise(value).alias("line"),
-    ).where(F.trim("line") != "")
+        F.col("value").alias("line"),
+    )
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -72,18 +71,21 @@ class DelimitedFiles:
     delimiter: str
 
     @classmethod
-    def scan(cls, lines: DataFrame, delimiter: str) -> "DelimitedFiles":
-        """Number and measure the result of ``read_lines``.
+    def scan(cls, lines: DataFrame, delimiter: str, multiline: bool = False) -> "DelimitedFiles":
+        """Number and measure the result of ``read_lines``; ``multiline`` allows quoted line breaks.
 
         Text has no row numbers, and generated ones depend on how a scan happens to be split. So the
         numbered lines are stored, and every later step sees the same header lines.
         """
-        valid = F.is_valid_utf8("line")
-        measured = lines.withColumns(
-            {
-                "line_id": F.monotonically_increasing_id(),
-                "field_count": F.when(valid, count_fields("line", delimiter)),
-            }
+        numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+        if multiline:
+            numbered = join_records(numbered, FILE, delimiter)
+        line = F.col("line")
+        without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        measured = (
+            numbered.withColumn("line", without_return)
+            .where(F.trim(line) != "")
+            .withColumn("field_count", F.when(F.is_valid_utf8(line), count_fields(line, delimiter)))
         )
         stored = materialize(measured, "lines")
         return cls(stored, materialize(_describe_files(stored), "files"), delimiter)
@@ -187,20 +189,28 @@ def _describe_files(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_malformed(
-    spark: SparkSession, paths: Sequence[str], delimiter: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    delimiter: str,
+    columns: Sequence[str] | None = None,
+    multiline: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Read the files of one table into its good rows and its defects.
 
     Without ``columns``, the rows are named by the first file's header.
     """
-    scanned = DelimitedFiles.scan(read_lines(spark, paths), delimiter)
+    scanned = DelimitedFiles.scan(read_lines(spark, paths), delimiter, multiline)
     if columns is None:
         _, columns = min(scanned.first_headers().items(), default=(None, []))
     return scanned.rows(columns), scanned.defects()
 
 
 def scan_delimited(
-    spark: SparkSession, paths: Sequence[str], delimiter: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    delimiter: str,
+    columns: Sequence[str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Just the good rows of ``quarantine_malformed``."""
-    return quarantine_malformed(spark, paths, delimiter, columns)[0]
+    return quarantine_malformed(spark, paths, delimiter, columns, multiline)[0]

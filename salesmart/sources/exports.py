@@ -1,11 +1,14 @@
 """Exporting tables as Parquet, JSON Lines and delimited text, and reading such exports back.
 
-An export is a folder of part files, so that all executors write at once. It replaces an earlier
-export in that folder, and refuses a folder that holds anything else.
+An export is a folder of part files, so that all executors write at once. It takes the place of an
+earlier export, which is kept under ``_replaced`` beside it, and refuses a folder that holds anything
+else.
 """
 
 import functools
+import posixpath
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +16,12 @@ from pyspark.sql.types import StructType
 
 from salesmart.functions.columns import add_up, column, count_or_zero
 from salesmart.operators.rows import stack
-from salesmart.runtime import concurrently
-from salesmart.sources.folders import list_names, literal
+from salesmart.runtime import PARQUET_OPTIONS, concurrently
+from salesmart.sources.folders import list_names, literal, move
 from salesmart.sources.inputs import literal_table
 
 FORMATS = ("parquet", "json", "csv")
+REPLACED = "_replaced"
 
 # Quotes are doubled instead of escaped by a backslash, and padding is data.
 _CSV_OPTIONS = {
@@ -35,12 +39,16 @@ def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
     foreign = [name for name in names if not name.startswith(_WRITTEN_BY_SPARK)]
     if foreign:
         raise FileExistsError(f"{path} holds more than an earlier export, such as {foreign[0]}")
-    return df.write.mode("overwrite")
+    if names:
+        parent, name = posixpath.split(path.rstrip("/"))
+        kept_as = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        move(df.sparkSession, path, posixpath.join(parent, REPLACED, kept_as))
+    return df.write.mode("append")
 
 
 def export_parquet(df: DataFrame, path: str) -> None:
     """Write Parquet files that keep every column's type."""
-    _replacing(df, path).parquet(path)
+    _replacing(df, path).options(**PARQUET_OPTIONS).parquet(path)
 
 
 def export_json(df: DataFrame, path: str) -> None:

@@ -3,9 +3,7 @@
 They go through Hadoop's file system API, so they work wherever Spark can read.
 """
 
-import hashlib
 import re
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -47,11 +45,6 @@ def find_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
     )
 
 
-def fingerprint_files(files: Iterable[FileInfo]) -> str:
-    """A short text that changes whenever one of the files is added, removed or rewritten."""
-    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:16]
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names of everything directly in a folder; none if there is no such folder."""
     system, location = _locate(spark, path)

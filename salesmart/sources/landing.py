@@ -38,7 +38,7 @@ def delivered_files(spark: SparkSession, root: str, name: str = "*" + SUFFIX) ->
 
 
 def scan_files(
-    spark: SparkSession, files: Sequence[FileInfo], delimiter: str
+    spark: SparkSession, files: Sequence[FileInfo], delimiter: str, multiline: bool = False
 ) -> tuple[DelimitedFiles, set[FileInfo]]:
     """Scan the files that can be read, and name those that cannot.
 
@@ -50,7 +50,7 @@ def scan_files(
         remaining = [file for file in files if file not in failed]
         try:
             lines = read_lines(spark, [file.path for file in remaining])
-            return DelimitedFiles.scan(lines, delimiter), failed
+            return DelimitedFiles.scan(lines, delimiter, multiline), failed
         except (Py4JJavaError, PySparkException) as error:
             message = unquote(str(error))
             blamed = {file for file in remaining if urlparse(file.path).path in message}
@@ -115,7 +115,11 @@ def append_table(table: Table, rows: DataFrame, label: str | None = None) -> Dat
 
 
 def import_files(
-    warehouse: Warehouse, files: Sequence[FileInfo], delimiter: str, label: str | None = None
+    warehouse: Warehouse,
+    files: Sequence[FileInfo],
+    delimiter: str,
+    label: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Append each file to the table named by its stem, log the defects, and report on every file.
 
@@ -127,7 +131,7 @@ def import_files(
     """
     spark = warehouse.spark
     reserved = {file for file in files if file.name == DEFECTS + SUFFIX}
-    scanned, failed = scan_files(spark, [f for f in files if f not in reserved], delimiter)
+    scanned, failed = scan_files(spark, [f for f in files if f not in reserved], delimiter, multiline)
 
     def load(file_name: str, header: list[str]) -> int:
         table = warehouse[file_name.removesuffix(SUFFIX)]

@@ -13,7 +13,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.runtime import scratch_folder
+from salesmart.runtime import PARQUET_OPTIONS, scratch_folder
 from salesmart.sources import folders
 
 _MARKER = "_SUCCESS"
@@ -96,7 +96,7 @@ class Table:
             number = commits[-1].number + 1 if commits else 1
             attempt = uuid.uuid4().hex[:8]
             path = f"{self.path}/{number:08d}-{kind}-{attempt}-{quote(label or '', safe='')}"
-            rows.write.parquet(path, partitionBy=list(partition_by) or None)
+            rows.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
             folders.touch(self.spark, f"{path}/{_MARKER}")
             self._schemas[path] = rows.schema
         return self.read()
@@ -119,6 +119,22 @@ class Warehouse:
         names = map(unquote, folders.list_names(self.spark, self.folder))
         return [name for name in names if not name.startswith("_") and self[name].exists()]
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table as it is now, by name."""
+        return {name: self[name].read() for name in self.table_names()}
+
+    def obsolete_files(self) -> list[str]:
+        """Patterns for the data files of superseded and failed writes, which an operator may remove.
+
+        Their folders and markers must stay, since they record which labels have been written.
+        """
+        patterns = []
+        for table in map(self.__getitem__, self.table_names()):
+            written = {f"{table.path}/{name}" for name in folders.list_names(self.spark, table.path)}
+            obsolete = written - {commit.path for commit in table.current_commits()}
+            patterns += [f"{folders.literal(path)}/part-*" for path in sorted(obsolete)]
+        return patterns
+
     def checkpoint_folder(self, stream_name: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress."""
         return f"{self.folder}/_checkpoints/{stream_name}"

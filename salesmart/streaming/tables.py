@@ -4,8 +4,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart.operators.joins import with_key_in, without_key_in
+from salesmart.operators.rows import stack
 from salesmart.sources import folders
 from salesmart.sources.warehouse import Table
 
@@ -14,6 +16,15 @@ COMPACT_AFTER_BATCHES = 8
 COMPACT_AT_SHARE = 0.2
 
 
+def _rows_under(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in a batch.
+
+    Ids and order numbers grow with time, so the batch's lowest lets Parquet skip the older files.
+    """
+    recent = stored.where(F.col(keys[0]) >= batch.agg(F.min(keys[0])).scalar())
+    return with_key_in(recent, batch, keys)
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table whose batches are appended as they come and merged into its rows when it is read.
@@ -51,13 +62,13 @@ class MergedTable:
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The combined rows under the keys that occur in ``wanted``."""
-        return self.combine(with_key_in(self.table.read(), wanted, self.keys))
+        return self.combine(_rows_under(self.table.read(), wanted, self.keys))
 
 
 def first_arrivals(batch: DataFrame, key: str, *stored: Table) -> DataFrame:
     """The rows of a batch, copies once, whose key is in none of the stored tables."""
-    fresh = batch.distinct()
-    for table in filter(Table.exists, stored):
-        # Narrowing the table to the batch's keys first lets Spark broadcast the batch, not the table.
-        fresh = without_key_in(fresh, with_key_in(table.read().select(key), batch, key), key)
-    return fresh
+    seen = [table.read().select(key) for table in stored if table.exists()]
+    if not seen:
+        return batch.distinct()
+    # Narrowing the tables to the batch's keys first lets Spark broadcast the batch, not the tables.
+    return without_key_in(batch.distinct(), _rows_under(stack(seen), batch, [key]), key)

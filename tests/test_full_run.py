@@ -1,5 +1,6 @@
 """The full run, the incremental load and the command line, on a tiny folder of files."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -114,3 +115,11 @@ def test_the_command_line(spark, inbox, awkward_folder, tmp_path, capsys):
 
     with pytest.raises(ConstraintViolation):
         cli.main(["run", "--input", inbox, "--output", f"{tmp_path}/out", "--strict"])
+
+
+def test_tables_go_to_a_database_and_are_exported_from_it(spark, configure, frame, warehouse, tmp_path):
+    configure({"spark.salesmart.jdbc.url": "jdbc:derby:memory:command_line;create=true"})
+    stored = warehouse["SalesOrders"].replace(frame("`Order` string, total decimal(19,4)", ("SO1", Decimal(5))))
+    cli.main(["to-database", "--warehouse", warehouse.folder, "--database-schema", "mart"])
+    cli.main(["export", "--database-schema", "mart", "--output", f"{tmp_path}/x"])
+    assert spark.read.parquet(f"{tmp_path}/x/parquet/SalesOrders").collect() == stored.collect()

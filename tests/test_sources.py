@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -33,6 +34,8 @@ def test_a_failed_write_leaves_the_table_whole(spark, warehouse):
         table.replace(table.read().select(F.expr("if(id < 3, id, raise_error('made up')) AS id")))
     assert table.read().count() == 4
     assert table.replace(table.read().where("id > 0")).count() == 3
+    assert len(warehouse.obsolete_files()) == 2
+    assert not any(table.commits()[-1].path in pattern for pattern in warehouse.obsolete_files())
 
 
 def test_a_label_is_written_once(spark, warehouse):
@@ -68,6 +71,20 @@ def test_defects_are_numbered_across_the_splits_of_large_files(spark, configure,
     assert log == [(at + 1, at % 300 + 1, f"{at % 300 * 3},x,y") for at in range(600)]
 
 
+def test_records_may_span_lines_and_splits(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.adaptive.enabled": "false"})
+    generator = random.Random(9)
+    records = [
+        (str(n), *("x" + "".join(generator.choices('a", \n\n\r', k=n % 9)) for _ in range(2))) for n in range(300)
+    ]
+    with (tmp_path / "T.csv").open("w", newline="") as file:
+        file.write('n,a,b\nstray,27.5",x\n')
+        csv.writer(file).writerows([*records, ("too", "long\nby", "one", "field")])
+    good, bad = quarantine_malformed(spark, [str(tmp_path / "T.csv")], ",", multiline=True)
+    assert rows_of(good) == in_order([*records, ("stray", '27.5"', "x")])
+    assert rows_of(bad, "contents") == [('too,"long\nby",one,field',)]
+
+
 def test_what_becomes_of_each_file(spark, tmp_path, warehouse):
     root = write_files(
         tmp_path / "in [1]",
@@ -184,6 +201,20 @@ def test_a_database_table_takes_rows_by_position_and_gives_each_back_once(spark,
     assert rows_of(database.read(spark, "by_position")) == in_order([*rows, ("short", None)])
 
 
+def test_a_task_that_commits_twice_adds_its_rows_once(spark, frame, monkeypatch):
+    database, write = embedded_database(spark, "retries"), Database._write
+
+    def write_twice_once(self, rows, table, mode):
+        write(self, rows, table, mode)
+        if mode == "append":
+            monkeypatch.undo()
+            write(self, rows, table, mode)
+
+    monkeypatch.setattr(Database, "_write", write_twice_once)
+    database.append(frame("a string", ("x",)), '"Once"')
+    assert {name: rows_of(t) for name, t in database.schema_tables(spark, "APP").items()} == {"Once": [("x",)]}
+
+
 def test_database_settings_come_from_the_session(spark, configure):
     assert Database.from_session(spark) is None
     # The address and the password are made up for the test.
