@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import column
 
-_OPEN = '"[^"]*+(?:""[^"]*+)*+'
-_QUOTED = _OPEN + '"'
+_INSIDE = '[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'"{_INSIDE}"'
 
 
 def _pattern_for(delimiter: str) -> str:
@@ -15,11 +15,14 @@ def _pattern_for(delimiter: str) -> str:
     return "\\" + delimiter if delimiter in "\\^$.|?*+()[]{}" else delimiter
 
 
+def _matches(line: Column, delimiter: str, field: str) -> Column:
+    ended = F.concat(line, F.lit(delimiter))
+    return F.regexp_extract_all(ended, F.lit(field + _pattern_for(delimiter)), 1)
+
+
 def _raw_fields(line: Column, delimiter: str) -> Column:
     """The fields of a line with their quotes still on."""
-    stop = _pattern_for(delimiter)
-    field = f"({_QUOTED}|[^{stop}]*+){stop}"
-    return F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(field), 1)
+    return _matches(line, delimiter, f"({_QUOTED}|[^{_pattern_for(delimiter)}]*+)")
 
 
 def _unquote(field: Column) -> Column:
@@ -31,11 +34,16 @@ def split_fields(line: Column | str, delimiter: str) -> Column:
     """The line's fields, however many there are.
 
     A field that starts with a quote runs to its closing quote; inside, delimiters are data and two
-    quotes are one. Other quotes, and backslashes, are data. Lines without a quote skip the pattern.
+    quotes are one. Other quotes, and backslashes, are data. Only the lines with a doubled quote are
+    unquoted field by field, which is the slowest of the three ways.
     """
-    line = column(line)
-    unquoted = F.transform(_raw_fields(line, delimiter), _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, _pattern_for(delimiter)))
+    line, stop = column(line), _pattern_for(delimiter)
+    bare = f'(?:"(?={_INSIDE}"{stop}))?((?<="){_INSIDE}|[^{stop}]*+)"?'
+    return (
+        F.when(~line.contains('"'), F.split(line, stop))
+        .when(~line.contains('""'), _matches(line, delimiter, bare))
+        .otherwise(F.transform(_raw_fields(line, delimiter), _unquote))
+    )
 
 
 def count_fields(line: Column | str, delimiter: str) -> Column:
@@ -50,4 +58,4 @@ def ends_in_quotes(line: Column | str, delimiter: str) -> Column:
     """Whether the line's last field opens with a quote that is not closed."""
     stop = _pattern_for(delimiter)
     finished = f'(?:(?:{_QUOTED}|(?!"))[^{stop}]*+{stop})*+'
-    return column(line).rlike(rf"\A{finished}{_OPEN}\z")
+    return column(line).rlike(rf'\A{finished}"{_INSIDE}\z')

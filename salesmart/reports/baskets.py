@@ -35,7 +35,7 @@ def _frequent_items(items: DataFrame, min_orders: int, small_order: int) -> Data
 
 
 def _proposed_pairs(items: DataFrame, block_size: int) -> DataFrame:
-    """Pairs with the number of orders that hold both and that neither product has set aside.
+    """Pairs with the shared orders ``counted`` so far, and how many more are ``open`` at most.
 
     An order is joined to itself in blocks, so that the work of a large one spreads over many tasks.
     """
@@ -58,7 +58,7 @@ def _proposed_pairs(items: DataFrame, block_size: int) -> DataFrame:
         .join(right, ["order", "block"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
-        .agg(F.count("*").alias("counted"), F.max(F.greatest("aside_a", "aside_b")).alias("open"))
+        .agg(F.count("*").alias("counted"), F.max(F.least("aside_a", "aside_b")).alias("open"))
     )
 
 

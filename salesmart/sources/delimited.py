@@ -96,12 +96,9 @@ class DelimitedFiles:
 
     def first_headers(self) -> dict[str, list[str]]:
         """Per file name, the column names from the header in the first folder that has one."""
-        firsts = (
-            self.files.where("readable")
-            .groupBy("file_name")
-            .agg(F.min_by("header_id", "folder").alias("line_id"))
-        )
-        headers = self.lines.join(firsts, ["file_name", "line_id"], "left_semi")
+        firsts = self.files.where("readable").groupBy("file_name").agg(F.min_by("header_id", "folder"))
+        # As constants, the ids let Parquet skip all pages but those that hold a header.
+        headers = self.lines.where(F.col("line_id").isin([line_id for _, line_id in firsts.collect()]))
         fields = headers.select("file_name", split_fields("line", self.delimiter))
         return {name: unique_names(header) for name, header in fields.collect()}
 
