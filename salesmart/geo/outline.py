@@ -1,5 +1,6 @@
 """The last step of merging shapes: chaining the pieces of one finished outline into its text."""
 
+import functools
 import logging
 import math
 from collections import Counter, defaultdict
@@ -50,7 +51,9 @@ def _walks(pieces: list[list[int]]) -> Iterator[Ring]:
                 options = exits[here] + [walk[1]] * (here == start)
                 if not options:
                     raise ValueError(f"The outline breaks off at {here}")
-                after = min(options, key=lambda point: _clockwise_turn(walk[-2], here, point))
+                after = options[0]
+                if len(options) > 1:
+                    after = min(options, key=functools.partial(_clockwise_turn, walk[-2], here))
                 if (here, after) == (start, walk[1]):
                     break
                 exits[here].remove(after)
@@ -77,19 +80,19 @@ def _twice_area(ring: Ring) -> int:
 
 
 def _encloses(shell: np.ndarray, point: np.ndarray) -> bool:
-    (x1, y1), (x2, y2) = (shell[:-1] - point).T, (shell[1:] - point).T
-    crossings = ((y1 <= 0) != (y2 <= 0)) & ((x1 * y2 - x2 * y1 > 0) == (y2 > y1))
-    return bool(crossings.sum() % 2)
+    level = np.flatnonzero(np.diff(shell[:, 1] <= point[1]))
+    (x1, y1), (x2, y2) = (shell[level] - point).T, (shell[level + 1] - point).T
+    return bool(((x1 * y2 - x2 * y1 > 0) == (y2 > y1)).sum() % 2)
 
 
 def _polygons(rings: list[Ring]) -> list[list[Ring]]:
     """Give each clockwise ring, a hole, to the smallest counter-clockwise ring around it."""
-    polygons = [[ring] for ring in sorted(rings, key=_twice_area) if _twice_area(ring) > 0]
-    holes = [ring for ring in rings if _twice_area(ring) < 0]
-    if holes:
-        shells = [np.array(shell) for shell, in polygons]
-        low = np.array([shell.min(axis=0) for shell in shells]).reshape(-1, 2)
-        high = np.array([shell.max(axis=0) for shell in shells]).reshape(-1, 2)
+    by_area = sorted((_twice_area(ring), ring) for ring in rings)
+    polygons = [[ring] for area, ring in by_area if area > 0]
+    holes = [ring for area, ring in by_area if area < 0]
+    shells = [np.array(shell) for (shell,) in polygons] if holes else []
+    low = np.array([shell.min(axis=0) for shell in shells]).reshape(-1, 2)
+    high = np.array([shell.max(axis=0) for shell in shells]).reshape(-1, 2)
     for hole in holes:
         probe = np.mean(hole[:2], axis=0)
         boxed = np.flatnonzero(((low <= probe) & (probe <= high)).all(axis=1))

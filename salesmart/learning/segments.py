@@ -1,8 +1,9 @@
 """Segmenting resellers by the mix of cost bands they buy."""
 
+import functools
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from salesmart.functions.bands import COST_BANDS
 from salesmart.functions.columns import add_up
 from salesmart.operators.joins import lookup, with_key_in
 from salesmart.operators.products import banded_products
-from salesmart.runtime import materialize
+from salesmart.runtime import concurrently, materialize
 
 PROFILES_PER_TASK = 50_000
-SEED = 1
+FEWEST_PARTITIONS = 4
+SEEDS = (1, 2, 3)
 
 _BANDS = range(len(COST_BANDS))
 
@@ -31,17 +33,28 @@ def band_profiles(lines: DataFrame, products: DataFrame, resellers: DataFrame) -
     )
 
 
+def _fit(points: DataFrame, count: int, segments: int) -> KMeansModel:
+    """The tightest of a few k-means runs.
+
+    K-means samples by partition and position, so both are fixed by the data and not the cluster.
+    """
+    partitions = max(FEWEST_PARTITIONS, math.ceil(count / PROFILES_PER_TASK))
+    fixed = points.repartition(partitions, "reseller_key").sortWithinPartitions("reseller_key")
+    runs = (KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment_id") for seed in SEEDS)
+    models = concurrently(points.sparkSession, *(functools.partial(run.fit, fixed) for run in runs))
+    # Costs are compared to six digits, so that the order of summing cannot decide between equals.
+    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
+
+
 def segment_profiles(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """Each reseller's k-means ``segment_id`` and its distance from that segment's mean profile."""
     profiles = materialize(profiles, "profiles")
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     count = profiles.count()
-    assigned = profiles.withColumn("segment_id", F.lit(0))
     if count:
-        # K-means samples by partition and position, so both are fixed by the data alone.
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        fixed = points.repartition(math.ceil(count / PROFILES_PER_TASK), "reseller_key")
-        kmeans = KMeans(k=segments, seed=SEED, maxIter=50, tol=1e-3, predictionCol="segment_id")
-        assigned = kmeans.fit(fixed.sortWithinPartitions("reseller_key")).transform(points)
+        assigned = _fit(points, count, segments).transform(points)
+    else:
+        assigned = profiles.withColumn("segment_id", F.lit(0))
 
     # Decimals add up the same in any order, so reruns give the very same distances.
     means = (F.avg(F.col("profile")[at].cast("decimal(18,17)")).cast("double") for at in _BANDS)

@@ -1,10 +1,11 @@
 """Reachability in graphs of any size: connected components, and the roots of pointer chains.
 
-Both take a number of passes that grows with the logarithm of the size, and store each pass, so
-neither a long chain nor a lost executor makes them start over.
+Every task first shortens what it can see within a bounded piece of its own partition, and joins do
+the rest. The number of passes grows with the logarithm of the size, and each pass is stored, so
+neither a long chain nor a lost executor makes a job start over.
 """
 
-import math
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,18 +19,26 @@ from salesmart.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The most links that one task holds in memory: 16 MB of ids.
-LINKS_PER_TASK = 1_000_000
+# The most links that a task holds in memory at a time.
+LINKS_PER_PIECE = 1_000_000
 
+Batches = Iterator[pa.RecordBatch]
 
-def _columns(batches: Iterator[pa.RecordBatch], count: int) -> list[np.ndarray]:
-    batches = list(batches)
-    if not batches:
-        return [np.empty(0, np.int64)] * count
-    return [values.to_numpy() for values in pa.Table.from_batches(batches).columns]
 
+def _pieces(batches: Batches, size: int) -> Iterator[np.ndarray]:
+    """The rows of a partition of integers, at most ``size`` at a time, as one array per column."""
+    waiting = []
+    for batch in batches:
+        waiting.append(np.array([values.to_numpy() for values in batch.columns]))
+        while sum(part.shape[1] for part in waiting) > size:
+            rows = np.hstack(waiting)
+            yield rows[:, :size]
+            waiting = [rows[:, size:]]
+    if waiting:
+        yield np.hstack(waiting)
 
-def lowest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+
+def _lowest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``size`` - 1, the lowest node that the links connect each with."""
     label = np.arange(size)
     while (label[left] != label[right]).any():
@@ -40,49 +49,55 @@ def lowest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return label
 
 
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    nodes, ends = np.unique(np.concatenate(_columns(batches, 2)), return_inverse=True)
-    lowest = lowest_linked(len(nodes), *np.split(ends, 2))
-    yield pa.record_batch({"node": nodes, "component": nodes[lowest]})
-
-
-def _simple_links(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where("a != b").distinct(), "links")
+def _propose_leaders(batches: Batches, piece_size: int) -> Batches:
+    """For each node of a piece of links, the node with the lowest hash that it reaches there."""
+    for a, b, hash_a, hash_b in _pieces(batches, piece_size):
+        ranked = np.column_stack([np.r_[hash_a, hash_b], np.r_[a, b]])
+        nodes, ends = np.unique(ranked, axis=0, return_inverse=True)
+        leaders = nodes[_lowest_linked(len(nodes), *np.split(ends.ravel(), 2))]
+        yield pa.record_batch({"node": nodes[:, 1], "leader": leaders[:, 1], "hash": leaders[:, 0]})
 
 
-def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _merge_neighbours(links: DataFrame, seed: int, piece_size: int) -> DataFrame:
     """Put every node into a ``group`` of connected nodes, named after the lowest of them.
 
-    A node follows whichever of itself and its neighbours has the lowest hash. Hashing anew on each
-    pass shrinks any graph by a constant share, where following the lowest id would crawl along a
-    chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    A node follows the lowest hash among itself, its neighbours and whatever else its pieces show.
+    Hashing anew on each pass shrinks any graph by a constant share, where following the lowest id
+    could crawl along a chain (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020).
     """
-    choices = links.selectExpr("stack(4, a, a, a, b, b, b, b, a) AS (node, choice)")
-    leaders = choices.groupBy("node").agg(
-        F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("leader")
+    propose = functools.partial(_propose_leaders, piece_size=piece_size)
+    leaders = (
+        links.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in "ab"))
+        .mapInArrow(propose, "node bigint, leader bigint, hash bigint")
+        .groupBy("node")
+        .agg(F.min_by("leader", "hash").alias("leader"))
     )
+    leaders = materialize(leaders, "leaders")
     names = leaders.groupBy("leader").agg(F.min("node").alias("group"))
     return materialize(lookup(leaders, names, "leader").drop("leader"), "groups")
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def _simple_links(links: DataFrame) -> DataFrame:
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.where("a != b").distinct(), "links")
+
+
+def connected_components(links: DataFrame, piece_size: int = LINKS_PER_PIECE) -> DataFrame:
     """``node`` and ``component``, the lowest id it can reach, for two columns of linked ids.
 
-    Nodes that are linked only to themselves are left out. The graph is contracted by joins until
-    a count shows that the rest fits one task.
+    Nodes that are linked only to themselves are left out.
     """
     links = _simple_links(links.toDF("a", "b"))
     merges = []
-    while links.count() > links_per_task:
-        groups = _merge_neighbours(links, seed=len(merges))
-        merges.append(groups)
-        for end in ("a", "b"):
-            links = lookup(links, groups.toDF(end, "group"), end)
+    while not links.isEmpty():
+        merges.append(_merge_neighbours(links, len(merges), piece_size))
+        for end in "ab":
+            links = lookup(links, merges[-1].toDF(end, "group"), end)
             links = links.drop(end).withColumnRenamed("group", end)
         links = _simple_links(links)
 
-    labels = links.coalesce(1).mapInArrow(_label_in_memory, "node bigint, component bigint")
+    labels = (merges.pop() if merges else links).toDF("node", "component")
     for groups in reversed(merges):
         labelled = lookup(groups, labels.toDF("group", "component"), "group")
         component = F.coalesce("component", "group").alias("component")
@@ -96,31 +111,31 @@ def with_component(nodes: DataFrame, key: str, links: DataFrame, name: str) -> D
     return materialize(labelled.withColumn(name, F.coalesce(name, key)), "components")
 
 
-def _shorten_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow the pointers of one range of sorted nodes to a root, or until they leave the range."""
-    node, parent = _columns(batches, 2)
-    own = np.arange(len(node))
-    found = np.searchsorted(node, parent).clip(max=len(node) - 1)
-    step = np.where(node[found] == parent, found, own)
-    hops = (step != own).astype(np.int64)
-    while (step[step] != step).any():
-        hops, step = hops + hops[step], step[step]
-    done = parent[step] == node[step]
-    yield pa.record_batch({"node": node, "root": parent[step], "hops": hops + ~done, "done": done})
+def _shorten_pointers(batches: Batches, piece_size: int) -> Batches:
+    """Follow the pointers of each piece of sorted nodes to a root, or until they leave the piece."""
+    for node, parent in _pieces(batches, piece_size):
+        own = np.arange(len(node))
+        found = np.searchsorted(node, parent).clip(max=len(node) - 1)
+        step = np.where(node[found] == parent, found, own)
+        hops = (step != own).astype(np.int64)
+        while (step[step] != step).any():
+            hops, step = hops + hops[step], step[step]
+        root = parent[step]
+        done = root == node[step]
+        yield pa.record_batch({"node": node, "root": root, "hops": hops + ~done, "done": done})
 
 
-def follow_to_roots(pointers: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """``node``, ``root`` and ``hops`` for a stored forest of ``node`` and ``parent`` (null at a root).
+def follow_to_roots(pointers: DataFrame, piece_size: int = LINKS_PER_PIECE) -> DataFrame:
+    """``node``, ``root`` and ``hops`` for a forest of ``node`` and ``parent``, null at a root.
 
-    Each range of ids is resolved within its task. Pointers that leave their range then jump twice
-    as far on every pass, and only they take part.
+    Pointers that leave their range of ids jump twice as far on every pass, and only they take part.
     """
-    ranges = max(1, math.ceil(pointers.count() / links_per_task))
+    shorten = functools.partial(_shorten_pointers, piece_size=piece_size)
     shortened = (
         pointers.select("node", F.coalesce("parent", "node"))
-        .repartitionByRange(ranges, "node")
+        .repartitionByRange("node")
         .sortWithinPartitions("node")
-        .mapInArrow(_shorten_in_memory, "node bigint, root bigint, hops bigint, done boolean")
+        .mapInArrow(shorten, "node bigint, root bigint, hops bigint, done boolean")
     )
     latest = materialize(shortened, "pointers")
     finished = []

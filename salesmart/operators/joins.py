@@ -15,18 +15,19 @@ def _names(on: str | Sequence[str]) -> list[str]:
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Equi-join ``rows`` to ``table``, keeping the column order of ``rows``.
+    """Equi-join ``rows`` to ``table``, whose other columns follow those of ``rows``.
 
     There is no broadcast hint: Spark broadcasts ``table`` while its size is under the session's
     threshold and shuffles both sides beyond it, where adaptive execution splits the partitions of
-    hot keys. It can only do so if each side comes straight from a shuffle, which a table just
-    aggregated by its key does not. Passing the keys through ``greatest(key, key)`` keeps their
-    values but hides that partitioning, so the table gets a shuffle of its own.
+    hot keys. It declines to if the join shares its partitioning with an aggregate before or after
+    it. Joining on ``greatest(key, key)`` matches the same rows but is never shared.
     """
-    keys = _names(on)
-    rekeyed = table.withColumns({key: F.greatest(column(key), column(key)) for key in keys})
-    joined = rows.join(rekeyed, keys, how)
-    return joined.select(*map(column, dict.fromkeys(rows.columns + joined.columns)))
+    keys = {key: f"_key_{at}" for at, key in enumerate(_names(on))}
+    conditions = [
+        column(key).isNotNull() & (F.greatest(column(key), column(key)) == F.greatest(other, other))
+        for key, other in keys.items()
+    ]
+    return rows.join(table.withColumnsRenamed(keys), conditions, how).drop(*keys.values())
 
 
 def with_key_in(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -51,7 +51,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     # An order exists only through its lines, so asking for it is all it takes.
     cancelled = delete_requests(changes, "SalesOrders", ORDER_KEY)
     left = integrity.cascade_delete(
-        without_key_in(inputs["reseller_sales"], cancelled, ORDER_KEY),
+        without_key_in(inputs.on_all_cores("reseller_sales"), cancelled, ORDER_KEY),
         {master.key: table for master, table in inputs.masters().items()},
         {master.key: delete_requests(changes, master.name, master.key) for master in MASTERS},
     )

@@ -10,9 +10,9 @@ import posixpath
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from salesmart.functions.columns import add_up, column, count_or_zero
 from salesmart.operators.rows import stack
@@ -86,6 +86,15 @@ def export_tables(
     )
 
 
+def _row_figures(schema: StructType) -> list[Column]:
+    """A row's ``empty`` cells, null or without text, and the ``chars`` of its text."""
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    lengths = [F.coalesce(F.length(column(name)), F.lit(0)) for name in texts]
+    empty = [length == 0 for length in lengths]
+    empty += [column(name).isNull() for name in schema.names if name not in texts]
+    return [add_up(flag.cast("int") for flag in empty).alias("empty"), add_up(lengths).alias("chars")]
+
+
 def measure_exports(
     spark: SparkSession, schemas: Mapping[str, StructType], folder: str, delimiter: str = ","
 ) -> DataFrame:
@@ -93,21 +102,19 @@ def measure_exports(
     key = ["table_name", "file_format"]
     exports = [(name, kind, len(schemas[name])) for name in schemas for kind in FORMATS]
 
-    def measured(name: str, file_format: str) -> DataFrame:
-        path = f"{folder}/{file_format}/{name}"
-        rows = read_export(spark, path, file_format, schemas[name], delimiter)
-        lengths = [F.coalesce(F.length(column(c)), F.lit(0)) for c, t in rows.dtypes if t == "string"]
-        empty = [length == 0 for length in lengths]
-        empty += [column(c).isNull() for c, t in rows.dtypes if t != "string"]
-        return rows.select(
-            F.lit(name).alias("table_name"),
-            F.lit(file_format).alias("file_format"),
-            add_up(flag.cast("int") for flag in empty).alias("empty"),
-            add_up(lengths).alias("chars"),
+    def measured(name: str) -> DataFrame:
+        copies = {
+            kind: read_export(spark, f"{folder}/{kind}/{name}", kind, schemas[name], delimiter)
+            for kind in FORMATS
+        }
+        figures = _row_figures(schemas[name])
+        return stack(
+            rows.select(F.lit(name).alias("table_name"), F.lit(kind).alias("file_format"), *figures)
+            for kind, rows in copies.items()
         )
 
     totals = (
-        stack(measured(name, file_format) for name, file_format, _ in exports)
+        stack(map(measured, schemas))
         .groupBy(*key)
         .agg(F.count("*").alias("rows"), F.sum("empty").alias("empty"), F.sum("chars").alias("chars"))
     )

@@ -31,8 +31,9 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, conf
     )
     rows = spark.range(90_000, numPartitions=8).withColumn("k", F.expr("if(id % 3 = 0, 0, id)"))
     joined = lookup(rows, spark.range(10).groupBy(F.col("id").alias("k")).count(), "k", how)
-    joined.collect()
-    joined.explain()
+    totals = joined.groupBy("k").agg(F.sum("id"), F.count(joined.columns[-1]))
+    totals.collect()
+    totals.explain()
     assert "skew=true" in capsys.readouterr().out
 
 
@@ -71,17 +72,17 @@ def test_running_sums_and_look_backs_cross_slices(frame):
     assert_same_rows(found.select("k", "at", "total", "last").collect(), expected)
 
 
-@pytest.mark.parametrize("links_per_task", [0, 40, 10_000])
-def test_connected_components(frame, links_per_task):
+@pytest.mark.parametrize("piece_size", [1, 40, 10_000])
+def test_connected_components(frame, piece_size):
     generator = random.Random(3)
     links = [(at, at + 1) for at in range(-100, 50)] + [(999, at) for at in range(500, 560)]
     links += [(generator.randint(100, 200), generator.randint(201, 300)) for _ in range(90)]
-    found = connected_components(frame("a bigint, b bigint", *links, (7000, 7000)), links_per_task)
+    found = connected_components(frame("a bigint, b bigint", *links, (7000, 7000)), piece_size)
     assert rows_of(found) == rows_of(frame("a bigint, b bigint", *lowest_reachable(links).items()))
 
 
-@pytest.mark.parametrize("links_per_task", [25, 10_000])
-def test_long_chains_are_followed_to_their_roots(frame, links_per_task):
+@pytest.mark.parametrize("piece_size", [25, 10_000])
+def test_long_chains_are_followed_to_their_roots(frame, piece_size):
     generator = random.Random(4)
     nodes = generator.sample(range(-(2**62), 2**62, 2**40 + 1), 400)
     expected, pointers = {}, []
@@ -90,7 +91,7 @@ def test_long_chains_are_followed_to_their_roots(frame, links_per_task):
         root, hops = expected.get(parent, (node, -1))
         expected[node] = (root, hops + 1)
         pointers.append((node, parent))
-    found = follow_to_roots(frame("node bigint, parent bigint", *pointers), links_per_task)
+    found = follow_to_roots(frame("node bigint, parent bigint", *pointers), piece_size)
     assert_same_rows(found.collect(), [(node, *traced) for node, traced in expected.items()])
 
 
