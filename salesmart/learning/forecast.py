@@ -1,7 +1,8 @@
 """Forecasting monthly sales per territory, as a basis for setting targets.
 
 The forecast is made top-down. A single territory's months are too noisy to show a season, so
-season and growth are learned from all territories together, and each gets its usual share.
+season and growth are learned from all territories together, and each gets its usual share. What is
+forecast is the median month, so that a target set by it is beaten as often as it is missed.
 """
 
 from datetime import date
@@ -37,6 +38,26 @@ def seasonal_forecast(history: dict[int, float], horizon: int) -> list[float]:
     return [forecast(ahead) for ahead in range(horizon)]
 
 
+def _territory_records(history: DataFrame, totals: dict[int, float]) -> DataFrame:
+    """Per territory: its ``share`` of all sales, its ``last_year``, and its ``noise``.
+
+    The noise is the variance of its months around that share, per unit of sales.
+    """
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "sales")))
+    records = history.groupBy(TERRITORY).agg(
+        by_month.alias("by_month"),
+        F.greatest(F.sum("sales"), F.lit(0)).alias("sales"),
+        F.sum(F.when(F.col("month") >= -12, F.col("sales"))).alias("last_year"),
+    )
+    share = F.try_divide(F.col("sales").cast("double"), records.agg(F.sum("sales")).scalar())
+    squares = " + ".join(
+        f"pow(coalesce(by_month[{month}], 0) - share * {total}D, 2)"
+        for month, total in sorted(totals.items())
+    )
+    noise = F.try_divide(F.expr(squares or "0D"), "sales")
+    return records.withColumn("share", share).withColumn("noise", noise).drop("by_month", "sales")
+
+
 def forecast_sales(
     lines: DataFrame, territories: DataFrame, cutoff: date, horizon: int = 6
 ) -> DataFrame:
@@ -52,16 +73,14 @@ def forecast_sales(
 
     # One total per month of the history, so at most 36 values are collected.
     totals = dict(history.groupBy("month").agg(F.sum("sales").cast("double")).collect())
-    usual = history.groupBy(TERRITORY).agg(
-        F.greatest(F.sum(sales), F.lit(0)).alias("usual"),
-        F.sum(F.when(month >= -12, sales)).alias("last_year"),
-    )
-    share = F.try_divide(F.col("usual").cast("double"), usual.agg(F.sum("usual")).scalar())
     ahead = F.posexplode(F.lit(seasonal_forecast(totals, horizon))).alias("month", "total")
+    # A few large orders lift the mean above the median. This is about their ratio in a gamma distribution.
+    mean = F.col("share") * F.col("total")
+    median = mean * F.try_divide(mean, mean + F.col("noise") / 3)
     return (
         territories.select(TERRITORY)
         .distinct()
-        .join(usual, TERRITORY, "left")
+        .join(_territory_records(history, totals), TERRITORY, "left")
         .select("*", ahead)
         .join(monthly, [TERRITORY, "month"], "left")
         .select(
@@ -69,6 +88,6 @@ def forecast_sales(
             F.add_months(first_month, month).alias("sales_month"),
             money_or_zero(sales).alias("actual_sales"),
             (money_or_zero("last_year").cast("double") / 12).alias("baseline_sales"),
-            (F.coalesce(share, F.lit(0.0)) * F.col("total")).alias("forecast_sales"),
+            F.coalesce(median, F.lit(0.0)).alias("forecast_sales"),
         )
     )
