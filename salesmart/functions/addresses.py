@@ -1,4 +1,4 @@
-"""Normal forms of place names and postcodes."""
+"""Normal forms of place names and postcodes, map tags, and distances."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from salesmart.functions.columns import column
 SUFFIXED_CODE_COUNTRIES = ("United States",)
 SPACED_CODE_COUNTRIES = ("Canada", "United Kingdom")
 
+EARTH_RADIUS_KM = 6371.0
+
 
 def folded_name(name: Column | str) -> Column:
     """A place name without outer spaces and in lower case. Accents stay."""
@@ -29,3 +31,14 @@ def normal_postcode(code: Column | str, country: Column | str) -> Column:
 def tag(name: str) -> Column:
     """A tag of a map feature; null if it is absent."""
     return F.try_element_at("tags", F.lit(name))
+
+
+def distance_km(one: Column, other: Column) -> Column:
+    """The great-circle distance between two structs of ``latitude`` and ``longitude``."""
+
+    def haversine(name: str) -> Column:
+        return F.pow(F.sin(F.radians(one[name] - other[name]) / 2), 2)
+
+    narrowing = F.cos(F.radians(one.latitude)) * F.cos(F.radians(other.latitude))
+    half_chord = F.sqrt(haversine("latitude") + narrowing * haversine("longitude"))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1).otherwise(half_chord))

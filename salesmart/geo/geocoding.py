@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.addresses import folded_name
+from salesmart.functions.addresses import distance_km, folded_name
 from salesmart.geo.spelling import near_spellings
 from salesmart.model import PLACE
 from salesmart.operators.joins import lookup
@@ -79,3 +79,16 @@ def fill_coordinates(resellers: DataFrame, entries: DataFrame) -> DataFrame:
     values["coordinate_source"] = F.when(entered, "entered").when(found, "gazetteer").otherwise("none")
     matched = lookup(_fold(resellers, PLACE), entries.select(*FOLDED, "entry"), FOLDED)
     return matched.withColumns(values).drop(*FOLDED, "entry")
+
+
+def entered_coordinate_offsets(resellers: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Per reseller with coordinates of its own, their ``distance_km`` from its place's entry."""
+    entered = resellers.dropna(subset=["latitude", "longitude"]).select(
+        "reseller_key", *PLACE, F.struct("latitude", "longitude").alias("entered")
+    )
+    distance = distance_km(F.col("entered"), F.struct("latitude", "longitude"))
+    return (
+        geocode_locations(entered.distinct(), gazetteer)
+        .where(F.col("place_id").isNotNull())
+        .select("reseller_key", "place_id", distance.alias("distance_km"))
+    )

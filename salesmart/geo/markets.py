@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.addresses import EARTH_RADIUS_KM
 from salesmart.geo.geocoding import geocode_locations
 from salesmart.geo.places import places_with_counts
 from salesmart.operators.graph import with_component
@@ -19,7 +20,6 @@ from salesmart.operators.joins import lookup
 from salesmart.operators.rows import stack
 from salesmart.runtime import materialize
 
-EARTH_RADIUS_KM = 6371.0
 MARKET_REACH_KM = 15.0
 
 _AXES = "xyz"

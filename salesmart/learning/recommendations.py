@@ -60,14 +60,15 @@ def peer_groups(history: DataFrame, popularity: DataFrame, passes: int) -> DataF
     return groups
 
 
-def suggest_products(history: DataFrame, count: int = 5) -> DataFrame:
+def suggest_products(history: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """For each reseller in a stored history of ``lines`` per product, the best products it lacks.
 
     The favourites of its peers come first, then those of all resellers. A reseller that has bought
     n products finds its suggestions among the first n + ``count`` of each ranking, so looking no
     further loses nothing.
     """
-    popularity = history.groupBy(PRODUCT).agg(F.count("*").alias("all_buyers"))
+    sold = history.groupBy(PRODUCT).agg(F.count("*").alias("all_buyers"))
+    popularity = products.select(PRODUCT).distinct().join(sold, PRODUCT, "left").fillna(0)
     popularity = materialize(popularity, "popularity")
     groups = peer_groups(history, popularity, PROPAGATION_PASSES)
 
@@ -103,5 +104,6 @@ def recommend_products(
         .transform(with_key_in, resellers, RESELLER)
     )
     purchases = materialize(purchases, "purchases")
-    suggestions = suggest_products(purchases.where(F.col("lines") > 0).drop("later"), count)
+    history = purchases.where(F.col("lines") > 0).drop("later")
+    suggestions = suggest_products(history, products, count)
     return flag_key_in(suggestions, purchases.where("later"), [RESELLER, PRODUCT], "bought_later")

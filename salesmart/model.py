@@ -1,5 +1,7 @@
 """The warehouse's data model: its input tables, their keys and the links between them."""
 
+from collections import ChainMap
+from collections.abc import Iterable
 from typing import NamedTuple
 
 # The landed tables: each column, in file order, with the name it has in the header of a file.
@@ -69,6 +71,17 @@ STEMS = {
     "sales_targets": "Targets",
 }
 
+# Derived columns whose header is not simply their words, capitalized and run together.
+DERIVED_HEADERS = {
+    "cost_break_id": "costbreakid",
+    "cost_break": "costbreak",
+    "price_family": "pricefamily",
+    "item_class": "itemclass",
+    "calendar_date": "Date",
+    "month_number": "Month",
+    "quarter_label": "Quarter",
+}
+
 SALES_COLUMNS = list(HEADERS["reseller_sales"])
 PRODUCT_COLUMNS = list(HEADERS["products"])
 
@@ -93,7 +106,13 @@ MASTERS = (
 )
 
 
-def _text(columns) -> str:
+def file_header(column: str) -> str:
+    """A column's name in the style of the delivered files, such as ``Unit Price`` or ``TotalSales``."""
+    known = ChainMap(DERIVED_HEADERS, *HEADERS.values())
+    return known.get(column) or "".join(word[:1].upper() + word[1:] for word in column.split("_"))
+
+
+def _text(columns: Iterable[str]) -> str:
     return ", ".join(f"{name} string" for name in columns)
 
 

@@ -1,6 +1,6 @@
 """Key constraints as bulk jobs: find what violates them, and delete as they prescribe."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -62,24 +62,28 @@ def parent_keys(parents: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def foreign_key_violations(
-    child: DataFrame, parents: Mapping[str, DataFrame], *measures: Column
-) -> DataFrame:
-    """The child's non-null keys that their parent lacks, with ``row_count`` and further aggregates.
+def key_usage(child: DataFrame, keys: Iterable[str], *measures: Column) -> DataFrame:
+    """Per ``key_column`` and non-null ``key_value`` of the child: ``row_count`` and further aggregates.
 
-    ``parents`` gives, per key column, the table that must hold its values. One scan reduces the
-    child to one row per key column and value before the join, so a hot key costs nothing extra.
+    One scan serves all keys, and a hot key is a single row before it meets any join.
     """
-    keys = F.create_map(*(part for key in parents for part in (F.lit(key), column(key).cast("string"))))
+    pairs = (part for key in keys for part in (F.lit(key), column(key).cast("string")))
     return (
-        child.select("*", F.explode(keys).alias(*KEY_PAIR))
+        child.select("*", F.explode(F.create_map(*pairs)).alias(*KEY_PAIR))
         .where(F.col("key_value").isNotNull())
         .groupBy(*KEY_PAIR)
         .agg(F.count("*").alias("row_count"), *measures)
-        .join(parent_keys(parents).distinct(), KEY_PAIR, "left_anti")
     )
 
 
+def foreign_key_violations(
+    child: DataFrame, parents: Mapping[str, DataFrame], *measures: Column
+) -> DataFrame:
+    """The ``key_usage`` of the keys that their parent lacks. ``parents`` are given by key column."""
+    known = parent_keys(parents).distinct()
+    return key_usage(child, parents, *measures).join(known, KEY_PAIR, "left_anti")
+
+
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """Make ``key`` a primary key. Rows without one go; of different rows under one, the greatest stays."""
     rows = df.where(column(key).isNotNull()).groupBy(column(key))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import any_of, column, money
+from salesmart.functions.columns import any_of, column, money, money_total
 from salesmart.functions.parsing import amount, is_unreadable, long_date, whole_number
 from salesmart.model import Master
 from salesmart.operators.cleaning import retype_columns
@@ -129,3 +129,18 @@ def rejected_lines(screened: DataFrame) -> DataFrame:
     )
     refused = screened.where(F.col("reason").isNotNull()).drop("copies")
     return refused.unionByName(repeat_rows(extra, "copies"))
+
+
+def reconcile_lines(screened: DataFrame) -> DataFrame:
+    """Per month and ``outcome``, accepted or a reason, the raw lines and their readable sales."""
+    outcomes = "stack(2, coalesce(reason, 'accepted'), 1L, 'repeated_row', copies - 1) AS (outcome, n)"
+    return (
+        type_sales(screened)
+        .selectExpr("trunc(order_date, 'month') AS sales_month", "sales_amount", outcomes)
+        .where("n > 0")
+        .groupBy("sales_month", "outcome")
+        .agg(
+            F.sum("n").alias("line_count"),
+            money_total(F.col("n") * F.col("sales_amount")).alias("total_sales"),
+        )
+    )

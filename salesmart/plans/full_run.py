@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import money
 from salesmart.geo.enrichment import MapTables, enrich_resellers, with_geo_columns
-from salesmart.model import HEADERS, MASTERS, STEMS, Master
+from salesmart.model import HEADERS, MASTERS, STEMS, Master, file_header
 from salesmart.operators import integrity
 from salesmart.operators.calendar import master_calendar
 from salesmart.operators.cleaning import conform_columns
@@ -41,6 +41,7 @@ class WarehouseRun:
     ``warehouse`` (the modelled tables) and ``export``. The run is named after its files and options,
     and everything it stores is labelled with that name. Starting it again therefore skips what is
     stored, and changed files start a new run. Without ``maps`` the resellers are not enriched.
+    ``file_headers`` exports the modelled columns under names like those in the delivered files.
     """
 
     spark: SparkSession
@@ -53,6 +54,7 @@ class WarehouseRun:
     strict: bool = False
     deliveries: bool = False
     multiline: bool = False
+    file_headers: bool = False
 
     def __post_init__(self):
         find = landing.delivered_files if self.deliveries else landing.files_in
@@ -69,7 +71,7 @@ class WarehouseRun:
 
     def _name_run(self) -> str:
         """The latest run's name if it had the same files and options, else the next number."""
-        settings = (self.files, self.delimiter, self.strict, self.multiline)
+        settings = (self.files, self.delimiter, self.strict, self.multiline, self.file_headers)
         fingerprint = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
         latest = max(list_names(self.spark, f"{self.output_dir}/landing"), default="0.")
         number, latest_fingerprint = latest.split(".")
@@ -93,9 +95,14 @@ class WarehouseRun:
     def _landed_table(self, name: str) -> DataFrame:
         return conform_columns(self.landed[STEMS[name]].read(), HEADERS[name])
 
-    def _store(self, name: str, build: Callable[[], DataFrame]) -> None:
-        if not self._stored(name):
-            self.warehouse[name].replace(build(), self.run_id)
+    def _store(self, name: str, build: Callable[[], DataFrame], label: str | None = None) -> None:
+        table, label = self.warehouse[name], label or self.run_id
+        if not table.has(label):
+            table.replace(build(), label)
+
+    def _versions(self, *names: str) -> str:
+        """A label for what derives from these tables, which changes whenever one of them does."""
+        return ".".join(str(self.warehouse[name].commits()[-1].number) for name in names)
 
     def _stored(self, *names: str) -> bool:
         return all(self.warehouse[name].has(self.run_id) for name in names)
@@ -126,8 +133,10 @@ class WarehouseRun:
             targets = type_targets(self._landed_table("sales_targets"), strict=self.strict)
             return target_attainment(targets, self.warehouse["SalesOrders"].read(), salespeople)
 
-        self._store("Calendar", lambda: master_calendar(self.warehouse["Sales"].read()))
-        self._store("Targets", attainment)
+        # Deliveries that were appended since an earlier start change the orders, and so these two.
+        orders = self._versions("SalesOrders")
+        self._store("Calendar", lambda: master_calendar(self.warehouse["Sales"].read()), orders)
+        self._store("Targets", attainment, orders)
 
     def _model_products(self, products: DataFrame) -> None:
         if not self._stored("Product", "CostBreaks"):
@@ -141,16 +150,21 @@ class WarehouseRun:
     def _export(self) -> DataFrame:
         """The summary is stored last, labelled with the versions it describes, as the stage's marker."""
         catalog.publish_tables(self.warehouse, self.schema, TABLES)
-        versions = ".".join(str(self.warehouse[name].commits()[-1].number) for name in TABLES)
-        summary = self.landed["ExportSummary"]
-        if not summary.has(versions):
+        summary, label = self.landed["ExportSummary"], self._versions(*TABLES)
+        if not summary.has(label):
             tables = {name: catalog.scan_table(self.spark, self.schema, name) for name in TABLES}
-            export_tables(self.spark, tables, self.export_dir, self.delimiter)
-            summary.replace(stack(self._summarize(*table) for table in tables.items()), versions)
+            named = {name: self._as_exported(name, table) for name, table in tables.items()}
+            export_tables(self.spark, named, self.export_dir, self.delimiter)
+            summary.replace(stack(self._summarize(name, tables[name]) for name in TABLES), label)
         return summary.read()
 
+    def _as_exported(self, name: str, table: DataFrame) -> DataFrame:
+        renamed = self.file_headers and name != landing.DEFECTS
+        return table.toDF(*map(file_header, table.columns)) if renamed else table
+
     def _summarize(self, name: str, table: DataFrame) -> DataFrame:
-        exported = read_export(self.spark, f"{self.export_dir}/parquet/{name}", "parquet", table.schema)
+        path, schema = f"{self.export_dir}/parquet/{name}", self._as_exported(name, table).schema
+        exported = read_export(self.spark, path, "parquet", schema).toDF(*table.columns)
         sales = {"Sales": "sales_amount", "SalesOrders": "total_sales", "Targets": "total_sales"}
         derived: dict[str, Column] = {
             "Product": F.count("cost_break_id"),

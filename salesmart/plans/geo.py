@@ -76,6 +76,12 @@ def geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return free_text.geocode_free_text(addressed, "address_text", inputs["gazetteer"])
 
 
+def entered_coordinate_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far enrichment would move the resellers whose coordinates were entered by hand."""
+    inputs = Inputs(spark, data_dir)
+    return geocoding.entered_coordinate_offsets(inputs["resellers"], inputs["gazetteer"])
+
+
 def outer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the outer ways of all map relations into closed polygons as text."""
     closed = rings.outer_rings(Inputs(spark, data_dir)["map_relations"])

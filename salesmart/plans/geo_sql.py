@@ -78,6 +78,13 @@ FROM missed LEFT JOIN (FROM compared WHERE edit_count <= 2) USING ({_PLACE})
 QUALIFY row_number() OVER (
     PARTITION BY {_PLACE} ORDER BY edit_count, importance DESC NULLS LAST, place_id DESC) = 1"""
 
+ENTERED_COORDINATE_OFFSETS = f"""
+SELECT DISTINCT reseller_key, place_id, 2 * 6371 * asin(sqrt(
+    sin(radians(r.latitude - g.latitude) / 2) ^ 2
+    + cos(radians(r.latitude)) * cos(radians(g.latitude))
+        * sin(radians(r.longitude - g.longitude) / 2) ^ 2)) AS distance_km
+FROM resellers r JOIN ({GEOCODE_LOCATIONS}) g USING ({_PLACE}) WHERE distance_km IS NOT NULL"""
+
 OUTER_RINGS = f"""
 SELECT relation_id, member_position, was_open, len(ring)::INT AS point_count,
     'POLYGON' || body AS ring_wkt

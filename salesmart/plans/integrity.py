@@ -10,7 +10,7 @@ from salesmart.functions.parsing import amount
 from salesmart.model import MASTERS
 from salesmart.operators import integrity
 from salesmart.operators.changes import delete_requests
-from salesmart.operators.joins import without_key_in
+from salesmart.operators.joins import with_key_in, without_key_in
 from salesmart.operators.orders import ORDER_KEY, sales_orders
 from salesmart.operators.products import banded_products, cost_breaks
 from salesmart.operators.rows import stack
@@ -44,6 +44,21 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.withColumnRenamed("row_count", "line_count")
 
 
+def cascade_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, before anything is deleted, the lines and sales that each valid request would take along."""
+    inputs = Inputs(spark, data_dir)
+    changes = inputs["change_log"]
+    doomed = {
+        master.key: with_key_in(table, delete_requests(changes, master.name, master.key), master.key)
+        for master, table in inputs.masters().items()
+    }
+    doomed[ORDER_KEY] = delete_requests(changes, "SalesOrders", ORDER_KEY)
+    lines = inputs["reseller_sales"].withColumn("sales_amount", amount("sales_amount"))
+    usage = integrity.key_usage(lines, doomed, money_total("sales_amount").alias("total_sales"))
+    affected = with_key_in(usage, integrity.parent_keys(doomed), integrity.KEY_PAIR)
+    return affected.withColumnRenamed("row_count", "line_count")
+
+
 def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the masters' rows and the orders that the change log asks to, with all their lines."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)

@@ -33,11 +33,23 @@ FOREIGN_KEY_VIOLATIONS = " UNION ALL ".join(
     for _, table, key in _MASTERS
 )
 
+_PARENTS = (*_MASTERS, ("SalesOrders", "reseller_sales", "sales_order_number"))
+
+CASCADE_DELETE_IMPACT = " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS key_column, {key} AS key_value, count(*) AS line_count,
+        {total("sales_amount")} AS total_sales
+    FROM {LINES} SEMI JOIN {table} USING ({key})
+    SEMI JOIN change_log ON entity = '{name}' AND change_kind = 'delete' AND old_key = {key}
+    GROUP BY 2"""
+    for name, table, key in _PARENTS
+)
+
 _SURVIVES = " AND ".join(
     f"""NOT EXISTS (
         FROM change_log JOIN {table} AS parent ON old_key = parent.{key}
         WHERE entity = '{name}' AND change_kind = 'delete' AND old_key = line.{key})"""
-    for name, table, key in (*_MASTERS, ("SalesOrders", "reseller_sales", "sales_order_number"))
+    for name, table, key in _PARENTS
 )
 
 CASCADE_DELETE = f"SELECT * FROM reseller_sales AS line WHERE {_SURVIVES}"

@@ -6,7 +6,7 @@ from salesmart.operators import orders, sales
 from salesmart.operators.cleaning import clean_currency
 from salesmart.plans.stages import store_sales_fact
 from salesmart.reports.star import sales_star
-from salesmart.sources.catalog import DEFAULT_SCHEMA, publish_tables
+from salesmart.sources.catalog import publish_tables, schema_for
 from salesmart.sources.inputs import Inputs
 from salesmart.sources.warehouse import Warehouse
 
@@ -25,14 +25,15 @@ def organize_sales_fact(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    schema: str = DEFAULT_SCHEMA,
+    schema: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Store and publish the typed, keyed fact table, its order summary and its quarantine."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     raw = inputs.on_all_cores("reseller_sales")
     fact = store_sales_fact(warehouse, raw, inputs.masters(), strict=strict)
-    publish_tables(warehouse, schema, ["Sales", "SalesOrders", "SalesQuarantine"])
+    names = ["Sales", "SalesOrders", "SalesQuarantine"]
+    publish_tables(warehouse, schema or schema_for(output_dir), names)
     return fact
 
 
@@ -43,6 +44,12 @@ def sales_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     return Warehouse(spark, output_dir)["SalesQuarantine"].replace(sales.rejected_lines(screened))
 
 
+def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie the fact table back to the landed lines: what each month loses to each kind of rejection."""
+    inputs = Inputs(spark, data_dir)
+    return sales.reconcile_lines(sales.screen_lines(inputs.on_all_cores("reseller_sales"), inputs.masters()))
+
+
 def sales_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the summary of all landed lines, one row per order."""
     return Warehouse(spark, output_dir)["SalesOrders"].replace(all_orders(Inputs(spark, data_dir)))
@@ -54,10 +61,11 @@ def margin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_star_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one wide table of every line with its periods and the attributes of its masters."""
+    """Store every line with its periods and its masters' attributes, one folder per quarter."""
     inputs = Inputs(spark, data_dir)
     star = sales_star(all_lines(inputs), inputs.masters())
-    return Warehouse(spark, output_dir)["SalesStar"].replace(star)
+    table = Warehouse(spark, output_dir)["SalesStar"]
+    return table.replace(star, partition_by=["quarter_name"]).select(*star.columns)
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:

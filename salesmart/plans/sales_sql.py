@@ -6,7 +6,9 @@ from salesmart.plans.common_sql import (
     amount,
     long_date,
     money,
+    month_of,
     orders_of,
+    total,
     typed_lines,
     whole_number,
 )
@@ -53,6 +55,11 @@ ORGANIZE_SALES_FACT = accepted("reseller_sales")
 
 SALES_QUARANTINE = f"SELECT * FROM ({screened('reseller_sales')}) WHERE reason IS NOT NULL"
 
+SALES_RECONCILIATION = f"""
+SELECT {month_of("order_date")} AS sales_month, coalesce(reason, 'accepted') AS outcome,
+    count(*) AS line_count, {total("sales_amount")} AS total_sales
+FROM ({typed_lines(f"({screened('reseller_sales')})")}) GROUP BY 1, 2"""
+
 SALES_ORDERS = orders_of(LINES)
 
 MARGIN_RECONCILIATION = f"""

@@ -1,5 +1,6 @@
 """Publishing warehouse tables in a named schema of Spark's catalog, for use from SQL."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,11 @@ from salesmart.sources.warehouse import Warehouse
 DEFAULT_SCHEMA = "salesmart"
 
 
+def schema_for(output_dir: str | None, usual: str = DEFAULT_SCHEMA) -> str:
+    """The usual schema, or a new one for a job in scratch space, which must not replace real tables."""
+    return usual if output_dir else f"{usual}_{uuid.uuid4().hex[:12]}"
+
+
 def publish_tables(warehouse: Warehouse, schema: str, names: Iterable[str] | None = None) -> None:
     """Create the schema if it is absent, and point it at the current rows of warehouse tables.
 

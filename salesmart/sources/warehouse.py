@@ -6,6 +6,7 @@ exists. A write may carry a label, such as a run or batch id; a second write wit
 skipped, which makes restarts safe. Nothing is ever deleted. One job at a time may write a table.
 """
 
+import functools
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -114,6 +115,11 @@ class Warehouse:
         path = f"{self.folder}/{quote(name, safe='')}"
         return self._tables.setdefault(name, Table(self.spark, path))
 
+    @functools.cached_property
+    def live(self) -> "Warehouse":
+        """The working tables of streams. They are kept apart because their rows are not yet merged."""
+        return Warehouse(self.spark, f"{self.folder}/_live")
+
     def table_names(self) -> list[str]:
         """The names of the tables that have been written."""
         names = map(unquote, folders.list_names(self.spark, self.folder))

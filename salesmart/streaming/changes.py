@@ -43,7 +43,7 @@ def derived_rows(warehouse: Warehouse) -> DataFrame:
 def _versioned(warehouse: Warehouse, entity: str) -> MergedTable:
     key, _ = _FOLLOWED[entity]
     combine = functools.partial(log.last_effects, key=key)
-    return MergedTable(warehouse[f"Live{entity}"], [key], combine)
+    return MergedTable(warehouse.live[entity], [key], combine)
 
 
 def follow_changes(
@@ -103,7 +103,7 @@ def _add_counts(counts: DataFrame) -> DataFrame:
 
 def activity_table(warehouse: Warehouse) -> MergedTable:
     """The counts that ``monitor_activity`` keeps."""
-    return MergedTable(warehouse["ChangeActivity"], _HOUR, _add_counts)
+    return MergedTable(warehouse.live["ChangeActivity"], _HOUR, _add_counts)
 
 
 def count_activity(changes: DataFrame, first_seen: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def count_activity(changes: DataFrame, first_seen: DataFrame) -> DataFrame:
 
 def monitor_activity(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count changes and their repeated deliveries in the hour they were made."""
-    seen, counts = warehouse["SeenChanges"], activity_table(warehouse)
+    seen, counts = warehouse.live["SeenChanges"], activity_table(warehouse)
 
     def count(batch: DataFrame, label: str) -> None:
         seen.append(first_arrivals(batch, "change_id", seen), label)

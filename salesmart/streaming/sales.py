@@ -24,9 +24,9 @@ from salesmart.streaming.running import for_each_batch
 from salesmart.streaming.tables import MergedTable
 
 
-def orders_table(warehouse: Warehouse, name: str = "LiveSalesOrders") -> MergedTable:
+def orders_table(warehouse: Warehouse, name: str = "SalesOrders") -> MergedTable:
     """The order summary that ``maintain_orders`` keeps."""
-    return MergedTable(warehouse[name], [ORDER_KEY], combine_orders)
+    return MergedTable(warehouse.live[name], [ORDER_KEY], combine_orders)
 
 
 def maintain_orders(raw_lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -45,7 +45,7 @@ def _latest_scores(targets: DataFrame) -> DataFrame:
 
 
 def _targets_table(warehouse: Warehouse) -> MergedTable:
-    return MergedTable(warehouse["LiveTargets"], TARGET_KEY, _latest_scores)
+    return MergedTable(warehouse.live["Targets"], TARGET_KEY, _latest_scores)
 
 
 def current_attainment(warehouse: Warehouse) -> DataFrame:
@@ -69,7 +69,7 @@ def maintain_attainment(
     credit is stored before the orders, since a replay could not work it out once they have changed.
     """
     orders = orders_table(warehouse, "CreditedOrders")
-    credit = MergedTable(warehouse["MonthlyCredit"], ["employee_id", "sales_month"], combine_months)
+    credit = MergedTable(warehouse.live["MonthlyCredit"], ["employee_id", "sales_month"], combine_months)
     scores = _targets_table(warehouse)
     unscored = fill_defaults(add_missing_columns(targets.drop(*NO_SALES), RESULT_TYPES), NO_SALES)
     scores.table.create_if_absent(unscored.withColumn("revision", F.lit(0)))

@@ -16,7 +16,7 @@ from salesmart.operators.targets import type_targets
 from salesmart.plans import changes as change_jobs
 from salesmart.plans import streams as stream_jobs
 from salesmart.sources import landing
-from salesmart.sources.warehouse import Table, Warehouse
+from salesmart.sources.warehouse import Table
 from salesmart.streaming import arrivals, changes, sales, tables
 from salesmart.streaming.running import drain
 from tests.support import arrow_table, change, delimited_text, rows_of, sale, write_files
@@ -105,10 +105,10 @@ def test_late_changes_neither_overwrite_nor_revive(table, warehouse, deliver, mo
         assert rows_of(current, "product_key", "cost_break_id", "last_change_id") == [
             ("a", 3, 7), ("d", 1, None), ("moved", 2, 9),
         ]
-    assert len(warehouse["LiveProduct"].current_commits()) == (1 if compact_after == 1 else 4)
+    assert len(warehouse.live["Product"].current_commits()) == (1 if compact_after == 1 else 4)
 
 
-@pytest.mark.parametrize("interrupted", ["MonthlyCredit", "CreditedOrders", "LiveTargets"])
+@pytest.mark.parametrize("interrupted", ["MonthlyCredit", "CreditedOrders", "Targets"])
 def test_a_late_line_moves_its_whole_order(table, warehouse, deliver, crash_after_writing, interrupted):
     people = table("salespeople", *({"employee_key": k, "employee_id": f"E{k}"} for k in "12"))
     target = {"target_amount": "-1", "target_month": "March 1, 2019"}
@@ -162,4 +162,4 @@ def test_no_file_is_loaded_twice(tmp_path, warehouse, crash_after_writing):
 def test_a_finished_replay_is_not_repeated(spark, awkward_folder, warehouse):
     once = rows_of(stream_jobs.stream_sales_orders(spark, awkward_folder, warehouse.folder))
     assert rows_of(stream_jobs.stream_sales_orders(spark, awkward_folder, warehouse.folder)) == once
-    assert Warehouse(spark, warehouse.folder).table_names() == ["LiveSalesOrders"]
+    assert (warehouse.table_names(), warehouse.live.table_names()) == ([], ["SalesOrders"])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.learning.forecast import seasonal_forecast
+from salesmart.learning.recommendations import suggest_products
 from salesmart.model import SALES_COLUMNS
 from salesmart.plans import cleaning, learning, reports
 from salesmart.plans.common_sql import BANDED_PRODUCTS, LINES, ORDERS, TOKENS
@@ -148,6 +149,12 @@ def test_suggestions_beat_the_most_popular_products(spark, folder):
     assert not has_signal(folder) or hits >= 2 * baseline
 
 
+def test_products_that_never_sold_are_suggested_last(frame):
+    history = frame("reseller_key string, product_key string, lines int", ("r", "b", 1), ("s", "c", 1))
+    suggested = suggest_products(history, frame("product_key string", *zip("abc")))
+    assert rows_of(suggested) == [("r", 1, "c"), ("r", 2, "a"), ("s", 1, "b"), ("s", 2, "a")]
+
+
 @pytest.fixture(scope="module")
 def other_future(spark, tmp_path_factory):
     """The test tables with other amounts and products on the orders of 2022, made up for the test."""

@@ -68,6 +68,21 @@ def test_a_run_resumes_and_new_files_start_another(spark, inbox, tmp_path):
     assert rows_of(spark.table("full_run.Targets"), "total_sales") == [(20,)]
 
 
+def test_a_run_takes_in_appended_deliveries_and_can_export_file_headers(spark, inbox, tmp_path):
+    run = ["run", "--input", inbox, "--output", f"{tmp_path}/out", "--file-headers"]
+    later = write_files(tmp_path / "later", {"d1/Sales.csv": delimited_text("reseller_sales", sale("SO7"))})
+    cli.main([*run, "--until", "model"])
+    cli.main(["append", "--input", later, "--warehouse", f"{tmp_path}/out/warehouse"])
+    cli.main(run)
+
+    def exported(name):
+        return spark.read.parquet(f"{tmp_path}/out/export/parquet/{name}")
+
+    assert rows_of(exported("Targets"), "EmployeeID", "TotalSales", "ExceedsTarget") == [("007", 20, True)]
+    assert rows_of(exported("Sales"), "SalesOrderKey", "Unit Price") == [("SO1.1", 10), ("SO7.1", 10)]
+    assert exported("Product").columns[-2:] == ["Font Color Format", "costbreakid"]
+
+
 def test_a_run_needs_all_its_files(spark, tmp_path):
     inbox = write_files(tmp_path / "in", {"Sales.csv": delimited_text("reseller_sales")})
     with pytest.raises(FileNotFoundError, match="Product"):
