@@ -1 +1 @@
-"""Coordinates and shapes for reseller places, from a gazetteer and map tables instead of web calls."""
+"""Coordinates and shapes for reseller places, from a gazetteer and map tables."""

@@ -30,7 +30,9 @@ def _neighbour_counts(shared: DataFrame, crowd: int) -> DataFrame:
     touching = touching.distinct()
     sizes = circles.groupBy("circle").count().toDF("other_circle", "size")
     reach = touching.join(sizes, "other_circle").groupBy("circle").agg(F.sum("size").alias("reach"))
-    in_crowds = lookup(circles, reach, "circle").selectExpr("relation_id", "reach - 1 AS neighbours")
+    in_crowds = lookup(circles, reach, "circle").selectExpr(
+        "relation_id", "reach - 1 AS neighbours"
+    )
 
     few = shared.where(F.col("owners") <= crowd).select("edge", "relation_id")
     elsewhere = (

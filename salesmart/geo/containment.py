@@ -13,7 +13,7 @@ from salesmart.runtime import materialize
 
 
 def points_in_regions(points: DataFrame, regions: Regions, *carry: str) -> DataFrame:
-    """Each distinct point ``x``, ``y`` with the ``carry`` columns of every region it is in or on."""
+    """Each distinct point ``x``, ``y`` with the ``carry`` columns of each region it is in or on."""
     side = "(ex2 - ex1) * (y - ey1) - (ey2 - ey1) * (x - ex1)"
     on_edge = f"{side} = 0 AND x BETWEEN least(ex1, ex2) AND greatest(ex1, ex2)"
     ray_crosses = f"{side} > 0 AND y < ey2"

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import fingerprint
 from salesmart.geo import grid
-from salesmart.geo.grid import EDGE
+from salesmart.geo.grid import CELL, EDGE
 from salesmart.geo.outline import shape_of
-from salesmart.geo.regions import CELL, Regions
+from salesmart.geo.regions import Regions
 from salesmart.operators.joins import lookup
 from salesmart.runtime import shuffle_partitions
 
-FINEST_EDGE_LEVEL = 6
 # More regions of one size on one spot than this are merged a few at a time first.
 PILE_LIMIT = 48
 PILE_GROUP = 6
@@ -38,8 +37,9 @@ def _side(edge: str, other: str, end: int) -> str:
 def _meeting_edges(edges: DataFrame, regions: Regions) -> DataFrame:
     """Each ``edge`` with every ``other`` of its shape with which it may share more than an end."""
     extent = F.expr("greatest(abs(edge.x2 - edge.x1), edge.y2 - edge.y1)")
-    level = grid.level_of(extent, FINEST_EDGE_LEVEL).alias("level")
-    levels = grid.levels_in_use(regions.rows.selectExpr("explode(edges) AS edge").select(level))
+    level = grid.level_of(extent).alias("level")
+    in_use = regions.rows.selectExpr("explode(edges) AS edge").select(level).agg(grid.level_mask())
+    levels = grid.levels_in(in_use.first()[0])
     boxed = edges.select("*", level).selectExpr(
         "*",
         "least(edge.x1, edge.x2) AS min_x",
@@ -83,7 +83,8 @@ def _crossing() -> str:
 
     def nearest(axis: str) -> str:
         start, end = f"edge.{axis}1", f"edge.{axis}2"
-        travelled = f"CAST(abs({end} - {start}) AS decimal(11)) * if({start} < {end}, before, after)"
+        span = f"CAST(abs({end} - {start}) AS decimal(11))"
+        travelled = f"{span} * if({start} < {end}, before, after)"
         return f"least({start}, {end}) + (2 * {travelled} + whole) DIV (2 * whole) AS {axis}"
 
     cut = f"struct(double(before) / double(whole) AS along, {nearest('x')}, {nearest('y')})"
@@ -91,7 +92,10 @@ def _crossing() -> str:
 
 
 def _cuts(pairs: DataFrame) -> DataFrame:
-    """Per edge that is cut, its ``cuts`` in order: how far ``along`` it, and at which point."""
+    """Per edge that is cut, its ``cuts`` in order: how far ``along`` it, and at which point.
+
+    The other edge's line divides the edge in the ratio ``before`` to ``after``.
+    """
     return (
         pairs.selectExpr(
             "*",
@@ -164,14 +168,13 @@ def outline_pieces(regions: Regions) -> DataFrame:
         .groupBy(*piece, slant)
         .agg(F.expr("sum(near * weight) > 0 AS near"), F.expr("sum(far * weight) > 0 AS far"))
     )
-    forwards = "if(slant IS NULL, near, far)"
-    ends = {"1": ("from", "to"), "2": ("to", "from")}
-    return sides.where("near != far").selectExpr(
+    forwards = F.when(F.col("slant").isNull(), F.col("near")).otherwise(F.col("far"))
+    ends = piece[1:]
+    return sides.where("near != far").select(
         "shape",
         *(
-            f"if({forwards}, {one}_{axis}, {other}_{axis}) AS {axis}{n}"
-            for n, (one, other) in ends.items()
-            for axis in "xy"
+            F.when(forwards, F.col(one)).otherwise(F.col(other)).alias(name)
+            for name, one, other in zip(EDGE, ends, ends[2:] + ends[:2])
         ),
     )
 
@@ -183,8 +186,7 @@ def _thin_out_piles(regions: Regions, pile_limit: int) -> Regions:
     """
     spot = ["shape", *CELL]
     while True:
-        cells = {f"cell_{axis}": F.expr(f"shiftright(min_{axis}, level)") for axis in "xy"}
-        placed = regions.rows.withColumns(cells)
+        placed = grid.corner_cell(regions.rows.where("edges IS NOT NULL"))
         piles = placed.groupBy(*spot).count().where(F.col("count") > pile_limit)
         if piles.isEmpty():
             return regions
@@ -193,7 +195,8 @@ def _thin_out_piles(regions: Regions, pile_limit: int) -> Regions:
         groups = placed.where("count IS NOT NULL").select(
             F.struct(*spot, salt).alias("shape"), "weight", "edges"
         )
-        upwards = "if((y1, x1) < (y2, x2), (x1, y1, x2, y2), (x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2))"
+        turned = "(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2)"
+        upwards = f"if((y1, x1) < (y2, x2), (x1, y1, x2, y2), {turned})"
         merged = (
             outline_pieces(Regions.index(groups))
             .groupBy("shape")

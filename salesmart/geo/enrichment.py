@@ -34,7 +34,7 @@ class MapTables(NamedTuple):
 
 
 def with_geo_columns(resellers: DataFrame) -> DataFrame:
-    """Add the geo columns where absent, and ``shape_source``, which says where a shape came from."""
+    """Add the geo columns where absent, and ``shape_source``: where the shape came from."""
     complete = add_missing_columns(resellers, {**GEO_COLUMNS, "shape_source": "string"})
     own = F.when(F.col("city_shape").isNull(), "none").otherwise("entered")
     return complete.withColumn("shape_source", F.coalesce("shape_source", own))
@@ -55,7 +55,11 @@ def _write_back(resellers: DataFrame, answers: DataFrame, overwrite_nulls: bool)
 
 
 def enrich_city_boundaries(
-    resellers: DataFrame, gazetteer: DataFrame, relations: DataFrame, *, overwrite_nulls: bool = False
+    resellers: DataFrame,
+    gazetteer: DataFrame,
+    relations: DataFrame,
+    *,
+    overwrite_nulls: bool = False,
 ) -> DataFrame:
     """First pass. Adds ``updated``, true for the resellers of pending places.
 
@@ -86,7 +90,9 @@ def enrich_postal_shapes(
     answers = (
         geocode_locations(pending, maps.gazetteer)
         .join(shapes, PLACE, "left")
-        .withColumn("shape_source", F.when(F.col("city_shape").isNull(), "point").otherwise("postal"))
+        .withColumn(
+            "shape_source", F.when(F.col("city_shape").isNull(), "point").otherwise("postal")
+        )
         .transform(point_fallback)
         .where(F.col("city_shape").isNotNull())
     )

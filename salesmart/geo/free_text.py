@@ -34,18 +34,20 @@ CHARACTERS_PER_EDIT = 4
 
 
 def _translated(word: Column, table: dict[str, str]) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), word)
+    return F.try_element_at(
+        F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), word
+    )
 
 
 def _words(text: str) -> Column:
-    """Lower-case words without accents. Dots and apostrophes vanish; digits separate like commas."""
+    """Lower-case words without accents. Dots and apostrophes vanish; digits act like commas."""
     plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), ACCENTED + ".'’", PLAIN)
     words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]+"), 0)
     return F.transform(words, lambda word: F.coalesce(_translated(word, SHORT_FORMS), word))
 
 
 def _evidence(word: Column, name: Column) -> Column:
-    """3 for a word of the name, 2 for its initials or a word's start, 1 for a code like TX, else 0."""
+    """3 for a word of the name, 2 for initials or a word's start, 1 for a code like TX, else 0."""
     spelt = F.array_join(name, " ")
     initials = F.array_join(F.transform(name, lambda part: F.left(part, F.lit(1))), "")
     begins = F.exists(name, lambda part: part.startswith(word))
@@ -60,7 +62,7 @@ def _evidence(word: Column, name: Column) -> Column:
 
 
 def _word_runs(texts: DataFrame, longest: Column) -> DataFrame:
-    """Each run of up to ``longest`` words of a text as ``asked``, with the ``rest`` of its words."""
+    """Each run of up to ``longest`` words of a text as ``asked``, and the ``rest`` of its words."""
     words, start, count = F.col("words"), F.col("start"), F.col("count")
     fits = F.least(F.col("longest"), F.size(words) - start + 1)
     return (
@@ -94,7 +96,9 @@ def _most_likely(candidates: DataFrame) -> DataFrame:
         {
             "unmatched_words": F.size(F.filter(strengths, lambda strength: strength == 0)),
             "strength": F.aggregate(strengths, F.lit(0), lambda total, one: total + one),
-            "state_matched": F.exists("evidence", lambda w: w.state >= F.greatest(w.country, F.lit(1))),
+            "state_matched": F.exists(
+                "evidence", lambda w: w.state >= F.greatest(w.country, F.lit(1))
+            ),
             "country_matched": F.exists(
                 "evidence", lambda w: w.country >= F.greatest(w.state, F.lit(1))
             ),

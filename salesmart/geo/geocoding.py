@@ -22,7 +22,10 @@ def best_entries(gazetteer: DataFrame) -> DataFrame:
     """
     entry = F.struct("importance", "place_id", "latitude", "longitude", "city")
     return (
-        _fold(gazetteer.dropna(subset=["latitude", "longitude"]), ["city", "state_province", "country"])
+        _fold(
+            gazetteer.dropna(subset=["latitude", "longitude"]),
+            ["city", "state_province", "country"],
+        )
         .groupBy(*FOLDED)
         .agg(F.max(entry).alias("entry"), F.count("*").alias("candidate_count"))
     )
@@ -43,7 +46,7 @@ def geocode_locations(places: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def geocode_misspelt(places: DataFrame, gazetteer: DataFrame, max_edits: int = 2) -> DataFrame:
-    """The places that the exact lookup misses, each with the nearest spelling in its state, if any."""
+    """The places that the exact lookup misses, each with the nearest spelling in its state."""
     region = FOLDED[1:]
     entries = best_entries(gazetteer)
     missed = lookup(_fold(places, PLACE), entries, FOLDED, "left_anti")
@@ -69,14 +72,15 @@ def geocode_misspelt(places: DataFrame, gazetteer: DataFrame, max_edits: int = 2
 
 
 def fill_coordinates(resellers: DataFrame, entries: DataFrame) -> DataFrame:
-    """Give resellers that lack a coordinate both from ``best_entries``; add ``coordinate_source``."""
+    """Give resellers that lack a coordinate both from ``best_entries``, and name the source."""
     entered = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     found = ~entered & F.col("entry").isNotNull()
     values = {
         name: F.when(found, F.col("entry")[name]).otherwise(F.col(name))
         for name in ("latitude", "longitude")
     }
-    values["coordinate_source"] = F.when(entered, "entered").when(found, "gazetteer").otherwise("none")
+    source = F.when(entered, "entered").when(found, "gazetteer")
+    values["coordinate_source"] = source.otherwise("none")
     matched = lookup(_fold(resellers, PLACE), entries.select(*FOLDED, "entry"), FOLDED)
     return matched.withColumns(values).drop(*FOLDED, "entry")
 

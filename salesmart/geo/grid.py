@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 UNITS_PER_DEGREE = 10_000_000
 EDGE = ["x1", "y1", "x2", "y2"]
+CELL = ["level", "cell_x", "cell_y"]
+# Cells of about 70 cm.
+FINEST_LEVEL = 6
 
 
 def units(degrees: Column) -> Column:
@@ -44,15 +47,26 @@ def edges_of(points: Column) -> Column:
     return F.filter(edges, lambda e: (e.x1 != e.x2) | (e.y1 != e.y2))
 
 
-def level_of(extent: Column, finest: int) -> Column:
-    """The level of a box of this width or height. Cells of level n are 2^n units wide; n is even."""
-    return F.greatest(F.ceil(F.log2(extent + 1) / 2).cast("int") * 2, F.lit(finest))
+def level_of(extent: Column) -> Column:
+    """The level of a box of this width or height. Cells of the even level n are 2^n units wide."""
+    return F.greatest(F.ceil(F.log2(extent + 1) / 2).cast("int") * 2, F.lit(FINEST_LEVEL))
 
 
-def levels_in_use(boxes: DataFrame) -> Column:
-    """The distinct values of ``level``, of which there are at most 17, as a constant array."""
-    mask = boxes.agg(F.expr("bit_or(shiftleft(1L, level))")).first()[0] or 0
-    return F.lit([level for level in range(64) if mask >> level & 1]).cast("array<int>")
+def level_mask() -> Column:
+    """Aggregate: one bit for each ``level`` that is in use."""
+    return F.expr("coalesce(bit_or(shiftleft(1L, level)), 0L)")
+
+
+def levels_in(mask: int, lowest: int = FINEST_LEVEL) -> Column:
+    """The levels of a mask, at most 14, as a constant array. Finer ones rise to ``lowest``."""
+    levels = {max(level, lowest) for level in range(mask.bit_length()) if mask >> level & 1}
+    return F.lit(sorted(levels)).cast("array<int>")
+
+
+def corner_cell(boxes: DataFrame, level: str | int = "level") -> DataFrame:
+    """Add the cell, as ``cell_x`` and ``cell_y``, that holds each box's lower left corner."""
+    cells = {f"cell_{axis}": F.expr(f"shiftright(min_{axis}, {level})") for axis in "xy"}
+    return boxes.withColumns(cells)
 
 
 def box_cells(boxes: DataFrame) -> DataFrame:

@@ -30,11 +30,13 @@ def _per_axis(template: str) -> list[str]:
 
 
 def _cube(side: float, depth: int) -> Column:
-    return F.expr(f"struct({', '.join(_per_axis(f'floor({{0}} / {side}D * {4**depth}) AS {{0}}'))})")
+    return F.expr(
+        f"struct({', '.join(_per_axis(f'floor({{0}} / {side}D * {4**depth}) AS {{0}}'))})"
+    )
 
 
 def _boxes(points: DataFrame, side: float, depth: int) -> DataFrame:
-    """The occupied cubes at a depth: lowest ``id``, bounds, and the ``parent`` cube of 4 x 4 x 4."""
+    """The occupied cubes at a depth: lowest ``id``, bounds, and the ``parent`` of 4 x 4 x 4."""
     bounds = _per_axis("min({0}) AS min_{0}") + _per_axis("max({0}) AS max_{0}")
     parent = f"struct({', '.join(_per_axis('shiftright(cube.{0}, 2) AS {0}'))}) AS parent"
     return (
@@ -77,7 +79,9 @@ def links_within(places: DataFrame, key: str, reach_km: float) -> DataFrame:
 
     boxes = _boxes(points, side, 0)
     leaders = boxes.selectExpr("box.cube", "box.id AS leader")
-    links = [lookup(points.select("id", _cube(side, 0).alias("cube")), leaders, "cube").drop("cube")]
+    links = [
+        lookup(points.select("id", _cube(side, 0).alias("cube")), leaders, "cube").drop("cube")
+    ]
     pairs, tops = _neighbouring_cubes(boxes), ["top_a", "top_b"]
     for depth in itertools.count(1):
         judged = pairs.where(may_link).select(*tops, "a.cube", "b.cube", must_link)
@@ -94,7 +98,7 @@ def links_within(places: DataFrame, key: str, reach_km: float) -> DataFrame:
 def market_clusters(
     resellers: DataFrame, gazetteer: DataFrame, reach_km: float = MARKET_REACH_KM
 ) -> DataFrame:
-    """Per gazetteer entry that has resellers: its market, and that market's places and resellers."""
+    """Per gazetteer entry with resellers: its market, and that market's places and resellers."""
     entries = (
         geocode_locations(places_with_counts(resellers), gazetteer)
         .where(F.col("place_id").isNotNull())

@@ -21,6 +21,6 @@ def places_with_counts(resellers: DataFrame) -> DataFrame:
 
 
 def pending_locations(resellers: DataFrame, needed: Sequence[str]) -> DataFrame:
-    """The locations, null parts included, of resellers that lack a needed value, with their count."""
+    """The locations, null parts included, of resellers that lack a needed value, and how many."""
     pending = filter_incomplete(resellers, needed)
     return pending.groupBy(*PLACE).agg(F.countDistinct("reseller_key").alias("pending_resellers"))

@@ -21,7 +21,8 @@ def place_codes(places: DataFrame, nodes: DataFrame) -> DataFrame:
 
     The points shrink to their distinct codes before the join, so a metropolis is no burden.
     """
-    addresses = normalize_postal_codes(nodes.where(F.col("area_admin_level") == STATE_LEVEL)).select(
+    in_states = nodes.where(F.col("area_admin_level") == STATE_LEVEL)
+    addresses = normalize_postal_codes(in_states).select(
         tag("addr:city"), "area_name", "country", "postal_code", "node_id"
     )
     codes = (
@@ -51,10 +52,12 @@ def city_postal_codes(places: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def postal_boundaries(places: DataFrame, nodes: DataFrame, relations: DataFrame) -> DataFrame:
-    """One row per place and outer ``ring`` of a relation that has one of its codes and its country."""
+    """One row per place and outer ``ring`` of a relation with its country and one of its codes."""
     areas = normalize_postal_codes(relations).select(
         F.col("country").alias("country_region"), "postal_code", "relation_id", "members"
     )
     codes = place_codes(places, nodes).drop("node_count")
     owned = lookup(areas, codes, ["country_region", "postal_code"], "inner")
-    return outer_rings(owned).select(*PLACE, "relation_id", "member_position", "postal_code", "ring")
+    return outer_rings(owned).select(
+        *PLACE, "relation_id", "member_position", "postal_code", "ring"
+    )

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from salesmart.geo import grid
 from salesmart.runtime import materialize
 
-# Cells of about 700 m. Every point visits every level in use, so finer ones would not pay.
-FINEST_LEVEL = 16
+# Every point visits every level in use. So small regions share cells of about 700 m, unless more
+# than this many would end up in one of them.
+SHARED_LEVEL, SHARED_CELL_LIMIT = 16, 256
 # Strips are this many times as high as the region's mean edge, so few edges span two of them.
 STRIP_EDGES = 2
 
-CELL = ["level", "cell_x", "cell_y"]
-
 
 @dataclass(frozen=True)
 class Regions:
@@ -41,27 +40,47 @@ class Regions:
             "array_max(edges.y2) AS max_y",
             f"1 + {STRIP_EDGES} * {rise} DIV greatest(size(edges), 1) AS strip_height",
         )
-        level = grid.level_of(F.expr("greatest(max_x - min_x, max_y - min_y)"), FINEST_LEVEL)
+        level = grid.level_of(F.expr("greatest(max_x - min_x, max_y - min_y)"))
         return cls(materialize(measured.withColumn("level", level), "regions"))
 
     def edges_level_with(
         self, points: DataFrame, same: Sequence[str] = (), carry: Sequence[str] = ()
     ) -> DataFrame:
-        """Pair points ``x``, ``y`` with the edges at their height of each region whose box holds them.
+        """Pair points ``x``, ``y`` with the edges at their height of regions whose box holds them.
 
         Point and region must agree in the ``same`` columns. The result has the point's columns, the
-        ``region_id``, the region's ``carry`` columns and the edge as ``ex1``, ``ey1``, ``ex2``, ``ey2``.
+        ``region_id``, the region's ``carry`` columns and the edge as ``ex1``, ``ey1``, ``ex2``,
+        ``ey2``.
         """
-        box = ["min_x", "max_x", "min_y", "max_y", "level", "strip_height"]
-        boxes = grid.box_cells(self.rows.select(*same, *carry, "region_id", *box))
+        mask, lowest = self._levels(same)
+        box = ["min_x", "max_x", "min_y", "max_y", f"greatest(level, {lowest}) AS level"]
+        boxes = grid.box_cells(
+            self.rows.selectExpr(*same, *carry, "region_id", "strip_height", *box)
+        )
         candidates = (
-            grid.point_cells(points, grid.levels_in_use(self.rows))
-            .join(boxes, [*same, *CELL])
+            grid.point_cells(points, grid.levels_in(mask, lowest))
+            .join(boxes, [*same, *grid.CELL])
             .where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y")
-            .selectExpr(*points.columns, *carry, "region_id", "(y - min_y) DIV strip_height AS strip")
+            .selectExpr(
+                *points.columns, *carry, "region_id", "(y - min_y) DIV strip_height AS strip"
+            )
         )
         spanned = "sequence((y1 - min_y) DIV strip_height, (y2 - min_y) DIV strip_height)"
-        strips = self.rows.selectExpr("region_id", "min_y", "strip_height", "inline(edges)").selectExpr(
+        edges = self.rows.selectExpr("region_id", "min_y", "strip_height", "inline(edges)")
+        strips = edges.selectExpr(
             "region_id", f"explode({spanned}) AS strip", *(f"{c} AS e{c}" for c in grid.EDGE)
         )
         return candidates.join(strips, ["region_id", "strip"]).where("y BETWEEN ey1 AND ey2")
+
+    def _levels(self, same: Sequence[str]) -> tuple[int, int]:
+        """The mask of the levels in use, and the lowest level that is worth a visit."""
+        small = F.count_if(F.col("level") < SHARED_LEVEL)
+        mask, most_small = (
+            grid.corner_cell(self.rows, SHARED_LEVEL)
+            .groupBy(*same, "cell_x", "cell_y")
+            .agg(grid.level_mask().alias("mask"), small.alias("small"))
+            .agg(F.bit_or("mask"), F.max("small"))
+            .first()
+        )
+        crowded = (most_small or 0) > SHARED_CELL_LIMIT
+        return mask or 0, grid.FINEST_LEVEL if crowded else SHARED_LEVEL

@@ -1,7 +1,7 @@
-"""Valid polygons from boundaries that are split into ways, have gaps, cross themselves or hold holes.
+"""Valid polygons from boundaries that are split up, have gaps, cross themselves or hold holes.
 
-Open ways are chained, and their loose ends bridged to the nearest other loose end. The rings then go
-through the same overlay that merges postal areas, with inner rings counting against outer ones.
+Open ways are chained, and their loose ends bridged to the nearest other loose end. The rings then
+go through the same overlay that merges postal areas, with inner rings counting against outer ones.
 """
 
 from collections import Counter
@@ -70,13 +70,15 @@ def _close_relations(ends: pd.Series) -> pd.DataFrame:
 
 
 def _distinct_ways(role: str) -> Column:
-    """The usable ways that lie on the globe, each once however often and whichever way it is listed."""
+    """The usable ways on the globe, each once however often and in whichever direction it comes."""
     located = F.filter(
         usable_ways(role), lambda way: F.forall(way.points, lambda p: grid.on_globe(p.lon, p.lat))
     )
     return F.array_distinct(
         F.transform(
-            located, lambda way: F.struct(F.least(way.points, F.reverse(way.points)).alias("points"))
+            located, lambda way: F.struct(
+                F.least(way.points, F.reverse(way.points)).alias("points")
+            )
         )
     )
 

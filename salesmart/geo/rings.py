@@ -65,7 +65,8 @@ def shapes_to_wkt(rings: DataFrame) -> DataFrame:
 
 def city_boundaries(places: DataFrame, relations: DataFrame) -> DataFrame:
     """The administrative relations named exactly like a place's city, in its state and country."""
-    named = relations.where(is_administrative() & (F.col("area_admin_level") == STATE_LEVEL)).select(
+    in_state = F.col("area_admin_level") == STATE_LEVEL
+    named = relations.where(is_administrative() & in_state).select(
         tag("name"), "area_name", "country", "relation_id", "members"
     )
     return lookup(named.toDF(*PLACE, "relation_id", "members"), places, PLACE, "left_semi")

@@ -40,7 +40,7 @@ def _split_until_close(points: np.ndarray, tolerance: float) -> list[int]:
 
 
 def points_to_keep(lon: np.ndarray, lat: np.ndarray, tolerance: float) -> list[int]:
-    """Positions in a closed ring that keep it within the tolerance and of which none can be spared."""
+    """Positions in a closed ring that keep it within the tolerance, with none to spare."""
     points = np.rint(lon * UNITS_PER_DEGREE) + 1j * np.rint(lat * UNITS_PER_DEGREE)
     tolerance *= UNITS_PER_DEGREE
     kept = _split_until_close(points, tolerance)
@@ -61,7 +61,7 @@ def points_to_keep(lon: np.ndarray, lat: np.ndarray, tolerance: float) -> list[i
 
 
 def simplify_rings(rings: DataFrame, tolerance: float = TOLERANCE_DEGREES) -> DataFrame:
-    """Thin each closed ``ring`` so that every dropped point stays within ``tolerance`` degrees of it.
+    """Thin each closed ``ring`` so that every dropped point stays within ``tolerance`` degrees.
 
     A ring keeps its first and last point and at least three distinct ones. No shuffle is needed.
     """

@@ -23,7 +23,7 @@ def _deletion_keys(names: DataFrame, name: str, edits: int) -> DataFrame:
 
 
 def _piece_keys(names: DataFrame, name: str, edits: int, slack: int) -> DataFrame:
-    """The pieces that a name up to ``slack`` longer or shorter has, up to ``slack`` out of place."""
+    """The pieces of a name up to ``slack`` longer or shorter, up to ``slack`` out of place."""
 
     def each(low: int, high: int) -> Column:
         return F.explode(F.sequence(F.lit(low), F.lit(high)))
@@ -43,7 +43,7 @@ def _piece_keys(names: DataFrame, name: str, edits: int, slack: int) -> DataFram
 def near_spellings(
     asked: DataFrame, known: DataFrame, within: Sequence[str], max_edits: int
 ) -> DataFrame:
-    """All pairs of an ``asked`` and a ``known`` name at most ``max_edits`` apart, as ``edit_count``.
+    """The ``asked`` and ``known`` names at most ``max_edits`` apart, with their ``edit_count``.
 
     Each table has its names in a column called like the argument. Only names that agree in the
     ``within`` columns are paired.

@@ -33,7 +33,7 @@ def ends_of(ways: Column | str) -> Column:
 
 
 def link_ways(ends: list[list[float]]) -> list[dict]:
-    """Per way: the first way of its ``chain``, its ``direction`` in it, and if the chain ``closes``."""
+    """Per way: the first way of its ``chain``, its ``direction``, and if the chain ``closes``."""
     meeting = defaultdict(list)
     for way, (x1, y1, x2, y2) in enumerate(ends):
         meeting[x1, y1].append((way, 1))
@@ -64,7 +64,7 @@ def _link_relations(ends: pd.Series) -> pd.Series:
 
 
 def _twice_area_below(points: Column) -> Column:
-    """In grid units, the signed area between a way and the equator; a ring's ways add up to its own."""
+    """In grid units, the signed area between a way and the equator. A ring's ways add up."""
     steps = F.size(points) - 1
     trapezoids = F.zip_with(
         F.slice(points, 1, steps),

@@ -22,7 +22,7 @@ def _effects(names) -> Column:
 
 
 def _fit(training: DataFrame) -> dict[str, DataFrame]:
-    """Per factor, a table of log effects, each fitted on what the earlier ones leave unexplained."""
+    """Per factor, a table of log effects, fitted on what the earlier ones leave unexplained."""
     ratio = F.col("cost_amount").cast("double") / F.col("plain_estimate")
     log_ratio = F.log(F.greatest(F.least(ratio, F.lit(LARGEST_RATIO)), F.lit(1 / LARGEST_RATIO)))
 
@@ -46,7 +46,7 @@ def _fit(training: DataFrame) -> dict[str, DataFrame]:
 
 
 def estimate_costs(lines: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
-    """An ``estimated_cost`` for lines that lack a cost, and for the held-out lines from the cutoff on.
+    """An ``estimated_cost`` for lines without a cost, and for held-out lines from the cutoff on.
 
     The estimate is quantity times standard cost, times learned factors for the subcategory, the
     quarter and the product. Later quarters keep the price level of the last one before the cutoff.

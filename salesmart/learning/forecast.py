@@ -61,7 +61,7 @@ def _territory_records(history: DataFrame, totals: dict[int, float]) -> DataFram
 def forecast_sales(
     lines: DataFrame, territories: DataFrame, cutoff: date, horizon: int = 6
 ) -> DataFrame:
-    """Per territory and month from the cutoff's on: actual sales, last year's mean, and the forecast."""
+    """Per territory and month from the cutoff on: actual sales, last year's mean, the forecast."""
     first_month = F.trunc(F.lit(cutoff), "month")
     month, sales = F.col("month"), F.col("sales")
     offset = F.months_between(F.trunc("order_date", "month"), first_month).cast("int")
@@ -74,7 +74,8 @@ def forecast_sales(
     # One total per month of the history, so at most 36 values are collected.
     totals = dict(history.groupBy("month").agg(F.sum("sales").cast("double")).collect())
     ahead = F.posexplode(F.lit(seasonal_forecast(totals, horizon))).alias("month", "total")
-    # A few large orders lift the mean above the median. This is about their ratio in a gamma distribution.
+    # A few large orders lift the mean above the median. This is about their ratio in a gamma
+    # distribution.
     mean = F.col("share") * F.col("total")
     median = mean * F.try_divide(mean, mean + F.col("noise") / 3)
     return (

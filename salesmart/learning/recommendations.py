@@ -1,7 +1,7 @@
 """Suggesting products to resellers from what their peers buy.
 
-Peer groups are found by label propagation between resellers and products. Every step is a join or an
-aggregate over the purchases, so no reseller is ever compared with all others or all products.
+Peer groups are found by label propagation between resellers and products. Every step is a join or
+an aggregate over the purchases, so no reseller is ever compared with all others or all products.
 """
 
 from datetime import date
@@ -21,7 +21,9 @@ MIN_PEER_BUYERS = 3
 
 
 def _group_buyers(history: DataFrame, groups: DataFrame) -> DataFrame:
-    return lookup(history, groups, RESELLER).groupBy("peers", PRODUCT).agg(F.count("*").alias("buyers"))
+    return lookup(history, groups, RESELLER).groupBy("peers", PRODUCT).agg(
+        F.count("*").alias("buyers")
+    )
 
 
 def peer_groups(history: DataFrame, popularity: DataFrame, passes: int) -> DataFrame:
@@ -95,7 +97,7 @@ def suggest_products(history: DataFrame, products: DataFrame, count: int = 5) ->
 def recommend_products(
     lines: DataFrame, products: DataFrame, resellers: DataFrame, cutoff: date, count: int = 5
 ) -> DataFrame:
-    """Suggestions learned from purchases before the cutoff, and whether each was ``bought_later``."""
+    """Suggestions learned from purchases before the cutoff, and if each was ``bought_later``."""
     purchases = (
         lines.withColumn("early", F.col("order_date") < cutoff)
         .groupBy(RESELLER, PRODUCT)

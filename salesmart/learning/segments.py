@@ -24,7 +24,9 @@ _BANDS = range(len(COST_BANDS))
 def band_profiles(lines: DataFrame, products: DataFrame, resellers: DataFrame) -> DataFrame:
     """Per known reseller, its banded lines and the ``profile`` of their shares in the bands."""
     banded = banded_products(products).where(F.col("cost_break_id").isNotNull())
-    shares = (F.count_if(F.col("cost_break_id") == b.cost_break_id) / F.count("*") for b in COST_BANDS)
+    shares = (
+        F.count_if(F.col("cost_break_id") == b.cost_break_id) / F.count("*") for b in COST_BANDS
+    )
     return (
         lookup(lines, banded, "product_key", "inner")
         .groupBy("reseller_key")
@@ -40,7 +42,10 @@ def _fit(points: DataFrame, count: int, segments: int) -> KMeansModel:
     """
     partitions = max(FEWEST_PARTITIONS, math.ceil(count / PROFILES_PER_TASK))
     fixed = points.repartition(partitions, "reseller_key").sortWithinPartitions("reseller_key")
-    runs = (KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment_id") for seed in SEEDS)
+    runs = (
+        KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment_id")
+        for seed in SEEDS
+    )
     models = concurrently(points.sparkSession, *(functools.partial(run.fit, fixed) for run in runs))
     # Costs are compared to six digits, so that the order of summing cannot decide between equals.
     return min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))

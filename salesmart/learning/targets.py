@@ -18,7 +18,7 @@ WEIGHT_DECIMALS = 5
 
 
 def _with_features(targets: DataFrame, cutoff: date) -> DataFrame:
-    """Add ``features``. A past month is described by its person's other past months, never by itself."""
+    """Add ``features``. A past month is described by its person's other months, not by itself."""
     is_past = F.col("target_month") < cutoff
     past = targets.where(is_past)
     records = past.groupBy("employee_id").agg(
@@ -46,7 +46,9 @@ def _with_features(targets: DataFrame, cutoff: date) -> DataFrame:
         log_size(F.coalesce("season_sales", typical)),
         F.tanh(F.months_between("target_month", F.lit(cutoff)) / 60),
     )
-    described = lookup(lookup(targets.select("*", season), seasons, "season"), records, "employee_id")
+    described = lookup(
+        lookup(targets.select("*", season), seasons, "season"), records, "employee_id"
+    )
     return described.select(*targets.columns, features.alias("features"))
 
 
@@ -60,7 +62,9 @@ def _fit(past: DataFrame) -> Column:
         F.col("exceeds_target").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=REGULARIZATION, maxIter=50).fit(examples)
-    intercept, *weights = (round(w, WEIGHT_DECIMALS) for w in (model.intercept, *model.coefficients))
+    intercept, *weights = (
+        round(w, WEIGHT_DECIMALS) for w in (model.intercept, *model.coefficients)
+    )
     odds = add_up(F.col("features")[at] * float(weight) for at, weight in enumerate(weights))
     return 1 / (1 + F.exp(-(odds + intercept)))
 

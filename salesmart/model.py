@@ -107,7 +107,7 @@ MASTERS = (
 
 
 def file_header(column: str) -> str:
-    """A column's name in the style of the delivered files, such as ``Unit Price`` or ``TotalSales``."""
+    """A column's name in the style of the delivered files: ``Unit Price``, ``TotalSales``."""
     known = ChainMap(DERIVED_HEADERS, *HEADERS.values())
     return known.get(column) or "".join(word[:1].upper() + word[1:] for word in column.split("_"))
 

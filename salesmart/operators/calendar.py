@@ -9,7 +9,7 @@ DATE = "calendar_date"
 
 
 def date_bounds(df: DataFrame, date: str) -> DataFrame:
-    """One row: 1 January of the earliest year and 31 December of the latest; nulls without dates."""
+    """One row: 1 January of the earliest year and 31 December of the latest, or nulls."""
     return df.agg(
         F.trunc(F.min(date), "year").alias("start_date"),
         F.make_date(F.year(F.max(date)), F.lit(12), F.lit(31)).alias("end_date"),

@@ -30,7 +30,9 @@ def _new_sale_key() -> Column:
 
 def written_sales(changes: DataFrame) -> DataFrame:
     """The changes that write a sales line, each with that line's ``sales_order_key``."""
-    return changes.where(_writes("Sales", "new_sale")).withColumn("sales_order_key", _new_sale_key())
+    return changes.where(_writes("Sales", "new_sale")).withColumn(
+        "sales_order_key", _new_sale_key()
+    )
 
 
 def delete_requests(changes: DataFrame, entity: str, key: str) -> DataFrame:

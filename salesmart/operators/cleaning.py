@@ -65,7 +65,7 @@ def extract_numeric(df: DataFrame, *names: str, strict: bool = False) -> DataFra
 
 
 def conversion_failures(df: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
-    """The values that would fail a strict conversion: ``column_name``, ``raw_value``, their count."""
+    """The values that would fail a strict conversion, counted by ``column_name`` and value."""
     failures = [
         F.when(parsing.is_unreadable(name, parser), column(name)).alias(name)
         for name, parser in parsers.items()

@@ -112,7 +112,7 @@ def with_component(nodes: DataFrame, key: str, links: DataFrame, name: str) -> D
 
 
 def _shorten_pointers(batches: Batches, piece_size: int) -> Batches:
-    """Follow the pointers of each piece of sorted nodes to a root, or until they leave the piece."""
+    """Follow the pointers of each piece of sorted nodes to a root, or out of the piece."""
     for node, parent in _pieces(batches, piece_size):
         own = np.arange(len(node))
         found = np.searchsorted(node, parent).clip(max=len(node) - 1)

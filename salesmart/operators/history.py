@@ -21,7 +21,7 @@ def _band(state: str) -> Column:
 
 
 def _product_states(products: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each key's ``state`` at the start, with a null ``change_id``, and after each of its changes."""
+    """Each key's ``state`` at the start, with a null ``change_id``, and after each change."""
     present = F.coalesce("cost_break_id", F.lit(_UNBANDED))
     start = banded_products(products).select("product_key", present.alias("state"))
     later = product_effects(changes, "changed_at").select(

@@ -55,7 +55,7 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def parent_keys(parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys of several parents, given by key column, as ``key_column`` and text ``key_value``."""
+    """The keys of several parents, given by key column, as ``key_column`` and ``key_value``."""
     return stack(
         table.select(F.lit(key), column(key).cast("string")).toDF(*KEY_PAIR)
         for key, table in parents.items()
@@ -63,7 +63,7 @@ def parent_keys(parents: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def key_usage(child: DataFrame, keys: Iterable[str], *measures: Column) -> DataFrame:
-    """Per ``key_column`` and non-null ``key_value`` of the child: ``row_count`` and further aggregates.
+    """Per ``key_column`` and non-null ``key_value``: the ``row_count`` and further aggregates.
 
     One scan serves all keys, and a hot key is a single row before it meets any join.
     """
@@ -79,13 +79,13 @@ def key_usage(child: DataFrame, keys: Iterable[str], *measures: Column) -> DataF
 def foreign_key_violations(
     child: DataFrame, parents: Mapping[str, DataFrame], *measures: Column
 ) -> DataFrame:
-    """The ``key_usage`` of the keys that their parent lacks. ``parents`` are given by key column."""
+    """The ``key_usage`` of the keys that their parent lacks. ``parents`` go by key column."""
     known = parent_keys(parents).distinct()
     return key_usage(child, parents, *measures).join(known, KEY_PAIR, "left_anti")
 
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Make ``key`` a primary key. Rows without one go; of different rows under one, the greatest stays."""
+    """Make ``key`` a primary key. Rows without one go; of several under one, the greatest stays."""
     rows = df.where(column(key).isNotNull()).groupBy(column(key))
     return rows.agg(F.max(F.struct(*map(column, df.columns))).alias("_row")).select("_row.*")
 
@@ -112,7 +112,9 @@ def cascade_delete(
     return Cascade(remaining, child)
 
 
-def restrict_delete(parent: DataFrame, child: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+def restrict_delete(
+    parent: DataFrame, child: DataFrame, requests: DataFrame, key: str
+) -> DataFrame:
     """Decide on each requested key: ``not_found``, ``refused`` while in use, or ``deleted``.
 
     Returns the key, the ``child_count`` that blocks it and the ``outcome``.

@@ -61,7 +61,9 @@ def update_from(
     added column that says which rows matched.
     """
     assigned = [name for name in source.columns if name not in _names(on)]
-    updates = source.select(*map(column, _names(on)), F.struct(*map(column, assigned)).alias("_new"))
+    updates = source.select(
+        *map(column, _names(on)), F.struct(*map(column, assigned)).alias("_new")
+    )
     new = F.col("_new")
     values = {
         name: F.when((new if overwrite_nulls else new[name]).isNotNull(), new[name]).otherwise(

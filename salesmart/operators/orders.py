@@ -86,7 +86,7 @@ def apply_order_additions(orders: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def margin_reconciliation(lines: DataFrame) -> DataFrame:
-    """The orders whose summary margin is not the sum of their line margins, and the lines at fault."""
+    """The orders whose margin is not the sum of their line margins, and the lines at fault."""
     order_margin, line_margin = F.col("order_margin"), F.col("line_margin")
     return (
         lines.where(F.col(ORDER_KEY).isNotNull())

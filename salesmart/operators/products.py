@@ -28,7 +28,7 @@ def with_cost_and_band(products: DataFrame, bands: Sequence[CostBand] = COST_BAN
 
 
 def assign_cost_break(products: DataFrame, bands: Sequence[CostBand] = COST_BANDS) -> DataFrame:
-    """Set ``cost_break_id`` from the standard cost, even if the rows bring one; null if unreadable."""
+    """Set ``cost_break_id`` from the standard cost, even if rows bring one; null if unreadable."""
     return with_cost_and_band(products, bands).drop("cost_value")
 
 

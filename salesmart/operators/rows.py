@@ -12,7 +12,7 @@ COPIES_PER_CHUNK = 10_000
 
 
 def stack(tables: Iterable[DataFrame], *, allow_missing: bool = False) -> DataFrame:
-    """All rows of several tables, matched by column name. Missing columns may be filled with null."""
+    """All rows of several tables, by column name. Missing columns may be filled with null."""
     return functools.reduce(lambda rows, more: rows.unionByName(more, allow_missing), tables)
 
 

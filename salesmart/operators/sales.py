@@ -53,15 +53,22 @@ def _own_fault() -> Column:
     return F.when(no_order, "missing_order_number").when(unreadable, "unreadable_value")
 
 
-def _suspect_keys(lines: DataFrame, masters: Mapping[Master, DataFrame], key: list[str]) -> DataFrame:
-    """The keys that several rows hold or that a faulty row holds, and whether one is ``_orphaned``."""
-    narrow = lines.select(*key, *(m.key for m in masters), _own_fault().isNotNull().alias("_faulty"))
+def _suspect_keys(
+    lines: DataFrame, masters: Mapping[Master, DataFrame], key: list[str]
+) -> DataFrame:
+    """The keys of several rows or of a faulty row, and whether such a row is ``_orphaned``."""
+    narrow = lines.select(
+        *key, *(m.key for m in masters), _own_fault().isNotNull().alias("_faulty")
+    )
     for master, table in masters.items():
         narrow = flag_key_in(narrow, table, master.key, f"_has_{master.key}")
     orphaned = any_of(F.col(m.key).isNotNull() & ~F.col(f"_has_{m.key}") for m in masters)
     return (
         narrow.groupBy(*key)
-        .agg(F.bool_or(orphaned).alias("_orphaned"), F.expr("count(*) > 1 OR bool_or(_faulty) AS _odd"))
+        .agg(
+            F.bool_or(orphaned).alias("_orphaned"),
+            F.expr("count(*) > 1 OR bool_or(_faulty) AS _odd"),
+        )
         .where("_orphaned OR _odd")
         .drop("_odd")
     )
@@ -83,17 +90,22 @@ def screen_lines(
     lines = composite_key(raw)
     suspects = materialize(_suspect_keys(lines, masters, key), "suspect-keys")
 
-    variants = lookup(lines, suspects, key, "inner").groupBy("sales_order_key", *columns, "_orphaned")
-    variants = variants.agg(F.count("*").alias("copies"))
-    variants = materialize(variants.withColumn("_fault", _own_fault()), "suspect-lines")
+    variants = (
+        lookup(lines, suspects, key, "inner")
+        .groupBy("sales_order_key", *columns, "_orphaned")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("_fault", _own_fault())
+    )
+    variants = materialize(variants, "suspect-lines")
     rivals = variants.groupBy(*key).agg(F.count("*").alias("_variants"))
-    shared_fault = F.when(F.col("_variants") > 1, "duplicate_key").when(F.col("_orphaned"), "unknown_parent")
-    reason = F.coalesce("_fault", shared_fault).alias("reason")
-    return (
-        lookup(lines, suspects, key, "left_anti")
-        .select(*columns, F.lit(1).alias("copies"))
-        .unionByName(lookup(variants, rivals, key).select(*columns, "copies", reason), allowMissingColumns=True)
+    reason = F.coalesce(
+        "_fault",
+        F.when(F.col("_variants") > 1, "duplicate_key"),
+        F.when(F.col("_orphaned"), "unknown_parent"),
     )
+    examined = lookup(variants, rivals, key).select(*columns, "copies", reason.alias("reason"))
+    clean = lookup(lines, suspects, key, "left_anti").select(*columns, F.lit(1).alias("copies"))
+    return clean.unionByName(examined, allowMissingColumns=True)
 
 
 def reject_stored_keys(screened: DataFrame, fact: DataFrame, delivery: str) -> DataFrame:
@@ -123,7 +135,7 @@ def accepted_lines(screened: DataFrame) -> DataFrame:
 
 
 def rejected_lines(screened: DataFrame) -> DataFrame:
-    """Every other raw line, as unchanged text with its reason; extra copies are ``repeated_row``."""
+    """Every other raw line, unchanged, with its reason; extra copies are ``repeated_row``."""
     extra = screened.where(F.col("copies") > 1).withColumns(
         {"copies": F.col("copies") - 1, "reason": F.lit("repeated_row")}
     )
@@ -133,7 +145,8 @@ def rejected_lines(screened: DataFrame) -> DataFrame:
 
 def reconcile_lines(screened: DataFrame) -> DataFrame:
     """Per month and ``outcome``, accepted or a reason, the raw lines and their readable sales."""
-    outcomes = "stack(2, coalesce(reason, 'accepted'), 1L, 'repeated_row', copies - 1) AS (outcome, n)"
+    first, extra = "coalesce(reason, 'accepted'), 1L", "'repeated_row', copies - 1"
+    outcomes = f"stack(2, {first}, {extra}) AS (outcome, n)"
     return (
         type_sales(screened)
         .selectExpr("trunc(order_date, 'month') AS sales_month", "sales_amount", outcomes)

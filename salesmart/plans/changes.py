@@ -52,7 +52,9 @@ def refresh_target_attainment(
     """Write the totals after the log onto the stored targets, and show which of them changed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     summary, targets, people = warehouse["SalesOrders"], warehouse["Targets"], inputs["salespeople"]
-    scored = target_attainment(all_targets(inputs), summary.create_if_absent(all_orders(inputs)), people)
+    scored = target_attainment(
+        all_targets(inputs), summary.create_if_absent(all_orders(inputs)), people
+    )
     stored, _ = concurrently(
         spark,
         lambda: targets.create_if_absent(scored.select(*ATTAINMENT_COLUMNS)),

@@ -53,7 +53,8 @@ SELECT sales_order_number, later.* EXCLUDE sales_order_number,
         WHEN later.ordered_products IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
     earlier.total_sales AS previous_total_sales
 FROM earlier FULL JOIN later USING (sales_order_number)
-WHERE sales_order_number NOT IN (SELECT sales_order_number FROM (FROM earlier INTERSECT FROM later))"""
+WHERE sales_order_number NOT IN (
+    SELECT sales_order_number FROM (FROM earlier INTERSECT FROM later))"""
 
 REFRESH_TARGET_ATTAINMENT = f"""
 SELECT later.*, earlier.total_sales AS previous_total_sales,
@@ -74,7 +75,8 @@ _PRODUCT_STATES = f"""(
     FROM {BANDED_PRODUCTS}
     UNION ALL
     SELECT key, change_id, changed_at, w.key IS NOT NULL, cost_break_id
-    FROM {_touches("Product", _PRODUCT_WRITES)} LEFT JOIN ({_WRITTEN_BANDS}) w USING (key, change_id)
+    FROM {_touches("Product", _PRODUCT_WRITES)}
+    LEFT JOIN ({_WRITTEN_BANDS}) w USING (key, change_id)
     WHERE key IS NOT NULL)"""
 
 PRODUCT_BAND_HISTORY = f"""

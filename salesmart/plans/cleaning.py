@@ -30,7 +30,9 @@ def conversion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every raw value that would fail a strict conversion to a date or a number."""
     inputs = Inputs(spark, data_dir)
     return stack(
-        cleaning.conversion_failures(inputs[name], forms).select(F.lit(name).alias("table_name"), "*")
+        cleaning.conversion_failures(inputs[name], forms).select(
+            F.lit(name).alias("table_name"), "*"
+        )
         for name, forms in CONVERSIONS.items()
     )
 

@@ -26,7 +26,8 @@ def bare_cost(text: str) -> str:
 
 def whole_number(text: str) -> str:
     """SQL that reads text as an integer."""
-    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN TRY_CAST({text} AS INT) END"
+    return f"""CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *')
+        THEN TRY_CAST({text} AS INT) END"""
 
 
 def long_date(text: str) -> str:

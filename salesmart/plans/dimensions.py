@@ -47,7 +47,9 @@ def assign_cost_break(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.assign_cost_break(Inputs(spark, data_dir)["products"])
 
 
-def product_cost_bands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_cost_bands(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the bands and the banded products, and show each product's cost and labels."""
     distinct = Inputs(spark, data_dir)["products"].distinct()
     stored = store_cost_bands(Warehouse(spark, output_dir), distinct)

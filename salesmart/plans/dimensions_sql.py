@@ -4,7 +4,7 @@ from salesmart.plans.common_sql import BANDED_PRODUCTS, LINES, banded
 
 BANDS = """(
     SELECT id::INT AS cost_break_id,
-        CASE WHEN id = 8 THEN 'over 1000' ELSE bounds[id] || ' to ' || bounds[id + 1] END AS cost_break,
+        if(id = 8, 'over 1000', bounds[id] || ' to ' || bounds[id + 1]) AS cost_break,
         CASE WHEN id <= 3 THEN 'Less than 100' WHEN id <= 5 THEN '100 to 500' ELSE 'Over 500' END
             AS price_family,
         CASE WHEN id <= 5 THEN 'Regular' ELSE 'Premium' END AS item_class

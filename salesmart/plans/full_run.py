@@ -1,6 +1,7 @@
 """The whole warehouse in one run: from a folder of delimited files to the exported tables."""
 
 import hashlib
+import re
 from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass
 
@@ -16,7 +17,7 @@ from salesmart.operators.cleaning import conform_columns
 from salesmart.operators.rows import stack
 from salesmart.operators.targets import target_attainment, type_targets
 from salesmart.plans import stages
-from salesmart.runtime import concurrently
+from salesmart.runtime import concurrently, scratch_scope
 from salesmart.sources import catalog, landing
 from salesmart.sources.exports import export_tables, read_export
 from salesmart.sources.folders import list_names
@@ -35,13 +36,14 @@ STAGES = ("import", "model", "export")
 
 @dataclass
 class WarehouseRun:
-    """One run over the files that are in ``input_dir`` now, or with ``deliveries`` in its subfolders.
+    """One run over the files now in ``input_dir``, or with ``deliveries`` in its subfolders.
 
     Under ``output_dir`` it writes ``landing/RUN`` (the files as text tables, and reports on them),
-    ``warehouse`` (the modelled tables) and ``export``. The run is named after its files and options,
-    and everything it stores is labelled with that name. Starting it again therefore skips what is
-    stored, and changed files start a new run. Without ``maps`` the resellers are not enriched.
-    ``file_headers`` exports the modelled columns under names like those in the delivered files.
+    ``warehouse`` (the modelled tables) and ``export``. The run is named after its files and
+    options, and everything it stores is labelled with that name. Starting it again therefore skips
+    what is stored, and changed files start a new run. Without ``maps`` the resellers are not
+    enriched. ``file_headers`` exports the modelled columns under names like those in the delivered
+    files.
     """
 
     spark: SparkSession
@@ -65,22 +67,30 @@ class WarehouseRun:
         self.export_dir = f"{self.output_dir}/export"
 
     def run(self, last_stage: str = STAGES[-1]) -> DataFrame | None:
-        """Run the stages up to ``last_stage``. After the export, return one summary row per table."""
+        """Run the stages up to ``last_stage``. After the export, return a summary row per table."""
         steps = (self._import_files, self._model_tables, self._export)
-        return [step() for step in steps[: STAGES.index(last_stage) + 1]][-1]
+        for step in steps[: STAGES.index(last_stage) + 1]:
+            with scratch_scope(self.spark):
+                result = step()
+        return result
 
     def _name_run(self) -> str:
         """The latest run's name if it had the same files and options, else the next number."""
-        settings = (self.files, self.delimiter, self.strict, self.multiline, self.file_headers)
+        settings = (self.files, self.delimiter, self.strict, self.multiline)
         fingerprint = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
-        latest = max(list_names(self.spark, f"{self.output_dir}/landing"), default="0.")
+        names = list_names(self.spark, f"{self.output_dir}/landing")
+        latest = max((name for name in names if re.fullmatch(r"\d+\.\w+", name)), default="0.")
         number, latest_fingerprint = latest.split(".")
-        return latest if latest_fingerprint == fingerprint else f"{int(number) + 1:06d}.{fingerprint}"
+        if latest_fingerprint == fingerprint:
+            return latest
+        return f"{int(number) + 1:06d}.{fingerprint}"
 
     def _import_files(self) -> None:
         report = self.landed["ImportReport"]
         if not report.has(self.run_id):
-            outcome = landing.import_files(self.landed, self.files, self.delimiter, self.run_id, self.multiline)
+            outcome = landing.import_files(
+                self.landed, self.files, self.delimiter, self.run_id, self.multiline
+            )
             missing = [stem for stem in STEMS.values() if not self.landed[stem].exists()]
             if missing:
                 raise FileNotFoundError(f"No readable file with a header for {', '.join(missing)}")
@@ -109,7 +119,9 @@ class WarehouseRun:
 
     def _model_tables(self) -> None:
         """The branches share only the landed tables, so they run side by side."""
-        masters = {m: integrity.one_row_per_key(self._landed_table(m.table), m.key) for m in MASTERS}
+        masters = {
+            m: integrity.one_row_per_key(self._landed_table(m.table), m.key) for m in MASTERS
+        }
         by_name = {master.name: table for master, table in masters.items()}
         concurrently(
             self.spark,
@@ -127,7 +139,9 @@ class WarehouseRun:
     def _model_sales(self, masters: dict[Master, DataFrame], salespeople: DataFrame) -> None:
         if not self._stored("Sales", "SalesQuarantine", "SalesOrders"):
             raw = self._landed_table("reseller_sales")
-            stages.store_sales_fact(self.warehouse, raw, masters, strict=self.strict, label=self.run_id)
+            stages.store_sales_fact(
+                self.warehouse, raw, masters, strict=self.strict, label=self.run_id
+            )
 
         def attainment() -> DataFrame:
             targets = type_targets(self._landed_table("sales_targets"), strict=self.strict)
@@ -148,14 +162,17 @@ class WarehouseRun:
             enrich_resellers(self.warehouse["Reseller"], self.maps, self.run_id)
 
     def _export(self) -> DataFrame:
-        """The summary is stored last, labelled with the versions it describes, as the stage's marker."""
+        """The summary, labelled with the versions it describes, marks the stage as finished."""
         catalog.publish_tables(self.warehouse, self.schema, TABLES)
-        summary, label = self.landed["ExportSummary"], self._versions(*TABLES)
-        if not summary.has(label):
+        summary = self.landed["ExportSummary"]
+        state = f"{self._versions(*TABLES)}.{self.file_headers:d}"
+        exports = [commit.label.split("_")[0] for commit in summary.commits()]
+        if exports[-1:] != [state]:
             tables = {name: catalog.scan_table(self.spark, self.schema, name) for name in TABLES}
             named = {name: self._as_exported(name, table) for name, table in tables.items()}
             export_tables(self.spark, named, self.export_dir, self.delimiter)
-            summary.replace(stack(self._summarize(name, tables[name]) for name in TABLES), label)
+            rows = stack(self._summarize(name, table) for name, table in tables.items())
+            summary.replace(rows, f"{state}_{len(exports)}")
         return summary.read()
 
     def _as_exported(self, name: str, table: DataFrame) -> DataFrame:

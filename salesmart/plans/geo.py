@@ -39,7 +39,9 @@ def _places(inputs: Inputs) -> DataFrame:
 
 
 def _postal_rings(inputs: Inputs) -> DataFrame:
-    return postal.postal_boundaries(_places(inputs), inputs["address_nodes"], inputs["map_relations"])
+    return postal.postal_boundaries(
+        _places(inputs), inputs["address_nodes"], inputs["map_relations"]
+    )
 
 
 def _boundaries(inputs: Inputs) -> DataFrame:
@@ -100,7 +102,9 @@ def shapes_to_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_multipolygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the rings of each reseller place's boundary into one shape, without merging them."""
-    return rings.collect_multipolygon(rings.outer_rings(_boundaries(Inputs(spark, data_dir))), PLACE)
+    return rings.collect_multipolygon(
+        rings.outer_rings(_boundaries(Inputs(spark, data_dir))), PLACE
+    )
 
 
 def point_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +167,12 @@ def enrich_postal_shapes(
         .otherwise("point")
     )
     return stored.select(
-        "reseller_key", outcome.alias("outcome"), "latitude", "longitude", "shape_area", "city_shape"
+        "reseller_key",
+        outcome.alias("outcome"),
+        "latitude",
+        "longitude",
+        "shape_area",
+        "city_shape",
     )
 
 
@@ -183,7 +192,7 @@ def enrich_resellers_resumable(
 
 
 def addresses_in_city_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the address points inside each administrative boundary, and those that bear its name."""
+    """Count the address points inside each administrative boundary, and those with its name."""
     inputs = Inputs(spark, data_dir)
     return containment.addresses_in_boundaries(inputs["map_relations"], inputs["address_nodes"])
 

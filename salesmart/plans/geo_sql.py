@@ -22,7 +22,7 @@ _RINGS = """(
         SELECT *, points[1] <> points[-1] AS was_open,
             if(was_open, list_append(points, points[1]), points) AS ring
         FROM (
-            SELECT *, [p FOR p IN member.points IF p.lon IS NOT NULL AND p.lat IS NOT NULL] AS points
+            SELECT *, [p FOR p IN member.points IF p.lon + p.lat IS NOT NULL] AS points
             FROM (
                 SELECT * EXCLUDE members, unnest(members) AS member,
                     (generate_subscripts(members, 1) - 1)::INT AS member_position
@@ -47,7 +47,8 @@ PENDING_LOCATIONS = f"""
 SELECT 1 AS pass_no, {_PLACE}, count(DISTINCT reseller_key) AS pending_resellers
 FROM resellers WHERE latitude IS NULL OR longitude IS NULL OR city_shape IS NULL GROUP BY ALL
 UNION ALL
-SELECT 2, {_PLACE}, count(DISTINCT reseller_key) FROM resellers WHERE city_shape IS NULL GROUP BY ALL"""
+SELECT 2, {_PLACE}, count(DISTINCT reseller_key)
+FROM resellers WHERE city_shape IS NULL GROUP BY ALL"""
 
 GEOCODE_LOCATIONS = f"""
 SELECT {_PLACE}, place_id, latitude, longitude,
@@ -67,7 +68,8 @@ GEOCODE_MISSPELT_PLACES = f"""
 WITH missed AS (
     SELECT {_PLACE} FROM ({GEOCODE_LOCATIONS}) WHERE candidate_count = 0
 ), compared AS (
-    SELECT *, levenshtein({_one_byte_each("asked")}, {_one_byte_each("folded_city")})::INT AS edit_count
+    SELECT *,
+        levenshtein({_one_byte_each("asked")}, {_one_byte_each("folded_city")})::INT AS edit_count
     FROM (
         SELECT *, lower(trim(city, ' ')) AS asked,
             list_distinct(split(asked || folded_city, '')) AS alphabet
@@ -200,6 +202,7 @@ WITH RECURSIVE nodes AS (
     ON sin((one.lat - two.lat) / 2) ^ 2
         + cos(one.lat) * cos(two.lat) * sin((one.lon - two.lon) / 2) ^ 2 <= sin(15 / 6371 / 2) ^ 2
 ), {_LOWEST_REACHABLE}
-SELECT id AS place_id, reseller_count, lowest_id AS market_id, count(*) OVER market AS market_places,
+SELECT id AS place_id, reseller_count, lowest_id AS market_id,
+    count(*) OVER market AS market_places,
     (sum(reseller_count) OVER market)::BIGINT AS market_resellers
 FROM nodes JOIN lowest USING (id) WINDOW market AS (PARTITION BY lowest_id)"""

@@ -26,7 +26,9 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = inputs["reseller_sales"]
     found = {m.name: integrity.repeated_keys(table, m.key) for m, table in inputs.masters().items()}
     found["Sales"] = integrity.repeated_keys(composite_key(lines), "sales_order_key")
-    found["SalesOrders"] = integrity.count_variants(lines.where(F.col(ORDER_KEY).isNull()), ORDER_KEY)
+    found["SalesOrders"] = integrity.count_variants(
+        lines.where(F.col(ORDER_KEY).isNull()), ORDER_KEY
+    )
     violation = F.when(F.col("key_value").isNull(), "null_key").otherwise("repeated")
     return stack(
         keys.toDF("key_value", "row_count", "distinct_rows").withColumn("key_name", F.lit(name))
@@ -45,11 +47,13 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, before anything is deleted, the lines and sales that each valid request would take along."""
+    """Show, without deleting, the lines and sales that each valid request would take along."""
     inputs = Inputs(spark, data_dir)
     changes = inputs["change_log"]
     doomed = {
-        master.key: with_key_in(table, delete_requests(changes, master.name, master.key), master.key)
+        master.key: with_key_in(
+            table, delete_requests(changes, master.name, master.key), master.key
+        )
         for master, table in inputs.masters().items()
     }
     doomed[ORDER_KEY] = delete_requests(changes, "SalesOrders", ORDER_KEY)

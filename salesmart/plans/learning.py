@@ -17,7 +17,9 @@ def predict_target_hit(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
     return targets.predict_target_hits(all_attainment(Inputs(spark, data_dir)), cutoff)
 
 
-def forecast_territory_sales(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def forecast_territory_sales(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """Forecast each territory's monthly sales six months ahead."""
     inputs = Inputs(spark, data_dir)
     return forecast.forecast_sales(all_lines(inputs), inputs["territories"], cutoff)
@@ -32,7 +34,9 @@ def estimate_missing_costs(spark: SparkSession, data_dir: str, cutoff: date = CU
 def segment_resellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment resellers by the mix of cost bands they buy."""
     inputs = Inputs(spark, data_dir)
-    profiles = segments.band_profiles(inputs["reseller_sales"], inputs["products"], inputs["resellers"])
+    profiles = segments.band_profiles(
+        inputs["reseller_sales"], inputs["products"], inputs["resellers"]
+    )
     return segments.segment_profiles(profiles)
 
 

@@ -72,7 +72,9 @@ def approx_active_resellers(
     """Store a sketch of the buyers per territory and month, and estimate all periods from them."""
     inputs = Inputs(spark, data_dir)
     sketches = estimates.reseller_sketches(all_lines(inputs), inputs["territories"])
-    return estimates.active_resellers(Warehouse(spark, output_dir)["ResellerSketches"].replace(sketches))
+    return estimates.active_resellers(
+        Warehouse(spark, output_dir)["ResellerSketches"].replace(sketches)
+    )
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ FROM (
         {total("sales_amount")} AS day_sales
     FROM (SELECT DISTINCT sales_territory_key FROM territories) t
     JOIN ({MASTER_CALENDAR}) ON true
-    LEFT JOIN {LINES} l ON l.sales_territory_key = t.sales_territory_key AND order_date = calendar_date
+    LEFT JOIN {LINES} l
+        ON l.sales_territory_key = t.sales_territory_key AND order_date = calendar_date
     GROUP BY ALL)
 WINDOW territory AS (PARTITION BY sales_territory_key),
     this_year AS (PARTITION BY sales_territory_key, year(calendar_date) ORDER BY calendar_date)"""
@@ -47,7 +48,8 @@ SELECT printf('Q%d-%d', quarter(order_date), year(order_date)) AS quarter_name,
         WHEN 0 THEN 'territory' WHEN 1 THEN 'country' WHEN 3 THEN 'group' ELSE 'total'
     END AS rollup_level,
     territory_group, country, sales_territory_key, {total("sales_amount")} AS total_sales,
-    count(DISTINCT sales_order_number) AS order_count, count(DISTINCT reseller_key) AS reseller_count
+    count(DISTINCT sales_order_number) AS order_count,
+    count(DISTINCT reseller_key) AS reseller_count
 FROM {LINES} JOIN (SELECT DISTINCT * FROM territories) USING (sales_territory_key)
 WHERE order_date IS NOT NULL
 GROUP BY quarter_name, ROLLUP (territory_group, country, sales_territory_key)"""
@@ -110,7 +112,8 @@ WITH items AS (
 )
 SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS shared_orders,
     a.orders AS orders_a, b.orders AS orders_b,
-    count(*) * (SELECT count(DISTINCT sales_order_number) FROM items) / (a.orders * b.orders) AS lift
+    count(*) * (SELECT count(DISTINCT sales_order_number) FROM items)
+        / (a.orders * b.orders) AS lift
 FROM items a JOIN items b USING (sales_order_number) WHERE a.product_key < b.product_key
 GROUP BY a.product_key, b.product_key, a.orders, b.orders HAVING count(*) >= 5"""
 

@@ -37,7 +37,9 @@ def organize_sales_fact(
     return fact
 
 
-def sales_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the raw lines that the fact table rejects, each with its reason."""
     inputs = Inputs(spark, data_dir)
     screened = sales.screen_lines(inputs.on_all_cores("reseller_sales"), inputs.masters())
@@ -45,9 +47,11 @@ def sales_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie the fact table back to the landed lines: what each month loses to each kind of rejection."""
+    """Tie the fact table back to the landed lines: what each month loses, and for which reason."""
     inputs = Inputs(spark, data_dir)
-    return sales.reconcile_lines(sales.screen_lines(inputs.on_all_cores("reseller_sales"), inputs.masters()))
+    return sales.reconcile_lines(
+        sales.screen_lines(inputs.on_all_cores("reseller_sales"), inputs.masters())
+    )
 
 
 def sales_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +64,9 @@ def margin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.margin_reconciliation(all_lines(Inputs(spark, data_dir)))
 
 
-def sales_star_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_star_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every line with its periods and its masters' attributes, one folder per quarter."""
     inputs = Inputs(spark, data_dir)
     star = sales_star(all_lines(inputs), inputs.masters())
@@ -76,5 +82,7 @@ def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every landed line its margin."""
     amounts = ["sales_amount", "cost_amount"]
-    lines = Inputs(spark, data_dir)["reseller_sales"].select(orders.ORDER_KEY, "product_key", *amounts)
+    lines = Inputs(spark, data_dir)["reseller_sales"].select(
+        orders.ORDER_KEY, "product_key", *amounts
+    )
     return sales.line_margin(clean_currency(lines, *amounts))

@@ -48,7 +48,9 @@ def screened(raw: str, delivery: str = "0") -> str:
 
 def accepted(raw: str, delivery: str = "0") -> str:
     """SQL for the typed lines that ``screened`` finds no reason against."""
-    return typed_lines(f"(SELECT * EXCLUDE reason FROM ({screened(raw, delivery)}) WHERE reason IS NULL)")
+    return typed_lines(
+        f"(SELECT * EXCLUDE reason FROM ({screened(raw, delivery)}) WHERE reason IS NULL)"
+    )
 
 
 ORGANIZE_SALES_FACT = accepted("reseller_sales")

@@ -17,6 +17,8 @@ from salesmart.sources.folders import FileInfo
 from salesmart.sources.inputs import literal_table
 from salesmart.sources.warehouse import Warehouse
 
+LEDGER = "LoadedDeliveries"
+
 
 def master_key_violations(masters: Mapping[Master, DataFrame], *, allow_copies: bool) -> DataFrame:
     """The masters' null and repeated keys, by ``table``. Exact copies of a row may be let pass."""
@@ -43,7 +45,7 @@ def store_sales_fact(
     strict: bool = False,
     label: str | None = None,
 ) -> DataFrame:
-    """Write ``Sales``, ``SalesQuarantine`` and ``SalesOrders`` from raw lines, and return the first.
+    """Write ``Sales``, ``SalesQuarantine`` and ``SalesOrders`` from raw lines; return the first.
 
     With ``strict``, any line or master row that breaks a rule raises before anything is written.
     """
@@ -56,6 +58,11 @@ def store_sales_fact(
         faulty = screened.where(F.col("reason").isNotNull() | (F.col("copies") > 1))
         integrity.require_none(faulty, "Sales lines break the fact table's constraints")
 
+    ledger = warehouse[LEDGER]
+    if ledger.exists():
+        # A rebuilt fact holds none of the deliveries that were appended to the old one.
+        ledger.replace(ledger.read().limit(0), label)
+
     def store_fact_and_orders() -> DataFrame:
         fact = warehouse["Sales"].replace(sales.accepted_lines(screened), label)
         orders = warehouse["SalesOrders"].replace(sales_orders(fact), label)
@@ -71,7 +78,9 @@ def store_sales_fact(
     return fact
 
 
-def store_cost_bands(warehouse: Warehouse, products: DataFrame, label: str | None = None) -> DataFrame:
+def store_cost_bands(
+    warehouse: Warehouse, products: DataFrame, label: str | None = None
+) -> DataFrame:
     """Write ``CostBreaks`` and the banded ``Product``, check the link, and return the products."""
     banded, bands = concurrently(
         warehouse.spark,
@@ -93,10 +102,10 @@ def append_deliveries(
     stored already go to ``DeliveryQuarantine``, over-long lines to the defects log, and the order
     summary takes in the new lines.
 
-    New and changed files are first entered in ``LoadedDeliveries``, and the fact is written last and
-    at once. So no file is read twice, and the next call completes a load that was interrupted.
+    New and changed files are first entered in ``LoadedDeliveries``, and the fact is written last
+    and at once. So no file is read twice, and the next call completes a load that was interrupted.
     """
-    spark, fact, ledger = warehouse.spark, warehouse["Sales"], warehouse["LoadedDeliveries"]
+    spark, fact, ledger = warehouse.spark, warehouse["Sales"], warehouse[LEDGER]
     listing = landing.delivered_files(spark, root, landing.SALES_FILE)
     unseen = literal_table(spark, listing, "path string, size bigint, modified bigint")
     if ledger.exists():
@@ -106,7 +115,9 @@ def append_deliveries(
 
     appended = [fact.read().limit(0).withColumn("folder", F.lit(None).cast("string"))]
     finished = {commit.label for commit in fact.commits()}
-    for load in (load for load in ledger.commits() if load.label not in finished):
+    for load in ledger.current_commits():
+        if load.kind == "whole" or load.label in finished:
+            continue
         files = [FileInfo(*file) for file in ledger.read([load]).collect()]
         scanned, _ = landing.scan_files(spark, files, delimiter)
         appended.append(_append_scanned(warehouse, scanned, masters, load.label))

@@ -18,7 +18,9 @@ from salesmart.streaming import arrivals, changes, sales
 from salesmart.streaming.running import replay
 
 
-def derive_on_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def derive_on_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Derive the key and the band of every line and product that the change stream writes."""
     log, warehouse = Inputs(spark, data_dir)["change_log"], Warehouse(spark, output_dir)
     replay(log, warehouse, "derive", changes.derive_on_stream)

@@ -51,4 +51,5 @@ FROM (
     SELECT r.*, g.latitude AS found_latitude, g.longitude AS found_longitude,
         CASE WHEN r.latitude IS NOT NULL AND r.longitude IS NOT NULL THEN 'entered'
             WHEN place_id IS NOT NULL THEN 'gazetteer' ELSE 'none' END AS coordinate_source
-    FROM resellers r LEFT JOIN ({GEOCODE_LOCATIONS}) g USING (city, state_province, country_region))"""
+    FROM resellers r
+    LEFT JOIN ({GEOCODE_LOCATIONS}) g USING (city, state_province, country_region))"""

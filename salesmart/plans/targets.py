@@ -17,11 +17,15 @@ def all_targets(inputs: Inputs) -> DataFrame:
 
 def all_attainment(inputs: Inputs) -> DataFrame:
     """Every landed target, scored against every landed line."""
-    scored = targets.target_attainment(all_targets(inputs), all_orders(inputs), inputs["salespeople"])
+    scored = targets.target_attainment(
+        all_targets(inputs), all_orders(inputs), inputs["salespeople"]
+    )
     return scored.select(*ATTAINMENT_COLUMNS)
 
 
-def target_attainment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def target_attainment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every monthly target with its actual sales and margin, and whether it was beaten."""
     return Warehouse(spark, output_dir)["Targets"].replace(all_attainment(Inputs(spark, data_dir)))
 
@@ -77,7 +81,10 @@ def territory_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame
     """Measure each target against all sales in the territories that its owner covers."""
     inputs = Inputs(spark, data_dir)
     return people.territory_target_attainment(
-        all_targets(inputs), all_lines(inputs), inputs["salespeople"], inputs["salesperson_territories"]
+        all_targets(inputs),
+        all_lines(inputs),
+        inputs["salespeople"],
+        inputs["salesperson_territories"],
     )
 
 

@@ -18,7 +18,8 @@ def _matched(orders: str) -> str:
         CASE WHEN order_count > 0 THEN (coalesce(total_sales, 0) > target_amount) IS TRUE END
             AS exceeds_target
     FROM {TARGETS} t
-    LEFT JOIN ({monthly(orders)}) m ON t.employee_id = m.employee_id AND target_month = sales_month)"""
+    LEFT JOIN ({monthly(orders)}) m
+        ON t.employee_id = m.employee_id AND target_month = sales_month)"""
 
 
 def attainment(orders: str) -> str:
@@ -65,7 +66,8 @@ YEAR_TO_DATE_ATTAINMENT = f"""
 WITH counted AS (
     SELECT * FROM ({TARGET_ATTAINMENT})
     WHERE employee_id IS NOT NULL AND target_amount IS NOT NULL AND day(target_month) = 1
-    QUALIFY row_number() OVER (PARTITION BY employee_id, target_month ORDER BY target_amount DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY employee_id, target_month ORDER BY target_amount DESC) = 1
 ), runs AS (
     SELECT *, year(target_month) * 12 + month(target_month)
         - row_number() OVER (PARTITION BY employee_id, exceeds_target ORDER BY target_month) AS run

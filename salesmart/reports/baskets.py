@@ -20,8 +20,8 @@ def _frequent_items(items: DataFrame, min_orders: int, small_order: int) -> Data
     """Items of products in enough orders, with ``product_orders``, ``order_size`` and ``aside``."""
     supports = items.groupBy("product").agg(F.count("*").alias("product_orders"))
     sizes = items.groupBy("order").agg(F.count("*").alias("order_size"))
-    frequent = lookup(items, supports.where(F.col("product_orders") >= min_orders), "product", "inner")
-    sized = lookup(frequent, sizes, "order", "inner")
+    frequent = supports.where(F.col("product_orders") >= min_orders)
+    sized = lookup(lookup(items, frequent, "product", "inner"), sizes, "order", "inner")
     largest_first = Window.partitionBy("product").orderBy(F.desc("order_size"), "order")
     aside = (
         sized.where(F.col("order_size") > small_order)
@@ -81,7 +81,7 @@ def products_ordered_together(
     other = F.when(F.array_contains("aside_a", F.col("order")), F.col("product_b"))
     probes = pairs.withColumn("order", F.explode_outer(F.array_union("aside_a", "aside_b")))
     probes = probes.withColumn("product", other.otherwise(F.col("product_a")))
-    held = frequent.where(F.col("order_size") > small_order).select("order", "product", "order_size")
+    held = frequent.select("order", "product", "order_size").where(f"order_size > {small_order}")
 
     all_orders = items.agg(F.countDistinct("order").cast("double")).scalar()
     expected = F.col("orders_a").cast("double") * F.col("orders_b")

@@ -53,7 +53,7 @@ def reseller_sketches(lines: DataFrame, territories: DataFrame) -> DataFrame:
 
 
 def active_resellers(sketches: DataFrame) -> DataFrame:
-    """Distinct buyers per territory and month, quarter and year, from the monthly sketches alone."""
+    """Distinct buyers per territory and month, quarter and year, from the monthly sketches."""
     grains = [
         F.struct(F.lit(grain).alias("grain"), F.trunc("sales_month", grain).alias("period_start"))
         for grain in ("month", "quarter", "year")

@@ -92,7 +92,12 @@ def leaderboard(monthly: DataFrame, top: int = 10) -> DataFrame:
         .withColumn("sales_rank", F.rank().over(by_sales))
         .where(F.col("sales_rank") <= top)
         .select(
-            "quarter_name", "employee_id", "sales_rank", "order_count", "total_sales", "total_margin"
+            "quarter_name",
+            "employee_id",
+            "sales_rank",
+            "order_count",
+            "total_sales",
+            "total_margin",
         )
     )
 

@@ -20,7 +20,7 @@ MASTER_COLUMNS = {
 
 
 def sales_star(lines: DataFrame, masters: Mapping[Master, DataFrame]) -> DataFrame:
-    """Every typed line with its periods and its masters' attributes, null where a key is unknown."""
+    """Every typed line with its periods and its masters' attributes, null for an unknown key."""
     attributes = []
     for master, table in masters.items():
         if master.name == "Product":

@@ -4,19 +4,27 @@ import functools
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.sources.folders import locate
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
-# One city's shape can run to megabytes on each of its resellers, so Parquet must look at the size of
-# its pages and row groups more often than every 10,000 rows.
-PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "10", "parquet.page.size.row.check.max": "100"}
+# One city's shape can run to megabytes on each of its resellers, so Parquet must look at the size
+# of its pages and row groups more often than every 10,000 rows.
+PARQUET_OPTIONS = {
+    "parquet.page.size.row.check.min": "10", "parquet.page.size.row.check.max": "100"
+}
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 @functools.cache
@@ -38,6 +46,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/salesmart/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the copies that ``materialize`` made within it.
+
+    Use it around work whose results are stored by then. Nothing else is ever removed.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            system, location = locate(spark, folder)
+            system.delete(location, True)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into shared scratch space and return a scan of the result.
 
@@ -45,6 +70,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.options(**PARQUET_OPTIONS).parquet(folder)
+    _made_in_scope.get([]).append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -63,7 +89,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     All of them run to their end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
 
 

@@ -14,7 +14,7 @@ DEFAULT_SCHEMA = "salesmart"
 
 
 def schema_for(output_dir: str | None, usual: str = DEFAULT_SCHEMA) -> str:
-    """The usual schema, or a new one for a job in scratch space, which must not replace real tables."""
+    """The usual schema, or a new one for a job in scratch space, lest it replace real tables."""
     return usual if output_dir else f"{usual}_{uuid.uuid4().hex[:12]}"
 
 

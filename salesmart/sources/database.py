@@ -30,7 +30,7 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database | None":
-        """The database named by ``spark.salesmart.jdbc.url``, with its sibling settings as options."""
+        """The database at ``spark.salesmart.jdbc.url``, with the sibling settings as options."""
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
@@ -42,7 +42,7 @@ class Database:
         return cls(url, options, int(connections))
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Append all rows or none, by position, creating the table from their columns if it is absent.
+        """Append all rows or none, by position, creating the table from their columns if absent.
 
         Every task commits by itself, and one whose executor is lost may commit twice. So the tasks
         fill a staging table, and a single statement copies it over once its count is right.
@@ -60,7 +60,8 @@ class Database:
             self._write(rows.limit(0), staging, "error")
             try:
                 self._write(rows, staging, "append")
-                if self._read(spark, f"(SELECT COUNT(*) AS n FROM {staging}) c").first()[0] == expected:
+                (staged,) = self._read(spark, f"(SELECT COUNT(*) AS n FROM {staging}) c").first()
+                if staged == expected:
                     self._execute(spark, f"INSERT INTO {table} ({filled}) SELECT * FROM {staging}")
                     return
             finally:
@@ -70,12 +71,14 @@ class Database:
     def read(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
         """The whole table, each row exactly once, over several connections.
 
-        ``split_on`` is an integer expression in the database's SQL whose remainders divide the rows,
-        best a key or a hash. Landed tables have neither, so the default is the length of their text.
+        ``split_on`` is an integer expression in the database's SQL whose remainders divide the
+        rows, best a key or a hash. Landed tables have neither, so the default is the length of
+        their text.
         """
         if split_on is None:
             texts = [name for name, kind in self._read(spark, table).dtypes if kind == "string"]
-            split_on = " + ".join(f"COALESCE(LENGTH({quoted_name(name)}), 0)" for name in texts) or "0"
+            lengths = (f"COALESCE(LENGTH({quoted_name(name)}), 0)" for name in texts)
+            split_on = " + ".join(lengths) or "0"
         remainder = f"ABS(MOD(COALESCE({split_on}, 0), {self.connections}))"
         return self._read(spark, table, [f"{remainder} = {n}" for n in range(self.connections)])
 
@@ -85,9 +88,12 @@ class Database:
         with self._connect(spark) as connection:
             listing = connection.getMetaData().getTables(None, schema, "%", None)
             while listing.next():
-                if (listing.getString("TABLE_SCHEM"), listing.getString("TABLE_TYPE")) == (schema, "TABLE"):
+                owner, kind = map(listing.getString, ("TABLE_SCHEM", "TABLE_TYPE"))
+                if owner == schema and kind == "TABLE":
                     names.append(listing.getString("TABLE_NAME"))
-        return {name: self.read(spark, f"{quoted_name(schema)}.{quoted_name(name)}") for name in names}
+        return {
+            name: self.read(spark, f"{quoted_name(schema)}.{quoted_name(name)}") for name in names
+        }
 
     def _read(self, spark: SparkSession, table: str, shares: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": "10000", **self.options}
@@ -113,6 +119,7 @@ def embedded_database(spark: SparkSession, name: str) -> Database:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(
-            f"Executors cannot reach an embedded database; set {SETTINGS_PREFIX}url to a shared one."
+            "Executors cannot reach an embedded database; "
+            f"set {SETTINGS_PREFIX}url to a shared one."
         )
     return Database(f"jdbc:derby:memory:{name};create=true")

@@ -81,7 +81,8 @@ class DelimitedFiles:
         if multiline:
             numbered = join_records(numbered, FILE, delimiter)
         line = F.col("line")
-        without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        all_but_last = F.left(line, F.length(line) - 1)
+        without_return = F.when(line.endswith("\r"), all_but_last).otherwise(line)
         measured = (
             numbered.withColumn("line", without_return)
             .where(F.trim(line) != "")
@@ -92,13 +93,16 @@ class DelimitedFiles:
 
     def where(self, condition: Column) -> "DelimitedFiles":
         """Only the files that meet a condition on ``folder`` and ``file_name``."""
-        return DelimitedFiles(self.lines.where(condition), self.files.where(condition), self.delimiter)
+        return DelimitedFiles(
+            self.lines.where(condition), self.files.where(condition), self.delimiter
+        )
 
     def first_headers(self) -> dict[str, list[str]]:
         """Per file name, the column names from the header in the first folder that has one."""
-        firsts = self.files.where("readable").groupBy("file_name").agg(F.min_by("header_id", "folder"))
+        by_name = self.files.where("readable").groupBy("file_name")
+        ids = [line_id for _, line_id in by_name.agg(F.min_by("header_id", "folder")).collect()]
         # As constants, the ids let Parquet skip all pages but those that hold a header.
-        headers = self.lines.where(F.col("line_id").isin([line_id for _, line_id in firsts.collect()]))
+        headers = self.lines.where(F.col("line_id").isin(ids))
         fields = headers.select("file_name", split_fields("line", self.delimiter))
         return {name: unique_names(header) for name, header in fields.collect()}
 
@@ -122,8 +126,8 @@ class DelimitedFiles:
     def defects(self, after_id: int = 0) -> DataFrame:
         """The over-long lines as rows of the defects log, with their ``folder`` at the end.
 
-        Ids continue after ``after_id`` in order of folder, file and line; ``line_number`` counts the
-        defects of a file. Lines are ranked within their split, and only one count per split is
+        Ids continue after ``after_id`` in order of folder, file and line; ``line_number`` counts
+        the defects of a file. Lines are ranked within their split, and only one count per split is
         brought together to find the offsets.
         """
         split = [*FILE, "split_start"]
@@ -163,7 +167,7 @@ def table_name_of(file_name: str) -> Column:
 
 
 def _describe_files(lines: DataFrame) -> DataFrame:
-    """Per file: ``header_id``, ``width``, ``good_rows``, ``defect_rows`` and ``readable`` as UTF-8."""
+    """Per file: its header's id and ``width``, its good and defect rows, and if it is UTF-8."""
     tallies = lines.groupBy(*FILE, "split_start", "field_count").agg(
         F.count("*").alias("lines"), F.min("line_id").alias("first_id")
     )

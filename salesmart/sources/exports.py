@@ -1,8 +1,8 @@
 """Exporting tables as Parquet, JSON Lines and delimited text, and reading such exports back.
 
 An export is a folder of part files, so that all executors write at once. It takes the place of an
-earlier export, which is kept under ``_replaced`` beside it, and refuses a folder that holds anything
-else.
+earlier export, which is kept under ``_replaced`` beside it, and refuses a folder that holds
+anything else.
 """
 
 import functools
@@ -92,7 +92,9 @@ def _row_figures(schema: StructType) -> list[Column]:
     lengths = [F.coalesce(F.length(column(name)), F.lit(0)) for name in texts]
     empty = [length == 0 for length in lengths]
     empty += [column(name).isNull() for name in schema.names if name not in texts]
-    return [add_up(flag.cast("int") for flag in empty).alias("empty"), add_up(lengths).alias("chars")]
+    return [
+        add_up(flag.cast("int") for flag in empty).alias("empty"), add_up(lengths).alias("chars")
+    ]
 
 
 def measure_exports(
@@ -116,9 +118,13 @@ def measure_exports(
     totals = (
         stack(map(measured, schemas))
         .groupBy(*key)
-        .agg(F.count("*").alias("rows"), F.sum("empty").alias("empty"), F.sum("chars").alias("chars"))
+        .agg(
+            F.count("*").alias("rows"), F.sum("empty").alias("empty"), F.sum("chars").alias("chars")
+        )
+    )
+    listing = literal_table(
+        spark, exports, "table_name string, file_format string, column_count int"
     )
-    listing = literal_table(spark, exports, "table_name string, file_format string, column_count int")
     return listing.join(totals, key, "left").select(
         *key,
         count_or_zero("rows").alias("row_count"),

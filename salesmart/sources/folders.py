@@ -25,7 +25,8 @@ class FileInfo(NamedTuple):
         return self.path.split("/")[-2]
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The JVM's objects for a path's file system and for the path itself."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -37,7 +38,7 @@ def literal(path: str) -> str:
 
 def find_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
     """The files, not the folders, that match a glob pattern, in path order."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(
         FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
         for status in system.globStatus(location) or ()
@@ -47,7 +48,7 @@ def find_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names of everything directly in a folder; none if there is no such folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -55,20 +56,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def total_size(spark: SparkSession, path: str) -> int:
     """The bytes under a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.createNewFile(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must not exist yet."""
-    system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"Could not move {source} to {target}")

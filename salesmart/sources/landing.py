@@ -66,7 +66,9 @@ def log_defects(table: Table, scanned: DelimitedFiles, label: str | None = None)
     return table.append(scanned.defects(last_id or 0).drop("folder"), label)
 
 
-def land_sales(warehouse: Warehouse, scanned: DelimitedFiles, label: str | None = None) -> DataFrame:
+def land_sales(
+    warehouse: Warehouse, scanned: DelimitedFiles, label: str | None = None
+) -> DataFrame:
     """Append sales files to the landed sales, log their defects, and return the landed table.
 
     Fields fill the ten sales columns by position, and each row remembers its delivery ``folder``.
@@ -84,7 +86,7 @@ def land_sales(warehouse: Warehouse, scanned: DelimitedFiles, label: str | None
 
 
 def delivery_summary(warehouse: Warehouse) -> DataFrame:
-    """Per delivery that ``land_sales`` took a row or a defect from: their numbers, and its sales."""
+    """Per delivery that ``land_sales`` took rows or defects from: how many, and its sales."""
     summary = "folder string, loaded_rows bigint, defect_rows bigint, total_sales decimal(19,4)"
     if not warehouse[SALES_DELIVERIES].exists():
         return literal_table(warehouse.spark, [], summary)
@@ -107,7 +109,9 @@ def append_table(table: Table, rows: DataFrame, label: str | None = None) -> Dat
         return table.append(rows, label)
     fields = table.read().schema.fields
     if len(rows.columns) > len(fields):
-        raise ValueError(f"{len(rows.columns)} columns do not fit the {len(fields)} of {table.path}")
+        raise ValueError(
+            f"{len(rows.columns)} columns do not fit the {len(fields)} of {table.path}"
+        )
     values = [rows[at] for at in range(len(rows.columns))]
     values += [F.lit(None)] * (len(fields) - len(values))
     fitted = (value.cast(field.dataType).alias(field.name) for value, field in zip(values, fields))
@@ -120,23 +124,28 @@ def import_files(
     delimiter: str,
     label: str | None = None,
     multiline: bool = False,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Append each file to the table named by its stem, log the defects, and report on every file.
 
     A new table takes its columns from its first header in folder order. Each table gains the rows
     of all its files or of none. Importing again appends again, unless under the same ``label``.
+    With ``overwrite``, the tables that have files start afresh; the defects log always grows.
 
-    A file's ``status`` is ``loaded``, ``no_header``, ``too_wide`` for its table, or ``failed`` if it
-    cannot be read as UTF-8 or is named after the defects log.
+    A file's ``status`` is ``loaded``, ``no_header``, ``too_wide`` for its table, or ``failed`` if
+    it cannot be read as UTF-8 or is named after the defects log.
     """
     spark = warehouse.spark
     reserved = {file for file in files if file.name == DEFECTS + SUFFIX}
-    scanned, failed = scan_files(spark, [f for f in files if f not in reserved], delimiter, multiline)
+    scanned, failed = scan_files(
+        spark, [f for f in files if f not in reserved], delimiter, multiline
+    )
 
     def load(file_name: str, header: list[str]) -> int:
         table = warehouse[file_name.removesuffix(SUFFIX)]
-        columns = table.read().columns if table.exists() else header
-        table.append(scanned.where(F.col("file_name") == file_name).rows(columns), label)
+        columns = table.read().columns if table.exists() and not overwrite else header
+        write = table.replace if overwrite else table.append
+        write(scanned.where(F.col("file_name") == file_name).rows(columns), label)
         return len(columns)
 
     headers = scanned.first_headers()

@@ -12,7 +12,7 @@ _BROKEN = "_broken"
 
 
 def read_map_features(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The typed relations, and the lines that are not JSON of that shape. The text is parsed once."""
+    """The typed relations, and the lines that are not JSON of that shape, in one parse."""
     documents = spark.read.json(
         literal(path),
         schema=f"{SCHEMAS['map_relations']}, {_BROKEN} string",

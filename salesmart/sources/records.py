@@ -16,7 +16,7 @@ from salesmart.operators.ordering import Ordering
 
 
 def join_records(lines: DataFrame, file: Sequence[str], delimiter: str) -> DataFrame:
-    """Join each ``line`` with those that continue it, under its own ``split_start`` and ``line_id``."""
+    """Join each ``line`` with those that continue it, keeping its own split and ``line_id``."""
     place = ["split_start", "line_id"]
     in_file = Ordering(file, place)
     marked = lines.withColumns(
@@ -27,10 +27,14 @@ def join_records(lines: DataFrame, file: Sequence[str], delimiter: str) -> DataF
     )
     flip = F.expr("int(from_outside > from_inside)")
     counted = in_file.running_sums(in_file.slice(marked), {"flips": flip})
-    anchored = counted.withColumn("anchor", F.expr("if(from_outside = from_inside, from_inside + flips, NULL)"))
+    anchored = counted.withColumn(
+        "anchor", F.expr("if(from_outside = from_inside, from_inside + flips, NULL)")
+    )
     starts_inside = (F.coalesce("last_anchor", F.lit(0)) + F.col("flips") - flip) % 2
     return (
-        in_file.running_sums(in_file.previous(anchored, "anchor", "last_anchor"), {"record": 1 - starts_inside})
+        in_file.running_sums(
+            in_file.previous(anchored, "anchor", "last_anchor"), {"record": 1 - starts_inside}
+        )
         .groupBy(*file, "record")
         .agg(F.sort_array(F.collect_list(F.struct(*place, "line"))).alias("parts"))
         .select(

@@ -35,15 +35,16 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._commits = []
         self._schemas = {}
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        found = []
-        for marker in folders.find_files(self.spark, f"{folders.literal(self.path)}/*/{_MARKER}"):
-            number, kind, _, label = marker.folder.split("-", 3)
-            found.append(Commit(int(number), kind, unquote(label), f"{self.path}/{marker.folder}"))
-        return sorted(found)
+        """All finished writes, oldest first. Later calls look only for newer ones."""
+        known = self._commits or self._find_commits("*")
+        while known and (newer := self._find_commits(f"{known[-1].number + 1:08d}-*")):
+            known = known + newer
+        self._commits = known
+        return known
 
     def current_commits(self) -> list[Commit]:
         """The writes that make up the table now. Earlier folders only hold history."""
@@ -89,6 +90,14 @@ class Table:
         """Start the table with ``rows`` unless it exists, and return the table."""
         return self.read() if self.exists() else self.replace(rows)
 
+    def _find_commits(self, pattern: str) -> list[Commit]:
+        found = []
+        markers = f"{folders.literal(self.path)}/{pattern}/{_MARKER}"
+        for marker in folders.find_files(self.spark, markers):
+            number, kind, _, label = marker.folder.split("-", 3)
+            found.append(Commit(int(number), kind, unquote(label), f"{self.path}/{marker.folder}"))
+        return sorted(found)
+
     def _write(
         self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -97,7 +106,9 @@ class Table:
             number = commits[-1].number + 1 if commits else 1
             attempt = uuid.uuid4().hex[:8]
             path = f"{self.path}/{number:08d}-{kind}-{attempt}-{quote(label or '', safe='')}"
-            rows.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
+            rows.write.options(**PARQUET_OPTIONS).parquet(
+                path, partitionBy=list(partition_by) or None
+            )
             folders.touch(self.spark, f"{path}/{_MARKER}")
             self._schemas[path] = rows.schema
         return self.read()
@@ -117,7 +128,7 @@ class Warehouse:
 
     @functools.cached_property
     def live(self) -> "Warehouse":
-        """The working tables of streams. They are kept apart because their rows are not yet merged."""
+        """The working tables of streams, kept apart because their rows are not yet merged."""
         return Warehouse(self.spark, f"{self.folder}/_live")
 
     def table_names(self) -> list[str]:
@@ -130,13 +141,15 @@ class Warehouse:
         return {name: self[name].read() for name in self.table_names()}
 
     def obsolete_files(self) -> list[str]:
-        """Patterns for the data files of superseded and failed writes, which an operator may remove.
+        """Patterns for the data files of superseded and failed writes, which may be removed.
 
         Their folders and markers must stay, since they record which labels have been written.
         """
         patterns = []
         for table in map(self.__getitem__, self.table_names()):
-            written = {f"{table.path}/{name}" for name in folders.list_names(self.spark, table.path)}
+            written = {
+                f"{table.path}/{name}" for name in folders.list_names(self.spark, table.path)
+            }
             obsolete = written - {commit.path for commit in table.current_commits()}
             patterns += [f"{folders.literal(path)}/part-*" for path in sorted(obsolete)]
         return patterns

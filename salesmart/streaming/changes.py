@@ -84,7 +84,9 @@ def check_foreign_keys(
         fresh = materialize(first_arrivals(batch, "change_id", passed, violations), "changes")
         keys = fresh.select("change_id", *(f"new_sale.{key}" for key in parents))
         asked = keys.unpivot("change_id", None, *KEY_PAIR).dropna()
-        violations.append(without_key_in(asked, with_key_in(known, asked, KEY_PAIR), KEY_PAIR), label)
+        violations.append(
+            without_key_in(asked, with_key_in(known, asked, KEY_PAIR), KEY_PAIR), label
+        )
         passed.append(without_key_in(fresh, violations.written_as(label), "change_id"), label)
 
     return for_each_batch(log.written_sales(changes), warehouse, "foreign_keys", check)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from salesmart.runtime import scratch_scope
 from salesmart.sources import folders
 from salesmart.sources.warehouse import Table, Warehouse
 
@@ -15,10 +16,11 @@ REPLAY_DELIVERIES = 3
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
-    """A writer that calls ``handle`` with each batch and the label under which to store its results."""
+    """A writer that calls ``handle`` with each batch and the label to store its results under."""
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, f"{name}.{batch_id}")
+        with scratch_scope(warehouse.spark):
+            handle(batch, f"{name}.{batch_id}")
 
     writer = stream.writeStream.foreachBatch(labelled)
     return writer.option("checkpointLocation", warehouse.checkpoint_folder(name))

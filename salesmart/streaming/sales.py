@@ -69,7 +69,9 @@ def maintain_attainment(
     credit is stored before the orders, since a replay could not work it out once they have changed.
     """
     orders = orders_table(warehouse, "CreditedOrders")
-    credit = MergedTable(warehouse.live["MonthlyCredit"], ["employee_id", "sales_month"], combine_months)
+    credit = MergedTable(
+        warehouse.live["MonthlyCredit"], ["employee_id", "sales_month"], combine_months
+    )
     scores = _targets_table(warehouse)
     unscored = fill_defaults(add_missing_columns(targets.drop(*NO_SALES), RESULT_TYPES), NO_SALES)
     scores.table.create_if_absent(unscored.withColumn("revision", F.lit(0)))

@@ -13,15 +13,18 @@ import pyarrow.parquet as pq
 from salesmart.model import PLACE, PRODUCT_COLUMNS
 from tests.support import arrow_table, change, square, way
 
-ODD_TEXT = [None, "", " ", "NA", "NaN", "na", " x ", 'say "hi"', '"', "a,b", "a\tb", "a\nb", "é\\", "#1"]
+ODD_TEXT = [
+    None, "", " ", "NA", "NaN", "na", " x ", 'say "hi"', '"', "a,b", "a\tb", "a\nb", "é\\", "#1"
+]
 ODD_AMOUNTS = [
     None, "", "$", "-", "1e3", "1.2.3", "12 €", "($5)", "١٢", "5\n", "\t5", "- 5", "$ 5 ", "+.5",
     "-$7.", "0.00005", "-0.00004", "1,0,0", "100000000000000", "99999999999999.99995",
 ]
 ODD_NUMBERS = [None, "", "2.5", "2.", " 3 ", "+4", "007", "-2", "2147483648", "1 pcs", "4\t"]
 ODD_DATES = [
-    None, "", "NaN", "2021-03-05", "Sep 9, 2021", "February 29, 2021", "MARCH 05, 2021", "Mayo 1, 2021",
-    "x, may 1, 2021", "May 1, 2021 ", "May 1, 21", "May 0, 2021", "December 31, 2018", "January 1, 2021",
+    None, "", "NaN", "2021-03-05", "Sep 9, 2021", "February 29, 2021", "MARCH 05, 2021",
+    "Mayo 1, 2021", "x, may 1, 2021", "May 1, 2021 ", "May 1, 21", "May 0, 2021",
+    "December 31, 2018", "January 1, 2021",
 ]
 COSTS = [None, "free", "1.2.3", "$0", "25", "25.004", "25.00004", "-$40.5", "USD 1,200.50", "$300"]
 CITIES = ["Élan", "ÉLAN", " Élan", "Elan", "Eland", "Oakby", "Oakbury", "Ab", "", "NA", None]
@@ -75,17 +78,23 @@ class _Maker:
         return dict(zip(names, map(self.pick, (CITIES, STATES, COUNTRIES))))
 
     def position(self, *names: str, missing: float = 0.1) -> dict:
-        return {name: self.mostly(self.random.randint(-4, 8) / 8, [None], missing) for name in names}
+        return {
+            name: self.mostly(self.random.randint(-4, 8) / 8, [None], missing) for name in names
+        }
 
     def change(self, change_id: int) -> dict:
         entity = self.mostly(
             self.pick(["Sales", "Sales", "Product"]),
             ["Reseller", "SalesOrders", "CostBreaks", "CostBreaks", "sales"],
         )
-        kind = self.mostly(self.pick(["insert", "update", "update"]), ["delete"] * 5 + ["merge"], 0.2)
+        kind = self.mostly(
+            self.pick(["insert", "update", "update"]), ["delete"] * 5 + ["merge"], 0.2
+        )
         if entity == "Sales":
             row = self.sale() | {"sales_order_key": "wrong", "product_key": self.key(2)}
-            row["sales_order_number"] = self.mostly(f"SO{self.random.randint(1, 6)}", [None, "SO999"])
+            row["sales_order_number"] = self.mostly(
+                f"SO{self.random.randint(1, 6)}", [None, "SO999"]
+            )
             old_key = self.mostly(f"SO{self.random.randint(1, 9)}.{self.key(2) or ''}", [None, "."])
         elif entity == "Product":
             row, old_key = self.product(self.key(9)) | {"cost_break_id": "9"}, self.key(9)
@@ -95,8 +104,11 @@ class _Maker:
         return change(change_id, entity, kind, old_key, self.mostly(row, [None]))
 
     def member(self) -> dict | None:
-        x, y, size = self.random.randint(-2, 3) / 4, self.random.randint(-2, 3) / 4, self.pick([0.25, 0.5])
-        tangle = [(self.random.randint(-2, 4) / 4, self.random.randint(-2, 4) / 4) for _ in range(5)]
+        x, y = self.random.randint(-2, 3) / 4, self.random.randint(-2, 3) / 4
+        size = self.pick([0.25, 0.5])
+        tangle = [
+            (self.random.randint(-2, 4) / 4, self.random.randint(-2, 4) / 4) for _ in range(5)
+        ]
         points = self.mostly(square(x, y, size), [tangle, tangle[:3], tangle[:2], []], 0.4)
         points = self.pick([points, points[::-1], points[:-1], [None, *points, (0.0, None)]])
         role, kind = self.mostly("outer", ["inner", None], 0.2), self.mostly("way", ["node"])
@@ -127,7 +139,11 @@ class _Maker:
             "reseller_sales": [self.sale() for _ in range(700)],
             "products": [self.product(key) for key in keys(13, "NaN", "")],
             "territories": [
-                {"sales_territory_key": key, "country": self.pick(COUNTRIES), **text("territory_group")}
+                {
+                    "sales_territory_key": key,
+                    "country": self.pick(COUNTRIES),
+                    **text("territory_group"),
+                }
                 for key in keys(5)
             ],
             "resellers": [
@@ -142,7 +158,8 @@ class _Maker:
                 for key in keys(10, "01", "boss")
             ],
             "salesperson_territories": [
-                {"employee_key": self.key(11), "sales_territory_key": self.key(5)} for _ in range(18)
+                {"employee_key": self.key(11), "sales_territory_key": self.key(5)}
+                for _ in range(18)
             ],
             "sales_targets": [
                 {

@@ -1,4 +1,4 @@
-"""Slow, exact geometry in fractions, to check the distributed jobs against. Units are 1e-7 degrees."""
+"""Slow, exact geometry in fractions of 1e-7 degrees, to check the distributed jobs against."""
 
 import math
 import re
@@ -19,7 +19,10 @@ def parse_polygons(wkt: str) -> list[list[list[tuple[int, int]]]]:
     number = r"-?\d+\.\d{7}"
     return [
         [
-            on_grid(map(float, re.fullmatch(f"({number}) ({number})", p).groups()) for p in ring.split(", "))
+            on_grid(
+                map(float, re.fullmatch(f"({number}) ({number})", p).groups())
+                for p in ring.split(", ")
+            )
             for ring in polygon.split("), (")
         ]
         for polygon in re.findall(r"\(\((?!\()(.*?)\)\)", wkt)
@@ -59,7 +62,12 @@ def measure_union(rings, weights=None) -> tuple[int, float, float]:
 
     for left, right in pairwise(cuts):
         heights = sorted(
-            (tuple(a[1] + Fraction(b[1] - a[1], b[0] - a[0]) * (x - a[0]) for x in (left, right)), at)
+            (
+                tuple(
+                    a[1] + Fraction(b[1] - a[1], b[0] - a[0]) * (x - a[0]) for x in (left, right)
+                ),
+                at,
+            )
             for a, b, at in edges
             if a[0] <= left < b[0]
         )
@@ -82,7 +90,8 @@ def measure_union(rings, weights=None) -> tuple[int, float, float]:
             perimeter += upright
             current.append((low[1], high[1], part))
         previous = current
-    return len({root(part) for part in range(len(part_of))}), float(area / UNIT**2), perimeter / UNIT
+    parts = {root(part) for part in range(len(part_of))}
+    return len(parts), float(area / UNIT**2), perimeter / UNIT
 
 
 def assert_valid(polygons) -> None:

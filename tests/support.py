@@ -120,7 +120,7 @@ def assert_same_rows(actual: list[tuple] | list[Row], expected: list[tuple]) ->
 
 
 def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
-    """Hold a result to a DuckDB statement: the same columns in the same order, and the same rows."""
+    """Hold a result to a DuckDB statement: the same columns in the same order, the same rows."""
     names, rows = run_sql(data_dir, sql)
     assert df.columns == names, f"{df.columns} != {names}"
     assert_same_rows(df.collect(), rows)

@@ -85,7 +85,9 @@ def test_a_second_refresh_changes_nothing(spark, awkward_folder, warehouse):
 
 
 @pytest.mark.parametrize("compact_after", [1, 8])
-def test_late_changes_neither_overwrite_nor_revive(table, warehouse, deliver, monkeypatch, compact_after):
+def test_late_changes_neither_overwrite_nor_revive(
+    table, warehouse, deliver, monkeypatch, compact_after
+):
     monkeypatch.setattr(tables, "COMPACT_AFTER_BATCHES", compact_after)
 
     def product(key, cost):
@@ -98,7 +100,9 @@ def test_late_changes_neither_overwrite_nor_revive(table, warehouse, deliver, mo
         change(8, "Product", "delete", "b"),
         change(9, "Product", "update", "c", product("moved", "$30")),
     ]
-    older = [change(n, "Product", "update", key, product(key, "$999")) for n, key in enumerate("abc")]
+    older = [
+        change(n, "Product", "update", key, product(key, "$999")) for n, key in enumerate("abc")
+    ]
     for batch in (newer, older, newer):
         deliver(job, "change_log", *batch)
         current = changes.current_rows(warehouse, "Product")
@@ -109,14 +113,20 @@ def test_late_changes_neither_overwrite_nor_revive(table, warehouse, deliver, mo
 
 
 @pytest.mark.parametrize("interrupted", ["MonthlyCredit", "CreditedOrders", "Targets"])
-def test_a_late_line_moves_its_whole_order(table, warehouse, deliver, crash_after_writing, interrupted):
+def test_a_late_line_moves_its_whole_order(
+    table, warehouse, deliver, crash_after_writing, interrupted
+):
     people = table("salespeople", *({"employee_key": k, "employee_id": f"E{k}"} for k in "12"))
     target = {"target_amount": "-1", "target_month": "March 1, 2019"}
     targets = table("sales_targets", *(target | {"employee_id": e} for e in ("E1", "E2", "E2")))
-    job = functools.partial(sales.maintain_attainment, targets=type_targets(targets), salespeople=people)
+    job = functools.partial(
+        sales.maintain_attainment, targets=type_targets(targets), salespeople=people
+    )
 
     def scores():
-        return rows_of(sales.current_attainment(warehouse), "employee_id", "total_sales", "exceeds_target")
+        return rows_of(
+            sales.current_attainment(warehouse), "employee_id", "total_sales", "exceeds_target"
+        )
 
     deliver(job, "reseller_sales", sale(employee_key="2"))
     assert scores() == [("E1", 0, False), ("E2", 10, True), ("E2", 10, True)]
@@ -139,7 +149,10 @@ def test_passing_and_failing_changes_are_kept_apart(table, warehouse, deliver, c
     job = functools.partial(
         changes.check_foreign_keys, parents={"product_key": table("products", {"product_key": "1"})}
     )
-    entries = [change(n, "Sales", "insert", None, sale("SO1", key)) for n, key in enumerate(["1", "9", None])]
+    entries = [
+        change(n, "Sales", "insert", None, sale("SO1", key))
+        for n, key in enumerate(["1", "9", None])
+    ]
     with crash_after_writing(changes.VIOLATIONS):
         deliver(job, "change_log", *entries)
     deliver(job, "change_log", *entries)

@@ -95,7 +95,9 @@ def test_random_tangles(frame, step, span):
 
 def test_order_and_direction_of_rings_do_not_matter(frame):
     rings = tangles(3, 0.013, 9) + tangles(4, 0.013, 9)
-    shapes = dissolve(frame, {"a": rings, "b": [ring[::-1] for ring in reversed(rings)] + rings[:1]})
+    shapes = dissolve(
+        frame, {"a": rings, "b": [ring[::-1] for ring in reversed(rings)] + rings[:1]}
+    )
     assert shapes["a"].shape_wkt == shapes["b"].shape_wkt
 
 
@@ -109,6 +111,14 @@ def test_a_pile_of_overlapping_rings_is_merged_in_steps(frame):
     assert (shape.ring_count, shapes["bystander"].shape_area) == (40, 1)
 
 
+def test_a_dense_tiling_of_tiny_areas_beside_a_huge_one(frame):
+    tiles = [square(x * 1e-4, y * 1e-4, 1e-4) for x in range(40) for y in range(40) if x != y != 0]
+    tiles = [[(round(x, 7), round(y, 7)) for x, y in ring] for ring in tiles]
+    shape = dissolve(frame, {"city": [*tiles, square(-50, -50, 40)]})["city"]
+    assert (shape.part_count, shape.hole_count) == (3, 0)
+    assert shape.shape_area - 1600 == pytest.approx(len(tiles) * 1e-8)
+
+
 def test_an_outline_that_does_not_close_spoils_only_its_own_shape(frame):
     triangle = [[0, 0, 5, 0], [5, 0, 0, 5], [0, 5, 0, 0]]
     outlines = frame("pieces array<array<bigint>>", (triangle,), (triangle[:2],))
@@ -123,7 +133,9 @@ def test_postal_areas_of_every_place(spark, awkward_folder, scale):
     for *place, _, _, _, wkt in run_sql(folder, geo_sql.POSTAL_BOUNDARIES)[1]:
         rings[tuple(place)].append(parse_polygons(wkt)[0][0])
     shapes = geo.dissolve_polygons(spark, folder).collect()
-    assert {shape[:3]: shape.ring_count for shape in shapes} == {p: len(r) for p, r in rings.items()}
+    assert {shape[:3]: shape.ring_count for shape in shapes} == {
+        p: len(r) for p, r in rings.items()
+    }
     for shape in shapes:
         assert_union(rings[shape[:3]], *shape[4:])
 
@@ -138,18 +150,23 @@ REPAIRS = {
     "hole": ([way(*square(0, 0, 3)), way(*square(1, 1), role="inner")], 0, 1, 1, 8),
     "hole sticking out": ([way(*square(0, 0, 2)), way(*square(1, 1, 2), role="inner")], 0, 1, 0, 3),
     "island": (
-        [way(*square(0, 0, 5)), way(*square(1, 1, 3), role="inner"), way(*square(2, 2))], 0, 2, 1, 17
+        [way(*square(0, 0, 5)), way(*square(1, 1, 3), role="inner"), way(*square(2, 2))],
+        0, 2, 1, 17,
     ),
     "only a line": ([way((0, 0), (1, 1)), None, way((5, 5), kind="node")], 1, 0, 0, 0),
 }
 
 
 def test_known_repairs(table):
-    relations = [{"relation_id": at, "members": case[0]} for at, case in enumerate(REPAIRS.values())]
+    relations = [
+        {"relation_id": at, "members": case[0]} for at, case in enumerate(REPAIRS.values())
+    ]
     relations.append({"relation_id": -1, "members": [way(*square(0, 0), role="inner")]})
     repaired = sorted(repair_shapes(table("map_relations", *relations)).collect())
     found = [(r.gaps_bridged, r.part_count, r.hole_count, r.shape_area) for r in repaired]
-    assert dict(zip(REPAIRS, found, strict=True)) == {name: case[1:] for name, case in REPAIRS.items()}
+    assert dict(zip(REPAIRS, found, strict=True)) == {
+        name: case[1:] for name, case in REPAIRS.items()
+    }
     assert repaired[1].widest_gap == pytest.approx(0.1)
 
 

@@ -77,7 +77,8 @@ def test_cost_estimates_beat_the_standard_cost(spark, folder):
 
 def test_the_forecast_beats_last_year_s_mean(spark, folder):
     sql = f"""SELECT sales_territory_key, make_date(2022, m, 1),
-            coalesce(sum(sales_amount) FILTER (year(order_date) = 2022 AND month(order_date) = m), 0),
+            coalesce(
+                sum(sales_amount) FILTER (year(order_date) = 2022 AND month(order_date) = m), 0),
             coalesce(sum(sales_amount) FILTER (year(order_date) = 2021), 0) / 12
         FROM (SELECT DISTINCT sales_territory_key, unnest(range(1, 7)) AS m FROM territories)
         LEFT JOIN {LINES} USING (sales_territory_key) GROUP BY 1, m"""
@@ -85,7 +86,8 @@ def test_the_forecast_beats_last_year_s_mean(spark, folder):
     assert_same_rows([row[:-1] for row in found], run_sql(folder, sql)[1])
     actual, baseline, forecast = np.array([row[2:] for row in found], float).T
     assert np.isfinite(forecast).all() and forecast.min() >= 0
-    assert not has_signal(folder) or abs(forecast - actual).sum() < 0.9 * abs(baseline - actual).sum()
+    if has_signal(folder):
+        assert abs(forecast - actual).sum() < 0.9 * abs(baseline - actual).sum()
 
 
 def test_a_steady_season_and_growth_are_continued():
@@ -100,7 +102,9 @@ def test_target_hits_score_above_misses(spark, folder):
     found = learning.predict_target_hit(spark, folder).collect()
     assert_same_rows([row[:-1] for row in found], run_sql(folder, sql)[1])
     assert all(0 <= row.hit_probability <= 1 for row in found)
-    hits, misses = ([r.hit_probability for r in found if r.exceeded == hit] for hit in (True, False))
+    hits, misses = (
+        [r.hit_probability for r in found if r.exceeded == hit] for hit in (True, False)
+    )
     concordance = (np.sign(np.subtract.outer(hits, misses)).mean() + 1) / 2
     assert not has_signal(folder) or concordance >= 0.65
 
@@ -135,7 +139,9 @@ def test_suggestions_beat_the_most_popular_products(spark, folder):
     popular = sorted(products, key=lambda product: (-buyers[product], product))
 
     suggested = defaultdict(list)
-    for reseller, number, product, hit in sorted(learning.recommend_products(spark, folder).collect()):
+    for reseller, number, product, hit in sorted(
+        learning.recommend_products(spark, folder).collect()
+    ):
         suggested[reseller].append(product)
         assert number == len(suggested[reseller]) and hit == (product in later[reseller])
     assert set(suggested) <= set(earlier)
@@ -150,14 +156,16 @@ def test_suggestions_beat_the_most_popular_products(spark, folder):
 
 
 def test_products_that_never_sold_are_suggested_last(frame):
-    history = frame("reseller_key string, product_key string, lines int", ("r", "b", 1), ("s", "c", 1))
+    history = frame(
+        "reseller_key string, product_key string, lines int", ("r", "b", 1), ("s", "c", 1)
+    )
     suggested = suggest_products(history, frame("product_key string", *zip("abc")))
     assert rows_of(suggested) == [("r", 1, "c"), ("r", 2, "a"), ("s", 1, "b"), ("s", 2, "a")]
 
 
 @pytest.fixture(scope="module")
 def other_future(spark, tmp_path_factory):
-    """The test tables with other amounts and products on the orders of 2022, made up for the test."""
+    """The test tables with other amounts and buyers on the orders of 2022, made up for the test."""
     source, folder = data_folder("sf0.001"), tmp_path_factory.mktemp("future")
     for name in ("products", "territories", "resellers", "salespeople", "sales_targets"):
         shutil.copy(f"{source}/{name}.parquet", folder)
@@ -175,13 +183,18 @@ def other_future(spark, tmp_path_factory):
     "job, learned",
     [
         (learning.predict_target_hit, ["employee_id", "target_month", "hit_probability"]),
-        (learning.forecast_territory_sales, ["sales_territory_key", "sales_month", "forecast_sales"]),
+        (
+            learning.forecast_territory_sales,
+            ["sales_territory_key", "sales_month", "forecast_sales"],
+        ),
         (learning.estimate_missing_costs, ["sales_order_number", "product_key", "estimated_cost"]),
         (learning.recommend_products, ["reseller_key", "suggestion_no", "product_key"]),
     ],
 )
 def test_models_repeat_exactly_and_never_see_the_future(spark, other_future, job, learned):
-    assert rows_of(job(spark, other_future), *learned) == rows_of(job(spark, data_folder("sf0.001")), *learned)
+    assert rows_of(job(spark, other_future), *learned) == rows_of(
+        job(spark, data_folder("sf0.001")), *learned
+    )
 
 
 def test_segments_repeat_under_other_partitioning(spark, configure):

@@ -19,7 +19,9 @@ ROWS = {
     "resellers": [{"reseller_key": "1", "city": "Oakby"}],
     "salespeople": [{"employee_key": "1", "employee_id": "007"}],
     "salesperson_territories": [{"employee_key": "1", "sales_territory_key": "1"}, {}],
-    "sales_targets": [{"employee_id": "007", "target_amount": "$9", "target_month": "March 1, 2019"}],
+    "sales_targets": [
+        {"employee_id": "007", "target_amount": "$9", "target_month": "March 1, 2019"}
+    ],
 }
 
 
@@ -70,7 +72,9 @@ def test_a_run_resumes_and_new_files_start_another(spark, inbox, tmp_path):
 
 def test_a_run_takes_in_appended_deliveries_and_can_export_file_headers(spark, inbox, tmp_path):
     run = ["run", "--input", inbox, "--output", f"{tmp_path}/out", "--file-headers"]
-    later = write_files(tmp_path / "later", {"d1/Sales.csv": delimited_text("reseller_sales", sale("SO7"))})
+    later = write_files(
+        tmp_path / "later", {"d1/Sales.csv": delimited_text("reseller_sales", sale("SO7"))}
+    )
     cli.main([*run, "--until", "model"])
     cli.main(["append", "--input", later, "--warehouse", f"{tmp_path}/out/warehouse"])
     cli.main(run)
@@ -78,8 +82,11 @@ def test_a_run_takes_in_appended_deliveries_and_can_export_file_headers(spark, i
     def exported(name):
         return spark.read.parquet(f"{tmp_path}/out/export/parquet/{name}")
 
-    assert rows_of(exported("Targets"), "EmployeeID", "TotalSales", "ExceedsTarget") == [("007", 20, True)]
-    assert rows_of(exported("Sales"), "SalesOrderKey", "Unit Price") == [("SO1.1", 10), ("SO7.1", 10)]
+    scores = rows_of(exported("Targets"), "EmployeeID", "TotalSales", "ExceedsTarget")
+    assert scores == [("007", 20, True)]
+    assert rows_of(exported("Sales"), "SalesOrderKey", "Unit Price") == [
+        ("SO1.1", 10), ("SO7.1", 10)
+    ]
     assert exported("Product").columns[-2:] == ["Font Color Format", "costbreakid"]
 
 
@@ -92,7 +99,9 @@ def test_a_run_needs_all_its_files(spark, tmp_path):
 def test_deliveries_append_only_new_keys(table, warehouse, tmp_path):
     masters = {master: table(master.table, {master.key: "1"}) for master in MASTERS}
     store_sales_fact(warehouse, table("reseller_sales", sale("SO1")), masters)
-    first = [sale("SO1", sales_amount="1"), sale("SO1", None), sale("SO2"), sale("SO3", quantity="x")]
+    first = [
+        sale("SO1", sales_amount="1"), sale("SO1", None), sale("SO2"), sale("SO3", quantity="x")
+    ]
     files = {
         "d1/Sales.csv": delimited_text("reseller_sales", *first),
         "d2/Sales.csv": delimited_text("reseller_sales", sale("SO2"), sale("SO3"), "\t" * 10),
@@ -117,6 +126,24 @@ def test_deliveries_append_only_new_keys(table, warehouse, tmp_path):
     ]
 
 
+def test_deliveries_survive_a_crash_and_a_rebuilt_fact(table, warehouse, tmp_path, monkeypatch):
+    masters = {master: table(master.table, {master.key: "1"}) for master in MASTERS}
+
+    def deliver(folder, order):
+        files = {f"{folder}/Sales.csv": delimited_text("reseller_sales", sale(order))}
+        return append_deliveries(warehouse, write_files(tmp_path / "in", files), masters, "\t")
+
+    store_sales_fact(warehouse, table("reseller_sales"), masters)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(warehouse["Sales"], "append", None)
+        deliver("d1", "SO1")
+    assert rows_of(deliver("d2", "SO2"), "folder") == [("d1",), ("d2",)]
+    assert rows_of(warehouse["SalesOrders"].read(), "total_sales") == [(10,), (10,)]
+
+    store_sales_fact(warehouse, table("reseller_sales"), masters)
+    assert deliver("d3", "SO3").count() == 3
+
+
 def test_the_command_line(spark, inbox, awkward_folder, tmp_path, capsys):
     write_files(tmp_path, {"settings": f"--warehouse {tmp_path}/w  # shared\n--delimiter tab"})
     cli.main(["import", "--input", inbox, f"@{tmp_path}/settings"])
@@ -132,9 +159,13 @@ def test_the_command_line(spark, inbox, awkward_folder, tmp_path, capsys):
         cli.main(["run", "--input", inbox, "--output", f"{tmp_path}/out", "--strict"])
 
 
-def test_tables_go_to_a_database_and_are_exported_from_it(spark, configure, frame, warehouse, tmp_path):
+def test_tables_go_to_a_database_and_are_exported_from_it(
+    spark, configure, frame, warehouse, tmp_path
+):
     configure({"spark.salesmart.jdbc.url": "jdbc:derby:memory:command_line;create=true"})
-    stored = warehouse["SalesOrders"].replace(frame("`Order` string, total decimal(19,4)", ("SO1", Decimal(5))))
+    stored = warehouse["SalesOrders"].replace(
+        frame("`Order` string, total decimal(19,4)", ("SO1", Decimal(5)))
+    )
     cli.main(["to-database", "--warehouse", warehouse.folder, "--database-schema", "mart"])
     cli.main(["export", "--database-schema", "mart", "--output", f"{tmp_path}/x"])
     assert spark.read.parquet(f"{tmp_path}/x/parquet/SalesOrders").collect() == stored.collect()

@@ -52,8 +52,11 @@ def test_postcodes_follow_their_country(table):
         ("Japan", "123-4567"): "123-4567",
         (None, "a 1-2"): "a 1-2",
     }
-    nodes = table("address_nodes", *({"country": c, "tags": {"addr:postcode": p}} for c, p in expected))
-    assert [row.postal_code for row in normalize_postal_codes(nodes).collect()] == [*expected.values()]
+    nodes = table(
+        "address_nodes", *({"country": c, "tags": {"addr:postcode": p}} for c, p in expected)
+    )
+    found = normalize_postal_codes(nodes).collect()
+    assert [row.postal_code for row in found] == [*expected.values()]
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -71,13 +74,16 @@ def test_near_spellings_of_short_and_long_names(frame):
     def mutate(name: str) -> str:
         for _ in range(generator.randint(0, 3)):
             at = generator.randint(0, len(name))
-            name = name[:at] + generator.choice(["", *letters]) + name[at + generator.randint(0, 1) :]
+            inserted = generator.choice(["", *letters])
+            name = name[:at] + inserted + name[at + generator.randint(0, 1) :]
         return name
 
     lengths = [*range(8), *range(21, 30), 90] * 4
     known = {"".join(generator.choices(letters, k=length)) for length in lengths}
     asked = {mutate(name) for name in sorted(known) for _ in range(4)}
-    found = near_spellings(frame("asked string", *zip(asked)), frame("known string", *zip(known)), [], 2)
+    found = near_spellings(
+        frame("asked string", *zip(asked)), frame("known string", *zip(known)), [], 2
+    )
     close = ((a, k, edit_distance(a, k)) for a in asked for k in known if abs(len(a) - len(k)) <= 2)
     assert_same_rows(found.collect(), [pair for pair in close if pair[2] <= 2])
 
@@ -146,8 +152,10 @@ def test_markets_at_the_poles_the_date_line_and_in_dense_cities(frame):
         ]
 
     spots = scatter(150, 48, 9, 1) + [(89.9, lon * 50.0) for lon in range(-3, 4)]
-    spots += [(0.0, 179.95), (0.0, -179.95), (0.0, 0.0), (0.0, 0.0), (0.0, 0.13489), (0.0, -0.13491)]
-    spots += scatter(80, 10, 20, 0.01) + scatter(80, 10.153, 20, 0.01) + scatter(80, 9.8445, 20, 0.01)
+    spots += [
+        (0.0, 179.95), (0.0, -179.95), (0.0, 0.0), (0.0, 0.0), (0.0, 0.13489), (0.0, -0.13491)
+    ]
+    spots += [spot for lat in (10, 10.153, 9.8445) for spot in scatter(80, lat, 20, 0.01)]
 
     def kilometres(one, other):
         lat1, lon1, lat2, lon2 = map(math.radians, (*one, *other))
@@ -198,7 +206,9 @@ def test_simplified_rings_are_close_and_minimal(spark, folder):
                 return True
         return False
 
-    originals = {row[:2]: parse_polygons(row[4])[0][0] for row in run_sql(folder, geo_sql.OUTER_RINGS)[1]}
+    originals = {
+        row[:2]: parse_polygons(row[4])[0][0] for row in run_sql(folder, geo_sql.OUTER_RINGS)[1]
+    }
     thinned = geo.simplify_boundaries(spark, folder).collect()
     assert thinned
     for row in thinned:
@@ -225,8 +235,12 @@ def maps(table):
         table(
             "map_relations",
             area | {"relation_id": 1, "tags": bounded, "members": [way((0, 0), (1, 0), (0, 1))]},
-            area | {"relation_id": 2, "tags": {"addr:postcode": "a 1"}, "members": [way(*square(0, 0))]},
-            area | {"relation_id": 3, "tags": {"addr:postcode": "A1"}, "members": [way(*square(1, 0))]},
+            area | {
+                "relation_id": 2, "tags": {"addr:postcode": "a 1"}, "members": [way(*square(0, 0))]
+            },
+            area | {
+                "relation_id": 3, "tags": {"addr:postcode": "A1"}, "members": [way(*square(1, 0))]
+            },
         ),
         table("address_nodes", area | {"tags": {"addr:city": "Posted", "addr:postcode": "A 1"}}),
     )
@@ -244,7 +258,9 @@ def resellers(table):
         {"city": None, "latitude": 9.0},
     ]
     place = {"state_province": "North", "country_region": "Canada", "reseller_name": "kept"}
-    return table("resellers", *(place | row | {"reseller_key": str(at)} for at, row in enumerate(rows)))
+    return table(
+        "resellers", *(place | row | {"reseller_key": str(at)} for at, row in enumerate(rows))
+    )
 
 
 def sources_and_latitudes(resellers):
@@ -270,7 +286,12 @@ def test_both_passes_resume_and_erase_nothing(resellers, maps, warehouse):
 
     assert len(stored.commits()) == 3
     assert sources_and_latitudes(done) == [
-        ("boundary", 0), ("boundary", 0), ("postal", 9), ("point", 0), ("entered", None), ("none", 9),
+        ("boundary", 0),
+        ("boundary", 0),
+        ("postal", 9),
+        ("point", 0),
+        ("entered", None),
+        ("none", 9),
     ]
     assert rows_of(done.select("reseller_name").distinct()) == [("kept",)]
     on_disk = warehouse.spark.read.parquet(stored.commits()[-1].path)

@@ -1,4 +1,4 @@
-"""Reading dates, amounts, numbers and fields from text. The corrupted text is made up for the tests."""
+"""Reading dates, amounts, numbers and fields. The corrupted text is made up for the tests."""
 
 import csv
 import io
@@ -42,7 +42,9 @@ READABLE = {
     },
 }
 UNREADABLE = {
-    amount: ["", "$", ".", "abc", "NaN", "1e3", "1 2", "- 5", "(5)", "5\n", "١", "99999999999999.99995"],
+    amount: [
+        "", "$", ".", "abc", "NaN", "1e3", "1 2", "- 5", "(5)", "5\n", "١", "99999999999999.99995"
+    ],
     bare_cost: ["free", "1.2.3", "", "9" * 50],
     whole_number: ["", "2.5", "2.", "1,000", "\t1", "1\n", "2147483648", "--1"],
     long_date: [
@@ -74,7 +76,9 @@ def test_forms(frame, configure, parser, ansi):
 
 @pytest.mark.parametrize("policy", ["LEGACY", "EXCEPTION"])
 def test_dates_do_not_depend_on_the_session(frame, configure, policy):
-    configure({"spark.sql.legacy.timeParserPolicy": policy, "spark.sql.session.timeZone": "Pacific/Apia"})
+    configure(
+        {"spark.sql.legacy.timeParserPolicy": policy, "spark.sql.session.timeZone": "Pacific/Apia"}
+    )
     expected = READABLE[long_date] | dict.fromkeys(UNREADABLE[long_date])
     expected["December 30, 2011"] = date(2011, 12, 30)
     assert read(frame, long_date, expected) == expected
@@ -126,7 +130,8 @@ def test_strict_conversion_names_the_bad_value_and_lets_nulls_pass(frame):
     good = frame("`Unit Price` string", ("$5",), (None,))
     assert cleaning.clean_currency(good, "Unit Price", strict=True).collect() == [(5,), (None,)]
     with pytest.raises(PySparkException, match="Unreadable value in n: 2.5x"):
-        cleaning.retype_columns(frame("n string", ("2.5x",)), {"n": "double"}, strict=True).collect()
+        bad = frame("n string", ("2.5x",))
+        cleaning.retype_columns(bad, {"n": "double"}, strict=True).collect()
 
 
 def test_only_whole_tokens_are_missing(frame):
@@ -144,7 +149,10 @@ def test_added_columns_leave_existing_ones_alone(frame):
 
 def test_columns_are_found_by_header_and_else_by_position(frame):
     headers = {"key": "Key", "name": "Full Name", "city": "City"}
-    shuffled = frame("City string, `No.` string, `full name` string, Note string", ("c", "k", "n", "x"))
+    shuffled = frame(
+        "City string, `No.` string, `full name` string, Note string", ("c", "k", "n", "x")
+    )
     conformed = cleaning.conform_columns(shuffled, headers)
     assert conformed.first().asDict() == {"key": "k", "name": "n", "city": "c", "Note": "x"}
-    assert cleaning.conform_columns(frame("Key string", ("k",)), headers).first() == ("k", None, None)
+    narrow = frame("Key string", ("k",))
+    assert cleaning.conform_columns(narrow, headers).first() == ("k", None, None)

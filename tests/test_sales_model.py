@@ -49,7 +49,9 @@ def test_attainment(table, frame):
     }
     schema = "row int, employee_id string, target_amount string, target_month string"
     targets = type_targets(frame(schema, *((at, *target) for at, target in enumerate(expected))))
-    people = table("salespeople", *({"employee_key": k, "employee_id": f"E{k}"} for k in ("9", "10", "10")))
+    people = table(
+        "salespeople", *({"employee_key": k, "employee_id": f"E{k}"} for k in ("9", "10", "10"))
+    )
     orders = sales_orders(sales.type_sales(table("reseller_sales", *TWO_ORDERS)))
     scored = target_attainment(targets, orders, people)
     assert [row[4:] for row in rows_of(scored)] == list(expected.values())
@@ -60,7 +62,9 @@ def test_attainment(table, frame):
 
 def test_a_null_part_of_a_key_is_empty_and_a_supplied_key_is_ignored(frame):
     schema = "sales_order_key string, sales_order_number string, product_key string"
-    keyed = sales.composite_key(frame(schema, ("x", "SO1", "7"), ("x", "SO1", None), ("x", None, None)))
+    keyed = sales.composite_key(
+        frame(schema, ("x", "SO1", "7"), ("x", "SO1", None), ("x", None, None))
+    )
     assert [row.sales_order_key for row in keyed.collect()] == ["SO1.7", "SO1.", "."]
 
 
@@ -75,7 +79,9 @@ def test_every_line_is_accepted_or_quarantined(table, masters, warehouse):
         (sale("SO3"), "repeated_row"),
         (sale("SO4", employee_key="01"), "unknown_parent"),
     ]
-    fact = store_sales_fact(warehouse, table("reseller_sales", *(line for line, _ in lines)), masters)
+    fact = store_sales_fact(
+        warehouse, table("reseller_sales", *(line for line, _ in lines)), masters
+    )
     assert rows_of(fact, "sales_order_key", "margin") == [("SO1.1", 4), ("SO2.", None)]
     assert rows_of(warehouse["SalesQuarantine"].read()) == in_order(
         [(*line.values(), reason) for line, reason in lines if reason]
@@ -91,7 +97,9 @@ def test_strict_mode_writes_nothing(table, masters, warehouse, bad):
 
 
 def test_different_master_rows_under_one_key_stop_the_job(table, masters, warehouse):
-    masters[MASTERS[0]] = table("products", {"product_key": "1"}, {"product_key": "1", "color": "Red"})
+    masters[MASTERS[0]] = table(
+        "products", {"product_key": "1"}, {"product_key": "1", "color": "Red"}
+    )
     with pytest.raises(integrity.ConstraintViolation, match="Product"):
         store_sales_fact(warehouse, table("reseller_sales", sale()), masters)
 
@@ -107,18 +115,25 @@ def test_band_bounds_are_inclusive(frame):
 
 def test_other_bands_can_be_supplied(spark, frame):
     bands = [CostBand(10, 5, "cheap", "all", "all"), CostBand(20, None, "dear", "all", "all")]
-    assert assign_cost_break(frame("standard_cost string", ("6",)), bands).first().cost_break_id == 20
+    banded = assign_cost_break(frame("standard_cost string", ("6",)), bands)
+    assert banded.first().cost_break_id == 20
     assert rows_of(cost_breaks(spark, bands), "cost_break") == [("cheap",), ("dear",)]
 
 
 def test_calendar_labels_around_the_turn_of_the_year(frame):
-    days = calendar.master_calendar(frame("order_date date", (date(2017, 6, 1),), (date(2021, 1, 1),)))
+    days = calendar.master_calendar(
+        frame("order_date date", (date(2017, 6, 1),), (date(2021, 1, 1),))
+    )
     labels = ("day_of_week", "week_name", "prior_week", "prior_month", "prior_quarter")
     found = {day: tuple(rest) for day, *rest in days.select("calendar_date", *labels).collect()}
     assert (min(found), max(found), len(found)) == (date(2017, 1, 1), date(2021, 12, 31), 1826)
     assert found[date(2017, 1, 1)] == ("Sun", "Week 52-2017", "Week 51-2017", "Dec-2016", "Q4-2016")
-    assert found[date(2018, 12, 31)] == ("Mon", "Week 1-2018", "Week 52-2017", "Nov-2018", "Q3-2018")
-    assert found[date(2020, 3, 31)] == ("Tue", "Week 14-2020", "Week 13-2020", "Feb-2020", "Q4-2019")
+    assert found[date(2018, 12, 31)] == (
+        "Mon", "Week 1-2018", "Week 52-2017", "Nov-2018", "Q3-2018"
+    )
+    assert found[date(2020, 3, 31)] == (
+        "Tue", "Week 14-2020", "Week 13-2020", "Feb-2020", "Q4-2019"
+    )
     assert found[date(2021, 1, 1)] == ("Fri", "Week 53-2021", "Week 52-2021", "Dec-2020", "Q4-2020")
 
 

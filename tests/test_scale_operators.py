@@ -56,7 +56,8 @@ def test_rows_are_repeated_across_chunks(frame):
 def test_running_sums_and_look_backs_cross_slices(frame):
     generator = random.Random(2)
     rows = [
-        (generator.choice("hhhhhhabcz"), at, generator.choice([None] * 60 + [at])) for at in range(600)
+        (generator.choice("hhhhhhabcz"), at, generator.choice([None] * 60 + [at]))
+        for at in range(600)
     ]
     ordering = Ordering(["k"], ["at"])
     sliced = ordering.slice(frame("k string, at int, v int", *rows), slices=20)
@@ -66,7 +67,9 @@ def test_running_sums_and_look_backs_cross_slices(frame):
     for key in "abchz":
         group = [row for row in rows if row[0] == key]
         sums = accumulate(at for _, at, _ in group)
-        lasts = accumulate([None] + [v for *_, v in group], lambda old, new: old if new is None else new)
+        lasts = accumulate(
+            [None] + [v for *_, v in group], lambda old, new: old if new is None else new
+        )
         expected += [(key, at, total, last) for (_, at, _), total, last in zip(group, sums, lasts)]
     found = ordering.previous(ordering.running_sums(sliced, {"total": F.col("at")}), "v", "last")
     assert_same_rows(found.select("k", "at", "total", "last").collect(), expected)

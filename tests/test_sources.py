@@ -1,15 +1,18 @@
-"""Stored tables, imports, exports, the catalog and databases. Broken files are made up for the tests."""
+"""Stored tables, imports, exports, catalog and databases. Broken files are made up for tests."""
 
 import csv
 import json
 import random
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.runtime import scratch_folder
+from salesmart.runtime import concurrently, materialize, scratch_folder, scratch_scope
 from salesmart.sources import catalog, exports, landing
 from salesmart.sources.database import Database, embedded_database
 from salesmart.sources.delimited import quarantine_malformed, unique_names
@@ -18,8 +21,9 @@ from salesmart.sources.warehouse import Warehouse
 from tests.support import in_order, rows_of, write_files
 
 HARD_TEXT = [
-    " padded ", "a,b", "a\tb", "a|b", 'say "hi"', '"', '""', "\\", 'end\\"', "two\nlines", "cr\rlf\r\n",
-    "\r", "é😀", "NA", "NULL", "#note", "nul\0", "﻿mark", "x" * 100_000,
+    " padded ", "a,b", "a\tb", "a|b", 'say "hi"', '"', '""', "\\", 'end\\"',
+    "two\nlines", "cr\rlf\r\n",
+    "\r", "é😀", "NA", "NULL", "#note", "nul\0", "\ufeffmark", "x" * 100_000,
 ]
 
 
@@ -27,6 +31,23 @@ def test_scratch_space_lies_under_the_shared_folder(spark):
     assert scratch_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "work")
+
+
+def test_a_scope_removes_only_the_copies_made_within_it(spark):
+    def exists(copy):
+        return Path(urlparse(copy.inputFiles()[0]).path).exists()
+
+    earlier = materialize(spark.range(3), "earlier")
+    with scratch_scope(spark):
+        (inner,) = concurrently(spark, lambda: materialize(earlier, "inner"))
+        assert exists(inner)
+    assert exists(earlier) and not exists(inner)
+
+
 def test_a_failed_write_leaves_the_table_whole(spark, warehouse):
     table = warehouse["Numbers"]
     table.replace(spark.range(4))
@@ -48,12 +69,16 @@ def test_a_label_is_written_once(spark, warehouse):
 
 
 def test_long_lines_are_defects_and_short_ones_are_padded(spark, tmp_path):
-    text = '﻿ \na,b,c\r\n1,x,y,z\n007,x,y\r\n2,x\n\n4,NA,\n5,"p,q","r""s"\n6,x,y,\na,b,c'
+    text = '\ufeff \na,b,c\r\n1,x,y,z\n007,x,y\r\n2,x\n\n4,NA,\n5,"p,q","r""s"\n6,x,y,\na,b,c'
     write_files(tmp_path, {"T.csv": text})
     good, bad = quarantine_malformed(spark, [str(tmp_path / "T.csv")], ",")
     assert good.columns == ["a", "b", "c"]
     assert rows_of(good) == [
-        ("007", "x", "y"), ("2", "x", None), ("4", None, None), ("5", "p,q", 'r"s'), ("a", "b", "c"),
+        ("007", "x", "y"),
+        ("2", "x", None),
+        ("4", None, None),
+        ("5", "p,q", 'r"s'),
+        ("a", "b", "c"),
     ]
     assert rows_of(bad, "id", "table_name", "line_number", "contents", "error_message") == [
         (1, "T", 1, "1,x,y,z", "Malformed line detected."),
@@ -61,7 +86,9 @@ def test_long_lines_are_defects_and_short_ones_are_padded(spark, tmp_path):
     ]
 
 
-def test_defects_are_numbered_across_the_splits_of_large_files(spark, configure, tmp_path, warehouse):
+def test_defects_are_numbered_across_the_splits_of_large_files(
+    spark, configure, tmp_path, warehouse
+):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     lines = [" " * 50] * 30 + ["a,b"] + [f"{n},x" + ",y" * (n % 3 == 0) for n in range(900)]
     root = write_files(tmp_path / "in", {f"{day}/T.csv": "\n".join(lines) for day in ("d1", "d2")})
@@ -75,7 +102,8 @@ def test_records_may_span_lines_and_splits(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.adaptive.enabled": "false"})
     generator = random.Random(9)
     records = [
-        (str(n), *("x" + "".join(generator.choices('a", \n\n\r', k=n % 9)) for _ in range(2))) for n in range(300)
+        (str(n), *("x" + "".join(generator.choices('a", \n\n\r', k=n % 9)) for _ in range(2)))
+        for n in range(300)
     ]
     with (tmp_path / "T.csv").open("w", newline="") as file:
         file.write('n,a,b\nstray,27.5",x\n')
@@ -121,6 +149,9 @@ def test_what_becomes_of_each_file(spark, tmp_path, warehouse):
     assert warehouse["T"].read().count() == 4
     assert rows_of(warehouse["defects"].read(), "id") == [(1,), (2,), (3,), (4,)]
 
+    landing.import_files(warehouse, landing.files_in(spark, f"{root}/3"), ",", overwrite=True)
+    assert rows_of(warehouse["T"].read()) == [("3", "4", "5")]
+
 
 @pytest.mark.parametrize("damage", ["vanished", "checksum"])
 def test_a_file_that_cannot_be_read_does_not_stop_the_others(spark, tmp_path, warehouse, damage):
@@ -145,7 +176,9 @@ def test_header_names_are_made_unique():
 
 def test_appending_goes_by_position(frame, warehouse):
     landing.append_table(warehouse["T"], frame("a string, b string", ("1", "2")))
-    assert rows_of(landing.append_table(warehouse["T"], frame("b int", (3,)))) == [("1", "2"), ("3", None)]
+    assert rows_of(landing.append_table(warehouse["T"], frame("b int", (3,)))) == [
+        ("1", "2"), ("3", None)
+    ]
     with pytest.raises(ValueError):
         landing.append_table(warehouse["T"], frame("a int, b int, c int"))
 
@@ -154,7 +187,9 @@ def test_appending_goes_by_position(frame, warehouse):
 def test_exports_read_back_exactly(spark, frame, tmp_path, delimiter):
     rows = [(text, text, date(2019, 3, 5), Decimal("-0.0001"), 1e-7) for text in HARD_TEXT]
     rows.append((None,) * 5)
-    table = frame("`Unit Price` string, b string, day date, amount decimal(19,4), lon double", *rows)
+    table = frame(
+        "`Unit Price` string, b string, day date, amount decimal(19,4), lon double", *rows
+    )
     for _ in range(2):
         exports.export_tables(spark, {"T": table}, str(tmp_path), delimiter)
     for kind in exports.FORMATS:
@@ -173,7 +208,10 @@ def test_exports_read_back_exactly(spark, frame, tmp_path, delimiter):
 def test_json_keeps_null_fields_and_an_empty_csv_its_header(frame, tmp_path):
     exports.export_json(frame("k string, v int", ("007", None)), f"{tmp_path}/json")
     exports.export_csv(frame("k string, v int"), f"{tmp_path}/csv", "\t")
-    text = {kind: "".join(p.read_text() for p in tmp_path.glob(f"{kind}/part-*")) for kind in ("json", "csv")}
+    text = {
+        kind: "".join(p.read_text() for p in tmp_path.glob(f"{kind}/part-*"))
+        for kind in ("json", "csv")
+    }
     assert (json.loads(text["json"]), text["csv"]) == ({"k": "007", "v": None}, "k\tv\n")
 
 
@@ -212,13 +250,16 @@ def test_a_task_that_commits_twice_adds_its_rows_once(spark, frame, monkeypatch)
 
     monkeypatch.setattr(Database, "_write", write_twice_once)
     database.append(frame("a string", ("x",)), '"Once"')
-    assert {name: rows_of(t) for name, t in database.schema_tables(spark, "APP").items()} == {"Once": [("x",)]}
+    tables = database.schema_tables(spark, "APP")
+    assert {name: rows_of(table) for name, table in tables.items()} == {"Once": [("x",)]}
 
 
 def test_database_settings_come_from_the_session(spark, configure):
     assert Database.from_session(spark) is None
     # The address and the password are made up for the test.
-    values = {"url": "jdbc:postgresql://db.example/sales", "password": "made-up", "connections": "3"}
+    values = {
+        "url": "jdbc:postgresql://db.example/sales", "password": "made-up", "connections": "3"
+    }
     configure({f"spark.salesmart.jdbc.{key}": value for key, value in values.items()})
     database = Database.from_session(spark)
     assert database == Database(values["url"], {"password": "made-up"}, 3)
@@ -229,5 +270,7 @@ def test_broken_map_documents_are_quarantined(tmp_path, warehouse):
     broken = ["not JSON", '{"relation_id": 2, "tags":', '{"relation_id": "three"}']
     good = json.dumps({"relation_id": 1, "tags": {"name": "Élan"}, "members": [None]})
     root = write_files(tmp_path / "in", {"a.json": "\n".join([good, *broken])})
-    assert rows_of(import_map_features(warehouse, root), "relation_id", "tags") == [(1, {"name": "Élan"})]
-    assert rows_of(warehouse["MapFeaturesQuarantine"].read(), "contents") == in_order(list(zip(broken)))
+    features = import_map_features(warehouse, root)
+    assert rows_of(features, "relation_id", "tags") == [(1, {"name": "Élan"})]
+    quarantined = warehouse["MapFeaturesQuarantine"].read()
+    assert rows_of(quarantined, "contents") == in_order(list(zip(broken)))
