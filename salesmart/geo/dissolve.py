@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import fingerprint
 from salesmart.geo import grid
+from salesmart.geo.cutting import cut_edges
 from salesmart.geo.grid import CELL, EDGE
 from salesmart.geo.outline import shape_of
 from salesmart.geo.regions import Regions
@@ -25,108 +26,40 @@ from salesmart.runtime import shuffle_partitions
 PILE_LIMIT = 48
 PILE_GROUP = 6
 
+_ENDS = ["from_x", "from_y", "to_x", "to_y"]
 
-def _side(edge: str, other: str, end: int) -> str:
-    """SQL: positive if end 1 or 2 of the other edge lies left of the edge, 0 if on its line."""
-    return (
-        f"(({edge}.x2 - {edge}.x1) * ({other}.y{end} - {edge}.y1)"
-        f" - ({edge}.y2 - {edge}.y1) * ({other}.x{end} - {edge}.x1))"
-    )
-
-
-def _meeting_edges(edges: DataFrame, regions: Regions) -> DataFrame:
-    """Each ``edge`` with every ``other`` of its shape with which it may share more than an end."""
-    extent = F.expr("greatest(abs(edge.x2 - edge.x1), edge.y2 - edge.y1)")
-    level = grid.level_of(extent).alias("level")
-    in_use = regions.rows.selectExpr("explode(edges) AS edge").select(level).agg(grid.level_mask())
-    levels = grid.levels_in(in_use.first()[0])
-    boxed = edges.select("*", level).selectExpr(
-        "*",
-        "least(edge.x1, edge.x2) AS min_x",
-        "greatest(edge.x1, edge.x2) AS max_x",
-        "edge.y1 AS min_y",
-        "edge.y2 AS max_y",
-    )
-    visiting = (
-        boxed.withColumnRenamed("level", "own_level")
-        .withColumn("level", F.explode(levels))
-        .where("level >= own_level")
-    )
-    visitors = grid.box_cells(visiting).selectExpr("shape", *CELL, "edge AS a")
-    residents = grid.box_cells(boxed).selectExpr("shape", *CELL, "edge AS b")
-
-    a1, a2 = (f"sign({_side('b', 'a', end)})" for end in (1, 2))
-    b1, b2 = (f"sign({_side('a', 'b', end)})" for end in (1, 2))
-    meet = f"{a1} * {a2} <= 0 AND {b1} * {b2} <= 0"
-    beyond_ends = f"{a1} * {a2} + {b1} * {b2} < 0 OR ({a1} = 0 AND {a2} = 0)"
-    return (
-        visitors.join(residents, ["shape", *CELL])
-        .where(f"a.y1 <= b.y2 AND b.y1 <= a.y2 AND {meet} AND ({beyond_ends}) AND a != b")
-        .selectExpr("shape", "stack(2, a, b, b, a) AS (edge, other)")
-    )
 
+def dissolve_polygons(
+    rings: DataFrame, keys: Sequence[str], pile_limit: int = PILE_LIMIT
+) -> DataFrame:
+    """Per key, the ``ring_count`` and the ``outline.SHAPE_FIELDS`` of the union of its rings.
 
-def _touch(end: int) -> str:
-    """SQL: the cut where that end of the other edge lies on the edge, strictly between its ends."""
-    x, y = f"other.x{end}", f"other.y{end}"
-    along = f"(abs({x} - edge.x1) + {y} - edge.y1) / (abs(edge.x2 - edge.x1) + edge.y2 - edge.y1)"
-    in_x, in_y = f"edge.x1 < {x} AND {x} < edge.x2", f"edge.y1 < {y} AND {y} < edge.y2"
-    lies_on = f"its_side{end} = 0 AND if(edge.y1 = edge.y2, {in_x}, {in_y})"
-    return f"if({lies_on}, struct({along} AS along, {x} AS x, {y} AS y), NULL)"
-
-
-def _crossing() -> str:
-    """SQL: the cut where the other edge passes through the edge, at the nearest grid point.
-
-    The point is worked out in exact decimals, so that both edges arrive at the same one.
+    Overlaps count once, uncovered gaps stay as holes, and parts that touch only at points stay
+    apart. A ring with a coordinate off the globe adds nothing.
     """
-
-    def nearest(axis: str) -> str:
-        start, end = f"edge.{axis}1", f"edge.{axis}2"
-        span = f"CAST(abs({end} - {start}) AS decimal(11))"
-        travelled = f"{span} * if({start} < {end}, before, after)"
-        return f"least({start}, {end}) + (2 * {travelled} + whole) DIV (2 * whole) AS {axis}"
-
-    cut = f"struct(double(before) / double(whole) AS along, {nearest('x')}, {nearest('y')})"
-    return f"if(its_side1 * its_side2 < 0 AND before > 0 AND after > 0, {cut}, NULL)"
+    usable = F.forall("ring", lambda point: grid.on_globe(point.lon, point.lat))
+    edges = F.when(usable, F.sort_array(grid.edges_of(F.col("ring"))))
+    distinct = rings.groupBy(*keys, edges.alias("edges")).agg(F.count("*").alias("copies"))
+    regions = Regions.index(distinct.withColumns({"shape": fingerprint(*keys), "weight": F.lit(1)}))
+    shapes = regions.rows.groupBy("shape", *keys).agg(F.sum("copies").alias("ring_count"))
+    return attach_shapes(shapes, _thin_out_piles(regions, pile_limit)).drop("shape")
 
 
-def _cuts(pairs: DataFrame) -> DataFrame:
-    """Per edge that is cut, its ``cuts`` in order: how far ``along`` it, and at which point.
+def attach_shapes(shapes: DataFrame, regions: Regions) -> DataFrame:
+    """Add to each row the ``outline.SHAPE_FIELDS`` of the regions with its ``shape``.
 
-    The other edge's line divides the edge in the ratio ``before`` to ``after``.
+    A row travels with the pieces of its outline, so the text is made where they are gathered.
     """
+    rows = shapes.select("shape", F.struct(*shapes.columns).alias("row"))
+    pieces = outline_pieces(regions).select("shape", F.array(*EDGE).alias("piece"))
     return (
-        pairs.selectExpr(
-            "*",
-            f"sign({_side('edge', 'other', 1)}) AS its_side1",
-            f"sign({_side('edge', 'other', 2)}) AS its_side2",
-            f"CAST(abs({_side('other', 'edge', 1)}) AS decimal(19)) AS before",
-            f"CAST(abs({_side('other', 'edge', 2)}) AS decimal(19)) AS after",
-        )
-        .selectExpr("*", "before + after AS whole")
-        .selectExpr("shape", "edge", f"stack(3, {_crossing()}, {_touch(1)}, {_touch(2)}) AS cut")
-        .where("cut IS NOT NULL")
-        .groupBy("shape", "edge")
-        .agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
-    )
-
-
-def _pieces(regions: Regions) -> DataFrame:
-    """Each distinct ``edge`` of a shape in pieces, from ``start`` to ``end``, that nothing cuts."""
-    edges = (
-        regions.rows.selectExpr("shape", "explode(edges) AS edge")
-        .repartition(shuffle_partitions(regions.rows), "shape", "edge")
-        .distinct()
-    )
-    first = "array(struct(0D AS along, edge.x1 AS x, edge.y1 AS y))"
-    last = "array(struct(1D AS along, edge.x2 AS x, edge.y2 AS y))"
-    starts, ends = (f"slice(stops, {skip + 1}, size(stops) - 1)" for skip in (0, 1))
-    return (
-        edges.join(_cuts(_meeting_edges(edges, regions)), ["shape", "edge"], "left")
-        .selectExpr("shape", "edge", f"concat({first}, coalesce(cuts, array()), {last}) AS stops")
-        .selectExpr("shape", "edge", f"inline(arrays_zip({starts}, {ends})) AS (start, end)")
-        .where("start.x != end.x OR start.y != end.y")
+        rows.unionByName(pieces, allowMissingColumns=True)
+        .repartition(shuffle_partitions(shapes), "shape")
+        .groupBy("shape")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.collect_list("piece").alias("pieces"))
+        .where(F.col("row").isNotNull())
+        .withColumn("described", shape_of(F.col("pieces")))
+        .select("row.*", "described.*")
     )
 
 
@@ -136,47 +69,55 @@ def outline_pieces(regions: Regions) -> DataFrame:
     A point is inside a shape if the ``weight`` of the shape's regions around it adds up to more
     than 0.
     """
-    # The middle is kept as an offset from the edge's start, where a double is precise enough.
-    middles = (
-        _pieces(regions)
-        .selectExpr(
-            "shape",
-            "edge.*",
-            "start.x AS from_x",
-            "start.y AS from_y",
-            "end.x AS to_x",
-            "end.y AS to_y",
-            "(start.along + end.along) / 2 * (edge.x2 - edge.x1) AS dx",
-            "(start.along + end.along) / 2 * (edge.y2 - edge.y1) AS dy",
-        )
-        .selectExpr("*", "x1 + floor(dx) AS x", "y1 + floor(dy) AS y")
+    is_level = F.col("slant").isNull()
+    inside_on_left = F.when(is_level, F.col("near")).otherwise(F.col("far"))
+    backwards = ["to_x", "to_y", "from_x", "from_y"]
+    directed = (
+        F.when(inside_on_left, F.col(forward)).otherwise(F.col(backward)).alias(name)
+        for name, forward, backward in zip(EDGE, _ENDS, backwards)
     )
-    piece = ["shape", "from_x", "from_y", "to_x", "to_y"]
-    # Edges that run along each other give the same piece with the same slant, and it counts once.
-    slant = F.expr("try_divide(x2 - x1, y2 - y1) AS slant")
+    return _covered_sides(regions).where("near != far").select("shape", *directed)
 
-    # A ray to the right finds whether the near side of a piece is in a region: its right side, or
-    # its upper side if it is level. Each edge of the region along the piece flips the far side.
+
+def _middles(pieces: DataFrame) -> DataFrame:
+    """Each piece with its whole edge, its ends, and its middle in the grid square ``x``, ``y``.
+
+    The middle itself is kept as an offset ``dx``, ``dy`` from the edge's start, where a double is
+    precise enough.
+    """
+    flat = pieces.selectExpr(
+        "shape",
+        "edge.*",
+        "start.x AS from_x",
+        "start.y AS from_y",
+        "end.x AS to_x",
+        "end.y AS to_y",
+        "(start.along + end.along) / 2 * (edge.x2 - edge.x1) AS dx",
+        "(start.along + end.along) / 2 * (edge.y2 - edge.y1) AS dy",
+    )
+    return flat.selectExpr("*", "x1 + floor(dx) AS x", "y1 + floor(dy) AS y")
+
+
+def _covered_sides(regions: Regions) -> DataFrame:
+    """Per piece of an edge, whether the shape covers its ``near`` side and its ``far`` side.
+
+    The near side is the right one, or the upper one of a level piece. It lies in a region if a ray
+    from the middle to the right crosses an odd number of the region's edges. Each edge of the
+    region that runs along the piece flips the answer for the far side.
+    """
     in_line = " AND ".join(f"(x2 - x1) * (ey{n} - y1) = (y2 - y1) * (ex{n} - x1)" for n in "12")
     ahead = "(ex2 - ex1) * (y1 - ey1 + dy) > (ey2 - ey1) * (x1 - ex1 + dx)"
     crossed = f"count_if(NOT ({in_line}) AND y < ey2 AND {ahead})"
     along = f"count_if({in_line} AND if(y1 = y2, ex1 <= x AND x < ex2, y < ey2))"
-    sides = (
-        regions.edges_level_with(middles, same=["shape"], carry=["weight"])
-        .groupBy(*piece, *EDGE, "region_id", "weight")
+    # Edges that run along each other give the same piece with the same slant, and it counts once.
+    slant = F.expr("try_divide(x2 - x1, y2 - y1) AS slant")
+    return (
+        regions.edges_level_with(_middles(cut_edges(regions)), same=["shape"], carry=["weight"])
+        .groupBy("shape", *_ENDS, *EDGE, "region_id", "weight")
         .agg(F.expr(f"{crossed} % 2 AS near"), F.expr(f"({crossed} + {along}) % 2 AS far"))
-        .groupBy(*piece, slant)
+        .groupBy("shape", *_ENDS, slant)
         .agg(F.expr("sum(near * weight) > 0 AS near"), F.expr("sum(far * weight) > 0 AS far"))
     )
-    forwards = F.when(F.col("slant").isNull(), F.col("near")).otherwise(F.col("far"))
-    ends = piece[1:]
-    return sides.where("near != far").select(
-        "shape",
-        *(
-            F.when(forwards, F.col(one)).otherwise(F.col(other)).alias(name)
-            for name, one, other in zip(EDGE, ends, ends[2:] + ends[:2])
-        ),
-    )
 
 
 def _thin_out_piles(regions: Regions, pile_limit: int) -> Regions:
@@ -205,30 +146,3 @@ def _thin_out_piles(regions: Regions, pile_limit: int) -> Regions:
         )
         others = placed.where("count IS NULL").select("shape", "weight", "edges")
         regions = Regions.index(others.unionByName(merged))
-
-
-def attach_shapes(shapes: DataFrame, regions: Regions) -> DataFrame:
-    """Add to each row the ``outline.SHAPE_FIELDS`` of the regions with its ``shape``."""
-    outlines = outline_pieces(regions).groupBy("shape").agg(F.collect_list(F.array(*EDGE)))
-    pieces = F.coalesce("pieces", F.array().cast("array<array<bigint>>"))
-    return (
-        shapes.join(outlines.toDF("shape", "pieces"), "shape", "left")
-        .withColumn("described", shape_of(pieces))
-        .select(*shapes.columns, "described.*")
-    )
-
-
-def dissolve_polygons(
-    rings: DataFrame, keys: Sequence[str], pile_limit: int = PILE_LIMIT
-) -> DataFrame:
-    """Per key, the ``ring_count`` and the ``outline.SHAPE_FIELDS`` of the union of its rings.
-
-    Overlaps count once, uncovered gaps stay as holes, and parts that touch only at points stay
-    apart. A ring with a coordinate off the globe adds nothing.
-    """
-    usable = F.forall("ring", lambda point: grid.on_globe(point.lon, point.lat))
-    edges = F.when(usable, F.sort_array(grid.edges_of(F.col("ring"))))
-    distinct = rings.groupBy(*keys, edges.alias("edges")).agg(F.count("*").alias("copies"))
-    regions = Regions.index(distinct.withColumns({"shape": fingerprint(*keys), "weight": F.lit(1)}))
-    shapes = regions.rows.groupBy("shape", *keys).agg(F.sum("copies").alias("ring_count"))
-    return attach_shapes(shapes, _thin_out_piles(regions, pile_limit)).drop("shape")

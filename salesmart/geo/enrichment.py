@@ -18,11 +18,14 @@ from salesmart.geo.postal import postal_boundaries
 from salesmart.geo.rings import city_boundaries, collect_multipolygon, outer_rings
 from salesmart.model import GEO_COLUMNS, PLACE
 from salesmart.operators.cleaning import add_missing_columns, filter_incomplete
-from salesmart.operators.joins import update_from
+from salesmart.operators.joins import SALT, salt_hot_keys, update_from
+from salesmart.runtime import shuffle_partitions
 from salesmart.sources.warehouse import Table
 
 # Per pass, the columns in which a null makes a reseller's place pending.
 NEEDED = {1: list(GEO_COLUMNS), 2: ["city_shape"]}
+# A place with more resellers than this gets its shape written by several tasks.
+RESELLERS_PER_SALT = 1000
 
 
 class MapTables(NamedTuple):
@@ -47,11 +50,27 @@ def point_fallback(located: DataFrame) -> DataFrame:
 
 
 def _write_back(resellers: DataFrame, answers: DataFrame, overwrite_nulls: bool) -> DataFrame:
-    answers = answers.drop("place_id", "candidate_count")
+    """Write each place's answer onto its resellers.
+
+    A reseller is a few bytes and its shape may be megabytes. So the resellers are spread evenly for
+    the case that the answers are broadcast, and salted for the case that they are not.
+    """
+    resellers, answers = salt_hot_keys(
+        resellers,
+        answers.drop("place_id", "candidate_count"),
+        PLACE,
+        spread_by="reseller_key",
+        rows_per_salt=RESELLERS_PER_SALT,
+    )
     updated = update_from(
-        resellers, answers, PLACE, overwrite_nulls=overwrite_nulls, matched_as="updated"
+        resellers.repartition(shuffle_partitions(resellers), "reseller_key"),
+        answers,
+        [*PLACE, SALT],
+        overwrite_nulls=overwrite_nulls,
+        matched_as="updated",
     )
-    return updated.fillna("none", "shape_source").withMetadata("city_shape", {"srid": SRID})
+    enriched = updated.drop(SALT).fillna("none", "shape_source")
+    return enriched.withMetadata("city_shape", {"srid": SRID})
 
 
 def enrich_city_boundaries(

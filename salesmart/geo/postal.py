@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.addresses import normal_postcode, tag
-from salesmart.functions.columns import count_or_zero
+from salesmart.functions.addresses import folded_name, normal_postcode, tag
+from salesmart.functions.columns import any_of, count_or_zero
 from salesmart.geo.rings import STATE_LEVEL, outer_rings
 from salesmart.model import PLACE
 from salesmart.operators.joins import lookup
+from salesmart.runtime import materialize
 
 
 def normalize_postal_codes(features: DataFrame) -> DataFrame:
@@ -16,21 +17,50 @@ def normalize_postal_codes(features: DataFrame) -> DataFrame:
     return coded.withColumn("postal_code", normal_postcode("raw_code", "country"))
 
 
-def place_codes(places: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One row per place and postcode that its address points use, with their ``node_count``.
-
-    The points shrink to their distinct codes before the join, so a metropolis is no burden.
-    """
+def _used_codes(nodes: DataFrame) -> DataFrame:
+    """Per city, as its address points spell it, and postcode that they use: the ``node_count``."""
     in_states = nodes.where(F.col("area_admin_level") == STATE_LEVEL)
     addresses = normalize_postal_codes(in_states).select(
         tag("addr:city"), "area_name", "country", "postal_code", "node_id"
     )
-    codes = (
+    return (
         addresses.toDF(*PLACE, "postal_code", "node_id")
         .groupBy(*PLACE, "postal_code")
         .agg(F.countDistinct("node_id").alias("node_count"))
     )
-    return lookup(codes, places, PLACE, "left_semi")
+
+
+def place_codes(places: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row per place and postcode that its address points use, with their ``node_count``.
+
+    The points shrink to their distinct codes before the join, so a metropolis is no burden.
+    """
+    return lookup(_used_codes(nodes), places, PLACE, "left_semi")
+
+
+def stray_postal_codes(places: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``place_codes`` that another city uses more, with that ``main_city`` and its addresses.
+
+    A single mistyped address is enough to merge such a code's areas into the place's shape.
+    """
+    code = ["country_region", "postal_code"]
+    used = materialize(_used_codes(nodes).dropna(), "used-codes")
+    main = F.max(F.struct("node_count", "city", "state_province")).alias("main")
+    owners = used.groupBy(*code).agg(main)
+    elsewhere = any_of(
+        folded_name(name) != folded_name(F.col("main")[name]) for name in ("city", "state_province")
+    )
+    return (
+        lookup(used, places, PLACE, "left_semi")
+        .transform(lookup, owners, code)
+        .where(elsewhere & (F.col("node_count") < F.col("main.node_count")))
+        .select(
+            *used.columns,
+            F.col("main.city").alias("main_city"),
+            F.col("main.state_province").alias("main_state_province"),
+            F.col("main.node_count").alias("main_node_count"),
+        )
+    )
 
 
 def city_postal_codes(places: DataFrame, nodes: DataFrame) -> DataFrame:

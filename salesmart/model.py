@@ -98,8 +98,9 @@ class Master(NamedTuple):
     key: str
 
 
+PRODUCT = Master("Product", "products", "product_key")
 MASTERS = (
-    Master("Product", "products", "product_key"),
+    PRODUCT,
     Master("Reseller", "resellers", "reseller_key"),
     Master("Salesperson", "salespeople", "employee_key"),
     Master("Region", "territories", "sales_territory_key"),

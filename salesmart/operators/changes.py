@@ -36,9 +36,9 @@ def written_sales(changes: DataFrame) -> DataFrame:
 
 
 def delete_requests(changes: DataFrame, entity: str, key: str) -> DataFrame:
-    """The keys of an entity that the log asks to delete, in a column named ``key``."""
+    """The log's deletes of an entity: the ``change_id``, and the key in a column named ``key``."""
     deletes = changes.where((F.col("entity") == entity) & (F.col("change_kind") == "delete"))
-    return deletes.select(F.col("old_key").alias(key))
+    return deletes.select("change_id", F.col("old_key").alias(key))
 
 
 def derive_written_rows(changes: DataFrame) -> DataFrame:

@@ -84,6 +84,26 @@ def foreign_key_violations(
     return key_usage(child, parents, *measures).join(known, KEY_PAIR, "left_anti")
 
 
+def suggest_key_repairs(violations: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``foreign_key_violations`` that have a ``meant_key``, which is added.
+
+    That is the parent's only key which differs by nothing but outer spaces and leading zeros, the
+    damage that spreadsheets and fixed-width exports do.
+    """
+    plain = F.ltrim(F.trim("key_value"), F.lit("0")).alias("_plain")
+    not_blank = F.trim("key_value") != ""
+    meant = (
+        parent_keys(parents)
+        .where(not_blank)
+        .groupBy("key_column", plain)
+        .agg(F.min("key_value").alias("meant_key"), F.max("key_value").alias("_rival"))
+        .where("meant_key = _rival")
+        .drop("_rival")
+    )
+    unknown = violations.where(not_blank).select("*", plain)
+    return lookup(unknown, meant, ["key_column", "_plain"], "inner").drop("_plain")
+
+
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """Make ``key`` a primary key. Rows without one go; of several under one, the greatest stays."""
     rows = df.where(column(key).isNotNull()).groupBy(column(key))

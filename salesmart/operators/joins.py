@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import column
+from salesmart.runtime import shuffle_partitions
+
+SALT = "_salt"
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
@@ -46,6 +49,23 @@ def flag_key_in(rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag
     return lookup(rows, keys, on).withColumn(flag, column(flag).isNotNull())
 
 
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, rows_per_salt: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a lookup with a further key, ``SALT``, that splits the rows of hot keys.
+
+    Adaptive execution splits a key by the bytes that go into a join. This is for joins whose cost
+    is in what comes out, because ``table`` holds large values. Only the values of hot keys are
+    repeated, and at most once per shuffle partition.
+    """
+    needed = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(shuffle_partitions(rows)))
+    hot = rows.groupBy(*on).agg(needed.alias("_salts")).where("_salts > 1")
+    salts = F.coalesce("_salts", F.lit(1))
+    split = lookup(rows, hot, on).withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts))
+    repeated = lookup(table, hot, on).withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return split.drop("_salts"), repeated.drop("_salts")
+
+
 def update_from(
     target: DataFrame,
     source: DataFrame,

@@ -46,7 +46,7 @@ def type_sales(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     return line_margin(retype_columns(composite_key(raw), CONVERTED, strict=strict))
 
 
-def _own_fault() -> Column:
+def own_fault() -> Column:
     """What is wrong with a raw line by itself, if anything."""
     unreadable = any_of(is_unreadable(name, parser) for name, parser in MUST_BE_READABLE.items())
     no_order = F.col("sales_order_number").isNull()
@@ -58,7 +58,7 @@ def _suspect_keys(
 ) -> DataFrame:
     """The keys of several rows or of a faulty row, and whether such a row is ``_orphaned``."""
     narrow = lines.select(
-        *key, *(m.key for m in masters), _own_fault().isNotNull().alias("_faulty")
+        *key, *(m.key for m in masters), own_fault().isNotNull().alias("_faulty")
     )
     for master, table in masters.items():
         narrow = flag_key_in(narrow, table, master.key, f"_has_{master.key}")
@@ -94,7 +94,7 @@ def screen_lines(
         lookup(lines, suspects, key, "inner")
         .groupBy("sales_order_key", *columns, "_orphaned")
         .agg(F.count("*").alias("copies"))
-        .withColumn("_fault", _own_fault())
+        .withColumn("_fault", own_fault())
     )
     variants = materialize(variants, "suspect-lines")
     rivals = variants.groupBy(*key).agg(F.count("*").alias("_variants"))

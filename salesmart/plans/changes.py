@@ -1,11 +1,15 @@
 """Jobs that apply the change log, refresh what depends on it, and trace what it did."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.model import PRODUCT
 from salesmart.operators import changes, history
 from salesmart.operators.orders import apply_order_changes
 from salesmart.operators.products import assign_cost_break
 from salesmart.operators.targets import ATTAINMENT_COLUMNS, rescore_targets, target_attainment
+from salesmart.plans import stages, upkeep
 from salesmart.plans.sales import all_lines, all_orders
 from salesmart.plans.targets import all_targets
 from salesmart.runtime import concurrently, materialize
@@ -28,6 +32,31 @@ def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Warehouse(spark, output_dir)["Product"].replace(merged)
 
 
+def _store_model(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Store the masters and then the fact, whose order summary marks the model as complete."""
+    masters = {master: table.distinct() for master, table in inputs.masters().items()}
+    masters[PRODUCT] = assign_cost_break(masters[PRODUCT])
+    writes = (functools.partial(warehouse[m.name].replace, table) for m, table in masters.items())
+    concurrently(inputs.spark, *writes)
+    raw = inputs.on_all_cores("reseller_sales")
+    stages.store_sales_fact(warehouse, raw, upkeep.stored_masters(warehouse))
+
+
+def apply_change_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the whole log to the modelled warehouse under its keys, and return the fact after it.
+
+    Unlike ``upsert_sales``, this refuses faulty lines and cascades deletes, so that the fact still
+    meets its constraints. A warehouse without a model gets one from the input tables first.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    if not warehouse["SalesOrders"].exists():
+        _store_model(inputs, warehouse)
+    upkeep.apply_changes(warehouse, inputs["change_log"])
+    return warehouse["Sales"].read()
+
+
 def _refresh_orders(inputs: Inputs, summary: Table) -> DataFrame:
     before = summary.read()
     changed = changes.changed_orders(before, all_lines(inputs), inputs["change_log"])

@@ -9,6 +9,7 @@ from salesmart.functions.parsing import is_missing
 from salesmart.functions.wkt import polygon_wkt
 from salesmart.geo import (
     adjacency,
+    comparison,
     containment,
     dissolve,
     enrichment,
@@ -126,6 +127,12 @@ def city_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return postal.city_postal_codes(_places(inputs), inputs["address_nodes"])
 
 
+def stray_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the postcodes of each reseller place that mostly belong to another city."""
+    inputs = Inputs(spark, data_dir)
+    return postal.stray_postal_codes(_places(inputs), inputs["address_nodes"])
+
+
 def postal_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the outer rings of the postal areas of each reseller place."""
     return rings.shapes_to_wkt(_postal_rings(Inputs(spark, data_dir))).drop("point_count")
@@ -137,6 +144,13 @@ def dissolve_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.drop("hole_count").withColumnRenamed("shape_wkt", "city_shape")
 
 
+def city_shape_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well postal areas stand in for a boundary, on the places that have both."""
+    inputs = Inputs(spark, data_dir)
+    boundary = rings.outer_rings(_boundaries(inputs))
+    return comparison.compare_shapes(boundary, _postal_rings(inputs), PLACE)
+
+
 def enrich_city_boundaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

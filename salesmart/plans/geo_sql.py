@@ -118,6 +118,22 @@ SELECT {_PLACE},
     count(DISTINCT postal_code) AS code_count, count(DISTINCT node_id) AS node_count
 FROM {_PLACES} LEFT JOIN {_ADDRESSES} USING ({_PLACE}) GROUP BY ALL"""
 
+STRAY_POSTAL_CODES = f"""
+WITH used AS (
+    SELECT {_PLACE}, postal_code, count(DISTINCT node_id) AS node_count
+    FROM {_ADDRESSES} WHERE city IS NOT NULL AND state_province IS NOT NULL GROUP BY ALL
+), owned AS (
+    SELECT *, first(city) OVER code AS main_city,
+        first(state_province) OVER code AS main_state_province,
+        first(node_count) OVER code AS main_node_count
+    FROM used
+    WINDOW code AS (PARTITION BY country_region, postal_code
+        ORDER BY node_count DESC, city DESC, state_province DESC)
+)
+SELECT * FROM owned SEMI JOIN {_PLACES} USING ({_PLACE})
+WHERE node_count < main_node_count AND (lower(trim(city, ' ')) <> lower(trim(main_city, ' '))
+    OR lower(trim(state_province, ' ')) <> lower(trim(main_state_province, ' ')))"""
+
 POSTAL_BOUNDARIES = f"""
 SELECT {_PLACE}, relation_id, member_position, postal_code, 'POLYGON' || body AS ring_wkt
 FROM (SELECT DISTINCT {_PLACE}, postal_code FROM {_PLACES} JOIN {_ADDRESSES} USING ({_PLACE}))

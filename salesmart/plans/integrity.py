@@ -20,6 +20,10 @@ from salesmart.sources.inputs import Inputs
 from salesmart.sources.warehouse import Warehouse
 
 
+def _parents(inputs: Inputs) -> dict[str, DataFrame]:
+    return {master.key: table for master, table in inputs.masters().items()}
+
+
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the null and repeated keys that would stop the primary keys from being set."""
     inputs = Inputs(spark, data_dir)
@@ -39,13 +43,18 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys on sales lines that their master lacks, with the lines and sales concerned."""
     inputs = Inputs(spark, data_dir)
-    parents = {master.key: table for master, table in inputs.masters().items()}
     lines = inputs["reseller_sales"].withColumn("sales_amount", amount("sales_amount"))
     sales = money_total("sales_amount").alias("total_sales")
-    orphans = integrity.foreign_key_violations(lines, parents, sales)
+    orphans = integrity.foreign_key_violations(lines, _parents(inputs), sales)
     return orphans.withColumnRenamed("row_count", "line_count")
 
 
+def repairable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the unknown keys that only padding or leading zeros keep from their master's row."""
+    orphans = foreign_key_violations(spark, data_dir)
+    return integrity.suggest_key_repairs(orphans, _parents(Inputs(spark, data_dir)))
+
+
 def cascade_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, without deleting, the lines and sales that each valid request would take along."""
     inputs = Inputs(spark, data_dir)
@@ -71,7 +80,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     cancelled = delete_requests(changes, "SalesOrders", ORDER_KEY)
     left = integrity.cascade_delete(
         without_key_in(inputs.on_all_cores("reseller_sales"), cancelled, ORDER_KEY),
-        {master.key: table for master, table in inputs.masters().items()},
+        _parents(inputs),
         {master.key: delete_requests(changes, master.name, master.key) for master in MASTERS},
     )
 

@@ -33,6 +33,16 @@ FOREIGN_KEY_VIOLATIONS = " UNION ALL ".join(
     for _, table, key in _MASTERS
 )
 
+REPAIRABLE_KEYS = " UNION ALL ".join(
+    f"""
+    SELECT orphan.*, min({key}) AS meant_key
+    FROM ({FOREIGN_KEY_VIOLATIONS}) orphan
+    JOIN {table} ON ltrim(trim({key}, ' '), '0') = ltrim(trim(key_value, ' '), '0')
+    WHERE key_column = '{key}' AND trim({key}, ' ') <> '' AND trim(key_value, ' ') <> ''
+    GROUP BY ALL HAVING count(DISTINCT {key}) = 1"""
+    for _, table, key in _MASTERS
+)
+
 _PARENTS = (*_MASTERS, ("SalesOrders", "reseller_sales", "sales_order_number"))
 
 CASCADE_DELETE_IMPACT = " UNION ALL ".join(

@@ -14,7 +14,7 @@ from salesmart.plans.common_sql import (
 )
 from salesmart.plans.dimensions_sql import BANDS, MASTER_CALENDAR
 
-_UNREADABLE = " OR ".join(
+UNREADABLE = " OR ".join(
     f"({name} IS NOT NULL AND {read(name)} IS NULL)"
     for name, read in (
         ("order_date", long_date),
@@ -33,7 +33,7 @@ def screened(raw: str, delivery: str = "0") -> str:
     SELECT *, CASE
         WHEN row_number() OVER (PARTITION BY line) > 1 THEN 'repeated_row'
         WHEN sales_order_number IS NULL THEN 'missing_order_number'
-        WHEN {_UNREADABLE} THEN 'unreadable_value'
+        WHEN {UNREADABLE} THEN 'unreadable_value'
         WHEN count(DISTINCT line) OVER (
             PARTITION BY {delivery}, concat(sales_order_number, '.', product_key)) > 1
             THEN 'duplicate_key'

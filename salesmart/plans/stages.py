@@ -5,19 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.model import SALES_COLUMNS, Master
+from salesmart.model import Master
 from salesmart.operators import integrity, sales
-from salesmart.operators.orders import ORDER_KEY, apply_order_additions, sales_orders
+from salesmart.operators.orders import ORDER_KEY, sales_orders
 from salesmart.operators.products import assign_cost_break, cost_breaks
 from salesmart.operators.rows import stack
-from salesmart.runtime import concurrently, materialize
-from salesmart.sources import landing
-from salesmart.sources.delimited import DelimitedFiles
-from salesmart.sources.folders import FileInfo
-from salesmart.sources.inputs import literal_table
+from salesmart.runtime import concurrently
 from salesmart.sources.warehouse import Warehouse
 
-LEDGER = "LoadedDeliveries"
+# The tables that record which deliveries and which changes the fact has taken in.
+DELIVERY_LEDGER, CHANGE_LEDGER = "LoadedDeliveries", "JudgedChanges"
 
 
 def master_key_violations(masters: Mapping[Master, DataFrame], *, allow_copies: bool) -> DataFrame:
@@ -58,10 +55,10 @@ def store_sales_fact(
         faulty = screened.where(F.col("reason").isNotNull() | (F.col("copies") > 1))
         integrity.require_none(faulty, "Sales lines break the fact table's constraints")
 
-    ledger = warehouse[LEDGER]
-    if ledger.exists():
-        # A rebuilt fact holds none of the deliveries that were appended to the old one.
-        ledger.replace(ledger.read().limit(0), label)
+    # A rebuilt fact holds none of the deliveries and changes that went into the old one.
+    for ledger in (warehouse[DELIVERY_LEDGER], warehouse[CHANGE_LEDGER]):
+        if ledger.exists():
+            ledger.replace(ledger.read().limit(0), label)
 
     def store_fact_and_orders() -> DataFrame:
         fact = warehouse["Sales"].replace(sales.accepted_lines(screened), label)
@@ -90,57 +87,3 @@ def store_cost_bands(
     unknown = integrity.foreign_key_violations(banded, {"cost_break_id": bands})
     integrity.require_none(unknown, "Products are in a band that does not exist")
     return banded
-
-
-def append_deliveries(
-    warehouse: Warehouse, root: str, masters: Mapping[Master, DataFrame], delimiter: str
-) -> DataFrame:
-    """Append the new lines of the sales deliveries under ``root`` to the stored ``Sales``.
-
-    Returns the appended lines, each with the ``folder`` that brought it. Every delivery is screened
-    by itself, all in one pass, and the earliest folder wins a key. Rejected lines and keys that are
-    stored already go to ``DeliveryQuarantine``, over-long lines to the defects log, and the order
-    summary takes in the new lines.
-
-    New and changed files are first entered in ``LoadedDeliveries``, and the fact is written last
-    and at once. So no file is read twice, and the next call completes a load that was interrupted.
-    """
-    spark, fact, ledger = warehouse.spark, warehouse["Sales"], warehouse[LEDGER]
-    listing = landing.delivered_files(spark, root, landing.SALES_FILE)
-    unseen = literal_table(spark, listing, "path string, size bigint, modified bigint")
-    if ledger.exists():
-        unseen = unseen.join(ledger.read(), unseen.columns, "left_anti")
-    if not unseen.isEmpty():
-        ledger.append(unseen.coalesce(1), f"deliveries.{len(ledger.commits()) + 1}")
-
-    appended = [fact.read().limit(0).withColumn("folder", F.lit(None).cast("string"))]
-    finished = {commit.label for commit in fact.commits()}
-    for load in ledger.current_commits():
-        if load.kind == "whole" or load.label in finished:
-            continue
-        files = [FileInfo(*file) for file in ledger.read([load]).collect()]
-        scanned, _ = landing.scan_files(spark, files, delimiter)
-        appended.append(_append_scanned(warehouse, scanned, masters, load.label))
-    return stack(appended, allow_missing=True)
-
-
-def _append_scanned(
-    warehouse: Warehouse, scanned: DelimitedFiles, masters: Mapping[Master, DataFrame], label: str
-) -> DataFrame:
-    stored, orders = warehouse["Sales"].read(), warehouse["SalesOrders"]
-    raw = materialize(scanned.rows(SALES_COLUMNS, "folder"), "delivered-lines")
-    screened = sales.screen_lines(raw, masters, within=["folder"])
-    screened = materialize(sales.reject_stored_keys(screened, stored, "folder"), "screened-lines")
-    new_lines = sales.accepted_lines(screened)
-
-    writes = [
-        lambda: landing.log_defects(warehouse[landing.DEFECTS], scanned, label),
-        lambda: warehouse["DeliveryQuarantine"].append(sales.rejected_lines(screened), label),
-    ]
-    if orders.exists():
-        summary = apply_order_additions(orders.read(), sales_orders(new_lines))
-        writes.append(lambda: orders.replace(summary, label))
-    concurrently(warehouse.spark, *writes)
-    fitted = stack([stored.limit(0), new_lines.drop("folder")], allow_missing=True)
-    warehouse["Sales"].append(fitted, label)
-    return new_lines

@@ -1,6 +1,7 @@
-"""Jobs that backfill the streaming tables, by replaying an input table through their stream.
+"""Jobs that bring the streaming tables up to date with an input table, read as a stream.
 
-Each returns the stored result. The stream is stopped and resumed between deliveries.
+Each stops when it has caught up and returns the stored result. Run again on the same warehouse, it
+resumes where it stopped.
 """
 
 import functools
@@ -15,22 +16,22 @@ from salesmart.plans.targets import all_targets
 from salesmart.sources.inputs import Inputs
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import arrivals, changes, sales
-from salesmart.streaming.running import replay
+from salesmart.streaming.running import catch_up
 
 
 def derive_on_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Derive the key and the band of every line and product that the change stream writes."""
-    log, warehouse = Inputs(spark, data_dir)["change_log"], Warehouse(spark, output_dir)
-    replay(log, warehouse, "derive", changes.derive_on_stream)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    catch_up(inputs, "change_log", warehouse, "derive", changes.derive_on_stream)
     derived = changes.derived_rows(warehouse)
     return derived.select("change_id", "entity", "change_kind", "row_key", "cost_break_id")
 
 
 def _follow(inputs: Inputs, warehouse: Warehouse, entity: str, initial: DataFrame) -> DataFrame:
     job = functools.partial(changes.follow_changes, entity=entity, initial=initial)
-    replay(inputs["change_log"], warehouse, f"follow_{entity}", job)
+    catch_up(inputs, "change_log", warehouse, f"follow_{entity}", job)
     return changes.current_rows(warehouse, entity)
 
 
@@ -59,7 +60,7 @@ def stream_foreign_key_check(
     parents = {master.key: table for master, table in inputs.masters().items()}
     parents[ORDER_KEY] = inputs["reseller_sales"]
     job = functools.partial(changes.check_foreign_keys, parents=parents)
-    replay(inputs["change_log"], warehouse, "foreign_keys", job)
+    catch_up(inputs, "change_log", warehouse, "foreign_keys", job)
     return warehouse[changes.VIOLATIONS].read()
 
 
@@ -67,8 +68,8 @@ def stream_change_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count changes and their repeated deliveries per hour, entity and kind."""
-    warehouse = Warehouse(spark, output_dir)
-    replay(Inputs(spark, data_dir)["change_log"], warehouse, "activity", changes.monitor_activity)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    catch_up(inputs, "change_log", warehouse, "activity", changes.monitor_activity)
     return changes.activity_table(warehouse).read()
 
 
@@ -77,7 +78,7 @@ def stream_sales_orders(
 ) -> DataFrame:
     """Keep the order summary current while lines keep arriving."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    replay(inputs.on_all_cores("reseller_sales"), warehouse, "orders", sales.maintain_orders)
+    catch_up(inputs, "reseller_sales", warehouse, "orders", sales.maintain_orders)
     return sales.orders_table(warehouse).read()
 
 
@@ -89,7 +90,7 @@ def stream_target_attainment(
     job = functools.partial(
         sales.maintain_attainment, targets=all_targets(inputs), salespeople=inputs["salespeople"]
     )
-    replay(inputs.on_all_cores("reseller_sales"), warehouse, "attainment", job)
+    catch_up(inputs, "reseller_sales", warehouse, "attainment", job)
     return sales.current_attainment(warehouse).select(*ATTAINMENT_COLUMNS)
 
 
@@ -99,6 +100,6 @@ def stream_geocode_resellers(
     """Fill in the coordinates of resellers as they arrive."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     job = functools.partial(arrivals.geocode_arrivals, gazetteer=inputs["gazetteer"])
-    replay(inputs["resellers"], warehouse, "resellers", job)
+    catch_up(inputs, "resellers", warehouse, "resellers", job)
     located = warehouse[arrivals.LOCATED_RESELLERS].read()
     return located.select("reseller_key", "latitude", "longitude", "coordinate_source")

@@ -67,6 +67,12 @@ def unattributed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.unattributed_sales(all_orders(inputs), inputs["salespeople"], all_targets(inputs))
 
 
+def disputed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the targets that gain or lose because an order is credited whole to one person."""
+    inputs = Inputs(spark, data_dir)
+    return people.disputed_targets(all_targets(inputs), all_lines(inputs), inputs["salespeople"])
+
+
 def year_to_date_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track sales against target through the year, with each run of months above target."""
     return people.year_to_date_attainment(all_attainment(Inputs(spark, data_dir)))

@@ -1,6 +1,15 @@
 """What the jobs in ``targets`` return, in SQL for DuckDB."""
 
-from salesmart.plans.common_sql import LINES, ORDERS, PEOPLE, TARGETS, money, month_of, total
+from salesmart.plans.common_sql import (
+    LINES,
+    ORDERS,
+    PEOPLE,
+    TARGETS,
+    money,
+    month_of,
+    total,
+    whole_number,
+)
 
 
 def monthly(orders: str) -> str:
@@ -62,6 +71,20 @@ FROM (
     FROM {ORDERS} o)
 GROUP BY ALL"""
 
+_LINES_AS_ORDERS = f"""(
+    SELECT order_date, {whole_number("employee_key")} AS employee_key,
+        sales_amount AS total_sales, cost_amount AS total_cost
+    FROM {LINES} WHERE sales_order_number IS NOT NULL)"""
+
+DISPUTED_TARGETS = f"""
+SELECT whole.* EXCLUDE total_margin, own.total_sales AS own_sales,
+    own.exceeds_target AS own_exceeds_target
+FROM ({TARGET_ATTAINMENT}) whole
+JOIN (SELECT DISTINCT * FROM ({attainment(_LINES_AS_ORDERS)})) own
+    ON whole.employee_id = own.employee_id AND whole.target_month = own.target_month
+    AND whole.target_amount IS NOT DISTINCT FROM own.target_amount
+WHERE whole.total_sales <> own.total_sales OR whole.exceeds_target <> own.exceeds_target"""
+
 YEAR_TO_DATE_ATTAINMENT = f"""
 WITH counted AS (
     SELECT * FROM ({TARGET_ATTAINMENT})

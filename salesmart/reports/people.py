@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import count_or_zero, money, money_or_zero, money_total
 from salesmart.functions.periods import quarter_name
 from salesmart.operators.joins import flag_key_in, lookup, with_key_in, without_key_in
-from salesmart.operators.targets import TARGET_KEY, numbered_salespeople, sales_by_key_and_month
+from salesmart.operators.orders import ORDER_KEY, combine_orders, sales_orders
+from salesmart.operators.targets import (
+    TARGET_KEY,
+    numbered_salespeople,
+    sales_by_key_and_month,
+    target_attainment,
+)
+from salesmart.runtime import materialize
 
 
 def unattributed_sales(orders: DataFrame, salespeople: DataFrame, targets: DataFrame) -> DataFrame:
@@ -33,6 +40,26 @@ def unattributed_sales(orders: DataFrame, salespeople: DataFrame, targets: DataF
     )
 
 
+def disputed_targets(targets: DataFrame, lines: DataFrame, salespeople: DataFrame) -> DataFrame:
+    """The targets that would come out differently if each line counted for its own seller and date.
+
+    Attainment credits a whole order to its lowest employee key and its earliest date. Beside those
+    results stand ``own_sales`` and ``own_exceeds_target``, where orders are shared out instead.
+    """
+    share = F.struct(ORDER_KEY, "employee_key", F.trunc("order_date", "month").alias("month"))
+    ordered = lines.where(F.col(ORDER_KEY).isNotNull())
+    shares = materialize(sales_orders(ordered.withColumn(ORDER_KEY, share)), "order-shares")
+    orders = combine_orders(shares.withColumn(ORDER_KEY, F.col(ORDER_KEY)[ORDER_KEY]))
+
+    own = {"total_sales": "own_sales", "exceeds_target": "own_exceeds_target"}
+    by_shares = target_attainment(targets, shares, salespeople).withColumnsRenamed(own)
+    return (
+        target_attainment(by_shares, orders, salespeople)
+        .where("total_sales != own_sales OR exceeds_target != own_exceeds_target")
+        .select(*TARGET_KEY, "target_amount", *own, *own.values())
+    )
+
+
 def highest_monthly_targets(attainment: DataFrame) -> DataFrame:
     """Per person and whole month, the highest target with its sales and verdict."""
     return (

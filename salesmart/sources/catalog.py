@@ -5,9 +5,11 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart.functions.columns import column, quoted
 from salesmart.operators.rows import stack
+from salesmart.sources.folders import absolute
 from salesmart.sources.warehouse import Warehouse
 
 DEFAULT_SCHEMA = "salesmart"
@@ -21,25 +23,34 @@ def schema_for(output_dir: str | None, usual: str = DEFAULT_SCHEMA) -> str:
 def publish_tables(warehouse: Warehouse, schema: str, names: Iterable[str] | None = None) -> None:
     """Create the schema if it is absent, and point it at the current rows of warehouse tables.
 
-    The catalog's tables are external, so publishing copies nothing unless a table has appends to
-    fold in first, and publishing again deletes nothing. A managed table is never replaced.
+    Publishing copies nothing unless a table has appends to fold in first.
     """
-    spark = warehouse.spark
-    spark.sql(
+    warehouse.spark.sql(
         f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION :folder",
-        args={"folder": f"{warehouse.folder}/_schema"},
+        args={"folder": absolute(warehouse.spark, f"{warehouse.folder}/_schema")},
     )
     for name in warehouse.table_names() if names is None else names:
-        table, qualified = warehouse[name], f"{quoted(schema)}.{quoted(name)}"
-        if len(table.current_commits()) > 1:
-            table.replace(table.read())
-        if spark.catalog.tableExists(qualified):
-            if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-                raise ValueError(f"{qualified} exists and was not published from a warehouse")
-            spark.sql(f"DROP TABLE {qualified}")
-        # The catalog folds names to lower case, so the description keeps the spelling.
-        location = table.current_commits()[0].path
-        spark.catalog.createTable(qualified, location, "parquet", table.read().schema, name)
+        table = warehouse[name]
+        rows = table.replace(table.read()) if len(table.current_commits()) > 1 else table.read()
+        register_table(warehouse.spark, schema, name, table.current_commits()[0].path, rows.schema)
+
+
+def register_table(
+    spark: SparkSession, schema: str, name: str, location: str, columns: StructType
+) -> None:
+    """Give existing Parquet data a name in a schema.
+
+    The table is external, so registering it again deletes nothing. A managed one is never replaced.
+    """
+    qualified = f"{quoted(schema)}.{quoted(name)}"
+    if spark.catalog.tableExists(qualified):
+        if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} exists and was not published from a warehouse")
+        spark.sql(f"DROP TABLE {qualified}")
+    # The catalog would look for a relative path under its own folder.
+    location = absolute(spark, location)
+    # It also folds names to lower case, so the description keeps the spelling.
+    spark.catalog.createTable(qualified, location, "parquet", columns, description=name)
 
 
 def scan_table(spark: SparkSession, schema: str, name: str) -> DataFrame:

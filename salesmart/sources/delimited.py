@@ -106,6 +106,38 @@ class DelimitedFiles:
         fields = headers.select("file_name", split_fields("line", self.delimiter))
         return {name: unique_names(header) for name, header in fields.collect()}
 
+    def header_drift(self) -> DataFrame:
+        """Each position at which a file's header differs from the first one of its table.
+
+        Files are appended by position, so such a column is filled whatever it holds. The ``drift``
+        is ``missing``, ``moved`` from another position, ``extra`` or ``renamed``.
+        """
+        ids = self.files.where("readable").select(F.col("header_id").alias("line_id"))
+        headers = self.lines.join(ids, "line_id", "left_semi").select(
+            *FILE, split_fields("line", self.delimiter).alias("found")
+        )
+        headers = materialize(headers, "headers")
+        firsts = headers.groupBy("file_name").agg(F.min_by("found", "folder").alias("expected"))
+        expected, found = F.col("names.expected"), F.col("names.found")
+        drift = (
+            F.when(found.isNull(), "missing")
+            .when(F.array_contains("expected", found), "moved")
+            .when(expected.isNull(), "extra")
+            .otherwise("renamed")
+        )
+        return (
+            lookup(headers, firsts, "file_name")
+            .select("*", F.posexplode(F.arrays_zip("expected", "found")).alias("at", "names"))
+            .where(~expected.eqNullSafe(found))
+            .select(
+                *FILE,
+                (F.col("at") + 1).alias("column_position"),
+                expected.alias("expected_name"),
+                found.alias("found_name"),
+                drift.alias("drift"),
+            )
+        )
+
     def rows(self, columns: Sequence[str], *origin: str) -> DataFrame:
         """The good lines as text columns filled by position, with missing tokens as null.
 

@@ -8,6 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The names that Spark reads as data; the others are markers and checksums.
+DATA_FILES = "[!_.]*"
+
 
 class FileInfo(NamedTuple):
     """A file as its file system lists it."""
@@ -31,6 +34,12 @@ def locate(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full form of a path, which may be relative to the working directory."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def literal(path: str) -> str:
     """A pattern that matches only this path, whatever characters its names hold."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -46,6 +55,24 @@ def find_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
     )
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob pattern."""
+    system, location = locate(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names of everything directly in a folder; none if there is no such folder."""
     system, location = locate(spark, path)

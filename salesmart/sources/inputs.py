@@ -1,4 +1,4 @@
-"""The input tables: one Parquet table ``NAME.parquet`` each, in a common folder."""
+"""The input tables of the jobs, all in one folder."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from salesmart.model import MASTERS, SCHEMAS, Master
-from salesmart.sources.folders import literal, total_size
+from salesmart.model import GEO_COLUMNS, HEADERS, MASTERS, SCHEMAS, STEMS, Master
+from salesmart.operators.cleaning import add_missing_columns, conform_columns
+from salesmart.sources import folders
+from salesmart.sources.warehouse import Warehouse
 
 # By default Spark gives a scan task at least this many bytes.
 SMALLEST_SPLIT = 4 << 20
@@ -17,14 +19,20 @@ MOST_TASKS_DEALT = 32
 
 
 class Inputs:
-    """Reads input tables by name. Their schemas are declared, so opening one starts no job."""
+    """Reads input tables by name. Their schemas are declared, so opening one starts no job.
+
+    A table is the Parquet file or folder ``NAME.parquet``. Without one, a landed table is read from
+    where ``landing.import_files`` stores it, so that the jobs also run on imported files.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(literal(self._path(name)))
+        if self.is_imported(name):
+            return self._imported(name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(folders.literal(self.path(name)))
 
     def on_all_cores(self, name: str) -> DataFrame:
         """A table for work that costs far more per row than reading it, such as parsing its text.
@@ -32,8 +40,10 @@ class Inputs:
         A table of a few megabytes is scanned by one or two tasks, so it is dealt out in runs of
         neighbouring rows. A larger one fills the cores by itself and is never shuffled for this.
         """
+        if self.is_imported(name):
+            return self._imported(name)
         cores = min(self.spark.sparkContext.defaultParallelism, MOST_TASKS_DEALT)
-        size = total_size(self.spark, self._path(name))
+        size = folders.total_size(self.spark, self.path(name))
         if SMALLEST_SPLIT // 4 < size < SMALLEST_SPLIT * cores // 2:
             return self[name].repartition(cores, F.shiftright("_metadata.row_index", 7))
         return self[name]
@@ -42,9 +52,21 @@ class Inputs:
         """The four tables that sales lines point to."""
         return {master: self[master.table] for master in MASTERS}
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a table lies that was supplied as Parquet."""
         return f"{self.folder}/{name}.parquet"
 
+    def is_imported(self, name: str) -> bool:
+        """Whether a table has to come from imported files, because no Parquet was supplied."""
+        return name in STEMS and not folders.exists(self.spark, self.path(name))
+
+    def _imported(self, name: str) -> DataFrame:
+        stored = Warehouse(self.spark, self.folder)[STEMS[name]]
+        if not stored.exists():
+            raise FileNotFoundError(f"Found neither {self.path(name)} nor {stored.path}")
+        rows = conform_columns(stored.read(), HEADERS[name]).select(*HEADERS[name])
+        return add_missing_columns(rows, GEO_COLUMNS) if name == "resellers" else rows
+
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A table of constants whose exact size the optimizer knows, such as a list of labels."""

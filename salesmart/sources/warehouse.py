@@ -7,6 +7,8 @@ skipped, which makes restarts safe. Nothing is ever deleted. One job at a time m
 """
 
 import functools
+import logging
+import time
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,6 +21,8 @@ from salesmart.sources import folders
 
 _MARKER = "_SUCCESS"
 
+log = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     """One finished write: either the ``whole`` table or ``more`` rows for it."""
@@ -74,13 +78,18 @@ class Table:
         return self.read([next(commit for commit in self.commits() if commit.label == label)])
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        *,
+        partition_by: Sequence[str] = (),
+        rows_per_file: int | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return the table. They may derive from the table.
 
         A table that is split into folders by ``partition_by`` can be replaced but not appended to.
         """
-        return self._write(rows, "whole", label, partition_by)
+        return self._write(rows, "whole", label, partition_by, rows_per_file)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add all of ``rows`` or none, creating the table if it is absent, and return the table."""
@@ -90,6 +99,15 @@ class Table:
         """Start the table with ``rows`` unless it exists, and return the table."""
         return self.read() if self.exists() else self.replace(rows)
 
+    def obsolete_files(self) -> list[str]:
+        """Patterns for the data of superseded and failed writes, which may be removed.
+
+        Their folders and markers must stay, since they record which labels have been written.
+        """
+        written = {f"{self.path}/{name}" for name in folders.list_names(self.spark, self.path)}
+        obsolete = written - {commit.path for commit in self.current_commits()}
+        return [f"{folders.literal(path)}/{folders.DATA_FILES}" for path in sorted(obsolete)]
+
     def _find_commits(self, pattern: str) -> list[Commit]:
         found = []
         markers = f"{folders.literal(self.path)}/{pattern}/{_MARKER}"
@@ -99,18 +117,29 @@ class Table:
         return sorted(found)
 
     def _write(
-        self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str | None,
+        partition_by: Sequence[str] = (),
+        rows_per_file: int | None = None,
     ) -> DataFrame:
-        commits = self.commits()
-        if not label or all(commit.label != label for commit in commits):
-            number = commits[-1].number + 1 if commits else 1
-            attempt = uuid.uuid4().hex[:8]
-            path = f"{self.path}/{number:08d}-{kind}-{attempt}-{quote(label or '', safe='')}"
-            rows.write.options(**PARQUET_OPTIONS).parquet(
-                path, partitionBy=list(partition_by) or None
-            )
-            folders.touch(self.spark, f"{path}/{_MARKER}")
-            self._schemas[path] = rows.schema
+        if label and self.has(label):
+            log.info("Skipping %s, which already has %s", self.path, label)
+            return self.read()
+
+        number = max((commit.number for commit in self.commits()), default=0) + 1
+        attempt = uuid.uuid4().hex[:8]
+        path = f"{self.path}/{number:08d}-{kind}-{attempt}-{quote(label or '', safe='')}"
+        writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by)
+        if rows_per_file:
+            writer.option("maxRecordsPerFile", rows_per_file)
+        started = time.monotonic()
+        writer.parquet(path)
+        # A cluster may be set up not to write markers of its own.
+        folders.touch(self.spark, f"{path}/{_MARKER}")
+        log.info("Wrote %s in %.1f s", path, time.monotonic() - started)
+        self._schemas[path] = rows.schema
         return self.read()
 
 
@@ -141,18 +170,8 @@ class Warehouse:
         return {name: self[name].read() for name in self.table_names()}
 
     def obsolete_files(self) -> list[str]:
-        """Patterns for the data files of superseded and failed writes, which may be removed.
-
-        Their folders and markers must stay, since they record which labels have been written.
-        """
-        patterns = []
-        for table in map(self.__getitem__, self.table_names()):
-            written = {
-                f"{table.path}/{name}" for name in folders.list_names(self.spark, table.path)
-            }
-            obsolete = written - {commit.path for commit in table.current_commits()}
-            patterns += [f"{folders.literal(path)}/part-*" for path in sorted(obsolete)]
-        return patterns
+        """``Table.obsolete_files`` for all tables."""
+        return [pattern for name in self.table_names() for pattern in self[name].obsolete_files()]
 
     def checkpoint_folder(self, stream_name: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress."""

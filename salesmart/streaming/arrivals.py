@@ -8,7 +8,7 @@ from salesmart.sources.delimited import DelimitedFiles, with_origin
 from salesmart.sources.folders import literal
 from salesmart.sources.landing import SALES_FILE, land_sales
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.running import for_each_batch
+from salesmart.streaming.running import arriving_files, for_each_batch
 from salesmart.streaming.tables import first_arrivals
 
 LOCATED_RESELLERS = "LocatedResellers"
@@ -19,7 +19,7 @@ def load_arriving_sales(root: str, warehouse: Warehouse, delimiter: str) -> Data
 
     A file must appear whole, for example by being renamed into place.
     """
-    reader = warehouse.spark.readStream.schema("value string")
+    reader = arriving_files(warehouse.spark, "value string")
     text = reader.text(f"{literal(root)}/*/{SALES_FILE}", lineSep="\n", pathGlobFilter=SALES_FILE)
 
     def load(lines: DataFrame, label: str) -> None:

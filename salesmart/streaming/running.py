@@ -1,16 +1,33 @@
-"""Starting streams, and replaying a stored table through them."""
+"""Reading folders as streams, and running streams until they have caught up."""
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from salesmart.model import SCHEMAS
 from salesmart.runtime import scratch_scope
 from salesmart.sources import folders
+from salesmart.sources.inputs import Inputs
 from salesmart.sources.warehouse import Table, Warehouse
 
-REPLAY_DELIVERIES = 3
+StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
+
+# A backlog is worked off in at least this many batches, so that a failure loses only part of it.
+BACKLOG_BATCHES = 3
+MOST_FILES_PER_BATCH = 2000
+# A batch is spread over several files only if each gets this many rows.
+FEWEST_ROWS_PER_FILE = 12_000
+
+# By default Spark ignores a new file that is a week older than the newest it has seen, and a late
+# delivery that is moved into place keeps the time at which it was written.
+_ANY_AGE = "36500d"
+
+
+def arriving_files(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A stream reader with a declared schema that takes every new file, however old it is."""
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
 
 
 def for_each_batch(
@@ -31,32 +48,40 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    job: Callable[[DataFrame, Warehouse], DataStreamWriter],
-    deliveries: int = REPLAY_DELIVERIES,
-) -> None:
-    """Backfill: feed all rows of a stored table to a streaming job, in deliveries of equal size.
+def catch_up(inputs: Inputs, table: str, warehouse: Warehouse, name: str, job: StreamJob) -> None:
+    """Run a streaming job over the rows of an input table that it has not seen yet.
 
-    The job is stopped after each delivery and resumed for the next. The feed is kept in the
-    warehouse under ``name``, so calling this again goes on where an interrupted replay ended.
+    A table that is a folder is streamed where it lies, and a later call takes the files that were
+    added since. A stream can neither watch a single file nor take it in several batches, so such a
+    table is first cut into a feed, which is kept in the warehouse under ``name``.
     """
-    spark, feed = warehouse.spark, f"{warehouse.folder}/_feeds/{name}"
-    waiting = Table(spark, f"{feed}/waiting")
-    if not waiting.exists():
-        delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
-        waiting.replace(rows.withColumn("delivery", delivery), partition_by=["delivery"])
-    store = waiting.current_commits()[0].path
-
-    arrivals = spark.readStream.schema(rows.schema).parquet(f"{folders.literal(feed)}/arrived/*")
-    writer = job(arrivals, warehouse)
-    pending = [part for part in folders.list_names(spark, store) if part.startswith("delivery=")]
-    for part in pending:
-        folders.move(spark, f"{store}/{part}", f"{feed}/arrived/{part.removeprefix('delivery=')}")
-        drain(writer)
-    if not pending:
-        # A delivery without rows lets the job create its tables, or finish an interrupted batch.
-        rows.limit(0).write.parquet(f"{feed}/arrived/empty", "ignore")
-        drain(writer)
+    spark, path = inputs.spark, inputs.path(table)
+
+    def run(folder: str, backlog: int) -> None:
+        batch = min(math.ceil(max(backlog, 1) / BACKLOG_BATCHES), MOST_FILES_PER_BATCH)
+        reader = arriving_files(spark, SCHEMAS[table]).option("maxFilesPerTrigger", batch)
+        drain(job(reader.parquet(folders.literal(folder)), warehouse))
+
+    if folders.is_folder(spark, path):
+        run(path, folders.count_matches(spark, f"{folders.literal(path)}/{folders.DATA_FILES}"))
+        return
+
+    feed = f"{warehouse.folder}/_feeds/{name}"
+    waiting = _cut_into_files(inputs[table], Table(spark, f"{feed}/waiting"))
+    # The first batch runs by itself, and the rest resumes from its checkpoint.
+    first = math.ceil(len(waiting) / BACKLOG_BATCHES)
+    for arrivals in (waiting[:first], waiting[first:]):
+        for file in arrivals:
+            folders.move(spark, file.path, f"{feed}/arrived/{file.name}")
+        run(f"{feed}/arrived", len(waiting))
+
+
+def _cut_into_files(rows: DataFrame, store: Table) -> list[folders.FileInfo]:
+    """Write the rows once, in their order, as equal files. Returns those that are still there."""
+    spark = store.spark
+    if not store.exists():
+        batch_rows = max(rows.count(), 1) / BACKLOG_BATCHES
+        batch_files = min(batch_rows // FEWEST_ROWS_PER_FILE, spark.sparkContext.defaultParallelism)
+        store.replace(rows, rows_per_file=math.ceil(batch_rows / max(batch_files, 1)))
+    (written,) = store.current_commits()
+    return folders.find_files(spark, f"{folders.literal(written.path)}/{folders.DATA_FILES}")

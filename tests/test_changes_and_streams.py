@@ -2,6 +2,7 @@
 
 import functools
 import itertools
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -172,7 +173,34 @@ def test_no_file_is_loaded_twice(tmp_path, warehouse, crash_after_writing):
     assert rows_of(warehouse["defects"].read(), "id", "line_number") == [(1, 1), (2, 1)]
 
 
-def test_a_finished_replay_is_not_repeated(spark, awkward_folder, warehouse):
+def test_a_late_delivery_is_loaded_however_old_its_file_is(tmp_path, warehouse):
+    text = delimited_text("reseller_sales", sale())
+    root = write_files(tmp_path / "in", {"on time/Sales.csv": text})
+    drain(arrivals.load_arriving_sales(root, warehouse, "\t"))
+    write_files(tmp_path / "in", {"late/Sales.csv": text})
+    os.utime(tmp_path / "in/late/Sales.csv", (1e9, 1e9))
+    drain(arrivals.load_arriving_sales(root, warehouse, "\t"))
+    assert rows_of(landing.delivery_summary(warehouse), "folder") == [("late",), ("on time",)]
+
+
+def test_a_folder_is_streamed_in_place_and_later_files_are_picked_up(spark, tmp_path, warehouse):
+    folder = tmp_path / "data/reseller_sales.parquet"
+    folder.mkdir(parents=True)
+
+    def sales_after(*file_names):
+        for name in file_names:
+            pq.write_table(arrow_table("reseller_sales", [sale()]), folder / f"{name}.parquet")
+        orders = stream_jobs.stream_sales_orders(spark, str(folder.parent), warehouse.folder)
+        return rows_of(orders, "total_sales")
+
+    assert sales_after("a", "b", "c") == [(30,)]
+    assert len(warehouse.live["SalesOrders"].commits()) == 3
+    assert sales_after("d") == [(40,)]
+    assert not (tmp_path / "warehouse/_feeds").exists()
+
+
+def test_a_stream_that_has_caught_up_takes_nothing_twice(spark, awkward_folder, warehouse):
     once = rows_of(stream_jobs.stream_sales_orders(spark, awkward_folder, warehouse.folder))
     assert rows_of(stream_jobs.stream_sales_orders(spark, awkward_folder, warehouse.folder)) == once
     assert (warehouse.table_names(), warehouse.live.table_names()) == ([], ["SalesOrders"])
+    assert len(warehouse.live["SalesOrders"].commits()) == 3

@@ -7,12 +7,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.geo.comparison import compare_shapes
 from salesmart.geo.dissolve import dissolve_polygons
 from salesmart.geo.outline import shape_of
 from salesmart.geo.repair import bridge_gaps, repair_shapes
 from salesmart.plans import geo, geo_sql
 from tests.geometry import assert_valid, measure_union, on_grid, parse_polygons, signed_area
-from tests.support import data_folder, run_sql, square, way
+from tests.support import data_folder, rows_of, run_sql, square, way
 
 RINGS = "name string, ring array<struct<lon double, lat double>>"
 RING_OF_EIGHT = [square(x, y) for x in range(3) for y in range(3) if (x, y) != (1, 1)]
@@ -140,6 +141,34 @@ def test_postal_areas_of_every_place(spark, awkward_folder, scale):
         assert_union(rings[shape[:3]], *shape[4:])
 
 
+def test_agreement_of_known_shapes(frame):
+    def rings(**shapes):
+        return frame(RINGS, *((name, way(*ring)["points"]) for name, ring in shapes.items()))
+
+    unit = square(0, 0)
+    boundary = rings(same=unit, half=unit, apart=unit, alone=unit)
+    postal = rings(same=unit[::-1], half=square(0.5, 0), apart=square(5, 5, 2))
+    assert rows_of(compare_shapes(boundary, postal, ["name"])) == [
+        ("apart", 1, 4, 0, 0),
+        ("half", 1, 1, 0.5, 1 / 3),
+        ("same", 1, 1, 1, 1),
+    ]
+
+
+def test_agreement_of_every_place(spark, awkward_folder):
+    boundary, postal = defaultdict(list), defaultdict(list)
+    for rings, sql in ((boundary, geo_sql.SHAPES_TO_WKT), (postal, geo_sql.POSTAL_BOUNDARIES)):
+        for row in run_sql(awkward_folder, sql)[1]:
+            rings[row[:3]].append(parse_polygons(row[-1])[0][0])
+
+    found = {row[:3]: row[3:6] for row in geo.city_shape_agreement(spark, awkward_folder).collect()}
+    assert found and found.keys() == boundary.keys() & postal.keys()
+    for place, areas in found.items():
+        layers = (boundary[place], postal[place], boundary[place] + postal[place])
+        one, other, both = (measure_union(rings)[1] for rings in layers)
+        assert areas == pytest.approx((one, other, one + other - both), abs=1e-6)
+
+
 # Per case: the members of a relation, and the gaps, parts, holes and area after its repair.
 REPAIRS = {
     "split": ([way((0, 0), (2, 0), (2, 2)), way((0, 0), (0, 2), (2, 2))], 0, 1, 0, 4),

@@ -9,7 +9,8 @@ from salesmart import cli
 from salesmart.model import MASTERS, STEMS
 from salesmart.operators.integrity import ConstraintViolation
 from salesmart.plans.full_run import TABLES, WarehouseRun
-from salesmart.plans.stages import append_deliveries, store_sales_fact
+from salesmart.plans.stages import store_sales_fact
+from salesmart.plans.upkeep import append_deliveries
 from tests.support import delimited_text, rows_of, sale, write_files
 
 ROWS = {
@@ -150,6 +151,9 @@ def test_the_command_line(spark, inbox, awkward_folder, tmp_path, capsys):
     cli.main(["export", "--output", f"{tmp_path}/x", f"@{tmp_path}/settings"])
     assert spark.read.parquet(f"{tmp_path}/x/parquet/Sales").count() == 3
 
+    cli.main(["job", "target_attainment", "--data", f"{tmp_path}/w", "--save", f"{tmp_path}/t"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/t"), "total_sales") == [(30,)]
+
     cli.main(["job", "cost_break_dimension", "--data", awkward_folder, "--save", f"{tmp_path}/r"])
     cli.main(["jobs"])
     printed = capsys.readouterr().out

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.graph import connected_components, follow_to_roots
-from salesmart.operators.joins import lookup, update_from
+from salesmart.operators.joins import SALT, lookup, salt_hot_keys, update_from
 from salesmart.operators.ordering import SLICE, Ordering
 from salesmart.operators.rows import repeat_rows
 from salesmart.reports.baskets import products_ordered_together
@@ -37,6 +37,18 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, conf
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_only_hot_keys_are_salted_and_every_row_still_finds_its_value(frame):
+    keys = ["hot"] * 400 + ["warm"] * 25 + ["cold", "unknown", None]
+    rows = frame("id int, k string", *enumerate(keys))
+    values = frame("k string, v int", ("hot", 1), ("warm", 2), ("cold", 3))
+    split, repeated = salt_hot_keys(rows, values, ["k"], spread_by="id", rows_per_salt=10)
+
+    assert rows_of(repeated.groupBy("k").count()) == [("cold", 1), ("hot", 8), ("warm", 3)]
+    assert max(Counter(rows_of(split, "k", SALT)).values()) < 80
+    salted = lookup(split, repeated, ["k", SALT]).drop(SALT)
+    assert rows_of(salted) == rows_of(lookup(rows, values, "k"))
+
+
 def test_update_from(frame):
     target = frame("a int, k string, b int", (1, "x", 1), (2, "y", 2), (3, None, 3))
     source = frame("k string, a int, b int", ("x", None, 9), (None, 7, 7), ("z", 8, 8))

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 import random
 from datetime import date
 from decimal import Decimal
@@ -231,6 +232,26 @@ def test_publishing_again_shows_the_current_rows(spark, warehouse):
         assert {name: table.count() for name, table in tables.items()} == {"SalesOrders": expected}
 
 
+def test_a_warehouse_at_a_relative_path_can_be_published(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path))
+    warehouse["Numbers"].replace(spark.range(3))
+    catalog.publish_tables(warehouse, "relative_path")
+    assert catalog.scan_table(spark, "relative_path", "Numbers").count() == 3
+
+
+def test_headers_that_drift_from_the_first_one(spark, tmp_path):
+    headers = ["a,b,c", '"a",b,c', "a,c,b", "a,B", "a,b,c,d"]
+    root = write_files(tmp_path, {f"d{at}/T.csv": f"{h}\n1,2" for at, h in enumerate(headers)})
+    scanned, _ = landing.scan_files(spark, landing.delivered_files(spark, root), ",")
+    assert rows_of(scanned.header_drift().drop("file_name")) == [
+        ("d2", 2, "b", "c", "moved"),
+        ("d2", 3, "c", "b", "moved"),
+        ("d3", 2, "b", "B", "renamed"),
+        ("d3", 3, "c", None, "missing"),
+        ("d4", 4, None, "d", "extra"),
+    ]
+
+
 def test_a_database_table_takes_rows_by_position_and_gives_each_back_once(spark, frame):
     database = embedded_database(spark, "tests")
     rows = [(text, None) for text in HARD_TEXT] + [(None, None), ("", "007")]
