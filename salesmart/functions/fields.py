@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import column
 
+# What stands between a field's quotes. The quantifiers are possessive, so that a very long field
+# neither backtracks nor overflows the stack.
 _INSIDE = '[^"]*+(?:""[^"]*+)*+'
 _QUOTED = f'"{_INSIDE}"'
 
@@ -38,6 +40,7 @@ def split_fields(line: Column | str, delimiter: str) -> Column:
     unquoted field by field, which is the slowest of the three ways.
     """
     line, stop = column(line), _pattern_for(delimiter)
+    # A field without its quotes: the opening one is skipped only if a closing one ends the field.
     bare = f'(?:"(?={_INSIDE}"{stop}))?((?<="){_INSIDE}|[^{stop}]*+)"?'
     return (
         F.when(~line.contains('"'), F.split(line, stop))

@@ -32,11 +32,12 @@ COUNTRY_ALIASES = {
 # A misspelt city may have one edit for this many characters, and two at most.
 CHARACTERS_PER_EDIT = 4
 
+_REGION = ("state", "country")
+
 
 def _translated(word: Column, table: dict[str, str]) -> Column:
-    return F.try_element_at(
-        F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), word
-    )
+    pairs = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+    return F.try_element_at(pairs, word)
 
 
 def _words(text: str) -> Column:
@@ -81,27 +82,20 @@ def _word_runs(texts: DataFrame, longest: Column) -> DataFrame:
 
 def _most_likely(candidates: DataFrame) -> DataFrame:
     """Per text, the best candidate among those that explain all its words or have its state."""
-    weighed = candidates.withColumn(
-        "evidence",
-        F.transform(
-            "rest",
-            lambda word: F.struct(
-                _evidence(word, F.col("state")).alias("state"),
-                _evidence(word, F.col("country")).alias("country"),
-            ),
-        ),
-    )
+
+    def weigh(word: Column) -> Column:
+        return F.struct(*(_evidence(word, F.col(part)).alias(part) for part in _REGION))
+
+    def speaks_for(part: str, rival: str) -> Column:
+        return F.exists("evidence", lambda word: (word[part] > 0) & (word[part] >= word[rival]))
+
     strengths = F.transform("evidence", lambda word: F.greatest(word.state, word.country))
-    scored = weighed.withColumns(
+    scored = candidates.withColumn("evidence", F.transform("rest", weigh)).withColumns(
         {
             "unmatched_words": F.size(F.filter(strengths, lambda strength: strength == 0)),
             "strength": F.aggregate(strengths, F.lit(0), lambda total, one: total + one),
-            "state_matched": F.exists(
-                "evidence", lambda w: w.state >= F.greatest(w.country, F.lit(1))
-            ),
-            "country_matched": F.exists(
-                "evidence", lambda w: w.country >= F.greatest(w.state, F.lit(1))
-            ),
+            "state_matched": speaks_for("state", rival="country"),
+            "country_matched": speaks_for("country", rival="state"),
         }
     )
     plausible = (F.col("unmatched_words") == 0) | F.col("state_matched")

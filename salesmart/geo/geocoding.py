@@ -21,11 +21,9 @@ def best_entries(gazetteer: DataFrame) -> DataFrame:
     Entries compare by importance, null lowest, and then by id.
     """
     entry = F.struct("importance", "place_id", "latitude", "longitude", "city")
+    located = gazetteer.dropna(subset=["latitude", "longitude"])
     return (
-        _fold(
-            gazetteer.dropna(subset=["latitude", "longitude"]),
-            ["city", "state_province", "country"],
-        )
+        _fold(located, ["city", "state_province", "country"])
         .groupBy(*FOLDED)
         .agg(F.max(entry).alias("entry"), F.count("*").alias("candidate_count"))
     )

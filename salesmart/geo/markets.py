@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.addresses import EARTH_RADIUS_KM
+from salesmart.functions.columns import add_up
 from salesmart.geo.geocoding import geocode_locations
 from salesmart.geo.places import places_with_counts
 from salesmart.operators.graph import with_component
@@ -25,27 +26,34 @@ MARKET_REACH_KM = 15.0
 _AXES = "xyz"
 
 
-def _per_axis(template: str) -> list[str]:
-    return [template.format(axis) for axis in _AXES]
-
-
 def _cube(side: float, depth: int) -> Column:
-    return F.expr(
-        f"struct({', '.join(_per_axis(f'floor({{0}} / {side}D * {4**depth}) AS {{0}}'))})"
-    )
+    """The cube that holds the point ``x``, ``y``, ``z``. Each depth cuts a side in four."""
+    return F.struct(*(F.floor(F.col(axis) / side * float(4**depth)).alias(axis) for axis in _AXES))
 
 
 def _boxes(points: DataFrame, side: float, depth: int) -> DataFrame:
     """The occupied cubes at a depth: lowest ``id``, bounds, and the ``parent`` of 4 x 4 x 4."""
-    bounds = _per_axis("min({0}) AS min_{0}") + _per_axis("max({0}) AS max_{0}")
-    parent = f"struct({', '.join(_per_axis('shiftright(cube.{0}, 2) AS {0}'))}) AS parent"
+    lows = (F.min(axis).alias(f"min_{axis}") for axis in _AXES)
+    highs = (F.max(axis).alias(f"max_{axis}") for axis in _AXES)
+    parent = F.struct(*(F.shiftright(f"cube.{axis}", 2).alias(axis) for axis in _AXES))
     return (
         points.groupBy(_cube(side, depth).alias("cube"))
-        .agg(F.min("id").alias("id"), *map(F.expr, bounds))
-        .selectExpr(parent, "struct(*) AS box")
+        .agg(F.min("id").alias("id"), *lows, *highs)
+        .select(parent.alias("parent"), F.struct("*").alias("box"))
     )
 
 
+def _squared_distances() -> tuple[Column, Column]:
+    """The least and the greatest squared distance between points of the boxes ``a`` and ``b``."""
+    nearest, farthest = [], []
+    for axis in _AXES:
+        a_low, a_high = F.col(f"a.min_{axis}"), F.col(f"a.max_{axis}")
+        b_low, b_high = F.col(f"b.min_{axis}"), F.col(f"b.max_{axis}")
+        nearest.append(F.greatest(a_low - b_high, b_low - a_high, F.lit(0.0)) ** 2)
+        farthest.append(F.greatest(a_high - b_low, b_high - a_low) ** 2)
+    return add_up(nearest), add_up(farthest)
+
+
 def _neighbouring_cubes(boxes: DataFrame) -> DataFrame:
     """Pairs of boxes that include all those up to two cubes apart, which is beyond the reach."""
     around = boxes.selectExpr("box AS a")
@@ -63,6 +71,7 @@ def _neighbouring_cubes(boxes: DataFrame) -> DataFrame:
 def links_within(places: DataFrame, key: str, reach_km: float) -> DataFrame:
     """Pairs of ids that connect exactly the places which steps of at most ``reach_km`` connect."""
     chord = 2 * math.sin(reach_km / EARTH_RADIUS_KM / 2)
+    # A cube's diagonal, the root of 3 times its side, is just within the reach.
     side = chord / 1.75
     points = places.selectExpr(
         f"{key} AS id",
@@ -70,18 +79,13 @@ def links_within(places: DataFrame, key: str, reach_km: float) -> DataFrame:
         "cos(radians(latitude)) * sin(radians(longitude)) AS y",
         "sin(radians(latitude)) AS z",
     )
-
-    def within_reach(gap: str) -> Column:
-        return F.expr(" + ".join(_per_axis(f"pow({gap}, 2)"))) <= chord**2
-
-    may_link = within_reach("greatest(a.min_{0} - b.max_{0}, b.min_{0} - a.max_{0}, 0D)")
-    must_link = within_reach("greatest(a.max_{0} - b.min_{0}, b.max_{0} - a.min_{0})")
+    nearest, farthest = _squared_distances()
+    may_link, must_link = nearest <= chord**2, farthest <= chord**2
 
     boxes = _boxes(points, side, 0)
     leaders = boxes.selectExpr("box.cube", "box.id AS leader")
-    links = [
-        lookup(points.select("id", _cube(side, 0).alias("cube")), leaders, "cube").drop("cube")
-    ]
+    members = points.select("id", _cube(side, 0).alias("cube"))
+    links = [lookup(members, leaders, "cube").drop("cube")]
     pairs, tops = _neighbouring_cubes(boxes), ["top_a", "top_b"]
     for depth in itertools.count(1):
         judged = pairs.where(may_link).select(*tops, "a.cube", "b.cube", must_link)

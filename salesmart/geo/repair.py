@@ -29,7 +29,10 @@ _CLOSURE = (
 
 
 def bridge_gaps(ends: list[list[float]]) -> list[list[float]]:
-    """Straight ways that pair up the loose ends of ways, the closest two first."""
+    """Straight ways that pair up the loose ends of ways, the closest two first.
+
+    A trail leads from each end to its nearest, until two ends are each other's nearest.
+    """
     degrees = Counter(point for way in ends for point in (tuple(way[:2]), tuple(way[2:])))
     loose = np.array(sorted(point for point, degree in degrees.items() if degree % 2))
     taken = np.zeros(len(loose), bool)
@@ -54,7 +57,7 @@ def _close_ways(ends: list[list[float]]) -> tuple[list[int], list[dict]]:
     bridges = bridge_gaps(open_ends)
     chains = [open_ways[link["chain"]] for link in link_ways(open_ends + bridges)]
     ring_of = dict(zip(open_ways, chains))
-    return [ring_of.get(way, way) for way in range(len(ends))], [
+    placed_bridges = [
         {
             "ring": ring,
             "gap": float(np.hypot(x2 - x1, y2 - y1)),
@@ -62,6 +65,7 @@ def _close_ways(ends: list[list[float]]) -> tuple[list[int], list[dict]]:
         }
         for ring, (x1, y1, x2, y2) in zip(chains[len(open_ways) :], bridges)
     ]
+    return [ring_of.get(way, way) for way in range(len(ends))], placed_bridges
 
 
 def _close_relations(ends: pd.Series) -> pd.DataFrame:
@@ -71,16 +75,14 @@ def _close_relations(ends: pd.Series) -> pd.DataFrame:
 
 def _distinct_ways(role: str) -> Column:
     """The usable ways on the globe, each once however often and in whichever direction it comes."""
-    located = F.filter(
-        usable_ways(role), lambda way: F.forall(way.points, lambda p: grid.on_globe(p.lon, p.lat))
-    )
-    return F.array_distinct(
-        F.transform(
-            located, lambda way: F.struct(
-                F.least(way.points, F.reverse(way.points)).alias("points")
-            )
-        )
-    )
+
+    def is_on_globe(way: Column) -> Column:
+        return F.forall(way.points, lambda point: grid.on_globe(point.lon, point.lat))
+
+    def undirected(way: Column) -> Column:
+        return F.struct(F.least(way.points, F.reverse(way.points)).alias("points"))
+
+    return F.array_distinct(F.transform(F.filter(usable_ways(role), is_on_globe), undirected))
 
 
 def _closed_rings(relations: DataFrame) -> DataFrame:

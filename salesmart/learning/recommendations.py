@@ -21,9 +21,8 @@ MIN_PEER_BUYERS = 3
 
 
 def _group_buyers(history: DataFrame, groups: DataFrame) -> DataFrame:
-    return lookup(history, groups, RESELLER).groupBy("peers", PRODUCT).agg(
-        F.count("*").alias("buyers")
-    )
+    grouped = lookup(history, groups, RESELLER)
+    return grouped.groupBy("peers", PRODUCT).agg(F.count("*").alias("buyers"))
 
 
 def peer_groups(history: DataFrame, popularity: DataFrame, passes: int) -> DataFrame:

@@ -15,6 +15,8 @@ from salesmart.runtime import materialize
 REGULARIZATION = 0.001
 # Weights are cut to this many decimals, which hides the order in which tasks happened to finish.
 WEIGHT_DECIMALS = 5
+# The trend levels off this far from the cutoff, so that a mistyped year cannot outweigh the rest.
+TREND_MONTHS = 60
 
 
 def _with_features(targets: DataFrame, cutoff: date) -> DataFrame:
@@ -38,18 +40,23 @@ def _with_features(targets: DataFrame, cutoff: date) -> DataFrame:
     # One typical month is added to every record, so that people without a history have one.
     typical = F.coalesce(past.agg(F.avg("total_sales")).scalar(), F.lit(0))
     months = others("months", F.lit(1)) + 1
+    usual_sales = (others("sales", F.col("total_sales")) + typical) / months
+    hit_rate = (others("hits", F.col("exceeds_target").cast("int")) + 0.5) / months
+    trend = F.tanh(F.months_between("target_month", F.lit(cutoff)) / TREND_MONTHS)
     features = F.array(
         log_size(F.col("target_amount")),
         (F.col("target_amount") <= 0).cast("double"),
-        log_size((others("sales", F.col("total_sales")) + typical) / months),
-        (others("hits", F.col("exceeds_target").cast("int")) + 0.5) / months,
+        log_size(usual_sales),
+        hit_rate,
         log_size(F.coalesce("season_sales", typical)),
-        F.tanh(F.months_between("target_month", F.lit(cutoff)) / 60),
+        trend,
     )
-    described = lookup(
-        lookup(targets.select("*", season), seasons, "season"), records, "employee_id"
+    return (
+        targets.select("*", season)
+        .transform(lookup, seasons, "season")
+        .transform(lookup, records, "employee_id")
+        .select(*targets.columns, features.alias("features"))
     )
-    return described.select(*targets.columns, features.alias("features"))
 
 
 def _fit(past: DataFrame) -> Column:

@@ -1,5 +1,6 @@
 """The whole warehouse in one run: from a folder of delimited files to the exported tables."""
 
+import functools
 import hashlib
 import re
 from collections.abc import Callable
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import money
 from salesmart.geo.enrichment import MapTables, enrich_resellers, with_geo_columns
-from salesmart.model import HEADERS, MASTERS, STEMS, Master, file_header
+from salesmart.model import HEADERS, MASTERS, STEMS, file_header
 from salesmart.operators import integrity
 from salesmart.operators.calendar import master_calendar
 from salesmart.operators.cleaning import conform_columns
@@ -105,6 +106,10 @@ class WarehouseRun:
     def _landed_table(self, name: str) -> DataFrame:
         return conform_columns(self.landed[STEMS[name]].read(), HEADERS[name])
 
+    def _landed_master(self, name: str) -> DataFrame:
+        (master,) = (master for master in MASTERS if master.name == name)
+        return integrity.one_row_per_key(self._landed_table(master.table), master.key)
+
     def _store(self, name: str, build: Callable[[], DataFrame], label: str | None = None) -> None:
         table, label = self.warehouse[name], label or self.run_id
         if not table.has(label):
@@ -118,46 +123,47 @@ class WarehouseRun:
         return all(self.warehouse[name].has(self.run_id) for name in names)
 
     def _model_tables(self) -> None:
-        """The branches share only the landed tables, so they run side by side."""
-        masters = {
-            m: integrity.one_row_per_key(self._landed_table(m.table), m.key) for m in MASTERS
+        """Store the masters, and then side by side all that is built on them."""
+        copied = {
+            "Region": lambda: self._landed_master("Region"),
+            "Salesperson": lambda: self._landed_master("Salesperson"),
+            "Reseller": lambda: with_geo_columns(self._landed_master("Reseller")),
+            "SalespersonRegion": lambda: self._landed_table("salesperson_territories"),
+            landing.DEFECTS: self.landed[landing.DEFECTS].read,
         }
-        by_name = {master.name: table for master, table in masters.items()}
-        concurrently(
-            self.spark,
-            lambda: self._model_sales(masters, by_name["Salesperson"]),
-            lambda: self._model_resellers(by_name["Reseller"]),
-            lambda: self._model_products(by_name["Product"]),
-            lambda: self._store("Region", lambda: by_name["Region"]),
-            lambda: self._store("Salesperson", lambda: by_name["Salesperson"]),
-            lambda: self._store(
-                "SalespersonRegion", lambda: self._landed_table("salesperson_territories")
-            ),
-            lambda: self._store(landing.DEFECTS, self.landed[landing.DEFECTS].read),
-        )
+        stores = (functools.partial(self._store, name, build) for name, build in copied.items())
+        concurrently(self.spark, self._model_products, *stores)
+        concurrently(self.spark, self._model_sales, self._enrich_resellers)
 
-    def _model_sales(self, masters: dict[Master, DataFrame], salespeople: DataFrame) -> None:
+    def _model_sales(self) -> None:
         if not self._stored("Sales", "SalesQuarantine", "SalesOrders"):
             raw = self._landed_table("reseller_sales")
+            masters = {m: self.warehouse[m.name].written_as(self.run_id) for m in MASTERS}
             stages.store_sales_fact(
                 self.warehouse, raw, masters, strict=self.strict, label=self.run_id
             )
 
         def attainment() -> DataFrame:
             targets = type_targets(self._landed_table("sales_targets"), strict=self.strict)
-            return target_attainment(targets, self.warehouse["SalesOrders"].read(), salespeople)
+            orders, salespeople = (self.warehouse[t].read() for t in ("SalesOrders", "Salesperson"))
+            return target_attainment(targets, orders, salespeople)
 
-        # Deliveries that were appended since an earlier start change the orders, and so these two.
-        orders = self._versions("SalesOrders")
-        self._store("Calendar", lambda: master_calendar(self.warehouse["Sales"].read()), orders)
-        self._store("Targets", attainment, orders)
+        def calendar() -> DataFrame:
+            return master_calendar(self.warehouse["Sales"].read())
+
+        # Deliveries and changes since an earlier start renew the orders, and so these two.
+        version = self._versions("SalesOrders")
+        concurrently(
+            self.spark,
+            lambda: self._store("Targets", attainment, version),
+            lambda: self._store("Calendar", calendar, version),
+        )
 
-    def _model_products(self, products: DataFrame) -> None:
+    def _model_products(self) -> None:
         if not self._stored("Product", "CostBreaks"):
-            stages.store_cost_bands(self.warehouse, products, self.run_id)
+            stages.store_cost_bands(self.warehouse, self._landed_master("Product"), self.run_id)
 
-    def _model_resellers(self, resellers: DataFrame) -> None:
-        self._store("Reseller", lambda: with_geo_columns(resellers))
+    def _enrich_resellers(self) -> None:
         if self.maps:
             enrich_resellers(self.warehouse["Reseller"], self.maps, self.run_id)
 

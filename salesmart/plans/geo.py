@@ -49,6 +49,10 @@ def _boundaries(inputs: Inputs) -> DataFrame:
     return rings.city_boundaries(_places(inputs), inputs["map_relations"])
 
 
+def _boundary_rings(inputs: Inputs) -> DataFrame:
+    return rings.outer_rings(_boundaries(inputs))
+
+
 def pending_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the locations that each enrichment pass still has to resolve."""
     resellers = Inputs(spark, data_dir)["resellers"]
@@ -98,14 +102,12 @@ def city_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapes_to_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each ring of each reseller place's boundary as text."""
-    return rings.shapes_to_wkt(rings.outer_rings(_boundaries(Inputs(spark, data_dir))))
+    return rings.shapes_to_wkt(_boundary_rings(Inputs(spark, data_dir)))
 
 
 def collect_multipolygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the rings of each reseller place's boundary into one shape, without merging them."""
-    return rings.collect_multipolygon(
-        rings.outer_rings(_boundaries(Inputs(spark, data_dir))), PLACE
-    )
+    return rings.collect_multipolygon(_boundary_rings(Inputs(spark, data_dir)), PLACE)
 
 
 def point_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +149,7 @@ def dissolve_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_shape_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well postal areas stand in for a boundary, on the places that have both."""
     inputs = Inputs(spark, data_dir)
-    boundary = rings.outer_rings(_boundaries(inputs))
-    return comparison.compare_shapes(boundary, _postal_rings(inputs), PLACE)
+    return comparison.compare_shapes(_boundary_rings(inputs), _postal_rings(inputs), PLACE)
 
 
 def enrich_city_boundaries(

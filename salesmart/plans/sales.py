@@ -21,6 +21,10 @@ def all_orders(inputs: Inputs) -> DataFrame:
     return orders.sales_orders(all_lines(inputs))
 
 
+def _screened(inputs: Inputs) -> DataFrame:
+    return sales.screen_lines(inputs.on_all_cores("reseller_sales"), inputs.masters())
+
+
 def organize_sales_fact(
     spark: SparkSession,
     data_dir: str,
@@ -41,17 +45,13 @@ def sales_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the raw lines that the fact table rejects, each with its reason."""
-    inputs = Inputs(spark, data_dir)
-    screened = sales.screen_lines(inputs.on_all_cores("reseller_sales"), inputs.masters())
-    return Warehouse(spark, output_dir)["SalesQuarantine"].replace(sales.rejected_lines(screened))
+    rejected = sales.rejected_lines(_screened(Inputs(spark, data_dir)))
+    return Warehouse(spark, output_dir)["SalesQuarantine"].replace(rejected)
 
 
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie the fact table back to the landed lines: what each month loses, and for which reason."""
-    inputs = Inputs(spark, data_dir)
-    return sales.reconcile_lines(
-        sales.screen_lines(inputs.on_all_cores("reseller_sales"), inputs.masters())
-    )
+    return sales.reconcile_lines(_screened(Inputs(spark, data_dir)))
 
 
 def sales_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -38,12 +38,11 @@ def top_products_per_band(lines: DataFrame, products: DataFrame, top: int = 5) -
     by_margin = Window.partitionBy("sales_year", "cost_break_id").orderBy(
         F.desc("total_margin"), "product_key"
     )
+    sales_with_margin = F.when(F.col("margin").isNotNull(), F.col("sales_amount"))
     return (
         lines.groupBy(F.year("order_date").alias("sales_year"), "product_key")
         .agg(
-            money(F.sum(F.when(F.col("margin").isNotNull(), F.col("sales_amount")))).alias(
-                "total_sales"
-            ),
+            money(F.sum(sales_with_margin)).alias("total_sales"),
             money(F.sum("margin")).alias("total_margin"),
         )
         .join(banded_products(products, "product_name"), "product_key")
@@ -93,8 +92,10 @@ def product_year_over_year(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
     monthly = materialize(with_key_in(monthly, products, "product_key"), "product-months")
     year_later = monthly.select(
-        "product_key", F.add_months("sales_month", 12).alias("sales_month"), F.col("sales")
-    ).withColumnRenamed("sales", "prior")
+        "product_key",
+        F.add_months("sales_month", 12).alias("sales_month"),
+        F.col("sales").alias("prior"),
+    )
     sales, prior = F.col("total_sales"), F.col("prior_year_sales")
     return (
         monthly.unionByName(year_later, allowMissingColumns=True)

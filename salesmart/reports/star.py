@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from salesmart.model import Master
+from salesmart.model import PRODUCT, Master
 from salesmart.operators.calendar import calendar_attributes
 from salesmart.operators.joins import lookup
 from salesmart.operators.products import assign_cost_break, label_bands
@@ -23,7 +23,7 @@ def sales_star(lines: DataFrame, masters: Mapping[Master, DataFrame]) -> DataFra
     """Every typed line with its periods and its masters' attributes, null for an unknown key."""
     attributes = []
     for master, table in masters.items():
-        if master.name == "Product":
+        if master == PRODUCT:
             table = label_bands(assign_cost_break(table))
         wanted = MASTER_COLUMNS[master.name]
         lines = lookup(lines, table.select(master.key, *wanted).distinct(), master.key)

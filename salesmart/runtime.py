@@ -21,7 +21,8 @@ MAX_CONCURRENT_ACTIONS = 8
 # One city's shape can run to megabytes on each of its resellers, so Parquet must look at the size
 # of its pages and row groups more often than every 10,000 rows.
 PARQUET_OPTIONS = {
-    "parquet.page.size.row.check.min": "10", "parquet.page.size.row.check.max": "100"
+    "parquet.page.size.row.check.min": "10",
+    "parquet.page.size.row.check.max": "100",
 }
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run compiles far more than the default 100 pieces of code, and many of them twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every start of a stream compiles all of its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

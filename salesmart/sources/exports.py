@@ -92,9 +92,8 @@ def _row_figures(schema: StructType) -> list[Column]:
     lengths = [F.coalesce(F.length(column(name)), F.lit(0)) for name in texts]
     empty = [length == 0 for length in lengths]
     empty += [column(name).isNull() for name in schema.names if name not in texts]
-    return [
-        add_up(flag.cast("int") for flag in empty).alias("empty"), add_up(lengths).alias("chars")
-    ]
+    empty_count = add_up(flag.cast("int") for flag in empty)
+    return [empty_count.alias("empty"), add_up(lengths).alias("chars")]
 
 
 def measure_exports(
@@ -119,7 +118,9 @@ def measure_exports(
         stack(map(measured, schemas))
         .groupBy(*key)
         .agg(
-            F.count("*").alias("rows"), F.sum("empty").alias("empty"), F.sum("chars").alias("chars")
+            F.count("*").alias("rows"),
+            F.sum("empty").alias("empty"),
+            F.sum("chars").alias("chars"),
         )
     )
     listing = literal_table(

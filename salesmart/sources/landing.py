@@ -137,9 +137,8 @@ def import_files(
     """
     spark = warehouse.spark
     reserved = {file for file in files if file.name == DEFECTS + SUFFIX}
-    scanned, failed = scan_files(
-        spark, [f for f in files if f not in reserved], delimiter, multiline
-    )
+    loadable = [file for file in files if file not in reserved]
+    scanned, failed = scan_files(spark, loadable, delimiter, multiline)
 
     def load(file_name: str, header: list[str]) -> int:
         table = warehouse[file_name.removesuffix(SUFFIX)]

@@ -19,6 +19,7 @@ def join_records(lines: DataFrame, file: Sequence[str], delimiter: str) -> DataF
     """Join each ``line`` with those that continue it, keeping its own split and ``line_id``."""
     place = ["split_start", "line_id"]
     in_file = Ordering(file, place)
+    # Whether a line ends inside quotes, if it starts outside them and if it starts inside.
     marked = lines.withColumns(
         {
             "from_outside": ends_in_quotes("line", delimiter).cast("int"),
@@ -27,14 +28,14 @@ def join_records(lines: DataFrame, file: Sequence[str], delimiter: str) -> DataF
     )
     flip = F.expr("int(from_outside > from_inside)")
     counted = in_file.running_sums(in_file.slice(marked), {"flips": flip})
+    # A line that ends the same either way sets the state; its anchor cancels the flips up to it.
     anchored = counted.withColumn(
         "anchor", F.expr("if(from_outside = from_inside, from_inside + flips, NULL)")
     )
     starts_inside = (F.coalesce("last_anchor", F.lit(0)) + F.col("flips") - flip) % 2
+    traced = in_file.previous(anchored, "anchor", "last_anchor")
     return (
-        in_file.running_sums(
-            in_file.previous(anchored, "anchor", "last_anchor"), {"record": 1 - starts_inside}
-        )
+        in_file.running_sums(traced, {"record": 1 - starts_inside})
         .groupBy(*file, "record")
         .agg(F.sort_array(F.collect_list(F.struct(*place, "line"))).alias("parts"))
         .select(

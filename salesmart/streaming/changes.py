@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesmart.operators import changes as log
-from salesmart.operators.changes import VERSION
+from salesmart.operators.changes import (
+    VERSION,
+    derive_written_rows,
+    last_effects,
+    product_effects,
+    sales_effects,
+    written_sales,
+)
 from salesmart.operators.cleaning import add_missing_columns
 from salesmart.operators.integrity import KEY_PAIR, parent_keys
 from salesmart.operators.joins import with_key_in, without_key_in
@@ -22,16 +28,18 @@ PASSED, VIOLATIONS = "CheckedChanges", "ChangeViolations"
 
 # Per table that follows the stream: its key, and what a batch of changes does to it.
 _FOLLOWED = {
-    "Sales": ("sales_order_key", log.sales_effects),
-    "Product": ("product_key", log.product_effects),
+    "Sales": ("sales_order_key", sales_effects),
+    "Product": ("product_key", product_effects),
 }
 
 
 def derive_on_stream(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append every written line and product, with its derived key and band, to a Parquet folder."""
-    return log.derive_written_rows(changes).writeStream.format("parquet").options(
-        path=f"{warehouse.folder}/{DERIVED_FOLDER}",
-        checkpointLocation=warehouse.checkpoint_folder("derive"),
+    return (
+        derive_written_rows(changes)
+        .writeStream.format("parquet")
+        .option("path", f"{warehouse.folder}/{DERIVED_FOLDER}")
+        .option("checkpointLocation", warehouse.checkpoint_folder("derive"))
     )
 
 
@@ -42,7 +50,7 @@ def derived_rows(warehouse: Warehouse) -> DataFrame:
 
 def _versioned(warehouse: Warehouse, entity: str) -> MergedTable:
     key, _ = _FOLLOWED[entity]
-    combine = functools.partial(log.last_effects, key=key)
+    combine = functools.partial(last_effects, key=key)
     return MergedTable(warehouse.live[entity], [key], combine)
 
 
@@ -84,12 +92,12 @@ def check_foreign_keys(
         fresh = materialize(first_arrivals(batch, "change_id", passed, violations), "changes")
         keys = fresh.select("change_id", *(f"new_sale.{key}" for key in parents))
         asked = keys.unpivot("change_id", None, *KEY_PAIR).dropna()
-        violations.append(
-            without_key_in(asked, with_key_in(known, asked, KEY_PAIR), KEY_PAIR), label
-        )
+        # Narrowing the parents to the batch's keys first keeps them out of the shuffle.
+        found = with_key_in(known, asked, KEY_PAIR)
+        violations.append(without_key_in(asked, found, KEY_PAIR), label)
         passed.append(without_key_in(fresh, violations.written_as(label), "change_id"), label)
 
-    return for_each_batch(log.written_sales(changes), warehouse, "foreign_keys", check)
+    return for_each_batch(written_sales(changes), warehouse, "foreign_keys", check)
 
 
 _HOUR = ["hour_start", "entity", "change_kind"]
@@ -117,6 +125,7 @@ def count_activity(changes: DataFrame, first_seen: DataFrame) -> DataFrame:
         values = (hour, "entity", "change_kind", F.lit(new), F.lit(resent), "change_id")
         return rows.select(*values).toDF(*_HOUR, "change_count", "resent_count", "last_change_id")
 
+    # Every row counts as resent, and the first copy of each change takes that back.
     return _add_counts(tally(changes, new=0, resent=1).union(tally(first_seen, new=1, resent=-1)))
 
 

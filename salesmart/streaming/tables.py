@@ -57,9 +57,7 @@ class MergedTable:
         if not later:
             return base
         batches = self.table.read(later)
-        touched = with_key_in(base, batches, self.keys).unionByName(
-            batches, allowMissingColumns=True
-        )
+        touched = stack([with_key_in(base, batches, self.keys), batches], allow_missing=True)
         return without_key_in(base, batches, self.keys).unionByName(self.combine(touched))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
