@@ -52,7 +52,8 @@ def split_fields(line: Column | str, delimiter: str) -> Column:
 def count_fields(line: Column | str, delimiter: str) -> Column:
     """The size of ``split_fields``, without building the fields of a line that has no quotes."""
     line = column(line)
-    delimiters = F.length(line) - F.length(F.replace(line, F.lit(delimiter)))
+    removed_bytes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(delimiter)))
+    delimiters = (removed_bytes / len(delimiter.encode())).cast("int")
     quoted_count = F.size(_raw_fields(line, delimiter))
     return F.when(line.contains('"'), quoted_count).otherwise(delimiters + 1)
 

@@ -6,7 +6,7 @@ digits of other scripts) and because a failed cast is far slower than a failed m
 """
 
 from collections.abc import Callable, Sequence
-from string import ascii_lowercase, ascii_uppercase
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,13 @@ MONTHS = (
 _AMOUNT = r"\A[ $,.+-]*[0-9][0-9 $,.]*\z"
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 _LONG_DATE = rf"\A(?:[A-Za-z]++, )?(?i:{'|'.join(MONTHS)}) [0-9][0-9]?, (?!0000)[0-9]{{4}}\z"
+# The months' first three letters in every mix of cases, twelve at a time and the usual ones first.
+# Finding a name in this list is faster than changing its case.
+_SHORT_MONTHS = ",".join(
+    "".join(case(letter) for case, letter in zip(cases, name))
+    for cases in product((str, str.swapcase), repeat=3)
+    for name in MONTHS
+)
 
 
 def amount(text: Column | str) -> Column:
@@ -51,14 +58,16 @@ def whole_number(text: Column | str) -> Column:
 def long_date(text: Column | str) -> Column:
     """Read ``Tuesday, March 5, 2019``. The day name is optional and never checked.
 
-    It goes through ISO text because ``to_date`` depends on the time zone and the parser policy.
+    It is built from its parts because ``to_date`` depends on the time zone and the parser policy.
     """
     text = column(text)
     from_month, from_day, year = (F.substring_index(text, " ", -words) for words in (3, 2, 1))
-    short_name = F.translate(F.substring(from_month, 1, 3), ascii_uppercase, ascii_lowercase)
-    month = F.find_in_set(short_name, F.lit(",".join(name[:3].lower() for name in MONTHS)))
-    iso = F.concat_ws("-", year, month.cast("string"), F.substring_index(from_day, ",", 1))
-    return F.when(text.rlike(_LONG_DATE), iso.try_cast("date"))
+    month = (F.find_in_set(F.substring(from_month, 1, 3), F.lit(_SHORT_MONTHS)) - 1) % 12 + 1
+    day = F.substring_index(from_day, ",", 1).try_cast("int")
+    # Days that every month has need no check. The others go through a cast, which may give null.
+    certain = F.make_date(year.try_cast("int"), month, day)
+    checked = F.concat_ws("-", year, month.cast("string"), day.cast("string")).try_cast("date")
+    return F.when(text.rlike(_LONG_DATE), F.when(day.between(1, 28), certain).otherwise(checked))
 
 
 def is_missing(text: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:

@@ -18,12 +18,14 @@ from salesmart.sources.folders import locate
 SCRATCH_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
-# One city's shape can run to megabytes on each of its resellers, so Parquet must look at the size
-# of its pages and row groups more often than every 10,000 rows.
-PARQUET_OPTIONS = {
+# A row can hold a shape of megabytes, so Parquet must look at the size of its pages and row groups
+# more often than every 10,000 rows.
+_PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "10",
     "parquet.page.size.row.check.max": "100",
 }
+# A city's shape stands on each of its resellers. With room in the dictionary it is stored once.
+_SHAPE_OPTIONS = {"parquet.dictionary.page.size": str(64 << 20)}
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
@@ -64,13 +66,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def parquet_options(df: DataFrame) -> dict[str, str]:
+    """The options to write a table with. A column of shapes is known by its ``srid``."""
+    has_shapes = any("srid" in field.metadata for field in df.schema)
+    return _PARQUET_OPTIONS | (_SHAPE_OPTIONS if has_shapes else {})
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into shared scratch space and return a scan of the result.
 
     The copy outlives lost executors, fixes generated ids, and gives the optimizer a true size.
     """
     folder = scratch_folder(df.sparkSession, purpose)
-    df.write.options(**PARQUET_OPTIONS).parquet(folder)
+    df.write.options(**parquet_options(df)).parquet(folder)
     _made_in_scope.get([]).append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

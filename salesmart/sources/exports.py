@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructType
 
 from salesmart.functions.columns import add_up, column, count_or_zero
 from salesmart.operators.rows import stack
-from salesmart.runtime import PARQUET_OPTIONS, concurrently
+from salesmart.runtime import concurrently, parquet_options
 from salesmart.sources.folders import list_names, literal, move
 from salesmart.sources.inputs import literal_table
 
@@ -48,7 +48,7 @@ def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
 
 def export_parquet(df: DataFrame, path: str) -> None:
     """Write Parquet files that keep every column's type."""
-    _replacing(df, path).options(**PARQUET_OPTIONS).parquet(path)
+    _replacing(df, path).options(**parquet_options(df)).parquet(path)
 
 
 def export_json(df: DataFrame, path: str) -> None:

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 # The names that Spark reads as data; the others are markers and checksums.
 DATA_FILES = "[!_.]*"
 
+# The characters that mean something in a pattern. This is both a glob and a regular expression.
+_WILDCARD = r"[\\\*\?\[\]\{\}]"
+
 
 class FileInfo(NamedTuple):
     """A file as its file system lists it."""
@@ -42,7 +45,7 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 def literal(path: str) -> str:
     """A pattern that matches only this path, whatever characters its names hold."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(f"({_WILDCARD})", r"\\\1", path)
 
 
 def find_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
@@ -61,6 +64,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def has_wildcard_names(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder's path, or a name directly in it, holds a character such as ``[``."""
+    in_path = re.search(_WILDCARD, absolute(spark, folder))
+    return bool(in_path or count_matches(spark, f"{folder}/*{_WILDCARD}*"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = locate(spark, path)

@@ -16,7 +16,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.runtime import PARQUET_OPTIONS, scratch_folder
+from salesmart.runtime import parquet_options, scratch_folder
 from salesmart.sources import folders
 
 _MARKER = "_SUCCESS"
@@ -131,7 +131,7 @@ class Table:
         number = max((commit.number for commit in self.commits()), default=0) + 1
         attempt = uuid.uuid4().hex[:8]
         path = f"{self.path}/{number:08d}-{kind}-{attempt}-{quote(label or '', safe='')}"
-        writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by)
+        writer = rows.write.options(**parquet_options(rows)).partitionBy(*partition_by)
         if rows_per_file:
             writer.option("maxRecordsPerFile", rows_per_file)
         started = time.monotonic()

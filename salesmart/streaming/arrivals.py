@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.geo.geocoding import best_entries, fill_coordinates
-from salesmart.sources.delimited import DelimitedFiles, with_origin
-from salesmart.sources.folders import literal
+from salesmart.sources.delimited import DelimitedFiles, read_lines, with_origin
+from salesmart.sources.folders import has_wildcard_names, literal
 from salesmart.sources.landing import SALES_FILE, land_sales
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.running import arriving_files, for_each_batch
@@ -19,10 +19,16 @@ def load_arriving_sales(root: str, warehouse: Warehouse, delimiter: str) -> Data
 
     A file must appear whole, for example by being renamed into place.
     """
-    reader = arriving_files(warehouse.spark, "value string")
-    text = reader.text(f"{literal(root)}/*/{SALES_FILE}", lineSep="\n", pathGlobFilter=SALES_FILE)
+    spark = warehouse.spark
+    text = arriving_files(spark, "value string").text(
+        f"{literal(root)}/*/{SALES_FILE}", lineSep="\n", pathGlobFilter=SALES_FILE
+    )
 
     def load(lines: DataFrame, label: str) -> None:
+        if has_wildcard_names(spark, root):
+            # The batch may repeat files, so they are read by name. A batch has a bounded number.
+            names = lines.select("folder").distinct().collect()
+            lines = read_lines(spark, [f"{root}/{name}/{SALES_FILE}" for (name,) in names])
         land_sales(warehouse, DelimitedFiles.scan(lines, delimiter), label)
 
     return for_each_batch(with_origin(text), warehouse, "sales_files", load)

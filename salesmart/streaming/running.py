@@ -25,9 +25,16 @@ FEWEST_ROWS_PER_FILE = 12_000
 _ANY_AGE = "36500d"
 
 
-def arriving_files(spark: SparkSession, schema: str) -> DataStreamReader:
-    """A stream reader with a declared schema that takes every new file, however old it is."""
-    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+def arriving_files(
+    spark: SparkSession, schema: str, files_per_batch: int = MOST_FILES_PER_BATCH
+) -> DataStreamReader:
+    """A stream reader with a declared schema that takes every new file, however old it is.
+
+    A path that holds a wildcard character makes Spark read the other files of its batch once more.
+    Callers check ``folders.has_wildcard_names`` to avoid that.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
 
 
 def for_each_batch(
@@ -59,7 +66,9 @@ def catch_up(inputs: Inputs, table: str, warehouse: Warehouse, name: str, job: S
 
     def run(folder: str, backlog: int) -> None:
         batch = min(math.ceil(max(backlog, 1) / BACKLOG_BATCHES), MOST_FILES_PER_BATCH)
-        reader = arriving_files(spark, SCHEMAS[table]).option("maxFilesPerTrigger", batch)
+        if folders.has_wildcard_names(spark, folder):
+            batch = 1
+        reader = arriving_files(spark, SCHEMAS[table], batch)
         drain(job(reader.parquet(folders.literal(folder)), warehouse))
 
     if folders.is_folder(spark, path):

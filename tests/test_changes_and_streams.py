@@ -183,8 +183,18 @@ def test_a_late_delivery_is_loaded_however_old_its_file_is(tmp_path, warehouse):
     assert rows_of(landing.delivery_summary(warehouse), "folder") == [("late",), ("on time",)]
 
 
-def test_a_folder_is_streamed_in_place_and_later_files_are_picked_up(spark, tmp_path, warehouse):
-    folder = tmp_path / "data/reseller_sales.parquet"
+@pytest.mark.parametrize("inbox, odd_name", [("in", "late [2]"), ("in", "{a}"), ("in?", "plain")])
+def test_wildcards_in_names_do_not_repeat_a_delivery(tmp_path, warehouse, inbox, odd_name):
+    text = delimited_text("reseller_sales", sale())
+    root = write_files(tmp_path / inbox, {"d1/Sales.csv": text, f"{odd_name}/Sales.csv": text})
+    drain(arrivals.load_arriving_sales(root, warehouse, "\t"))
+    loaded = rows_of(landing.delivery_summary(warehouse), "folder", "loaded_rows")
+    assert loaded == [("d1", 1), (odd_name, 1)]
+
+
+@pytest.mark.parametrize("data, batches", [("data", 3), ("data [copy]", 6)])
+def test_a_growing_folder_is_streamed_in_place(spark, tmp_path, warehouse, data, batches):
+    folder = tmp_path / data / "reseller_sales.parquet"
     folder.mkdir(parents=True)
 
     def sales_after(*file_names):
@@ -193,9 +203,9 @@ def test_a_folder_is_streamed_in_place_and_later_files_are_picked_up(spark, tmp_
         orders = stream_jobs.stream_sales_orders(spark, str(folder.parent), warehouse.folder)
         return rows_of(orders, "total_sales")
 
-    assert sales_after("a", "b", "c") == [(30,)]
-    assert len(warehouse.live["SalesOrders"].commits()) == 3
-    assert sales_after("d") == [(40,)]
+    assert sales_after(*"abcdef") == [(60,)]
+    assert len(warehouse.live["SalesOrders"].commits()) == batches
+    assert sales_after("g") == [(70,)]
     assert not (tmp_path / "warehouse/_feeds").exists()
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from salesmart.functions.fields import count_fields, split_fields
-from salesmart.functions.parsing import amount, bare_cost, long_date, whole_number
+from salesmart.functions.parsing import MONTHS, amount, bare_cost, long_date, whole_number
 from salesmart.operators import cleaning
 
 MARCH_5 = date(2019, 3, 5)
@@ -84,6 +84,23 @@ def test_dates_do_not_depend_on_the_session(frame, configure, policy):
     assert read(frame, long_date, expected) == expected
 
 
+def test_every_day_number_of_every_month_in_any_case(frame):
+    def day_or_none(*parts):
+        try:
+            return date(*parts)
+        except ValueError:
+            return None
+
+    expected = {
+        f"{spelling} {day}, {year}": day_or_none(year, month, day)
+        for month, name in enumerate(MONTHS, start=1)
+        for spelling in (name, name.upper(), name.swapcase(), name[:2] + name[2:].upper())
+        for day in range(33)
+        for year in (1900, 2000)
+    }
+    assert read(frame, long_date, expected) == expected
+
+
 @given(st.lists(st.text("0123456789" * 3 + "$,.-+ e", max_size=18), min_size=200))
 def test_amounts_agree_with_decimal_arithmetic(frame, texts):
     def expected(text):
@@ -96,7 +113,7 @@ def test_amounts_agree_with_decimal_arithmetic(frame, texts):
     assert read(frame, amount, texts) == {text: expected(text) for text in texts}
 
 
-@pytest.mark.parametrize("delimiter", ["\t", ",", "|", "^", "-", "\\"])
+@pytest.mark.parametrize("delimiter", ["\t", ",", "|", "^", "-", "\\", "é"])
 @given(st.lists(st.lists(st.text('ab "\t,|\\é', max_size=4), min_size=2, max_size=5), min_size=50))
 def test_fields_of_quoted_lines(frame, delimiter, records):
     def line(record):
