@@ -27,7 +27,9 @@ MONTHS = (
 
 _AMOUNT = r"\A[ $,.+-]*[0-9][0-9 $,.]*\z"
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
-_LONG_DATE = rf"\A(?:[A-Za-z]++, )?(?i:{'|'.join(MONTHS)}) [0-9][0-9]?, (?!0000)[0-9]{{4}}\z"
+_UP_TO_DAY = rf"\A(?:[A-Za-z]++, )?(?i:{'|'.join(MONTHS)}) "
+_AFTER_DAY = r", (?!0000)[0-9]{4}\z"
+_LONG_DATE = f"{_UP_TO_DAY}[0-9][0-9]?{_AFTER_DAY}"
 # The months' first three letters in every mix of cases, twelve at a time and the usual ones first.
 # Finding a name in this list is faster than changing its case.
 _SHORT_MONTHS = ",".join(
@@ -75,9 +77,20 @@ def is_missing(text: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Co
     return F.coalesce(column(text).isin(*tokens), F.lit(False))
 
 
+# Per parser, a pattern for the usual values, all of which it can read.
+_SURELY_READABLE = {
+    amount: r"\A-?\$?[0-9][0-9,]{0,12}+(?:\.[0-9]*+)?\z",
+    whole_number: r"\A-?[0-9]{1,9}+\z",
+    long_date: f"{_UP_TO_DAY}(?:1[0-9]|2[0-8]|[1-9]){_AFTER_DAY}",
+}
+
+
 def is_unreadable(text: Column | str, parser: Parser) -> Column:
-    """True where there is text and the parser cannot read it."""
-    return column(text).isNotNull() & parser(text).isNull()
+    """True where there is text and the parser cannot read it. Only unusual values are parsed."""
+    in_doubt = column(text).isNotNull()
+    if parser in _SURELY_READABLE:
+        in_doubt &= ~column(text).rlike(_SURELY_READABLE[parser])
+    return in_doubt & parser(text).isNull()
 
 
 def read_or_fail(name: str, parser: Parser) -> Column:

@@ -1,7 +1,8 @@
 """Geocoding free text such as ``Springfield, Ill., USA``, ``USA Springfield`` or ``Springfeld IL``.
 
-Every run of words in a text is tried as the city, by an equi-join with the gazetteer. The other
-words should then spell or abbreviate that entry's state and country, in any order.
+Most texts spell their parts out, and a single lookup on their words finds them. In the others,
+every run of words is tried as the city, by an equi-join with the gazetteer. The remaining words
+should then spell or abbreviate that entry's state and country, in any order.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from salesmart.geo.geocoding import best_entries
 from salesmart.geo.spelling import near_spellings
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import SALT, lookup, salt_hot_keys
+from salesmart.operators.rows import stack
 from salesmart.runtime import materialize
 
 # Accented letters, and the plain letters that people type for them.
@@ -31,8 +33,11 @@ COUNTRY_ALIASES = {
 }
 # A misspelt city may have one edit for this many characters, and two at most.
 CHARACTERS_PER_EDIT = 4
+# A name that cities in many states share, and many texts ask for, is weighed by several tasks.
+TEXTS_PER_SALT = 200
 
 _REGION = ("state", "country")
+_MATCH = ("entry", "edit_count", "state_matched", "country_matched", "unmatched_words")
 
 
 def _translated(word: Column, table: dict[str, str]) -> Column:
@@ -47,6 +52,28 @@ def _words(text: str) -> Column:
     return F.transform(words, lambda word: F.coalesce(_translated(word, SHORT_FORMS), word))
 
 
+def _spelt_out(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to each text the ``match`` whose words are just its own, in any order, if any."""
+
+    def in_any_order(words: Column) -> Column:
+        return F.array_join(F.sort_array(words), " ").alias("words")
+
+    def wording(*parts: str) -> Column:
+        named = (
+            (F.lit(part in parts) & (F.size(part) > 0)).alias(f"{part}_matched") for part in _REGION
+        )
+        return F.struct(in_any_order(F.concat(F.split("known", " "), *parts)), *named)
+
+    wordings = F.array(wording(), wording("state"), wording("country"), wording(*_REGION))
+    best = (
+        entries.select("entry", F.inline(wordings))
+        .withColumns({"edit_count": F.lit(0), "unmatched_words": F.lit(0)})
+        .groupBy("words")
+        .agg(F.max(F.struct(*_MATCH)).alias("match"))
+    )
+    return lookup(texts.select("text", in_any_order(_words("text"))), best, "words").drop("words")
+
+
 def _evidence(word: Column, name: Column) -> Column:
     """3 for a word of the name, 2 for initials or a word's start, 1 for a code like TX, else 0."""
     spelt = F.array_join(name, " ")
@@ -80,8 +107,12 @@ def _word_runs(texts: DataFrame, longest: Column) -> DataFrame:
     )
 
 
-def _most_likely(candidates: DataFrame) -> DataFrame:
-    """Per text, the best candidate among those that explain all its words or have its state."""
+def _most_likely(runs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per text, the best entry of a ``known`` city that explains all its words or has its state."""
+    runs, entries = salt_hot_keys(
+        runs, entries, ["known"], spread_by="text", rows_per_salt=TEXTS_PER_SALT
+    )
+    candidates = runs.join(entries, ["known", SALT])
 
     def weigh(word: Column) -> Column:
         return F.struct(*(_evidence(word, F.col(part)).alias(part) for part in _REGION))
@@ -100,9 +131,8 @@ def _most_likely(candidates: DataFrame) -> DataFrame:
     )
     plausible = (F.col("unmatched_words") == 0) | F.col("state_matched")
     rank = F.struct(-F.col("unmatched_words"), -F.col("edit_count"), "strength", "entry")
-    match = F.struct("entry", "edit_count", "state_matched", "country_matched", "unmatched_words")
-    best = scored.groupBy("text").agg(F.max_by(match, F.when(plausible, rank)).alias("match"))
-    return best.where(F.col("match").isNotNull())
+    best = F.max_by(F.struct(*_MATCH), F.when(plausible, rank))
+    return scored.groupBy("text").agg(best.alias("match")).where(F.col("match").isNotNull())
 
 
 def geocode_free_text(rows: DataFrame, text: str, gazetteer: DataFrame) -> DataFrame:
@@ -118,21 +148,24 @@ def geocode_free_text(rows: DataFrame, text: str, gazetteer: DataFrame) -> DataF
         _words("_country").alias("country"),
         "entry",
     )
-    entries = materialize(entries, "entries")
+    entries = materialize(entries, "entries").where(F.col("known") != "")
     longest = entries.agg(F.max(F.size(F.split("known", " ")))).scalar()
     texts = rows.select(F.col(text).alias("text")).distinct()
-    runs = materialize(_word_runs(texts, longest), "word-runs")
+    texts = materialize(_spelt_out(texts, entries), "texts")
+    is_found = F.col("match").isNotNull()
 
+    runs = materialize(_word_runs(texts.where(~is_found), longest), "word-runs")
     spelt_alike = runs.withColumns({"known": F.col("asked"), "edit_count": F.lit(0)})
-    exact = materialize(_most_likely(spelt_alike.join(entries, "known")), "exact-matches")
+    exact = materialize(_most_likely(spelt_alike, entries), "exact-matches")
 
     unresolved = runs.join(exact, "text", "left_anti")
     spellings = near_spellings(unresolved, entries, [], max_edits=2).where(
         F.col("edit_count") * CHARACTERS_PER_EDIT <= F.length("asked")
     )
-    near = _most_likely(lookup(unresolved, spellings, "asked", "inner").join(entries, "known"))
+    respelt = materialize(lookup(unresolved, spellings, "asked", "inner"), "near-spellings")
+    near = _most_likely(respelt, entries)
 
-    matches = exact.unionByName(near).select(
+    matches = stack([texts.where(is_found), exact, near]).select(
         F.col("text").alias(text),
         "match.entry.place_id",
         F.col("match.entry.city").alias("matched_city"),

@@ -12,7 +12,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from salesmart.functions.fields import count_fields, split_fields
-from salesmart.functions.parsing import MONTHS, amount, bare_cost, long_date, whole_number
+from salesmart.functions.parsing import (
+    MONTHS,
+    amount,
+    bare_cost,
+    is_unreadable,
+    long_date,
+    whole_number,
+)
 from salesmart.operators import cleaning
 
 MARCH_5 = date(2019, 3, 5)
@@ -113,6 +120,17 @@ def test_amounts_agree_with_decimal_arithmetic(frame, texts):
     assert read(frame, amount, texts) == {text: expected(text) for text in texts}
 
 
+@pytest.mark.parametrize("parser", READABLE)
+def test_unreadable_means_that_the_parser_gives_null(frame, parser):
+    starts, ends = ("", "-", "$", "-$", "$-"), ("", ".", ",", ".99999", "..", ".5,")
+    texts = [start + "9" * size + end for start in starts for size in range(16) for end in ends]
+    texts += [f"{name} {day}, 2019" for name in MONTHS for day in range(33)]
+    texts += [*READABLE[parser], *UNREADABLE[parser]]
+    expected = {text: value is None for text, value in read(frame, parser, texts).items()}
+    found = read(frame, lambda text: is_unreadable(text, parser), [*texts, None])
+    assert found == expected | {None: False}
+
+
 @pytest.mark.parametrize("delimiter", ["\t", ",", "|", "^", "-", "\\", "é"])
 @given(st.lists(st.lists(st.text('ab "\t,|\\é', max_size=4), min_size=2, max_size=5), min_size=50))
 def test_fields_of_quoted_lines(frame, delimiter, records):
