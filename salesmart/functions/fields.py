@@ -32,30 +32,42 @@ def _unquote(field: Column) -> Column:
     return F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
 
 
+def _without_quotes(line: Column) -> Column:
+    return F.replace(line, F.lit('"'))
+
+
+def _is_plainly_quoted(line: Column, delimiter: str) -> Column:
+    """Whether every field is quoted and none holds a quote or a delimiter, as is common."""
+    quote = F.lit('"')
+    requoted = F.replace(_without_quotes(line), F.lit(delimiter), F.lit(f'"{delimiter}"'))
+    return line.startswith(quote) & (line == F.concat(quote, requoted, quote))
+
+
 def split_fields(line: Column | str, delimiter: str) -> Column:
     """The line's fields, however many there are.
 
     A field that starts with a quote runs to its closing quote; inside, delimiters are data and two
-    quotes are one. Other quotes, and backslashes, are data. Only the lines with a doubled quote are
-    unquoted field by field, which is the slowest of the three ways.
+    quotes are one. Other quotes, and backslashes, are data. Each line takes the cheapest way that
+    suits it, and only one with a doubled quote is unquoted field by field.
     """
     line, stop = column(line), _pattern_for(delimiter)
     # A field without its quotes: the opening one is skipped only if a closing one ends the field.
     bare = f'(?:"(?={_INSIDE}"{stop}))?((?<="){_INSIDE}|[^{stop}]*+)"?'
     return (
         F.when(~line.contains('"'), F.split(line, stop))
+        .when(_is_plainly_quoted(line, delimiter), F.split(_without_quotes(line), stop))
         .when(~line.contains('""'), _matches(line, delimiter, bare))
         .otherwise(F.transform(_raw_fields(line, delimiter), _unquote))
     )
 
 
 def count_fields(line: Column | str, delimiter: str) -> Column:
-    """The size of ``split_fields``, without building the fields of a line that has no quotes."""
+    """The size of ``split_fields``, by counting delimiters wherever none of them is data."""
     line = column(line)
     removed_bytes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(delimiter)))
     delimiters = (removed_bytes / len(delimiter.encode())).cast("int")
-    quoted_count = F.size(_raw_fields(line, delimiter))
-    return F.when(line.contains('"'), quoted_count).otherwise(delimiters + 1)
+    countable = ~line.contains('"') | _is_plainly_quoted(line, delimiter)
+    return F.when(countable, delimiters + 1).otherwise(F.size(_raw_fields(line, delimiter)))
 
 
 def ends_in_quotes(line: Column | str, delimiter: str) -> Column:

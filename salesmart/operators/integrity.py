@@ -139,13 +139,14 @@ def restrict_delete(
 
     Returns the key, the ``child_count`` that blocks it and the ``outcome``.
     """
-    usage = child.groupBy(column(key)).agg(F.count("*").alias("child_count"))
+    usage = child.groupBy(column(key).alias("_used")).agg(F.count("*").alias("child_count"))
     asked = requests.select(column(key)).dropna().distinct()
     found = F.col("_found")
     blockers = count_or_zero(F.when(found, F.col("child_count")))
     outcome = F.when(~found, "not_found").when(blockers > 0, "refused").otherwise("deleted")
+    # Plain equality would push a null check down to the child, and so compute a derived key twice.
     return (
         flag_key_in(asked, parent, key, "_found")
-        .join(usage, key, "left")
+        .join(usage, column(key).eqNullSafe(F.col("_used")), "left")
         .select(column(key), blockers.alias("child_count"), outcome.alias("outcome"))
     )

@@ -42,15 +42,17 @@ def band_occupancy(products: DataFrame) -> DataFrame:
     """Every band with the number of products in it and their lowest and highest cost."""
     usage = (
         banded_products(products)
-        .groupBy("cost_break_id")
+        .groupBy(F.col("cost_break_id").alias("band"))
         .agg(
             F.count("*").alias("product_count"),
             F.min("cost_value").alias("lowest_cost"),
             F.max("cost_value").alias("highest_cost"),
         )
     )
+    # Plain equality would push a null check down to the scan, which reads each cost once per band.
     return (
         cost_breaks(products.sparkSession)
-        .join(usage, "cost_break_id", "left")
+        .join(usage, F.col("cost_break_id").eqNullSafe(F.col("band")), "left")
+        .drop("band")
         .withColumn("product_count", count_or_zero("product_count"))
     )

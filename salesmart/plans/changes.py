@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.model import PRODUCT
 from salesmart.operators import changes, history
+from salesmart.operators.enforcement import PARENT_KEYS
 from salesmart.operators.orders import apply_order_changes
 from salesmart.operators.products import assign_cost_break
 from salesmart.operators.targets import ATTAINMENT_COLUMNS, rescore_targets, target_attainment
@@ -33,7 +34,7 @@ def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _store_model(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Store the masters and then the fact, whose order summary marks the model as complete."""
+    """Store the masters, the fact and its order summary."""
     masters = {master: table.distinct() for master, table in inputs.masters().items()}
     masters[PRODUCT] = assign_cost_break(masters[PRODUCT])
     writes = (functools.partial(warehouse[m.name].replace, table) for m, table in masters.items())
@@ -51,7 +52,7 @@ def apply_change_log(
     meets its constraints. A warehouse without a model gets one from the input tables first.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    if not warehouse["SalesOrders"].exists():
+    if not all(warehouse[name].exists() for name in ("Sales", *PARENT_KEYS)):
         _store_model(inputs, warehouse)
     upkeep.apply_changes(warehouse, inputs["change_log"])
     return warehouse["Sales"].read()

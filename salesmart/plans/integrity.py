@@ -15,7 +15,7 @@ from salesmart.operators.orders import ORDER_KEY, sales_orders
 from salesmart.operators.products import banded_products, cost_breaks
 from salesmart.operators.rows import stack
 from salesmart.operators.sales import composite_key, type_sales
-from salesmart.runtime import concurrently
+from salesmart.runtime import concurrently, materialize
 from salesmart.sources.inputs import Inputs
 from salesmart.sources.warehouse import Warehouse
 
@@ -104,6 +104,7 @@ def restrict_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
         delete_requests(inputs["change_log"], "CostBreaks", key),
         key,
     )
+    decisions = materialize(decisions, "decisions")
     remaining = without_key_in(bands, decisions.where(F.col("outcome") == "deleted"), key)
     Warehouse(spark, output_dir)["CostBreaks"].replace(remaining.drop(key))
     return decisions.withColumnRenamed("child_count", "product_count")

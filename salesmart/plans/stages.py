@@ -63,7 +63,7 @@ def store_sales_fact(
     def store_fact_and_orders() -> DataFrame:
         fact = warehouse["Sales"].replace(sales.accepted_lines(screened), label)
         orders = warehouse["SalesOrders"].replace(sales_orders(fact), label)
-        orphans = integrity.foreign_key_violations(fact, {ORDER_KEY: orders})
+        orphans = fact.groupBy(ORDER_KEY).count().join(orders, ORDER_KEY, "left_anti")
         integrity.require_none(orphans, "Sales lines have no order")
         return fact
 

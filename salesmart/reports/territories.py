@@ -1,6 +1,6 @@
 """Reports on territories over the periods of the master calendar."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import periods
@@ -11,6 +11,10 @@ from salesmart.runtime import materialize
 
 TERRITORY = "sales_territory_key"
 
+# The hierarchy from the top, and the name of the level that keeps none, one or more of its columns.
+_HIERARCHY = ["territory_group", "country", TERRITORY]
+_LEVELS = ["total", "group", "country", "territory"]
+
 # Per grain, the label of a date's period and that of the period before.
 _GRAINS = {
     "week": (periods.week_name, periods.prior_week),
@@ -83,33 +87,58 @@ def period_sales_comparison(lines: DataFrame) -> DataFrame:
     )
 
 
-def territory_sales_rollup(lines: DataFrame, territories: DataFrame) -> DataFrame:
-    """Each quarter's sales, orders and active resellers at every level of the territory hierarchy.
+def _first_appearances(lines: DataFrame, territories: DataFrame) -> DataFrame:
+    """Per quarter and territory, its ``ids`` of orders or of resellers by ``new_from``.
 
-    Lines shrink to one row per order and reseller before the rollup multiplies them by its levels.
+    That is the depth of the hierarchy from which on an id is not yet counted for another territory.
+    So distinct counts become sums, and no line is repeated for every level of the rollup. The
+    window sees at most one row per territory.
     """
-    hierarchy = ["territory_group", "country", TERRITORY]
-    levels = ["total", "group", "country", "territory"]
-    quarter = F.trunc("order_date", "quarter").alias("quarter")
-    orders = lines.groupBy(quarter, TERRITORY, "sales_order_number", "reseller_key").agg(
-        F.sum("sales_amount").alias("sales")
+    both_ids = "stack(2, 'order', sales_order_number, sales_amount, 'reseller', reseller_key, NULL)"
+    ids = (
+        lines.withColumn("quarter", F.trunc("order_date", "quarter"))
+        .selectExpr("quarter", TERRITORY, f"{both_ids} AS (kind, id, sales)")
+        .groupBy("quarter", TERRITORY, "kind", "id")
+        .agg(F.sum("sales").alias("sales"))
     )
-    placed = lookup(orders, territories.select(*hierarchy).distinct(), TERRITORY, "inner")
-    sets = [["quarter", *hierarchy[:depth]] for depth in range(len(levels))]
-    depth = len(hierarchy) - F.bit_count(F.grouping_id())
+    places_of_id = Window.partitionBy("quarter", "kind", "id").orderBy(*_HIERARCHY)
+    before = F.col("before")
+    new_from = F.when(before.isNull(), 0)
+    for depth, name in enumerate(_HIERARCHY, start=1):
+        new_from = new_from.when(~before[name].eqNullSafe(F.col(name)), depth)
+    return (
+        lookup(ids, territories.select(*_HIERARCHY).distinct(), TERRITORY, "inner")
+        .withColumn("before", F.lag(F.struct(*_HIERARCHY)).over(places_of_id))
+        .groupBy("quarter", *_HIERARCHY, "kind", new_from.alias("new_from"))
+        .agg(F.count("id").alias("ids"), F.sum("sales").alias("sales"))
+    )
+
+
+def territory_sales_rollup(lines: DataFrame, territories: DataFrame) -> DataFrame:
+    """Each quarter's sales, orders and active resellers at every level of the hierarchy."""
+    depths = range(len(_LEVELS))
+    depth = len(_HIERARCHY) - F.bit_count(F.grouping_id())
+
+    def distinct(kind: str) -> Column:
+        ids = F.when(F.col("kind") == kind, F.col("ids"))
+        per_depth = (F.sum(F.when(F.col("new_from") <= at, ids)) for at in depths)
+        return count_or_zero(F.get(F.array(*per_depth), depth))
+
+    sets = [["quarter", *_HIERARCHY[:at]] for at in depths]
     return (
-        placed.groupingSets(sets, "quarter", *hierarchy)
+        _first_appearances(lines, territories)
+        .groupingSets(sets, "quarter", *_HIERARCHY)
         .agg(
-            F.get(F.lit(levels), depth).alias("rollup_level"),
+            F.get(F.lit(_LEVELS), depth).alias("rollup_level"),
             money_total("sales").alias("total_sales"),
-            F.countDistinct("sales_order_number").alias("order_count"),
-            F.countDistinct("reseller_key").alias("reseller_count"),
+            distinct("order").alias("order_count"),
+            distinct("reseller").alias("reseller_count"),
         )
         .where(F.col("quarter").isNotNull())
         .select(
             periods.quarter_name("quarter").alias("quarter_name"),
             "rollup_level",
-            *hierarchy,
+            *_HIERARCHY,
             "total_sales",
             "order_count",
             "reseller_count",

@@ -59,8 +59,8 @@ def catch_up(inputs: Inputs, table: str, warehouse: Warehouse, name: str, job: S
     """Run a streaming job over the rows of an input table that it has not seen yet.
 
     A table that is a folder is streamed where it lies, and a later call takes the files that were
-    added since. A stream can neither watch a single file nor take it in several batches, so such a
-    table is first cut into a feed, which is kept in the warehouse under ``name``.
+    added since. A stream can neither watch a single file nor take it in several batches, so any
+    other table is cut once into a feed, which is kept in the warehouse under ``name``.
     """
     spark, path = inputs.spark, inputs.path(table)
 

@@ -134,9 +134,8 @@ def test_postal_areas_of_every_place(spark, awkward_folder, scale):
     for *place, _, _, _, wkt in run_sql(folder, geo_sql.POSTAL_BOUNDARIES)[1]:
         rings[tuple(place)].append(parse_polygons(wkt)[0][0])
     shapes = geo.dissolve_polygons(spark, folder).collect()
-    assert {shape[:3]: shape.ring_count for shape in shapes} == {
-        p: len(r) for p, r in rings.items()
-    }
+    ring_counts = {place: len(of_place) for place, of_place in rings.items()}
+    assert {shape[:3]: shape.ring_count for shape in shapes} == ring_counts
     for shape in shapes:
         assert_union(rings[shape[:3]], *shape[4:])
 
@@ -193,9 +192,8 @@ def test_known_repairs(table):
     relations.append({"relation_id": -1, "members": [way(*square(0, 0), role="inner")]})
     repaired = sorted(repair_shapes(table("map_relations", *relations)).collect())
     found = [(r.gaps_bridged, r.part_count, r.hole_count, r.shape_area) for r in repaired]
-    assert dict(zip(REPAIRS, found, strict=True)) == {
-        name: case[1:] for name, case in REPAIRS.items()
-    }
+    expected = {name: case[1:] for name, case in REPAIRS.items()}
+    assert dict(zip(REPAIRS, found, strict=True)) == expected
     assert repaired[1].widest_gap == pytest.approx(0.1)
 
 

@@ -139,9 +139,8 @@ def test_suggestions_beat_the_most_popular_products(spark, folder):
     popular = sorted(products, key=lambda product: (-buyers[product], product))
 
     suggested = defaultdict(list)
-    for reseller, number, product, hit in sorted(
-        learning.recommend_products(spark, folder).collect()
-    ):
+    found = learning.recommend_products(spark, folder).collect()
+    for reseller, number, product, hit in sorted(found):
         suggested[reseller].append(product)
         assert number == len(suggested[reseller]) and hit == (product in later[reseller])
     assert set(suggested) <= set(earlier)
@@ -192,9 +191,8 @@ def other_future(spark, tmp_path_factory):
     ],
 )
 def test_models_repeat_exactly_and_never_see_the_future(spark, other_future, job, learned):
-    assert rows_of(job(spark, other_future), *learned) == rows_of(
-        job(spark, data_folder("sf0.001")), *learned
-    )
+    usual = rows_of(job(spark, data_folder("sf0.001")), *learned)
+    assert rows_of(job(spark, other_future), *learned) == usual
 
 
 def test_segments_repeat_under_other_partitioning(spark, configure):

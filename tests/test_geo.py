@@ -230,18 +230,14 @@ def maps(table):
     area = {"country": "Canada", "area_name": "North", "area_admin_level": 4}
     entry = {"state_province": "north", "country": "CANADA", "latitude": 0.0, "longitude": 5.0}
     bounded = {"boundary": "administrative", "name": "Bounded"}
+    relations = [
+        {"relation_id": 1, "tags": bounded, "members": [way((0, 0), (1, 0), (0, 1))]},
+        {"relation_id": 2, "tags": {"addr:postcode": "a 1"}, "members": [way(*square(0, 0))]},
+        {"relation_id": 3, "tags": {"addr:postcode": "A1"}, "members": [way(*square(1, 0))]},
+    ]
     return enrichment.MapTables(
         table("gazetteer", *(entry | {"place_id": 1, "city": city} for city in ("Bounded", "Dot"))),
-        table(
-            "map_relations",
-            area | {"relation_id": 1, "tags": bounded, "members": [way((0, 0), (1, 0), (0, 1))]},
-            area | {
-                "relation_id": 2, "tags": {"addr:postcode": "a 1"}, "members": [way(*square(0, 0))]
-            },
-            area | {
-                "relation_id": 3, "tags": {"addr:postcode": "A1"}, "members": [way(*square(1, 0))]
-            },
-        ),
+        table("map_relations", *(area | relation for relation in relations)),
         table("address_nodes", area | {"tags": {"addr:city": "Posted", "addr:postcode": "A 1"}}),
     )
 

@@ -134,14 +134,15 @@ def test_unreadable_means_that_the_parser_gives_null(frame, parser):
 @pytest.mark.parametrize("delimiter", ["\t", ",", "|", "^", "-", "\\", "é"])
 @given(st.lists(st.lists(st.text('ab "\t,|\\é', max_size=4), min_size=2, max_size=5), min_size=50))
 def test_fields_of_quoted_lines(frame, delimiter, records):
-    def line(record):
+    def line(record, quoting):
         text = io.StringIO()
-        csv.writer(text, delimiter=delimiter, lineterminator="").writerow(record)
+        csv.writer(text, delimiter=delimiter, quoting=quoting, lineterminator="").writerow(record)
         return text.getvalue()
 
-    lines = frame("line string", *((line(record),) for record in records))
+    styles = (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
+    lines = frame("line string", *((line(r, style),) for style in styles for r in records))
     found = lines.select(split_fields("line", delimiter), count_fields("line", delimiter)).collect()
-    assert found == [(record, len(record)) for record in records]
+    assert found == [(record, len(record)) for record in records] * len(styles)
 
 
 def test_stray_quotes_and_very_long_fields(frame):
@@ -150,6 +151,7 @@ def test_stray_quotes_and_very_long_fields(frame):
         'a "b,c" d': ['a "b', 'c" d'],
         '"open,x': ['"open', "x"],
         '"",': ["", ""],
+        '"","a",""': ["", "a", ""],
         '"' + 'x"",' * 50_000 + '",y': ['x",' * 50_000, "y"],
     }
     assert read(frame, lambda text: split_fields(text, ","), expected) == expected

@@ -39,12 +39,13 @@ def test_all_foreign_keys_are_checked_in_one_scan_of_the_lines(plan):
 
 
 @pytest.mark.parametrize(
-    "job", [
+    "job",
+    [
         cleaning.retype_columns,
         cleaning.normalize_missing,
         geo.outer_rings,
         geo.simplify_boundaries,
-    ]
+    ],
 )
 def test_work_within_a_row_needs_no_shuffle(plan, job):
     assert "Exchange" not in steps(plan(job))
