@@ -80,11 +80,11 @@ def _evidence(word: Column, name: Column) -> Column:
     initials = F.array_join(F.transform(name, lambda part: F.left(part, F.lit(1))), "")
     begins = F.exists(name, lambda part: part.startswith(word))
     known = _translated(word, COUNTRY_ALIASES).eqNullSafe(spelt)
-    contracted = (F.length(word) <= 3) & F.like(spelt, F.regexp_replace(word, "(.)", "$1%"))
+    is_code = (F.length(word) <= 3) & F.like(spelt, F.regexp_replace(word, "(.)", "$1%"))
     return (
         F.when(F.array_contains(name, word), 3)
         .when(begins | known | (word == initials), 2)
-        .when(contracted, 1)
+        .when(is_code, 1)
         .otherwise(0)
     )
 

@@ -88,10 +88,10 @@ def links_within(places: DataFrame, key: str, reach_km: float) -> DataFrame:
     links = [lookup(members, leaders, "cube").drop("cube")]
     pairs, tops = _neighbouring_cubes(boxes), ["top_a", "top_b"]
     for depth in itertools.count(1):
-        judged = pairs.where(may_link).select(*tops, "a.cube", "b.cube", must_link)
-        judged = materialize(judged.toDF(*tops, "cube_a", "cube_b", "linked"), "cube-pairs")
-        links.append(judged.where("linked").select(*tops))
-        undecided = judged.join(links[-1], tops, "left_anti")
+        near = pairs.where(may_link).select(*tops, "a.cube", "b.cube", must_link)
+        near = materialize(near.toDF(*tops, "cube_a", "cube_b", "linked"), "cube-pairs")
+        links.append(near.where("linked").select(*tops))
+        undecided = near.join(links[-1], tops, "left_anti")
         if undecided.isEmpty():
             return stack(part.toDF("a", "b") for part in links)
         finer = _boxes(points, side, depth)

@@ -2,7 +2,7 @@
 
 A database checks each change against the tables as they are at that moment. Changes to sales lines
 never affect a master, so the same verdicts follow from the masters' history alone, and a log of any
-length can be judged at once.
+length can be screened at once.
 """
 
 from collections.abc import Mapping
@@ -55,7 +55,7 @@ def _flag_parent_then(
     return lookup(lines, lifetimes, master.key).withColumn(flag, held).drop("_lifetime")
 
 
-def judge_changes(changes: DataFrame, masters: Mapping[Master, DataFrame]) -> DataFrame:
+def screen_changes(changes: DataFrame, masters: Mapping[Master, DataFrame]) -> DataFrame:
     """Each change of a log without repeats, with the ``reason`` to refuse it, if there is one.
 
     Only a written line can be refused: for a ``missing_order_number``, an ``unreadable_value``, or

@@ -14,7 +14,7 @@ from salesmart.runtime import concurrently
 from salesmart.sources.warehouse import Warehouse
 
 # The tables that record which deliveries and which changes the fact has taken in.
-DELIVERY_LEDGER, CHANGE_LEDGER = "LoadedDeliveries", "JudgedChanges"
+DELIVERY_LEDGER, CHANGE_LEDGER = "LoadedDeliveries", "ScreenedChanges"
 
 
 def master_key_violations(masters: Mapping[Master, DataFrame], *, allow_copies: bool) -> DataFrame:

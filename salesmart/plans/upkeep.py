@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.model import MASTERS, PRODUCT, SALES_COLUMNS, Master
 from salesmart.operators import sales
 from salesmart.operators.changes import VERSION, delete_requests, upsert_products, upsert_sales
-from salesmart.operators.enforcement import flag_cascaded, judge_changes
+from salesmart.operators.enforcement import flag_cascaded, screen_changes
 from salesmart.operators.joins import without_key_in
 from salesmart.operators.orders import apply_order_additions, sales_orders
 from salesmart.operators.rows import stack
@@ -91,13 +91,13 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """
     ledger, unseen = warehouse[CHANGE_LEDGER], changes.distinct()
     if ledger.exists():
-        # New changes are judged against the masters, so those must have taken in all earlier ones.
+        # New changes are screened against the masters, so those must have taken in all earlier ones.
         _apply_last_entry(warehouse)
         unseen = unseen.join(ledger.read(), "change_id", "left_anti")
     unseen = materialize(unseen, "new-changes")
     if not ledger.exists() or not unseen.isEmpty():
-        judged = judge_changes(unseen, stored_masters(warehouse))
-        ledger.append(judged, f"changes.{len(ledger.commits()) + 1}")
+        screened = screen_changes(unseen, stored_masters(warehouse))
+        ledger.append(screened, f"changes.{len(ledger.commits()) + 1}")
         _apply_last_entry(warehouse)
     return ledger.read()
 

@@ -26,7 +26,7 @@ def modelled(table, warehouse):
     return warehouse
 
 
-def test_each_change_is_judged_by_the_masters_of_its_moment(table, modelled):
+def test_each_change_is_screened_by_the_masters_of_its_moment(table, modelled):
     log = [
         change(1, "Sales", "update", "A.1", sale("A", quantity="many")),
         change(2, "Sales", "insert", None, sale("too early", "3")),
@@ -40,9 +40,9 @@ def test_each_change_is_judged_by_the_masters_of_its_moment(table, modelled):
         change(10, "Sales", "insert", None, sale("D", "3")),
         change(11, "Sales", "insert", None, sale(None)),
     ]
-    judged = apply_changes(modelled, table("change_log", *reversed(log), *log))
+    screened = apply_changes(modelled, table("change_log", *reversed(log), *log))
 
-    assert sorted(rows_of(judged.dropna(subset="reason"), "change_id", "reason")) == [
+    assert sorted(rows_of(screened.dropna(subset="reason"), "change_id", "reason")) == [
         (1, "unreadable_value"),
         (2, "unknown_parent"),
         (8, "unknown_parent"),
@@ -63,7 +63,7 @@ def test_each_change_is_judged_by_the_masters_of_its_moment(table, modelled):
     assert rows_of(modelled["Product"].read(), "cost_break_id") == [(2,), (None,), (None,)]
 
 
-def test_an_interrupted_call_is_completed_before_newer_changes_are_judged(
+def test_an_interrupted_call_is_completed_before_newer_changes_are_screened(
     table, modelled, monkeypatch, tmp_path
 ):
     def crash(*_):
