@@ -91,7 +91,7 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """
     ledger, unseen = warehouse[CHANGE_LEDGER], changes.distinct()
     if ledger.exists():
-        # New changes are screened against the masters, so those must have taken in all earlier ones.
+        # New changes are screened against the masters, which must have taken in all earlier ones.
         _apply_last_entry(warehouse)
         unseen = unseen.join(ledger.read(), "change_id", "left_anti")
     unseen = materialize(unseen, "new-changes")
