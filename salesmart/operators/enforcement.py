@@ -58,8 +58,9 @@ def _flag_parent_then(
 def screen_changes(changes: DataFrame, masters: Mapping[Master, DataFrame]) -> DataFrame:
     """Each change of a log without repeats, with the ``reason`` to refuse it, if there is one.
 
-    Only a written line can be refused: for a ``missing_order_number``, an ``unreadable_value``, or
-    an ``unknown_parent`` at the time of the change. ``masters`` are the tables before the log.
+    A written line is refused for a ``missing_order_number``, an ``unreadable_value``, or an
+    ``unknown_parent`` at the time of the change. ``masters`` are the tables before the log. A
+    change to anything but the lines and their parents, such as a cost band, gets ``other_table``.
     """
     lines = written_sales(changes).select("change_id", "new_sale.*")
     for master, table in masters.items():
@@ -67,7 +68,9 @@ def screen_changes(changes: DataFrame, masters: Mapping[Master, DataFrame]) -> D
     orphaned = any_of(F.col(m.key).isNotNull() & ~F.col(f"_has_{m.key}") for m in masters)
     reason = F.coalesce(own_fault(), F.when(orphaned, "unknown_parent"))
     refused = lines.select("change_id", reason.alias("reason")).dropna()
-    return changes.join(refused, "change_id", "left")
+    other_table = F.when(~F.col("entity").isin("Sales", *PARENT_KEYS), "other_table")
+    screened = changes.join(refused, "change_id", "left")
+    return screened.withColumn("reason", F.coalesce("reason", other_table))
 
 
 def flag_cascaded(lines: DataFrame, changes: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ def test_each_change_is_screened_by_the_masters_of_its_moment(table, modelled):
         change(9, "SalesOrders", "delete", "D"),
         change(10, "Sales", "insert", None, sale("D", "3")),
         change(11, "Sales", "insert", None, sale(None)),
+        change(12, "CostBreaks", "delete", "8"),
     ]
     screened = apply_changes(modelled, table("change_log", *reversed(log), *log))
 
@@ -47,6 +48,7 @@ def test_each_change_is_screened_by_the_masters_of_its_moment(table, modelled):
         (2, "unknown_parent"),
         (8, "unknown_parent"),
         (11, "missing_order_number"),
+        (12, "other_table"),
     ]
     assert rows_of(modelled["Sales"].read(), "sales_order_key", "quantity") == [
         ("A.1", 1),
