@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
 from salesmart.operators.rows import stack
-from salesmart.runtime import materialize, ship_with_tasks
+from salesmart.runtime import materialize, release, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -38,7 +38,7 @@ def _pieces(batches: Batches, size: int) -> Iterator[np.ndarray]:
         yield np.hstack(waiting)
 
 
-def _lowest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``size`` - 1, the lowest node that the links connect each with."""
     label = np.arange(size)
     while (label[left] != label[right]).any():
@@ -54,7 +54,7 @@ def _propose_leaders(batches: Batches, piece_size: int) -> Batches:
     for a, b, hash_a, hash_b in _pieces(batches, piece_size):
         ranked = np.column_stack([np.r_[hash_a, hash_b], np.r_[a, b]])
         nodes, ends = np.unique(ranked, axis=0, return_inverse=True)
-        leaders = nodes[_lowest_linked(len(nodes), *np.split(ends.ravel(), 2))]
+        leaders = nodes[lowest_linked(len(nodes), *np.split(ends.ravel(), 2))]
         yield pa.record_batch({"node": nodes[:, 1], "leader": leaders[:, 1], "hash": leaders[:, 0]})
 
 
@@ -75,7 +75,9 @@ def _merge_neighbours(links: DataFrame, seed: int, piece_size: int) -> DataFrame
     )
     leaders = materialize(leaders, "leaders")
     names = leaders.groupBy("leader").agg(F.min("node").alias("group"))
-    return materialize(lookup(leaders, names, "leader").drop("leader"), "groups")
+    groups = materialize(lookup(leaders, names, "leader").drop("leader"), "groups")
+    release(leaders)
+    return groups
 
 
 def _simple_links(links: DataFrame) -> DataFrame:
@@ -92,17 +94,21 @@ def connected_components(links: DataFrame, piece_size: int = LINKS_PER_PIECE) ->
     merges = []
     while not links.isEmpty():
         merges.append(_merge_neighbours(links, len(merges), piece_size))
+        earlier = links
         for end in "ab":
             links = lookup(links, merges[-1].toDF(end, "group"), end)
             links = links.drop(end).withColumnRenamed("group", end)
         links = _simple_links(links)
+        release(earlier)
 
-    labels = (merges.pop() if merges else links).toDF("node", "component")
+    labels = merges.pop() if merges else links
     for groups in reversed(merges):
+        earlier = labels
         labelled = lookup(groups, labels.toDF("group", "component"), "group")
         component = F.coalesce("component", "group").alias("component")
         labels = materialize(labelled.select("node", component), "components")
-    return labels
+        release(earlier, groups)
+    return labels.toDF("node", "component")
 
 
 def with_component(nodes: DataFrame, key: str, links: DataFrame, name: str) -> DataFrame:

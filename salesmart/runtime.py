@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ _PARQUET_OPTIONS = {
 _SHAPE_OPTIONS = {"parquet.dictionary.page.size": str(64 << 20)}
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_folder_of_copy: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @functools.cache
@@ -49,6 +51,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/salesmart/{purpose}-{uuid.uuid4().hex}"
 
 
+def _remove_copy(spark: SparkSession, folder: str) -> None:
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of the block, the copies that ``materialize`` made within it.
@@ -62,8 +69,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            system, location = locate(spark, folder)
-            system.delete(location, True)
+            _remove_copy(spark, folder)
 
 
 def parquet_options(df: DataFrame) -> dict[str, str]:
@@ -80,7 +86,26 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.options(**parquet_options(df)).parquet(folder)
     _made_in_scope.get([]).append(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    copy = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _folder_of_copy[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that ``materialize`` returned and that nothing will read again."""
+    for copy in copies:
+        _remove_copy(copy.sparkSession, _folder_of_copy.pop(copy))
+
+
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Store what ``compute`` returns, and remove the copies that it made on the way."""
+    with scratch_scope(spark):
+        result = materialize(compute(), purpose)
+        _made_in_scope.get().remove(_folder_of_copy[result])
+    _made_in_scope.get([]).append(_folder_of_copy[result])
+    return result
 
 
 def shuffle_partitions(df: DataFrame) -> int:
