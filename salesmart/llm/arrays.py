@@ -68,8 +68,9 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 
 def piece_slices(values: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
-    """Cut texts or lists into runs of whole rows that hold about ``size`` bytes or elements."""
-    piece = bounds_of(lengths_of(values))[:-1] // size
+    """Runs of whole rows with about ``size`` bytes of texts, elements of lists, or structs."""
+    weights = np.ones(len(values)) if pa.types.is_struct(values.type) else lengths_of(values)
+    piece = bounds_of(weights)[:-1] // size
     cuts = [*np.flatnonzero(np.diff(piece, prepend=-1)).tolist(), len(values)]
     return (slice(start, end) for start, end in pairwise(cuts))
 

@@ -4,18 +4,39 @@ A job takes a session and the folder that holds ``documents.parquet`` and ``embe
 Where an operator returns texts, its job reports their digests, so that runs can be compared.
 """
 
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, jaccard, language, substrings
+from salesmart.llm import (
+    bpe,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    pii,
+    sharding,
+    substrings,
+    voronoi,
+)
 from salesmart.sources.folders import literal
 
+# The plain names of the three most common licenses, whose places the license report counts.
+BASE_SIGNATURES = ("@mit license", "@apache license", "@general public license")
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
     return spark.read.parquet(literal(f"{data_dir}/documents.parquet"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors: ``vec_id`` and ``embedding``."""
+    return spark.read.parquet(literal(f"{data_dir}/embeddings.parquet"))
+
+
 def is_held_out() -> Column:
     """Whether a document is in the fifth that no language is learned from. Null without an id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -26,6 +47,13 @@ def with_language(docs: DataFrame) -> DataFrame:
     return language.identify_language(docs, language.learn_languages(docs.where(~is_held_out())))
 
 
+def production_mix(docs: DataFrame) -> mixing.Mix:
+    """150% of the corpus, from sources that weigh 5, 2, 1 in turn and are read at most twice."""
+    return mixing.plan_mix(
+        docs, lambda sources: dict(zip(sources, cycle([5, 2, 1]))), budget=1.5, max_epochs=2
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 20 words or more, and what remains."""
     cleaned = substrings.remove_repeats(read_documents(spark, data_dir), window=20)
@@ -54,3 +82,70 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of each document, where 85% of equal 4-word shingles make a link."""
     return jaccard.jaccard_join(read_documents(spark, data_dir), width=4, threshold=0.85)
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector, at a resolution of 1/1024."""
+    rows = read_embeddings(spark, data_dir)
+    rows = rows.withColumn("embedding", voronoi.quantized("embedding", 1024))
+    return voronoi.top_inner_products(rows.where(F.col("vec_id") % 100 == 0), rows, k=10)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine of every fiftieth vector."""
+    rows = read_embeddings(spark, data_dir)
+    return neighbours.nearest_neighbours(rows.where(F.col("vec_id") % 50 == 0), rows, k=5)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the production mix takes from each document."""
+    return production_mix(read_documents(spark, data_dir)).usage()
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's certain spans, counted by kind and digested, and all of its spans."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs = read_documents(spark, data_dir)
+    return pii.find_personal_data(docs, pii.learn_span_model(docs)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(F.filter("spans", lambda span: span.certain)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shuffled shards of equal row counts, with its record size."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    records = read_documents(spark, data_dir).select(
+        "doc_id",
+        (F.octet_length(data).cast("bigint") + 8).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    return sharding.assign_shards(records, 24).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names one of the three most common licenses, and all of its labels."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    base = F.filter("matches", lambda match: match.signature.isin(*BASE_SIGNATURES))
+    return licenses.scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base.first_word).cast("bigint").alias("first_word"),
+        F.array_max(base.first_word).cast("bigint").alias("last_word"),
+        listed(base.label).alias("base_labels"),
+        listed(F.concat(base.label, "licenses.label")).alias("labels"),
+        F.coalesce(F.array_max("licenses.confidence"), F.lit(0.0)).alias("score"),
+    )
