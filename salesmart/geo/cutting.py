@@ -1,65 +1,68 @@
-"""Cutting the edges of a shape wherever they cross or touch, so that pieces meet only at ends.
+"""Snap rounding: cutting the edges of a shape into pieces that are equal or meet only at ends.
+
+Every corner and every crossing marks its nearest grid point. Each edge is then led through all
+marked points whose unit square it passes. That moves no edge by as much as a unit and never across
+a marked point, so borders that nearly coincide cannot leave crossings behind (Hobby, "Practical
+segment intersection with finite precision output", 1999).
 
 An edge is a struct ``x1, y1, x2, y2`` in grid units that points upwards, as ``grid.edges_of`` makes
-it. The arithmetic is written in SQL, where it reads as it would on paper.
+it. The arithmetic is exact and written in SQL, where it reads as it would on paper.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.geo import grid
 from salesmart.geo.grid import CELL
-from salesmart.geo.regions import Regions
+from salesmart.geo.regions import STRIPS, Regions
 from salesmart.runtime import shuffle_partitions
 
 
 def cut_edges(regions: Regions) -> DataFrame:
-    """Each distinct ``edge`` of a ``shape`` in pieces that no other edge of the shape cuts.
-
-    A piece runs from ``start`` to ``end``. Both are a point ``x``, ``y`` together with how far
-    ``along`` the edge it lies, from 0 to 1.
-    """
-    edges = (
-        regions.rows.selectExpr("shape", "explode(edges) AS edge")
-        .repartition(shuffle_partitions(regions.rows), "shape", "edge")
-        .distinct()
+    """The pieces ``x1, y1, x2, y2`` of each region's edges, with its ``shape`` and ``STRIPS``."""
+    owned = regions.rows.selectExpr("shape", *STRIPS, "explode(edges) AS edge")
+    edges = owned.select("shape", "edge").repartition(shuffle_partitions(owned), "shape", "edge")
+    boxed = edges.distinct().select(
+        "*",
+        grid.edge_level(F.col("edge")).alias("level"),
+        F.expr("least(edge.x1, edge.x2) AS min_x"),
+        F.expr("greatest(edge.x1, edge.x2) AS max_x"),
+        F.expr("edge.y1 AS min_y"),
+        F.expr("edge.y2 AS max_y"),
     )
-    first = "array(struct(0D AS along, edge.x1 AS x, edge.y1 AS y))"
-    last = "array(struct(1D AS along, edge.x2 AS x, edge.y2 AS y))"
+    levels = grid.levels_in(regions.edge_levels)
+    corners = boxed.selectExpr("shape", "stack(2, edge.x1, edge.y1, edge.x2, edge.y2) AS (x, y)")
+    marked = corners.union(_crossings(boxed, levels)).distinct()
+
+    first, last = (f"array(struct(0L AS along, edge.x{n} AS x, edge.y{n} AS y))" for n in "12")
     starts, ends = "slice(stops, 1, size(stops) - 1)", "slice(stops, 2, size(stops) - 1)"
     return (
-        edges.join(_cuts(_meeting_edges(edges, regions)), ["shape", "edge"], "left")
-        .selectExpr("shape", "edge", f"concat({first}, coalesce(cuts, array()), {last}) AS stops")
-        .selectExpr("shape", "edge", f"inline(arrays_zip({starts}, {ends})) AS (start, end)")
-        .where("start.x != end.x OR start.y != end.y")
+        owned.join(_stops(boxed, marked, levels), ["shape", "edge"], "left")
+        .withColumn("stops", F.expr(f"concat({first}, coalesce(stops, array()), {last})"))
+        .selectExpr("shape", *STRIPS, f"inline(arrays_zip({starts}, {ends})) AS (a, b)")
+        .selectExpr(
+            "shape",
+            *STRIPS,
+            "if(a.y = b.y, least(a.x, b.x), a.x) AS x1",
+            "a.y AS y1",
+            "if(a.y = b.y, greatest(a.x, b.x), b.x) AS x2",
+            "b.y AS y2",
+        )
     )
 
 
-def _side(edge: str, other: str, end: int) -> str:
-    """SQL: positive if end 1 or 2 of the other edge lies left of the edge, 0 if on its line."""
-    return (
-        f"(({edge}.x2 - {edge}.x1) * ({other}.y{end} - {edge}.y1)"
-        f" - ({edge}.y2 - {edge}.y1) * ({other}.x{end} - {edge}.x1))"
-    )
+def _side(edge: str, x: str, y: str) -> str:
+    """SQL: positive if the point lies left of the edge, 0 if on its line."""
+    across, up = f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
+    return f"({across} * ({y} - {edge}.y1) - {up} * ({x} - {edge}.x1))"
 
 
-def _meeting_edges(edges: DataFrame, regions: Regions) -> DataFrame:
-    """Each ``edge`` with every ``other`` of its shape with which it may share more than an end.
+def _crossings(boxed: DataFrame, levels: Column) -> DataFrame:
+    """The grid point ``x``, ``y`` nearest to each crossing of two edges; halves round up.
 
     An edge lives in the cells of its own level of the grid, and visits those of all coarser levels
     that are in use. So a short and a long edge meet where the long one lives.
     """
-    extent = F.expr("greatest(abs(edge.x2 - edge.x1), edge.y2 - edge.y1)")
-    level = grid.level_of(extent).alias("level")
-    in_use = regions.rows.selectExpr("explode(edges) AS edge").select(level).agg(grid.level_mask())
-    levels = grid.levels_in(in_use.first()[0])
-    boxed = edges.select("*", level).selectExpr(
-        "*",
-        "least(edge.x1, edge.x2) AS min_x",
-        "greatest(edge.x1, edge.x2) AS max_x",
-        "edge.y1 AS min_y",
-        "edge.y2 AS max_y",
-    )
     visiting = (
         boxed.withColumnRenamed("level", "own_level")
         .withColumn("level", F.explode(levels))
@@ -67,61 +70,46 @@ def _meeting_edges(edges: DataFrame, regions: Regions) -> DataFrame:
     )
     visitors = grid.box_cells(visiting).selectExpr("shape", *CELL, "edge AS a")
     residents = grid.box_cells(boxed).selectExpr("shape", *CELL, "edge AS b")
+    a1, a2 = (_side("b", f"a.x{end}", f"a.y{end}") for end in "12")
+    b1, b2 = (_side("a", f"b.x{end}", f"b.y{end}") for end in "12")
+
+    def nearest(axis: str) -> str:
+        """The line of ``b`` divides ``a`` in the ratio ``before`` to ``after``."""
+        start, end, whole = f"a.{axis}1", f"a.{axis}2", "(before + after)"
+        span = f"CAST(abs({end} - {start}) AS decimal(11))"
+        travelled = f"{span} * if({start} < {end}, before, after)"
+        rounded = f"least({start}, {end}) + (2 * {travelled} + {whole}) DIV (2 * {whole})"
+        # If it could be null, the optimizer would test that on all pairs, parallel ones included.
+        return f"coalesce({rounded}, 0) AS {axis}"
 
-    # Two edges meet if neither has both its ends on the same side of the other. They share more
-    # than an end if one passes through the other's line, or if both lie on one line.
-    a1, a2 = (f"sign({_side('b', 'a', end)})" for end in (1, 2))
-    b1, b2 = (f"sign({_side('a', 'b', end)})" for end in (1, 2))
-    meet = f"{a1} * {a2} <= 0 AND {b1} * {b2} <= 0"
-    beyond_ends = f"{a1} * {a2} + {b1} * {b2} < 0 OR ({a1} = 0 AND {a2} = 0)"
     return (
         visitors.join(residents, ["shape", *CELL])
-        .where(f"a.y1 <= b.y2 AND b.y1 <= a.y2 AND {meet} AND ({beyond_ends}) AND a != b")
-        .selectExpr("shape", "stack(2, a, b, b, a) AS (edge, other)")
+        .where("a.y1 < b.y2 AND b.y1 < a.y2")
+        .where(f"sign({a1}) * sign({a2}) < 0 AND sign({b1}) * sign({b2}) < 0")
+        .selectExpr(
+            "*",
+            f"CAST(abs({a1}) AS decimal(19)) AS before",
+            f"CAST(abs({a2}) AS decimal(19)) AS after",
+        )
+        .selectExpr("shape", nearest("x"), nearest("y"))
     )
 
 
-def _cuts(pairs: DataFrame) -> DataFrame:
-    """Per edge that is cut, its ``cuts`` in order: how far ``along`` it, and at which point.
+def _stops(boxed: DataFrame, marked: DataFrame, levels: Column) -> DataFrame:
+    """Per edge that passes marked points between its ends, these ``stops`` in order.
 
-    The other edge's line divides the edge in the ratio ``before`` to ``after``.
+    Of its four corners, a point's square holds only the lower left one, as rounding halves up does.
     """
+    side = _side("edge", "x", "y")
+    length, slope = "(max_x - min_x + max_y - min_y)", "(edge.x2 - edge.x1 - max_y + min_y)"
+    through_square = f"abs({side}) <= ({length} - 1) DIV 2"
+    through_corner = f"{slope} % 2 = 0 AND {side} = {slope} DIV 2"
     return (
-        pairs.selectExpr(
-            "*",
-            f"sign({_side('edge', 'other', 1)}) AS its_side1",
-            f"sign({_side('edge', 'other', 2)}) AS its_side2",
-            f"CAST(abs({_side('other', 'edge', 1)}) AS decimal(19)) AS before",
-            f"CAST(abs({_side('other', 'edge', 2)}) AS decimal(19)) AS after",
-        )
-        .selectExpr("*", "before + after AS whole")
-        .selectExpr("shape", "edge", f"stack(3, {_crossing()}, {_touch(1)}, {_touch(2)}) AS cut")
-        .where("cut IS NOT NULL")
+        grid.point_cells(marked, levels)
+        .join(grid.box_cells(boxed), ["shape", *CELL])
+        .where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y")
+        .withColumn("along", F.expr("abs(x - edge.x1) + y - edge.y1"))
+        .where(f"along > 0 AND along < {length} AND ({through_square} OR {through_corner})")
         .groupBy("shape", "edge")
-        .agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct("along", "x", "y"))).alias("stops"))
     )
-
-
-def _touch(end: int) -> str:
-    """SQL: the cut where that end of the other edge lies on the edge, strictly between its ends."""
-    x, y = f"other.x{end}", f"other.y{end}"
-    along = f"(abs({x} - edge.x1) + {y} - edge.y1) / (abs(edge.x2 - edge.x1) + edge.y2 - edge.y1)"
-    in_x, in_y = f"edge.x1 < {x} AND {x} < edge.x2", f"edge.y1 < {y} AND {y} < edge.y2"
-    lies_on = f"its_side{end} = 0 AND if(edge.y1 = edge.y2, {in_x}, {in_y})"
-    return f"if({lies_on}, struct({along} AS along, {x} AS x, {y} AS y), NULL)"
-
-
-def _crossing() -> str:
-    """SQL: the cut where the other edge passes through the edge, at the nearest grid point.
-
-    The point is worked out in exact decimals, so that both edges arrive at the same one.
-    """
-
-    def nearest(axis: str) -> str:
-        start, end = f"edge.{axis}1", f"edge.{axis}2"
-        span = f"CAST(abs({end} - {start}) AS decimal(11))"
-        travelled = f"{span} * if({start} < {end}, before, after)"
-        return f"least({start}, {end}) + (2 * {travelled} + whole) DIV (2 * whole) AS {axis}"
-
-    cut = f"struct(double(before) / double(whole) AS along, {nearest('x')}, {nearest('y')})"
-    return f"if(its_side1 * its_side2 < 0 AND before > 0 AND after > 0, {cut}, NULL)"

@@ -1,6 +1,6 @@
 """Merging polygons into one shape, as joins and aggregates over a table of edges.
 
-1. Edges of one shape meet in the cells of a grid, and are cut wherever they cross or touch.
+1. Edges of one shape meet in the cells of a grid, and are snapped wherever they cross or touch.
 2. The middle of every piece is tested against the regions around it, once for each side.
 3. Pieces with the shape on exactly one side are its outline. Shared borders and overlaps vanish.
 
@@ -9,6 +9,7 @@ needs. Only a finished outline is gathered, since it has to become one value of
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +21,12 @@ from salesmart.geo.grid import CELL, EDGE
 from salesmart.geo.outline import shape_of
 from salesmart.geo.regions import Regions
 from salesmart.operators.joins import lookup
-from salesmart.runtime import shuffle_partitions
+from salesmart.runtime import materialize, materialize_result, release, shuffle_partitions
 
 # More regions of one size on one spot than this are merged a few at a time first.
 PILE_LIMIT = 48
 PILE_GROUP = 6
 
-_ENDS = ["from_x", "from_y", "to_x", "to_y"]
-
 
 def dissolve_polygons(
     rings: DataFrame, keys: Sequence[str], pile_limit: int = PILE_LIMIT
@@ -35,13 +34,17 @@ def dissolve_polygons(
     """Per key, the ``ring_count`` and the ``outline.SHAPE_FIELDS`` of the union of its rings.
 
     Overlaps count once, uncovered gaps stay as holes, and parts that touch only at points stay
-    apart. A ring with a coordinate off the globe adds nothing.
+    apart. A ring with a coordinate off the globe adds nothing, and counts in ``rings_off_globe``.
     """
     usable = F.forall("ring", lambda point: grid.on_globe(point.lon, point.lat))
     edges = F.when(usable, F.sort_array(grid.edges_of(F.col("ring"))))
     distinct = rings.groupBy(*keys, edges.alias("edges")).agg(F.count("*").alias("copies"))
-    regions = Regions.index(distinct.withColumns({"shape": fingerprint(*keys), "weight": F.lit(1)}))
-    shapes = regions.rows.groupBy("shape", *keys).agg(F.sum("copies").alias("ring_count"))
+    weighted = distinct.withColumns({"shape": fingerprint(*keys), "weight": F.lit(1)})
+    regions = Regions.index(weighted, ["shape"])
+    shapes = regions.rows.groupBy("shape", *keys).agg(
+        F.sum("copies").alias("ring_count"),
+        F.expr("sum(if(edges IS NULL, copies, 0)) AS rings_off_globe"),
+    )
     return attach_shapes(shapes, _thin_out_piles(regions, pile_limit)).drop("shape")
 
 
@@ -69,53 +72,36 @@ def outline_pieces(regions: Regions) -> DataFrame:
     A point is inside a shape if the ``weight`` of the shape's regions around it adds up to more
     than 0.
     """
-    is_level = F.col("slant").isNull()
-    inside_on_left = F.when(is_level, F.col("near")).otherwise(F.col("far"))
-    backwards = ["to_x", "to_y", "from_x", "from_y"]
+    backwards = ["x2", "y2", "x1", "y1"]
     directed = (
-        F.when(inside_on_left, F.col(forward)).otherwise(F.col(backward)).alias(name)
-        for name, forward, backward in zip(EDGE, _ENDS, backwards)
-    )
-    return _covered_sides(regions).where("near != far").select("shape", *directed)
-
-
-def _middles(pieces: DataFrame) -> DataFrame:
-    """Each piece with its whole edge, its ends, and its middle in the grid square ``x``, ``y``.
-
-    The middle itself is kept as an offset ``dx``, ``dy`` from the edge's start, where a double is
-    precise enough.
-    """
-    flat = pieces.selectExpr(
-        "shape",
-        "edge.*",
-        "start.x AS from_x",
-        "start.y AS from_y",
-        "end.x AS to_x",
-        "end.y AS to_y",
-        "(start.along + end.along) / 2 * (edge.x2 - edge.x1) AS dx",
-        "(start.along + end.along) / 2 * (edge.y2 - edge.y1) AS dy",
+        f"if(if(y1 = y2, near, far), {forward}, {backward}) AS {forward}"
+        for forward, backward in zip(EDGE, backwards)
     )
-    return flat.selectExpr("*", "x1 + floor(dx) AS x", "y1 + floor(dy) AS y")
+    return _covered_sides(regions).where("near != far").selectExpr("shape", *directed)
 
 
 def _covered_sides(regions: Regions) -> DataFrame:
     """Per piece of an edge, whether the shape covers its ``near`` side and its ``far`` side.
 
     The near side is the right one, or the upper one of a level piece. It lies in a region if a ray
-    from the middle to the right crosses an odd number of the region's edges. Each edge of the
-    region that runs along the piece flips the answer for the far side.
+    from the middle to the right crosses an odd number of the region's other pieces. Each time that
+    the region has the piece itself flips the answer for the far side.
     """
-    in_line = " AND ".join(f"(x2 - x1) * (ey{n} - y1) = (y2 - y1) * (ex{n} - x1)" for n in "12")
-    ahead = "(ex2 - ex1) * (y1 - ey1 + dy) > (ey2 - ey1) * (x1 - ex1 + dx)"
-    crossed = f"count_if(NOT ({in_line}) AND y < ey2 AND {ahead})"
-    along = f"count_if({in_line} AND if(y1 = y2, ex1 <= x AND x < ex2, y < ey2))"
-    # Edges that run along each other give the same piece with the same slant, and it counts once.
-    slant = F.expr("try_divide(x2 - x1, y2 - y1) AS slant")
+    pieces = materialize(cut_edges(regions), "pieces")
+    middles = (
+        pieces.select("shape", *EDGE)
+        .repartition(shuffle_partitions(pieces), "shape", *EDGE)
+        .distinct()
+        .selectExpr("*", "shiftright(x1 + x2, 1) AS x", "shiftright(y1 + y2, 1) AS y")
+    )
+    start, end = (f"((ex2 - ex1) * (y{n} - ey1) - (ey2 - ey1) * (x{n} - ex1))" for n in "12")
+    crossed = f"count_if(y < ey2 AND {start} > -{end})"
+    itself = f"count_if({' AND '.join(f'{name} = e{name}' for name in EDGE)})"
     return (
-        regions.edges_level_with(_middles(cut_edges(regions)), same=["shape"], carry=["weight"])
-        .groupBy("shape", *_ENDS, *EDGE, "region_id", "weight")
-        .agg(F.expr(f"{crossed} % 2 AS near"), F.expr(f"({crossed} + {along}) % 2 AS far"))
-        .groupBy("shape", *_ENDS, slant)
+        regions.edges_level_with(middles, ["weight"], pieces)
+        .groupBy("shape", *EDGE, "region_id", "weight")
+        .agg(F.expr(f"{crossed} % 2 AS near"), F.expr(f"({crossed} + {itself}) % 2 AS far"))
+        .groupBy("shape", *EDGE)
         .agg(F.expr("sum(near * weight) > 0 AS near"), F.expr("sum(far * weight) > 0 AS far"))
     )
 
@@ -124,25 +110,35 @@ def _thin_out_piles(regions: Regions, pile_limit: int) -> Regions:
     """Merge regions that lie on top of each other in small salted groups, until no pile is left.
 
     All edges of a pile would cross each other, while the outline of a group is one region again.
+    Each round may move a border by less than a unit, like the final overlay.
     """
-    spot = ["shape", *CELL]
-    while True:
+    spot, given = ["shape", *CELL], regions
+    while regions.most_in_cell > pile_limit:
         placed = grid.corner_cell(regions.rows.where("edges IS NOT NULL"))
         piles = placed.groupBy(*spot).count().where(F.col("count") > pile_limit)
         if piles.isEmpty():
-            return regions
+            break
         placed = lookup(placed, piles, spot)
         salt = F.pmod(F.xxhash64("edges"), F.ceil(F.col("count") / PILE_GROUP)).alias("salt")
         groups = placed.where("count IS NOT NULL").select(
             F.struct(*spot, salt).alias("shape"), "weight", "edges"
         )
-        turned = "(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2)"
-        upwards = f"if((y1, x1) < (y2, x2), (x1, y1, x2, y2), {turned})"
-        merged = (
-            outline_pieces(Regions.index(groups))
-            .groupBy("shape")
-            .agg(F.expr(f"sort_array(collect_list({upwards})) AS edges"))
-            .selectExpr("shape.shape", "1 AS weight", "edges")
-        )
+        merged = materialize_result(groups.sparkSession, partial(_outlines, groups), "outlines")
         others = placed.where("count IS NULL").select("shape", "weight", "edges")
-        regions = Regions.index(others.unionByName(merged))
+        earlier, regions = regions, Regions.index(others.unionByName(merged), ["shape"])
+        release(merged)
+        if earlier is not given:
+            release(earlier.rows)
+    return regions
+
+
+def _outlines(groups: DataFrame) -> DataFrame:
+    """One region for each group of a pile."""
+    turned = "(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2)"
+    upwards = f"if((y1, x1) < (y2, x2), (x1, y1, x2, y2), {turned})"
+    return (
+        outline_pieces(Regions.index(groups, ["shape"]))
+        .groupBy("shape")
+        .agg(F.expr(f"sort_array(collect_list({upwards})) AS edges"))
+        .selectExpr("shape.shape", "1 AS weight", "edges")
+    )

@@ -52,9 +52,14 @@ def level_of(extent: Column) -> Column:
     return F.greatest(F.ceil(F.log2(extent + 1) / 2).cast("int") * 2, F.lit(FINEST_LEVEL))
 
 
-def level_mask() -> Column:
-    """Aggregate: one bit for each ``level`` that is in use."""
-    return F.expr("coalesce(bit_or(shiftleft(1L, level)), 0L)")
+def edge_level(edge: Column) -> Column:
+    """The level of an edge's box."""
+    return level_of(F.greatest(F.abs(edge.x2 - edge.x1), edge.y2 - edge.y1))
+
+
+def level_bit(level: Column) -> Column:
+    """A level as one bit of a mask."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), level)
 
 
 def levels_in(mask: int, lowest: int = FINEST_LEVEL) -> Column:

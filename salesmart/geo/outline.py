@@ -5,6 +5,7 @@ import logging
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -29,9 +30,15 @@ SHAPE_FIELDS = {
 }
 
 
-def _clockwise_turn(before: Point, here: Point, after: Point) -> float:
-    back = math.atan2(before[1] - here[1], before[0] - here[0])
-    return (back - math.atan2(after[1] - here[1], after[0] - here[0])) % math.tau
+def _bearing(start: Point, end: Point) -> Fraction:
+    """An exact number from 0 to 4 that grows with the direction's angle."""
+    across, up = end[0] - start[0], end[1] - start[1]
+    rise = Fraction(up, abs(across) + abs(up))
+    return rise % 4 if across >= 0 else 2 - rise
+
+
+def _clockwise_turn(before: Point, here: Point, after: Point) -> Fraction:
+    return (_bearing(here, before) - _bearing(here, after)) % 4
 
 
 def _walks(pieces: list[list[int]]) -> Iterator[Ring]:
@@ -81,7 +88,9 @@ def _twice_area(ring: Ring) -> int:
 
 def _encloses(shell: np.ndarray, point: np.ndarray) -> bool:
     level = np.flatnonzero(np.diff(shell[:, 1] <= point[1]))
-    (x1, y1), (x2, y2) = (shell[level] - point).T, (shell[level + 1] - point).T
+    (x1, y1), (x2, y2) = (
+        (2 * (shell[ends] - point)).astype(np.int64).astype(object).T for ends in (level, level + 1)
+    )
     return bool(((x1 * y2 - x2 * y1 > 0) == (y2 > y1)).sum() % 2)
 
 
@@ -97,9 +106,9 @@ def _polygons(rings: list[Ring]) -> list[list[Ring]]:
         probe = np.mean(hole[:2], axis=0)
         boxed = np.flatnonzero(((low <= probe) & (probe <= high)).all(axis=1))
         owner = next((at for at in boxed if _encloses(shells[at], probe)), None)
-        # A hole outside every shell is a sliver that snapping a crossing to the grid turned over.
-        if owner is not None:
-            polygons[owner].append(hole)
+        if owner is None:
+            raise ValueError(f"The hole at {hole[0]} lies in no shell")
+        polygons[owner].append(hole)
     return sorted(polygons)
 
 

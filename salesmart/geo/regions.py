@@ -19,16 +19,26 @@ from salesmart.runtime import materialize
 SHARED_LEVEL, SHARED_CELL_LIMIT = 16, 256
 # Strips are this many times as high as the region's mean edge, so few edges span two of them.
 STRIP_EDGES = 2
+# The columns of a region that place its edges in strips.
+STRIPS = ["region_id", "min_y", "strip_height"]
 
 
 @dataclass(frozen=True)
 class Regions:
-    """Stored regions: the given columns plus ``region_id``, box, ``level`` and ``strip_height``."""
+    """Stored regions: the given columns plus ``region_id``, box, ``level`` and ``strip_height``.
+
+    Only regions that agree in the ``same`` columns ever meet. The other fields steer the joins: the
+    masks of the levels of all boxes and of all edges, and the most regions that start in one cell.
+    """
 
     rows: DataFrame
+    same: Sequence[str]
+    box_levels: int
+    edge_levels: int
+    most_in_cell: int
 
     @classmethod
-    def index(cls, regions: DataFrame) -> "Regions":
+    def index(cls, regions: DataFrame, same: Sequence[str] = ()) -> "Regions":
         """Number, measure and store rows that have an array ``edges`` from ``grid.edges_of``."""
         rise = "aggregate(edges, 0L, (total, edge) -> total + edge.y2 - edge.y1)"
         measured = regions.selectExpr(
@@ -41,18 +51,34 @@ class Regions:
             f"1 + {STRIP_EDGES} * {rise} DIV greatest(size(edges), 1) AS strip_height",
         )
         level = grid.level_of(F.expr("greatest(max_x - min_x, max_y - min_y)"))
-        return cls(materialize(measured.withColumn("level", level), "regions"))
+        rows = materialize(measured.withColumn("level", level), "regions")
+
+        edge_bits = F.aggregate(
+            "edges",
+            F.lit(0).cast("bigint"),
+            lambda mask, edge: mask.bitwiseOR(grid.level_bit(grid.edge_level(edge))),
+        )
+        shared_level = f"greatest(level, {SHARED_LEVEL})"
+        figures = (
+            grid.corner_cell(rows, shared_level)
+            .withColumns({"boxes": grid.level_bit(F.col("level")), "edges": edge_bits})
+            .groupBy(*same, F.expr(shared_level), "cell_x", "cell_y")
+            .agg(*(F.bit_or(bits).alias(bits) for bits in ("boxes", "edges")), F.count("*").alias("n"))
+            .agg(F.bit_or("boxes"), F.bit_or("edges"), F.max("n"))
+        )
+        return cls(rows, same, *(figure or 0 for figure in figures.first()))
 
     def edges_level_with(
-        self, points: DataFrame, same: Sequence[str] = (), carry: Sequence[str] = ()
+        self, points: DataFrame, carry: Sequence[str] = (), edges: DataFrame | None = None
     ) -> DataFrame:
         """Pair points ``x``, ``y`` with the edges at their height of regions whose box holds them.
 
-        Point and region must agree in the ``same`` columns. The result has the point's columns, the
-        ``region_id``, the region's ``carry`` columns and the edge as ``ex1``, ``ey1``, ``ex2``,
-        ``ey2``.
+        The result has the point's columns, the ``region_id``, the region's ``carry`` columns and
+        the edge as ``ex1``, ``ey1``, ``ex2``, ``ey2``. Rows of ``edges`` may stand in for the
+        regions' own.
         """
-        mask, lowest = self._levels(same)
+        mask, same = self.box_levels, self.same
+        lowest = grid.FINEST_LEVEL if self.most_in_cell > SHARED_CELL_LIMIT else SHARED_LEVEL
         box = ["min_x", "max_x", "min_y", "max_y", f"greatest(level, {lowest}) AS level"]
         boxes = grid.box_cells(
             self.rows.selectExpr(*same, *carry, "region_id", "strip_height", *box)
@@ -66,21 +92,9 @@ class Regions:
             )
         )
         spanned = "sequence((y1 - min_y) DIV strip_height, (y2 - min_y) DIV strip_height)"
-        edges = self.rows.selectExpr("region_id", "min_y", "strip_height", "inline(edges)")
+        if edges is None:
+            edges = self.rows.selectExpr(*STRIPS, "inline(edges)")
         strips = edges.selectExpr(
             "region_id", f"explode({spanned}) AS strip", *(f"{c} AS e{c}" for c in grid.EDGE)
         )
         return candidates.join(strips, ["region_id", "strip"]).where("y BETWEEN ey1 AND ey2")
-
-    def _levels(self, same: Sequence[str]) -> tuple[int, int]:
-        """The mask of the levels in use, and the lowest level that is worth a visit."""
-        small = F.count_if(F.col("level") < SHARED_LEVEL)
-        mask, most_small = (
-            grid.corner_cell(self.rows, SHARED_LEVEL)
-            .groupBy(*same, "cell_x", "cell_y")
-            .agg(grid.level_mask().alias("mask"), small.alias("small"))
-            .agg(F.bit_or("mask"), F.max("small"))
-            .first()
-        )
-        crowded = (most_small or 0) > SHARED_CELL_LIMIT
-        return mask or 0, grid.FINEST_LEVEL if crowded else SHARED_LEVEL

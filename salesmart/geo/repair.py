@@ -117,7 +117,7 @@ def repair_shapes(relations: DataFrame) -> DataFrame:
     The shape's rings are simple, its shells counter-clockwise and its holes clockwise. It is empty
     if the ways enclose nothing. ``widest_gap``, in degrees, shows how far a repair had to guess.
     """
-    regions = Regions.index(_closed_rings(relations))
+    regions = Regions.index(_closed_rings(relations), ["shape"])
     repairs = regions.rows.groupBy("shape").agg(
         F.count_if(F.col("weight") > 0).alias("outer_ring_count"),
         F.count_if(F.col("weight") < 0).alias("inner_ring_count"),

@@ -4,7 +4,7 @@ import functools
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -58,7 +58,7 @@ def _remove_copy(spark: SparkSession, folder: str) -> None:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the copies that ``materialize`` made within it.
+    """Remove, at the end of the block, the scratch copies that were made within it.
 
     Use it around work whose results are stored by then. Nothing else is ever removed.
     """
@@ -78,14 +78,21 @@ def parquet_options(df: DataFrame) -> dict[str, str]:
     return _PARQUET_OPTIONS | (_SHAPE_OPTIONS if has_shapes else {})
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def scoped_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``scratch_folder`` that goes with the enclosing ``scratch_scope``."""
+    folder = scratch_folder(spark, purpose)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into shared scratch space and return a scan of the result.
 
     The copy outlives lost executors, fixes generated ids, and gives the optimizer a true size.
+    Columns to ``partition_by`` move to the end; a filter on them reads only its own files.
     """
-    folder = scratch_folder(df.sparkSession, purpose)
-    df.write.options(**parquet_options(df)).parquet(folder)
-    _made_in_scope.get([]).append(folder)
+    folder = scoped_folder(df.sparkSession, purpose)
+    df.write.options(**parquet_options(df)).partitionBy(*partition_by).parquet(folder)
     copy = df.sparkSession.read.schema(df.schema).parquet(folder)
     _folder_of_copy[copy] = folder
     return copy
