@@ -1,8 +1,9 @@
-"""The two passes that give resellers the coordinates and shape of their city.
+"""The passes that give resellers the coordinates and shape of their city.
 
 Each pass resolves the distinct places that are still pending, and writes the answer onto all
 resellers of those places. The first looks for an administrative boundary; the second merges the
-city's postal areas, and falls back to a point.
+city's postal areas, and falls back to a point. An optional third rescues, by a forgiving lookup,
+the resellers that are still without coordinates.
 """
 
 from typing import NamedTuple
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.wkt import SRID, point_wkt
 from salesmart.geo.dissolve import dissolve_polygons
-from salesmart.geo.geocoding import geocode_locations
+from salesmart.geo.free_text import geocode_free_text
+from salesmart.geo.geocoding import geocode_locations, geocode_misspelt
 from salesmart.geo.places import places
 from salesmart.geo.postal import postal_boundaries
 from salesmart.geo.rings import city_boundaries, collect_multipolygon, outer_rings
 from salesmart.model import GEO_COLUMNS, PLACE
 from salesmart.operators.cleaning import add_missing_columns, filter_incomplete
-from salesmart.operators.joins import SALT, salt_hot_keys, update_from
-from salesmart.runtime import shuffle_partitions
+from salesmart.operators.joins import SALT, lookup, salt_hot_keys, update_from
+from salesmart.runtime import materialize, shuffle_partitions
 from salesmart.sources.warehouse import Table
 
 # Per pass, the columns in which a null makes a reseller's place pending.
@@ -49,7 +51,9 @@ def point_fallback(located: DataFrame) -> DataFrame:
     return located.withColumn("city_shape", F.coalesce("city_shape", point))
 
 
-def _write_back(resellers: DataFrame, answers: DataFrame, overwrite_nulls: bool) -> DataFrame:
+def _write_back(
+    resellers: DataFrame, answers: DataFrame, overwrite_nulls: bool, unless: str | None = None
+) -> DataFrame:
     """Write each place's answer onto its resellers.
 
     A reseller is a few bytes and its shape may be megabytes. So the resellers are spread evenly for
@@ -68,6 +72,7 @@ def _write_back(resellers: DataFrame, answers: DataFrame, overwrite_nulls: bool)
         [*PLACE, SALT],
         overwrite_nulls=overwrite_nulls,
         matched_as="updated",
+        unless=unless,
     )
     enriched = updated.drop(SALT).fillna("none", "shape_source")
     return enriched.withMetadata("city_shape", {"srid": SRID})
@@ -98,24 +103,69 @@ def enrich_postal_shapes(
     """Second pass. Adds ``updated``, and the ``shape_area`` of a shape merged from postal areas.
 
     A place with neither postal areas nor coordinates is left alone. One with areas only keeps its
-    resellers' coordinates unless ``overwrite_nulls`` is set.
+    resellers' coordinates unless ``overwrite_nulls`` is set. A place whose areas give no shape,
+    because all lie off the globe or their outline breaks, is marked ``shape_failed`` and otherwise
+    left alone, so it stays pending.
     """
     resellers = add_missing_columns(with_geo_columns(resellers), {"shape_area": "double"})
-    pending = places(filter_incomplete(resellers, NEEDED[2]))
+    pending = materialize(places(filter_incomplete(resellers, NEEDED[2])), "pending-places")
     rings = postal_boundaries(pending, maps.address_nodes, maps.map_relations)
-    shapes = dissolve_polygons(rings, PLACE).select(
-        *PLACE, "shape_area", F.col("shape_wkt").alias("city_shape")
+    shapes = dissolve_polygons(rings, PLACE).selectExpr(
+        *PLACE,
+        "shape_area",
+        "shape_wkt AS city_shape",
+        "'postal' AS shape_source",
+        "shape_wkt IS NULL OR rings_off_globe = ring_count AS shape_failed",
     )
     answers = (
         geocode_locations(pending, maps.gazetteer)
         .join(shapes, PLACE, "left")
-        .withColumn(
-            "shape_source", F.when(F.col("city_shape").isNull(), "point").otherwise("postal")
-        )
+        .fillna("point", "shape_source")
         .transform(point_fallback)
-        .where(F.col("city_shape").isNotNull())
+        .where("city_shape IS NOT NULL OR shape_failed")
     )
-    return _write_back(resellers, answers, overwrite_nulls)
+    return _write_back(resellers, answers, overwrite_nulls, unless="shape_failed")
+
+
+def rescue_resellers(resellers: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Third pass. Adds ``coordinate_source``, and the ``place_id`` of a rescuing entry.
+
+    A reseller with both coordinates is ``kept``. Any other takes both from a ``near_spelling`` of
+    its city, or else from its address as ``free_text``, and their point if it has no shape. It is
+    left as it is if that text names only a state or country, which is ``too_coarse``, or ``none``.
+    What an earlier run rescued keeps its source.
+    """
+    added = {"coordinate_source": "string", "place_id": "bigint"}
+    resellers = add_missing_columns(with_geo_columns(resellers), added)
+    addressed = resellers.withColumn("_address", F.concat_ws(", ", *PLACE))
+    lacks = F.col("latitude").isNull() | F.col("longitude").isNull()
+    entry = F.struct("place_id", "latitude", "longitude")
+
+    near = geocode_misspelt(places(addressed.where(lacks)), gazetteer).where("place_id IS NOT NULL")
+    texts = addressed.where(lacks).select("_address").distinct()
+    free = geocode_free_text(texts, "_address", gazetteer)
+    found = addressed.transform(lookup, near.select(*PLACE, entry.alias("_near")), PLACE).transform(
+        lookup, free.select("_address", entry.alias("_free"), "match_level"), "_address"
+    )
+
+    level, earlier = F.col("match_level"), F.col("coordinate_source")
+    source = (
+        F.when(~lacks, F.when(F.col("place_id").isNotNull(), earlier).otherwise("kept"))
+        .when(F.col("_near").isNotNull(), "near_spelling")
+        .when(level == "city", "free_text")
+        .when(level.isNotNull(), "too_coarse")
+        .otherwise("none")
+    )
+    rescue = F.when(lacks, F.coalesce("_near", F.when(level == "city", F.col("_free"))))
+    gains_shape = rescue.isNotNull() & F.col("city_shape").isNull()
+    values = {name: F.coalesce(rescue[name], name) for name in ("place_id", "latitude", "longitude")}
+    values |= {
+        "coordinate_source": source,
+        "city_shape": F.coalesce("city_shape", point_wkt(rescue.longitude, rescue.latitude)),
+        "shape_source": F.when(gains_shape, "rescued_point").otherwise(F.col("shape_source")),
+    }
+    rescued = found.withColumns(values).drop("_address", "_near", "_free", "match_level")
+    return rescued.withMetadata("city_shape", {"srid": SRID})
 
 
 def enrich_resellers(table: Table, maps: MapTables, run_id: str, last_pass: int = 2) -> DataFrame:
@@ -126,6 +176,7 @@ def enrich_resellers(table: Table, maps: MapTables, run_id: str, last_pass: int
     passes = {
         1: lambda resellers: enrich_city_boundaries(resellers, maps.gazetteer, maps.map_relations),
         2: lambda resellers: enrich_postal_shapes(resellers, maps),
+        3: lambda resellers: rescue_resellers(resellers, maps.gazetteer),
     }
     for number in range(1, last_pass + 1):
         label = f"{run_id}.geo{number}"

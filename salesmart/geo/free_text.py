@@ -2,7 +2,8 @@
 
 Most texts spell their parts out, and a single lookup on their words finds them. In the others,
 every run of words is tried as the city, by an equi-join with the gazetteer. The remaining words
-should then spell or abbreviate that entry's state and country, in any order.
+should then spell or abbreviate that entry's state and country, in any order. A text without a
+known city falls back to the most important entry of its state, or else of its country.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,13 +32,12 @@ COUNTRY_ALIASES = {
     "deutschland": "germany",
     "brasil": "brazil",
 }
-# A misspelt city may have one edit for this many characters, and two at most.
-CHARACTERS_PER_EDIT = 4
 # A name that cities in many states share, and many texts ask for, is weighed by several tasks.
 TEXTS_PER_SALT = 200
 
 _REGION = ("state", "country")
-_MATCH = ("entry", "edit_count", "state_matched", "country_matched", "unmatched_words")
+_LEVELS = ("city", *_REGION)
+_MATCH = ("entry", "level", "edit_count", "state_matched", "country_matched", "unmatched_words")
 
 
 def _translated(word: Column, table: dict[str, str]) -> Column:
@@ -66,7 +66,7 @@ def _spelt_out(texts: DataFrame, entries: DataFrame) -> DataFrame:
 
     wordings = F.array(wording(), wording("state"), wording("country"), wording(*_REGION))
     best = (
-        entries.select("entry", F.inline(wordings))
+        entries.select("entry", "level", F.inline(wordings))
         .withColumns({"edit_count": F.lit(0), "unmatched_words": F.lit(0)})
         .groupBy("words")
         .agg(F.max(F.struct(*_MATCH)).alias("match"))
@@ -108,7 +108,7 @@ def _word_runs(texts: DataFrame, longest: Column) -> DataFrame:
 
 
 def _most_likely(runs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per text, the best entry of a ``known`` city that explains all its words or has its state."""
+    """Per text, the best ``known`` name that explains all its words or has its next wider part."""
     runs, entries = salt_hot_keys(
         runs, entries, ["known"], spread_by="text", rows_per_salt=TEXTS_PER_SALT
     )
@@ -129,27 +129,50 @@ def _most_likely(runs: DataFrame, entries: DataFrame) -> DataFrame:
             "country_matched": speaks_for("country", rival="state"),
         }
     )
-    plausible = (F.col("unmatched_words") == 0) | F.col("state_matched")
-    rank = F.struct(-F.col("unmatched_words"), -F.col("edit_count"), "strength", "entry")
+    has_wider_part = F.get(F.array("state_matched", "country_matched", F.lit(True)), "level")
+    plausible = (F.col("unmatched_words") == 0) | has_wider_part
+    fewest = (-F.col(name) for name in ("level", "unmatched_words", "edit_count"))
+    rank = F.struct(*fewest, "strength", "entry")
     best = F.max_by(F.struct(*_MATCH), F.when(plausible, rank))
     return scored.groupBy("text").agg(best.alias("match")).where(F.col("match").isNotNull())
 
 
-def geocode_free_text(rows: DataFrame, text: str, gazetteer: DataFrame) -> DataFrame:
+def _regions(cities: DataFrame) -> DataFrame:
+    """Each state and each country as a ``known`` name, with the best entry of all its cities."""
+
+    def named(level: int) -> DataFrame:
+        name, *wider = parts = _LEVELS[level:]
+        return (
+            cities.groupBy(*parts)
+            .agg(F.max("entry").alias("entry"))
+            .withColumn("known", F.array_join(name, " "))
+            .withColumns({part: F.array() for part in _REGION if part not in wider})
+            .withColumn("level", F.lit(level))
+        )
+
+    return named(1).unionByName(named(2)).where(F.col("known") != "")
+
+
+def geocode_free_text(
+    rows: DataFrame, text: str, gazetteer: DataFrame, characters_per_edit: int = 4
+) -> DataFrame:
     """Add the most likely gazetteer entry for the column ``text``, and how well it fits.
 
     The fewest unexplained words decide, then the fewest edits, the fullest spelling of state and
-    country, and the entry's importance. Near spellings are tried only where no exact one fits. A
-    text that names no known city, or contradicts every entry for it, gets nulls.
+    country, and the entry's importance. Near spellings are tried only where no exact one fits, with
+    one edit for every ``characters_per_edit`` and two at most. ``match_level`` says whether the
+    text gave the entry's ``city``, or only its ``state`` or ``country``. Other texts get nulls.
     """
     entries = best_entries(gazetteer).select(
         F.array_join(_words("_city"), " ").alias("known"),
         _words("_state").alias("state"),
         _words("_country").alias("country"),
         "entry",
+        F.lit(0).alias("level"),
     )
     entries = materialize(entries, "entries").where(F.col("known") != "")
-    longest = entries.agg(F.max(F.size(F.split("known", " ")))).scalar()
+    name_lengths = map(F.size, (F.split("known", " "), *_REGION))
+    longest = entries.agg(F.max(F.greatest(*name_lengths))).scalar()
     texts = rows.select(F.col(text).alias("text")).distinct()
     texts = materialize(_spelt_out(texts, entries), "texts")
     is_found = F.col("match").isNotNull()
@@ -160,13 +183,16 @@ def geocode_free_text(rows: DataFrame, text: str, gazetteer: DataFrame) -> DataF
 
     unresolved = runs.join(exact, "text", "left_anti")
     spellings = near_spellings(unresolved, entries, [], max_edits=2).where(
-        F.col("edit_count") * CHARACTERS_PER_EDIT <= F.length("asked")
+        F.col("edit_count") * characters_per_edit <= F.length("asked")
     )
     respelt = materialize(lookup(unresolved, spellings, "asked", "inner"), "near-spellings")
-    near = _most_likely(respelt, entries)
+    near = materialize(_most_likely(respelt, entries), "near-matches")
+    cityless = spelt_alike.join(exact.union(near), "text", "left_anti")
+    coarse = _most_likely(cityless, _regions(entries))
 
-    matches = stack([texts.where(is_found), exact, near]).select(
+    matches = stack([texts.where(is_found), exact, near, coarse]).select(
         F.col("text").alias(text),
+        F.get(F.lit(list(_LEVELS)), "match.level").alias("match_level"),
         "match.entry.place_id",
         F.col("match.entry.city").alias("matched_city"),
         "match.entry.latitude",

@@ -118,6 +118,10 @@ def _text(columns: Iterable[str]) -> str:
 
 
 _AREA = "country string, area_name string, area_admin_level int, tags map<string,string>"
+_MEMBERS = (
+    "members array<struct<member_type string, member_ref bigint, member_role string, "
+    "points array<struct<lon double, lat double>>>>"
+)
 
 SCHEMAS = {
     **{table: _text(columns) for table, columns in HEADERS.items()},
@@ -133,10 +137,9 @@ SCHEMAS = {
         "place_id bigint, city string, state_province string, country string, "
         "latitude double, longitude double, importance double"
     ),
-    "map_relations": (
-        f"relation_id bigint, {_AREA}, members array<struct<member_type string, member_ref bigint, "
-        "member_role string, points array<struct<lon double, lat double>>>>"
-    ),
+    "map_relations": f"relation_id bigint, {_AREA}, {_MEMBERS}",
+    "damaged_relations": f"relation_id bigint, {_MEMBERS}",
+    "address_texts": "text_id bigint, address_text string",
     "address_nodes": f"node_id bigint, {_AREA}, lon double, lat double",
     "defects": (
         "id bigint, table_name string, line_number int, contents string, error_message string"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import column
@@ -62,7 +62,8 @@ def salt_hot_keys(
     hot = rows.groupBy(*on).agg(needed.alias("_salts")).where("_salts > 1")
     salts = F.coalesce("_salts", F.lit(1))
     split = lookup(rows, hot, on).withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts))
-    repeated = lookup(table, hot, on).withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    repeated = table.join(hot, list(on), "left").withColumn(SALT, every_salt)
     return split.drop("_salts"), repeated.drop("_salts")
 
 
@@ -73,24 +74,26 @@ def update_from(
     *,
     overwrite_nulls: bool = True,
     matched_as: str | None = None,
+    unless: str | None = None,
 ) -> DataFrame:
     """SQL's ``UPDATE ... FROM``: write the source's other columns onto the rows that match it.
 
     ``source`` has one row per key. No row is added or removed, and null keys never match. With
     ``overwrite_nulls=False`` a null in the source leaves the old value. ``matched_as`` names an
-    added column that says which rows matched.
+    added column that says which rows matched. ``unless`` names a flag of the source: the rows that
+    it holds for get only that flag, and do not count as matched.
     """
     assigned = [name for name in source.columns if name not in _names(on)]
     updates = source.select(
         *map(column, _names(on)), F.struct(*map(column, assigned)).alias("_new")
     )
     new = F.col("_new")
-    values = {
-        name: F.when((new if overwrite_nulls else new[name]).isNotNull(), new[name]).otherwise(
-            column(name)
-        )
-        for name in assigned
-    }
-    if matched_as:
-        values[matched_as] = new.isNotNull()
+    held_back = new[unless].eqNullSafe(True) if unless else F.lit(False)
+    matched = new.isNotNull() & ~held_back
+
+    def value(name: str) -> Column:
+        taken = matched if overwrite_nulls else matched & new[name].isNotNull()
+        return held_back if name == unless else F.when(taken, new[name]).otherwise(column(name))
+
+    values = {name: value(name) for name in assigned} | ({matched_as: matched} if matched_as else {})
     return lookup(target, updates, on).withColumns(values).drop("_new")

@@ -16,6 +16,7 @@ from salesmart.geo import (
     free_text,
     geocoding,
     markets,
+    nearest,
     places,
     postal,
     repair,
@@ -83,6 +84,12 @@ def geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return free_text.geocode_free_text(addressed, "address_text", inputs["gazetteer"])
 
 
+def geocode_address_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the places that people have typed, to a city or else to a state or country."""
+    inputs = Inputs(spark, data_dir)
+    return free_text.geocode_free_text(inputs["address_texts"], "address_text", inputs["gazetteer"])
+
+
 def entered_coordinate_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far enrichment would move the resellers whose coordinates were entered by hand."""
     inputs = Inputs(spark, data_dir)
@@ -143,7 +150,7 @@ def postal_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def dissolve_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each reseller place's postal areas into one shape without inner borders."""
     shapes = dissolve.dissolve_polygons(_postal_rings(Inputs(spark, data_dir)), PLACE)
-    return shapes.drop("hole_count").withColumnRenamed("shape_wkt", "city_shape")
+    return shapes.drop("hole_count", "rings_off_globe").withColumnRenamed("shape_wkt", "city_shape")
 
 
 def city_shape_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,6 +213,34 @@ def enrich_resellers_resumable(
     return enriched.select("reseller_key", "latitude", "longitude", "shape_source", "city_shape")
 
 
+def enrich_rescued_resellers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Run both passes, then store coordinates from a forgiving lookup where they found none."""
+    inputs, table = Inputs(spark, data_dir), Warehouse(spark, output_dir)["Reseller"]
+    table.create_if_absent(inputs["resellers"].distinct())
+    run_id = run_id or uuid.uuid4().hex
+    return enrichment.enrich_resellers(table, map_tables(inputs), run_id, last_pass=3).select(
+        "reseller_key",
+        "coordinate_source",
+        "place_id",
+        "latitude",
+        "longitude",
+        "shape_source",
+        "city_shape",
+    )
+
+
+def nearest_reseller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every address point its nearest located reseller, to show catchments and gaps."""
+    inputs = Inputs(spark, data_dir)
+    entries = geocoding.best_entries(inputs["gazetteer"])
+    resellers = geocoding.fill_coordinates(inputs["resellers"], entries)
+    nodes = inputs["address_nodes"].selectExpr("node_id", "lat AS latitude", "lon AS longitude")
+    found = nearest.nearest_sites(nodes.distinct(), resellers, "reseller_key")
+    return found.select("node_id", "reseller_key", "distance_km")
+
+
 def addresses_in_city_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the address points inside each administrative boundary, and those with its name."""
     inputs = Inputs(spark, data_dir)
@@ -219,7 +254,12 @@ def stitch_boundary_ways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_boundary_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every relation's ways into a valid polygon with holes that a spatial store accepts."""
-    return repair.repair_shapes(Inputs(spark, data_dir).on_all_cores("map_relations"))
+    return repair.repair_shapes(Inputs(spark, data_dir)["map_relations"])
+
+
+def repair_damaged_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the boundaries that were drawn by hand into valid polygons, and say what it took."""
+    return repair.repair_shapes(Inputs(spark, data_dir)["damaged_relations"])
 
 
 def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:

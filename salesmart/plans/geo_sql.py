@@ -222,3 +222,24 @@ SELECT id AS place_id, reseller_count, lowest_id AS market_id,
     count(*) OVER market AS market_places,
     (sum(reseller_count) OVER market)::BIGINT AS market_resellers
 FROM nodes JOIN lowest USING (id) WINDOW market AS (PARTITION BY lowest_id)"""
+
+LOCATED_RESELLERS = f"""
+SELECT DISTINCT reseller_key,
+    if(coordinate_source = 'gazetteer', found_latitude, latitude) AS latitude,
+    if(coordinate_source = 'gazetteer', found_longitude, longitude) AS longitude,
+    coordinate_source
+FROM (
+    SELECT r.*, g.latitude AS found_latitude, g.longitude AS found_longitude,
+        CASE WHEN r.latitude IS NOT NULL AND r.longitude IS NOT NULL THEN 'entered'
+            WHEN place_id IS NOT NULL THEN 'gazetteer' ELSE 'none' END AS coordinate_source
+    FROM resellers r
+    LEFT JOIN ({GEOCODE_LOCATIONS}) g USING (city, state_province, country_region))"""
+
+NEAREST_RESELLER = f"""
+SELECT node_id, reseller_key, 2 * 6371 * asin(sqrt(
+    pow(sin(radians(latitude - lat) / 2), 2)
+    + cos(radians(latitude)) * cos(radians(lat)) * pow(sin(radians(longitude - lon) / 2), 2)
+)) AS distance_km
+FROM (SELECT DISTINCT node_id, lat, lon FROM address_nodes)
+LEFT JOIN ({LOCATED_RESELLERS}) ON lat + lon + latitude + longitude IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY node_id ORDER BY distance_km, reseller_key) = 1"""

@@ -2,7 +2,7 @@
 
 from salesmart.plans.changes_sql import SALES_WRITES, UPSERT_PRODUCTS, UPSERT_SALES
 from salesmart.plans.common_sql import banded
-from salesmart.plans.geo_sql import GEOCODE_LOCATIONS
+from salesmart.plans.geo_sql import LOCATED_RESELLERS
 from salesmart.plans.sales_sql import SALES_ORDERS
 from salesmart.plans.targets_sql import TARGET_ATTAINMENT
 
@@ -42,14 +42,4 @@ SELECT date_trunc('hour', changed_at) AS hour_start, entity, change_kind,
     max(change_id) AS last_change_id
 FROM change_log GROUP BY ALL"""
 
-STREAM_GEOCODE_RESELLERS = f"""
-SELECT DISTINCT reseller_key,
-    if(coordinate_source = 'gazetteer', found_latitude, latitude) AS latitude,
-    if(coordinate_source = 'gazetteer', found_longitude, longitude) AS longitude,
-    coordinate_source
-FROM (
-    SELECT r.*, g.latitude AS found_latitude, g.longitude AS found_longitude,
-        CASE WHEN r.latitude IS NOT NULL AND r.longitude IS NOT NULL THEN 'entered'
-            WHEN place_id IS NOT NULL THEN 'gazetteer' ELSE 'none' END AS coordinate_source
-    FROM resellers r
-    LEFT JOIN ({GEOCODE_LOCATIONS}) g USING (city, state_province, country_region))"""
+STREAM_GEOCODE_RESELLERS = LOCATED_RESELLERS

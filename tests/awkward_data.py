@@ -77,6 +77,9 @@ class _Maker:
     def place(self, *names: str) -> dict:
         return dict(zip(names, map(self.pick, (CITIES, STATES, COUNTRIES))))
 
+    def address(self) -> str:
+        return ", ".join(filter(None, self.place(*PLACE).values()))
+
     def position(self, *names: str, missing: float = 0.1) -> dict:
         return {
             name: self.mostly(self.random.randint(-4, 8) / 8, [None], missing) for name in names
@@ -190,6 +193,10 @@ class _Maker:
                 }
                 for number in range(120)
             ],
+            "address_texts": [
+                {"text_id": number, "address_text": self.mostly(self.address(), ODD_TEXT, 0.3)}
+                for number in range(60)
+            ],
         }
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +95,57 @@ def test_random_tangles(frame, step, span):
         assert_union(rings, shape.part_count, shape.shape_area, shape.perimeter, shape.shape_wkt)
 
 
+# Four postal areas that tile a block, with their shared corners up to 2e-7 degrees apart.
+NEARLY_TILED = [
+    [tuple(map(float, point.split())) for point in ring.split(",")]
+    for ring in (
+        "9.9995264 50.0003179, 10.0057737 49.9999602, 10.0059771 50.0058740, 10.0002565 50.0063675",
+        "10.0002565 50.0063675, 10.0059771 50.0058741, 10.0051017 50.0124248, 9.9997262 50.0116690",
+        "10.0057737 49.9999602, 10.0112986 50.0001713, 10.0123333 50.0062681, 10.005977 50.0058741",
+        "10.0059769 50.0058741, 10.0123332 50.0062681, 10.0125231 50.0116038,10.0051016 50.0124247",
+    )
+]
+
+
+def nearly_equal_borders(kind: str, seed: int) -> list:
+    """Open rings whose borders differ only in the last decimal."""
+    rng = random.Random(seed)
+
+    def moved(point: tuple, by: int) -> tuple:
+        return tuple(value + rng.randint(-by, by) for value in point)
+
+    corner = {(x, y): moved((x * 60_000, y * 60_000), 9000) for x in range(3) for y in range(3)}
+    tiles = [[corner[at] for at in square(x, y)[:4]] for x in range(2) for y in range(2)]
+    shares = sorted(rng.random() for _ in range(5))
+    extra = [tuple(round(a + t * (b - a)) for a, b in zip(*tiles[0][1:3])) for t in shares]
+    rings = {
+        "extra points": [tiles[0][:2] + extra + tiles[0][2:], tiles[2]],
+        "copies": [[moved(point, 2) for point in tiles[0]] for _ in range(4)],
+        "tiling": [[moved(point, 1) for point in tile] for tile in tiles],
+        "specks": [rng.sample([(x, y) for x in range(7) for y in range(7)], 5) for _ in range(3)],
+    }[kind]
+    return [[(round(10 + x / 1e7, 7), round(50 + y / 1e7, 7)) for x, y in ring] for ring in rings]
+
+
+@pytest.mark.parametrize("method", ["at once", "in piles", "repair"])
+def test_nearly_equal_borders_give_valid_shapes(frame, table, method):
+    kinds = ("extra points", "copies", "tiling", "specks")
+    cases = [NEARLY_TILED, *(nearly_equal_borders(k, seed) for k in kinds for seed in range(300))]
+    shapes = {at: [[*ring, ring[0]] for ring in rings] for at, rings in enumerate(cases)}
+    if method == "repair":
+        rows = ({"relation_id": at, "members": [way(*r) for r in shapes[at]]} for at in shapes)
+        found = repair_shapes(table("map_relations", *rows)).collect()
+    else:
+        named = {str(at): rings for at, rings in shapes.items()}
+        found = dissolve(frame, named, pile_limit=1 if method == "in piles" else 48).values()
+    assert len(found) == len(shapes)
+    for shape in found:
+        rings = [on_grid(ring) for ring in shapes[int(shape[0])]]
+        borders = sum(math.dist(*edge) for ring in rings for edge in pairwise(ring))
+        assert_valid(parse_polygons(shape.shape_wkt))
+        assert shape.shape_area == pytest.approx(measure_union(rings)[1], abs=1e-14 * borders)
+
+
 def test_order_and_direction_of_rings_do_not_matter(frame):
     rings = tangles(3, 0.013, 9) + tangles(4, 0.013, 9)
     shapes = dissolve(
@@ -202,10 +254,17 @@ def test_the_closest_loose_ends_are_bridged_first():
     assert sorted(sorted(bridge[::2]) for bridge in bridges) == [[0, 13], [10, 11]]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "awkward"])
-def test_every_repaired_shape_is_valid(spark, awkward_folder, scale):
+@pytest.mark.parametrize(
+    "job, scale",
+    [
+        (geo.repair_boundary_shapes, "sf0.001"),
+        (geo.repair_boundary_shapes, "awkward"),
+        (geo.repair_damaged_relations, "sf0.001"),
+    ],
+)
+def test_every_repaired_shape_is_valid(spark, awkward_folder, job, scale):
     folder = awkward_folder if scale == "awkward" else data_folder(scale)
-    shapes = geo.repair_boundary_shapes(spark, folder).collect()
+    shapes = job(spark, folder).collect()
     assert any(shape.gaps_bridged for shape in shapes)
     for shape in shapes:
         polygons = parse_polygons(shape.shape_wkt)

@@ -6,18 +6,20 @@ from pathlib import Path
 import pytest
 
 from salesmart import cli
+from salesmart.geo.enrichment import MapTables
 from salesmart.model import MASTERS, STEMS
 from salesmart.operators.integrity import ConstraintViolation
 from salesmart.plans.full_run import TABLES, WarehouseRun
 from salesmart.plans.stages import store_sales_fact
 from salesmart.plans.upkeep import append_deliveries
-from tests.support import delimited_text, rows_of, sale, write_files
+from tests.support import delimited_text, rows_of, sale, way, write_files
 
+OAKBY = {"city": "Oakby", "state_province": "North"}
 ROWS = {
     "reseller_sales": [sale("SO1"), sale("SO1"), sale("SO2", "9"), "\t" * 10],
     "products": [{"product_key": "1", "standard_cost": "$30"}] * 2 + [{"product_key": "NA"}],
     "territories": [{"sales_territory_key": "1"}],
-    "resellers": [{"reseller_key": "1", "city": "Oakby"}],
+    "resellers": [{"reseller_key": "1", **OAKBY, "country_region": "Canada"}],
     "salespeople": [{"employee_key": "1", "employee_id": "007"}],
     "salesperson_territories": [{"employee_key": "1", "sales_territory_key": "1"}, {}],
     "sales_targets": [
@@ -91,6 +93,21 @@ def test_a_run_takes_in_appended_deliveries_and_can_export_file_headers(spark, i
     assert exported("Product").columns[-2:] == ["Font Color Format", "costbreakid"]
 
 
+def test_a_run_with_maps_exports_located_resellers(spark, table, inbox, tmp_path):
+    tags = {"addr:city": "Oakby", "addr:postcode": "A1"}
+    area = {"country": "Canada", "area_name": "North", "area_admin_level": 4, "tags": tags}
+    maps = MapTables(
+        table("gazetteer", OAKBY | {"country": "Canada", "latitude": 0.5, "longitude": 0.25}),
+        table("map_relations", area | {"relation_id": 1, "members": [way((0, 0), (1, 0), (0, 1))]}),
+        table("address_nodes", area),
+    )
+    summary = WarehouseRun(spark, inbox, f"{tmp_path}/out", schema="with_maps", maps=maps).run()
+    assert ("Reseller", 1, None, 1) in rows_of(summary)
+    exported = spark.read.json(f"{tmp_path}/out/export/json/Reseller").first()
+    assert (exported.latitude, exported.longitude, exported.shape_source) == (0.5, 0.25, "postal")
+    assert exported.city_shape.replace(".0000000", "") == "POLYGON((0 0, 1 0, 0 1, 0 0))"
+
+
 def test_a_run_needs_all_its_files(spark, tmp_path):
     inbox = write_files(tmp_path / "in", {"Sales.csv": delimited_text("reseller_sales")})
     with pytest.raises(FileNotFoundError, match="Product"):

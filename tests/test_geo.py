@@ -12,6 +12,7 @@ from salesmart.geo import enrichment
 from salesmart.geo.adjacency import postal_area_components
 from salesmart.geo.free_text import geocode_free_text
 from salesmart.geo.markets import links_within
+from salesmart.geo.nearest import nearest_sites
 from salesmart.geo.postal import normalize_postal_codes
 from salesmart.geo.spelling import near_spellings
 from salesmart.plans import geo, geo_sql
@@ -108,14 +109,21 @@ def test_free_text_by_hand(table, frame):
         "Texas Paris 75460": 4,
         "Paris, Ile de France": 3,
         "St. Johns, NB, Can": 5,
-        "Paris, Ontario, Canada": None,
-        "Illinois, United States": None,
+        "Paris, Ontario, Canada": 5,
+        "Illinois, United States": 1,
+        "Nowhere, Texas, USA": 4,
+        "Nowhere at all": None,
         "": None,
         None: None,
     }
     gazetteer = table("gazetteer", *(dict(zip(names, (*entry, 0.0, 0.0))) for entry in entries))
     found = geocode_free_text(frame("address string", *zip(expected)), "address", gazetteer)
     assert dict(found.select("address", "place_id").collect()) == expected
+    assert dict(found.where("match_level != 'city'").select("address", "match_level").collect()) == {
+        "Paris, Ontario, Canada": "country",
+        "Illinois, United States": "state",
+        "Nowhere, Texas, USA": "state",
+    }
 
 
 def test_free_text_recovers_places_from_made_up_rewordings(spark, frame):
@@ -273,6 +281,83 @@ def test_the_second_pass_alone(resellers, maps):
     assert found[2][1:4] == (True, None, 2.0) and found[2][4].startswith("POLYGON((")
 
 
+def test_a_place_whose_areas_give_no_shape_stays_pending(table, resellers, maps):
+    area = {"country": "Canada", "area_name": "North", "area_admin_level": 4}
+    tags = {"addr:city": "Dot", "addr:postcode": "Z9"}
+    broken = area | {"relation_id": 9, "tags": tags, "members": [way(*square(500, 0))]}
+    maps = maps._replace(
+        map_relations=maps.map_relations.union(table("map_relations", broken)),
+        address_nodes=maps.address_nodes.union(table("address_nodes", area | {"tags": tags})),
+    )
+    enriched = enrichment.enrich_postal_shapes(resellers, maps, overwrite_nulls=True)
+    changed = enriched.where("city IN ('Dot', 'Posted')")
+    assert rows_of(changed, "city", "shape_failed", "updated", "shape_source") == [
+        ("Dot", True, False, "none"),
+        ("Posted", False, True, "postal"),
+    ]
+
+
+def test_the_rescue_stores_near_matches_and_a_second_run_keeps_them(table, maps, warehouse):
+    names = ("reseller_key", "city", "state_province", "country_region", "latitude", "city_shape")
+    rows = [
+        ("0", "Dot", "North", "Canada"),
+        ("1", "Bonded", "North", "Canada", 9.0),
+        ("2", "Bounded", None, "Can.", None, "POINT(9 9)"),
+        ("3", "Unheard-of", "North", "Canada", 9.0),
+        ("4", None, None, None),
+    ]
+    stored = warehouse["Reseller"]
+    stored.replace(table("resellers", *(dict(zip(names, row)) for row in rows)))
+    done = enrichment.enrich_resellers(stored, maps, "first", last_pass=3)
+    point = "POINT(5.0000000 0.0000000)"
+    columns = ("coordinate_source", "place_id", "latitude", "shape_source", "city_shape")
+    assert rows_of(done, "reseller_key", *columns) == [
+        ("0", "kept", None, 0.0, "point", point),
+        ("1", "near_spelling", 1, 0.0, "rescued_point", point),
+        ("2", "free_text", 1, 0.0, "entered", "POINT(9 9)"),
+        ("3", "too_coarse", None, 9.0, "none", None),
+        ("4", "none", None, None, "none", None),
+    ]
+    assert rows_of(enrichment.enrich_resellers(stored, maps, "again", last_pass=3)) == rows_of(done)
+
+
+def test_every_typed_address_gets_one_answer(spark, folder):
+    found = geo.geocode_address_texts(spark, folder).collect()
+    ids = "SELECT text_id FROM address_texts ORDER BY 1"
+    assert sorted(row[:1] for row in found) == run_sql(folder, ids)[1]
+    assert all((row.place_id is None) == (row.match_level is None) for row in found)
+    assert {"city", "state", None} <= {row.match_level for row in found}
+
+
+def test_the_nearest_site_across_the_meridian_and_within_a_crowd(frame):
+    rng = random.Random(5)
+
+    def around(latitude: float, longitude: float, spread: float, count: int) -> list[tuple]:
+        offsets = [(rng.uniform(-spread, spread), rng.uniform(-spread, spread)) for _ in range(count)]
+        return [(latitude + a, (longitude + b + 180) % 360 - 180) for a, b in offsets]
+
+    def chord(one: tuple, other: tuple) -> float:
+        angles = (map(math.radians, position) for position in (one, other))
+        unit = [(math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)) for a, b in angles]
+        return math.dist(*unit)
+
+    sites, points = (
+        around(0, 180, 1, 40) + around(50, 10, 1e-4, 80) + around(89, 0, 1, 20) + around(0, 0, 80, 60)
+        for _ in range(2)
+    )
+    schema = "{} int, latitude double, longitude double"
+    found = nearest_sites(
+        frame(schema.format("point"), *((at, *p) for at, p in enumerate(points))),
+        frame(schema.format("site"), *((at, *p) for at, p in enumerate(sites * 2))),
+        "site",
+        sites_per_point=4,
+    )
+    assert sorted(rows_of(found, "point", "site")) == [
+        (at, min(range(len(sites)), key=lambda site: chord(point, sites[site])))
+        for at, point in enumerate(points)
+    ]
+
+
 def test_both_passes_resume_and_erase_nothing(resellers, maps, warehouse):
     stored = warehouse["Reseller"]
     stored.replace(resellers)
