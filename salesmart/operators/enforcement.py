@@ -1,88 +1,223 @@
 """The change log under the warehouse's keys: the changes they refuse, and the deletes they spread.
 
-A database checks each change against the tables as they are at that moment. Changes to sales lines
-never affect a master, so the same verdicts follow from the masters' history alone, and a log of any
-length can be screened at once.
+A database checks each change against the tables as they are at that moment, so a verdict depends on
+earlier verdicts only. Here all changes are judged at once against the history that the current
+verdicts imply, and that is repeated until none turns. The result is that of going one by one. The
+number of rounds is the longest chain of verdicts that overturn each other, whatever the log's size.
+
+A row of any table is named by its entity and key, as in ``Product:17``.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import any_of
-from salesmart.model import MASTERS, PRODUCT, Master
-from salesmart.operators.changes import VERSION, delete_requests, product_effects, written_sales
-from salesmart.operators.history import bands_as_of_sales_changes
-from salesmart.operators.joins import lookup
+from salesmart.model import MASTERS, PRODUCT
+from salesmart.operators.changes import (
+    VERSION,
+    delete_requests,
+    derive_written_rows,
+    written_sales,
+)
+from salesmart.operators.joins import lookup, with_key_in
+from salesmart.operators.ordering import Ordering
 from salesmart.operators.orders import ORDER_KEY
+from salesmart.operators.rows import stack
 from salesmart.operators.sales import own_fault
+from salesmart.runtime import materialize, materialize_result, release
 
+SALES, ORDERS, BANDS = "Sales", "SalesOrders", "CostBreaks"
 # The parents of a sales line, by their entity in the log, with the key that points to them.
-PARENT_KEYS = {master.name: master.key for master in MASTERS} | {"SalesOrders": ORDER_KEY}
+PARENT_KEYS = {master.name: master.key for master in MASTERS} | {ORDERS: ORDER_KEY}
+# The tables that hold rows of their own, with their keys. An order exists through its lines.
+TABLE_KEYS = {SALES: "sales_order_key", BANDS: "cost_break_id"} | {m.name: m.key for m in MASTERS}
 
+_PARENTS_OF = {SALES: PARENT_KEYS, PRODUCT.name: {BANDS: "cost_break_id"}}
+_BEFORE_THE_LOG = -(2**63)
+_ASKS, _HAPPENS = 0, 1
 
-def _removals(changes: DataFrame, entity: str) -> DataFrame:
-    """Per key of a parent, the ids of the changes by which it is ``_first`` and ``_last`` removed.
 
-    A product also leaves its key when an update gives it another.
-    """
-    key = PARENT_KEYS[entity]
-    if entity == PRODUCT.name:
-        removals = product_effects(changes).where("deleted").withColumnRenamed(VERSION, "change_id")
-    else:
-        removals = delete_requests(changes, entity, key)
-    return removals.groupBy(key).agg(
-        F.min("change_id").alias("_first"), F.max("change_id").alias("_last")
+def _name(entity: Column | str, key: Column | str) -> Column:
+    return F.concat(F.lit(entity), F.lit(":"), key)
+
+
+def _parents(entity: str, prefix: str = "") -> Column:
+    names = (_name(parent, prefix + key) for parent, key in _PARENTS_OF.get(entity, {}).items())
+    return F.array_compact(F.array(*names).cast("array<string>"))
+
+
+def _marks(**names: Column | str) -> Column:
+    """For each kind of mark, such as ``row``, that word before each name of an array."""
+    marks = (F.transform(of, lambda name: F.concat(F.lit(f"{kind} "), name)) for kind, of in names.items())
+    return F.array_compact(F.concat(*marks))
+
+
+def _steps(changes: DataFrame) -> DataFrame:
+    """Per change: the row it ``removes``, the one it ``writes`` and its ``parents``, its ``fault``."""
+    entity, kind, writes = F.col("entity"), F.col("change_kind"), F.col("writes")
+    parents = F.when(entity == SALES, _parents(SALES, "new_sale.")).otherwise(_parents(PRODUCT.name))
+    written = derive_written_rows(changes).select(
+        "change_id", _name(entity, "row_key").alias("writes"), parents.alias("parents")
+    )
+    lines = written_sales(changes).select("change_id", "new_sale.*")
+    old = _name(entity, "old_key")
+    fault = (
+        F.when(~entity.isin(*TABLE_KEYS, ORDERS), "other_table")
+        .when((kind != "delete") & writes.isNull(), "no_row")
+        .otherwise(F.col("fault"))
+    )
+    return (
+        changes.join(written, "change_id", "left")
+        .join(lines.select("change_id", own_fault().alias("fault")), "change_id", "left")
+        .select(
+            "change_id",
+            F.when((kind == "delete") | ((kind == "update") & (old != writes)), old).alias("removes"),
+            "writes",
+            F.coalesce("parents", F.array()).alias("parents"),
+            ((kind == "insert") | ~old.eqNullSafe(writes)).alias("needs_free_key"),
+            ((entity == BANDS) | ((entity == PRODUCT.name) & (kind == "update"))).alias("restricted"),
+            fault.alias("fault"),
+        )
     )
 
 
-def _flag_parent_then(
-    lines: DataFrame, changes: DataFrame, master: Master, table: DataFrame, flag: str
-) -> DataFrame:
-    """Add to written lines a ``flag``: whether the master held their key when they were written."""
-    if master == PRODUCT:
-        known = bands_as_of_sales_changes(table, changes).select("change_id", "product_known")
-        return lines.join(known.toDF("change_id", flag), "change_id")
-
-    # Rows of the other masters are only ever deleted.
-    keys = table.select(master.key).distinct()
-    lifetimes = keys.join(_removals(changes, master.name), master.key, "left").select(
-        master.key, F.struct("_first").alias("_lifetime")
+def _refuse_superseded(steps: DataFrame, applied: DataFrame) -> DataFrame:
+    """Fault the steps that would undo a newer, applied one, on their rows or through a parent."""
+    touched, removed = F.array("removes", "writes"), F.array("removes")
+    newer = applied.where(F.col("change_id") > steps.agg(F.min("change_id")).scalar())
+    left = F.explode(_marks(row=touched, gone=removed, used="parents")).alias("mark")
+    latest = _steps(newer).select("change_id", left).groupBy("mark").max("change_id")
+    feared = F.explode(_marks(row=touched, gone="parents", used=removed)).alias("mark")
+    late = lookup(steps.select("change_id", feared), latest.toDF("mark", "latest"), "mark")
+    late = late.where("latest > change_id").selectExpr("change_id", "'superseded' AS late")
+    refused = steps.join(late.distinct(), "change_id", "left")
+    return refused.withColumn("fault", F.coalesce("fault", "late")).drop("late")
+
+
+def _questions(steps: DataFrame) -> DataFrame:
+    """What each step needs counted at its moment, and the ``objection`` if the count is wrong."""
+    required = F.filter("parents", lambda name: ~name.startswith(f"{ORDERS}:"))
+    marks = {
+        "duplicate_key": _marks(row=F.array(F.when(F.col("needs_free_key"), F.col("writes")))),
+        "in_use": _marks(used=F.array(F.when(F.col("restricted"), F.col("removes")))),
+        "unknown_parent": _marks(row=required),
+    }
+    asked = F.map_from_arrays(F.lit(list(marks)), F.array(*marks.values()))
+    return (
+        steps.where("fault IS NULL")
+        .select("change_id", F.explode(asked).alias("objection", "marks"))
+        .select("change_id", "objection", F.explode("marks").alias("mark"))
+    )
+
+
+def _stored_rows(tables: Mapping[str, DataFrame], questions: DataFrame) -> DataFrame:
+    """The stored rows that count for some question, as if written before the log."""
+    rows = stack(
+        tables[entity].select(_name(entity, key).alias("writes"), _parents(entity).alias("parents"))
+        for entity, key in TABLE_KEYS.items()
+    )
+    counted = rows.withColumn("mark", F.explode(_counted_as()))
+    wanted = with_key_in(counted, questions, "mark").drop("mark").distinct()
+    return wanted.withColumn("change_id", F.lit(_BEFORE_THE_LOG))
+
+
+def _counted_as() -> Column:
+    """A row counts as itself, and as a use of the parents that may not go while it is there."""
+    guarded = F.filter("parents", lambda name: name.rlike(f"^({PRODUCT.name}|{BANDS}):"))
+    return _marks(row=F.array("writes"), used=guarded)
+
+
+def _lifetimes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Each version of a row, with the change that ``ends`` it: on its key, or by taking a parent."""
+    versions = stack([stored, accepted.where("writes IS NOT NULL").select(*stored.columns)])
+    watched = F.explode(_marks(row=F.array("writes"), gone="parents"))
+    caused = F.explode(_marks(row=F.array("removes", "writes"), gone=F.array("removes")))
+    events = [
+        versions.withColumns({"mark": watched, "turn": F.lit(_ASKS)}),
+        accepted.select("change_id", caused.alias("mark"), F.lit(_HAPPENS).alias("turn")),
+    ]
+    ender = F.when(F.col("turn") == _HAPPENS, F.col("change_id"))
+    backwards = Ordering(["mark"], [F.bitwise_not("change_id"), "turn"])
+    sliced = backwards.slice(stack(events, allow_missing=True).withColumn("ender", ender))
+    watchers = backwards.previous(sliced, "ender", "ends").where(F.col("turn") == _ASKS)
+    return watchers.groupBy(*versions.columns).agg(F.min("ends").alias("ends"))
+
+
+def _objections(lifetimes: DataFrame, questions: DataFrame) -> DataFrame:
+    """The first ``objection`` of each change that has one, given how long each row lived."""
+    counts = (
+        lifetimes.withColumn("mark", F.explode(_counted_as()))
+        .selectExpr("mark", "stack(2, change_id, 1, ends, -1) AS (change_id, step)")
+        .where("change_id IS NOT NULL")
+        .withColumn("turn", F.lit(_HAPPENS))
+    )
+    asked = questions.withColumns({"turn": F.lit(_ASKS), "step": F.lit(0)})
+    forwards = Ordering(["mark"], ["change_id", "turn"])
+    sliced = forwards.slice(stack([counts, asked], allow_missing=True))
+    return (
+        forwards.running_sums(sliced, {"count": F.col("step")})
+        .where("(objection = 'unknown_parent') = (count = 0)")
+        .groupBy("change_id")
+        .agg(F.min("objection").alias("objection"))
     )
-    gone = F.coalesce(F.col("_lifetime._first") < F.col("change_id"), F.lit(False))
-    held = F.col("_lifetime").isNotNull() & ~gone
-    return lookup(lines, lifetimes, master.key).withColumn(flag, held).drop("_lifetime")
 
 
-def screen_changes(changes: DataFrame, masters: Mapping[Master, DataFrame]) -> DataFrame:
+def screen_changes(
+    changes: DataFrame, tables: Mapping[str, DataFrame], applied: DataFrame | None = None
+) -> DataFrame:
     """Each change of a log without repeats, with the ``reason`` to refuse it, if there is one.
 
-    A written line is refused for a ``missing_order_number``, an ``unreadable_value``, or an
-    ``unknown_parent`` at the time of the change. ``masters`` are the tables before the log. A
-    change to anything but the lines and their parents, such as a cost band, gets ``other_table``.
+    ``tables`` are those of ``TABLE_KEYS`` before the log, and ``applied`` the changes that they
+    already hold. The reason is the first that applies of:
+
+    - ``other_table``, ``no_row``, ``missing_order_number``, ``unreadable_value``;
+    - ``superseded``: an applied change with a higher id touched its row, removed a parent of the
+      row it writes, or wrote a child of the row it removes;
+    - ``duplicate_key``: it inserts or moves a row onto a key that is taken;
+    - ``in_use``: it gives a product with sales lines another key, or deletes a band with products;
+    - ``unknown_parent``: its row points to a master or band that does not exist at that moment.
+
+    An update of a row that is not there writes it all the same.
     """
-    lines = written_sales(changes).select("change_id", "new_sale.*")
-    for master, table in masters.items():
-        lines = _flag_parent_then(lines, changes, master, table, f"_has_{master.key}")
-    orphaned = any_of(F.col(m.key).isNotNull() & ~F.col(f"_has_{m.key}") for m in masters)
-    reason = F.coalesce(own_fault(), F.when(orphaned, "unknown_parent"))
-    refused = lines.select("change_id", reason.alias("reason")).dropna()
-    other_table = F.when(~F.col("entity").isin("Sales", *PARENT_KEYS), "other_table")
-    screened = changes.join(refused, "change_id", "left")
-    return screened.withColumn("reason", F.coalesce("reason", other_table))
+    steps = materialize(_steps(changes), "steps")
+    if applied is not None:
+        steps = materialize(_refuse_superseded(steps, applied), "steps")
+    questions = _questions(steps)
+    stored = materialize(_stored_rows(tables, questions), "stored-rows")
+
+    def judge(refused: DataFrame) -> DataFrame:
+        accepted = steps.where("fault IS NULL").join(refused, "change_id", "left_anti")
+        return materialize_result(
+            changes.sparkSession,
+            lambda: _objections(_lifetimes(stored, accepted), questions),
+            "objections",
+        )
+
+    earlier = materialize(steps.select("change_id").limit(0), "objections")
+    while True:
+        refused = judge(earlier)
+        both = refused.select("change_id").union(earlier.select("change_id"))
+        settled = both.groupBy("change_id").count().where("count = 1").isEmpty()
+        release(earlier)
+        if settled:
+            break
+        earlier = refused
+    reasons = steps.join(refused, "change_id", "left")
+    reason = F.coalesce("fault", "objection").alias("reason")
+    return changes.join(reasons.select("change_id", reason), "change_id")
 
 
 def flag_cascaded(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add ``removed_with`` to the result of ``upsert_sales``: a parent that takes the line along.
+    """Add ``removed_with`` to lines with a ``last_change_id``: a parent that takes the line along.
 
-    That is one which the log removes after it last wrote the line, even if the parent comes back.
+    That is one which the log deletes after it last wrote the line, even if the parent comes back.
     """
     causes = []
     for entity, key in PARENT_KEYS.items():
         removed_at = f"_removed_{key}"
-        removals = _removals(changes, entity).select(key, F.col("_last").alias(removed_at))
-        lines = lookup(lines, removals, key)
+        deletes = delete_requests(changes, entity, key).groupBy(key)
+        lines = lookup(lines, deletes.agg(F.max("change_id").alias(removed_at)), key)
         written_since = F.coalesce(F.col(VERSION) > F.col(removed_at), F.lit(False))
         causes.append(F.when(F.col(removed_at).isNotNull() & ~written_since, entity))
     flagged = lines.withColumn("removed_with", F.coalesce(*causes))

@@ -39,8 +39,7 @@ def _store_model(inputs: Inputs, warehouse: Warehouse) -> None:
     masters[PRODUCT] = assign_cost_break(masters[PRODUCT])
     writes = (functools.partial(warehouse[m.name].replace, table) for m, table in masters.items())
     concurrently(inputs.spark, *writes)
-    raw = inputs.on_all_cores("reseller_sales")
-    stages.store_sales_fact(warehouse, raw, upkeep.stored_masters(warehouse))
+    stages.store_sales_fact(warehouse, inputs["reseller_sales"], upkeep.stored_masters(warehouse))
 
 
 def apply_change_log(
@@ -48,8 +47,8 @@ def apply_change_log(
 ) -> DataFrame:
     """Apply the whole log to the modelled warehouse under its keys, and return the fact after it.
 
-    Unlike ``upsert_sales``, this refuses faulty lines and cascades deletes, so that the fact still
-    meets its constraints. A warehouse without a model gets one from the input tables first.
+    Unlike ``upsert_sales``, this refuses what would break a key and cascades deletes, so that all
+    constraints still hold. A warehouse without a model gets one from the input tables first.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     if not all(warehouse[name].exists() for name in ("Sales", *PARENT_KEYS)):

@@ -1,7 +1,6 @@
 """What the jobs in ``changes`` return, in SQL for DuckDB."""
 
 from salesmart.plans.common_sql import BANDED_PRODUCTS, ORDERS, banded, orders_of, typed_lines
-from salesmart.plans.sales_sql import UNREADABLE, screened
 from salesmart.plans.targets_sql import attainment
 
 SALES_WRITES = """(
@@ -106,43 +105,6 @@ LEFT JOIN {_PRODUCT_STATES} earlier ON earlier.product_key = line.product_key
 QUALIFY row_number() OVER (
     PARTITION BY line.change_id ORDER BY earlier.change_id DESC NULLS LAST) = 1"""
 
-_DELETED_ONLY = (
-    ("Reseller", "resellers", "reseller_key"),
-    ("Salesperson", "salespeople", "employee_key"),
-    ("Region", "territories", "sales_territory_key"),
-)
-
-_PARENTS_THEN = " AND ".join(
-    f"""({key} IS NULL OR {key} IN (SELECT {key} FROM {table}) AND NOT EXISTS (
-        FROM change_log d WHERE entity = '{entity}' AND change_kind = 'delete'
-            AND old_key = line.{key} AND d.change_id < line.change_id))"""
-    for entity, table, key in _DELETED_ONLY
-)
-
-_LINE_KEY_OF_ENTITY = """CASE entity WHEN 'Product' THEN product_key
-    WHEN 'Reseller' THEN reseller_key WHEN 'Salesperson' THEN employee_key
-    WHEN 'Region' THEN sales_territory_key WHEN 'SalesOrders' THEN sales_order_number END"""
-
-APPLY_CHANGE_LOG = f"""
-WITH fact AS (
-    SELECT * EXCLUDE reason FROM ({screened("reseller_sales")}) WHERE reason IS NULL
-), sound AS (
-    SELECT change_id FROM (SELECT change_id, new_sale.* FROM {SALES_WRITES}) line
-    WHERE sales_order_number IS NOT NULL AND NOT ({UNREADABLE}) AND {_PARENTS_THEN}
-        AND (product_key IS NULL OR change_id IN (
-            SELECT change_id FROM ({SALES_CHANGES_BAND_AS_OF}) WHERE product_known))
-), accepted_writes AS (
-    SELECT * FROM {SALES_WRITES} SEMI JOIN sound USING (change_id)
-), removals AS (
-    SELECT entity, old_key, change_id FROM change_log WHERE change_kind = 'delete'
-    UNION ALL
-    SELECT entity, old_key, change_id FROM {_PRODUCT_WRITES}
-    WHERE change_kind = 'update' AND old_key <> new_key
-)
-SELECT * EXCLUDE last_change_id FROM ({_upserted("fact", "accepted_writes")})
-ANTI JOIN removals ON old_key = {_LINE_KEY_OF_ENTITY}
-    AND (last_change_id IS NULL OR last_change_id < change_id)"""
-
 SALES_KEY_LINEAGE = f"""
 WITH RECURSIVE writes AS {SALES_WRITES}, linked AS (
     SELECT change_id, change_kind, old_key, new_key, (

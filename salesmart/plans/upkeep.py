@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 
 from salesmart.model import MASTERS, PRODUCT, SALES_COLUMNS, Master
 from salesmart.operators import sales
-from salesmart.operators.changes import VERSION, delete_requests, upsert_products, upsert_sales
-from salesmart.operators.enforcement import flag_cascaded, screen_changes
-from salesmart.operators.joins import without_key_in
-from salesmart.operators.orders import apply_order_additions, sales_orders
+from salesmart.operators.changes import (
+    VERSION,
+    delete_requests,
+    last_effects,
+    sales_effects,
+    upsert_products,
+)
+from salesmart.operators.enforcement import BANDS, TABLE_KEYS, flag_cascaded, screen_changes
+from salesmart.operators.joins import flag_key_in, with_key_in, without_key_in
+from salesmart.operators.orders import ORDER_KEY, apply_order_additions, sales_orders
+from salesmart.operators.products import cost_breaks
 from salesmart.operators.rows import stack
 from salesmart.plans.stages import CHANGE_LEDGER, DELIVERY_LEDGER
 from salesmart.runtime import concurrently, materialize
@@ -85,18 +92,21 @@ def _append_scanned(
 def apply_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Apply the changes that are new to the stored masters, fact and orders, keeping all keys.
 
-    A change that would write a faulty or orphaned line is refused and leaves the old line as it is.
-    Lines that go with a removed parent are kept in ``CascadedSales``. Cost bands are left alone.
-    Returns every change seen so far, with the ``reason`` why it was refused, if it was.
+    A change that would break a key, or undo a newer one from an earlier call, is refused and leaves
+    the old row as it is. Lines that go with a deleted parent are kept in ``CascadedSales``. Returns
+    every change seen so far, with the ``reason`` from ``screen_changes`` if it was refused.
     """
     ledger, unseen = warehouse[CHANGE_LEDGER], changes.distinct()
     if ledger.exists():
-        # New changes are screened against the masters, which must have taken in all earlier ones.
+        # New changes are screened against the tables, which must have taken in all earlier ones.
         _apply_last_entry(warehouse)
         unseen = unseen.join(ledger.read(), "change_id", "left_anti")
     unseen = materialize(unseen, "new-changes")
     if not ledger.exists() or not unseen.isEmpty():
-        screened = screen_changes(unseen, stored_masters(warehouse))
+        warehouse[BANDS].create_if_absent(cost_breaks(warehouse.spark))
+        tables = {name: warehouse[name].read() for name in TABLE_KEYS}
+        applied = ledger.read().where("reason IS NULL") if ledger.exists() else None
+        screened = screen_changes(unseen, tables, applied)
         ledger.append(screened, f"changes.{len(ledger.commits()) + 1}")
         _apply_last_entry(warehouse)
     return ledger.read()
@@ -110,23 +120,42 @@ def _apply_last_entry(warehouse: Warehouse) -> None:
         return
     accepted = ledger.read([entry]).where(F.col("reason").isNull())
 
-    def store_master(master: Master) -> None:
-        rows = warehouse[master.name].read()
-        if master == PRODUCT:
+    def store_parent(name: str) -> None:
+        rows = warehouse[name].read()
+        if name == PRODUCT.name:
             rows = upsert_products(rows, accepted).drop(VERSION)
         else:
-            deleted = delete_requests(accepted, master.name, master.key)
-            rows = without_key_in(rows, deleted, master.key)
-        warehouse[master.name].replace(rows, entry.label)
-
-    def store_lines_and_orders() -> None:
-        merged = upsert_sales(warehouse["Sales"].read(), accepted)
-        lines = flag_cascaded(merged, accepted).drop(VERSION)
-        removed = F.col("removed_with").isNotNull()
-        # The removed lines go first, since they cannot be found once the fact has changed.
-        warehouse["CascadedSales"].append(lines.where(removed), entry.label)
-        fact = warehouse["Sales"].replace(lines.where(~removed).drop("removed_with"), entry.label)
-        warehouse["SalesOrders"].replace(sales_orders(fact), entry.label)
-
-    masters = (functools.partial(store_master, master) for master in MASTERS)
-    concurrently(warehouse.spark, store_lines_and_orders, *masters)
+            keyed = rows.withColumn("_key", F.col(TABLE_KEYS[name]).cast("string"))
+            rows = without_key_in(keyed, delete_requests(accepted, name, "_key"), "_key")
+        warehouse[name].replace(rows.drop("_key"), entry.label)
+
+    changed = {entity for (entity,) in accepted.select("entity").distinct().collect()}
+    writes = [functools.partial(store_parent, name) for name in changed - {"Sales", "SalesOrders"}]
+    if changed and not warehouse["Sales"].has(entry.label):
+        writes.append(lambda: _store_lines_and_orders(warehouse, accepted, entry.label))
+    concurrently(warehouse.spark, *writes)
+
+
+def _store_lines_and_orders(warehouse: Warehouse, accepted: DataFrame, label: str) -> None:
+    """Find the lines that come and go once, and summarize only their orders again.
+
+    The fact is written last, since those lines cannot be found once it has changed.
+    """
+    key, stored, orders = "sales_order_key", warehouse["Sales"].read(), warehouse["SalesOrders"]
+    effects = materialize(last_effects(sales_effects(accepted), key), "effects")
+    written = effects.where("NOT deleted").withColumnRenamed("deleted", "replaced")
+    lines = stack([flag_key_in(stored, effects, key, "replaced"), written], allow_missing=True)
+    moved = flag_cascaded(lines, accepted).where(
+        f"replaced OR removed_with IS NOT NULL OR {VERSION} IS NOT NULL"
+    )
+    moved = materialize(moved, "moved-lines")
+    latest = moved.where("NOT replaced").drop("replaced", VERSION)
+    arriving = latest.where("removed_with IS NULL").drop("removed_with")
+
+    def after(rows: DataFrame) -> DataFrame:
+        return without_key_in(rows, moved, key).unionByName(arriving)
+
+    renewed = sales_orders(after(with_key_in(stored, moved, ORDER_KEY)))
+    warehouse["CascadedSales"].append(latest.where("removed_with IS NOT NULL"), label)
+    orders.replace(without_key_in(orders.read(), moved, ORDER_KEY).unionByName(renewed), label)
+    warehouse["Sales"].replace(after(stored), label)

@@ -1,11 +1,15 @@
 """Applying the change log to a modelled warehouse under its keys."""
 
+import functools
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
 from salesmart import cli
 from salesmart.model import MASTERS, PRODUCT
 from salesmart.operators import integrity
+from salesmart.operators.enforcement import PARENT_KEYS, TABLE_KEYS
 from salesmart.operators.orders import ORDER_KEY, sales_orders
 from salesmart.operators.products import assign_cost_break
 from salesmart.operators.sales import type_sales
@@ -13,6 +17,8 @@ from salesmart.plans.changes import apply_change_log
 from salesmart.plans.upkeep import apply_changes, stored_masters
 from tests.support import arrow_table, change, rows_of, sale
 
+LINES = [sale("A"), sale("B", "2"), sale("C", reseller_key="2"), sale("D")]
+
 
 @pytest.fixture
 def modelled(table, warehouse):
@@ -20,8 +26,7 @@ def modelled(table, warehouse):
     for master in MASTERS:
         rows = table(master.table, {master.key: "1"}, {master.key: "2"})
         warehouse[master.name].replace(assign_cost_break(rows) if master == PRODUCT else rows)
-    lines = [sale("A"), sale("B", "2"), sale("C", reseller_key="2"), sale("D")]
-    fact = warehouse["Sales"].replace(type_sales(table("reseller_sales", *lines)))
+    fact = warehouse["Sales"].replace(type_sales(table("reseller_sales", *LINES)))
     warehouse["SalesOrders"].replace(sales_orders(fact))
     return warehouse
 
@@ -40,6 +45,9 @@ def test_each_change_is_screened_by_the_masters_of_its_moment(table, modelled):
         change(10, "Sales", "insert", None, sale("D", "3")),
         change(11, "Sales", "insert", None, sale(None)),
         change(12, "CostBreaks", "delete", "8"),
+        change(13, "CostBreaks", "delete", "2"),
+        change(14, "Product", "insert", None, {"product_key": "4", "standard_cost": "$2,000"}),
+        change(15, "Targets", "delete", "1"),
     ]
     screened = apply_changes(modelled, table("change_log", *reversed(log), *log))
 
@@ -48,7 +56,9 @@ def test_each_change_is_screened_by_the_masters_of_its_moment(table, modelled):
         (2, "unknown_parent"),
         (8, "unknown_parent"),
         (11, "missing_order_number"),
-        (12, "other_table"),
+        (13, "in_use"),
+        (14, "unknown_parent"),
+        (15, "other_table"),
     ]
     assert rows_of(modelled["Sales"].read(), "sales_order_key", "quantity") == [
         ("A.1", 1),
@@ -63,6 +73,107 @@ def test_each_change_is_screened_by_the_masters_of_its_moment(table, modelled):
     assert rows_of(modelled["SalesOrders"].read(), ORDER_KEY) == [("A",), ("D",), ("in time",)]
     assert rows_of(modelled["Reseller"].read(), "reseller_key") == [("1",)]
     assert rows_of(modelled["Product"].read(), "cost_break_id") == [(2,), (None,), (None,)]
+    assert modelled["CostBreaks"].read().count() == 7
+
+
+def test_late_changes_neither_overwrite_nor_revive_and_keys_in_use_stay(table, modelled):
+    newer = [
+        change(12, "Sales", "update", "A.1", sale("A", quantity="200")),
+        change(13, "Sales", "delete", "D.1"),
+    ]
+    later_call = [
+        change(5, "Sales", "update", "A.1", sale("A", quantity="50")),
+        change(6, "Sales", "update", "D.1", sale("D")),
+        change(20, "Product", "update", "2", {"product_key": "9"}),
+        change(21, "Sales", "insert", None, sale("B", "2", quantity="7")),
+    ]
+    apply_changes(modelled, table("change_log", *newer))
+    refused = apply_changes(modelled, table("change_log", *later_call)).dropna(subset="reason")
+    assert dict(rows_of(refused, "change_id", "reason")) == {
+        5: "superseded",
+        6: "superseded",
+        20: "in_use",
+        21: "duplicate_key",
+    }
+    quantities = dict(rows_of(modelled["Sales"].read(), "sales_order_key", "quantity"))
+    assert quantities == {"A.1": 200, "B.2": 1, "C.1": 1}
+
+
+class Replay:
+    """The rules, one change at a time. ``rows`` maps each entity and key to the row's parents."""
+
+    BANDS = {None: None, "$1": "1", "$30": "2", "$60": "3"}
+
+    def __init__(self):
+        self.rows = {(m.name, key): set() for m in MASTERS for key in "12"}
+        self.rows |= {("CostBreaks", key): set() for key in "12345678"}
+        self.rows |= dict(self.written("Sales", line) for line in LINES)
+        self.applied = []
+
+    def written(self, entity: str, row: dict | None) -> tuple:
+        if row is None:
+            return None, set()
+        if entity == "Product":
+            band = self.BANDS[row["standard_cost"]]
+            return (entity, row["product_key"]), {("CostBreaks", band)} if band else set()
+        parents = {(parent, row[key]) for parent, key in PARENT_KEYS.items()}
+        return (entity, f"{row[ORDER_KEY]}.{row['product_key']}"), parents
+
+    def apply(self, change_id: int, entity: str, kind: str, old_key: str, row: dict) -> str | None:
+        new, parents = self.written(entity, row)
+        old = None if kind == "insert" else (entity, old_key)
+        touched, gone = {old, new} - {None}, {old} - {new, None}
+        for other_id, other_touched, other_gone, other_parents in self.applied:
+            clash = touched & other_touched or parents & other_gone or gone & other_parents
+            if other_id > change_id and clash:
+                return "superseded"
+        children = [name for name, own in self.rows.items() if own & gone]
+        if new != old and new in self.rows:
+            return "duplicate_key"
+        if children and (kind == "update" or entity == "CostBreaks"):
+            return "in_use"
+        if any(parent not in self.rows and parent[0] != "SalesOrders" for parent in parents):
+            return "unknown_parent"
+        self.rows = {name: own for name, own in self.rows.items() if name not in {*gone, *children}}
+        self.rows |= {new: parents} if new else {}
+        self.applied.append((change_id, touched, gone, parents))
+        return None
+
+
+def random_change(rng: random.Random, change_id: int) -> tuple:
+    entity = rng.choices(["Sales", "Product", "SalesOrders", "CostBreaks"], [12, 6, 1, 1])[0]
+    kind = rng.choice(["insert", "insert", "update", "update", "delete"])
+    order, key = functools.partial(rng.choice, "ABCDE"), functools.partial(rng.choice, "123")
+    if change_id == 50:
+        return change_id, "Reseller", "delete", "2", None
+    if entity == "Sales":
+        old_key, row = f"{order()}.{key()}", sale(order(), key(), reseller_key=rng.choice("1112"))
+    elif entity == "Product":
+        old_key, row = key(), {"product_key": key(), "standard_cost": rng.choice([*Replay.BANDS])}
+    else:
+        return change_id, entity, "delete", order() if entity == "SalesOrders" else key(), None
+    return change_id, entity, kind, old_key, None if kind == "delete" else row
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_a_random_log_in_two_calls_equals_its_replay(table, modelled, seed):
+    rng, replay, expected = random.Random(seed), Replay(), {}
+    log = [random_change(rng, change_id) for change_id in range(90)]
+    log.sort(key=lambda entry: entry[0] + 40 * (rng.random() < 0.2))
+    for call in (log[:45], log[45:]):
+        screened = apply_changes(modelled, table("change_log", *(change(*entry) for entry in call)))
+        expected |= {entry[0]: replay.apply(*entry) for entry in sorted(call)}
+
+    assert dict(rows_of(screened, "change_id", "reason")) == expected
+    assert {"superseded", "duplicate_key", "unknown_parent", None} <= set(expected.values())
+    stored = [
+        (name, str(value))
+        for name, key in TABLE_KEYS.items()
+        for (value,) in rows_of(modelled[name].read(), key)
+    ]
+    assert sorted(stored) == sorted(replay.rows)
+    orders = sales_orders(modelled["Sales"].read())
+    assert rows_of(modelled["SalesOrders"].read()) == rows_of(orders)
 
 
 def test_an_interrupted_call_is_completed_before_newer_changes_are_screened(
