@@ -13,18 +13,16 @@ from salesmart.runtime import materialize
 # The factors of the model in the order they are fitted. Each is shrunk towards no effect as if it
 # had seen this many further lines without one.
 FACTORS = {"subcategory": 0.0, "quarter": 2.0, "product_key": 1.0}
-# A booked cost more than this many times off the standard cost is taken as that far off.
-LARGEST_RATIO = 10.0
 
 
 def _effects(names) -> Column:
     return add_up(F.coalesce(f"{name}_effect", F.lit(0.0)) for name in names)
 
 
-def _fit(training: DataFrame) -> dict[str, DataFrame]:
+def _fit(training: DataFrame, largest_ratio: float) -> dict[str, DataFrame]:
     """Per factor, a table of log effects, fitted on what the earlier ones leave unexplained."""
     ratio = F.col("cost_amount").cast("double") / F.col("plain_estimate")
-    log_ratio = F.log(F.greatest(F.least(ratio, F.lit(LARGEST_RATIO)), F.lit(1 / LARGEST_RATIO)))
+    log_ratio = F.log(F.greatest(F.least(ratio, F.lit(largest_ratio)), F.lit(1 / largest_ratio)))
 
     def exact_sum(value: Column) -> Column:
         # Decimals add up the same in any order, so reruns give the very same estimates.
@@ -45,11 +43,14 @@ def _fit(training: DataFrame) -> dict[str, DataFrame]:
     return fitted
 
 
-def estimate_costs(lines: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
+def estimate_costs(
+    lines: DataFrame, products: DataFrame, cutoff: date, largest_ratio: float = 10.0
+) -> DataFrame:
     """An ``estimated_cost`` for lines without a cost, and for held-out lines from the cutoff on.
 
     The estimate is quantity times standard cost, times learned factors for the subcategory, the
     quarter and the product. Later quarters keep the price level of the last one before the cutoff.
+    A booked cost more than ``largest_ratio`` times off the standard is learned as that far off.
     """
     costed = banded_products(products, "subcategory").where(F.col("cost_value").isNotNull())
     last_day = F.date_sub(F.lit(cutoff), 1)
@@ -67,7 +68,7 @@ def estimate_costs(lines: DataFrame, products: DataFrame, cutoff: date) -> DataF
     is_training = F.col("cost_amount").isNotNull() & (F.col("order_date") < cutoff)
 
     scored = used.where(~is_training)
-    for name, effects in _fit(used.where(is_training)).items():
+    for name, effects in _fit(used.where(is_training), largest_ratio).items():
         scored = lookup(scored, effects, name)
     return scored.select(
         "sales_order_number",

@@ -5,9 +5,11 @@ season and growth are learned from all territories together, and each gets its u
 forecast is the median month, so that a target set by it is beaten as often as it is missed.
 """
 
+import json
 from datetime import date
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import money_or_zero, money_total
@@ -15,27 +17,31 @@ from salesmart.operators.joins import with_key_in
 from salesmart.runtime import materialize
 
 TERRITORY = "sales_territory_key"
-HISTORY_YEARS = 3
-# Yearly growth outside these bounds is taken for noise.
-GROWTH_BOUNDS = (0.5, 2.0)
+_FITTING_ROUNDS = 50
 
 
 def seasonal_forecast(history: dict[int, float], horizon: int) -> list[float]:
     """Totals for the months 0 to ``horizon`` - 1, from those of the months -1, -2 and so on.
 
-    Each is the mean of the same month in earlier years, grown by the yearly growth so far.
+    Every month with sales is fitted as the level of its year times the factor of its season. Growth
+    is the ratio of consecutive levels. Years weigh in by their sales, so a few mistyped dates,
+    however far back, hardly count.
     """
-    months = range(min(history, default=-1), 0)
-    totals = {month: history.get(month, 0.0) for month in months}
-    earlier, later = (sum(totals[month] for month in part) for part in (months[:-12], months[12:]))
-    growth = min(max(later / earlier, GROWTH_BOUNDS[0]), GROWTH_BOUNDS[1]) if earlier > 0 else 1.0
-
-    def forecast(ahead: int) -> float:
-        alike = [month for month in months if (ahead - month) % 12 == 0] or months
-        grown = (totals[month] * growth ** ((ahead - month) / 12) for month in alike)
-        return max(sum(grown) / len(alike), 0.0)
-
-    return [forecast(ahead) for ahead in range(horizon)]
+    sold = sorted((month, total) for month, total in history.items() if total > 0)
+    if not sold:
+        return [0.0] * horizon
+    months, totals = map(np.array, zip(*sold))
+    years, year_of = np.unique(months // 12, return_inverse=True)
+    seasons, season_of = np.unique(months % 12, return_inverse=True)
+    year_totals, factors = np.bincount(year_of, totals), np.ones(12)
+    for _ in range(_FITTING_ROUNDS):
+        levels = year_totals / np.bincount(year_of, factors[months % 12])
+        factors[seasons] = np.bincount(season_of, totals) / np.bincount(season_of, levels[year_of])
+
+    weights = np.minimum(year_totals[:-1], year_totals[1:]) * (np.diff(years) == 1)
+    evidence = max(weights.sum(), year_totals.max())
+    growth = np.exp(weights @ np.diff(np.log(levels)) / evidence)
+    return [float(levels[-1] * growth ** (at // 12 + 1) * factors[at % 12]) for at in range(horizon)]
 
 
 def _territory_records(history: DataFrame, totals: dict[int, float]) -> DataFrame:
@@ -50,11 +56,13 @@ def _territory_records(history: DataFrame, totals: dict[int, float]) -> DataFram
         F.sum(F.when(F.col("month") >= -12, F.col("sales"))).alias("last_year"),
     )
     share = F.try_divide(F.col("sales").cast("double"), records.agg(F.sum("sales")).scalar())
-    squares = " + ".join(
-        f"pow(coalesce(by_month[{month}], 0) - share * {total}D, 2)"
-        for month, total in sorted(totals.items())
-    )
-    noise = F.try_divide(F.expr(squares or "0D"), "sales")
+
+    def add_square(so_far: Column, month: Column) -> Column:
+        own = F.coalesce(F.try_element_at("by_month", month[0].cast("int")), F.lit(0))
+        return so_far + (own - F.col("share") * month[1]) ** 2
+
+    months = F.from_json(F.lit(json.dumps(sorted(totals.items()))), "array<array<double>>")
+    noise = F.try_divide(F.aggregate(months, F.lit(0.0), add_square), "sales")
     return records.withColumn("share", share).withColumn("noise", noise).drop("by_month", "sales")
 
 
@@ -69,9 +77,9 @@ def forecast_sales(
         money_total("sales_amount").alias("sales")
     )
     monthly = materialize(with_key_in(monthly, territories, TERRITORY), "territory-months")
-    history = monthly.where(month.between(-12 * HISTORY_YEARS, -1))
+    history = monthly.where(month < 0)
 
-    # One total per month of the history, so at most 36 values are collected.
+    # One total per month of the history is collected, which the calendar bounds.
     totals = dict(history.groupBy("month").agg(F.sum("sales").cast("double")).collect())
     ahead = F.posexplode(F.lit(seasonal_forecast(totals, horizon))).alias("month", "total")
     # A few large orders lift the mean above the median. This is about their ratio in a gamma

@@ -15,11 +15,9 @@ from salesmart.runtime import materialize
 REGULARIZATION = 0.001
 # Weights are cut to this many decimals, which hides the order in which tasks happened to finish.
 WEIGHT_DECIMALS = 5
-# The trend levels off this far from the cutoff, so that a mistyped year cannot outweigh the rest.
-TREND_MONTHS = 60
 
 
-def _with_features(targets: DataFrame, cutoff: date) -> DataFrame:
+def _with_features(targets: DataFrame, cutoff: date, trend_months: int) -> DataFrame:
     """Add ``features``. A past month is described by its person's other months, not by itself."""
     is_past = F.col("target_month") < cutoff
     past = targets.where(is_past)
@@ -42,7 +40,7 @@ def _with_features(targets: DataFrame, cutoff: date) -> DataFrame:
     months = others("months", F.lit(1)) + 1
     usual_sales = (others("sales", F.col("total_sales")) + typical) / months
     hit_rate = (others("hits", F.col("exceeds_target").cast("int")) + 0.5) / months
-    trend = F.tanh(F.months_between("target_month", F.lit(cutoff)) / TREND_MONTHS)
+    trend = F.tanh(F.months_between("target_month", F.lit(cutoff)) / trend_months)
     features = F.array(
         log_size(F.col("target_amount")),
         (F.col("target_amount") <= 0).cast("double"),
@@ -76,13 +74,14 @@ def _fit(past: DataFrame) -> Column:
     return 1 / (1 + F.exp(-(odds + intercept)))
 
 
-def predict_target_hits(attainment: DataFrame, cutoff: date) -> DataFrame:
+def predict_target_hits(attainment: DataFrame, cutoff: date, trend_months: int = 60) -> DataFrame:
     """Each person's highest target of each month from the cutoff on, with its ``hit_probability``.
 
-    A logistic regression weighs the target against the person's record and the season.
+    A logistic regression weighs the target against the person's record and the season. Its trend
+    levels off ``trend_months`` from the cutoff, so that a mistyped year cannot outweigh the rest.
     """
     targets = materialize(highest_monthly_targets(attainment), "monthly-targets")
-    described = materialize(_with_features(targets, cutoff), "target-features")
+    described = materialize(_with_features(targets, cutoff, trend_months), "target-features")
     is_past = F.col("target_month") < cutoff
     return described.where(~is_past).select(
         "employee_id",

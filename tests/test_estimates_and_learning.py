@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.learning.forecast import seasonal_forecast
+from salesmart.learning.forecast import forecast_sales, seasonal_forecast
 from salesmart.learning.recommendations import suggest_products
 from salesmart.model import SALES_COLUMNS
 from salesmart.plans import cleaning, learning, reports
 from salesmart.plans.common_sql import BANDED_PRODUCTS, LINES, ORDERS, TOKENS
+from salesmart.plans.sales import all_lines
 from salesmart.plans.targets_sql import YEAR_TO_DATE_ATTAINMENT
 from salesmart.sources.inputs import Inputs
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql
@@ -90,9 +91,22 @@ def test_the_forecast_beats_last_year_s_mean(spark, folder):
         assert abs(forecast - actual).sum() < 0.9 * abs(baseline - actual).sum()
 
 
+def test_the_forecast_on_a_large_table_learns_from_its_earliest_year(spark):
+    inputs = Inputs(spark, data_folder("sf0.1"))
+    lines = all_lines(inputs)
+    whole, without_2018 = (
+        np.array(sorted(forecast_sales(rows, inputs["territories"], learning.CUTOFF).collect()))
+        for rows in (lines, lines.where("year(order_date) > 2018"))
+    )
+    actual, baseline, forecast = whole[:, 2:].astype(float).T
+    assert abs(forecast - actual).sum() <= 0.8 * abs(baseline - actual).sum()
+    assert lines.count() >= 100_000 and (whole[:, -1] != without_2018[:, -1]).any()
+
+
 def test_a_steady_season_and_growth_are_continued():
     history = {month: (month % 12 + 1) * 1.1 ** (month // 12) for month in range(-36, 0)}
     assert seasonal_forecast(history, 3) == pytest.approx([1, 2, 3])
+    assert seasonal_forecast(history | {-24_000: 0.01}, 3) == pytest.approx([1, 2, 3])
     assert seasonal_forecast({-1: 5.0}, 2) == [5, 5] and seasonal_forecast({}, 1) == [0]
 
 
