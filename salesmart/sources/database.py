@@ -82,6 +82,19 @@ class Database:
         remainder = f"ABS(MOD(COALESCE({split_on}, 0), {self.connections}))"
         return self._read(spark, table, [f"{remainder} = {n}" for n in range(self.connections)])
 
+    def read_ranges(self, spark: SparkSession, table: str, key: str) -> DataFrame:
+        """The whole table by ranges of a numeric, date or timestamp column, nulls included.
+
+        Prefer this to ``read`` where the column has an index: no connection scans the whole table.
+        """
+        ends = f"(SELECT MIN({quoted_name(key)}) AS a, MAX({quoted_name(key)}) AS b FROM {table}) e"
+        lowest, highest = self._read(spark, ends).first()
+        if lowest is None:
+            return self.read(spark, table)
+        ranges = key, str(lowest), str(highest), self.connections
+        options = dict(zip(("partitionColumn", "lowerBound", "upperBound", "numPartitions"), ranges))
+        return spark.read.options(**options).jdbc(self.url, table, properties=self._read_options)
+
     def schema_tables(self, spark: SparkSession, schema: str) -> dict[str, DataFrame]:
         """Every table that the database lists in the schema with exactly this name."""
         names = []
@@ -95,9 +108,12 @@ class Database:
             name: self.read(spark, f"{quoted_name(schema)}.{quoted_name(name)}") for name in names
         }
 
+    @property
+    def _read_options(self) -> dict[str, str]:
+        return {"fetchsize": "10000", **self.options}
+
     def _read(self, spark: SparkSession, table: str, shares: list[str] | None = None) -> DataFrame:
-        properties = {"fetchsize": "10000", **self.options}
-        return spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
+        return spark.read.jdbc(self.url, table, predicates=shares, properties=self._read_options)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         properties = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}

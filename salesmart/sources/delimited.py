@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.fields import count_fields, split_fields
 from salesmart.operators.cleaning import normalize_missing
 from salesmart.operators.joins import lookup
+from salesmart.operators.rows import stack
 from salesmart.runtime import materialize
 from salesmart.sources.folders import literal
 from salesmart.sources.records import join_records
@@ -88,9 +89,15 @@ class DelimitedFiles:
             .where(F.trim(line) != "")
             .withColumn("field_count", F.when(F.is_valid_utf8(line), count_fields(line, delimiter)))
         )
-        stored = materialize(measured, "lines")
+        stored = materialize(measured, "lines", partition_by=["file_name"])
         return cls(stored, materialize(_describe_files(stored), "files"), delimiter)
 
+    @classmethod
+    def together(cls, scans: Sequence["DelimitedFiles"]) -> "DelimitedFiles":
+        """Several scans of different files as one. A ``line_id`` is unique within its file."""
+        lines, files = stack(scan.lines for scan in scans), stack(scan.files for scan in scans)
+        return cls(lines, files, scans[0].delimiter)
+
     def where(self, condition: Column) -> "DelimitedFiles":
         """Only the files that meet a condition on ``folder`` and ``file_name``."""
         return DelimitedFiles(
@@ -100,11 +107,12 @@ class DelimitedFiles:
     def first_headers(self) -> dict[str, list[str]]:
         """Per file name, the column names from the header in the first folder that has one."""
         by_name = self.files.where("readable").groupBy("file_name")
-        ids = [line_id for _, line_id in by_name.agg(F.min_by("header_id", "folder")).collect()]
+        first = F.min(F.struct(*FILE, "header_id"))
+        places = {tuple(place) for _, place in by_name.agg(first).collect()}
         # As constants, the ids let Parquet skip all pages but those that hold a header.
-        headers = self.lines.where(F.col("line_id").isin(ids))
-        fields = headers.select("file_name", split_fields("line", self.delimiter))
-        return {name: unique_names(header) for name, header in fields.collect()}
+        headers = self.lines.where(F.col("line_id").isin([place[-1] for place in places]))
+        found = headers.select(*FILE, "line_id", split_fields("line", self.delimiter)).collect()
+        return {row.file_name: unique_names(row[-1]) for row in found if row[:-1] in places}
 
     def header_drift(self) -> DataFrame:
         """Each position at which a file's header differs from the first one of its table.
@@ -112,8 +120,8 @@ class DelimitedFiles:
         Files are appended by position, so such a column is filled whatever it holds. The ``drift``
         is ``missing``, ``moved`` from another position, ``extra`` or ``renamed``.
         """
-        ids = self.files.where("readable").select(F.col("header_id").alias("line_id"))
-        headers = self.lines.join(ids, "line_id", "left_semi").select(
+        ids = self.files.where("readable").select(*FILE, F.col("header_id").alias("line_id"))
+        headers = self.lines.join(ids, ids.columns, "left_semi").select(
             *FILE, split_fields("line", self.delimiter).alias("found")
         )
         headers = materialize(headers, "headers")

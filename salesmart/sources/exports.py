@@ -1,27 +1,28 @@
 """Exporting tables as Parquet, JSON Lines and delimited text, and reading such exports back.
 
-An export is a folder of part files, so that all executors write at once. It takes the place of an
-earlier export, which is kept under ``_replaced`` beside it, and refuses a folder that holds
-anything else.
+An export is a folder of part files, so that all executors write at once. It is written under
+``_incoming`` first. Only when it is complete does it take the place of an earlier export, which is
+kept under ``_replaced``. A folder that holds anything else is refused.
 """
 
 import functools
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from salesmart.functions.columns import add_up, column, count_or_zero
 from salesmart.operators.rows import stack
 from salesmart.runtime import concurrently, parquet_options
-from salesmart.sources.folders import list_names, literal, move
+from salesmart.sources.folders import exists, list_names, literal, move
 from salesmart.sources.inputs import literal_table
 
 FORMATS = ("parquet", "json", "csv")
-REPLACED = "_replaced"
+INCOMING, REPLACED = "_incoming", "_replaced"
 
 # Quotes are doubled instead of escaped by a backslash, and padding is data.
 _CSV_OPTIONS = {
@@ -34,31 +35,38 @@ _CSV_OPTIONS = {
 _WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
-def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    names = list_names(df.sparkSession, path)
+@contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write to, which moves to ``path`` if the block ends well."""
+    names = list_names(spark, path)
     foreign = [name for name in names if not name.startswith(_WRITTEN_BY_SPARK)]
     if foreign:
         raise FileExistsError(f"{path} holds more than an earlier export, such as {foreign[0]}")
-    if names:
-        parent, name = posixpath.split(path.rstrip("/"))
-        kept_as = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        move(df.sparkSession, path, posixpath.join(parent, REPLACED, kept_as))
-    return df.write.mode("append")
+    parent, name = posixpath.split(path.rstrip("/"))
+    stamped = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    incoming = posixpath.join(parent, f"{INCOMING}-{stamped}")
+    yield incoming
+    if exists(spark, path):
+        move(spark, path, posixpath.join(parent, REPLACED, stamped))
+    move(spark, incoming, path)
 
 
 def export_parquet(df: DataFrame, path: str) -> None:
     """Write Parquet files that keep every column's type."""
-    _replacing(df, path).options(**parquet_options(df)).parquet(path)
+    with _replacing(df.sparkSession, path) as incoming:
+        df.write.options(**parquet_options(df)).parquet(incoming)
 
 
 def export_json(df: DataFrame, path: str) -> None:
     """Write one JSON object per line, with null fields kept and dates as ISO text."""
-    _replacing(df, path).json(path, ignoreNullFields=False)
+    with _replacing(df.sparkSession, path) as incoming:
+        df.write.json(incoming, ignoreNullFields=False)
 
 
 def export_csv(df: DataFrame, path: str, delimiter: str = ",") -> None:
     """Write delimited text with a header in every file, also for an empty table."""
-    _replacing(df, path).csv(path, sep=delimiter, **_CSV_OPTIONS)
+    with _replacing(df.sparkSession, path) as incoming:
+        df.write.csv(incoming, sep=delimiter, **_CSV_OPTIONS)
 
 
 def read_export(

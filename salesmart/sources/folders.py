@@ -4,6 +4,8 @@ They go through Hadoop's file system API, so they work wherever Spark can read.
 """
 
 import re
+from collections.abc import Iterable
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -48,22 +50,47 @@ def literal(path: str) -> str:
     return re.sub(f"({_WILDCARD})", r"\\\1", path)
 
 
-def find_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
-    """The files, not the folders, that match a glob pattern, in path order."""
-    system, location = locate(spark, pattern)
+def _described(statuses: Iterable) -> list[FileInfo]:
     return sorted(
         FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in system.globStatus(location) or ()
+        for status in statuses
         if status.isFile()
     )
 
 
+def find_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
+    """The files, not the folders, that match a glob pattern, in path order."""
+    system, location = locate(spark, pattern)
+    return _described(system.globStatus(location) or ())
+
+
+def list_files(spark: SparkSession, folder: str, depth: int = 0) -> list[FileInfo]:
+    """The files exactly ``depth`` folders below a folder, in path order.
+
+    Unlike a pattern, this works whatever their names are, also with a colon in them.
+    """
+    system, location = locate(spark, folder)
+    found = system.listStatus(location) if system.exists(location) else []
+    for _ in range(depth):
+        below = (system.listStatus(status.getPath()) for status in found if status.isDirectory())
+        found = list(chain.from_iterable(below))
+    return _described(found)
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files and folders match a glob pattern."""
     system, location = locate(spark, pattern)
     return len(system.globStatus(location) or ())
 
 
+def is_readable_in_place(file: FileInfo) -> bool:
+    """Whether Spark opens a file under its name. It hides some names, and trips over colons."""
+    path = re.sub(r"^\w+:(//[^/]*)?", "", file.path)
+    if file.name.startswith((".", "_")) or ":" in file.name:
+        return False
+    return not (":" in path and re.search(_WILDCARD, path))
+
+
 def has_wildcard_names(spark: SparkSession, folder: str) -> bool:
     """Whether a folder's path, or a name directly in it, holds a character such as ``[``."""
     in_path = re.search(_WILDCARD, absolute(spark, folder))
@@ -102,6 +129,17 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path."""
+    system, origin = locate(spark, source)
+    if ":" in origin.getName() and system.getScheme() == "file":
+        # No checksum file can be named after such a file, and looking for one fails.
+        system = system.getRawFileSystem()
+    target_system, destination = locate(spark, target)
+    streams = system.open(origin), target_system.create(destination, False)
+    getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(*streams, 1 << 20, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must not exist yet."""
     system, origin = locate(spark, source)

@@ -4,18 +4,13 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from salesmart.model import GEO_COLUMNS, HEADERS, MASTERS, SCHEMAS, STEMS, Master
 from salesmart.operators.cleaning import add_missing_columns, conform_columns
 from salesmart.sources import folders
-from salesmart.sources.warehouse import Warehouse
-
-# By default Spark gives a scan task at least this many bytes.
-SMALLEST_SPLIT = 4 << 20
-MOST_TASKS_DEALT = 32
+from salesmart.sources.warehouse import Table, Warehouse
 
 
 class Inputs:
@@ -31,23 +26,9 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         if self.is_imported(name):
-            return self._imported(name)
+            return as_input(name, self.imported(name).read())
         return self.spark.read.schema(SCHEMAS[name]).parquet(folders.literal(self.path(name)))
 
-    def on_all_cores(self, name: str) -> DataFrame:
-        """A table for work that costs far more per row than reading it, such as parsing its text.
-
-        A table of a few megabytes is scanned by one or two tasks, so it is dealt out in runs of
-        neighbouring rows. A larger one fills the cores by itself and is never shuffled for this.
-        """
-        if self.is_imported(name):
-            return self._imported(name)
-        cores = min(self.spark.sparkContext.defaultParallelism, MOST_TASKS_DEALT)
-        size = folders.total_size(self.spark, self.path(name))
-        if SMALLEST_SPLIT // 4 < size < SMALLEST_SPLIT * cores // 2:
-            return self[name].repartition(cores, F.shiftright("_metadata.row_index", 7))
-        return self[name]
-
     def masters(self) -> dict[Master, DataFrame]:
         """The four tables that sales lines point to."""
         return {master: self[master.table] for master in MASTERS}
@@ -60,12 +41,18 @@ class Inputs:
         """Whether a table has to come from imported files, because no Parquet was supplied."""
         return name in STEMS and not folders.exists(self.spark, self.path(name))
 
-    def _imported(self, name: str) -> DataFrame:
+    def imported(self, name: str) -> Table:
+        """The stored table that the imported files of a landed table went to."""
         stored = Warehouse(self.spark, self.folder)[STEMS[name]]
         if not stored.exists():
             raise FileNotFoundError(f"Found neither {self.path(name)} nor {stored.path}")
-        rows = conform_columns(stored.read(), HEADERS[name]).select(*HEADERS[name])
-        return add_missing_columns(rows, GEO_COLUMNS) if name == "resellers" else rows
+        return stored
+
+
+def as_input(name: str, imported: DataFrame) -> DataFrame:
+    """Imported rows under the column names of their input table."""
+    rows = conform_columns(imported, HEADERS[name]).select(*HEADERS[name])
+    return add_missing_columns(rows, GEO_COLUMNS) if name == "resellers" else rows
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

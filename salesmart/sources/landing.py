@@ -2,7 +2,9 @@
 
 import functools
 import logging
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -13,9 +15,10 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import count_or_zero, money_total
 from salesmart.functions.parsing import amount
 from salesmart.model import SALES_COLUMNS, STEMS
-from salesmart.runtime import concurrently
+from salesmart.runtime import concurrently, scoped_folder
+from salesmart.sources import folders
 from salesmart.sources.delimited import FILE, SUFFIX, DelimitedFiles, read_lines, table_name_of
-from salesmart.sources.folders import FileInfo, find_files, literal
+from salesmart.sources.folders import FileInfo
 from salesmart.sources.inputs import literal_table
 from salesmart.sources.warehouse import Table, Warehouse
 
@@ -23,41 +26,84 @@ DEFECTS = "defects"
 LANDED_SALES = "LandedSales"
 SALES_DELIVERIES = "SalesDeliveries"
 SALES_FILE = STEMS["reseller_sales"] + SUFFIX
+# Files are scanned in groups of this many, or of about this size, each stored by itself.
+FILES_PER_GROUP = 1000
+BYTES_PER_GROUP = 64 << 30
 
 log = logging.getLogger(__name__)
 
 
 def files_in(spark: SparkSession, folder: str) -> list[FileInfo]:
     """The files directly in a folder whose names end exactly in ``.csv``."""
-    return find_files(spark, f"{literal(folder)}/*{SUFFIX}")
+    return [file for file in folders.list_files(spark, folder) if file.name.endswith(SUFFIX)]
 
 
 def delivered_files(spark: SparkSession, root: str, name: str = "*" + SUFFIX) -> list[FileInfo]:
     """The ``.csv`` files, or those of one name, directly in the delivery folders under ``root``."""
-    return find_files(spark, f"{literal(root)}/*/{name}")
+    return [f for f in folders.list_files(spark, root, depth=1) if fnmatchcase(f.name, name)]
+
+
+def _groups(files: Sequence[FileInfo]) -> Iterator[list[FileInfo]]:
+    group, size = [], 0
+    for file in files:
+        if len(group) >= FILES_PER_GROUP or size >= BYTES_PER_GROUP:
+            yield group
+            group, size = [], 0
+        group.append(file)
+        size += file.size
+    yield group
+
+
+def _readable_paths(spark: SparkSession, files: Sequence[FileInfo]) -> dict[FileInfo, str]:
+    """Where Spark can read each file: in place, or else in a copy that is named by a number."""
+    paths, copies = {}, scoped_folder(spark, "renamed-files")
+    for number, file in enumerate(files):
+        path = file.path if folders.is_readable_in_place(file) else f"{copies}/{number}{SUFFIX}"
+        try:
+            if path != file.path:
+                folders.copy(spark, file.path, path)
+            paths[file] = path
+        except Py4JJavaError as error:
+            log.warning("Skipping %s, which cannot be copied: %s", file.path, error.java_exception)
+    return paths
+
+
+def _lines_of(spark: SparkSession, paths: dict[FileInfo, str]) -> DataFrame:
+    lines = read_lines(spark, [path for file, path in paths.items() if path == file.path])
+    copies = {path: file for file, path in paths.items() if path != file.path}
+    if not copies:
+        return lines
+    origins = [(posixpath.basename(path), f.folder, f.name) for path, f in copies.items()]
+    origins = literal_table(spark, origins, "copy string, folder string, file_name string")
+    copied = read_lines(spark, list(copies)).drop("folder").withColumnRenamed("file_name", "copy")
+    return lines.unionByName(copied.join(F.broadcast(origins), "copy").drop("copy"))
 
 
 def scan_files(
     spark: SparkSession, files: Sequence[FileInfo], delimiter: str, multiline: bool = False
 ) -> tuple[DelimitedFiles, set[FileInfo]]:
-    """Scan the files that can be read, and name those that cannot.
+    """Scan the files that can be read, whatever their names, and name those that cannot.
 
-    When Spark blames a file for a failed scan, the scan runs again without it. Any other failure is
-    raised. Spark never reads a file whose name starts with a dot or an underscore.
+    When Spark blames a file for a failed scan, only its group is scanned again, without it. Any
+    other failure is raised.
     """
-    failed = {file for file in files if file.name.startswith((".", "_"))}
-    while True:
-        remaining = [file for file in files if file not in failed]
-        try:
-            lines = read_lines(spark, [file.path for file in remaining])
-            return DelimitedFiles.scan(lines, delimiter, multiline), failed
-        except (Py4JJavaError, PySparkException) as error:
-            message = unquote(str(error))
-            blamed = {file for file in remaining if urlparse(file.path).path in message}
-            if not blamed:
-                raise
-            log.warning("Skipping unreadable files: %s", sorted(file.path for file in blamed))
-            failed |= blamed
+
+    def scan(group: list[FileInfo]) -> tuple[DelimitedFiles, set[FileInfo]]:
+        paths = _readable_paths(spark, group)
+        while True:
+            try:
+                scanned = DelimitedFiles.scan(_lines_of(spark, paths), delimiter, multiline)
+                return scanned, set(group) - set(paths)
+            except (Py4JJavaError, PySparkException) as error:
+                message = unquote(str(error))
+                blamed = {file for file, path in paths.items() if urlparse(path).path in message}
+                if not blamed:
+                    raise
+                log.warning("Skipping unreadable files: %s", sorted(file.path for file in blamed))
+                paths = {file: path for file, path in paths.items() if file not in blamed}
+
+    scans, failed = zip(*concurrently(spark, *(functools.partial(scan, g) for g in _groups(files))))
+    return DelimitedFiles.together(scans), set().union(*failed)
 
 
 def log_defects(table: Table, scanned: DelimitedFiles, label: str | None = None) -> DataFrame:

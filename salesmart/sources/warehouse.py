@@ -8,6 +8,7 @@ skipped, which makes restarts safe. Nothing is ever deleted. One job at a time m
 
 import functools
 import logging
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -78,18 +79,13 @@ class Table:
         return self.read([next(commit for commit in self.commits() if commit.label == label)])
 
     def replace(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        *,
-        partition_by: Sequence[str] = (),
-        rows_per_file: int | None = None,
+        self, rows: DataFrame, label: str | None = None, *, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return the table. They may derive from the table.
 
         A table that is split into folders by ``partition_by`` can be replaced but not appended to.
         """
-        return self._write(rows, "whole", label, partition_by, rows_per_file)
+        return self._write(rows, "whole", label, partition_by)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add all of ``rows`` or none, creating the table if it is absent, and return the table."""
@@ -117,12 +113,7 @@ class Table:
         return sorted(found)
 
     def _write(
-        self,
-        rows: DataFrame,
-        kind: str,
-        label: str | None,
-        partition_by: Sequence[str] = (),
-        rows_per_file: int | None = None,
+        self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         if label and self.has(label):
             log.info("Skipping %s, which already has %s", self.path, label)
@@ -132,8 +123,6 @@ class Table:
         attempt = uuid.uuid4().hex[:8]
         path = f"{self.path}/{number:08d}-{kind}-{attempt}-{quote(label or '', safe='')}"
         writer = rows.write.options(**parquet_options(rows)).partitionBy(*partition_by)
-        if rows_per_file:
-            writer.option("maxRecordsPerFile", rows_per_file)
         started = time.monotonic()
         writer.parquet(path)
         # A cluster may be set up not to write markers of its own.
@@ -152,7 +141,9 @@ class Warehouse:
         self._tables = {}
 
     def __getitem__(self, name: str) -> Table:
-        path = f"{self.folder}/{quote(name, safe='')}"
+        # Folders that start with an underscore are the warehouse's own, and dots hide or climb.
+        escaped = re.sub(r"^[_.]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+        path = f"{self.folder}/{escaped}"
         return self._tables.setdefault(name, Table(self.spark, path))
 
     @functools.cached_property
@@ -163,7 +154,7 @@ class Warehouse:
     def table_names(self) -> list[str]:
         """The names of the tables that have been written."""
         names = map(unquote, folders.list_names(self.spark, self.folder))
-        return [name for name in names if not name.startswith("_") and self[name].exists()]
+        return [name for name in dict.fromkeys(names) if self[name].exists()]
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table as it is now, by name."""

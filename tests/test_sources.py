@@ -13,7 +13,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.runtime import concurrently, materialize, scratch_folder, scratch_scope
+from salesmart.runtime import (
+    concurrently,
+    materialize,
+    materialize_result,
+    release,
+    scratch_folder,
+    scratch_scope,
+)
 from salesmart.sources import catalog, exports, landing
 from salesmart.sources.database import Database, embedded_database
 from salesmart.sources.delimited import quarantine_malformed, unique_names
@@ -49,6 +56,22 @@ def test_a_scope_removes_only_the_copies_made_within_it(spark):
     assert exists(earlier) and not exists(inner)
 
 
+def test_a_result_outlives_the_copies_that_it_was_made_from(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(3), "step"))
+        return steps[0]
+
+    result = materialize_result(spark, compute, "result")
+    step_file, result_file = (Path(urlparse(df.inputFiles()[0]).path) for df in (steps[0], result))
+    assert result.count() == 3 and not step_file.exists()
+    release(result)
+    assert not result_file.exists()
+    with pytest.raises(KeyError):
+        release(spark.range(1))
+
+
 def test_a_failed_write_leaves_the_table_whole(spark, warehouse):
     table = warehouse["Numbers"]
     table.replace(spark.range(4))
@@ -166,6 +189,32 @@ def test_a_file_that_cannot_be_read_does_not_stop_the_others(spark, tmp_path, wa
     assert rows_of(report, "table_name", "status") == [("Bad", "failed"), ("Good", "loaded")]
 
 
+def test_files_are_loaded_whatever_their_names(spark, tmp_path, warehouse):
+    paths = ["2022-07-01T10:00/T.csv", "10:30 [b]/T.csv", "_late/T.csv"]
+    paths += ["d/.T.csv", "d/_T.csv", "d/a:b.csv"]
+    root = write_files(tmp_path / "in", dict.fromkeys(paths, "a\n1\n2,3"))
+    report = landing.import_files(warehouse, landing.delivered_files(spark, root), ",")
+    expected = [(*path.split("/"), "loaded", 1, 1) for path in paths]
+    assert rows_of(report.drop("table_name")) == in_order(expected)
+    counts = {name: rows.count() for name, rows in warehouse.read_all().items()}
+    assert counts == {"T": 3, ".T": 1, "_T": 1, "a:b": 1, "defects": 6}
+
+
+def test_a_bad_file_does_not_make_other_groups_be_read_again(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    read, read_lines = [], landing.read_lines
+    monkeypatch.setattr(landing, "FILES_PER_GROUP", 2)
+    monkeypatch.setattr(landing, "read_lines", lambda s, p: read.extend(p) or read_lines(s, p))
+    files = {f"{name}.csv": f"{name}\n1\n2,3" for name in "ABCDE"}
+    root = write_files(tmp_path / "in", files | {".E.csv.crc": b"crc\0\0\0\2\0\1\2\3\4"})
+    report = landing.import_files(warehouse, landing.files_in(spark, root), ",")
+    assert rows_of(report.where("status != 'loaded'"), "table_name") == [("E",)]
+    assert sorted(path[-5:] for path in read) == list(files)
+    assert [warehouse[name].read().columns for name in "AD"] == [["A"], ["D"]]
+    assert rows_of(warehouse["defects"].read(), "id", "table_name") == [*enumerate("ABCD", 1)]
+
+
 def test_an_empty_folder_gives_an_empty_log(warehouse):
     assert landing.import_files(warehouse, [], ",").count() == 0
     assert warehouse["defects"].read().count() == 0
@@ -224,6 +273,14 @@ def test_an_export_never_replaces_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    path = str(tmp_path / "Numbers")
+    exports.export_parquet(spark.range(3), path)
+    with pytest.raises(Exception, match="made up"):
+        exports.export_parquet(spark.range(9).where("id < 8 OR raise_error('made up')"), path)
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_publishing_again_shows_the_current_rows(spark, warehouse):
     for expected in (2, 4):
         warehouse["SalesOrders"].append(spark.range(2))
@@ -260,6 +317,14 @@ def test_a_database_table_takes_rows_by_position_and_gives_each_back_once(spark,
     assert rows_of(database.read(spark, "by_position")) == in_order([*rows, ("short", None)])
 
 
+def test_a_database_table_is_read_by_ranges_of_a_key(spark, frame):
+    database, rows = embedded_database(spark, "ranges"), [*zip(range(-5, 50)), (None,)]
+    database.append(frame("id bigint", *rows), "numbers")
+    found = database.read_ranges(spark, "numbers", "id")
+    assert rows_of(found) == in_order(rows)
+    assert found.select(F.spark_partition_id()).distinct().count() == database.connections
+
+
 def test_a_task_that_commits_twice_adds_its_rows_once(spark, frame, monkeypatch):
     database, write = embedded_database(spark, "retries"), Database._write
 
