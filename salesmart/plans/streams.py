@@ -1,105 +1,127 @@
-"""Jobs that bring the streaming tables up to date with an input table, read as a stream.
+"""Jobs that bring stored tables up to date with an input table, read as a stream.
 
 Each stops when it has caught up and returns the stored result. Run again on the same warehouse, it
-resumes where it stopped.
+resumes where it stopped. A ``stream`` from any other source can take the input table's place.
 """
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.orders import ORDER_KEY
 from salesmart.operators.products import assign_cost_break
-from salesmart.operators.targets import ATTAINMENT_COLUMNS
 from salesmart.plans.sales import all_lines
 from salesmart.plans.targets import all_targets
+from salesmart.runtime import scratch_scope
 from salesmart.sources.inputs import Inputs
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import arrivals, changes, sales
-from salesmart.streaming.running import catch_up
+from salesmart.streaming.running import drain, table_stream
 
 
 def derive_on_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: DataFrame | None = None,
 ) -> DataFrame:
     """Derive the key and the band of every line and product that the change stream writes."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    catch_up(inputs, "change_log", warehouse, "derive", changes.derive_on_stream)
+    drain(changes.derive_on_stream(stream or table_stream(inputs, "change_log"), warehouse))
     derived = changes.derived_rows(warehouse)
     return derived.select("change_id", "entity", "change_kind", "row_key", "cost_break_id")
 
 
-def _follow(inputs: Inputs, warehouse: Warehouse, entity: str, initial: DataFrame) -> DataFrame:
-    job = functools.partial(changes.follow_changes, entity=entity, initial=initial)
-    catch_up(inputs, "change_log", warehouse, f"follow_{entity}", job)
-    return changes.current_rows(warehouse, entity)
-
-
 def stream_upsert_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the stored sales lines current from the change stream."""
-    inputs = Inputs(spark, data_dir)
-    return _follow(inputs, Warehouse(spark, output_dir), "Sales", all_lines(inputs))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    stream = stream or table_stream(inputs, "change_log")
+    drain(changes.follow_changes(stream, warehouse, "Sales", all_lines(inputs)))
+    return changes.store_current_rows(warehouse, "Sales")
 
 
 def stream_upsert_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the stored products and their cost bands current from the change stream."""
-    inputs = Inputs(spark, data_dir)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    stream = stream or table_stream(inputs, "change_log")
     products = assign_cost_break(inputs["products"].distinct())
-    return _follow(inputs, Warehouse(spark, output_dir), "Product", products)
+    drain(changes.follow_changes(stream, warehouse, "Product", products))
+    return changes.store_current_rows(warehouse, "Product")
 
 
 def stream_foreign_key_check(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: DataFrame | None = None,
 ) -> DataFrame:
     """Check the five foreign keys of arriving sales lines, and list the keys that fail."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    stream = stream or table_stream(inputs, "change_log")
     parents = {master.key: table for master, table in inputs.masters().items()}
     parents[ORDER_KEY] = inputs["reseller_sales"]
-    job = functools.partial(changes.check_foreign_keys, parents=parents)
-    catch_up(inputs, "change_log", warehouse, "foreign_keys", job)
+    with scratch_scope(spark):
+        drain(changes.check_foreign_keys(stream, warehouse, parents))
     return warehouse[changes.VIOLATIONS].read()
 
 
 def stream_change_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: DataFrame | None = None,
 ) -> DataFrame:
     """Count changes and their repeated deliveries per hour, entity and kind."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    catch_up(inputs, "change_log", warehouse, "activity", changes.monitor_activity)
-    return changes.activity_table(warehouse).read()
+    drain(changes.monitor_activity(stream or table_stream(inputs, "change_log"), warehouse))
+    return changes.activity_table(warehouse).fold_into(warehouse["ChangeActivity"])
 
 
 def stream_sales_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the order summary current while lines keep arriving."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    catch_up(inputs, "reseller_sales", warehouse, "orders", sales.maintain_orders)
-    return sales.orders_table(warehouse).read()
+    drain(sales.maintain_orders(stream or table_stream(inputs, "reseller_sales"), warehouse))
+    return sales.orders_table(warehouse).fold_into(warehouse["SalesOrders"])
 
 
 def stream_target_attainment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: DataFrame | None = None,
 ) -> DataFrame:
     """Keep every target's sales, margin and verdict current while lines keep arriving."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    job = functools.partial(
-        sales.maintain_attainment, targets=all_targets(inputs), salespeople=inputs["salespeople"]
-    )
-    catch_up(inputs, "reseller_sales", warehouse, "attainment", job)
-    return sales.current_attainment(warehouse).select(*ATTAINMENT_COLUMNS)
+    stream = stream or table_stream(inputs, "reseller_sales")
+    targets, salespeople = all_targets(inputs), inputs["salespeople"]
+    with scratch_scope(spark):
+        drain(sales.maintain_attainment(stream, warehouse, targets, salespeople))
+    return sales.store_attainment(warehouse)
 
 
 def stream_geocode_resellers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: DataFrame | None = None,
 ) -> DataFrame:
     """Fill in the coordinates of resellers as they arrive."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    job = functools.partial(arrivals.geocode_arrivals, gazetteer=inputs["gazetteer"])
-    catch_up(inputs, "resellers", warehouse, "resellers", job)
+    stream = stream or table_stream(inputs, "resellers")
+    with scratch_scope(spark):
+        drain(arrivals.geocode_arrivals(stream, warehouse, inputs["gazetteer"]))
     located = warehouse[arrivals.LOCATED_RESELLERS].read()
     return located.select("reseller_key", "latitude", "longitude", "coordinate_source")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.geo.geocoding import best_entries, fill_coordinates
+from salesmart.runtime import materialize
 from salesmart.sources.delimited import DelimitedFiles, read_lines, with_origin
 from salesmart.sources.folders import has_wildcard_names, literal
 from salesmart.sources.landing import SALES_FILE, land_sales
@@ -38,7 +39,7 @@ def geocode_arrivals(
     resellers: DataFrame, warehouse: Warehouse, gazetteer: DataFrame
 ) -> DataStreamWriter:
     """Store each arriving reseller once, with coordinates from the gazetteer where it lacks one."""
-    located, entries = warehouse[LOCATED_RESELLERS], best_entries(gazetteer)
+    located, entries = warehouse[LOCATED_RESELLERS], materialize(best_entries(gazetteer), "entries")
 
     def store(batch: DataFrame, label: str) -> None:
         fresh = first_arrivals(batch, "reseller_key", located)

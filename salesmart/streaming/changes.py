@@ -78,14 +78,21 @@ def current_rows(warehouse: Warehouse, entity: str) -> DataFrame:
     return _versioned(warehouse, entity).read().where(~F.col("deleted")).drop("deleted")
 
 
+def store_current_rows(warehouse: Warehouse, entity: str) -> DataFrame:
+    """Store ``current_rows`` as the warehouse's table of that name, and return it."""
+    rows = current_rows(warehouse, entity)
+    return _versioned(warehouse, entity).fold_into(warehouse[entity], rows)
+
+
 def check_foreign_keys(
     changes: DataFrame, warehouse: Warehouse, parents: Mapping[str, DataFrame]
 ) -> DataStreamWriter:
     """Store the written sales lines whose keys all exist, and apart from them each failing key.
 
-    ``parents`` gives, per key column, the table that must hold its values. Null keys pass.
+    ``parents`` gives, per key column, the table that must hold its values. Null keys pass. Their
+    distinct keys are stored once, so no batch reads the parents.
     """
-    known = parent_keys(parents)
+    known = materialize(parent_keys(parents).distinct(), "parent-keys")
     passed, violations = warehouse[PASSED], warehouse[VIOLATIONS]
 
     def check(batch: DataFrame, label: str) -> None:

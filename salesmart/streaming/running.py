@@ -1,6 +1,7 @@
 """Reading folders as streams, and running streams until they have caught up."""
 
 import math
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,12 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from salesmart.model import SCHEMAS
 from salesmart.runtime import scratch_scope
 from salesmart.sources import folders
-from salesmart.sources.inputs import Inputs
-from salesmart.sources.warehouse import Table, Warehouse
+from salesmart.sources.inputs import Inputs, as_input
+from salesmart.sources.warehouse import Warehouse
 
-StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
-
-# A backlog is worked off in at least this many batches, so that a failure loses only part of it.
+# A backlog of files is worked off in this many batches, so that a failure loses only part of it.
 BACKLOG_BATCHES = 3
 MOST_FILES_PER_BATCH = 2000
-# A batch is spread over several files only if each gets this many rows.
-FEWEST_ROWS_PER_FILE = 12_000
 
 # By default Spark ignores a new file that is a week older than the newest it has seen, and a late
 # delivery that is moved into place keeps the time at which it was written.
@@ -55,42 +52,23 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def catch_up(inputs: Inputs, table: str, warehouse: Warehouse, name: str, job: StreamJob) -> None:
-    """Run a streaming job over the rows of an input table that it has not seen yet.
-
-    A table that is a folder is streamed where it lies, and a later call takes the files that were
-    added since. A stream can neither watch a single file nor take it in several batches, so any
-    other table is cut once into a feed, which is kept in the warehouse under ``name``.
-    """
-    spark, path = inputs.spark, inputs.path(table)
-
-    def run(folder: str, backlog: int) -> None:
-        batch = min(math.ceil(max(backlog, 1) / BACKLOG_BATCHES), MOST_FILES_PER_BATCH)
-        if folders.has_wildcard_names(spark, folder):
-            batch = 1
-        reader = arriving_files(spark, SCHEMAS[table], batch)
-        drain(job(reader.parquet(folders.literal(folder)), warehouse))
-
-    if folders.is_folder(spark, path):
-        run(path, folders.count_matches(spark, f"{folders.literal(path)}/{folders.DATA_FILES}"))
-        return
-
-    feed = f"{warehouse.folder}/_feeds/{name}"
-    waiting = _cut_into_files(inputs[table], Table(spark, f"{feed}/waiting"))
-    # The first batch runs by itself, and the rest resumes from its checkpoint.
-    first = math.ceil(len(waiting) / BACKLOG_BATCHES)
-    for arrivals in (waiting[:first], waiting[first:]):
-        for file in arrivals:
-            folders.move(spark, file.path, f"{feed}/arrived/{file.name}")
-        run(f"{feed}/arrived", len(waiting))
-
-
-def _cut_into_files(rows: DataFrame, store: Table) -> list[folders.FileInfo]:
-    """Write the rows once, in their order, as equal files. Returns those that are still there."""
-    spark = store.spark
-    if not store.exists():
-        batch_rows = max(rows.count(), 1) / BACKLOG_BATCHES
-        batch_files = min(batch_rows // FEWEST_ROWS_PER_FILE, spark.sparkContext.defaultParallelism)
-        store.replace(rows, rows_per_file=math.ceil(batch_rows / max(batch_files, 1)))
-    (written,) = store.current_commits()
-    return folders.find_files(spark, f"{folders.literal(written.path)}/{folders.DATA_FILES}")
+def table_stream(inputs: Inputs, table: str) -> DataFrame:
+    """An input table as a stream of its files where they lie, those added later included."""
+    spark = inputs.spark
+
+    def read(schema: str, folder: str, files: str) -> DataFrame:
+        pattern = f"{folders.literal(folder)}/{files}"
+        backlog = max(folders.count_matches(spark, pattern), 1)
+        batch = min(math.ceil(backlog / BACKLOG_BATCHES), MOST_FILES_PER_BATCH)
+        one_by_one = folders.has_wildcard_names(spark, folder)
+        return arriving_files(spark, schema, 1 if one_by_one else batch).parquet(pattern)
+
+    if inputs.is_imported(table):
+        stored = inputs.imported(table)
+        writes = ",".join(posixpath.basename(commit.path) for commit in stored.current_commits())
+        files = f"{{{writes}}}/{folders.DATA_FILES}"
+        return as_input(table, read(stored.read().schema.toDDL(), stored.path, files))
+    if folders.is_folder(spark, inputs.path(table)):
+        return read(SCHEMAS[table], inputs.path(table), folders.DATA_FILES)
+    # A stream takes a single file only as the match of a pattern.
+    return read(SCHEMAS[table], inputs.folder, f"{{{posixpath.basename(inputs.path(table))}}}")

@@ -11,6 +11,7 @@ from salesmart.operators.joins import lookup, with_key_in
 from salesmart.operators.orders import ORDER_KEY, combine_orders, sales_orders
 from salesmart.operators.sales import type_sales
 from salesmart.operators.targets import (
+    ATTAINMENT_COLUMNS,
     NO_SALES,
     RESULT_TYPES,
     TARGET_KEY,
@@ -53,6 +54,12 @@ def current_attainment(warehouse: Warehouse) -> DataFrame:
     return _targets_table(warehouse).read().drop("revision")
 
 
+def store_attainment(warehouse: Warehouse) -> DataFrame:
+    """Store ``current_attainment`` as the warehouse's ``Targets``, and return them."""
+    rows = current_attainment(warehouse).select(*ATTAINMENT_COLUMNS)
+    return _targets_table(warehouse).fold_into(warehouse["Targets"], rows)
+
+
 def _withdrawn(orders: DataFrame) -> DataFrame:
     """Orders that cancel what these orders were credited with."""
     amounts = {name: -F.col(name) for name in ("total_sales", "total_margin")}
@@ -67,7 +74,10 @@ def maintain_attainment(
     A late line can move a whole order to another person or month. So a batch withdraws the credit
     of the orders it touches, credits them anew, and scores only the targets whose month moved. The
     credit is stored before the orders, since a replay could not work it out once they have changed.
+    The fixed tables are stored once, so no batch reads or parses their sources.
     """
+    targets = materialize(targets, "targets")
+    salespeople = materialize(salespeople.select("employee_key", "employee_id").distinct(), "people")
     orders = orders_table(warehouse, "CreditedOrders")
     credit = MergedTable(
         warehouse.live["MonthlyCredit"], ["employee_id", "sales_month"], combine_months

@@ -50,6 +50,11 @@ class MergedTable:
         """Store the table as it reads now, so that later reads have nothing to merge."""
         self.table.replace(self.read())
 
+    def fold_into(self, target: Table, rows: DataFrame | None = None) -> DataFrame:
+        """Store the merged table, or ``rows`` made from it, as a plain one unless it is current."""
+        label = f"folded.{self.table.commits()[-1].number}"
+        return target.replace(self.read() if rows is None else rows, label)
+
     def read(self) -> DataFrame:
         """The table after all batches so far."""
         first, *later = self.table.current_commits()

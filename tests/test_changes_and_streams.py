@@ -16,6 +16,7 @@ from salesmart.operators.sales import type_sales
 from salesmart.operators.targets import type_targets
 from salesmart.plans import changes as change_jobs
 from salesmart.plans import streams as stream_jobs
+from salesmart.runtime import materialize, release
 from salesmart.sources import landing
 from salesmart.sources.warehouse import Table
 from salesmart.streaming import arrivals, changes, sales, tables
@@ -206,11 +207,47 @@ def test_a_growing_folder_is_streamed_in_place(spark, tmp_path, warehouse, data,
     assert sales_after(*"abcdef") == [(60,)]
     assert len(warehouse.live["SalesOrders"].commits()) == batches
     assert sales_after("g") == [(70,)]
-    assert not (tmp_path / "warehouse/_feeds").exists()
 
 
 def test_a_stream_that_has_caught_up_takes_nothing_twice(spark, awkward_folder, warehouse):
     once = rows_of(stream_jobs.stream_sales_orders(spark, awkward_folder, warehouse.folder))
     assert rows_of(stream_jobs.stream_sales_orders(spark, awkward_folder, warehouse.folder)) == once
-    assert (warehouse.table_names(), warehouse.live.table_names()) == ([], ["SalesOrders"])
-    assert len(warehouse.live["SalesOrders"].commits()) == 3
+    assert rows_of(warehouse.read_all()["SalesOrders"]) == once
+    assert len(warehouse["SalesOrders"].commits()) == 1
+
+
+def test_imported_files_are_streamed_where_they_landed(spark, tmp_path, warehouse):
+    inbox = write_files(tmp_path / "in", {"Sales.csv": delimited_text("reseller_sales", sale())})
+    for total in (10, 20):
+        landing.import_files(warehouse, landing.files_in(spark, inbox), "\t")
+        orders = stream_jobs.stream_sales_orders(spark, warehouse.folder, str(tmp_path / "live"))
+        assert rows_of(orders, "total_sales") == [(total,)]
+
+
+def test_no_batch_reads_the_sources_of_the_fixed_tables(spark, table, tmp_path, warehouse):
+    def stream(name: str, row: dict):
+        table(name, row).write.parquet(str(tmp_path / name))
+        return spark.readStream.schema(SCHEMAS[name]).parquet(str(tmp_path / name))
+
+    place = {"city": "a", "state_province": "b", "country": "c", "country_region": "c"}
+    rows = {
+        "reseller_sales": sale(),
+        "gazetteer": place | {"latitude": 1.0, "longitude": 2.0},
+        "sales_targets": {"employee_id": "E", "target_month": "March 1, 2019"},
+        "salespeople": {"employee_key": "1", "employee_id": "E"},
+    }
+    fixed = [materialize(table(name, row), name) for name, row in rows.items()]
+    lines, gazetteer, targets, people = fixed
+    log_stream = stream("change_log", change(1, "Sales", "insert", None, sale()))
+    line_stream = stream("reseller_sales", sale())
+    writers = [
+        changes.check_foreign_keys(log_stream, warehouse, {"sales_order_number": lines}),
+        arrivals.geocode_arrivals(stream("resellers", place), warehouse, gazetteer),
+        sales.maintain_attainment(line_stream, warehouse, type_targets(targets), people),
+    ]
+    release(*fixed)
+    for writer in writers:
+        drain(writer)
+    assert rows_of(warehouse[changes.PASSED].read(), "change_id") == [(1,)]
+    assert rows_of(warehouse[arrivals.LOCATED_RESELLERS].read(), "latitude") == [(1.0,)]
+    assert rows_of(sales.store_attainment(warehouse), "total_sales") == [(10,)]
