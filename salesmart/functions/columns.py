@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(19,4)"
+GRAND_TOTAL = "decimal(38,4)"
 
 
 def quoted(name: str) -> str:
@@ -45,6 +46,11 @@ def money_total(value: Column | str) -> Column:
     return money_or_zero(F.sum(value))
 
 
+def grand_total(value: Column | str) -> Column:
+    """Aggregate: ``money_total`` with room for the sum of a whole table."""
+    return F.coalesce(F.sum(column(value).cast(GRAND_TOTAL)), F.lit(0).cast(GRAND_TOTAL))
+
+
 def count_or_zero(value: Column | str) -> Column:
     """A count that an outer join may have left null."""
     return F.coalesce(column(value), F.lit(0)).cast("bigint")

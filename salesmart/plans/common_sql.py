@@ -47,6 +47,11 @@ def total(value: str) -> str:
     return money(f"coalesce(sum({value}), 0)")
 
 
+def grand_total(value: str) -> str:
+    """SQL for ``total`` with room for the sum of a whole table."""
+    return f"CAST(coalesce(sum({value}), 0) AS DECIMAL(38, 4))"
+
+
 def month_of(date: str) -> str:
     """SQL for the first day of a date's month."""
     return f"date_trunc('month', {date})::DATE"

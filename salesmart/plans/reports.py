@@ -60,6 +60,12 @@ def reseller_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return resellers.reseller_pareto(all_lines(inputs), inputs["resellers"])
 
 
+def reseller_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new resellers: how many keep buying, come back, and what they spend."""
+    inputs = Inputs(spark, data_dir)
+    return resellers.reseller_cohort_retention(all_lines(inputs), inputs["resellers"])
+
+
 def city_sales_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each reseller place its coordinates, sales and margin, ready for a map."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the exact jobs in ``reports`` return, in SQL for DuckDB."""
 
-from salesmart.plans.common_sql import BANDED_PRODUCTS, LINES, money, month_of, total
+from salesmart.plans.common_sql import BANDED_PRODUCTS, LINES, grand_total, money, month_of, total
 from salesmart.plans.dimensions_sql import MASTER_CALENDAR, PRODUCT_COST_BANDS
 from salesmart.plans.geo_sql import GEOCODE_LOCATIONS
 
@@ -59,8 +59,9 @@ SELECT CASE grouping(item_class, price_family, cost_break)
         WHEN 0 THEN 'cost_break' WHEN 1 THEN 'price_family' WHEN 3 THEN 'item_class' ELSE 'total'
     END AS rollup_level,
     item_class, price_family, cost_break, count(*) AS line_count,
-    coalesce(sum(quantity), 0)::BIGINT AS total_quantity, {total("sales_amount")} AS total_sales,
-    {total("cost_amount")} AS total_cost, {total("margin")} AS total_margin
+    coalesce(sum(quantity), 0)::BIGINT AS total_quantity,
+    {grand_total("sales_amount")} AS total_sales,
+    {grand_total("cost_amount")} AS total_cost, {grand_total("margin")} AS total_margin
 FROM (
     SELECT l.*, coalesce(item_class, 'Unbanded') AS item_class,
         coalesce(price_family, 'Unbanded') AS price_family,
@@ -126,6 +127,26 @@ FROM (
     FROM {LINES} SEMI JOIN resellers USING (reseller_key) GROUP BY 1 HAVING total_sales > 0)
 WINDOW ranking AS (ORDER BY total_sales DESC, reseller_key)"""
 
+RESELLER_COHORT_RETENTION = f"""
+WITH active AS (
+    SELECT reseller_key, {month_of("order_date")} AS month, sum(sales_amount) AS sales
+    FROM {LINES} SEMI JOIN resellers USING (reseller_key) WHERE order_date IS NOT NULL GROUP BY ALL
+), followed AS (
+    SELECT *, unnest(range(1 + date_diff('month', cohort_month, (SELECT max(month) FROM active))))
+        AS since
+    FROM (SELECT reseller_key, min(month) AS cohort_month FROM active GROUP BY ALL)
+)
+SELECT cohort_month, since::INT AS months_since, count(*) AS cohort_size,
+    count(now.month) AS active_resellers,
+    count(now.month) FILTER (since > 0 AND earlier.month IS NULL) AS returned_resellers,
+    count(now.month) / count(*) AS retention, {grand_total("now.sales")} AS total_sales
+FROM followed f
+LEFT JOIN active now
+    ON now.reseller_key = f.reseller_key AND date_diff('month', cohort_month, now.month) = since
+LEFT JOIN active earlier ON earlier.reseller_key = f.reseller_key
+    AND date_diff('month', cohort_month, earlier.month) = since - 1
+GROUP BY cohort_month, since"""
+
 CITY_SALES_MAP = f"""
 SELECT city, state_province, country_region, g.latitude, g.longitude,
     count(DISTINCT reseller_key) AS reseller_count, count(sales_order_key) AS line_count,

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.bands import BAND_LABELS
-from salesmart.functions.columns import count_or_zero, money, money_or_zero, money_total
+from salesmart.functions.columns import (
+    count_or_zero,
+    grand_total,
+    money,
+    money_or_zero,
+    money_total,
+)
 from salesmart.operators.joins import with_key_in
 from salesmart.operators.products import banded_products, label_bands
 from salesmart.runtime import materialize
@@ -27,7 +33,7 @@ def cost_band_margin_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
             F.get(F.lit(["total", *hierarchy]), depth).alias("rollup_level"),
             F.sum("line_count").alias("line_count"),
             count_or_zero(F.sum("quantity")).alias("total_quantity"),
-            *(money_total(source).alias(name) for name, source in amounts.items()),
+            *(grand_total(source).alias(name) for name, source in amounts.items()),
         )
         .select("rollup_level", *hierarchy, "line_count", "total_quantity", *amounts)
     )

@@ -1,14 +1,15 @@
 """Reports on resellers and on where they are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import count_or_zero, money, money_or_zero
+from salesmart.functions.columns import count_or_zero, grand_total, money, money_or_zero
 from salesmart.geo.geocoding import geocode_locations
 from salesmart.geo.places import places_with_counts
 from salesmart.model import PLACE
 from salesmart.operators.joins import lookup, with_key_in
 from salesmart.operators.ordering import Ordering
+from salesmart.runtime import materialize
 
 
 def reseller_pareto(lines: DataFrame, resellers: DataFrame) -> DataFrame:
@@ -22,13 +23,55 @@ def reseller_pareto(lines: DataFrame, resellers: DataFrame) -> DataFrame:
     ranking = Ordering([], [F.desc("total_sales"), "reseller_key"])
     sliced = ranking.slice(totals)
     sums = {"sales_position": F.lit(1), "running_sales": F.col("total_sales")}
-    grand_total = sliced.agg(F.sum("total_sales").cast("double")).scalar()
+    all_sales = sliced.agg(F.sum("total_sales").cast("double")).scalar()
     return ranking.running_sums(sliced, sums).select(
         "reseller_key",
         "total_sales",
         "sales_position",
         money("running_sales").alias("running_sales"),
-        (F.col("running_sales") / grand_total).alias("running_share"),
+        (F.col("running_sales") / all_sales).alias("running_share"),
+    )
+
+
+def reseller_cohort_retention(lines: DataFrame, resellers: DataFrame) -> DataFrame:
+    """Follow the resellers who first bought in the same month through every month since.
+
+    One who buys in a month is active in it, and has returned if they skipped the month before.
+    """
+    month, cohort, since = F.col("month"), F.col("cohort_month"), F.col("months_since")
+    monthly = (
+        lines.groupBy("reseller_key", F.trunc("order_date", "month").alias("month"))
+        .agg(grand_total("sales_amount").alias("sales"))
+        .transform(with_key_in, resellers, "reseller_key")
+    )
+    monthly = materialize(monthly, "reseller-months").where(month.isNotNull())
+    own_months = Window.partitionBy("reseller_key").orderBy("month")
+    activity = (
+        monthly.withColumn("cohort_month", F.first("month").over(own_months))
+        .withColumn("returned", F.months_between(month, F.lag("month").over(own_months)) > 1)
+        .groupBy(cohort, F.months_between(month, cohort).cast("int").alias("months_since"))
+        .agg(
+            F.count("*").alias("active"),
+            F.count_if("returned").alias("returned"),
+            F.sum("sales").alias("sales"),
+        )
+    )
+    age = F.months_between(monthly.agg(F.max("month")).scalar(), cohort).cast("int")
+    every_month = (
+        activity.where(since == 0)
+        .select(cohort, F.col("active").alias("size"), age.alias("age"))
+        .withColumn("months_since", F.explode(F.sequence(F.lit(0), "age")))
+    )
+    return (
+        every_month.unionByName(activity, allowMissingColumns=True)
+        .groupBy(cohort, since)
+        .agg(
+            F.max("size").alias("cohort_size"),
+            count_or_zero(F.sum("active")).alias("active_resellers"),
+            count_or_zero(F.sum("returned")).alias("returned_resellers"),
+            (count_or_zero(F.sum("active")) / F.max("size")).alias("retention"),
+            grand_total("sales").alias("total_sales"),
+        )
     )
 
 
