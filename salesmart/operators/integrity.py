@@ -35,23 +35,23 @@ def primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def count_variants(df: DataFrame, key: str) -> DataFrame:
-    """Per key, its ``row_count`` and ``distinct_rows``; 1 distinct row means plain copies."""
-    return (
-        df.groupBy(*map(column, df.columns))
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(column(key))
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-    )
+def row_signature(df: DataFrame) -> Column:
+    """128 bits that tell different rows apart, at less cost than shuffling the rows."""
+    values = [value for name in df.columns for value in (column(name), column(name).isNull())]
+    return F.struct(*(F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (1, 2)))
 
 
-def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """``count_variants`` of the non-null keys that several rows hold.
+def count_variants(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, its ``row_count`` and ``distinct_rows``; 1 distinct row means plain copies.
 
-    The keys are counted alone first, so only the rows of the offenders are compared in full.
+    The other columns are what tells the rows apart, such as their ``row_signature``.
     """
-    offenders = primary_key_violations(df, [key]).select(column(key))
-    return count_variants(lookup(df, offenders, key, "left_semi"), key)
+    return (
+        signed.groupBy(*map(column, signed.columns))
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*map(column, keys))
+        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+    )
 
 
 def parent_keys(parents: Mapping[str, DataFrame]) -> DataFrame:

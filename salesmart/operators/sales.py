@@ -83,15 +83,17 @@ def screen_lines(
     ``duplicate_key`` (a different line has the same key) and ``unknown_parent``. Keys only have to
     be unique among lines that agree in the ``within`` columns, such as one delivery.
 
-    A first pass shuffles nothing but keys to find the few that are suspect. Only their lines are
-    compared in full; all others pass straight through.
+    A first pass shuffles nothing but keys to find the few that are suspect. One join then sorts
+    the lines by that. Only the suspect ones are compared in full; all others pass straight through.
     """
     key, columns = [*within, "sales_order_key"], [column(name) for name in raw.columns]
     lines = composite_key(raw)
     suspects = materialize(_suspect_keys(lines, masters, key), "suspect-keys")
+    marked = materialize(lookup(lines, suspects, key).drop("sales_order_key"), "marked-lines")
+    is_suspect = F.col("_orphaned").isNotNull()
 
     variants = (
-        lookup(lines, suspects, key, "inner")
+        composite_key(marked.where(is_suspect))
         .groupBy("sales_order_key", *columns, "_orphaned")
         .agg(F.count("*").alias("copies"))
         .withColumn("_fault", own_fault())
@@ -104,7 +106,7 @@ def screen_lines(
         F.when(F.col("_orphaned"), "unknown_parent"),
     )
     examined = lookup(variants, rivals, key).select(*columns, "copies", reason.alias("reason"))
-    clean = lookup(lines, suspects, key, "left_anti").select(*columns, F.lit(1).alias("copies"))
+    clean = marked.where(~is_suspect).select(*columns, F.lit(1).alias("copies"))
     return clean.unionByName(examined, allowMissingColumns=True)
 
 

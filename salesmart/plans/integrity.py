@@ -2,7 +2,7 @@
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import money_total
@@ -14,7 +14,7 @@ from salesmart.operators.joins import with_key_in, without_key_in
 from salesmart.operators.orders import ORDER_KEY, sales_orders
 from salesmart.operators.products import banded_products, cost_breaks
 from salesmart.operators.rows import stack
-from salesmart.operators.sales import composite_key, type_sales
+from salesmart.operators.sales import line_key, type_sales
 from salesmart.runtime import concurrently, materialize
 from salesmart.sources.inputs import Inputs
 from salesmart.sources.warehouse import Warehouse
@@ -27,17 +27,28 @@ def _parents(inputs: Inputs) -> dict[str, DataFrame]:
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the null and repeated keys that would stop the primary keys from being set."""
     inputs = Inputs(spark, data_dir)
-    lines = inputs["reseller_sales"]
-    found = {m.name: integrity.repeated_keys(table, m.key) for m, table in inputs.masters().items()}
-    found["Sales"] = integrity.repeated_keys(composite_key(lines), "sales_order_key")
-    found["SalesOrders"] = integrity.count_variants(
-        lines.where(F.col(ORDER_KEY).isNull()), ORDER_KEY
+
+    def signed(table: DataFrame, *keys: Column) -> DataFrame:
+        named = F.inline(F.array_compact(F.array(*keys))).alias("key_name", "key_value")
+        rows = table.select(integrity.row_signature(table).alias("row"), named)
+        return rows.select("key_name", "key_value", "row.*")
+
+    def key(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("name"), value.alias("value"))
+
+    order = F.col(ORDER_KEY)
+    lines = signed(
+        inputs["reseller_sales"],
+        key("Sales", line_key(order, "product_key")),
+        F.when(order.isNull(), key("SalesOrders", order)),
     )
+    masters = (signed(rows, key(m.name, F.col(m.key))) for m, rows in inputs.masters().items())
     violation = F.when(F.col("key_value").isNull(), "null_key").otherwise("repeated")
-    return stack(
-        keys.toDF("key_value", "row_count", "distinct_rows").withColumn("key_name", F.lit(name))
-        for name, keys in found.items()
-    ).select("key_name", "key_value", violation.alias("violation"), "row_count", "distinct_rows")
+    return (
+        integrity.count_variants(stack([lines, *masters]), ["key_name", "key_value"])
+        .where("key_value IS NULL OR row_count > 1")
+        .select("key_name", "key_value", violation.alias("violation"), "row_count", "distinct_rows")
+    )
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +90,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     # An order exists only through its lines, so asking for it is all it takes.
     cancelled = delete_requests(changes, "SalesOrders", ORDER_KEY)
     left = integrity.cascade_delete(
-        without_key_in(inputs.on_all_cores("reseller_sales"), cancelled, ORDER_KEY),
+        without_key_in(inputs["reseller_sales"], cancelled, ORDER_KEY),
         _parents(inputs),
         {master.key: delete_requests(changes, master.name, master.key) for master in MASTERS},
     )

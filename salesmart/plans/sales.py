@@ -13,7 +13,7 @@ from salesmart.sources.warehouse import Warehouse
 
 def all_lines(inputs: Inputs) -> DataFrame:
     """Every landed sales line, typed leniently."""
-    return sales.type_sales(inputs.on_all_cores("reseller_sales"))
+    return sales.type_sales(inputs["reseller_sales"])
 
 
 def all_orders(inputs: Inputs) -> DataFrame:
@@ -22,7 +22,7 @@ def all_orders(inputs: Inputs) -> DataFrame:
 
 
 def _screened(inputs: Inputs) -> DataFrame:
-    return sales.screen_lines(inputs.on_all_cores("reseller_sales"), inputs.masters())
+    return sales.screen_lines(inputs["reseller_sales"], inputs.masters())
 
 
 def organize_sales_fact(
@@ -34,7 +34,7 @@ def organize_sales_fact(
 ) -> DataFrame:
     """Store and publish the typed, keyed fact table, its order summary and its quarantine."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    raw = inputs.on_all_cores("reseller_sales")
+    raw = inputs["reseller_sales"]
     fact = store_sales_fact(warehouse, raw, inputs.masters(), strict=strict)
     names = ["Sales", "SalesOrders", "SalesQuarantine"]
     publish_tables(warehouse, schema or schema_for(output_dir), names)

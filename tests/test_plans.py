@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from salesmart.geo import dissolve, enrichment, regions
+from salesmart.operators import sales
 from salesmart.plans import cleaning, geo, integrity, reports, targets
 from salesmart.plans.targets import all_attainment
+from salesmart.runtime import materialize
 from salesmart.sources.inputs import Inputs
 from tests.support import data_folder
 
@@ -38,6 +41,56 @@ def test_all_foreign_keys_are_checked_in_one_scan_of_the_lines(plan):
     assert plan(integrity.foreign_key_violations).count("reseller_sales.parquet") == 1
 
 
+def test_all_primary_keys_are_checked_in_one_scan_of_each_table_and_without_a_join(plan):
+    found = steps(plan(integrity.primary_key_violations))
+    assert (found.count("Scan"), found.count("Exchange")) == (5, 2)
+
+
+@pytest.fixture
+def stored_plans(plan, monkeypatch):
+    """The plan of everything that some modules store on the way, by its purpose."""
+
+    def record(*modules) -> dict[str, str]:
+        plans = {}
+
+        def explain_and_store(df, purpose):
+            plans[purpose] = plan(lambda *_: df)
+            return materialize(df, purpose)
+
+        for module in modules:
+            monkeypatch.setattr(module, "materialize", explain_and_store)
+        return plans
+
+    return record
+
+
+def test_screening_scans_the_lines_twice_and_shuffles_them_whole_once(plan, stored_plans):
+    def screen(spark, folder):
+        inputs = Inputs(spark, folder)
+        return sales.screen_lines(inputs["reseller_sales"], inputs.masters())
+
+    plans = stored_plans(sales)
+    plans["result"] = plan(screen)
+    scans = {purpose: text.count("reseller_sales.parquet") for purpose, text in plans.items()}
+    assert {purpose: count for purpose, count in scans.items() if count} == {
+        "suspect-keys": 1,
+        "marked-lines": 1,
+    }
+    assert steps(plans["marked-lines"]).count("Exchange") == 2
+
+
+def test_the_second_geo_pass_reads_each_map_table_once(plan, stored_plans):
+    def enrich(spark, folder):
+        inputs = Inputs(spark, folder)
+        return enrichment.enrich_postal_shapes(inputs["resellers"], geo.map_tables(inputs))
+
+    plans = stored_plans(enrichment, regions, dissolve)
+    text = plan(enrich) + "".join(plans.values())
+    assert [text.count(f"{name}.parquet") for name in enrichment.MapTables._fields] == [1, 1, 1]
+    assert steps(text).count("Exchange") <= 39
+    assert not re.search("Cartesian|NestedLoop|SinglePartition", text)
+
+
 @pytest.mark.parametrize(
     "job",
     [
