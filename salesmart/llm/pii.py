@@ -116,7 +116,7 @@ class SpanModel:
         likely = [span for span in doubtful if scores[span] > threshold]
         taken, found = bytearray(len(text)), []
         for span in certain + sorted(likely, key=lambda span: (span.start - span.end, -scores[span])):
-            if span.kind.certain or taken.find(1, span.start, span.end) < 0:
+            if span.kind.certain or taken.find(0, span.start, span.end) >= 0:
                 taken[span.start : span.end] = b"\1" * len(span.value)
                 found.append(span)
         return [
@@ -148,9 +148,9 @@ def find_personal_data(
 
     A span has a ``kind``, a ``start`` and ``end`` in code points with the end exclusive, and a
     ``score``. Well-formed emails, IP addresses, cards and international phone numbers are
-    ``certain`` and always stay, even if they overlap. Others need a score above ``threshold`` and
-    give way to certain and to longer ones. Null and empty texts get an empty list. Rows are scanned
-    one by one without a shuffle, so repeated rows stay repeated.
+    ``certain`` and always stay, even if they overlap. Others need a score above ``threshold``,
+    and are left out if certain or longer ones cover them. Null and empty texts get an empty list.
+    Rows are scanned one by one without a shuffle, so repeated rows stay repeated.
     """
 
     def scan(texts: pa.Array) -> list[pa.Array]:

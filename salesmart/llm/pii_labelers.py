@@ -88,6 +88,7 @@ class Kind:
     certain: bool = False
 
 
+_NORTH_AMERICAN = r"(?:\+1[ .-])?(?:\([0-9]{3}\) |[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
 _MAIL_CUES = "email mail contact write from reply"
 _PHONE_CUES = "phone telephone tel mobile cell call fax telefon"
 _CARD_CUES = "card credit debit visa mastercard amex account iban bank"
@@ -174,9 +175,9 @@ KINDS = (
     Kind(
         "telephone",
         string.digits,
-        r"[(0-9][0-9]{1,4}+\)?(?:[ ./-][0-9]{2,8}+){1,4}",
+        f"(?=[+(0-9])(?:{_NORTH_AMERICAN}|" + r"\(?[0-9]{2,5}+\)?(?:[ ./-][0-9]{2,8}+){1,4})",
         _PHONE_CUES,
-        usual=r"(?:\(\d{3}\) |\d{3}[.-])\d{3}[.-]\d{4}|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /]\d{6,8}",
+        usual=_NORTH_AMERICAN + r"|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /]\d{6,8}",
     ),
     Kind(
         "address",

@@ -71,6 +71,8 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes(frame, model):
         'token = "0123456789abcdef0123456789abcdef"': 'token = "[SECRET]"',
         "paid with 9000000000000002 today": "paid with [ACCOUNT] today",
         "both +4111 1111 1111 116 at once": "both [PHONE] at once",
+        "so +1 (555) 010-0199 4111111111111111 ok": "so [TELEPHONE] [ACCOUNT] ok",
+        "key: abc4111111111111111def": "key: [SECRET]",
     }
     clean = ["commit 0123456789abcdef0123456789abcdef", "from 1914-1918 on", "pi is 3.14159265358979"]
     clean += ["General Public License", "Big Blue Ocean", "order 12345678", "300.1.2.3", *ODD_TEXTS]
