@@ -139,7 +139,8 @@ def rescue_resellers(resellers: DataFrame, gazetteer: DataFrame) -> DataFrame:
     resellers = add_missing_columns(with_geo_columns(resellers), added)
     addressed = resellers.withColumn("_address", F.concat_ws(", ", *PLACE))
     lacks = F.col("latitude").isNull() | F.col("longitude").isNull()
-    entry = F.struct("place_id", "latitude", "longitude")
+    taken = ("place_id", "latitude", "longitude")
+    entry = F.struct(*taken)
 
     near = geocode_misspelt(places(addressed.where(lacks)), gazetteer).where("place_id IS NOT NULL")
     texts = addressed.where(lacks).select("_address").distinct()
@@ -158,7 +159,7 @@ def rescue_resellers(resellers: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
     rescue = F.when(lacks, F.coalesce("_near", F.when(level == "city", F.col("_free"))))
     gains_shape = rescue.isNotNull() & F.col("city_shape").isNull()
-    values = {name: F.coalesce(rescue[name], name) for name in ("place_id", "latitude", "longitude")}
+    values = {name: F.coalesce(rescue[name], name) for name in taken}
     values |= {
         "coordinate_source": source,
         "city_shape": F.coalesce("city_shape", point_wkt(rescue.longitude, rescue.latitude)),

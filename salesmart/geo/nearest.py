@@ -57,8 +57,8 @@ def _shortlists(points: DataFrame, sites: DataFrame, sites_per_point: int) -> Da
     areas = _tree(points).toDF("level", "area", "outer_area", "points", "here")
     cells = _tree(sites).toDF("level", "cell", "outer_cell", "size", "there")
     gaps = [
-        (F.expr(f"there.min_{axis} - here.max_{axis}"), F.expr(f"here.min_{axis} - there.max_{axis}"))
-        for axis in _AXES
+        (F.expr(f"there.min_{a} - here.max_{a}"), F.expr(f"here.min_{a} - there.max_{a}"))
+        for a in _AXES
     ]
     least = F.sqrt(add_up(F.greatest(ahead, behind, F.lit(0)) ** 2 for ahead, behind in gaps))
     most = F.sqrt(add_up(F.least(ahead, behind) ** 2 for ahead, behind in gaps))

@@ -61,10 +61,13 @@ class Regions:
         shared_level = f"greatest(level, {SHARED_LEVEL})"
         figures = (
             grid.corner_cell(rows, shared_level)
-            .withColumns({"boxes": grid.level_bit(F.col("level")), "edges": edge_bits})
             .groupBy(*same, F.expr(shared_level), "cell_x", "cell_y")
-            .agg(*(F.bit_or(bits).alias(bits) for bits in ("boxes", "edges")), F.count("*").alias("n"))
-            .agg(F.bit_or("boxes"), F.bit_or("edges"), F.max("n"))
+            .agg(
+                F.bit_or(grid.level_bit(F.col("level"))).alias("boxes"),
+                F.bit_or(edge_bits).alias("edges"),
+                F.count("*").alias("regions"),
+            )
+            .agg(F.bit_or("boxes"), F.bit_or("edges"), F.max("regions"))
         )
         return cls(rows, same, *(figure or 0 for figure in figures.first()))
 

@@ -41,7 +41,8 @@ def seasonal_forecast(history: dict[int, float], horizon: int) -> list[float]:
     weights = np.minimum(year_totals[:-1], year_totals[1:]) * (np.diff(years) == 1)
     evidence = max(weights.sum(), year_totals.max())
     growth = np.exp(weights @ np.diff(np.log(levels)) / evidence)
-    return [float(levels[-1] * growth ** (at // 12 + 1) * factors[at % 12]) for at in range(horizon)]
+    ahead = np.arange(horizon)
+    return (levels[-1] * growth ** (ahead // 12 + 1) * factors[ahead % 12]).tolist()
 
 
 def _territory_records(history: DataFrame, totals: dict[int, float]) -> DataFrame:

@@ -49,19 +49,24 @@ def _parents(entity: str, prefix: str = "") -> Column:
 
 def _marks(**names: Column | str) -> Column:
     """For each kind of mark, such as ``row``, that word before each name of an array."""
-    marks = (F.transform(of, lambda name: F.concat(F.lit(f"{kind} "), name)) for kind, of in names.items())
-    return F.array_compact(F.concat(*marks))
+
+    def marked(kind: str) -> Column:
+        return F.transform(names[kind], lambda name: F.concat(F.lit(f"{kind} "), name))
+
+    return F.array_compact(F.concat(*map(marked, names)))
 
 
 def _steps(changes: DataFrame) -> DataFrame:
-    """Per change: the row it ``removes``, the one it ``writes`` and its ``parents``, its ``fault``."""
+    """Per change: the row it ``removes``, the one it ``writes`` with ``parents``, a ``fault``."""
     entity, kind, writes = F.col("entity"), F.col("change_kind"), F.col("writes")
-    parents = F.when(entity == SALES, _parents(SALES, "new_sale.")).otherwise(_parents(PRODUCT.name))
+    of_line, of_product = _parents(SALES, "new_sale."), _parents(PRODUCT.name)
+    parents = F.when(entity == SALES, of_line).otherwise(of_product)
     written = derive_written_rows(changes).select(
         "change_id", _name(entity, "row_key").alias("writes"), parents.alias("parents")
     )
     lines = written_sales(changes).select("change_id", "new_sale.*")
     old = _name(entity, "old_key")
+    moves = (kind == "update") & (old != writes)
     fault = (
         F.when(~entity.isin(*TABLE_KEYS, ORDERS), "other_table")
         .when((kind != "delete") & writes.isNull(), "no_row")
@@ -72,11 +77,11 @@ def _steps(changes: DataFrame) -> DataFrame:
         .join(lines.select("change_id", own_fault().alias("fault")), "change_id", "left")
         .select(
             "change_id",
-            F.when((kind == "delete") | ((kind == "update") & (old != writes)), old).alias("removes"),
+            F.when((kind == "delete") | moves, old).alias("removes"),
             "writes",
             F.coalesce("parents", F.array()).alias("parents"),
             ((kind == "insert") | ~old.eqNullSafe(writes)).alias("needs_free_key"),
-            ((entity == BANDS) | ((entity == PRODUCT.name) & (kind == "update"))).alias("restricted"),
+            ((entity == BANDS) | ((entity == PRODUCT.name) & moves)).alias("restricted"),
             fault.alias("fault"),
         )
     )
@@ -129,7 +134,7 @@ def _counted_as() -> Column:
 
 
 def _lifetimes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Each version of a row, with the change that ``ends`` it: on its key, or by taking a parent."""
+    """Each version of a row, and the change that ``ends`` it on its key or through a parent."""
     versions = stack([stored, accepted.where("writes IS NOT NULL").select(*stored.columns)])
     watched = F.explode(_marks(row=F.array("writes"), gone="parents"))
     caused = F.explode(_marks(row=F.array("removes", "writes"), gone=F.array("removes")))

@@ -95,5 +95,7 @@ def update_from(
         taken = matched if overwrite_nulls else matched & new[name].isNotNull()
         return held_back if name == unless else F.when(taken, new[name]).otherwise(column(name))
 
-    values = {name: value(name) for name in assigned} | ({matched_as: matched} if matched_as else {})
+    values = {name: value(name) for name in assigned}
+    if matched_as:
+        values[matched_as] = matched
     return lookup(target, updates, on).withColumns(values).drop("_new")

@@ -91,9 +91,9 @@ class Database:
         lowest, highest = self._read(spark, ends).first()
         if lowest is None:
             return self.read(spark, table)
-        ranges = key, str(lowest), str(highest), self.connections
-        options = dict(zip(("partitionColumn", "lowerBound", "upperBound", "numPartitions"), ranges))
-        return spark.read.options(**options).jdbc(self.url, table, properties=self._read_options)
+        bounds = {"lowerBound": str(lowest), "upperBound": str(highest)}
+        reader = spark.read.options(partitionColumn=key, numPartitions=self.connections, **bounds)
+        return reader.jdbc(self.url, table, properties=self._read_options)
 
     def schema_tables(self, spark: SparkSession, schema: str) -> dict[str, DataFrame]:
         """Every table that the database lists in the schema with exactly this name."""

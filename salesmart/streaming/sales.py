@@ -77,7 +77,7 @@ def maintain_attainment(
     The fixed tables are stored once, so no batch reads or parses their sources.
     """
     targets = materialize(targets, "targets")
-    salespeople = materialize(salespeople.select("employee_key", "employee_id").distinct(), "people")
+    salespeople = materialize(salespeople.select("employee_key", "employee_id"), "salespeople")
     orders = orders_table(warehouse, "CreditedOrders")
     credit = MergedTable(
         warehouse.live["MonthlyCredit"], ["employee_id", "sales_month"], combine_months

@@ -119,7 +119,7 @@ def test_free_text_by_hand(table, frame):
     gazetteer = table("gazetteer", *(dict(zip(names, (*entry, 0.0, 0.0))) for entry in entries))
     found = geocode_free_text(frame("address string", *zip(expected)), "address", gazetteer)
     assert dict(found.select("address", "place_id").collect()) == expected
-    assert dict(found.where("match_level != 'city'").select("address", "match_level").collect()) == {
+    assert dict(rows_of(found.where("match_level != 'city'"), "address", "match_level")) == {
         "Paris, Ontario, Canada": "country",
         "Illinois, United States": "state",
         "Nowhere, Texas, USA": "state",
@@ -333,18 +333,18 @@ def test_the_nearest_site_across_the_meridian_and_within_a_crowd(frame):
     rng = random.Random(5)
 
     def around(latitude: float, longitude: float, spread: float, count: int) -> list[tuple]:
-        offsets = [(rng.uniform(-spread, spread), rng.uniform(-spread, spread)) for _ in range(count)]
+        offsets = [[rng.uniform(-spread, spread) for _ in range(2)] for _ in range(count)]
         return [(latitude + a, (longitude + b + 180) % 360 - 180) for a, b in offsets]
 
+    def in_space(position: tuple) -> tuple:
+        up, east = map(math.radians, position)
+        return math.cos(up) * math.cos(east), math.cos(up) * math.sin(east), math.sin(up)
+
     def chord(one: tuple, other: tuple) -> float:
-        angles = (map(math.radians, position) for position in (one, other))
-        unit = [(math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)) for a, b in angles]
-        return math.dist(*unit)
+        return math.dist(in_space(one), in_space(other))
 
-    sites, points = (
-        around(0, 180, 1, 40) + around(50, 10, 1e-4, 80) + around(89, 0, 1, 20) + around(0, 0, 80, 60)
-        for _ in range(2)
-    )
+    crowds = [(0, 180, 1, 40), (50, 10, 1e-4, 80), (89, 0, 1, 20), (0, 0, 80, 60)]
+    sites, points = ([spot for crowd in crowds for spot in around(*crowd)] for _ in range(2))
     schema = "{} int, latitude double, longitude double"
     found = nearest_sites(
         frame(schema.format("point"), *((at, *p) for at, p in enumerate(points))),
