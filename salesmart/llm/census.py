@@ -96,8 +96,9 @@ def _pack(records: np.ndarray) -> bytes:
 
 def _unpack(bodies: pa.ChunkedArray, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of several messages, and the bounds of each message among them."""
-    parts = [np.frombuffer(body, np.uint8).reshape(layout.itemsize, -1) for body in bodies.to_pylist()]
-    planes = np.hstack([np.empty((layout.itemsize, 0), np.uint8), *parts])
+    width = layout.itemsize
+    parts = [np.frombuffer(body, np.uint8).reshape(width, -1) for body in bodies.to_pylist()]
+    planes = np.hstack([np.empty((width, 0), np.uint8), *parts])
     return planes.T.ravel().view(layout), bounds_of([part.shape[1] for part in parts])
 
 

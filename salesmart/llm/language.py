@@ -114,7 +114,7 @@ def _learn_language(sample: pa.Table, size: int) -> pa.Table:
         share = min((size - len(labelled)) // (len(texts) - done), len(text))
         labelled += text[(len(text) - share) // 2 :][:share]
     edges = suffix_automaton(bytes(labelled)).tobytes()
-    return pa.table({"name": [sample["name"][0].as_py()], "size": [len(labelled)], "edges": [edges]})
+    return pa.table({"name": sample["name"][:1], "size": [len(labelled)], "edges": [edges]})
 
 
 def learn_languages(

@@ -2,7 +2,7 @@
 
 A signature is a regular expression over a text's words: lower case, one space between them and no
 punctuation, so ``Apache-2.0`` reads ``apache 2 0``. In it, ``..`` stands for up to six other words.
-``@`` marks its keyword, a whole word that every match holds. A rule only runs on texts that have it.
+``@`` marks its keyword, a whole word that every match holds. A rule runs only on texts with it.
 """
 
 import re

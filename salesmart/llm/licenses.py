@@ -18,8 +18,8 @@ from salesmart.llm.license_rules import CONFIDENCE, RULES, Priority, Rule
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _NUMBER = r"<[0-9]++>"
-_RULES = """array<struct<
-    label: string, signature: string, priority: int, keyword: string, pattern: string, place: int>>"""
+_RULES = """array<struct<label: string, signature: string, priority: int,
+    keyword: string, pattern: string, place: int>>"""
 _FINDINGS = "array<struct<label: string, first_word: int, last_word: int, confidence: double>>"
 _ADDED = ("n_words", "matches", "licenses")
 
@@ -90,7 +90,8 @@ def _licenses(matches: Column) -> Column:
         confidence = F.get(confidences, match.priority)
         places = (match[name].alias(name) for name in ("label", "first_word", "last_word"))
         finding = F.struct(*places, confidence.alias("confidence"))
-        known = F.exists(state.found, lambda f: (f.label == match.label) & (f.confidence >= confidence))
+        same = F.filter(state.found, lambda f: f.label == match.label)
+        known = F.array_max(same.confidence) >= confidence
         others = F.filter(state.found, lambda f: f.label != match.label)
         found = F.when(known, state.found).otherwise(F.concat(others, F.array(finding)))
         accepted = F.struct(reach.alias("reach"), found.alias("found"))

@@ -32,6 +32,7 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 
 _LARGEST_NUMPY_URN = 10**9 - 1
 _FEISTEL_ROUNDS = 6
+_BLOCKS = "source_no bigint, block bigint, shard int, slot bigint"
 
 
 def capped_shares(total: float, weights: Sequence[float], caps: Sequence[float]) -> list[Fraction]:
@@ -55,7 +56,8 @@ def draw_without_replacement(rng: np.random.Generator, urn: np.ndarray, draws: i
         good = int(urn[colour])
         mean, bad = draws * good / bad, bad - good
         reach = 10 * math.sqrt(mean) + 40
-        k = np.arange(max(0, draws - bad, (mean - reach) // 1), min(good, draws, mean + reach) + 0.5)
+        lowest, highest = max(0, draws - bad, (mean - reach) // 1), min(good, draws, mean + reach)
+        k = np.arange(lowest, highest // 1 + 1, dtype=float)
         ratios = ((good - k) * (draws - k) / ((k + 1) * (bad - draws + k + 1)))[:-1]
         log_weights = np.append(0, np.cumsum(np.log(ratios)))
         drawn[colour] = k[np.argmax(log_weights + rng.gumbel(size=len(k)))]
@@ -76,7 +78,8 @@ def permuted(numbers: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.nda
         mask = (np.uint64(1) << half) - np.uint64(1)
         left, right = result[todo] >> half, result[todo] & mask
         for step in range(_FEISTEL_ROUNDS):
-            left, right = right, left ^ (scramble(keys[todo] + right + np.uint64(step << 40)) & mask)
+            noise = scramble(keys[todo] + right + np.uint64(step << 40))
+            left, right = right, left ^ (noise & mask)
         result[todo] = left << half | right
         todo = todo[result[todo] >= sizes[todo]]
     return result.astype(np.int64)
@@ -97,7 +100,8 @@ class SplittingTree:
         while high - low > 1:
             middle = (low + high) // 2
             draws = total * middle // self.shards - total * low // self.shards
-            left = draw_without_replacement(np.random.default_rng([self.seed, low, high]), own, draws)
+            rng = np.random.default_rng([self.seed, low, high])
+            left = draw_without_replacement(rng, own, draws)
             if shard < middle:
                 own, high = left, middle
             else:
@@ -125,11 +129,10 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Per input row: its ``size``, its source's size and ``target``, its words ``taken``."""
         taken = self.pieces.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
-        return self.rows.join(taken, "row_no", "left").select(
-            "doc_id", "size", "source_size", "target", count_or_zero("taken").alias("taken"), "source"
-        )
+        counted = self.rows.join(taken, "row_no", "left").fillna(0, "taken")
+        return counted.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def whole_documents(self) -> DataFrame:
         """The input rows, each as often as it is drawn, with ``shard`` and ``position`` in it.
@@ -138,7 +141,8 @@ class Mix:
         a document of its target.
         """
         middle = F.expr("size div 2 BETWEEN first_word AND first_word + n_words - 1")
-        return fetch_rows(self.pieces.where(middle).select("row_key", "shard", "position"), self.docs)
+        picks = self.pieces.where(middle).select("row_key", "shard", "position")
+        return fetch_rows(picks, self.docs)
 
 
 def _pieces(rows: DataFrame, block_words: int) -> DataFrame:
@@ -146,7 +150,8 @@ def _pieces(rows: DataFrame, block_words: int) -> DataFrame:
     copies = rows.where("size > 0 AND offset < quota").withColumn(
         "begin", F.expr("explode(sequence(offset, quota - 1, source_size))")
     )
-    spanned = f"sequence(begin div {block_words}, (least(begin + size, quota) - 1) div {block_words})"
+    last_word = "(least(begin + size, quota) - 1)"
+    spanned = f"sequence(begin div {block_words}, {last_word} div {block_words})"
     block_start = F.col("block") * block_words
     start = F.greatest("begin", block_start)
     end = F.least(F.col("begin") + F.col("size"), "quota", block_start + block_words)
@@ -216,7 +221,7 @@ def plan_mix(
     quotas = np.array([-(-round(target) // block_words) for target in targets], np.int64)
     tree = SplittingTree(quotas, math.ceil(quotas.sum() / blocks_per_shard), seed)
     shards = spark.range(0, tree.shards, 1, max(min(tree.shards, shuffle_partitions(docs)), 1))
-    blocks = shards.mapInArrow(tree.blocks, "source_no bigint, block bigint, shard int, slot bigint")
+    blocks = shards.mapInArrow(tree.blocks, _BLOCKS)
     position = (F.col("slot") * block_words + F.col("place")).alias("position")
     pieces = _pieces(laid_out, block_words).join(blocks, ["source_no", "block"])
     identity = "row_key", "row_no", "doc_id", "source", "size"

@@ -114,15 +114,15 @@ class SpanModel:
         patterns = np.array(list(map(evidence, doubtful))).reshape(-1, _WIDTH)
         scores = dict(zip(doubtful, _sigmoid(_features(patterns) @ self.weights).tolist()))
         likely = [span for span in doubtful if scores[span] > threshold]
+        likely.sort(key=lambda span: (-len(span.value), -scores[span]))
         taken, found = bytearray(len(text)), []
-        for span in certain + sorted(likely, key=lambda span: (span.start - span.end, -scores[span])):
+        for span in certain + likely:
             if span.kind.certain or taken.find(0, span.start, span.end) >= 0:
                 taken[span.start : span.end] = b"\1" * len(span.value)
                 found.append(span)
-        return [
-            dict(zip(_SPAN.names, (s.kind.name, s.start, s.end, s.kind.certain, scores.get(s, 1.0))))
-            for s in sorted(found, key=lambda span: (span.start, span.number))
-        ]
+        found.sort(key=lambda span: (span.start, span.number))
+        fields = ((s.kind.name, s.start, s.end, s.kind.certain, scores.get(s, 1.0)) for s in found)
+        return [dict(zip(_SPAN.names, values)) for values in fields]
 
 
 def learn_span_model(docs: DataFrame, *, text_column: str = "text") -> SpanModel:
@@ -165,7 +165,7 @@ def mask_personal_data(
 ) -> DataFrame:
     """Add ``masked``: the text with a mark like ``[EMAIL]`` for each ``find_personal_data`` span.
 
-    Overlapping spans share the mark of the first. Texts without spans, null included, are unchanged.
+    Overlapping spans share the mark of the first. Other texts, null included, are unchanged.
     """
 
     def masked(text: str | None) -> str | None:

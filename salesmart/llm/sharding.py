@@ -53,7 +53,7 @@ def hypergeometric(good: Column, bad: Column, draws: Column, *seeds: Column) ->
 
 
 def _halves(seed: int) -> Column:
-    """Split a run of partitions, from ``first`` with ``sizes``, and the ``places`` that it fills."""
+    """Split a run of partitions, from ``first`` with ``sizes``, and the ``places`` it fills."""
     first, sizes, places = F.col("first"), F.col("sizes"), F.col("places")
     half = (F.size(sizes) / 2).cast("int")
     left_sizes, right_sizes = F.slice(sizes, 1, half), F.slice(sizes, half + 1, half)
@@ -87,7 +87,7 @@ def communication_matrix(rows: DataFrame, levels: int, shards: int, seed: int) -
     every = rows.sparkSession.range(1 << levels).toDF("partition")
     counts = every.join(rows.groupBy("partition").count(), "partition", "left").fillna(0)
     sizes = F.sort_array(F.collect_list(F.struct("partition", "count")))["count"]
-    equal = f"transform(sequence(0, {shards - 1}), shard -> (total + {shards - 1} - shard) div {shards})"
+    equal = f"transform(sequence({shards - 1}, 0), later -> (total + later) div {shards})"
     runs = counts.agg(sizes.alias("sizes"), F.sum("count").alias("total")).select(
         F.lit(0).cast("bigint").alias("first"), "sizes", F.expr(equal).alias("places")
     )

@@ -53,7 +53,7 @@ def test_repeated_rows_clashing_columns_and_no_rows(frame):
     assert scan_licenses(frame(TEXTS)).collect() == []
 
 
-def test_the_job_agrees_with_brute_force_without_python_or_a_shuffle(spark, frame, tmp_path, capsys):
+def test_the_job_is_one_scan_and_agrees_with_brute_force(spark, frame, tmp_path, capsys):
     texts = [row["text"] for row in stored_rows("documents")] + [*NOTICES, *ODD_TEXTS]
     texts += ["mit_LICENSE " * 30_000, "MİT license, émit license mit license mit license "]
     frame(TEXTS, *enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))

@@ -46,8 +46,8 @@ def model(request, spark, frame):
 
 
 def test_certain_spans_equal_those_of_the_plain_patterns(model):
-    parts = ["a", "é😀", "@", "b.c", ".", ".", " ", "-", "_", "+", "+1 (", ")", "1", "25", "256", "007"]
-    parts += ["1.2.3", "4111 1111 1111 1111", "5550100"]
+    parts = ["a", "é😀", "@", "b.c", ".", ".", " ", "-", "_", "+", "+1 (", ")"]
+    parts += ["1", "25", "256", "007", "1.2.3", "4111 1111 1111 1111", "5550100"]
     rng = random.Random(6)
     for _ in range(4000):
         text = "".join(rng.choices(parts, k=rng.randrange(14)))
@@ -58,7 +58,8 @@ def test_certain_spans_equal_those_of_the_plain_patterns(model):
 def test_reliabilities_are_recovered_without_labels():
     rng, true = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.7, 0.65])
     labels = rng.choice([1, -1], size=(50_000, 1))
-    votes = labels * np.where(rng.random((50_000, 5)) < true, 1, -1) * rng.integers(2, size=(50_000, 5))
+    votes = labels * np.where(rng.random((50_000, 5)) < true, 1, -1)
+    votes *= rng.integers(2, size=votes.shape)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert pii.estimate_reliabilities(patterns, counts) == pytest.approx(true, abs=0.02)
 
@@ -74,9 +75,9 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes(frame, model):
         "so +1 (555) 010-0199 4111111111111111 ok": "so [TELEPHONE] [ACCOUNT] ok",
         "key: abc4111111111111111def": "key: [SECRET]",
     }
-    clean = ["commit 0123456789abcdef0123456789abcdef", "from 1914-1918 on", "pi is 3.14159265358979"]
+    clean = ["commit 0123456789abcdef0123456789abcdef", "from 1914-1918 on"]
     clean += ["General Public License", "Big Blue Ocean", "order 12345678", "300.1.2.3", *ODD_TEXTS]
-    clean += ["7" * 100_000, "a" * 100_000 + " @", "1." * 3 + "9" * 9000]
+    clean += ["7" * 100_000, "a" * 100_000 + " @", "1." * 3 + "9" * 9000, "pi is 3.14159265358979"]
     texts = [*cases, *clean, *clean]
     docs = frame(f"{TEXTS}, masked int", *((at, text, 0) for at, text in enumerate(texts)))
     result = sorted(pii.mask_personal_data(docs, model).collect())

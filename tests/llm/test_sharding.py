@@ -66,7 +66,8 @@ def test_the_job_places_every_document_without_python(spark, capsys):
     result = jobs.shuffled_shards(spark, data_folder("sf0.001"))
     result.explain()
     assert not re.search("Python|Pandas|Arrow|RDD", capsys.readouterr().out)
-    rows, texts = result.collect(), {r["doc_id"]: r["text"].encode() for r in stored_rows("documents")}
+    rows = result.collect()
+    texts = {row["doc_id"]: row["text"].encode() for row in stored_rows("documents")}
     assert Counter(row.doc_id for row in rows) == Counter(list(texts))
     assert sorted((row.shard, row.slot) for row in rows) == all_places(len(texts), 24)
     for row in rows:
