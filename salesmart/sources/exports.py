@@ -1,8 +1,8 @@
 """Exporting tables as Parquet, JSON Lines and delimited text, and reading such exports back.
 
-An export is a folder of part files, so that all executors write at once. It is written under
-``_incoming`` first. Only when it is complete does it take the place of an earlier export, which is
-kept under ``_replaced``. A folder that holds anything else is refused.
+An export is a folder of part files, so that all executors write at once. It is written beside its
+place first. Only when it is complete does it take the place of an earlier export, which is kept
+under ``_replaced``. A folder that holds anything else is refused.
 """
 
 import functools
