@@ -6,12 +6,13 @@ sees all entries of its sequences and replies to those that need it. The replies
 piece, where they meet the piece's memo and become rows per document.
 
 A sequence that a third of the documents hold still costs one entry per piece, and the number of
-buckets grows with the corpus, so both kinds of group stay small.
+buckets grows with the corpus, so both kinds of group stay small. More buckets mean emptier
+messages, so pieces and buckets grow too, with the root of the corpus's size and up to a bound.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,13 +22,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.arrays import bounds_of, lengths_of, lists, piece_slices
+from salesmart.llm.arrays import (
+    PIECE_BYTES,
+    bounds_of,
+    byte_strings,
+    lengths_of,
+    lists,
+    piece_slices,
+    text_bytes,
+)
 from salesmart.llm.frames import KEY
 from salesmart.runtime import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-TEXT_BYTES_PER_BUCKET = 4 << 20
+# The text whose entries one message should hold, and the most that a piece may hold for that. A
+# bucket takes the entries of twice as much text as a piece has.
+TEXT_BYTES_PER_MESSAGE = 1024
+LARGEST_PIECE_BYTES = 16 << 20
 
 _MESSAGES = "bucket bigint, piece binary, is_memo boolean, body binary"
 _ADDRESS = [("item", "<u4"), ("check", "<u4")]
@@ -89,22 +101,40 @@ def first_equal(*keys: np.ndarray) -> np.ndarray:
     return firsts
 
 
-def _pack(records: np.ndarray) -> bytes:
-    """Lay records out byte position by byte position, so that their zero bytes compress away."""
-    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
+def _byte_places(bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where the first byte of each record goes, then the second, and so on.
+
+    A message holds the first bytes of all its records together, so that zero bytes compress away.
+    """
+    counts = np.diff(bounds)
+    places = np.repeat(bounds[:-1], counts) * (width - 1) + np.arange(bounds[-1])
+    steps = np.repeat(counts, counts)
+    for _ in range(width):
+        yield places
+        places += steps
+
+
+def _pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One message body for the records between each two neighbouring bounds."""
+    width, data = records.itemsize, np.empty(records.nbytes, np.uint8)
+    for at, places in enumerate(_byte_places(bounds, width)):
+        data[places] = records.view(np.uint8)[at::width]
+    return byte_strings(data, bounds * width)
 
 
 def _unpack(bodies: pa.ChunkedArray, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of several messages, and the bounds of each message among them."""
-    width = layout.itemsize
-    parts = [np.frombuffer(body, np.uint8).reshape(width, -1) for body in bodies.to_pylist()]
-    planes = np.hstack([np.empty((width, 0), np.uint8), *parts])
-    return planes.T.ravel().view(layout), bounds_of([part.shape[1] for part in parts])
+    data, byte_bounds = text_bytes(bodies.combine_chunks())
+    width, records = layout.itemsize, np.empty_like(data)
+    for at, places in enumerate(_byte_places(byte_bounds // width, width)):
+        records[at::width] = data[places]
+    return records.view(layout), byte_bounds // width
 
 
-def _messages(rows: list[tuple[int, bytes, bool, bytes]]) -> pa.Table:
+def _messages(buckets: Sequence, pieces: Sequence, is_memo: bool, bodies: Sequence) -> pa.Table:
     types = {"bucket": pa.int64(), "piece": pa.binary(), "is_memo": pa.bool_(), "body": pa.binary()}
-    return pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
+    columns = [buckets, pieces, pa.repeat(is_memo, len(bodies)), bodies]
+    return pa.table(columns, names=list(types)).cast(pa.schema(types))
 
 
 def _memo(items: Items) -> bytes:
@@ -121,6 +151,7 @@ def _memo(items: Items) -> bytes:
 @dataclass(frozen=True)
 class _Census:
     question: Question
+    piece_bytes: int
     buckets: int
 
     @property
@@ -128,7 +159,8 @@ class _Census:
         return np.dtype(_ADDRESS + self.question.facts)
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch[rows] for batch in batches for rows in piece_slices(batch["text"]))
+        size = self.piece_bytes
+        pieces = (batch[rows] for batch in batches for rows in piece_slices(batch["text"], size))
         for number, piece in enumerate(pieces):
             name = xxhash.xxh3_128(f"{TaskContext.get().partitionId()}.{number}".encode())
             for key in KEY:
@@ -144,9 +176,10 @@ class _Census:
         for name, values in items.facts.items():
             entries[name] = values[sent]
         starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        parts = zip(buckets[starts].tolist(), np.split(entries, starts[1:]))
-        rows = [(bucket, piece, False, _pack(part)) for bucket, part in parts]
-        return _messages([*rows, (int.from_bytes(piece) % self.buckets, piece, True, _memo(items))])
+        bodies = _pack(entries, np.append(starts, len(sent)))
+        asked = _messages(buckets[starts], pa.repeat(piece, len(starts)), False, bodies)
+        memo = _messages([int.from_bytes(piece) % self.buckets], [piece], True, [_memo(items)])
+        return pa.concat_tables([asked, memo]).combine_chunks()
 
     def reply(self, bucket: pa.Table) -> pa.Table:
         is_memo = bucket["is_memo"].to_numpy()
@@ -156,10 +189,10 @@ class _Census:
         answered = np.flatnonzero(answers)
         replies = np.empty(len(answered), _REPLY)
         replies["item"], replies["answer"] = entries["item"][answered], answers[answered]
-        parts = np.split(replies, np.searchsorted(answered, bounds[1:-1]))
-        senders = zip(asked["piece"].to_pylist(), parts)
-        sent = _messages([(0, piece, False, _pack(part)) for piece, part in senders if len(part)])
-        return pa.concat_tables([sent, bucket.filter(is_memo).cast(sent.schema)]).combine_chunks()
+        bodies = _pack(replies, answered.searchsorted(bounds))
+        sent = _messages(asked["bucket"], asked["piece"], False, bodies)
+        onward = [sent.filter(lengths_of(bodies) > 0), bucket.filter(is_memo).cast(sent.schema)]
+        return pa.concat_tables(onward).combine_chunks()
 
     def receive(self, piece: pa.Table) -> pa.Table:
         is_memo = piece["is_memo"].to_numpy()
@@ -175,18 +208,20 @@ class _Census:
         return pa.Table.from_batches([self.question.report(answers)])
 
 
-def bucket_count(texts: DataFrame) -> int:
-    """Enough buckets to keep each one small and all tasks busy."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(math.ceil(size / TEXT_BYTES_PER_BUCKET), 4 * shuffle_partitions(texts))
+def corpus_bytes(texts: DataFrame) -> int:
+    """The size of all texts, by which a census is laid out."""
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def take_census(texts: DataFrame, question: Question, buckets: int) -> DataFrame:
-    """The reports on all rows of ``texts``, which has ``text`` and the ``KEY`` columns.
+def take_census(texts: DataFrame, question: Question, size: int) -> DataFrame:
+    """The reports on all rows of ``texts``, which has the ``KEY`` and at most ``size`` of text.
 
     Sorting first makes a task that runs again, after its executor was lost, cut the same pieces.
     """
-    census = _Census(question, buckets)
+    wanted = math.isqrt(size * TEXT_BYTES_PER_MESSAGE // 2)
+    piece_bytes = min(max(wanted, PIECE_BYTES), LARGEST_PIECE_BYTES)
+    buckets = max(math.ceil(size / (2 * piece_bytes)), 4 * shuffle_partitions(texts))
+    census = _Census(question, piece_bytes, buckets)
     return (
         texts.sortWithinPartitions(*KEY)
         .mapInArrow(census.send, _MESSAGES)

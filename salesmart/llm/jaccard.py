@@ -11,6 +11,9 @@ The index is that of Li, Yu and Koudas, "LES3: learning-based exact set similari
 4. A set's overlap with a group's union bounds its overlap with each member. The group is opened
    only for the sets whose bound reaches the threshold, and their overlaps are counted exactly.
 5. Each pair of groups reports a spanning forest and link counts, never its pairs of documents.
+
+A family of near copies can fill any number of groups. Those of its sets that link with its most
+typical one are connected already, so their groups are not opened for each other.
 """
 
 from collections.abc import Iterator
@@ -22,15 +25,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import column
 from salesmart.llm.arrays import bounds_of, lengths_of, lists, owners, piece_slices, ranges
-from salesmart.llm.census import Answers, Items, Question, bucket_count, first_equal, take_census
+from salesmart.llm.census import Answers, Items, Question, corpus_bytes, first_equal, take_census
 from salesmart.llm.frames import KEY, first_rows, key_columns, keyed_texts, short_lived_shuffles
 from salesmart.llm.words import Words, sequence_hashes
-from salesmart.operators.graph import connected_components, lowest_linked
+from salesmart.operators.graph import connected_components, lowest_linked, with_component
 from salesmart.operators.joins import lookup
 from salesmart.runtime import materialize, materialize_result, ship_with_tasks, shuffle_partitions
 
@@ -41,6 +44,7 @@ GROUP_TOKENS = 1 << 17
 GROUP_SETS = 512
 # Overlaps are counted over this many tokens at a time.
 _COLUMNS_AT_ONCE = 4096
+_SET_COLUMNS = ["node", "copies", "own_tokens"]
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -121,7 +125,9 @@ class _Group:
         return owners(bounds_of(self.sizes))[columns >= 0], columns[columns >= 0]
 
 
-def _dense(rows: np.ndarray, columns: np.ndarray, chosen: np.ndarray, start: int, end: int):
+def _dense(
+    rows: np.ndarray, columns: np.ndarray, chosen: np.ndarray, start: int, end: int
+) -> np.ndarray:
     matrix = np.zeros((len(chosen), end - start), np.float32)
     inside = (columns >= start) & (columns < end)
     matrix[rows[inside], columns[inside] - start] = 1
@@ -134,49 +140,57 @@ class _Matrix:
 
     width: int
     threshold: Fraction
+    group_sets: int
 
     def order_tokens(self, batches: Batches) -> Batches:
         """List each set's tokens from the rarest on, and name the family of sets like it.
 
         A family is named by the lowest token among those about as common as the set's median one.
         Edits are rarer than that and boilerplate is more common, so neither splits a family.
+        The fewer ``edits``, the more typical the set.
         """
         for piece in (batch[rows] for batch in batches for rows in piece_slices(batch["text"])):
-            ordered, families = [], []
+            ordered, families, edits = [], [], []
             for tokens, others in zip(_shingle_sets(piece["text"], self.width), piece["others"]):
                 tokens, others = tokens.view(np.int64), others.values.to_numpy()
                 order = np.argsort(others, kind="stable")
                 median = others[order[len(order) // 2]]
                 families.append(tokens[(2 * others >= median) & (others <= 2 * median)][0])
+                edits.append(np.count_nonzero(2 * others < median))
                 ordered.append(tokens[order])
-            described = piece.select(["node", "copies", "own_tokens"])
-            described = described.append_column("family", pa.array(families))
-            yield described.append_column("tokens", pa.array(ordered))
+            added = {"family": families, "edits": edits, "tokens": ordered}
+            yield pa.record_batch({name: piece[name] for name in _SET_COLUMNS} | added)
 
     def build_group(self, members: pa.Table) -> pa.Table:
-        """A group, and the rare tokens by which it finds others and is found.
+        """A group, and its rows of the matrix for the tokens that can be the rarest of a link.
 
-        Of two linked sets, the larger probes with all but ``threshold`` of its tokens, plus one.
-        The smaller shares more of its own, so it is entered under fewer.
+        If a token is the first that two sets share, they overlap in no more than those from it on.
+        That limits the size of the other set to a ``reach``.
         """
         sets = members["tokens"].combine_chunks()
         tokens, sizes = sets.flatten().to_numpy(), lengths_of(sets)
         own = members["own_tokens"].to_numpy()
-
-        def rarest(share: Fraction) -> np.ndarray:
-            counts = np.maximum(sizes - _at_least(share, sizes) + 1 - own, 0)
-            return np.unique(tokens[ranges(bounds_of(sizes)[:-1] + own, counts)])
+        counts = np.maximum(sizes - _at_least(self.threshold, sizes) + 1 - own, 0)
+        places, size = ranges(own, counts), np.repeat(sizes, counts)
+        room = 1 + 1 / self.threshold
+        rare = {
+            "token": tokens[np.repeat(bounds_of(sizes)[:-1], counts) + places],
+            "size": size,
+            "reach": (size - places) * room.numerator // room.denominator - size,
+        }
+        rows = pa.table(rare).group_by("token", use_threads=False)
+        rows = rows.aggregate([("size", "min"), ("reach", "max")]).rename_columns(list(rare))
 
         union, cells = np.unique(tokens, return_inverse=True)
         nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
         fields = vars(_Group(nodes, copies, sizes, union, cells))
-        row = {
+        group = {
             "group": members["group"][:1],
+            "core": members["core"][:1],
             "sets": pa.StructArray.from_arrays([pa.array([v]) for v in fields.values()], fields),
-            "probes": [rarest(self.threshold)],
-            "entries": [rarest(2 * self.threshold / (1 + self.threshold))],
+            "rare": lists(rows.to_struct_array().combine_chunks(), bounds_of([len(rows)])),
         }
-        return pa.table(row)
+        return pa.table(group)
 
     def links(self, left: _Group, right: _Group) -> np.ndarray:
         """Which sets of one group link with which of another, or of the same one."""
@@ -230,40 +244,88 @@ def _distinct_sets(counted: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(sets.withColumns(added), "shingle-sets")
 
 
-def _groups(texts: DataFrame, sets: DataFrame, matrix: _Matrix, group_sets: int) -> DataFrame:
-    """The groups of the sets that may link. A large family is dealt out over several."""
+def _members(texts: DataFrame, sets: DataFrame, matrix: _Matrix) -> DataFrame:
+    """The sets that may link, with their tokens and their family."""
     wanted = sets.where("others IS NOT NULL").select(
-        "first.key_id", "first.key_text", "node", "copies", "own_tokens", "others"
+        "first.key_id", "first.key_text", *_SET_COLUMNS, "others"
     )
     members = first_rows(texts, KEY).join(wanted, KEY)
-    schema = "node bigint, copies bigint, own_tokens int, family bigint, tokens array<bigint>"
+    schema = """node bigint, copies bigint, own_tokens int, family bigint, edits bigint,
+        tokens array<bigint>"""
     members = materialize(members.mapInArrow(matrix.order_tokens, schema), "group-members")
+    return members.withColumn("core", F.lit(None).cast("bigint"))
+
 
-    room = F.greatest(F.size("tokens") / GROUP_TOKENS, F.lit(1 / group_sets))
-    families = members.groupBy("family").agg(F.ceil(F.sum(room.cast("decimal(18,6)"))).alias("parts"))
+def _large_families(members: DataFrame, matrix: _Matrix, *figures: Column) -> DataFrame:
+    """The families that fill several groups, with that number of ``parts``."""
+    room = F.greatest(F.size("tokens") / GROUP_TOKENS, F.lit(1 / matrix.group_sets))
+    parts = F.ceil(F.sum(room.cast("decimal(18,6)"))).alias("parts")
+    return members.groupBy("family").agg(parts, *figures).where("parts > 1")
+
+
+def _with_cores(members: DataFrame, matrix: _Matrix) -> DataFrame:
+    """Give a ``core``, a node that they reach, to the sets that link with a large family's hub.
+
+    The hubs are joined among themselves first, so families that belong together share one core.
+    """
+    typical = F.min_by("node", F.struct("edits", -F.size("tokens"), "node")).alias("node")
+    hubs = materialize(_large_families(members, matrix, typical), "hubs")
+    if hubs.isEmpty():
+        return members
+    hubs = materialize(members.join(hubs, "node", "left_semi"), "hubs")
+    hub_links = _search(_groups(hubs, matrix), matrix).select("node", "leader")
+    hubs = with_component(hubs.select("family", "node", "tokens"), "node", hub_links, "component")
+
+    shared = F.size(F.array_intersect("tokens", "hub")).cast("bigint")
+    sizes = F.size("tokens").cast("bigint") + F.size("hub")
+    room = 1 + 1 / matrix.threshold
+    linked = shared * room.numerator >= sizes * room.denominator
+    near = lookup(members, hubs.selectExpr("family", "component", "tokens AS hub"), "family")
+    cored = near.withColumn("core", F.when(linked, F.col("component")))
+    cored = cored.withColumn("family", F.coalesce("core", "family"))
+    return materialize(cored.select(*members.columns), "group-members")
+
+
+def _groups(members: DataFrame, matrix: _Matrix) -> DataFrame:
+    """Store the groups. A large family is dealt out over several."""
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
     fields = ", ".join(f"`{name}`: array<bigint>" for name in _Group.__annotations__)
+    schema = f"""group bigint, core bigint, sets struct<{fields}>,
+        rare array<struct<token: bigint, size: bigint, reach: bigint>>"""
     groups = (
-        lookup(members, families.where("parts > 1"), "family")
+        lookup(members, _large_families(members, matrix), "family")
         .withColumn("group", F.xxhash64("family", part))
-        .groupBy("group")
-        .applyInArrow(
-            lambda rows: matrix.build_group(rows),
-            f"group bigint, sets struct<{fields}>, probes array<bigint>, entries array<bigint>",
-        )
+        .groupBy("group", "core")
+        .applyInArrow(lambda rows: matrix.build_group(rows), schema)
     )
     return materialize(groups, "token-groups")
 
 
-def _search(groups: DataFrame, matrix: _Matrix) -> DataFrame:
-    """``node``, ``leader`` and ``links`` from every pair of groups that share a rare token."""
-    probes = groups.select(F.col("group").alias("a"), F.explode("probes").alias("token"))
-    entries = groups.select(F.col("group").alias("b"), F.explode("entries").alias("token"))
-    pairs = (
-        probes.join(entries, "token")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def _candidate_pairs(groups: DataFrame) -> DataFrame:
+    """The groups ``a`` <= ``b`` that share a rare token within reach, unless both have one core.
+
+    The smaller set of a link reaches at least its own size, so only such rows are looked up. All
+    groups of a core answer as one at first, and so never meet each other in a join.
+    """
+    rows = groups.selectExpr("group", "core", "coalesce(core, group) AS unit", "inline(rare)")
+    probes = rows.selectExpr("group AS a", "core", "token", "size AS a_size", "reach AS a_reach")
+    entries = rows.where("reach >= size").drop("core")
+    units = entries.groupBy("token", "unit").agg(F.min("size"), F.max("reach"))
+    within_reach = "size <= a_reach AND a_size <= reach"
+    return (
+        lookup(probes, units.toDF("token", "unit", "size", "reach"), "token", "inner")
+        .where(f"{within_reach} AND NOT core <=> unit")
+        .drop("size", "reach")
+        .join(entries, ["token", "unit"])
+        .where(within_reach)
+        .select(F.least("a", "group").alias("a"), F.greatest("a", "group").alias("b"))
         .distinct()
     )
+
+
+def _search(groups: DataFrame, matrix: _Matrix) -> DataFrame:
+    """``node``, ``leader`` and ``links`` from opening all candidate pairs of groups."""
+    pairs = _candidate_pairs(groups)
     for end in "ab":
         sets = groups.select(F.col("group").alias(end), F.col("sets").alias(f"sets_{end}"))
         pairs = pairs.repartition(shuffle_partitions(groups), end).join(sets, end)
@@ -272,15 +334,19 @@ def _search(groups: DataFrame, matrix: _Matrix) -> DataFrame:
     return materialize(found, "set-links")
 
 
-def _classify(texts: DataFrame, matrix: _Matrix, group_sets: int) -> DataFrame:
+def _classify(texts: DataFrame, matrix: _Matrix, count_links: bool) -> DataFrame:
     question = _Frequencies(matrix.width, matrix.threshold)
-    counted = materialize(take_census(texts, question, bucket_count(texts)), "shingle-counts")
+    counted = materialize(take_census(texts, question, corpus_bytes(texts)), "shingle-counts")
     sets = _distinct_sets(counted, matrix.threshold)
-    links = _search(_groups(texts, sets, matrix, group_sets), matrix)
+    members = _members(texts, sets, matrix)
+    if not count_links:
+        members = _with_cores(members, matrix)
+    links = _search(_groups(members, matrix), matrix)
+    forest = links.select("node", "leader").union(members.select("node", "core").dropna())
 
     placed = (
         sets.select("node", "set_key", "copies", "first")
-        .join(connected_components(links.select("node", "leader")), "node", "left")
+        .join(connected_components(forest), "node", "left")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
@@ -297,13 +363,15 @@ def _classify(texts: DataFrame, matrix: _Matrix, group_sets: int) -> DataFrame:
     )
 
 
-def _stored_classes(texts: DataFrame, width: int, threshold: float, group_sets: int) -> DataFrame:
+def _stored_classes(
+    texts: DataFrame, width: int, threshold: float, group_sets: int, count_links: bool = False
+) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles have at least one word, and the threshold lies in (0, 1].")
-    matrix = _Matrix(width, Fraction(threshold).limit_denominator(1_000_000))
+    matrix = _Matrix(width, Fraction(threshold).limit_denominator(1_000_000), group_sets)
     spark = texts.sparkSession
     with short_lived_shuffles(spark):
-        return materialize_result(spark, lambda: _classify(texts, matrix, group_sets), "classes")
+        return materialize_result(spark, lambda: _classify(texts, matrix, count_links), "classes")
 
 
 def jaccard_join(
@@ -311,6 +379,7 @@ def jaccard_join(
     width: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = False,
     group_sets: int = GROUP_SETS,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -318,16 +387,17 @@ def jaccard_join(
     """Link the documents whose sets of ``width``-word shingles reach a Jaccard ``threshold``.
 
     A to Z count as lower case, and shingles are compared by 64-bit hashes. The result has one row
-    per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach,
-    its own included) and ``n_links`` (the other rows that it links with). ``group_sets`` only tunes
-    the work. A family of n different near copies costs (n / ``group_sets``)² matrix products.
+    per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
+    reach, its own included. ``group_sets`` only tunes the work. ``count_links`` adds ``n_links``,
+    the other rows that each links with, for which all groups of a large family must meet.
 
     A text with fewer words is one shingle; one that is null or has no word links with nothing.
     Repeated rows link with each other. A null id names a component only if it has no other id.
     Other columns are ignored, and no rows give no rows.
     """
     texts = keyed_texts(docs, id_column, text_column)
-    return _stored_classes(texts, width, threshold, group_sets).drop(*KEY, "is_leader")
+    classes = _stored_classes(texts, width, threshold, group_sets, count_links)
+    return classes.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(

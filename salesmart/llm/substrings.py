@@ -25,7 +25,7 @@ from salesmart.llm.arrays import (
     piece_slices,
     ranges,
 )
-from salesmart.llm.census import Answers, Items, Question, bucket_count, first_equal, take_census
+from salesmart.llm.census import Answers, Items, Question, corpus_bytes, first_equal, take_census
 from salesmart.llm.frames import KEY, first_rows, keyed_texts, short_lived_shuffles
 from salesmart.llm.words import Words, sequence_hashes
 from salesmart.operators.joins import lookup
@@ -186,11 +186,11 @@ def remove_repeats(
     if window < 1:
         raise ValueError("A window has at least one word.")
     texts = keyed_texts(docs, id_column, text_column)
-    buckets = bucket_count(texts)
+    size = corpus_bytes(texts)
     with short_lived_shuffles(docs.sparkSession):
-        hits = take_census(texts, _Anchors(window), buckets)
+        hits = take_census(texts, _Anchors(window), size)
         hits = materialize(first_rows(hits, KEY), "anchor-hits")
-        repeats = take_census(lookup(texts, hits, KEY, "inner"), _Extensions(window), buckets)
+        repeats = take_census(lookup(texts, hits, KEY, "inner"), _Extensions(window), size)
         repeats = materialize(first_rows(repeats, KEY), "repeats")
         release(hits)
     schema = f"doc_id bigint, text string, n_words bigint, n_removed bigint, repeats {_SPANS}"

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from salesmart.llm import jobs
+from salesmart.llm import jaccard, jobs
 from salesmart.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import ODD_TEXTS, TEXTS, patchwork, stored_rows, words_of
 from tests.support import data_folder, lowest_reachable, rows_of
@@ -30,13 +30,21 @@ def brute_force(texts: dict[int, str | None], width: int, percent: int) -> list[
 
 
 @pytest.mark.parametrize(
-    "width, percent, vocabulary, group_sets", [(4, 85, 500, 512), (5, 80, 4, 3), (1, 50, 60, 8)]
+    "width, percent, vocabulary, options",
+    [
+        (4, 85, 500, {"count_links": True}),
+        (5, 80, 4, {"count_links": True, "group_sets": 3}),
+        (1, 50, 60, {"count_links": True, "group_sets": 8}),
+        (3, 80, 30, {"group_sets": 2}),
+    ],
 )
-def test_agrees_with_brute_force(frame, width, percent, vocabulary, group_sets):
+def test_agrees_with_brute_force(frame, width, percent, vocabulary, options):
     texts = [*patchwork(width, 250, vocabulary), *ODD_TEXTS, *ODD_TEXTS, "ONE", "äö 😀 é"]
     docs = frame(TEXTS, *enumerate(texts)).repartition(5)
-    result = jaccard_join(docs, width, percent / 100, group_sets=group_sets)
-    assert sorted(result.collect()) == brute_force(dict(enumerate(texts)), width, percent)
+    result = jaccard_join(docs, width, percent / 100, **options)
+    expected = brute_force(dict(enumerate(texts)), width, percent)
+    columns = 4 if "count_links" in options else 3
+    assert sorted(result.collect()) == [row[:columns] for row in expected]
 
 
 def test_a_large_family_and_a_pair_exactly_at_the_threshold(frame):
@@ -44,11 +52,26 @@ def test_a_large_family_and_a_pair_exactly_at_the_threshold(frame):
     family = [" ".join([*base[: at % 40], f"edit{at}", *base[at % 40 :]]) for at in range(150)]
     other = [f"o{at}" for at in range(20)]
     texts = [*family, " ".join(other), " ".join(other[:17]), " ".join(other[4:])]
-    rows = sorted(jaccard_join(frame(TEXTS, *enumerate(texts)), 1, 0.85, group_sets=32).collect())
+    docs = frame(TEXTS, *enumerate(texts))
+    rows = sorted(jaccard_join(docs, 1, 0.85, count_links=True, group_sets=32).collect())
     assert {(row.component_id, row.n_links) for row in rows[:150]} == {(0, 149)}
     assert rows[150:] == [(150, 20, 150, 1), (151, 17, 150, 1), (152, 16, 152, 0)]
 
 
+def test_the_groups_of_a_connected_family_are_not_opened_for_each_other(frame, monkeypatch):
+    opened, candidate_pairs = [], jaccard._candidate_pairs
+
+    def counted(groups):
+        opened.append(candidate_pairs(groups).count())
+        return candidate_pairs(groups)
+
+    monkeypatch.setattr(jaccard, "_candidate_pairs", counted)
+    base = "".join(f"b{at} " for at in range(20))
+    texts = [base.replace(f"b{at % 20} ", f"edit{at} ") for at in range(2000)]
+    result = jaccard_join(frame(TEXTS, *enumerate(texts)), 1, 0.8, group_sets=20)
+    assert rows_of(result, "component_id") == [(0,)] * 2000 and sum(opened) <= 3
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(frame):
     rows = [(7, "a b", 1, 2)] * 3 + [(9, "A  b", 3, 4), (None, "a b", 5, 6), (None, "c", 7, 8)]
     rows += [(1, None, 0, 0), (2, None, 0, 0), (7, "d", None, None)]
@@ -64,4 +87,4 @@ def test_no_rows_give_no_rows(frame):
 def test_the_job_agrees_with_brute_force(spark):
     texts = {row["doc_id"]: row["text"] for row in stored_rows("documents")}
     result = jobs.ngram_jaccard_join(spark, data_folder("sf0.001"))
-    assert sorted(result.collect()) == brute_force(texts, 4, 85)
+    assert sorted(result.collect()) == [row[:3] for row in brute_force(texts, 4, 85)]
