@@ -221,7 +221,8 @@ def plan_mix(
     quotas = np.array([-(-round(target) // block_words) for target in targets], np.int64)
     tree = SplittingTree(quotas, math.ceil(quotas.sum() / blocks_per_shard), seed)
     shards = spark.range(0, tree.shards, 1, max(min(tree.shards, shuffle_partitions(docs)), 1))
-    blocks = shards.mapInArrow(tree.blocks, _BLOCKS)
+    # The blocks grow with the corpus, but look as small to the optimizer as the list of shards.
+    blocks = shards.mapInArrow(tree.blocks, _BLOCKS).hint("merge")
     position = (F.col("slot") * block_words + F.col("place")).alias("position")
     pieces = _pieces(laid_out, block_words).join(blocks, ["source_no", "block"])
     identity = "row_key", "row_no", "doc_id", "source", "size"
