@@ -123,7 +123,8 @@ def assign_shards(df: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
     tickets = tickets.select("partition", F.posexplode(F.flatten(places)).alias("turn", "shard"))
     locally = Window.partitionBy("partition").orderBy(lot("sending"), "row_key", "copy")
     sent = rows.withColumn("turn", F.row_number().over(locally) - 1)
-    sent = sent.join(tickets, ["partition", "turn"])
+    # There is a ticket per row, but to the optimizer they look as small as the matrix.
+    sent = sent.join(tickets.hint("merge"), ["partition", "turn"])
 
     arrival = Ordering(["shard"], ["lot", "row_key", "copy"])
     received = arrival.slice(sent.select("row_key", "copy", "shard", lot("receiving").alias("lot")))
