@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by cosine, from stable projections in a kd-tree.
 
 The method is SRS (Sun, Wang, Qin, Zhang and Lin, 2014). Unit vectors are projected onto a few
-Gaussian directions, so a squared distance there is the true one times a chi-square variable. A query
-takes the leaves of the tree from the nearest on and verifies their points on the original vectors.
-It stops once anything nearer than its k-th best would have come up with the wanted confidence.
+Gaussian directions, so a squared distance there is the true one times a chi-square variable. A
+query takes the leaves of the tree from the nearest on and verifies their points on the original
+vectors. It stops once anything nearer than its k-th best would very probably have come up.
 
 The top of the tree is fitted on a sample and deals all rows out to areas; each task grows the rest
 over its own rows. A query searches its own area first, then those that the test cannot rule out.
@@ -49,7 +49,7 @@ def chi_square_quantile(freedom: int, probability: float) -> float:
 
 @dataclass(frozen=True)
 class _KdTree:
-    """A balanced tree in arrays: node ``n`` cuts one axis, and has children ``2n`` and ``2n + 1``."""
+    """A balanced tree, whose node ``n`` cuts one axis and has children ``2n`` and ``2n + 1``."""
 
     axes: np.ndarray
     cuts: np.ndarray
@@ -94,7 +94,7 @@ class _Points:
     lengths: np.ndarray
     projected: np.ndarray
 
-    def __getitem__(self, rows) -> "_Points":
+    def __getitem__(self, rows: slice | np.ndarray) -> "_Points":
         return _Points(*(values[rows] for values in vars(self).values()))
 
 
@@ -104,8 +104,8 @@ class _Search:
     quantile: float
     k: int
 
-    def project(self, values: pa.Array | np.ndarray) -> np.ndarray:
-        matrix = values if isinstance(values, np.ndarray) else as_matrix(values, len(self.directions))
+    def project(self, values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        matrix = as_matrix(values, len(self.directions))
         return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)) @ self.directions
 
     def radius(self, kth_scores: np.ndarray) -> np.ndarray:
@@ -120,7 +120,7 @@ class _Search:
     def _points(self, rows: pa.Table) -> _Points:
         matrix = as_matrix(rows["vector"], len(self.directions))
         lengths = np.sqrt(_row_products(matrix, matrix))
-        return _Points(rows["vec_id"].to_numpy(), matrix, lengths, self.project(matrix))
+        return _Points(rows["vec_id"].to_numpy(), matrix, lengths, self.project(rows["vector"]))
 
     def search_tile(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """For each query, the candidates of one tile that enter its list, nearest first."""
@@ -132,17 +132,26 @@ class _Search:
             leaves = tree.leaf_of(points.projected)
             points = points[np.lexsort([points.ids, leaves])]
             bounds = bounds_of(np.unique_counts(leaves).counts)
-            boxes = [end.reduceat(points.projected, bounds[:-1]) for end in (np.minimum, np.maximum)]
+            lows = np.minimum.reduceat(points.projected, bounds[:-1])
+            highs = np.maximum.reduceat(points.projected, bounds[:-1])
             for start in range(0, len(queries), _QUERIES_AT_ONCE):
                 rows = slice(start, start + _QUERIES_AT_ONCE)
-                gaps = _box_distances(asking.projected[rows], *boxes)
+                gaps = _box_distances(asking.projected[rows], lows, highs)
                 self._walk(asking[rows], points, bounds, gaps, scores[rows], places[rows])
         new = places >= 0
         bounds = bounds_of(new.sum(axis=1))
         columns = [asking.ids, lists(points.ids[places[new]], bounds), lists(scores[new], bounds)]
         return pa.table(columns, ["query_id", "ids", "scores"])
 
-    def _walk(self, queries: _Points, points: _Points, bounds, gaps, scores, places) -> None:
+    def _walk(
+        self,
+        queries: _Points,
+        points: _Points,
+        bounds: np.ndarray,
+        gaps: np.ndarray,
+        scores: np.ndarray,
+        places: np.ndarray,
+    ) -> None:
         """Take each query's next leaf until its test holds, updating ``scores`` and ``places``."""
         everyone = np.arange(len(queries.ids))
         ids = np.append(points.ids, np.iinfo(np.int64).max)
@@ -170,8 +179,15 @@ def _with_areas(rows: DataFrame, search: _Search, tree: _KdTree) -> DataFrame:
         projected = search.project(values)
         return [pa.array(tree.leaf_of(projected)), pa.array(list(projected))]
 
-    placed = with_computed(rows, F.col("vector"), place, "area bigint, projected array<double>")
-    return materialize(placed, "areas")
+    return with_computed(rows, F.col("vector"), place, "area bigint, projected array<double>")
+
+
+def _top_of_tree(sample: DataFrame, search: _Search, areas: float) -> _KdTree:
+    """Fit the tree's first levels. Only the sample's projections are collected."""
+    one_area = _KdTree.fit(np.empty((0, 0)), leaves=1)
+    projected = _with_areas(sample, search, one_area).select("projected").toArrow()["projected"]
+    points = as_matrix(projected, search.directions.shape[1])
+    return _KdTree.fit(points, min(areas, len(points) / SAMPLED_PER_AREA))
 
 
 def _in_further_areas(queries: DataFrame, candidates: DataFrame, search: _Search) -> DataFrame:
@@ -221,7 +237,7 @@ def nearest_neighbours(
     projections: int = 12,
     sample_rows: int = 16_384,
     seed: int = 0,
-    tile: tuple[int, int] = (vectors.QUERIES_PER_TILE, vectors.CANDIDATES_PER_TILE),
+    tile: tuple[int, int] | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -247,12 +263,14 @@ def nearest_neighbours(
     if not (count := offered.count()):
         return _ranked(literal_table(queries.sparkSession, [], _FOUND), k)
     dimensions = asking.union(offered).agg(F.max(F.size("vector"))).first()[0]
+    tile = tile or vectors.tile_rows(dimensions)
 
     directions = np.random.default_rng(seed).standard_normal((dimensions, projections))
     search = _Search(directions, chi_square_quantile(projections, confidence), k)
-    sample = search.project(vectors.sample_vectors(offered, count, sample_rows, dimensions))
-    tree = _KdTree.fit(sample, min(count / tile[1], len(sample) / SAMPLED_PER_AREA))
-    placed, indexed = _with_areas(asking, search, tree), _with_areas(offered, search, tree)
+    tree = _top_of_tree(vectors.sample(offered, count, sample_rows), search, count / tile[1])
+    placed, indexed = (
+        materialize(_with_areas(side, search, tree), "areas") for side in (asking, offered)
+    )
     release(asking, offered)
 
     fresh = placed.withColumn("scores", F.lit(None).cast("array<double>"))

@@ -1,5 +1,6 @@
 """What both neighbour searches share: clean vectors, samples, tiles and top lists."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -14,11 +15,14 @@ from salesmart.runtime import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-# A task holds about this many queries and candidates at a time.
-QUERIES_PER_TILE = 2048
+# A task holds about this many components of queries and of candidates at a time. Candidates are
+# copied once per tile of queries, so those tiles are the larger ones.
+TILE_VALUES = (1 << 20, 1 << 19)
+
+_TILE = 2048
 CANDIDATES_PER_TILE = 8192
 
-_TILE = ["area", "query_part", "candidate_part"]
+_TILE = ["task", "area", "query_part", "candidate_part"]
 
 
 def squared_length(vector: Column | str) -> Column:
@@ -58,11 +62,15 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarra
     return matrix
 
 
-def sample_vectors(vectors: DataFrame, count: int, size: int, dimensions: int) -> np.ndarray:
+def sample(vectors: DataFrame, count: int, size: int) -> DataFrame:
     """About ``size`` of the ``count`` vectors and never more, the same ones on every run."""
     ticket = F.pmod(F.xxhash64("vec_id"), F.lit(count))
-    likely = vectors.where(ticket < 2 * size + 50).orderBy(ticket, "vec_id")
-    return as_matrix(likely.limit(size).select("vector").toArrow()["vector"], dimensions)
+    return vectors.where(ticket < 2 * size + 50).orderBy(ticket, "vec_id").limit(size)
+
+
+def tile_rows(dimensions: int) -> tuple[int, int]:
+    """How many queries and candidates of this length make a tile."""
+    return tuple(math.ceil(values / max(dimensions, 1)) for values in TILE_VALUES)
 
 
 def solve_tiles(
@@ -81,7 +89,11 @@ def solve_tiles(
         parts = F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}s") - 1)
         tiled = rows.withColumn(own, F.pmod(F.xxhash64(F.lit(own), "vec_id"), f"{own}s"))
         tiled = tiled.withColumn(other, F.explode(parts))
-        return tiled.toDF(*tiled.columns).repartition(shuffle_partitions(rows), *_TILE)
+        # Tiles are few and heavy, so neighbouring ones go to different tasks instead of by hash.
+        tasks = shuffle_partitions(rows)
+        task = F.expr(f"pmod(candidate_part + area + hash(query_part), {tasks})")
+        tiled = tiled.withColumn("task", task.cast("int"))
+        return tiled.toDF(*tiled.columns).repartitionById(tasks, "task")
 
     asking = dealt(queries, "query_part", "candidate_part").groupBy(*_TILE)
     offered = dealt(candidates, "candidate_part", "query_part").groupBy(*_TILE)

@@ -7,7 +7,7 @@ groups of query cells within whose bound it may lie. Scores themselves are exact
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,7 +62,7 @@ class _Sphere:
         lengths = np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
         return np.column_stack([matrix / lengths.clip(min=1), np.zeros(len(matrix))])
 
-    def with_cells(self, rows: DataFrame, place, pivots: np.ndarray) -> DataFrame:
+    def with_cells(self, rows: DataFrame, place: Callable, pivots: np.ndarray) -> DataFrame:
         """Store the rows with their ``cell`` and their ``distance`` from its pivot."""
 
         def nearest(values: pa.Array) -> list[pa.Array]:
@@ -148,7 +148,7 @@ def top_inner_products(
     k: int = 10,
     *,
     pivots: int = 256,
-    tile: tuple[int, int] = (vectors.QUERIES_PER_TILE, vectors.CANDIDATES_PER_TILE),
+    tile: tuple[int, int] | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -174,9 +174,11 @@ def top_inner_products(
     if not count:
         return vectors.ranked(literal_table(queries.sparkSession, [], _FOUND), k)
     dimensions = asking.union(offered).agg(F.max(F.size("vector"))).first()[0]
+    tile = tile or vectors.tile_rows(dimensions)
 
     sphere = _Sphere(dimensions, math.sqrt(max(longest, 1)))
-    centres = sphere.candidates(vectors.sample_vectors(offered, count, pivots, dimensions))
+    drawn = vectors.sample(offered, count, pivots).toArrow()["vector"]
+    centres = sphere.candidates(as_matrix(drawn, dimensions))
     sides = _route(
         sphere.with_cells(asking, sphere.queries, centres),
         sphere.with_cells(offered, sphere.candidates, centres),
