@@ -54,23 +54,26 @@ class _Sphere:
     dimensions: int
     longest: float
 
-    def candidates(self, matrix: np.ndarray) -> np.ndarray:
-        inside = matrix / self.longest
+    def candidates(self, values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        inside = as_matrix(values, self.dimensions) / self.longest
         return np.column_stack([inside, np.sqrt((1 - (inside**2).sum(axis=1)).clip(min=0))])
 
-    def queries(self, matrix: np.ndarray) -> np.ndarray:
-        lengths = np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
+    def queries(self, values: pa.Array) -> np.ndarray:
+        matrix = as_matrix(values, self.dimensions).astype(float)
+        lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
         return np.column_stack([matrix / lengths.clip(min=1), np.zeros(len(matrix))])
 
-    def with_cells(self, rows: DataFrame, place: Callable, pivots: np.ndarray) -> DataFrame:
-        """Store the rows with their ``cell`` and their ``distance`` from its pivot."""
 
-        def nearest(values: pa.Array) -> list[pa.Array]:
-            distances = _distances(place(as_matrix(values, self.dimensions)), pivots)
-            return [pa.array(distances.argmin(axis=1)), pa.array(distances.min(axis=1))]
+def _with_cells(rows: DataFrame, place: Callable, pivots: np.ndarray) -> DataFrame:
+    """Store the rows with their ``cell`` and their ``distance`` from its pivot."""
 
-        placed = with_computed(rows, F.col("vector"), nearest, "cell bigint, distance double")
-        return materialize(placed, "cells")
+    def nearest(values: pa.Array) -> list[pa.Array]:
+        distances = _distances(place(values), pivots)
+        return [pa.array(distances.argmin(axis=1)), pa.array(distances.min(axis=1))]
+
+    schema, piece = "cell bigint, distance double", _SCORES_AT_ONCE // len(pivots) * pivots.shape[1]
+    placed = with_computed(rows, F.col("vector"), nearest, schema, min(piece, _SCORES_AT_ONCE))
+    return materialize(placed, "cells")
 
 
 def _summaries(placed: DataFrame) -> list[Row]:
@@ -177,11 +180,10 @@ def top_inner_products(
     tile = tile or vectors.tile_rows(dimensions)
 
     sphere = _Sphere(dimensions, math.sqrt(max(longest, 1)))
-    drawn = vectors.sample(offered, count, pivots).toArrow()["vector"]
-    centres = sphere.candidates(as_matrix(drawn, dimensions))
+    centres = sphere.candidates(vectors.sample(offered, count, pivots).toArrow()["vector"])
     sides = _route(
-        sphere.with_cells(asking, sphere.queries, centres),
-        sphere.with_cells(offered, sphere.candidates, centres),
+        _with_cells(asking, sphere.queries, centres),
+        _with_cells(offered, sphere.candidates, centres),
         centres,
         k,
         tile,
