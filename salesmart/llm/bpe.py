@@ -8,14 +8,18 @@ is applied everywhere at once, and the pairs that this forms are added to the in
 import heapq
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from salesmart.functions.columns import column
 from salesmart.llm.arrays import (
@@ -39,6 +43,7 @@ PIECE_BYTES = 6 << 20
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that a white space character can start with in UTF-8.
 _WHITE_SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+_UNKNOWN_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]"
 _NONE = -1
 
 
@@ -186,15 +191,31 @@ def _joined(ids: pa.ListArray, parts: pa.Array, bounds: np.ndarray) -> pa.ListAr
     return lists(taken.values, taken.offsets.to_numpy()[bounds])
 
 
+def _split_unusual(vocabulary: Vocabulary, texts: np.ndarray) -> Iterator[list[str]]:
+    """Keep special tokens whole, and split the rest with the tokenizer's own pattern engine.
+
+    Engines differ on which of the newest characters are letters.
+    """
+    specials = sorted(vocabulary.special_ids, key=len, reverse=True)
+    at_specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
+    split = Split(Regex(WORD_PATTERN), "isolated").pre_tokenize_str
+    for text in texts:
+        words = []
+        for part in at_specials.split(text):
+            words += [part] if part in specials else [word for word, _ in split(part)]
+        yield words
+
+
 def _encode_chunks(vocabulary: Vocabulary, chunks: pa.Array) -> pa.ListArray:
-    find_words = regex.compile(WORD_PATTERN).findall
-    texts = chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    words = list(map(find_words, texts))
-    if specials := sorted(vocabulary.special_ids, key=len, reverse=True):
-        split = regex.compile(f"({'|'.join(map(regex.escape, specials))})").split
-        for at in {at for token in specials for at, text in enumerate(texts) if token in text}:
-            parts = ([part] if part in specials else find_words(part) for part in split(texts[at]))
-            words[at] = list(chain.from_iterable(parts))
+    chunks = chunks.cast(pa.large_string())
+    texts = chunks.to_numpy(zero_copy_only=False)
+    words = list(map(regex.compile(WORD_PATTERN).findall, texts))
+    is_unusual = pc.match_substring_regex(chunks, _UNKNOWN_CHARACTER)
+    for token in vocabulary.special_ids:
+        is_unusual = pc.or_(is_unusual, pc.match_substring(chunks, token))
+    unusual = np.flatnonzero(is_unusual.to_numpy(zero_copy_only=False))
+    for at, own_words in zip(unusual, _split_unusual(vocabulary, texts[unusual])):
+        words[at] = own_words
     bounds = bounds_of(list(map(len, words)))
     coded = pa.array(list(chain.from_iterable(words)), pa.large_string()).dictionary_encode()
     del texts, words

@@ -10,7 +10,7 @@ from tests.support import data_folder
 
 TEXTS = "doc_id bigint, text string"
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "a b c\x1cd\x00e", "ÄÖ 😀  é\n", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "a\u00a0b\u2003c\x1cd\x00e", "ÄÖ 😀  é\n", "x" * 70_000]
 
 
 def words_of(text: str | None) -> list[str]:

@@ -30,9 +30,9 @@ def library():
 
 def tricky_texts() -> list[str]:
     """Made-up strings of the characters on which splitting and merging turn."""
-    parts = [" ", " ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "᠎", "​"]
+    parts = [*"  \n\t\xa0\u2003\u3000\x85\x1c\u180e\u200b\x00\u0301\ufeff\u088f\u1c89"]
     parts += ["'s", "'ll", "'", "a", "aa", "the", "é", "1", "00", "²", ".", "=", "-", "😀", "語"]
-    parts += ["<|endoftext|>", "<|", "\x00", "́", "﻿"]
+    parts += ["<|endoftext|>", "<|"]
     rng = random.Random(4)
     return ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(3000)]
 
