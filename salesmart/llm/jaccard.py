@@ -42,8 +42,8 @@ ship_with_tasks(__name__)
 # A group holds about this many tokens at most, and no more than about this many sets.
 GROUP_TOKENS = 1 << 17
 GROUP_SETS = 512
-# Overlaps are counted over this many tokens at a time.
-_COLUMNS_AT_ONCE = 4096
+# Overlaps are counted on dense blocks of this many cells.
+_CELLS_AT_ONCE = 1 << 21
 _SET_COLUMNS = ["node", "copies", "own_tokens"]
 
 Batches = Iterator[pa.RecordBatch]
@@ -203,7 +203,8 @@ class _Matrix:
         opened = [chosen for _, _, chosen in sides]
         overlaps = np.zeros((len(left.sizes), len(right.sizes)), np.int64)
         if all(map(np.any, opened)):
-            for span in pairwise([*range(0, len(common[0]), _COLUMNS_AT_ONCE), len(common[0])]):
+            step = _CELLS_AT_ONCE // max(overlaps.shape)
+            for span in pairwise([*range(0, len(common[0]), step), len(common[0])]):
                 product = _dense(*sides[0], *span) @ _dense(*sides[1], *span).T
                 overlaps[np.ix_(*opened)] += product.astype(np.int64)
         unions = left.sizes[:, None] + right.sizes - overlaps
