@@ -95,12 +95,12 @@ def _covered_sides(regions: Regions) -> DataFrame:
         .selectExpr("*", "shiftright(x1 + x2, 1) AS x", "shiftright(y1 + y2, 1) AS y")
     )
     start, end = (f"((ex2 - ex1) * (y{n} - ey1) - (ey2 - ey1) * (x{n} - ex1))" for n in "12")
-    crossed = f"count_if(y < ey2 AND {start} > -{end})"
-    itself = f"count_if({' AND '.join(f'{name} = e{name}' for name in EDGE)})"
+    itself = " AND ".join(f"{name} = e{name}" for name in EDGE)
     return (
         regions.edges_level_with(middles, ["weight"], pieces)
+        .where(f"x <= greatest(ex1, ex2) AND (y < ey2 AND {start} > -{end} OR {itself})")
         .groupBy("shape", *EDGE, "region_id", "weight")
-        .agg(F.expr(f"{crossed} % 2 AS near"), F.expr(f"({crossed} + {itself}) % 2 AS far"))
+        .agg(F.expr(f"count_if(NOT ({itself})) % 2 AS near"), F.expr("count(*) % 2 AS far"))
         .groupBy("shape", *EDGE)
         .agg(F.expr("sum(near * weight) > 0 AS near"), F.expr("sum(far * weight) > 0 AS far"))
     )

@@ -146,4 +146,5 @@ def _describe_outlines(outlines: pd.Series) -> pd.DataFrame:
 def shape_of(pieces: Column) -> Column:
     """A struct of ``SHAPE_FIELDS`` for an array of pieces; all null if they do not close."""
     fields = ", ".join(f"{name} {kind}" for name, kind in SHAPE_FIELDS.items())
-    return F.pandas_udf(_describe_outlines, fields)(F.flatten(pieces))
+    # The mark keeps the optimizer from repeating the walk for each use of its result.
+    return F.pandas_udf(_describe_outlines, fields).asNondeterministic()(F.flatten(pieces))

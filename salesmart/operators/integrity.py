@@ -35,10 +35,10 @@ def primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def row_signature(df: DataFrame) -> Column:
-    """128 bits that tell different rows apart, at less cost than shuffling the rows."""
+def row_signature(df: DataFrame) -> list[Column]:
+    """Two hashes that tell different rows apart, at less cost than shuffling the rows."""
     values = [value for name in df.columns for value in (column(name), column(name).isNull())]
-    return F.struct(*(F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (1, 2)))
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_hash_{seed}") for seed in (1, 2)]
 
 
 def count_variants(signed: DataFrame, keys: Sequence[str]) -> DataFrame:

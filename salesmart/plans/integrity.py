@@ -28,24 +28,17 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the null and repeated keys that would stop the primary keys from being set."""
     inputs = Inputs(spark, data_dir)
 
-    def signed(table: DataFrame, *keys: Column) -> DataFrame:
-        named = F.inline(F.array_compact(F.array(*keys))).alias("key_name", "key_value")
-        rows = table.select(integrity.row_signature(table).alias("row"), named)
-        return rows.select("key_name", "key_value", "row.*")
-
-    def key(name: str, value: Column) -> Column:
-        return F.struct(F.lit(name).alias("name"), value.alias("value"))
-
-    order = F.col(ORDER_KEY)
-    lines = signed(
-        inputs["reseller_sales"],
-        key("Sales", line_key(order, "product_key")),
-        F.when(order.isNull(), key("SalesOrders", order)),
-    )
-    masters = (signed(rows, key(m.name, F.col(m.key))) for m, rows in inputs.masters().items())
+    def signed(name: str, table: DataFrame, key: Column | str) -> DataFrame:
+        rows = table.select(F.lit(name), key, *integrity.row_signature(table))
+        return rows.toDF("key_name", "key_value", *rows.columns[2:])
+
+    lines = inputs["reseller_sales"]
+    keys = [signed(master.name, table, master.key) for master, table in inputs.masters().items()]
+    keys.append(signed("Sales", lines, line_key(ORDER_KEY, "product_key")))
+    keys.append(signed("SalesOrders", lines.where(F.col(ORDER_KEY).isNull()), ORDER_KEY))
     violation = F.when(F.col("key_value").isNull(), "null_key").otherwise("repeated")
     return (
-        integrity.count_variants(stack([lines, *masters]), ["key_name", "key_value"])
+        integrity.count_variants(stack(keys), ["key_name", "key_value"])
         .where("key_value IS NULL OR row_count > 1")
         .select("key_name", "key_value", violation.alias("violation"), "row_count", "distinct_rows")
     )

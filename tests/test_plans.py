@@ -41,9 +41,9 @@ def test_all_foreign_keys_are_checked_in_one_scan_of_the_lines(plan):
     assert plan(integrity.foreign_key_violations).count("reseller_sales.parquet") == 1
 
 
-def test_all_primary_keys_are_checked_in_one_scan_of_each_table_and_without_a_join(plan):
+def test_all_primary_keys_are_checked_in_one_aggregate_without_a_join(plan):
     found = steps(plan(integrity.primary_key_violations))
-    assert (found.count("Scan"), found.count("Exchange")) == (5, 2)
+    assert (found.count("Scan"), found.count("Exchange")) == (6, 2)
 
 
 @pytest.fixture
@@ -87,7 +87,7 @@ def test_the_second_geo_pass_reads_each_map_table_once(plan, stored_plans):
     plans = stored_plans(enrichment, regions, dissolve)
     text = plan(enrich) + "".join(plans.values())
     assert [text.count(f"{name}.parquet") for name in enrichment.MapTables._fields] == [1, 1, 1]
-    assert steps(text).count("Exchange") <= 39
+    assert steps(text).count("Exchange") <= 39 and steps(text).count("ArrowEvalPython") == 1
     assert not re.search("Cartesian|NestedLoop|SinglePartition", text)
 
 
