@@ -88,10 +88,9 @@ def screen_lines(
     """
     key, columns = [*within, "sales_order_key"], [column(name) for name in raw.columns]
     lines = composite_key(raw)
-    suspects = materialize(_suspect_keys(lines, masters, key), "suspect-keys")
     # The suspects grow with the lines, so this join shuffles at every size.
-    marked = lookup(lines, suspects.hint("merge"), key).drop("sales_order_key")
-    marked = materialize(marked, "marked-lines")
+    suspects = _suspect_keys(lines, masters, key).hint("merge")
+    marked = materialize(lookup(lines, suspects, key).drop("sales_order_key"), "marked-lines")
     is_suspect = F.col("_orphaned").isNotNull()
 
     variants = (

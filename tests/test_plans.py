@@ -71,12 +71,8 @@ def test_screening_scans_the_lines_twice_and_shuffles_them_whole_once(plan, stor
 
     plans = stored_plans(sales)
     plans["result"] = plan(screen)
-    scans = {purpose: text.count("reseller_sales.parquet") for purpose, text in plans.items()}
-    assert {purpose: count for purpose, count in scans.items() if count} == {
-        "suspect-keys": 1,
-        "marked-lines": 1,
-    }
-    assert steps(plans["marked-lines"]).count("Exchange") == 2
+    assert "".join(plans.values()).count("reseller_sales.parquet") == 2
+    assert len(re.findall(r"Exchange\nInput.*unit_price", plans["marked-lines"])) == 1
 
 
 def test_the_second_geo_pass_reads_each_map_table_once(plan, stored_plans):
