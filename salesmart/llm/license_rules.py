@@ -89,6 +89,27 @@ fsfap             are permitted in any medium without @royalty provided the copy
 blessing          in place of a legal notice here is a @blessing
 unicode           obtaining a copy of the @unicode data files
 lppl              this work has the @lppl maintenance status
+curl              the name of a copyright holder shall not be used in @advertising
+ntp               not be used in advertising or @publicity pertaining to distribution
+tcl               no written agreement licen[sc]e or @royalty fee is required
+libpng            use of this source code as a component to supporting the @png file format
+ijg               based in part on the work of the independent @jpeg group
+ftl               portions of this software are copyright .. the @freetype project
+vim               no restrictions on distributing unmodified copies of @vim
+sleepycat         must be @accompanied by information on how to obtain complete source code
+fsful             gives @unlimited permission to copy (distribute and modify|and or distribute) it
+fair              usage of the works is permitted provided that this @instrument is retained
+upl-1.0           to any piece of software and or hardware listed in the @lrgrwrks
+busl-1.1          effective on the change date or the fourth @anniversary
+elastic-2.0       you may not provide the software to third parties as a @hosted or managed service
+commons-clause    does not grant to you the right to @sell the software
+classpath-exception  permission to link this library with independent @modules
+llvm-exception    apache licen[sc]e v2 0 with @llvm exceptions
+gcc-exception     @gcc runtime library exception
+gutenberg         under the terms of the project @gutenberg licen[sc]e
+cc-by             permits @unrestricted use distribution and reproduction in any medium
+us-government     is a work of the (united states|u s) @government
+ietf              subject to @bcp 78 and the ietf trust s legal provisions
 ogl-uk            contains public @sector information licensed under
 proprietary       @unauthorized (copying|use|distribution|reproduction) .. is( strictly)? prohibited
 proprietary       @unauthorised (copying|use|distribution|reproduction) .. is( strictly)? prohibited
@@ -181,6 +202,18 @@ ogl-uk            open @government licen[sc]e
 etalab            licence @ouverte
 dl-de             @datenlizenz deutschland
 lal               (licence|free) @art (libre|licen[sc]e)
+qpl               q @public licen[sc]e
+rpl               @reciprocal public licen[sc]e
+cpal              @common public attribution licen[sc]e
+cpol              code @project open licen[sc]e
+spl               @sun public licen[sc]e
+erlpl             @erlang public licen[sc]e
+nasa              @nasa open source agreement
+oldap             @openldap public licen[sc]e
+blueoak           blue @oak model licen[sc]e
+fsl               @functional source licen[sc]e
+cern-ohl          @cern open hardware licen[sc]e
+nlod              @norwegian licen[sc]e for open government data
 cc                creative @commons
 cc0               @cc0
 cc0               creative @commons zero
@@ -227,6 +260,8 @@ proprietary          @proprietary (and confidential|licen[sc]e)
 proprietary          confidential and @proprietary
 proprietary          end user licen[sc]e @agreement
 proprietary          without( the)?( prior| express)+ written @permission
+no-mining            (text and )?data @mining .. (reserved|prohibited)
+no-mining            (not|never) be used (for|to) train(ing)?( ai| machine learning)? @models
 unknown              @licensed under
 unknown              see( the)? @license (file|txt|md)
 """
