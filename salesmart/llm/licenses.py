@@ -1,12 +1,13 @@
 """License scans by ordered signature rules, as one column expression and without a shuffle.
 
-A text is split into words once. Only if some of them are keywords is it written out again with a
-number before each word, and only the rules of those keywords run on it. Each match so carries its
-own place. One sweep over the matches then drops those that a stronger or wider one accounts for.
+A text is split into words once, and only the rules of the keywords among them are tried on it. If
+any of them hits, the text is written out again with a number before each word, so that each match
+carries its own place. One sweep then drops the matches that a stronger or wider one accounts for.
 """
 
 import json
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +15,23 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import column
 from salesmart.llm.license_rules import CONFIDENCE, RULES, Priority, Rule
 
-# Digits, letters, and everything beyond ASCII. Upper case has been lowered by then.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word holds digits, lower-case letters and anything beyond ASCII. The rest is listed one by one,
+# which Java tests in a bit set; as ranges, it takes ten times as long with eight tasks per JVM.
+_SEPARATORS = (code for code in range(128) if chr(code) not in digits + ascii_lowercase)
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
 
 _NUMBER = r"<[0-9]++>"
 _RULES = """array<struct<label: string, signature: string, priority: int,
-    keyword: string, pattern: string, place: int>>"""
+    keyword: string, plain: string, numbered: string, place: int>>"""
 _FINDINGS = "array<struct<label: string, first_word: int, last_word: int, confidence: double>>"
 _ADDED = ("n_words", "matches", "licenses")
 
 
-def _pattern(rule: Rule) -> str:
-    """A signature as a regular expression over numbered words such as ``<0>mit<1>license<``."""
-    words = rule.signature.replace("@", "").replace(" .. ", "( [^<]++){0,6}? ")
-    return f"{_NUMBER}(?:{words.replace('(', '(?:').replace(' ', _NUMBER)})(?=<)"
+def _patterns(rule: Rule) -> dict[str, str]:
+    """A signature as regular expressions over ``mit license`` and over ``<0>mit<1>license<``."""
+    plain = rule.signature.replace("@", "").replace(" .. ", r"( [^<\x20]++){0,6}? ")
+    plain = plain.replace("(", "(?:")
+    return {"plain": plain, "numbered": f"{_NUMBER}(?:{plain.replace(' ', _NUMBER)})(?=<)"}
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -37,7 +41,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _rule_table(rules: Sequence[Rule]) -> Column:
     rows = [
-        rule._asdict() | {"keyword": rule.keyword, "pattern": _pattern(rule), "place": place}
+        rule._asdict() | _patterns(rule) | {"keyword": rule.keyword, "place": place}
         for place, rule in enumerate(rules)
     ]
     return F.from_json(F.lit(json.dumps(rows)), _RULES)
@@ -55,7 +59,7 @@ def _matches_of(rule: Column, numbered: Column) -> Column:
         order = F.array(first, -rule.priority, -last, rule.place)
         return F.struct(order.alias("order"), found.alias("found"))
 
-    return F.transform(F.regexp_extract_all(numbered, rule.pattern, 0), described)
+    return F.transform(F.regexp_extract_all(numbered, rule.numbered, 0), described)
 
 
 def _matches(words: Column, rules: Sequence[Rule]) -> Column:
@@ -64,12 +68,17 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
     parts = F.transform(words, lambda word, at: F.concat(F.lit("<"), at, F.lit(">"), word))
     numbered = F.concat(F.array_join(parts, ""), F.lit("<"))
 
-    def run(present: Column) -> Column:
+    def hitting(present: Column) -> Column:
         gated = F.filter(_rule_table(rules), lambda rule: F.array_contains(present, rule.keyword))
-        each = _once(numbered, lambda text: F.transform(gated, lambda r: _matches_of(r, text)))
-        return F.when(F.size(present) > 0, F.sort_array(F.flatten(each)).found).otherwise(F.array())
+        plain = F.array_join(words, " ")
+        hits = _once(plain, lambda text: F.filter(gated, lambda rule: F.rlike(text, rule.plain)))
+        return F.when(F.size(present) > 0, hits)
 
-    return _once(F.array_intersect(words, keywords), run)
+    def run(hits: Column) -> Column:
+        each = _once(numbered, lambda text: F.transform(hits, lambda r: _matches_of(r, text)))
+        return F.when(F.size(hits) > 0, F.sort_array(F.flatten(each)).found).otherwise(F.array())
+
+    return _once(_once(F.array_intersect(words, keywords), hitting), run)
 
 
 def _licenses(matches: Column) -> Column:
@@ -113,7 +122,7 @@ def scan_licenses(
     Rows are scanned whole and one by one, so repeated rows stay repeated.
     """
     # The Kelvin sign is the only other character whose lower case is one of a to z.
-    text = F.replace(F.coalesce(column(text_column), F.lit("")), F.lit("K"), F.lit("ĸ"))
+    text = F.replace(F.coalesce(column(text_column), F.lit("")), F.lit("\u212a"), F.lit("\u0138"))
 
     def scan(words: Column) -> Column:
         def result(matches: Column) -> Column:

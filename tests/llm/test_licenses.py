@@ -4,10 +4,11 @@ import re
 
 from salesmart.llm import jobs
 from salesmart.llm.license_rules import RULES, Priority, Rule
-from salesmart.llm.licenses import WORD, scan_licenses
+from salesmart.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, TEXTS, stored_rows
 from tests.support import rows_of
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 NOTICES = {
     "Released under the MIT License.": ["mit"],
     "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
@@ -55,7 +56,8 @@ def test_repeated_rows_clashing_columns_and_no_rows(frame):
 
 def test_the_job_is_one_scan_and_agrees_with_brute_force(spark, frame, tmp_path, capsys):
     texts = [row["text"] for row in stored_rows("documents")] + [*NOTICES, *ODD_TEXTS]
-    texts += ["mit_LICENSE " * 30_000, "MİT license, émit license mit license mit license "]
+    texts += ["mit_LICENSE " * 30_000]
+    texts += ["MİT license, émit license mit\u00a0license mit license\u2028"]
     frame(TEXTS, *enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     result = jobs.license_scan(spark, str(tmp_path))
     result.explain()
