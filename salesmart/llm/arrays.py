@@ -93,6 +93,7 @@ def with_computed(
         for values in batches:
             for rows in piece_slices(values, piece_size):
                 yield pa.StructArray.from_arrays(compute(values[rows]), names)
+                pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the work into each filter on its results.
     result = F.arrow_udf(apply, added).asNondeterministic()(source)

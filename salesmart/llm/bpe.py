@@ -37,7 +37,7 @@ ship_with_tasks(__name__)
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # Each active rank costs a step per piece, so encoding takes larger pieces than other work.
-PIECE_BYTES = 6 << 20
+PIECE_BYTES = 3 << 20
 
 # How byte-level tokenizers split a text into the words that merges stay within.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
