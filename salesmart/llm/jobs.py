@@ -42,9 +42,14 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def learned_languages(docs: DataFrame) -> list[language.Language]:
+    """The languages of the labelled documents that are not held out."""
+    return language.learn_languages(docs.where(~is_held_out()))
+
+
 def with_language(docs: DataFrame) -> DataFrame:
-    """Predict every document's language, having learned from those that are not held out."""
-    return language.identify_language(docs, language.learn_languages(docs.where(~is_held_out())))
+    """Predict every document's language, among the ``learned_languages``."""
+    return language.identify_language(docs, learned_languages(docs))
 
 
 def production_mix(docs: DataFrame) -> mixing.Mix:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import column
@@ -23,8 +23,10 @@ from salesmart.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
-# A text is parsed in lanes of this many bytes, all side by side. Each lane starts a new phrase.
-LANE_BYTES = 256
+# Texts are parsed in lanes of this many bytes, all side by side. The state in which a lane starts
+# is guessed from the bytes that lead up to it. Neither size changes any result.
+LANE_BYTES = 512
+LEAD_BYTES = 64
 # What a phrase costs besides its place: its length, or the byte itself if nothing matches.
 PHRASE_BITS = 8
 # What a byte costs in none of the learned languages, where matches are about two bytes long.
@@ -37,6 +39,11 @@ _PADDING, _UNSEEN, _FIRST_SYMBOL = 0, 1, 2
 _EDGE = np.dtype([("state", "<i4"), ("byte", "u1"), ("target", "<i4")])
 
 
+def has_letter(text_column: str) -> Column:
+    """Whether a text can be in any language at all. Null for a null text."""
+    return text_of(text_column).rlike(_LETTER)
+
+
 def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case bytes, with one space at both ends and for each run of ASCII non-letters."""
     lower = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
@@ -74,6 +81,50 @@ def suffix_automaton(text: bytes) -> np.ndarray:
     return np.array([(at, *edge) for at, own in enumerate(edges) for edge in own.items()], _EDGE)
 
 
+@dataclass(frozen=True)
+class Lanes:
+    """Texts cut into the columns of ``data``. Zero bytes fill up the last column of each."""
+
+    data: np.ndarray
+    text_of_lane: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, bounds: np.ndarray) -> "Lanes":
+        """Lay out the texts between neighbouring bounds. None may be empty or hold a zero byte."""
+        lengths = np.diff(bounds)
+        counts = -(-lengths // LANE_BYTES)
+        text_of_lane = owners(bounds_of(counts))
+        filled = lengths[text_of_lane] - LANE_BYTES * ranges(0, counts)
+        lanes = np.zeros((len(filled), LANE_BYTES), np.uint8)
+        lanes[np.arange(LANE_BYTES) < filled[:, None]] = data
+        return cls(np.ascontiguousarray(lanes.T), text_of_lane)
+
+
+@dataclass(frozen=True)
+class _Parser:
+    """An automaton as a table that starts over wherever a match cannot go on."""
+
+    symbol_of: np.ndarray
+    moves: np.ndarray
+
+    def read_all(self, lanes: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last state of each lane, and the number of phrases that begin in it."""
+        phrases = np.zeros_like(states)
+        for step in lanes:
+            move = self.moves.take(states + self.symbol_of.take(step))
+            phrases += move & 1
+            states = move >> 1
+        return states, phrases
+
+    def read_one(self, lane: np.ndarray, state: int) -> tuple[int, int]:
+        """The same for a single lane, where arrays would only be slower."""
+        moves, phrases = memoryview(self.moves), 0
+        for symbol in self.symbol_of[lane].tobytes():
+            move = moves[state + symbol]
+            state, phrases = move >> 1, phrases + (move & 1)
+        return state, phrases
+
+
 @dataclass(frozen=True)
 class Language:
     """A learned language: at most three edges for each of its ``size`` bytes of labelled text."""
@@ -82,18 +133,29 @@ class Language:
     size: int
     edges: np.ndarray
 
-    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """How many longest matches each column of bytes splits into. Zero bytes are padding."""
+    def count_phrases(self, lanes: Lanes) -> np.ndarray:
+        """How many longest matches each text splits into.
+
+        Parses from different places soon fall into step, so most lanes are guessed to start in the
+        state in which the one before them ends. The others are read once more, in order.
+        """
+        parser = self._parser()
+        continues = np.diff(lanes.text_of_lane, prepend=-1) == 0
+        guesses, _ = parser.read_all(lanes.data[-LEAD_BYTES:], np.zeros(len(continues), np.int32))
+        starts = np.roll(guesses, 1) * continues
+        ends, phrases = parser.read_all(lanes.data, starts)
+        for lane in np.flatnonzero(continues & (starts != np.roll(ends, 1))):
+            while lane < len(starts) and continues[lane] and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], phrases[lane] = parser.read_one(lanes.data[:, lane], int(starts[lane]))
+                lane += 1
+        return np.bincount(lanes.text_of_lane, phrases)
+
+    def _parser(self) -> _Parser:
         alphabet = np.unique(self.edges["byte"])
         symbol_of = np.full(256, _UNSEEN, np.uint8)
         symbol_of[0], symbol_of[alphabet] = _PADDING, np.arange(len(alphabet)) + _FIRST_SYMBOL
-        moves = self._moves(symbol_of, len(alphabet) + _FIRST_SYMBOL)
-        states, phrases = np.zeros((2, lanes.shape[1]), np.int32)
-        for step in lanes:
-            move = moves.take(states + symbol_of.take(step))
-            phrases += move & 1
-            states = move >> 1
-        return phrases
+        return _Parser(symbol_of, self._moves(symbol_of, len(alphabet) + _FIRST_SYMBOL))
 
     def _moves(self, symbol_of: np.ndarray, width: int) -> np.ndarray:
         """By state and symbol: twice the next state's offset, plus 1 if a new phrase begins."""
@@ -135,7 +197,7 @@ def learn_languages(
     """
     rows = labelled.select(
         column(label_column).cast("string").alias("name"), text_of(text_column).alias("text")
-    ).where(F.col("name").isNotNull() & F.col("text").rlike(_LETTER))
+    ).where(F.col("name").isNotNull() & has_letter("text"))
     automata = (
         rows.withColumn("hash", F.xxhash64("text"))
         .groupBy("name", F.pmod("hash", F.lit(rows_per_language)).alias("slot"))
@@ -153,19 +215,12 @@ def learn_languages(
 def _code_lengths(texts: pa.Array, languages: list[Language]) -> np.ndarray:
     """The bits that each text takes in each language, and last in an unknown one."""
     data, bounds = _normalized(texts)
-    lengths = np.diff(bounds)
-    lane_counts = -(-lengths // LANE_BYTES)
-    text_of_lane = owners(bounds_of(lane_counts))
-    filled = lengths[text_of_lane] - LANE_BYTES * ranges(0, lane_counts)
-    lanes = np.zeros((len(filled), LANE_BYTES), np.uint8)
-    lanes[np.arange(LANE_BYTES) < filled[:, None]] = data
-    lanes = np.ascontiguousarray(lanes.T)
+    lanes = Lanes.of(data, bounds)
     bits = [
-        np.bincount(text_of_lane, language.count_phrases(lanes))
-        * (math.log2(language.size) + PHRASE_BITS)
+        language.count_phrases(lanes) * (math.log2(language.size) + PHRASE_BITS)
         for language in languages
     ]
-    return np.column_stack([*bits, lengths * UNKNOWN_LANGUAGE_BITS])
+    return np.column_stack([*bits, np.diff(bounds) * UNKNOWN_LANGUAGE_BITS])
 
 
 def _predict(texts: pa.Array, languages: list[Language]) -> list[pa.Array]:
@@ -173,8 +228,8 @@ def _predict(texts: pa.Array, languages: list[Language]) -> list[pa.Array]:
     best = bits[:, : max(len(languages), 1)].argmin(axis=1)
     odds = np.exp2((bits.min(axis=1, keepdims=True) - bits) / BITS_PER_DOUBLING)
     scores = odds[np.arange(len(best)), best] / odds.sum(axis=1)
-    has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
-    decided = has_letter.to_numpy(zero_copy_only=False) & bool(languages)
+    lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False)
+    decided = lettered.to_numpy(zero_copy_only=False) & bool(languages)
     names = pa.array([*(language.name for language in languages), UNDETERMINED])
     return [names.take(np.where(decided, best, len(languages))), pa.array(scores * decided)]
 

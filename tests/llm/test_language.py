@@ -4,9 +4,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from salesmart.llm import jobs
+from salesmart.llm import jobs, language
+from salesmart.llm.arrays import text_bytes
 from salesmart.llm.language import Language, identify_language, learn_languages, suffix_automaton
 from tests.llm.corpus import DOCUMENTS, stored_rows
 from tests.support import data_folder, rows_of
@@ -22,23 +24,33 @@ LABELLED = [
 ]
 
 
-def test_phrases_are_the_longest_matches():
+def longest_matches(text: bytes, labelled: bytes) -> int:
+    phrases = end = 0
+    while end < len(text):
+        phrases, start, end = phrases + 1, end, end + 1
+        while end < len(text) and text[start : end + 1] in labelled:
+            end += 1
+    return phrases
+
+
+@pytest.mark.parametrize("lane, lead", [(language.LANE_BYTES, language.LEAD_BYTES), (7, 2)])
+def test_phrases_are_the_longest_matches_however_the_lanes_are_cut(monkeypatch, lane, lead):
+    monkeypatch.setattr(language, "LANE_BYTES", lane)
+    monkeypatch.setattr(language, "LEAD_BYTES", lead)
     rng = random.Random(2)
     for _ in range(200):
         labelled = bytes(rng.choices(b"abc", k=rng.randrange(1, 60)))
-        text = bytes(rng.choices(b"aabbccd", k=40))
-        phrases = start = 0
-        while start < len(text):
-            ends = [end for end in range(start + 1, 41) if text[start:end] in labelled]
-            phrases, start = phrases + 1, max(ends, default=start + 1)
-        language = Language("x", len(labelled), suffix_automaton(labelled))
-        lane = np.frombuffer(text + bytes(5), np.uint8)[:, None]
-        assert language.count_phrases(lane).tolist() == [phrases]
+        texts = [bytes(rng.choices(b"aabbccd", k=size)) for size in (1, 40, lane, 3 * lane + 1)]
+        # Parses of periodic texts never fall into step.
+        texts += [b"a" * 4 * lane, labelled * 20, b"abc" * lane]
+        learned = Language("x", len(labelled), suffix_automaton(labelled))
+        counted = learned.count_phrases(language.Lanes.of(*text_bytes(pa.array(texts))))
+        assert counted.tolist() == [longest_matches(text, labelled) for text in texts]
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(frame):
     languages = learn_languages(frame("text string, lang string", *LABELLED))
-    assert [language.name for language in languages] == ["de", "en", "ru"]
+    assert [learned.name for learned in languages] == ["de", "en", "ru"]
     texts = [None, "", "12 + 3 €", "THE GARDEN!", "THE GARDEN!", "Дети", "die Kinder " * 50_000]
     docs = frame("id int, text string, score string", *((*r, "old") for r in enumerate(texts)))
     rows = sorted(identify_language(docs, languages).collect())
