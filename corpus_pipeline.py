@@ -6,14 +6,19 @@ more than one stage. Stages take null values, repeated rows and empty tables as
 and leave out any columns that documents do not have.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, jaccard, jobs, pii
-from salesmart.llm.language import UNDETERMINED
-from salesmart.runtime import materialize_result, release
+from salesmart.functions.columns import count_or_zero
+from salesmart.llm import bpe, jaccard, jobs, language, pii
+from salesmart.operators.rows import stack
+from salesmart.runtime import materialize_result, release, scratch_scope
+from salesmart.session import build_session
+from salesmart.sources.warehouse import Warehouse
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Below this, a text is clearly more likely to be in some other language than in its best one.
@@ -21,19 +26,32 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those that fit no learned language."""
-    predicted = jobs.with_language(docs.select(*COLUMNS))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    """Drop the documents without a letter, null ones too, and those that fit no learned language.
+
+    A document needs no label of its own. If there is none to learn from at all, every text with a
+    letter stays. Repeated rows stay or go together.
+    """
+    docs = docs.select(*COLUMNS)
+    if not (languages := jobs.learned_languages(docs)):
+        return docs.where(language.has_letter("text"))
+    predicted = language.identify_language(docs, languages)
+    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return predicted.where(known).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that 80% of equal 5-word shingles link."""
+    """Keep the first document of each group that 80% of equal 5-word shingles link.
+
+    Repeated rows become one. Null and empty texts link with nothing and stay.
+    """
     return jaccard.drop_near_duplicates(docs.select(*COLUMNS), width=5, threshold=0.8)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and recount the texts that change."""
+    """Replace personal data by marks such as ``[EMAIL]``, and recount the texts that change.
+
+    Every row stays, and one without personal data, or with a null or empty text, is unchanged.
+    """
     masked = pii.mask_personal_data(docs.select(*COLUMNS), pii.learn_span_model(docs))
     changed = F.col("masked") != F.col("text")
     n_chars = F.when(changed, F.length("masked")).otherwise(F.col("n_chars"))
@@ -41,12 +59,18 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the production mix draws it: twice, once or not at all."""
+    """Give each document as often as the production mix draws it: twice, once or not at all.
+
+    A null source is one like any other, repeated rows each count, and texts without words go.
+    """
     return jobs.production_mix(docs.select(*COLUMNS)).whole_documents().select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into packed token ids, and say whether they decode to it again."""
+    """Turn each text into packed token ids, and say whether they decode to it again.
+
+    Every row gives one row. Null and empty texts have no tokens.
+    """
     return bpe.round_trip(docs.select(*COLUMNS), bpe.Vocabulary.load()).select(
         "doc_id",
         "lang",
@@ -75,3 +99,49 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             release(docs)
         docs = result
     return docs
+
+
+def run_stored(
+    spark: SparkSession, data_dir: str, output_dir: str, run_name: str
+) -> dict[str, DataFrame]:
+    """Apply all stages, keep each one's result as a table in ``output_dir``, and return them all.
+
+    A call under an earlier ``run_name`` resumes after that run's last finished stage, so changed
+    documents need a new name.
+    """
+    if not run_name:
+        raise ValueError("A stored run needs a name.")
+    warehouse, results = Warehouse(spark, output_dir), {}
+    docs = jobs.read_documents(spark, data_dir)
+    for name, stage in STAGES:
+        if not warehouse[name].has(run_name):
+            with scratch_scope(spark):
+                warehouse[name].replace(stage(spark, docs, data_dir), run_name)
+        docs = results[name] = warehouse[name].written_as(run_name)
+    return results
+
+
+def funnel(docs: DataFrame, results: dict[str, DataFrame]) -> DataFrame:
+    """Per ``source``, null included, its number of rows in the ``input`` and after each stage."""
+    tables = {"input": docs} | results
+    rows = stack(df.select("source", F.lit(name).alias("stage")) for name, df in tables.items())
+    counts = rows.groupBy("source").pivot("stage", list(tables)).count()
+    return counts.select("source", *(count_or_zero(name).alias(name) for name in tables))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Start or resume a stored run, and store and show its ``funnel``."""
+    parser = argparse.ArgumentParser("corpus_pipeline", description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables")
+    parser.add_argument("--run", required=True, help="name of the run; repeat it to resume")
+    args = parser.parse_args(arguments)
+    spark = build_session()
+    results = run_stored(spark, args.data, args.output, args.run)
+    report = Warehouse(spark, args.output)["funnel"]
+    report.replace(funnel(jobs.read_documents(spark, args.data), results), args.run)
+    report.written_as(args.run).orderBy(F.desc("input"), "source").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
