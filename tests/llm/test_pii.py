@@ -84,6 +84,56 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes(frame, model):
     assert [row.masked for row in result] == [*cases.values(), *clean, *clean]
 
 
+PERSONAL = [
+    ("please call ", "(2##) 555-01##"),
+    ("reach us on ", "2##-555-01##"),
+    ("Telefon ", "030 #######"),
+    ("social security number ", "1##-1#-1###"),
+    ("write to ", "kim## [at] example [dot] org"),
+    ("ship to ", "1## Made Up Street"),
+    ("signed ", "Zorblat Quenn"),
+    ("we met ", "Olivia Madeup"),
+    ("bank account ", "##########"),
+    ("the token is ", "x#y#z#x#y#z#x#y#z#x#y#z#"),
+    ("password: ", "made-up-###"),
+    ("the server ", "2001:db8::##:###"),
+]
+LOOKALIKES = [
+    ("invoice ", "##########"),
+    ("order ", "####-######"),
+    ("commit ", "a#b#c#d#e#f#a#b#c#d#e#f#"),
+    ("in the years ", "19##-20##"),
+    ("on ", "20##-0#-1#"),
+    ("about ", "0.##########"),
+    ("near ", "Big Blue Ocean"),
+    ("at ", "Paul River University"),
+    ("note: ", "nothing"),
+    ("isbn ", "978-#-####-####-#"),
+]
+
+
+def planted_documents(seed: int, count: int) -> list[tuple]:
+    """Texts that hold one value each, with its span if it is personal. ``#`` becomes any digit."""
+    rng, documents = random.Random(seed), []
+    for at in range(count):
+        lead, form = rng.choice(PERSONAL if at % 2 else LOOKALIKES)
+        before = "and so on, " * rng.randrange(4) + lead
+        value = re.sub("#", lambda _: str(rng.randrange(10)), form)
+        span = (at, len(before), len(before + value)) if at % 2 else None
+        documents.append((at, before + value + rng.choice(["", " for now", "\nand more"]), span))
+    return documents
+
+
+def test_the_classifier_is_accurate_on_held_out_documents(frame):
+    learned = pii.learn_span_model(frame(TEXTS, *(row[:2] for row in planted_documents(1, 2000))))
+    held_out = planted_documents(2, 1000)
+    scanned = pii.find_personal_data(frame(TEXTS, *(row[:2] for row in held_out)), learned)
+    found = {(row.doc_id, s.start, s.end) for row in scanned.collect() for s in row.spans}
+    personal = {span for _, _, span in held_out if span}
+    assert len(found & personal) >= 0.95 * len(personal), [held_out[s[0]] for s in personal - found]
+    assert len(found & personal) >= 0.95 * len(found), [held_out[s[0]] for s in found - personal]
+
+
 def test_null_texts_and_no_rows(frame, model):
     assert rows_of(pii.find_personal_data(frame(TEXTS, (None, None)), model)) == [(None, None, [])]
     assert pii.find_personal_data(frame(TEXTS), model).collect() == []

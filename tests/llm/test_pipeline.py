@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from salesmart.llm import bpe
 from salesmart.runtime import materialize
+from salesmart.sources.warehouse import Warehouse
 from tests.llm.corpus import DOCUMENTS, stored_rows
 from tests.support import data_folder, rows_of
 
@@ -37,6 +38,38 @@ def test_no_rows_give_no_rows(spark, frame, name, stage):
     assert stage(spark, frame(DOCUMENTS), "").collect() == []
 
 
+def test_a_corpus_without_labels_loses_only_the_texts_without_a_letter(spark, frame):
+    texts = [PROSE, None, "", "12 34", "今日は天気がいい"]
+    docs = frame(DOCUMENTS, *((at, text, None, None, None) for at, text in enumerate(texts)))
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(0,), (4,)]
+
+
+def test_a_stored_run_resumes_after_its_last_finished_stage(spark, frame, tmp_path, monkeypatch):
+    rows = [(at, "text", "en", source, 4) for at, source in enumerate(["a", "a", "a", None])]
+    frame(DOCUMENTS, *rows).write.parquet(f"{tmp_path}/documents.parquet")
+    calls = []
+
+    def keep(condition: str):
+        def stage(spark, docs, data_dir):
+            calls.append(condition)
+            return docs.where("raise_error('stopped') IS NULL" if len(calls) == 2 else condition)
+
+        return stage
+
+    stages = [("even", keep("doc_id % 2 = 0")), ("later", keep("doc_id > 0"))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    arguments = ["--data", str(tmp_path), "--output", f"{tmp_path}/out", "--run"]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([*arguments, "first"])
+    corpus_pipeline.main([*arguments, "first"])
+    assert calls == ["doc_id % 2 = 0", "doc_id > 0", "doc_id > 0"]
+    funnel = Warehouse(spark, f"{tmp_path}/out")["funnel"].read()
+    assert rows_of(funnel) == [("a", 3, 2, 1), (None, 1, 0, 0)]
+
+    corpus_pipeline.main([*arguments, "second"])
+    assert len(calls) == 5
+
+
 def test_the_whole_run_gives_masked_texts_without_copies(spark):
     rows = corpus_pipeline.run(spark, data_folder("sf0.001")).collect()
     tokens = bpe.Vocabulary.load().tokens.to_pylist()
