@@ -56,21 +56,16 @@ def own_fault() -> Column:
 def _suspect_keys(
     lines: DataFrame, masters: Mapping[Master, DataFrame], key: list[str]
 ) -> DataFrame:
-    """The keys of several rows or of a faulty row, and whether such a row is ``_orphaned``."""
-    narrow = lines.select(
-        *key, *(m.key for m in masters), own_fault().isNotNull().alias("_faulty")
-    )
+    """The keys of several rows or of a row without a parent, and whether one is ``_orphaned``."""
+    narrow = lines.select(*key, *(m.key for m in masters))
     for master, table in masters.items():
         narrow = flag_key_in(narrow, table, master.key, f"_has_{master.key}")
     orphaned = any_of(F.col(m.key).isNotNull() & ~F.col(f"_has_{m.key}") for m in masters)
     return (
         narrow.groupBy(*key)
-        .agg(
-            F.bool_or(orphaned).alias("_orphaned"),
-            F.expr("count(*) > 1 OR bool_or(_faulty) AS _odd"),
-        )
-        .where("_orphaned OR _odd")
-        .drop("_odd")
+        .agg(F.bool_or(orphaned).alias("_orphaned"), F.count("*").alias("_rows"))
+        .where("_orphaned OR _rows > 1")
+        .drop("_rows")
     )
 
 
@@ -83,21 +78,21 @@ def screen_lines(
     ``duplicate_key`` (a different line has the same key) and ``unknown_parent``. Keys only have to
     be unique among lines that agree in the ``within`` columns, such as one delivery.
 
-    A first pass shuffles nothing but keys to find the few that are suspect. One join then sorts
-    the lines by that. Only the suspect ones are compared in full; all others pass straight through.
+    A first pass reads nothing but keys to find the few that are suspect. One join then sorts the
+    lines by that. Only the suspect ones are compared in full; all others are judged by themselves.
     """
     key, columns = [*within, "sales_order_key"], [column(name) for name in raw.columns]
     lines = composite_key(raw)
     # The suspects grow with the lines, so this join shuffles at every size.
     suspects = _suspect_keys(lines, masters, key).hint("merge")
-    marked = materialize(lookup(lines, suspects, key).drop("sales_order_key"), "marked-lines")
+    marked = lookup(lines, suspects, key).drop("sales_order_key").withColumn("_fault", own_fault())
+    marked = materialize(marked, "marked-lines")
     is_suspect = F.col("_orphaned").isNotNull()
 
     variants = (
         composite_key(marked.where(is_suspect))
-        .groupBy("sales_order_key", *columns, "_orphaned")
+        .groupBy("sales_order_key", *columns, "_orphaned", "_fault")
         .agg(F.count("*").alias("copies"))
-        .withColumn("_fault", own_fault())
     )
     variants = materialize(variants, "suspect-lines")
     rivals = variants.groupBy(*key).agg(F.count("*").alias("_variants"))
@@ -107,8 +102,8 @@ def screen_lines(
         F.when(F.col("_orphaned"), "unknown_parent"),
     )
     examined = lookup(variants, rivals, key).select(*columns, "copies", reason.alias("reason"))
-    clean = marked.where(~is_suspect).select(*columns, F.lit(1).alias("copies"))
-    return clean.unionByName(examined, allowMissingColumns=True)
+    single = marked.where(~is_suspect).withColumns({"copies": F.lit(1), "reason": F.col("_fault")})
+    return single.select(*columns, "copies", "reason").unionByName(examined)
 
 
 def reject_stored_keys(screened: DataFrame, fact: DataFrame, delivery: str) -> DataFrame:

@@ -73,6 +73,7 @@ def test_screening_scans_the_lines_twice_and_shuffles_them_whole_once(plan, stor
     plans["result"] = plan(screen)
     assert "".join(plans.values()).count("reseller_sales.parquet") == 2
     assert len(re.findall(r"Exchange\nInput.*unit_price", plans["marked-lines"])) == 1
+    assert len(re.findall("ReadSchema.*unit_price", plans["marked-lines"])) == 1
 
 
 def test_the_second_geo_pass_reads_each_map_table_once(plan, stored_plans):
