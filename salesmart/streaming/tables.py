@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import any_of, column
 from salesmart.operators.joins import with_key_in, without_key_in
 from salesmart.operators.rows import stack
 from salesmart.sources import folders
@@ -14,15 +15,25 @@ from salesmart.sources.warehouse import Table
 # A table is rewritten once this many batches wait and they amount to this share of its size.
 COMPACT_AFTER_BATCHES = 8
 COMPACT_AT_SHARE = 0.2
+# So many of a batch's lowest keys are looked for one by one, and all others as one range.
+LATE_KEYS = 32
 
 
-def _rows_under(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in a batch.
+def _around_keys(batch: DataFrame, name: str) -> Column:
+    """A filter that lets all of a batch's keys pass, and by which Parquet can skip files.
 
-    Ids and order numbers grow with time, so the batch's lowest lets Parquet skip the older files.
+    Ids and order numbers grow with time, so a batch has a few old keys and a range of recent ones.
     """
-    recent = stored.where(F.col(keys[0]) >= batch.agg(F.min(keys[0])).scalar())
-    return with_key_in(recent, batch, keys)
+    key, kind = F.col(name), batch.schema[name].dataType
+    lowest = batch.select(key).dropna().distinct().orderBy(key).limit(LATE_KEYS + 1)
+    values = [F.lit(text).cast(kind) for (text,) in lowest.select(key.cast("string")).collect()]
+    late, recent = values[:LATE_KEYS], values[LATE_KEYS:]
+    return any_of([F.lit(False), *(key == one for one in late), *(key >= one for one in recent)])
+
+
+def _rows_under(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in a batch."""
+    return with_key_in(stored.where(_around_keys(batch, keys[0])), batch, keys)
 
 
 @dataclass(frozen=True)
@@ -47,8 +58,14 @@ class MergedTable:
                 self.compact()
 
     def compact(self) -> None:
-        """Store the table as it reads now, so that later reads have nothing to merge."""
-        self.table.replace(self.read())
+        """Store the table as it reads now, so that later reads have nothing to merge.
+
+        Each file gets its own range of keys, which lets ``read_keys`` skip most of them. The rows
+        of a hot key are spread over several by their hash.
+        """
+        rows = self.read()
+        ranged = rows.repartitionByRange(*self.keys, F.xxhash64(*map(column, rows.columns)))
+        self.table.replace(ranged.sortWithinPartitions(*self.keys))
 
     def fold_into(self, target: Table, rows: DataFrame | None = None) -> DataFrame:
         """Store the merged table, or ``rows`` made from it, as a plain one unless it is current."""

@@ -251,3 +251,22 @@ def test_no_batch_reads_the_sources_of_the_fixed_tables(spark, table, tmp_path,
     assert rows_of(warehouse[changes.PASSED].read(), "change_id") == [(1,)]
     assert rows_of(warehouse[arrivals.LOCATED_RESELLERS].read(), "latitude") == [(1.0,)]
     assert rows_of(sales.store_attainment(warehouse), "total_sales") == [(10,)]
+
+
+def test_old_keys_in_a_batch_open_only_their_own_files(spark, frame, warehouse, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = tables.MergedTable(warehouse["Ids"], ["id"], lambda rows: rows.distinct())
+    table.table.replace(spark.range(8000).repartition(8, "id"))
+    table.compact()
+
+    def rows_read(*ids: int | None) -> int:
+        batch = frame("id bigint", *zip(ids))
+        assert {row.id for row in table.read_keys(batch).collect()} == set(ids) - {None}
+        narrowed = table.table.read().where(tables._around_keys(batch, "id"))
+        narrowed.collect()
+        scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(None, 3, 3, *range(7900, 8000)) < 3000
+    assert rows_read(*range(0, 8000, 100)) == 8000
+    assert rows_read(None) == 0
