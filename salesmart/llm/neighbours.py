@@ -10,6 +10,7 @@ over its own rows. A query searches its own area first, then those that the test
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import vectors
 from salesmart.llm.arrays import bounds_of, lists, ranges, with_computed
-from salesmart.llm.vectors import as_matrix, best_positions
+from salesmart.llm.vectors import as_matrix, best_positions, squared_distances
 from salesmart.runtime import materialize, release, ship_with_tasks
 from salesmart.sources.inputs import literal_table
 
@@ -29,7 +30,9 @@ POINTS_PER_LEAF = 64
 SAMPLED_PER_AREA = 8
 
 _ROUNDING = 1e-12
-_QUERIES_AT_ONCE = 64
+# The components of the queries that walk a tree together.
+_VALUES_AT_ONCE = 1 << 16
+_QUERIES_ROUTED_AT_ONCE = 1024
 _FOUND = "query_id bigint, ids array<bigint>, scores array<double>"
 
 
@@ -98,6 +101,29 @@ class _Points:
         return _Points(*(values[rows] for values in vars(self).values()))
 
 
+def _in_leaves(points: _Points) -> tuple[_Points, np.ndarray]:
+    """The points in the order of a tree's leaves, and the bounds of these.
+
+    Points of one direction cannot be told apart by any cut, so a leaf of many is divided as it is.
+    """
+    tree = _KdTree.fit(points.projected, len(points.ids) / POINTS_PER_LEAF)
+    leaves = tree.leaf_of(points.projected)
+    starts = np.flatnonzero(ranges(0, np.bincount(leaves)) % POINTS_PER_LEAF == 0)
+    return points[np.lexsort([points.ids, leaves])], np.append(starts, len(leaves))
+
+
+def _verify(queries: _Points, leaf: _Points, least: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The query, the point and the cosine of each pair that may reach its entry of ``least``.
+
+    A matrix product finds them. Its rounding depends on where a vector stands, so their cosines are
+    taken pair by pair, which lets copies tie exactly.
+    """
+    lengths = np.outer(queries.lengths, leaf.lengths)
+    reaching = queries.vectors @ leaf.vectors.T / lengths >= least - _ROUNDING
+    rows, at = np.nonzero(reaching & (queries.ids[:, None] != leaf.ids))
+    return rows, at, _row_products(queries.vectors[rows], leaf.vectors[at]) / lengths[rows, at]
+
+
 @dataclass(frozen=True)
 class _Search:
     directions: np.ndarray
@@ -128,14 +154,12 @@ class _Search:
         scores = self.known_scores(queries["scores"])
         places = np.full(scores.shape, -1)
         if len(candidates):
-            tree = _KdTree.fit(points.projected, len(candidates) / POINTS_PER_LEAF)
-            leaves = tree.leaf_of(points.projected)
-            points = points[np.lexsort([points.ids, leaves])]
-            bounds = bounds_of(np.unique_counts(leaves).counts)
+            points, bounds = _in_leaves(points)
             lows = np.minimum.reduceat(points.projected, bounds[:-1])
             highs = np.maximum.reduceat(points.projected, bounds[:-1])
-            for start in range(0, len(queries), _QUERIES_AT_ONCE):
-                rows = slice(start, start + _QUERIES_AT_ONCE)
+            step = math.ceil(_VALUES_AT_ONCE / max(len(self.directions), POINTS_PER_LEAF))
+            for start in range(0, len(queries), step):
+                rows = slice(start, start + step)
                 gaps = _box_distances(asking.projected[rows], lows, highs)
                 self._walk(asking[rows], points, bounds, gaps, scores[rows], places[rows])
         new = places >= 0
@@ -152,26 +176,36 @@ class _Search:
         scores: np.ndarray,
         places: np.ndarray,
     ) -> None:
-        """Take each query's next leaf until its test holds, updating ``scores`` and ``places``."""
-        everyone = np.arange(len(queries.ids))
+        """Verify each query's leaves until its test holds, updating ``scores`` and ``places``."""
         ids = np.append(points.ids, np.iinfo(np.int64).max)
-        for leaves in gaps.argsort(axis=1, kind="stable").T:
-            radii = self.radius(scores[:, -1])
-            going = np.flatnonzero(gaps[everyone, leaves] <= radii)
-            if not len(going):
+        for number, going in self._next_leaves(gaps, scores):
+            leaf, kth_scores = np.arange(bounds[number], bounds[number + 1]), scores[going, -1:]
+            squares = squared_distances(queries.projected[going], points.projected[leaf])
+            near = squares <= self.radius(kth_scores)
+            asking, offered = near.any(axis=1), near.any(axis=0)
+            going, leaf = going[asking], leaf[offered]
+            least = np.where(near, kth_scores, math.inf)[asking][:, offered]
+            rows, at, cosines = _verify(queries[going], points[leaf], least)
+            if len(changed := np.unique(going[rows])):
+                rows = np.append(np.repeat(changed, self.k), going[rows])
+                at = np.append(places[changed], leaf[at])
+                cosines = np.append(scores[changed], cosines)
+                best = best_positions(rows, ids[at], cosines, self.k).reshape(-1, self.k)
+                scores[changed], places[changed] = cosines[best], at[best]
+
+    def _next_leaves(self, gaps: np.ndarray, scores: np.ndarray) -> Iterator[tuple]:
+        """Leaves with the queries that take them next, given the ``scores`` as they are by then.
+
+        Each query takes its own leaves from the nearest on, in rounds that double their number, so
+        that all queries that want a leaf in one round can verify it together.
+        """
+        _, rounds = np.frexp(gaps.argsort(axis=1, kind="stable").argsort(axis=1))
+        for turn in range(rounds.max() + 1):
+            due = (rounds == turn) & (gaps <= self.radius(scores[:, -1:]))
+            if not due.any():
                 return
-            sizes = np.diff(bounds)[leaves[going]]
-            rows, at = np.repeat(going, sizes), ranges(bounds[leaves[going]], sizes)
-            offsets = queries.projected.take(rows, 0) - points.projected.take(at, 0)
-            near = (_row_products(offsets, offsets) <= radii[rows]) & (queries.ids[rows] != ids[at])
-            rows, at = rows[near], at[near]
-            products = _row_products(queries.vectors.take(rows, 0), points.vectors.take(at, 0))
-            cosines = products / (queries.lengths[rows] * points.lengths[at])
-            if (better := cosines >= scores[rows, -1]).any():
-                rows = np.append(np.repeat(everyone, self.k), rows[better])
-                at, cosines = np.append(places, at[better]), np.append(scores, cosines[better])
-                best = best_positions(rows, ids[at], cosines, self.k).reshape(scores.shape)
-                scores[:], places[:] = cosines[best], at[best]
+            for number in np.flatnonzero(due.any(axis=0)):
+                yield number, np.flatnonzero(due[:, number])
 
 
 def _with_areas(rows: DataFrame, search: _Search, tree: _KdTree) -> DataFrame:
@@ -204,7 +238,7 @@ def _in_further_areas(queries: DataFrame, candidates: DataFrame, search: _Search
         return [lists(areas[np.nonzero(near)[1]], bounds_of(near.sum(axis=1)))]
 
     query = F.struct("vector", "scores", "area")
-    routed = with_computed(queries, query, reached, "areas array<bigint>", 16 * _QUERIES_AT_ONCE)
+    routed = with_computed(queries, query, reached, "areas array<bigint>", _QUERIES_ROUTED_AT_ONCE)
     return routed.withColumn("area", F.explode("areas")).drop("areas")
 
 

@@ -19,9 +19,6 @@ ship_with_tasks(__name__)
 # copied once per tile of queries, so those tiles are the larger ones.
 TILE_VALUES = (1 << 20, 1 << 19)
 
-_TILE = 2048
-CANDIDATES_PER_TILE = 8192
-
 _TILE = ["task", "area", "query_part", "candidate_part"]
 
 
@@ -50,7 +47,9 @@ def collapse_copies(candidates: DataFrame, k: int) -> DataFrame:
 
     No result changes: ties go to the smaller id, and a query excludes only one id.
     """
-    return first_rows(candidates, ["vector"], ["vec_id"], k + 1)
+    # With the hash in front, sorting compares whole vectors only where they are copies.
+    hashed = candidates.withColumn("hash", F.xxhash64("vector"))
+    return first_rows(hashed, ["hash", "vector"], ["vec_id"], k + 1).drop("hash")
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -62,6 +61,12 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarra
     return matrix
 
 
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The squared distance of each of the points from each of the others."""
+    squares = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
+    return squares.clip(min=0)
+
+
 def sample(vectors: DataFrame, count: int, size: int) -> DataFrame:
     """About ``size`` of the ``count`` vectors and never more, the same ones on every run."""
     ticket = F.pmod(F.xxhash64("vec_id"), F.lit(count))

@@ -43,8 +43,7 @@ def quantized(vector: Column | str, scale: int) -> Column:
 
 
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squares = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
-    return np.sqrt(squares.clip(min=0))
+    return np.sqrt(vectors.squared_distances(points, others))
 
 
 @dataclass(frozen=True)

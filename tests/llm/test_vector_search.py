@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from salesmart.llm import jobs, vectors
+from salesmart.llm import jobs, neighbours, vectors
 from salesmart.llm.neighbours import chi_square_quantile, nearest_neighbours, recall
 from salesmart.llm.voronoi import quantized, top_inner_products
 from tests.llm.corpus import stored_rows
@@ -79,6 +80,21 @@ def test_recall_across_many_areas(frame):
     assert 0.9 <= recall(found, frame(RESULT, *brute_force(rows, 15, 5, cosine)))
 
 
+def test_the_stopping_test_spares_far_leaves_and_no_leaf_is_large(monkeypatch):
+    verify, verified = neighbours._verify, []
+    monkeypatch.setattr(neighbours, "_verify", lambda *a: verified.append(a) or verify(*a))
+    rows = clustered(3000, 0.05)
+    tile = pa.table({"vec_id": list(rows), "vector": list(rows.values()), "scores": pa.nulls(3000)})
+    directions = np.random.default_rng(0).standard_normal((6, 12))
+    search = neighbours._Search(directions, chi_square_quantile(12, 0.999), 5)
+    found = search.search_tile(tile[::100], tile)
+
+    exact = brute_force(rows, 100, 5, cosine)
+    assert found["ids"].combine_chunks().flatten().to_pylist() == [row[2] for row in exact]
+    assert max(len(leaf.ids) for _, leaf, _ in verified) <= neighbours.POINTS_PER_LEAF
+    assert sum(len(asking.ids) * len(leaf.ids) for asking, leaf, _ in verified) < 0.3 * 30 * 3000
+
+
 @pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
 def test_few_candidates_and_empty_sides(frame, search):
     two, nothing = frame(VECTORS, (1, [1.0]), (2, [-1.0])), frame(VECTORS)
