@@ -79,7 +79,7 @@ def screen_lines(
     be unique among lines that agree in the ``within`` columns, such as one delivery.
 
     A first pass reads nothing but keys to find the few that are suspect. One join then sorts the
-    lines by that. Only the suspect ones are compared in full; all others are judged by themselves.
+    lines by that. Only those and the faulty ones are compared in full; all others pass through.
     """
     key, columns = [*within, "sales_order_key"], [column(name) for name in raw.columns]
     lines = composite_key(raw)
@@ -87,7 +87,7 @@ def screen_lines(
     suspects = _suspect_keys(lines, masters, key).hint("merge")
     marked = lookup(lines, suspects, key).drop("sales_order_key").withColumn("_fault", own_fault())
     marked = materialize(marked, "marked-lines")
-    is_suspect = F.col("_orphaned").isNotNull()
+    is_suspect = F.col("_orphaned").isNotNull() | F.col("_fault").isNotNull()
 
     variants = (
         composite_key(marked.where(is_suspect))
@@ -102,8 +102,8 @@ def screen_lines(
         F.when(F.col("_orphaned"), "unknown_parent"),
     )
     examined = lookup(variants, rivals, key).select(*columns, "copies", reason.alias("reason"))
-    single = marked.where(~is_suspect).withColumns({"copies": F.lit(1), "reason": F.col("_fault")})
-    return single.select(*columns, "copies", "reason").unionByName(examined)
+    clean = marked.where(~is_suspect).select(*columns, F.lit(1).alias("copies"))
+    return clean.unionByName(examined, allowMissingColumns=True)
 
 
 def reject_stored_keys(screened: DataFrame, fact: DataFrame, delivery: str) -> DataFrame:
