@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import column
 from salesmart.llm import vectors
 from salesmart.llm.arrays import bounds_of, lists, ranges, with_computed
 from salesmart.llm.vectors import as_matrix, best_positions, squared_distances
@@ -130,8 +131,11 @@ class _Search:
     quantile: float
     k: int
 
+    def _doubles(self, values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return as_matrix(values, len(self.directions)).astype(float, copy=False)
+
     def project(self, values: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        matrix = as_matrix(values, len(self.directions))
+        matrix = self._doubles(values)
         return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)) @ self.directions
 
     def radius(self, kth_scores: np.ndarray) -> np.ndarray:
@@ -144,7 +148,7 @@ class _Search:
         return np.array(rows).reshape(-1, self.k)
 
     def _points(self, rows: pa.Table) -> _Points:
-        matrix = as_matrix(rows["vector"], len(self.directions))
+        matrix = self._doubles(rows["vector"])
         lengths = np.sqrt(_row_products(matrix, matrix))
         return _Points(rows["vec_id"].to_numpy(), matrix, lengths, self.project(rows["vector"]))
 
@@ -286,9 +290,12 @@ def nearest_neighbours(
     not finite. Rows with one id count once, by the vector that sorts first. Shorter vectors end in
     zeros. Other columns are ignored, and an empty side gives no rows.
     """
+    # Single precision widens exactly, so such vectors stay half the size until a task reads them.
+    types = {side.select(column(vector_column)).dtypes[0][1] for side in (queries, candidates)}
+    element = "float" if types == {"array<float>"} else "double"
     asking, offered = (
         vectors.usable_vectors(
-            side, id_column, vector_column, "double", lambda size: (size > 0) & (size < math.inf)
+            side, id_column, vector_column, element, lambda size: (size > 0) & (size < math.inf)
         )
         for side in (queries, candidates)
     )

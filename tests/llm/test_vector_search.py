@@ -113,3 +113,5 @@ def test_the_jobs_against_brute_force(spark, frame):
     assert sorted(exact.collect()) == brute_force(rows, 100, 10, product)
     found = jobs.approximate_neighbours(spark, data_folder("sf0.001"))
     assert recall(found, frame(RESULT, *brute_force(rows, 50, 5, cosine))) >= 0.9
+    for row in found.collect():
+        assert row.score == pytest.approx(cosine(rows[row.query_id], rows[row.vec_id]), abs=1e-14)
