@@ -8,9 +8,10 @@ the resellers that are still without coordinates.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import column
 from salesmart.functions.wkt import SRID, point_wkt
 from salesmart.geo.dissolve import dissolve_polygons
 from salesmart.geo.free_text import geocode_free_text
@@ -21,12 +22,13 @@ from salesmart.geo.rings import city_boundaries, collect_multipolygon, outer_rin
 from salesmart.model import GEO_COLUMNS, PLACE
 from salesmart.operators.cleaning import add_missing_columns, filter_incomplete
 from salesmart.operators.joins import SALT, lookup, salt_hot_keys, update_from
+from salesmart.operators.rows import stack
 from salesmart.runtime import materialize, shuffle_partitions
 from salesmart.sources.warehouse import Table
 
 # Per pass, the columns in which a null makes a reseller's place pending.
 NEEDED = {1: list(GEO_COLUMNS), 2: ["city_shape"]}
-# A place with more resellers than this gets its shape written by several tasks.
+# A shape with more resellers than this is written by several tasks.
 RESELLERS_PER_SALT = 1000
 
 
@@ -51,30 +53,43 @@ def point_fallback(located: DataFrame) -> DataFrame:
     return located.withColumn("city_shape", F.coalesce("city_shape", point))
 
 
-def _write_back(
-    resellers: DataFrame, answers: DataFrame, overwrite_nulls: bool, unless: str | None = None
-) -> DataFrame:
-    """Write each place's answer onto its resellers.
+def _shape_digest() -> Column:
+    """What stands in for ``city_shape`` in joins: a reseller is a few bytes, a shape megabytes."""
+    return F.unhex(F.sha2("city_shape", 256))
 
-    A reseller is a few bytes and its shape may be megabytes. So the resellers are spread evenly for
-    the case that the answers are broadcast, and salted for the case that they are not.
+
+def _restore_shapes(digested: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Turn each ``_shape_digest`` back into the shape that it stands for in one of the sources.
+
+    Only distinct shapes are shuffled, and the resellers of a common one go to several tasks.
     """
-    resellers, answers = salt_hot_keys(
-        resellers,
-        answers.drop("place_id", "candidate_count"),
-        PLACE,
+    shapes = stack(source.select("city_shape") for source in sources).dropna().distinct()
+    stored = materialize(digested, "digested-resellers")
+    resellers, shapes = salt_hot_keys(
+        stored.withColumn("_digest", F.coalesce("city_shape", F.lit(b""))).drop("city_shape"),
+        shapes.withColumn("_digest", _shape_digest()),
+        ["_digest"],
         spread_by="reseller_key",
         rows_per_salt=RESELLERS_PER_SALT,
     )
+    spread = resellers.repartition(shuffle_partitions(resellers), "_digest", SALT)
+    return spread.join(shapes, ["_digest", SALT], "left").select(*map(column, digested.columns))
+
+
+def _write_back(
+    resellers: DataFrame, answers: DataFrame, overwrite_nulls: bool, unless: str | None = None
+) -> DataFrame:
+    """Write each place's answer onto its resellers."""
+    answers = materialize(answers.drop("place_id", "candidate_count"), "answers")
     updated = update_from(
-        resellers.repartition(shuffle_partitions(resellers), "reseller_key"),
-        answers,
-        [*PLACE, SALT],
+        resellers.withColumn("city_shape", _shape_digest()),
+        answers.withColumn("city_shape", _shape_digest()),
+        PLACE,
         overwrite_nulls=overwrite_nulls,
         matched_as="updated",
         unless=unless,
     )
-    enriched = updated.drop(SALT).fillna("none", "shape_source")
+    enriched = _restore_shapes(updated.fillna("none", "shape_source"), resellers, answers)
     return enriched.withMetadata("city_shape", {"srid": SRID})
 
 

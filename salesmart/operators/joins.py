@@ -9,6 +9,8 @@ from salesmart.functions.columns import column
 from salesmart.runtime import shuffle_partitions
 
 SALT = "_salt"
+# A key outside the hottest so many has too small a share of the rows to hold up a task.
+MOST_HOT_KEYS = 100_000
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
@@ -59,7 +61,9 @@ def salt_hot_keys(
     repeated, and at most once per shuffle partition.
     """
     needed = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(shuffle_partitions(rows)))
-    hot = rows.groupBy(*on).agg(needed.alias("_salts")).where("_salts > 1")
+    counted = rows.groupBy(*on).agg(needed.alias("_salts"), F.count("*").alias("_rows"))
+    hottest = counted.where("_salts > 1").orderBy(F.desc("_rows"), *on).limit(MOST_HOT_KEYS)
+    hot = F.broadcast(hottest.drop("_rows"))
     salts = F.coalesce("_salts", F.lit(1))
     split = lookup(rows, hot, on).withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))

@@ -1,5 +1,10 @@
 """Fixtures: one Spark session for all tests, and ways to build small tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from pathlib import Path
+from threading import Event
+
 import pytest
 from hypothesis import HealthCheck, settings
 
@@ -30,6 +35,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
             "spark.checkpoint.dir": str(folder / "scratch"),
+            "spark.local.dir": str(folder / "local"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
@@ -72,6 +78,40 @@ def configure(spark):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@pytest.fixture
+def shuffled(spark, configure):
+    """Run an action as if no table were small enough to broadcast: its result and shuffle bytes."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    def watch(done: Event) -> dict[Path, int]:
+        """Spark may remove the files of one job while the action runs the next."""
+        seen = {}
+        while not done.wait(0.1):
+            seen |= sizes()
+        return seen | sizes()
+
+    def run(action):
+        before, done = sizes(), Event()
+        with ThreadPoolExecutor(1) as pool:
+            seen = pool.submit(watch, done)
+            try:
+                result = action()
+            finally:
+                done.set()
+        written = sum(size for file, size in seen.result().items() if file not in before)
+        assert written > 0, "No shuffle files were found"
+        return result, written
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(spark, tmp_path_factory):
     """A folder of small input tables that are as dirty as their rules allow."""

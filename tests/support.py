@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -31,6 +32,11 @@ def sale(order: str | None = "SO1", product: str | None = "1", **values: str | N
     return dict(zip(SALES_COLUMNS, usual)) | values
 
 
+def noise(seed: int, length: int) -> str:
+    """Text that is made up for the test and hardly compresses."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
 def change(change_id: int, entity: str, kind: str, old_key: str | None, row: dict | None = None):
     """A row of the change log, made ``change_id`` minutes after a fixed moment."""
     return {
