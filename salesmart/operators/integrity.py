@@ -76,6 +76,13 @@ def key_usage(child: DataFrame, keys: Iterable[str], *measures: Column) -> DataF
     )
 
 
+def without_parent(usage: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of a ``key_usage`` whose key is in none of the ``parents``, given by key column."""
+    known = parent_keys(parents).distinct().withColumn("_known", F.lit(True))
+    # Spark would move an anti join ahead of the aggregate, where a hot key is still all its rows.
+    return usage.join(known, KEY_PAIR, "left").where(F.col("_known").isNull()).drop("_known")
+
+
 def foreign_key_violations(
     child: DataFrame, parents: Mapping[str, DataFrame], *measures: Column
 ) -> DataFrame:

@@ -9,8 +9,10 @@ from salesmart.functions.columns import any_of, column, money, money_total
 from salesmart.functions.parsing import amount, is_unreadable, long_date, whole_number
 from salesmart.model import Master
 from salesmart.operators.cleaning import retype_columns
+from salesmart.operators.integrity import key_usage, without_parent
 from salesmart.operators.joins import flag_key_in, lookup
 from salesmart.operators.rows import repeat_rows
+from salesmart.operators.sieve import flag_candidates
 from salesmart.runtime import materialize
 
 # The columns that the fact table stores as dates and numbers.
@@ -53,19 +55,28 @@ def own_fault() -> Column:
     return F.when(no_order, "missing_order_number").when(unreadable, "unreadable_value")
 
 
-def _suspect_keys(
-    lines: DataFrame, masters: Mapping[Master, DataFrame], key: list[str]
+def _suspect_keys(lines: DataFrame, masters: Mapping[Master, DataFrame]) -> list[DataFrame]:
+    """The line keys that several rows have, and for each master the keys that it lacks."""
+    parents = {master.key: table for master, table in masters.items()}
+    names = ["sales_order_key", *parents]
+    usage = key_usage(lines, names).where("key_column != 'sales_order_key' OR row_count > 1")
+    suspects = materialize(without_parent(usage, parents) if parents else usage, "suspect-keys")
+    return [
+        suspects.where(F.col("key_column") == name).select(F.col("key_value").alias(name))
+        for name in names
+    ]
+
+
+def _key_faults(
+    variants: DataFrame, masters: Mapping[Master, DataFrame], key: list[str]
 ) -> DataFrame:
-    """The keys of several rows or of a row without a parent, and whether one is ``_orphaned``."""
-    narrow = lines.select(*key, *(m.key for m in masters))
+    """Per key of distinct lines: its ``_variants``, and whether one of them is ``_orphaned``."""
+    narrow = variants.select(*key, *(m.key for m in masters))
     for master, table in masters.items():
         narrow = flag_key_in(narrow, table, master.key, f"_has_{master.key}")
     orphaned = any_of(F.col(m.key).isNotNull() & ~F.col(f"_has_{m.key}") for m in masters)
-    return (
-        narrow.groupBy(*key)
-        .agg(F.bool_or(orphaned).alias("_orphaned"), F.count("*").alias("_rows"))
-        .where("_orphaned OR _rows > 1")
-        .drop("_rows")
+    return narrow.groupBy(*key).agg(
+        F.count("*").alias("_variants"), F.bool_or(orphaned).alias("_orphaned")
     )
 
 
@@ -78,31 +89,30 @@ def screen_lines(
     ``duplicate_key`` (a different line has the same key) and ``unknown_parent``. Keys only have to
     be unique among lines that agree in the ``within`` columns, such as one delivery.
 
-    A first pass reads nothing but keys to find the few that are suspect. One join then sorts the
-    lines by that. Only those and the faulty ones are compared in full; all others pass through.
+    A first pass reads nothing but keys to find the few that are suspect. The lines are then sifted
+    by these where they lie. Only the suspect and the faulty ones are shuffled and compared in full.
     """
     key, columns = [*within, "sales_order_key"], [column(name) for name in raw.columns]
     lines = composite_key(raw)
-    # The suspects grow with the lines, so this join shuffles at every size.
-    suspects = _suspect_keys(lines, masters, key).hint("merge")
-    marked = lookup(lines, suspects, key).drop("sales_order_key").withColumn("_fault", own_fault())
-    marked = materialize(marked, "marked-lines")
-    is_suspect = F.col("_orphaned").isNotNull() | F.col("_fault").isNotNull()
+    sifted = flag_candidates(lines, _suspect_keys(lines, masters), "_suspect")
+    sifted = sifted.drop("sales_order_key").withColumn("_fault", own_fault())
+    sifted = materialize(sifted, "sifted-lines")
+    is_marked = F.col("_suspect") | F.col("_fault").isNotNull()
 
     variants = (
-        composite_key(marked.where(is_suspect))
-        .groupBy("sales_order_key", *columns, "_orphaned", "_fault")
+        composite_key(sifted.where(is_marked))
+        .groupBy("sales_order_key", *columns, "_fault")
         .agg(F.count("*").alias("copies"))
     )
-    variants = materialize(variants, "suspect-lines")
-    rivals = variants.groupBy(*key).agg(F.count("*").alias("_variants"))
+    variants = materialize(variants, "marked-lines")
+    rivals = _key_faults(variants, masters, key)
     reason = F.coalesce(
         "_fault",
         F.when(F.col("_variants") > 1, "duplicate_key"),
         F.when(F.col("_orphaned"), "unknown_parent"),
     )
     examined = lookup(variants, rivals, key).select(*columns, "copies", reason.alias("reason"))
-    clean = marked.where(~is_suspect).select(*columns, F.lit(1).alias("copies"))
+    clean = sifted.where(~is_marked).select(*columns, F.lit(1).alias("copies"))
     return clean.unionByName(examined, allowMissingColumns=True)
 
 

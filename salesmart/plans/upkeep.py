@@ -19,11 +19,18 @@ from salesmart.operators.changes import (
     sales_effects,
     upsert_products,
 )
-from salesmart.operators.enforcement import BANDS, TABLE_KEYS, flag_cascaded, screen_changes
-from salesmart.operators.joins import flag_key_in, with_key_in, without_key_in
+from salesmart.operators.enforcement import (
+    BANDS,
+    PARENT_KEYS,
+    TABLE_KEYS,
+    flag_cascaded,
+    screen_changes,
+)
+from salesmart.operators.joins import flag_key_in, without_key_in
 from salesmart.operators.orders import ORDER_KEY, apply_order_additions, sales_orders
 from salesmart.operators.products import cost_breaks
 from salesmart.operators.rows import stack
+from salesmart.operators.sieve import drop_keys, pick_keys, sift
 from salesmart.plans.stages import CHANGE_LEDGER, DELIVERY_LEDGER
 from salesmart.runtime import concurrently, materialize
 from salesmart.sources import landing
@@ -144,7 +151,9 @@ def _store_lines_and_orders(warehouse: Warehouse, accepted: DataFrame, label: st
     key, stored, orders = "sales_order_key", warehouse["Sales"].read(), warehouse["SalesOrders"]
     effects = materialize(last_effects(sales_effects(accepted), key), "effects")
     written = effects.where("NOT deleted").withColumnRenamed("deleted", "replaced")
-    lines = stack([flag_key_in(stored, effects, key, "replaced"), written], allow_missing=True)
+    gone = (delete_requests(accepted, *parent).drop("change_id") for parent in PARENT_KEYS.items())
+    exposed, _ = sift(stored, effects.select(key), *gone)
+    lines = stack([flag_key_in(exposed, effects, key, "replaced"), written], allow_missing=True)
     moved = flag_cascaded(lines, accepted).where(
         f"replaced OR removed_with IS NOT NULL OR {VERSION} IS NOT NULL"
     )
@@ -152,10 +161,8 @@ def _store_lines_and_orders(warehouse: Warehouse, accepted: DataFrame, label: st
     latest = moved.where("NOT replaced").drop("replaced", VERSION)
     arriving = latest.where("removed_with IS NULL").drop("removed_with")
 
-    def after(rows: DataFrame) -> DataFrame:
-        return without_key_in(rows, moved, key).unionByName(arriving)
-
-    renewed = sales_orders(after(with_key_in(stored, moved, ORDER_KEY)))
+    staying = drop_keys(stored, moved, key)
+    renewed = sales_orders(pick_keys(staying, moved, ORDER_KEY).unionByName(arriving))
     warehouse["CascadedSales"].append(latest.where("removed_with IS NOT NULL"), label)
-    orders.replace(without_key_in(orders.read(), moved, ORDER_KEY).unionByName(renewed), label)
-    warehouse["Sales"].replace(after(stored), label)
+    orders.replace(drop_keys(orders.read(), moved, ORDER_KEY).unionByName(renewed), label)
+    warehouse["Sales"].replace(staying.unionByName(arriving), label)
