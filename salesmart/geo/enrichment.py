@@ -152,7 +152,9 @@ def rescue_resellers(resellers: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """
     added = {"coordinate_source": "string", "place_id": "bigint"}
     resellers = add_missing_columns(with_geo_columns(resellers), added)
-    addressed = resellers.withColumn("_address", F.concat_ws(", ", *PLACE))
+    addressed = resellers.withColumns(
+        {"city_shape": _shape_digest(), "_address": F.concat_ws(", ", *PLACE)}
+    )
     lacks = F.col("latitude").isNull() | F.col("longitude").isNull()
     taken = ("place_id", "latitude", "longitude")
     entry = F.struct(*taken)
@@ -177,11 +179,16 @@ def rescue_resellers(resellers: DataFrame, gazetteer: DataFrame) -> DataFrame:
     values = {name: F.coalesce(rescue[name], name) for name in taken}
     values |= {
         "coordinate_source": source,
-        "city_shape": F.coalesce("city_shape", point_wkt(rescue.longitude, rescue.latitude)),
+        "_point": point_wkt(rescue.longitude, rescue.latitude),
         "shape_source": F.when(gains_shape, "rescued_point").otherwise(F.col("shape_source")),
     }
     rescued = found.withColumns(values).drop("_address", "_near", "_free", "match_level")
-    return rescued.withMetadata("city_shape", {"srid": SRID})
+    return (
+        _restore_shapes(rescued, resellers)
+        .withColumn("city_shape", F.coalesce("city_shape", "_point"))
+        .drop("_point")
+        .withMetadata("city_shape", {"srid": SRID})
+    )
 
 
 def enrich_resellers(table: Table, maps: MapTables, run_id: str, last_pass: int = 2) -> DataFrame:
