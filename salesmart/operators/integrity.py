@@ -87,8 +87,7 @@ def foreign_key_violations(
     child: DataFrame, parents: Mapping[str, DataFrame], *measures: Column
 ) -> DataFrame:
     """The ``key_usage`` of the keys that their parent lacks. ``parents`` go by key column."""
-    known = parent_keys(parents).distinct()
-    return key_usage(child, parents, *measures).join(known, KEY_PAIR, "left_anti")
+    return without_parent(key_usage(child, parents, *measures), parents)
 
 
 def suggest_key_repairs(violations: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from salesmart.functions.parsing import amount
 from salesmart.model import MASTERS
 from salesmart.operators import integrity
 from salesmart.operators.changes import delete_requests
-from salesmart.operators.joins import with_key_in, without_key_in
+from salesmart.operators.joins import lookup, with_key_in, without_key_in
 from salesmart.operators.orders import ORDER_KEY, sales_orders
 from salesmart.operators.products import banded_products, cost_breaks
 from salesmart.operators.rows import stack
@@ -72,7 +72,8 @@ def cascade_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     doomed[ORDER_KEY] = delete_requests(changes, "SalesOrders", ORDER_KEY)
     lines = inputs["reseller_sales"].withColumn("sales_amount", amount("sales_amount"))
     usage = integrity.key_usage(lines, doomed, money_total("sales_amount").alias("total_sales"))
-    affected = with_key_in(usage, integrity.parent_keys(doomed), integrity.KEY_PAIR)
+    # Unlike a semi join, an inner one stays behind the aggregate.
+    affected = lookup(usage, integrity.parent_keys(doomed).distinct(), integrity.KEY_PAIR, "inner")
     return affected.withColumnRenamed("row_count", "line_count")
 
 
