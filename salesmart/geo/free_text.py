@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.geo.geocoding import best_entries
-from salesmart.geo.spelling import near_spellings
+from salesmart.geo.spelling import near_spellings, with_known_ends
 from salesmart.operators.joins import SALT, lookup, salt_hot_keys
 from salesmart.operators.rows import stack
-from salesmart.runtime import materialize
+from salesmart.operators.sieve import sift
+from salesmart.runtime import materialize, shuffle_partitions
 
 # Accented letters, and the plain letters that people type for them.
 ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
@@ -177,20 +178,40 @@ def geocode_free_text(
     texts = materialize(_spelt_out(texts, entries), "texts")
     is_found = F.col("match").isNotNull()
 
-    runs = materialize(_word_runs(texts.where(~is_found), longest), "word-runs")
-    spelt_alike = runs.withColumns({"known": F.col("asked"), "edit_count": F.lit(0)})
-    exact = materialize(_most_likely(spelt_alike, entries), "exact-matches")
-
-    unresolved = runs.join(exact, "text", "left_anti")
-    spellings = near_spellings(unresolved, entries, [], max_edits=2).where(
-        F.col("edit_count") * characters_per_edit <= F.length("asked")
-    )
-    respelt = materialize(lookup(unresolved, spellings, "asked", "inner"), "near-spellings")
-    near = materialize(_most_likely(respelt, entries), "near-matches")
-    cityless = spelt_alike.join(exact.union(near), "text", "left_anti")
-    coarse = _most_likely(cityless, _regions(entries))
-
-    matches = stack([texts.where(is_found), exact, near, coarse]).select(
+    def best_match(runs: DataFrame, spellings: DataFrame, names: DataFrame) -> DataFrame:
+        """Most runs name nothing, and are dropped before they are shuffled."""
+        naming, _ = sift(runs, spellings.select("asked"))
+        respelt = materialize(lookup(naming, spellings, "asked", "inner"), "word-runs")
+        return materialize(_most_likely(respelt, names), "matches")
+
+    def spelt_alike(pending: DataFrame, names: DataFrame) -> DataFrame:
+        spellings = names.selectExpr("known AS asked", "known", "0 AS edit_count").distinct()
+        return best_match(_word_runs(pending, longest), spellings, names)
+
+    def spelt_nearly(pending: DataFrame, edits: int) -> DataFrame:
+        runs = _word_runs(pending, longest)
+        asked = materialize(runs.select("asked").distinct(), "asked-names")
+        if edits > 1:
+            asked = materialize(with_known_ends(asked, entries, edits), "asked-names")
+        spellings = near_spellings(asked, entries, [], edits).where(
+            F.col("edit_count") * characters_per_edit <= F.length("asked")
+        )
+        return best_match(runs, materialize(spellings, "near-spellings"), entries)
+
+    def without(pending: DataFrame, matched: DataFrame) -> DataFrame:
+        rest = pending.join(matched, "text", "left_anti")
+        return materialize(rest.repartition(shuffle_partitions(rest), "text"), "pending-texts")
+
+    pending = texts.where(~is_found).select("text")
+    exact = spelt_alike(pending, entries)
+    pending = without(pending, exact)
+    # Far more names lie within two edits, and none beats one that explains all words with one.
+    close = spelt_nearly(pending, 1).where("match.unmatched_words = 0")
+    pending = without(pending, close)
+    near = spelt_nearly(pending, 2)
+    coarse = spelt_alike(without(pending, near), _regions(entries))
+
+    matches = stack([texts.where(is_found), exact, close, near, coarse]).select(
         F.col("text").alias(text),
         F.get(F.lit(list(_LEVELS)), "match.level").alias("match_level"),
         "match.entry.place_id",

@@ -10,7 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import with_key_in
+
 LONGEST_SHORT_NAME = 24
+# So many characters at each end of a text decide whether it is worth a full comparison.
+END_LENGTH = 8
 
 
 def _deletion_keys(names: DataFrame, name: str, edits: int) -> DataFrame:
@@ -40,6 +44,27 @@ def _piece_keys(names: DataFrame, name: str, edits: int, slack: int) -> DataFram
     )
 
 
+def with_known_ends(asked: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
+    """The distinct ``asked`` texts that begin nearly like a ``known`` name and end nearly like one.
+
+    Names within the distance share a deletion key at either end, so none with ``near_spellings`` is
+    lost. Ends are short and repeat, which makes this a cheap way to drop texts that are no names.
+    """
+
+    def ends(names: DataFrame, name: str) -> DataFrame:
+        both = F.array(*(cut(name, F.lit(END_LENGTH)) for cut in (F.left, F.right)))
+        return names.select(name).distinct().select(name, F.posexplode(both).alias("side", "end"))
+
+    def keys(of_ends: DataFrame) -> DataFrame:
+        return _deletion_keys(of_ends.select("side", "end").distinct(), "end", max_edits)
+
+    asked_ends = ends(asked, "asked")
+    known_keys = keys(ends(known, "known")).select("side", "key").distinct()
+    fitting = keys(asked_ends).join(known_keys.hint("merge"), ["side", "key"], "left_semi")
+    fits = with_key_in(asked_ends, fitting, ["side", "end"]).groupBy("asked").count()
+    return fits.where("count = 2").select("asked")
+
+
 def near_spellings(
     asked: DataFrame, known: DataFrame, within: Sequence[str], max_edits: int
 ) -> DataFrame:
