@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import any_of, column
 from salesmart.operators.joins import with_key_in, without_key_in
 from salesmart.operators.rows import stack
+from salesmart.operators.sieve import drop_keys, pick_keys
 from salesmart.sources import folders
 from salesmart.sources.warehouse import Table
 
@@ -79,8 +80,8 @@ class MergedTable:
         if not later:
             return base
         batches = self.table.read(later)
-        touched = stack([with_key_in(base, batches, self.keys), batches], allow_missing=True)
-        return without_key_in(base, batches, self.keys).unionByName(self.combine(touched))
+        touched = stack([pick_keys(base, batches, *self.keys), batches], allow_missing=True)
+        return drop_keys(base, batches, *self.keys).unionByName(self.combine(touched))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The combined rows under the keys that occur in ``wanted``."""
