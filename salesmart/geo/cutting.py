@@ -15,14 +15,23 @@ from pyspark.sql import functions as F
 from salesmart.geo import grid
 from salesmart.geo.grid import CELL
 from salesmart.geo.regions import STRIPS, Regions
-from salesmart.runtime import shuffle_partitions
+from salesmart.runtime import materialize, shuffle_partitions
+
+# SQL: the piece between two consecutive stops ``a`` and ``b`` of an edge, and all such stops.
+_PIECE = (
+    "if(a.y = b.y, least(a.x, b.x), a.x) AS x1",
+    "a.y AS y1",
+    "if(a.y = b.y, greatest(a.x, b.x), b.x) AS x2",
+    "b.y AS y2",
+)
+_STARTS_AND_ENDS = "slice(stops, 1, size(stops) - 1), slice(stops, 2, size(stops) - 1)"
 
 
 def cut_edges(regions: Regions) -> DataFrame:
     """The pieces ``x1, y1, x2, y2`` of each region's edges, with its ``shape`` and ``STRIPS``."""
     owned = regions.rows.selectExpr("shape", *STRIPS, "explode(edges) AS edge")
     edges = owned.select("shape", "edge").repartition(shuffle_partitions(owned), "shape", "edge")
-    boxed = edges.distinct().select(
+    boxed = materialize(edges.distinct(), "edges").select(
         "*",
         grid.edge_level(F.col("edge")).alias("level"),
         F.expr("least(edge.x1, edge.x2) AS min_x"),
@@ -33,32 +42,94 @@ def cut_edges(regions: Regions) -> DataFrame:
     levels = grid.levels_in(regions.edge_levels)
     corners = boxed.selectExpr("shape", "stack(2, edge.x1, edge.y1, edge.x2, edge.y2) AS (x, y)")
     marked = corners.union(_crossings(boxed, levels)).distinct()
-
-    first, last = (f"array(struct(0L AS along, edge.x{n} AS x, edge.y{n} AS y))" for n in "12")
-    starts, ends = "slice(stops, 1, size(stops) - 1)", "slice(stops, 2, size(stops) - 1)"
     return (
         owned.join(_stops(boxed, marked, levels), ["shape", "edge"], "left")
-        .withColumn("stops", F.expr(f"concat({first}, coalesce(stops, array()), {last})"))
-        .selectExpr("shape", *STRIPS, f"inline(arrays_zip({starts}, {ends})) AS (a, b)")
-        .selectExpr(
-            "shape",
-            *STRIPS,
-            "if(a.y = b.y, least(a.x, b.x), a.x) AS x1",
-            "a.y AS y1",
-            "if(a.y = b.y, greatest(a.x, b.x), b.x) AS x2",
-            "b.y AS y2",
-        )
+        .withColumn("stops", F.expr(_with_ends("coalesce(stops, array())")))
+        .selectExpr("shape", *STRIPS, f"inline(arrays_zip({_STARTS_AND_ENDS})) AS (a, b)")
+        .selectExpr("shape", *STRIPS, *_PIECE)
     )
 
 
+def cut_within_rows(shapes: DataFrame) -> DataFrame:
+    """``cut_edges`` for rows that hold all ``regions`` of a small shape, each with its ``edges``.
+
+    Adds ``pieces``, one array for each region. The work is quadratic in a row's number of edges.
+    """
+    edges = "flatten(regions.edges)"
+    corners = (f"transform(edges, e -> struct(e.x{n} AS x, e.y{n} AS y))" for n in "12")
+    crossed = f"filter(slice(edges, at + 2, size(edges)), b -> {_cross()})"
+    points = f"transform({crossed}, b -> struct({_crossing('x')}, {_crossing('y')}))"
+    marked = f"concat({', '.join(corners)}, flatten(transform(edges, (a, at) -> {points})))"
+
+    passed = f"filter(marked, p -> {_passes('p.x', 'p.y')})"
+    stops = f"transform({passed}, p -> struct({_along('p.x', 'p.y')} AS along, p.x AS x, p.y AS y))"
+    paths = f"transform(own, edge -> {_with_ends(f'sort_array(array_distinct({stops}))')})"
+    cut = f"zip_with({_STARTS_AND_ENDS}, (a, b) -> struct({', '.join(_PIECE)}))"
+    pieces = f"transform(regions.edges, own -> flatten(transform({paths}, stops -> {cut})))"
+    for name, value in {"edges": edges, "marked": marked, "pieces": pieces}.items():
+        # As a plain column, the optimizer would compute it anew for each element that uses it.
+        shapes = shapes.withColumn(name, F.explode(F.array(F.expr(value))))
+    return shapes.drop("edges", "marked")
+
+
+def _with_ends(stops: str) -> str:
+    """SQL: the stops of an ``edge`` from its start to its end."""
+    first, last = (f"array(struct(0L AS along, edge.x{n} AS x, edge.y{n} AS y))" for n in "12")
+    return f"concat({first}, {stops}, {last})"
+
+
 def _side(edge: str, x: str, y: str) -> str:
     """SQL: positive if the point lies left of the edge, 0 if on its line."""
     across, up = f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
     return f"({across} * ({y} - {edge}.y1) - {up} * ({x} - {edge}.x1))"
 
 
+def _cross() -> str:
+    """SQL: whether the edges ``a`` and ``b`` cross between their ends."""
+    a1, a2 = (_side("b", f"a.x{end}", f"a.y{end}") for end in "12")
+    b1, b2 = (_side("a", f"b.x{end}", f"b.y{end}") for end in "12")
+    straddle = f"sign({a1}) * sign({a2}) < 0 AND sign({b1}) * sign({b2}) < 0"
+    return f"a.y1 < b.y2 AND b.y1 < a.y2 AND {straddle}"
+
+
+def _crossing(axis: str) -> str:
+    """SQL: a coordinate of the grid point nearest to where ``a`` and ``b`` cross; halves round up.
+
+    The line of ``b`` divides ``a`` in the ratio ``before`` to ``after``.
+    """
+    sides = (_side("b", f"a.x{end}", f"a.y{end}") for end in "12")
+    before, after = (f"CAST(abs({side}) AS decimal(19))" for side in sides)
+    start, end, whole = f"a.{axis}1", f"a.{axis}2", f"({before} + {after})"
+    span = f"CAST(abs({end} - {start}) AS decimal(11))"
+    travelled = f"{span} * if({start} < {end}, {before}, {after})"
+    rounded = f"least({start}, {end}) + (2 * {travelled} + {whole}) DIV (2 * {whole})"
+    # If it could be null, the optimizer would test that on all pairs, parallel ones included.
+    return f"coalesce({rounded}, 0) AS {axis}"
+
+
+def _along(x: str, y: str) -> str:
+    """SQL: a number that grows with a point's distance from the start of the ``edge``."""
+    return f"(abs({x} - edge.x1) + {y} - edge.y1)"
+
+
+def _passes(x: str, y: str) -> str:
+    """SQL: whether the ``edge`` passes the unit square of a point other than its ends.
+
+    Of its four corners, a point's square holds only the lower left one, as rounding halves up does.
+    """
+    side, along, length = _side("edge", x, y), _along(x, y), _along("edge.x2", "edge.y2")
+    slope = "(edge.x2 - edge.x1 - edge.y2 + edge.y1)"
+    through_square = f"abs({side}) <= ({length} - 1) DIV 2"
+    through_corner = f"{slope} % 2 = 0 AND {side} = {slope} DIV 2"
+    return (
+        f"{y} >= edge.y1 AND {y} <= edge.y2"
+        f" AND {x} >= least(edge.x1, edge.x2) AND {x} <= greatest(edge.x1, edge.x2)"
+        f" AND {along} > 0 AND {along} < {length} AND ({through_square} OR {through_corner})"
+    )
+
+
 def _crossings(boxed: DataFrame, levels: Column) -> DataFrame:
-    """The grid point ``x``, ``y`` nearest to each crossing of two edges; halves round up.
+    """The grid point ``x``, ``y`` nearest to each crossing of two edges.
 
     An edge lives in the cells of its own level of the grid, and visits those of all coarser levels
     that are in use. So a short and a long edge meet where the long one lives.
@@ -70,46 +141,17 @@ def _crossings(boxed: DataFrame, levels: Column) -> DataFrame:
     )
     visitors = grid.box_cells(visiting).selectExpr("shape", *CELL, "edge AS a")
     residents = grid.box_cells(boxed).selectExpr("shape", *CELL, "edge AS b")
-    a1, a2 = (_side("b", f"a.x{end}", f"a.y{end}") for end in "12")
-    b1, b2 = (_side("a", f"b.x{end}", f"b.y{end}") for end in "12")
-
-    def nearest(axis: str) -> str:
-        """The line of ``b`` divides ``a`` in the ratio ``before`` to ``after``."""
-        start, end, whole = f"a.{axis}1", f"a.{axis}2", "(before + after)"
-        span = f"CAST(abs({end} - {start}) AS decimal(11))"
-        travelled = f"{span} * if({start} < {end}, before, after)"
-        rounded = f"least({start}, {end}) + (2 * {travelled} + {whole}) DIV (2 * {whole})"
-        # If it could be null, the optimizer would test that on all pairs, parallel ones included.
-        return f"coalesce({rounded}, 0) AS {axis}"
-
-    return (
-        visitors.join(residents, ["shape", *CELL])
-        .where("a.y1 < b.y2 AND b.y1 < a.y2")
-        .where(f"sign({a1}) * sign({a2}) < 0 AND sign({b1}) * sign({b2}) < 0")
-        .selectExpr(
-            "*",
-            f"CAST(abs({a1}) AS decimal(19)) AS before",
-            f"CAST(abs({a2}) AS decimal(19)) AS after",
-        )
-        .selectExpr("shape", nearest("x"), nearest("y"))
-    )
+    pairs = visitors.join(residents, ["shape", *CELL])
+    return pairs.where(_cross()).selectExpr("shape", _crossing("x"), _crossing("y"))
 
 
 def _stops(boxed: DataFrame, marked: DataFrame, levels: Column) -> DataFrame:
-    """Per edge that passes marked points between its ends, these ``stops`` in order.
-
-    Of its four corners, a point's square holds only the lower left one, as rounding halves up does.
-    """
-    side = _side("edge", "x", "y")
-    length, slope = "(max_x - min_x + max_y - min_y)", "(edge.x2 - edge.x1 - max_y + min_y)"
-    through_square = f"abs({side}) <= ({length} - 1) DIV 2"
-    through_corner = f"{slope} % 2 = 0 AND {side} = {slope} DIV 2"
+    """Per edge that passes marked points between its ends, these ``stops`` in order."""
     return (
         grid.point_cells(marked, levels)
         .join(grid.box_cells(boxed), ["shape", *CELL])
-        .where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y")
-        .withColumn("along", F.expr("abs(x - edge.x1) + y - edge.y1"))
-        .where(f"along > 0 AND along < {length} AND ({through_square} OR {through_corner})")
+        .where(_passes("x", "y"))
+        .withColumn("along", F.expr(_along("x", "y")))
         .groupBy("shape", "edge")
         .agg(F.sort_array(F.collect_list(F.struct("along", "x", "y"))).alias("stops"))
     )

@@ -4,8 +4,9 @@
 2. The middle of every piece is tested against the regions around it, once for each side.
 3. Pieces with the shape on exactly one side are its outline. Shared borders and overlaps vanish.
 
-All of this is spread by cell and edge, not by shape, so a metropolis takes as many tasks as it
-needs. Only a finished outline is gathered, since it has to become one value of text.
+For a large shape all of this is spread by cell and edge, so a metropolis takes as many tasks as it
+needs. Only a finished outline is gathered, since it has to become one value of text. A small shape
+needs no grid: its edges are gathered first, and go through the same steps without another shuffle.
 """
 
 from collections.abc import Sequence
@@ -16,16 +17,20 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import fingerprint
 from salesmart.geo import grid
-from salesmart.geo.cutting import cut_edges
+from salesmart.geo.cutting import cut_edges, cut_within_rows
 from salesmart.geo.grid import CELL, EDGE
 from salesmart.geo.outline import shape_of
 from salesmart.geo.regions import Regions
 from salesmart.operators.joins import lookup
+from salesmart.operators.rows import stack
+from salesmart.operators.sieve import flag_candidates
 from salesmart.runtime import materialize, materialize_result, release, shuffle_partitions
 
 # More regions of one size on one spot than this are merged a few at a time first.
 PILE_LIMIT = 48
 PILE_GROUP = 6
+# In a shape of at most this many edges, every edge is simply tried against every other.
+SMALL_SHAPE_EDGES = 256
 
 
 def dissolve_polygons(
@@ -77,28 +82,63 @@ def outline_pieces(regions: Regions) -> DataFrame:
         f"if(if(y1 = y2, near, far), {forward}, {backward}) AS {forward}"
         for forward, backward in zip(EDGE, backwards)
     )
-    return _covered_sides(regions).where("near != far").selectExpr("shape", *directed)
+    sides = stack(map(_covered_sides, _level_pieces(regions)))
+    return sides.where("near != far").selectExpr("shape", *directed)
 
 
-def _covered_sides(regions: Regions) -> DataFrame:
+def _level_pieces(regions: Regions) -> list[DataFrame]:
+    """Each piece's middle with the pieces at its height, as from ``Regions.edges_level_with``.
+
+    There is one table for the small shapes, and one for the large ones if there are any.
+    """
+    rows = regions.rows.dropna(subset=["shape", "edges"])
+    sizes = rows.groupBy("shape").agg(F.sum(F.size("edges")).alias("size"))
+    large = materialize(sizes.where(F.col("size") > SMALL_SHAPE_EDGES), "large-shapes")
+    if large.isEmpty():
+        return [_level_within_rows(rows)]
+    # A small shape that is flagged by chance gets the same outline on the grid.
+    rows = materialize(flag_candidates(rows, [large.select("shape")], "large"), "sized-regions")
+    on_grid = _level_on_grid(Regions.of(rows.where("large"), regions.same))
+    return [_level_within_rows(rows.where("NOT large")), on_grid]
+
+
+def _with_middles(pieces: DataFrame) -> DataFrame:
+    return pieces.selectExpr("*", "shiftright(x1 + x2, 1) AS x", "shiftright(y1 + y2, 1) AS y")
+
+
+def _level_on_grid(regions: Regions) -> DataFrame:
+    pieces = materialize(cut_edges(regions), "pieces")
+    spread = pieces.select("shape", *EDGE).repartition(shuffle_partitions(pieces), "shape", *EDGE)
+    return regions.edges_level_with(_with_middles(spread.distinct()), ["weight"], pieces)
+
+
+def _level_within_rows(rows: DataFrame) -> DataFrame:
+    region = F.struct("region_id", "weight", "min_x", "max_x", "min_y", "max_y", "edges")
+    return (
+        rows.repartition(shuffle_partitions(rows), "shape")
+        .groupBy("shape")
+        .agg(F.collect_list(region).alias("regions"))
+        .transform(cut_within_rows)
+        .selectExpr("*", "inline(array_distinct(flatten(pieces)))")
+        .transform(_with_middles)
+        .selectExpr("*", "posexplode(regions) AS (at, r)")
+        .where("x BETWEEN r.min_x AND r.max_x AND y BETWEEN r.min_y AND r.max_y")
+        .selectExpr("*", "r.region_id", "r.weight", "inline(pieces[at]) AS (ex1, ey1, ex2, ey2)")
+        .where("y BETWEEN ey1 AND ey2")
+    )
+
+
+def _covered_sides(pairs: DataFrame) -> DataFrame:
     """Per piece of an edge, whether the shape covers its ``near`` side and its ``far`` side.
 
     The near side is the right one, or the upper one of a level piece. It lies in a region if a ray
     from the middle to the right crosses an odd number of the region's other pieces. Each time that
     the region has the piece itself flips the answer for the far side.
     """
-    pieces = materialize(cut_edges(regions), "pieces")
-    middles = (
-        pieces.select("shape", *EDGE)
-        .repartition(shuffle_partitions(pieces), "shape", *EDGE)
-        .distinct()
-        .selectExpr("*", "shiftright(x1 + x2, 1) AS x", "shiftright(y1 + y2, 1) AS y")
-    )
     start, end = (f"((ex2 - ex1) * (y{n} - ey1) - (ey2 - ey1) * (x{n} - ex1))" for n in "12")
     itself = " AND ".join(f"{name} = e{name}" for name in EDGE)
     return (
-        regions.edges_level_with(middles, ["weight"], pieces)
-        .where(f"x <= greatest(ex1, ex2) AND (y < ey2 AND {start} > -{end} OR {itself})")
+        pairs.where(f"x <= greatest(ex1, ex2) AND (y < ey2 AND {start} > -{end} OR {itself})")
         .groupBy("shape", *EDGE, "region_id", "weight")
         .agg(F.expr(f"count_if(NOT ({itself})) % 2 AS near"), F.expr("count(*) % 2 AS far"))
         .groupBy("shape", *EDGE)

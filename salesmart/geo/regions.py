@@ -51,8 +51,11 @@ class Regions:
             f"1 + {STRIP_EDGES} * {rise} DIV greatest(size(edges), 1) AS strip_height",
         )
         level = grid.level_of(F.expr("greatest(max_x - min_x, max_y - min_y)"))
-        rows = materialize(measured.withColumn("level", level), "regions")
+        return cls.of(materialize(measured.withColumn("level", level), "regions"), same)
 
+    @classmethod
+    def of(cls, rows: DataFrame, same: Sequence[str]) -> "Regions":
+        """The regions in some or all of the rows that ``index`` has stored."""
         edge_bits = F.aggregate(
             "edges",
             F.lit(0).cast("bigint"),
