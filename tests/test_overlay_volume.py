@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from salesmart.geo import dissolve, repair
+from salesmart.geo import comparison, dissolve, repair
 from tests.support import rows_of, way
 from tests.test_dissolve import CASES, RINGS
 
@@ -43,3 +43,10 @@ def test_closing_gaps_in_small_shapes_shuffles_little(table, shuffled):
     found, size = shuffled(lambda: repair.repair_shapes(relations).collect())
     assert [(row.gaps_bridged, row.part_count) for row in found] == [(1, 1)] * SHAPES
     assert size < BYTES_PER_EDGE * SHAPES * CORNERS
+
+
+def test_comparing_small_shapes_shuffles_little(frame, shuffled):
+    rings = frame(RINGS, *((str(n), way(*circle(n / 3))["points"]) for n in range(SHAPES)))
+    found, size = shuffled(lambda: comparison.compare_shapes(rings, rings, ["name"]).collect())
+    assert [row.agreement for row in found] == [1] * SHAPES
+    assert size < BYTES_PER_EDGE * SHAPES * CORNERS * 3
