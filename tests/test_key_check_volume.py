@@ -16,3 +16,7 @@ def assert_lines_are_counted_first(spark, capsys, job):
 @pytest.mark.parametrize("job", [integrity.foreign_key_violations, integrity.cascade_delete_impact])
 def test_lines_are_counted_before_they_meet_small_masters(spark, capsys, job):
     assert_lines_are_counted_first(spark, capsys, job)
+
+
+def test_lines_are_counted_before_their_keys_are_repaired(spark, capsys):
+    assert_lines_are_counted_first(spark, capsys, integrity.repairable_keys)
