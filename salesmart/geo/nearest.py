@@ -12,6 +12,7 @@ from salesmart.functions.addresses import distance_km
 from salesmart.functions.columns import add_up
 from salesmart.operators.joins import lookup
 from salesmart.operators.rows import stack
+from salesmart.operators.sieve import sift
 from salesmart.runtime import materialize, materialize_result, shuffle_partitions
 
 # Each level has cells a quarter as wide as the one before, down to about 12 m.
@@ -37,24 +38,34 @@ def _cell(level: int) -> Column:
     return ((side + x) * side + y) * side + z
 
 
-def _tree(rows: DataFrame) -> DataFrame:
-    """Every occupied ``cell`` with its ``level``, its ``parent``, its ``size`` and its box."""
-    path = F.array(*map(_cell, range(LEVELS + 1)))
+def _box() -> Column:
+    """Aggregate: the box around the rows."""
     ends = (
         end(f"_{axis}").alias(f"{end.__name__}_{axis}") for axis in _AXES for end in (F.min, F.max)
     )
+    return F.struct(*ends)
+
+
+def _tree(rows: DataFrame) -> DataFrame:
+    """Every occupied ``cell`` with its ``level``, its ``parent``, its ``size`` and its box."""
+    path = F.array(*map(_cell, range(LEVELS + 1)))
     return materialize(
         rows.withColumn("path", path)
         .select("*", F.posexplode("path").alias("level", "cell"))
         .groupBy("level", "cell", F.get("path", F.col("level") - 1).alias("parent"))
-        .agg(F.count("*").alias("size"), F.struct(*ends).alias("box")),
+        .agg(F.count("*").alias("size"), _box().alias("box")),
         "cells",
     )
 
 
+def _inner_areas(points: DataFrame, outer_areas: DataFrame, level: int) -> DataFrame:
+    """The occupied cells of a level, at least in each ``outer_area``, with their box ``here``."""
+    inside, _ = sift(points.withColumn("outer_area", _cell(level - 1)), outer_areas)
+    return inside.groupBy("outer_area", _cell(level).alias("area")).agg(_box().alias("here"))
+
+
 def _shortlists(points: DataFrame, sites: DataFrame, sites_per_point: int) -> DataFrame:
     """Cells, as ``area``, that hold every point once, each with the ``sites`` worth measuring."""
-    areas = _tree(points).toDF("level", "area", "outer_area", "points", "here")
     cells = _tree(sites).toDF("level", "cell", "outer_cell", "size", "there")
     gaps = [
         (F.expr(f"there.min_{a} - here.max_{a}"), F.expr(f"here.min_{a} - there.max_{a}"))
@@ -62,17 +73,21 @@ def _shortlists(points: DataFrame, sites: DataFrame, sites_per_point: int) -> Da
     ]
     least = F.sqrt(add_up(F.greatest(ahead, behind, F.lit(0)) ** 2 for ahead, behind in gaps))
     most = F.sqrt(add_up(F.least(ahead, behind) ** 2 for ahead, behind in gaps))
-    of_area = Window.partitionBy("area")
+    of_area = Window.partitionBy("outer_area", "area")
+    excess = F.col("least") - F.min("most").over(of_area)
 
-    settled, open_pairs = [], areas.where("level = 0").selectExpr("area", "area AS cell")
+    settled, open_pairs = [], cells.where("level = 0").selectExpr("cell AS area", "cell")
     for level in range(1, LEVELS + 1):
         few = F.sum("size").over(of_area) <= sites_per_point
+        outer = open_pairs.toDF("outer_area", "outer_cell")
+        areas = _inner_areas(points, outer.select("outer_area"), level)
+        # Merging makes the many pairs in the task that prunes them, so they are never shuffled.
         pairs = materialize(
-            open_pairs.toDF("outer_area", "outer_cell")
-            .join(areas.where(F.col("level") == level), "outer_area")
-            .repartition(shuffle_partitions(points), "area")
-            .join(cells.where(F.col("level") == level), "outer_cell")
-            .select("area", "cell", "size", (least - F.min(most).over(of_area)).alias("excess"))
+            outer.join(cells.where(F.col("level") == level), "outer_cell")
+            .repartition(shuffle_partitions(points), "outer_area")
+            .join(areas.hint("merge"), "outer_area")
+            .select("outer_area", "area", "cell", "size", least.alias("least"), most.alias("most"))
+            .select("outer_area", "area", "cell", "size", excess.alias("excess"))
             .where(F.col("excess") <= _ROUNDING)
             .select("area", "cell", (few | F.lit(level == LEVELS)).alias("settled")),
             "cell-pairs",
@@ -109,10 +124,9 @@ def nearest_sites(
         distance = distance_km(site, F.struct(*_POSITION))
         return F.struct(distance.alias("distance_km"), site[key].alias(key))
 
-    found = (
-        placed.where(searched)
-        .withColumn("area", F.explode(F.array(*map(_cell, range(1, LEVELS + 1)))))
-        .transform(lookup, shortlists, "area", "inner")
-        .select(*points.columns, F.inline(F.array(F.array_min(F.transform("sites", measured)))))
+    areas = F.explode(F.array(*map(_cell, range(1, LEVELS + 1))))
+    listed, _ = sift(placed.where(searched).withColumn("area", areas), shortlists.select("area"))
+    found = lookup(listed, shortlists, "area", "inner").select(
+        *points.columns, F.inline(F.array(F.array_min(F.transform("sites", measured))))
     )
     return stack([found, placed.where(~searched).select(*points.columns)], allow_missing=True)
