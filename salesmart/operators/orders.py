@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import money
 from salesmart.functions.parsing import whole_number
+from salesmart.operators.sieve import drop_keys, pick_keys
 
 ORDER_KEY = "sales_order_number"
 ORDER_VALUES = [
@@ -81,8 +82,8 @@ def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 def apply_order_additions(orders: DataFrame, added: DataFrame) -> DataFrame:
     """Merge the summary of new lines into a summary. Orders without new lines pass unchanged."""
-    touched = orders.join(added, ORDER_KEY, "left_semi").unionByName(added)
-    return orders.join(added, ORDER_KEY, "left_anti").unionByName(combine_orders(touched))
+    touched = pick_keys(orders, added, ORDER_KEY).unionByName(added)
+    return drop_keys(orders, added, ORDER_KEY).unionByName(combine_orders(touched))
 
 
 def margin_reconciliation(lines: DataFrame) -> DataFrame:
