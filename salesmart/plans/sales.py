@@ -71,7 +71,9 @@ def sales_star_table(
     inputs = Inputs(spark, data_dir)
     star = sales_star(all_lines(inputs), inputs.masters())
     table = Warehouse(spark, output_dir)["SalesStar"]
-    return table.replace(star, partition_by=["quarter_name"]).select(*star.columns)
+    # A task sorts all that it writes by quarter, so size the tasks by the wide rows, not the input.
+    balanced = star.hint("rebalance", "order_date")
+    return table.replace(balanced, partition_by=["quarter_name"]).select(*star.columns)
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
