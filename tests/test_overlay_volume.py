@@ -50,3 +50,11 @@ def test_comparing_small_shapes_shuffles_little(frame, shuffled):
     found, size = shuffled(lambda: comparison.compare_shapes(rings, rings, ["name"]).collect())
     assert [row.agreement for row in found] == [1] * SHAPES
     assert size < BYTES_PER_EDGE * SHAPES * CORNERS * 3
+
+
+def test_merging_small_shapes_shuffles_little(frame, shuffled):
+    rows = ((str(n), way(*circle(n / 3, y))["points"]) for n in range(SHAPES) for y in (0, 0.05))
+    rings = frame(RINGS, *rows)
+    found, size = shuffled(lambda: dissolve.dissolve_polygons(rings, ["name"]).collect())
+    assert [(row.ring_count, row.part_count) for row in found] == [(2, 1)] * SHAPES
+    assert size < BYTES_PER_EDGE * SHAPES * CORNERS * 2
