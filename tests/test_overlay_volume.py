@@ -6,7 +6,7 @@ import random
 import pytest
 
 from salesmart.geo import comparison, dissolve, repair
-from tests.support import rows_of, way
+from tests.support import rows_of, square, way
 from tests.test_dissolve import CASES, RINGS
 
 SHAPES, CORNERS = 200, 40
@@ -58,3 +58,11 @@ def test_merging_small_shapes_shuffles_little(frame, shuffled):
     found, size = shuffled(lambda: dissolve.dissolve_polygons(rings, ["name"]).collect())
     assert [(row.ring_count, row.part_count) for row in found] == [(2, 1)] * SHAPES
     assert size < BYTES_PER_EDGE * SHAPES * CORNERS * 2
+
+
+def test_cutting_holes_in_small_shapes_shuffles_little(table, shuffled):
+    ways = ([way(*circle(x)), way(*square(x, 0, 0.01), role="inner")] for x in range(-100, 100))
+    rows = [{"relation_id": n, "members": members} for n, members in enumerate(ways)]
+    found, size = shuffled(lambda: repair.repair_shapes(table("map_relations", *rows)).collect())
+    assert [(row.part_count, row.hole_count) for row in found] == [(1, 1)] * len(rows)
+    assert size < BYTES_PER_EDGE * len(rows) * CORNERS
