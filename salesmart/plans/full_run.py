@@ -18,9 +18,9 @@ from salesmart.operators.cleaning import conform_columns
 from salesmart.operators.rows import stack
 from salesmart.operators.targets import target_attainment, type_targets
 from salesmart.plans import stages
-from salesmart.runtime import concurrently, scratch_scope
+from salesmart.runtime import concurrently, parquet_codec, scratch_scope
 from salesmart.sources import catalog, landing
-from salesmart.sources.exports import export_tables, read_export
+from salesmart.sources.exports import GZIP, export_tables, read_export
 from salesmart.sources.folders import list_names
 from salesmart.sources.warehouse import Warehouse
 
@@ -33,6 +33,8 @@ TABLES = (
     landing.DEFECTS,
 )
 STAGES = ("import", "model", "export")
+# A run stores every sales line five times between its file and the export, so density pays.
+PARQUET_CODEC = "zstd"
 
 
 @dataclass
@@ -44,7 +46,7 @@ class WarehouseRun:
     options, and everything it stores is labelled with that name. Starting it again therefore skips
     what is stored, and changed files start a new run. Without ``maps`` the resellers are not
     enriched. ``file_headers`` exports the modelled columns under names like those in the delivered
-    files.
+    files. The exported JSON and CSV files are gzipped unless ``compression`` is ``none``.
     """
 
     spark: SparkSession
@@ -58,6 +60,7 @@ class WarehouseRun:
     deliveries: bool = False
     multiline: bool = False
     file_headers: bool = False
+    compression: str = GZIP
 
     def __post_init__(self):
         find = landing.delivered_files if self.deliveries else landing.files_in
@@ -71,7 +74,7 @@ class WarehouseRun:
         """Run the stages up to ``last_stage``. After the export, return a summary row per table."""
         steps = (self._import_files, self._model_tables, self._export)
         for step in steps[: STAGES.index(last_stage) + 1]:
-            with scratch_scope(self.spark):
+            with scratch_scope(self.spark), parquet_codec(PARQUET_CODEC):
                 result = step()
         return result
 
@@ -171,12 +174,12 @@ class WarehouseRun:
         """The summary, labelled with the versions it describes, marks the stage as finished."""
         catalog.publish_tables(self.warehouse, self.schema, TABLES)
         summary = self.landed["ExportSummary"]
-        state = f"{self._versions(*TABLES)}.{self.file_headers:d}"
+        state = f"{self._versions(*TABLES)}.{self.file_headers:d}.{self.compression}"
         exports = [commit.label.split("_")[0] for commit in summary.commits()]
         if exports[-1:] != [state]:
             tables = {name: catalog.scan_table(self.spark, self.schema, name) for name in TABLES}
             named = {name: self._as_exported(name, table) for name, table in tables.items()}
-            export_tables(self.spark, named, self.export_dir, self.delimiter)
+            export_tables(self.spark, named, self.export_dir, self.delimiter, self.compression)
             rows = stack(self._summarize(name, table) for name, table in tables.items())
             summary.replace(rows, f"{state}_{len(exports)}")
         return summary.read()

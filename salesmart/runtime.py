@@ -29,6 +29,7 @@ _PARQUET_OPTIONS = {
 _SHAPE_OPTIONS = {"parquet.dictionary.page.size": str(64 << 20)}
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_codec_options: ContextVar[dict[str, str]] = ContextVar("codec_options")
 _folder_of_copy: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -72,10 +73,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove_copy(spark, folder)
 
 
+@contextmanager
+def parquet_codec(codec: str) -> Iterator[None]:
+    """Compress the Parquet files that are written within the block with this codec."""
+    token = _codec_options.set({"compression": codec})
+    try:
+        yield
+    finally:
+        _codec_options.reset(token)
+
+
 def parquet_options(df: DataFrame) -> dict[str, str]:
     """The options to write a table with. A column of shapes is known by its ``srid``."""
     has_shapes = any("srid" in field.metadata for field in df.schema)
-    return _PARQUET_OPTIONS | (_SHAPE_OPTIONS if has_shapes else {})
+    return _PARQUET_OPTIONS | (_SHAPE_OPTIONS if has_shapes else {}) | _codec_options.get({})
 
 
 def scoped_folder(spark: SparkSession, purpose: str) -> str:

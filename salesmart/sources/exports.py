@@ -22,6 +22,8 @@ from salesmart.sources.folders import exists, list_names, literal, move
 from salesmart.sources.inputs import literal_table
 
 FORMATS = ("parquet", "json", "csv")
+# For JSON and CSV. Readers know a compressed file by its name, such as ``part-0.json.gz``.
+COMPRESSIONS = PLAIN, GZIP = "none", "gzip"
 INCOMING, REPLACED = "_incoming", "_replaced"
 
 # Quotes are doubled instead of escaped by a backslash, and padding is data.
@@ -57,16 +59,16 @@ def export_parquet(df: DataFrame, path: str) -> None:
         df.write.options(**parquet_options(df)).parquet(incoming)
 
 
-def export_json(df: DataFrame, path: str) -> None:
+def export_json(df: DataFrame, path: str, compression: str = PLAIN) -> None:
     """Write one JSON object per line, with null fields kept and dates as ISO text."""
     with _replacing(df.sparkSession, path) as incoming:
-        df.write.json(incoming, ignoreNullFields=False)
+        df.write.json(incoming, ignoreNullFields=False, compression=compression)
 
 
-def export_csv(df: DataFrame, path: str, delimiter: str = ",") -> None:
+def export_csv(df: DataFrame, path: str, delimiter: str = ",", compression: str = PLAIN) -> None:
     """Write delimited text with a header in every file, also for an empty table."""
     with _replacing(df.sparkSession, path) as incoming:
-        df.write.csv(incoming, sep=delimiter, **_CSV_OPTIONS)
+        df.write.csv(incoming, sep=delimiter, compression=compression, **_CSV_OPTIONS)
 
 
 def read_export(
@@ -80,10 +82,21 @@ def read_export(
 
 
 def export_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, delimiter: str = ","
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    delimiter: str = ",",
+    compression: str = PLAIN,
 ) -> None:
-    """Write each table to ``parquet/NAME``, ``json/NAME`` and ``csv/NAME`` under the folder."""
-    writers = (export_parquet, export_json, functools.partial(export_csv, delimiter=delimiter))
+    """Write each table to ``parquet/NAME``, ``json/NAME`` and ``csv/NAME`` under the folder.
+
+    ``compression`` is for the two text formats, which without it take many times a table's size.
+    """
+    writers = (
+        export_parquet,
+        functools.partial(export_json, compression=compression),
+        functools.partial(export_csv, delimiter=delimiter, compression=compression),
+    )
     concurrently(
         spark,
         *(

@@ -1,5 +1,6 @@
 """The full run, the incremental load and the command line, on a tiny folder of files."""
 
+import gzip
 from decimal import Decimal
 from pathlib import Path
 
@@ -108,6 +109,24 @@ def test_a_run_with_maps_exports_located_resellers(spark, table, inbox, tmp_path
     assert exported.city_shape.replace(".0000000", "") == "POLYGON((0 0, 1 0, 0 1, 0 0))"
 
 
+def test_a_run_compresses_what_it_writes_and_exports_plain_text_on_request(spark, inbox, tmp_path):
+    out = tmp_path / "out"
+    run = ["run", "--input", inbox, "--output", str(out), "--schema", "compressed"]
+
+    def lines(unpack):
+        files = (path for kind in ("json", "csv") for path in out.glob(f"export/{kind}/*/part-*"))
+        return {(f.parent, line) for f in files for line in unpack(f.read_bytes()).splitlines()}
+
+    cli.main(run)
+    assert {path.suffixes[-2] for path in out.rglob("part-*.parquet")} == {".zstd"}
+    unpacked, modelled = lines(gzip.decompress), files_under(out / "warehouse")
+    assert {folder.name for folder, _ in unpacked} == set(TABLES)
+
+    cli.main([*run, "--compression", "none"])
+    assert lines(bytes) == unpacked
+    assert files_under(out / "warehouse") == modelled
+
+
 def test_a_run_needs_all_its_files(spark, tmp_path):
     inbox = write_files(tmp_path / "in", {"Sales.csv": delimited_text("reseller_sales")})
     with pytest.raises(FileNotFoundError, match="Product"):
