@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.geo.dissolve import dissolve_polygons
-from salesmart.operators.joins import lookup
 from salesmart.operators.rows import stack
+from salesmart.operators.sieve import sift
 from salesmart.runtime import materialize
 
 
@@ -21,11 +21,11 @@ def compare_shapes(boundary: DataFrame, postal: DataFrame, keys: Sequence[str])
     rings = stack(
         table.select(*keys, "ring", F.lit(name).alias("source")) for name, table in sources.items()
     )
-    rings = materialize(rings, "rings")
+    rings = materialize(rings.dropna(subset=list(keys)), "rings")
     in_both = rings.groupBy(*keys).agg(F.countDistinct("source").alias("sources"))
-    layers = lookup(rings, in_both.where("sources = 2"), keys, "left_semi").withColumn(
-        "layer", F.explode(F.array("source", F.lit("union")))
-    )
+    # The rings are sifted where they lie. A key that passes by chance lacks a layer in the end.
+    candidates, _ = sift(rings, in_both.where("sources = 2").select(*keys))
+    layers = candidates.withColumn("layer", F.explode(F.array("source", F.lit("union"))))
 
     def area_of(layer: str) -> Column:
         return F.max(F.when(F.col("layer") == layer, F.col("shape_area")))
@@ -42,5 +42,8 @@ def compare_shapes(boundary: DataFrame, postal: DataFrame, keys: Sequence[str])
             area_of("postal").alias("postal_area"),
             shared.alias("shared_area"),
             F.try_divide(shared, area_of("union")).alias("agreement"),
+            F.count("*").alias("_layers"),
         )
+        .where(F.col("_layers") == len(sources) + 1)
+        .drop("_layers")
     )
