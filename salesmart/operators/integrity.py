@@ -62,18 +62,23 @@ def parent_keys(parents: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _key_rows(child: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Each row once for every key column, with that ``key_column`` and its ``key_value``."""
+    pairs = (part for key in keys for part in (F.lit(key), column(key).cast("string")))
+    return child.select("*", F.explode(F.create_map(*pairs)).alias(*KEY_PAIR))
+
+
+def _count_keys(rows: DataFrame, *measures: Column) -> DataFrame:
+    keyed = rows.where(F.col("key_value").isNotNull())
+    return keyed.groupBy(*KEY_PAIR).agg(F.count("*").alias("row_count"), *measures)
+
+
 def key_usage(child: DataFrame, keys: Iterable[str], *measures: Column) -> DataFrame:
     """Per ``key_column`` and non-null ``key_value``: the ``row_count`` and further aggregates.
 
     One scan serves all keys, and a hot key is a single row before it meets any join.
     """
-    pairs = (part for key in keys for part in (F.lit(key), column(key).cast("string")))
-    return (
-        child.select("*", F.explode(F.create_map(*pairs)).alias(*KEY_PAIR))
-        .where(F.col("key_value").isNotNull())
-        .groupBy(*KEY_PAIR)
-        .agg(F.count("*").alias("row_count"), *measures)
-    )
+    return _count_keys(_key_rows(child, keys), *measures)
 
 
 def without_parent(usage: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -86,8 +91,15 @@ def without_parent(usage: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
 def foreign_key_violations(
     child: DataFrame, parents: Mapping[str, DataFrame], *measures: Column
 ) -> DataFrame:
-    """The ``key_usage`` of the keys that their parent lacks. ``parents`` go by key column."""
-    return without_parent(key_usage(child, parents, *measures), parents)
+    """The ``key_usage`` of the keys that their parent lacks. ``parents`` go by key column.
+
+    The parents' keys are counted along with the child's. So a task holds each of its keys once,
+    where a join would hold it in an aggregate and a sort on either side.
+    """
+    known = parent_keys(parents).withColumn("_known", F.lit(True))
+    rows = _key_rows(child, parents).unionByName(known, allowMissingColumns=True)
+    usage = _count_keys(rows, *measures, F.count("_known").alias("_parents"))
+    return usage.where(F.col("_parents") == 0).drop("_parents")
 
 
 def suggest_key_repairs(violations: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

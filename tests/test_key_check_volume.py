@@ -20,3 +20,13 @@ def test_lines_are_counted_before_they_meet_small_masters(spark, capsys, job):
 
 def test_lines_are_counted_before_their_keys_are_repaired(spark, capsys):
     assert_lines_are_counted_first(spark, capsys, integrity.repairable_keys)
+
+
+def test_unknown_keys_are_found_without_sorting_or_joining_all_keys(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    integrity.foreign_key_violations(spark, data_folder("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Sort" not in plan
+
+    integrity.repairable_keys(spark, data_folder("sf0.001")).explain()
+    assert capsys.readouterr().out.count("Join") == 1
