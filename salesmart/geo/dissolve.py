@@ -23,7 +23,7 @@ from salesmart.geo.outline import shape_of
 from salesmart.geo.regions import Regions
 from salesmart.operators.joins import lookup
 from salesmart.operators.rows import stack
-from salesmart.operators.sieve import flag_candidates
+from salesmart.operators.sieve import sift
 from salesmart.runtime import materialize, materialize_result, release, shuffle_partitions
 
 # More regions of one size on one spot than this are merged a few at a time first.
@@ -97,9 +97,9 @@ def _level_pieces(regions: Regions) -> list[DataFrame]:
     if large.isEmpty():
         return [_level_within_rows(rows)]
     # A small shape that is flagged by chance gets the same outline on the grid.
-    rows = materialize(flag_candidates(rows, [large.select("shape")], "large"), "sized-regions")
-    on_grid = _level_on_grid(Regions.of(rows.where("large"), regions.same))
-    return [_level_within_rows(rows.where("NOT large")), on_grid]
+    flagged, small = sift(rows, large.select("shape"))
+    on_grid = Regions.of(materialize(flagged, "large-regions"), regions.same)
+    return [_level_within_rows(small), _level_on_grid(on_grid)]
 
 
 def _with_middles(pieces: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from salesmart.geo import comparison, dissolve, repair
+from salesmart.runtime import materialize
 from tests.support import rows_of, square, way
 from tests.test_dissolve import CASES, RINGS
 
@@ -66,3 +67,19 @@ def test_cutting_holes_in_small_shapes_shuffles_little(table, shuffled):
     found, size = shuffled(lambda: repair.repair_shapes(table("map_relations", *rows)).collect())
     assert [(row.part_count, row.hole_count) for row in found] == [(1, 1)] * len(rows)
     assert size < BYTES_PER_EDGE * len(rows) * CORNERS
+
+
+def test_one_large_shape_does_not_have_the_small_ones_stored_again(frame, monkeypatch):
+    copies = []
+
+    def store_and_keep(df, purpose):
+        copies.append(materialize(df, purpose))
+        return copies[-1]
+
+    monkeypatch.setattr(dissolve, "materialize", store_and_keep)
+    monkeypatch.setattr(dissolve, "SMALL_SHAPE_EDGES", CORNERS - 1)
+    small = ((str(n), way(*square(n / 3, 0))["points"]) for n in range(SHAPES))
+    rings = frame(RINGS, ("large", way(*circle(0))["points"]), *small)
+    found = dissolve.dissolve_polygons(rings, ["name"])
+    assert rows_of(found, "part_count") == [(1,)] * (SHAPES + 1)
+    assert sum(copy.count() for copy in copies if "edges" in copy.columns) == 1
