@@ -6,13 +6,13 @@
 
 For a large shape all of this is spread by cell and edge, so a metropolis takes as many tasks as it
 needs. Only a finished outline is gathered, since it has to become one value of text. A small shape
-needs no grid: its edges are gathered first, and go through the same steps without another shuffle.
+needs no grid: its edges are gathered first, and go through the same steps within that one row.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import fingerprint
@@ -22,8 +22,7 @@ from salesmart.geo.grid import CELL, EDGE
 from salesmart.geo.outline import shape_of
 from salesmart.geo.regions import Regions
 from salesmart.operators.joins import lookup
-from salesmart.operators.rows import stack
-from salesmart.operators.sieve import sift
+from salesmart.operators.sieve import bloom_filter, sift_through
 from salesmart.runtime import materialize, materialize_result, release, shuffle_partitions
 
 # More regions of one size on one spot than this are merged a few at a time first.
@@ -54,78 +53,99 @@ def dissolve_polygons(
 
 
 def attach_shapes(shapes: DataFrame, regions: Regions) -> DataFrame:
-    """Add to each row the ``outline.SHAPE_FIELDS`` of the regions with its ``shape``.
+    """Add to each row the ``outline.SHAPE_FIELDS`` of the regions with its ``shape``."""
+    described = attach_outlines(shapes, regions).withColumn("described", shape_of(F.col("outline")))
+    return described.select(*shapes.columns, "described.*")
 
-    A row travels with the pieces of its outline, so the text is made where they are gathered.
+
+def attach_outlines(shapes: DataFrame, regions: Regions) -> DataFrame:
+    """Add each ``shape``'s ``outline``: pieces ``[x1, y1, x2, y2]`` with the inside on their left.
+
+    A point is inside a shape if the ``weight`` of the shape's regions around it adds up to more
+    than 0.
     """
+    rows = regions.rows.dropna(subset=["shape", "edges"])
+    sizes = rows.groupBy("shape").agg(F.sum(F.size("edges")).alias("size"))
+    too_large = sizes.where(F.col("size") > SMALL_SHAPE_EDGES).select("shape")
+    large = materialize(bloom_filter(too_large), "large-shapes")
+    if large.isEmpty():
+        return _outline_within_rows(shapes, rows)
+    # A small shape that is flagged by chance gets the same outline on the grid.
+    flagged, small = sift_through(rows, large, "shape")
+    flagged_shapes, small_shapes = sift_through(shapes, large, "shape")
+    on_grid = Regions.of(materialize(flagged, "large-regions"), regions.same)
+    within_rows = _outline_within_rows(small_shapes, small)
+    return within_rows.unionByName(_outline_on_grid(flagged_shapes, on_grid))
+
+
+def _gather(shapes: DataFrame, parts: DataFrame, part: Column, name: str) -> DataFrame:
+    """Add to each row an array with the ``part`` of every row of ``parts`` with its ``shape``."""
     rows = shapes.select("shape", F.struct(*shapes.columns).alias("row"))
-    pieces = outline_pieces(regions).select("shape", F.array(*EDGE).alias("piece"))
     return (
-        rows.unionByName(pieces, allowMissingColumns=True)
+        rows.unionByName(parts.select("shape", part.alias("part")), allowMissingColumns=True)
         .repartition(shuffle_partitions(shapes), "shape")
         .groupBy("shape")
-        .agg(F.first("row", ignorenulls=True).alias("row"), F.collect_list("piece").alias("pieces"))
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.collect_list("part").alias(name))
         .where(F.col("row").isNotNull())
-        .withColumn("described", shape_of(F.col("pieces")))
-        .select("row.*", "described.*")
+        .select("row.*", name)
     )
 
 
-def outline_pieces(regions: Regions) -> DataFrame:
-    """Per ``shape``, the pieces ``x1, y1, x2, y2`` of its outline, with the inside on their left.
+def _outline_on_grid(shapes: DataFrame, regions: Regions) -> DataFrame:
+    pieces = materialize(cut_edges(regions), "pieces")
+    spread = pieces.select("shape", *EDGE).repartition(shuffle_partitions(pieces), "shape", *EDGE)
+    middles = spread.distinct().selectExpr("*", *_middle())
+    sides = _covered_sides(regions.edges_level_with(middles, ["weight"], pieces))
+    return _gather(shapes, sides.where("near != far"), F.expr(_directed()), "outline")
 
-    A point is inside a shape if the ``weight`` of the shape's regions around it adds up to more
-    than 0.
-    """
-    backwards = ["x2", "y2", "x1", "y1"]
-    directed = (
-        f"if(if(y1 = y2, near, far), {forward}, {backward}) AS {forward}"
-        for forward, backward in zip(EDGE, backwards)
-    )
-    sides = stack(map(_covered_sides, _level_pieces(regions)))
-    return sides.where("near != far").selectExpr("shape", *directed)
 
+def _outline_within_rows(shapes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rule of ``_covered_sides`` on arrays, so that no piece leaves its shape's row."""
+    boxed = "p.x >= r.min_x AND p.x <= r.max_x AND p.y >= r.min_y AND p.y <= r.max_y"
+    met = f"p.y >= e.y1 AND p.y <= e.y2 AND {_meets_ray('p.', 'e.')}"
 
-def _level_pieces(regions: Regions) -> list[DataFrame]:
-    """Each piece's middle with the pieces at its height, as from ``Regions.edges_level_with``.
+    def covered(counted: str) -> str:
+        vote = f"if({boxed}, size(filter(own, e -> {counted})) % 2 * r.weight, 0)"
+        votes = f"zip_with(regions, pieces, (r, own) -> {vote})"
+        return f"aggregate({votes}, 0L, (total, vote) -> total + vote) > 0"
 
-    There is one table for the small shapes, and one for the large ones if there are any.
-    """
-    rows = regions.rows.dropna(subset=["shape", "edges"])
-    sizes = rows.groupBy("shape").agg(F.sum(F.size("edges")).alias("size"))
-    large = materialize(sizes.where(F.col("size") > SMALL_SHAPE_EDGES), "large-shapes")
-    if large.isEmpty():
-        return [_level_within_rows(rows)]
-    # A small shape that is flagged by chance gets the same outline on the grid.
-    flagged, small = sift(rows, large.select("shape"))
-    on_grid = Regions.of(materialize(flagged, "large-regions"), regions.same)
-    return [_level_within_rows(small), _level_on_grid(on_grid)]
+    def each(pieces: str, *fields: str) -> str:
+        return f"transform({pieces}, p -> struct({', '.join(fields)}))"
 
+    ends = [f"p.{name} AS {name}" for name in EDGE]
+    near, far = covered(f"{met} AND NOT ({_itself('p.', 'e.')})"), covered(met)
+    middles = each("array_distinct(flatten(pieces))", *ends, *_middle("p."))
+    sides = each(middles, *ends, f"{near} AS near", f"{far} AS far")
+    outline = f"transform(filter({sides}, p -> p.near != p.far), p -> {_directed('p.')})"
+    region = F.struct("weight", "min_x", "max_x", "min_y", "max_y", "edges")
+    cut = cut_within_rows(_gather(shapes, rows, region, "regions"))
+    # As a plain column, the optimizer would copy the whole expression into each of its uses.
+    return cut.select(*shapes.columns, F.expr(f"explode(array({outline})) AS outline"))
 
-def _with_middles(pieces: DataFrame) -> DataFrame:
-    return pieces.selectExpr("*", "shiftright(x1 + x2, 1) AS x", "shiftright(y1 + y2, 1) AS y")
 
+def _middle(p: str = "") -> list[str]:
+    """SQL: the middle ``x``, ``y`` of the piece whose columns have the prefix ``p``."""
+    return [f"shiftright({p}{axis}1 + {p}{axis}2, 1) AS {axis}" for axis in "xy"]
 
-def _level_on_grid(regions: Regions) -> DataFrame:
-    pieces = materialize(cut_edges(regions), "pieces")
-    spread = pieces.select("shape", *EDGE).repartition(shuffle_partitions(pieces), "shape", *EDGE)
-    return regions.edges_level_with(_with_middles(spread.distinct()), ["weight"], pieces)
 
+def _directed(p: str = "") -> str:
+    """SQL: the ends of a piece in the order that has its covered side on the left."""
+    low, high = (f"{p}x{n}, {p}y{n}" for n in "12")
+    return f"if(if({p}y1 = {p}y2, {p}near, {p}far), array({low}, {high}), array({high}, {low}))"
 
-def _level_within_rows(rows: DataFrame) -> DataFrame:
-    region = F.struct("region_id", "weight", "min_x", "max_x", "min_y", "max_y", "edges")
-    return (
-        rows.repartition(shuffle_partitions(rows), "shape")
-        .groupBy("shape")
-        .agg(F.collect_list(region).alias("regions"))
-        .transform(cut_within_rows)
-        .selectExpr("*", "inline(array_distinct(flatten(pieces)))")
-        .transform(_with_middles)
-        .selectExpr("*", "posexplode(regions) AS (at, r)")
-        .where("x BETWEEN r.min_x AND r.max_x AND y BETWEEN r.min_y AND r.max_y")
-        .selectExpr("*", "r.region_id", "r.weight", "inline(pieces[at]) AS (ex1, ey1, ex2, ey2)")
-        .where("y BETWEEN ey1 AND ey2")
+
+def _itself(p: str = "", e: str = "e") -> str:
+    """SQL: whether the pieces with the prefixes ``p`` and ``e`` are the same."""
+    return " AND ".join(f"{p}{name} = {e}{name}" for name in EDGE)
+
+
+def _meets_ray(p: str = "", e: str = "e") -> str:
+    """SQL: whether a piece ``e``, level with the middle of ``p``, is ``p`` or lies to its right."""
+    start, end = (
+        f"(({e}x2 - {e}x1) * ({p}y{n} - {e}y1) - ({e}y2 - {e}y1) * ({p}x{n} - {e}x1))" for n in "12"
     )
+    crossed = f"{p}y < {e}y2 AND {start} > -{end}"
+    return f"{p}x <= greatest({e}x1, {e}x2) AND ({crossed} OR {_itself(p, e)})"
 
 
 def _covered_sides(pairs: DataFrame) -> DataFrame:
@@ -135,12 +155,10 @@ def _covered_sides(pairs: DataFrame) -> DataFrame:
     from the middle to the right crosses an odd number of the region's other pieces. Each time that
     the region has the piece itself flips the answer for the far side.
     """
-    start, end = (f"((ex2 - ex1) * (y{n} - ey1) - (ey2 - ey1) * (x{n} - ex1))" for n in "12")
-    itself = " AND ".join(f"{name} = e{name}" for name in EDGE)
     return (
-        pairs.where(f"x <= greatest(ex1, ex2) AND (y < ey2 AND {start} > -{end} OR {itself})")
+        pairs.where(_meets_ray())
         .groupBy("shape", *EDGE, "region_id", "weight")
-        .agg(F.expr(f"count_if(NOT ({itself})) % 2 AS near"), F.expr("count(*) % 2 AS far"))
+        .agg(F.expr(f"count_if(NOT ({_itself()})) % 2 AS near"), F.expr("count(*) % 2 AS far"))
         .groupBy("shape", *EDGE)
         .agg(F.expr("sum(near * weight) > 0 AS near"), F.expr("sum(far * weight) > 0 AS far"))
     )
@@ -174,11 +192,12 @@ def _thin_out_piles(regions: Regions, pile_limit: int) -> Regions:
 
 def _outlines(groups: DataFrame) -> DataFrame:
     """One region for each group of a pile."""
-    turned = "(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2)"
-    upwards = f"if((y1, x1) < (y2, x2), (x1, y1, x2, y2), {turned})"
+    kept = "(p[0] AS x1, p[1] AS y1, p[2] AS x2, p[3] AS y2)"
+    turned = "(p[2] AS x1, p[3] AS y1, p[0] AS x2, p[1] AS y2)"
+    upwards = f"transform(outline, p -> if((p[1], p[0]) < (p[3], p[2]), {kept}, {turned}))"
+    regions = Regions.index(groups, ["shape"])
     return (
-        outline_pieces(Regions.index(groups, ["shape"]))
-        .groupBy("shape")
-        .agg(F.expr(f"sort_array(collect_list({upwards})) AS edges"))
-        .selectExpr("shape.shape", "1 AS weight", "edges")
+        attach_outlines(regions.rows.select("shape").distinct(), regions)
+        .where("size(outline) > 0")
+        .selectExpr("shape.shape", "1 AS weight", f"sort_array({upwards}) AS edges")
     )

@@ -26,6 +26,28 @@ def _place(names: list[str]) -> tuple[Column, Column]:
     return F.pmod(hashed, F.lit(WORDS)), functools.reduce(Column.bitwiseOR, bits)
 
 
+def bloom_filter(keys: DataFrame) -> DataFrame:
+    """The filter of a table of nothing but key columns. It has no rows if there are no keys."""
+    word, bits = _place(keys.columns)
+    return keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def _raise_flag(rows: DataFrame, words: DataFrame, on: list[str], flag: str) -> DataFrame:
+    word, bits = _place(on)
+    return (
+        rows.join(F.broadcast(words), word == F.col("_word"), "left")
+        .withColumn(flag, column(flag) | F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
+        .drop("_word", "_bits")
+    )
+
+
+def _split(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    flag = F.col("_candidate")
+    # Always true, but the optimizer cannot move a later join past it and ahead of the filter.
+    barrier = F.spark_partition_id() >= 0
+    return flagged.where(flag & barrier).drop("_candidate"), flagged.where(~flag).drop("_candidate")
+
+
 def flag_candidates(rows: DataFrame, wanted: Iterable[DataFrame], flag: str) -> DataFrame:
     """All rows, with a ``flag`` that holds at least where their key is in a ``wanted`` table.
 
@@ -36,22 +58,19 @@ def flag_candidates(rows: DataFrame, wanted: Iterable[DataFrame], flag: str) ->
         if not set(keys.dtypes) <= set(rows.dtypes):
             # Values of different types can be equal and yet hash differently.
             return rows.withColumn(flag, F.lit(True))
-        word, bits = _place(keys.columns)
-        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        rows = (
-            rows.join(F.broadcast(words), word == F.col("_word"), "left")
-            .withColumn(flag, column(flag) | F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
-            .drop("_word", "_bits")
-        )
+        rows = _raise_flag(rows, bloom_filter(keys), keys.columns, flag)
     return rows
 
 
 def sift(rows: DataFrame, *wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that ``flag_candidates`` flags, and all others."""
-    flagged, flag = flag_candidates(rows, wanted, "_candidate"), F.col("_candidate")
-    # Always true, but the optimizer cannot move a later join past it and ahead of the filter.
-    barrier = F.spark_partition_id() >= 0
-    return flagged.where(flag & barrier).drop("_candidate"), flagged.where(~flag).drop("_candidate")
+    return _split(flag_candidates(rows, wanted, "_candidate"))
+
+
+def sift_through(rows: DataFrame, words: DataFrame, *on: str) -> tuple[DataFrame, DataFrame]:
+    """``sift`` with a ready ``bloom_filter``, made of keys of the very same types."""
+    unflagged = rows.withColumn("_candidate", F.lit(False))
+    return _split(_raise_flag(unflagged, words, list(on), "_candidate"))
 
 
 def pick_keys(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:

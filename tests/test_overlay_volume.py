@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -83,3 +84,11 @@ def test_one_large_shape_does_not_have_the_small_ones_stored_again(frame, monkey
     found = dissolve.dissolve_polygons(rings, ["name"])
     assert rows_of(found, "part_count") == [(1,)] * (SHAPES + 1)
     assert sum(copy.count() for copy in copies if "edges" in copy.columns) == 1
+
+
+def test_the_pieces_of_a_small_shape_are_neither_grouped_nor_shuffled(table, capsys):
+    members = [way(*square(0, 0, 3)), way(*square(1, 1), role="inner")]
+    repaired = repair.repair_shapes(table("map_relations", {"relation_id": 1, "members": members}))
+    repaired.explain("formatted")
+    assert not re.search(r"Keys .*x1#|Exchange\nInput.*piece", capsys.readouterr().out)
+    assert rows_of(repaired, "part_count", "hole_count", "shape_area") == [(1, 1, 8)]
